@@ -1,0 +1,55 @@
+"""A record of which runs of a job have begun and which have finished."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from tempoboard.storage import files
+
+
+class Run(NamedTuple):
+    """One run of a job. A restart continues it under the same number and clock."""
+
+    number: int
+    as_of: int
+
+
+class Journal:
+    """Marker files in a folder, named ``NUMBER.CLOCK.begun`` and ``NUMBER.CLOCK.finished``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def last_run(self) -> Run | None:
+        """The run that began last, finished or not."""
+        markers = files.glob(self._spark, f"{self._folder}/*.begun")
+        if not markers:
+            return None
+        number, as_of, _ = markers[-1].rsplit("/", 1)[1].split(".")
+        return Run(int(number), int(as_of))
+
+    def run(self, as_of: int, work: Callable[[Run], None]) -> Run:
+        """Do the work for ``as_of``, after completing a run that was left unfinished.
+
+        If the unfinished run had the same clock, completing it is all there is to do.
+        """
+        last = self.last_run()
+        if last and as_of < last.as_of:
+            raise ValueError(f"The clock {as_of} lies before the last run's, {last.as_of}")
+        if last and not files.exists(self._spark, self._marker(last, "finished")):
+            self._finish(last, work)
+            if last.as_of == as_of:
+                return last
+        run = Run(last.number + 1 if last else 1, as_of)
+        files.create_marker(self._spark, self._marker(run, "begun"))
+        self._finish(run, work)
+        return run
+
+    def _finish(self, run: Run, work: Callable[[Run], None]) -> None:
+        work(run)
+        files.create_marker(self._spark, self._marker(run, "finished"))
+
+    def _marker(self, run: Run, event: str) -> str:
+        return f"{self._folder}/{run.number:08d}.{run.as_of}.{event}"
