@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tempoboard.rules import MODES, MODES_PER_VARIANT, VARIANTS, Mode, Variant
 
 
-def _case(column: str, values: Mapping[int, object]) -> Column:
+def _case(column: str, values: Mapping[object, object]) -> Column:
     key = F.col(column)
     (first, first_value), *others = values.items()
     case = F.when(key == first, first_value)
@@ -36,6 +36,11 @@ def score_table_name() -> Column:
     return of_variant(lambda variant: variant.table).alias("table_name")
 
 
+def variant_of_table() -> Column:
+    """The ``rx`` of the score table in column ``table_name``; null for any other table."""
+    return _case("table_name", {variant.table: variant.rx for variant in VARIANTS})
+
+
 def is_known_mode() -> Column:
     """Whether column ``mode`` is one of the eight modes."""
     return F.col("mode").isin([mode.number for mode in MODES])

@@ -1,6 +1,8 @@
 """Arithmetic on epoch seconds. All of it is in UTC, whatever the session's time zone."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from tempoboard.rules import DAY
@@ -42,3 +44,9 @@ def iso_time(column: str) -> Column:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     text = F.timestamp_add("SECOND", column, epoch).cast("string")
     return F.concat(F.translate(text, " ", "T"), F.lit("+00:00"))
+
+
+def a_day_earlier(column: str, by: Sequence[str]) -> Column:
+    """In a history with one row per key and midnight ``as_of``: the value of the day before."""
+    days = Window.partitionBy(*by).orderBy("as_of")
+    return F.when(F.lag("as_of").over(days) == F.col("as_of") - DAY, F.lag(column).over(days))

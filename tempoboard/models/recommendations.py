@@ -9,7 +9,7 @@ length of a history instead of its square.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempoboard.operators.ordering import top_per_group, with_rank
+from tempoboard.operators.ordering import OrderedGroups, group_size, rank, top_per_group, with_rank
 from tempoboard.operators.selections import as_lookup, public_players, ranked_maps, stacked
 from tempoboard.rules import LIST_LENGTH, WEEK
 from tempoboard.storage.scratch import materialize
@@ -59,7 +59,8 @@ def _history(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int
         .join(public_players(users), "userid", "left_semi")
         .drop("beatmap_md5")
     )
-    return materialize(with_rank(encounters, ["userid"], ["first_time", "beatmap_id"]))
+    sequences = OrderedGroups.of(encounters, ["userid"], ["first_time", "beatmap_id"])
+    return materialize(sequences.running(rank=rank(), group_size=group_size()).rows)
 
 
 def _popularity(history: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _popularity(history: DataFrame) -> DataFrame:
         .groupBy("beatmap_id")
         .agg(F.sum("weight").alias("weight"))
     )
-    ranked = with_rank(weights, [], [F.desc("weight"), "beatmap_id"])
+    ranked = with_rank(weights, [], [-F.col("weight"), "beatmap_id"])
     share = F.col("weight") / ranked.agg(F.sum("weight")).scalar()
     return materialize(
         ranked.select("beatmap_id", share.alias("popularity"), F.col("rank").alias("place"))

@@ -5,37 +5,59 @@ from pyspark.sql import functions as F
 
 from tempoboard.functions.modes import of_mode
 from tempoboard.functions.plays import is_counting
-from tempoboard.models.effects import Factor, fit_effects
 from tempoboard.operators.selections import map_ids, stacked, with_mode
-from tempoboard.storage.scratch import materialize
+from tempoboard.operators.skew import kept_by_key
+from tempoboard.storage.scratch import iterate, materialize, materialize_counted
 
 PASSES = 10
-PLAYER = Factor("player", ("mode", "userid"), prior=5)
-MAP = Factor("map", ("mode", "beatmap_id"), prior=5)
+# Imagined average plays that pull the effect of a rarely seen player or map towards zero.
+PRIOR_PLAYS = 5
+
+_PLAYER, _MAP = ["mode", "userid"], ["mode", "beatmap_id"]
 
 
 def skill_and_difficulty(plays: DataFrame, beatmaps: DataFrame, passes: int = PASSES) -> DataFrame:
-    """Per mode: each player's expected accuracy on an average map, and the reverse for maps."""
-    encounters = materialize(
+    """Per mode: each player's expected accuracy on an average map, and the reverse for maps.
+
+    Accuracy is modelled as the mode's mean plus a player effect plus a map effect. Each pass
+    estimates the players from what the maps leave unexplained, and then the other way round.
+    """
+    encounters, count = materialize_counted(
         with_mode(plays)
-        .where(is_counting())
-        .dropna(subset=["userid", "accuracy"])
-        .groupBy("mode", "userid", "beatmap_md5")
-        .agg(F.count("*").alias("n"), F.sum("accuracy").alias("total"))
+        .where(is_counting() & F.col("userid").isNotNull() & F.col("accuracy").isNotNull())
         .join(map_ids(beatmaps), "beatmap_md5")
-        .drop("beatmap_md5")
+        .groupBy("mode", "userid", "beatmap_id")
+        .agg(F.count("*").alias("n"), F.sum("accuracy").alias("total"))
     )
     # One mean per mode, so eight rows at most.
-    means = encounters.groupBy("mode").agg(F.sum("total") / F.sum("n")).collect()
-    mean = of_mode(lambda mode: dict(means).get(mode.number, 0.0))
+    means = dict(encounters.groupBy("mode").agg(F.sum("total") / F.sum("n")).collect())
+    mean = of_mode(lambda mode: means.get(mode.number, 0.0))
     centred = encounters.withColumn("total", F.col("total") - F.col("n") * mean)
+
+    unexplained = F.sum(F.col("total") - F.col("n") * F.col("effect"))
+    fitted = [F.sum("n").alias("plays"), (unexplained / (F.sum("n") + PRIOR_PLAYS)).alias("effect")]
+    with (
+        kept_by_key(centred, count, _PLAYER) as with_player_effects,
+        kept_by_key(centred, count, _MAP) as with_map_effects,
+    ):
+
+        def fit_maps(players: DataFrame) -> DataFrame:
+            return with_player_effects(players).groupBy(_MAP).agg(*fitted)
+
+        def fit_players(maps: DataFrame) -> DataFrame:
+            return with_map_effects(maps).groupBy(_PLAYER).agg(*fitted)
+
+        first_guess = centred.withColumn("effect", F.lit(0.0)).groupBy(_PLAYER).agg(*fitted)
+        players = iterate(first_guess, [fit_maps, fit_players] * (passes - 1))
+        maps = materialize(fit_maps(players))
+
     return stacked(
-        table.select(
+        effects.select(
             "mode",
-            F.lit(factor.name).alias("kind"),
-            F.col(factor.keys[-1]).alias("entity_id"),
-            F.col("n").alias("plays"),
+            F.lit(kind).alias("kind"),
+            F.col(key[-1]).alias("entity_id"),
+            "plays",
             (mean + F.col("effect")).alias("expected_accuracy"),
         )
-        for factor, table in fit_effects(centred, [PLAYER, MAP] * passes).items()
+        for kind, key, effects in (("player", _PLAYER, players), ("map", _MAP, maps))
     )

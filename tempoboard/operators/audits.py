@@ -1,12 +1,12 @@
 """Checks on the data itself: dangling keys, gaps in the ids and late arrivals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempoboard.functions.modes import of_variant, score_table_name
 from tempoboard.functions.plays import has_time
-from tempoboard.operators.ordering import SortedRows, highest
-from tempoboard.operators.selections import one_row_each, stacked
+from tempoboard.operators.ordering import OrderedGroups, highest_before
+from tempoboard.operators.selections import all_variants, one_row_each, stacked
 from tempoboard.rules import DAY, HALF_HOUR, WEEK
 
 # Bands of lateness and their inclusive upper bounds in seconds; anything beyond is "later".
@@ -24,32 +24,36 @@ def orphan_counts(
     """Count the null and dangling values of foreign keys that point at ``parent``'s ``key``.
 
     ``children`` maps a table's name and its foreign key column to its rows. ``within`` names
-    further columns that must agree. Each table is reduced to its distinct values before the join.
+    further columns that must agree, and with which the key is unique. Each table is reduced to
+    its distinct values before the join.
     """
-    values = stacked(
-        rows.groupBy(F.col(column).alias("value"), *within)
-        .agg(F.count("*").alias("n"))
-        .withColumn("link", F.lit(link))
+    links = stacked(
+        rows.select(F.lit(link).alias("link"), F.col(column).alias("value"), *within)
         for link, ((_, column), rows) in enumerate(children.items())
     )
+    values = links.groupBy(links.columns).agg(F.count("*").alias("n"))
     targets = parent.select(F.col(key).alias("value"), *within, F.lit(True).alias("found"))
-    checked = values.join(targets.distinct(), ["value", *within], "left")
+    checked = values.join(targets, ["value", *within], "left")
     every_link = one_row_each(parent.sparkSession, "link", range(len(children)))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("n"))))
 
     orphan = F.col("value").isNotNull() & F.col("found").isNull()
+    count_values = F.count_distinct if within else F.count
     tables, columns = (F.lit(list(names))[F.col("link")] for names in zip(*children))
     return (
         stacked([checked, every_link])
-        .groupBy(tables.alias("table_name"), columns.alias("column_name"))
+        .groupBy("link")
         .agg(
-            rows_where(F.lit(True)).alias("total_rows"),
+            tables.alias("table_name"),
+            columns.alias("column_name"),
+            F.zeroifnull(F.sum("n")).alias("total_rows"),
             rows_where(F.col("value").isNull()).alias("null_rows"),
             rows_where(orphan).alias("orphan_rows"),
-            F.count_distinct(F.when(orphan, F.col("value"))).alias("orphan_values"),
+            count_values(F.when(orphan, F.col("value"))).alias("orphan_values"),
         )
+        .drop("link")
     )
 
 
@@ -106,10 +110,12 @@ def score_counter_reconciliation(plays: DataFrame, catalog_counts: DataFrame) ->
         "longest_gap": F.col("longest_gap"),
     }
     return (
-        catalog_counts.join(stored, "rx", "left")
+        all_variants(plays.sparkSession)
+        .join(catalog_counts, "rx", "left")
+        .join(stored, "rx", "left")
         .join(runs, "rx", "left")
         .select(
-            "table_name",
+            score_table_name(),
             "catalog_count",
             *[F.zeroifnull(measure).alias(name) for name, measure in measures.items()],
         )
@@ -117,13 +123,18 @@ def score_counter_reconciliation(plays: DataFrame, catalog_counts: DataFrame) ->
 
 
 def late_play_report(plays: DataFrame) -> DataFrame:
-    """Count plays by how far they lag behind the newest play that arrived before them."""
+    """Count plays by how far they lag behind the newest play that arrived before them.
+
+    The running maximum is taken within blocks of consecutive ids, each seeded with the maximum
+    of all earlier blocks.
+    """
     block = ["rx", "block"]
     arrivals = plays.where(has_time()).select(
         "rx", "id", "time", F.shiftright("id", _ARRIVAL_BLOCK_BITS).alias("block")
     )
-    blocks = SortedRows.of(arrivals.groupBy(block).agg(F.max("time").alias("newest")), *block)
-    blocks = blocks.preceding(["rx"], newest_before=highest(F.col("newest"))).rows
+    newest_per_block = arrivals.groupBy(block).agg(F.max("time").alias("newest"))
+    in_order = OrderedGroups.of(newest_per_block, ["rx"], ["block"])
+    blocks = in_order.running(newest_before=highest_before(F.col("newest"))).rows
 
     so_far = Window.partitionBy(block).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     lateness = F.greatest("newest_before", F.max("time").over(so_far)) - F.col("time")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tempoboard.functions.accounts import is_public
 from tempoboard.functions.countries import country_code
-from tempoboard.functions.times import whole_steps
-from tempoboard.operators.leaderboards import board_order, has_country_board, is_active
-from tempoboard.operators.ordering import with_rank
+from tempoboard.operators.leaderboards import has_country_board, is_active
+from tempoboard.operators.ordering import percentile, with_cumulative_counts
 from tempoboard.operators.selections import players
 from tempoboard.rules import UNKNOWN_COUNTRY
 
@@ -39,16 +38,23 @@ def country_list(counts: DataFrame) -> DataFrame:
 def country_standings(ratings: DataFrame) -> DataFrame:
     """Rank the countries of each mode by the total pp of their listed players.
 
-    The median and the top player are read off the country's board by rank, so no task has to
-    hold a large country's ratings.
+    Everything is read off a histogram of pp, so no task has to hold a large country's ratings.
     """
-    boards = with_rank(ratings.where(has_country_board()), ["mode", "country"], board_order())
-    lower_middle = whole_steps(F.col("group_size"), 2) + 1
-    standings = boards.groupBy("mode", "country").agg(
-        F.count("*").alias("players"),
-        F.sum("pp").alias("total_pp"),
-        F.max(F.when(F.col("rank") == lower_middle, F.col("pp"))).alias("median_pp"),
-        F.min_by("user_id", "rank").alias("top_user_id"),
+    board = ["mode", "country"]
+    histogram = (
+        ratings.where(has_country_board())
+        .groupBy(*board, "pp")
+        .agg(F.count("*").alias("n"), F.max(F.col("user_id").cast("string")).alias("first_listed"))
+    )
+    standings = (
+        with_cumulative_counts(histogram, board, "pp")
+        .groupBy(board)
+        .agg(
+            F.sum("n").alias("players"),
+            F.sum(F.col("n") * F.col("pp")).alias("total_pp"),
+            percentile("pp", 50).alias("median_pp"),
+            F.max_by(F.col("first_listed").cast("long"), "pp").alias("top_user_id"),
+        )
     )
     in_mode = Window.partitionBy("mode")
     return standings.withColumns(

@@ -1,16 +1,14 @@
 """Cleaning the score tables: validation for the archive, purging, and removal of repeats."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.modes import combined_mode, score_table_name, variant_offers
 from tempoboard.functions.plays import has_time
 from tempoboard.functions.times import utc_date
-from tempoboard.operators.selections import all_variants, map_ids, players, stacked
+from tempoboard.operators.selections import all_variants, as_lookup, map_ids, players, stacked
 from tempoboard.rules import COUNTING, DAY
+from tempoboard.storage.scratch import materialize
 
 USABLE = "ok"
 
@@ -75,21 +73,23 @@ def purge_report(
     return totals.select(score_table_name(), *totals.drop("rx").columns)
 
 
-def distinct_submissions(plays: DataFrame) -> DataFrame:
-    """One play for each set that is equal but for the id: the first, counted in ``copies``."""
-    content = plays.drop("id").columns
-    return plays.groupBy(content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-
+def repeated_submissions(plays: DataFrame) -> DataFrame:
+    """The plays that equal one with a lower id in all else, each with the play to keep instead.
 
-def repeated_submissions(plays: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The plays that ``distinct_submissions`` left out, each with the play kept in its place."""
-    same_content = reduce(
-        and_,
-        [F.col(f"play.{c}").eqNullSafe(F.col(f"kept.{c}")) for c in plays.drop("id").columns],
+    Few plays are repeats, so only an eight-byte fingerprint of each is counted at first. Whole
+    rows are compared just where a fingerprint occurs twice.
+    """
+    content = plays.drop("id").columns
+    marked = plays.select(
+        "id", F.struct(*content).alias("content"), F.xxhash64(*content).alias("fingerprint")
+    )
+    recurring = materialize(marked.groupBy("fingerprint").count().where(F.col("count") > 1))
+    suspects = materialize(marked.join(recurring, "fingerprint", "left_semi").drop("fingerprint"))
+    groups = suspects.groupBy("content").agg(
+        F.min("id").alias("kept_id"), F.count("*").alias("copies")
     )
     return (
-        plays.alias("play")
-        .join(distinct.where(F.col("copies") > 1).alias("kept"), same_content)
-        .where(F.col("play.id") != F.col("kept.id"))
-        .select("play.rx", "play.id", F.col("kept.id").alias("kept_id"), "copies")
+        suspects.join(as_lookup(groups), "content")
+        .where(F.col("id") != F.col("kept_id"))
+        .select("content.rx", "id", "kept_id", "copies")
     )

@@ -1,5 +1,7 @@
 """Who is on the leaderboards, in which order, and how the stored boards are kept up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tempoboard.functions.accounts import is_public
 from tempoboard.functions.countries import UNKNOWN_BOARD_COUNTRY, board_country
 from tempoboard.functions.modes import is_known_mode, of_mode
 from tempoboard.functions.times import within_last
-from tempoboard.operators.ordering import with_rank
+from tempoboard.operators.ordering import OrderedGroups, rank
 from tempoboard.operators.selections import players, public_players
 from tempoboard.rules import COUNTRY_SCOPE, GLOBAL_SCOPE, INACTIVITY_LIMIT
 from tempoboard.sources.schemas import BOARDS
@@ -30,9 +32,13 @@ def has_country_board() -> Column:
     return F.col("country") != UNKNOWN_BOARD_COUNTRY
 
 
-def board_order() -> list[Column]:
-    """Highest pp first. A sorted-set store breaks ties by the id as text, so 9 precedes 10."""
-    return [F.desc("pp"), F.col("user_id").cast("string").desc()]
+def with_board_rank(entries: DataFrame, board: Sequence[str], from_files: bool = False) -> DataFrame:
+    """Number each board's entries in ``rank``, highest pp first.
+
+    A sorted-set store breaks ties by the id as text, and so does this: user 9 precedes user 10.
+    """
+    boards = OrderedGroups.of(entries, board, ["pp", F.col("user_id").cast("string")], from_files)
+    return boards.running(rank=rank(descending=True)).rows
 
 
 def leaderboard_eligibility(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
@@ -58,14 +64,13 @@ def listed_ratings(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataF
 
 def global_leaderboard(ratings: DataFrame) -> DataFrame:
     """Rank ratings within their mode."""
-    entries = ratings.select("mode", "user_id", "pp")
-    return with_rank(entries, ["mode"], board_order()).drop("group_size")
+    return with_board_rank(ratings.select("mode", "user_id", "pp"), ["mode"])
 
 
 def country_leaderboard(ratings: DataFrame) -> DataFrame:
     """Rank ratings within their mode and country; the unknown country has no board."""
     entries = ratings.where(has_country_board()).select("mode", "country", "user_id", "pp")
-    return with_rank(entries, ["mode", "country"], board_order()).drop("group_size")
+    return with_board_rank(entries, ["mode", "country"])
 
 
 def in_both_scopes(ratings: DataFrame) -> DataFrame:

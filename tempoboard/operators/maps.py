@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.functions.plays import best_play, counts_with_pp, is_counting
 from tempoboard.functions.times import within_last
-from tempoboard.operators.ordering import SortedRows, row_count, top_per_group
+from tempoboard.operators.ordering import top_per_group, with_rank
 from tempoboard.operators.selections import public_players, ranked_maps, with_mode
 from tempoboard.rules import WEEK
 from tempoboard.storage.scratch import materialize
@@ -22,9 +22,9 @@ def personal_bests(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> D
     return (
         with_mode(plays)
         .where(counts_with_pp())
-        .groupBy("beatmap_md5", "mode", "userid")
-        .agg(best_play().alias("best"))
         .join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
+        .groupBy(*_MAP_BOARD, "userid")
+        .agg(best_play().alias("best"))
         .join(public_players(users), "userid", "left_semi")
         .select(*_MAP_BOARD, "userid", F.col("best.id").alias("score_id"), "best.pp")
     )
@@ -43,14 +43,9 @@ def beatmap_leaderboards(bests: DataFrame) -> DataFrame:
 
 def player_best_plays(bests: DataFrame) -> DataFrame:
     """Each player's ten best ``personal_bests`` per mode, with their rank on the map."""
-    standings = (
-        SortedRows.of(bests, *_MAP_BOARD, *_best_first())
-        .preceding(_MAP_BOARD, ahead=row_count())
-        .preceding([*_MAP_BOARD, "pp"], tied_ahead=row_count())
-    )
-    map_rank = (F.col("ahead") - F.col("tied_ahead") + 1).alias("map_rank")
-    return top_per_group(standings.rows, ["userid", "mode"], _best_first()).select(
-        "userid", "mode", "position", "score_id", "beatmap_id", "pp", map_rank
+    standings = with_rank(bests, _MAP_BOARD, ["pp"], descending=True)
+    return top_per_group(standings, ["userid", "mode"], _best_first()).select(
+        "userid", "mode", "position", "score_id", "beatmap_id", "pp", F.col("rank").alias("map_rank")
     )
 
 

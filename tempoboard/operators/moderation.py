@@ -7,7 +7,14 @@ from tempoboard.functions.accounts import is_vetted
 from tempoboard.functions.modes import of_mode
 from tempoboard.functions.plays import best_play, counts_with_pp, has_time, is_outstanding
 from tempoboard.functions.times import floor_to
-from tempoboard.operators.ordering import SortedRows, highest, total
+from tempoboard.operators.ordering import (
+    OrderedGroups,
+    highest_after,
+    highest_before,
+    percentile,
+    total_before,
+    with_cumulative_counts,
+)
 from tempoboard.operators.selections import (
     all_modes,
     as_lookup,
@@ -47,11 +54,7 @@ def whitelist_review_queue(
 
 
 def high_pp_threshold_review(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
-    """Each mode's threshold beside exact percentiles of the plays that its feed draws on.
-
-    The percentiles come from running totals over a histogram of pp. Spark's own exact
-    percentile would gather all of a mode's distinct values in one task.
-    """
+    """Each mode's threshold beside exact percentiles of the plays that its feed draws on."""
     histogram = (
         with_mode(plays)
         .where(counts_with_pp())
@@ -60,26 +63,15 @@ def high_pp_threshold_review(plays: DataFrame, users: DataFrame, beatmaps: DataF
         .groupBy("mode", "pp")
         .agg(F.count("*").alias("n"))
     )
-    placed = (
-        SortedRows.of(histogram, "mode", "pp")
-        .preceding(["mode"], below=total(F.col("n")))
-        .following(["mode"], above=total(F.col("n")))
-    )
-    at_or_below = F.col("below") + F.col("n")
-
-    def percentile(percent: int) -> Column:
-        reached = at_or_below * 100 >= (at_or_below + F.col("above")) * percent
-        return F.min(F.when(reached, F.col("pp"))).alias(f"p{percent}")
-
     high = F.when(F.col("pp") >= F.col("threshold"), F.col("n"))
     return (
-        stacked([placed.rows, all_modes(plays.sparkSession)])
+        stacked([with_cumulative_counts(histogram, ["mode"], "pp"), all_modes(plays.sparkSession)])
         .withColumn("threshold", of_mode(lambda mode: mode.high_pp))
         .groupBy("mode", "threshold")
         .agg(
             F.zeroifnull(F.sum("n")).alias("plays"),
             F.zeroifnull(F.sum(high)).alias("high_plays"),
-            *map(percentile, PERCENTILES),
+            *[percentile("pp", percent).alias(f"p{percent}") for percent in PERCENTILES],
         )
     )
 
@@ -103,19 +95,25 @@ def plays_around_log_entries(rap_logs: DataFrame, plays: DataFrame) -> DataFrame
         .select("userid", "time", "rx", "id", "pp")
         .join(logged_accounts, "userid", "left_semi")
     )
-    timeline = stacked([their_plays, probes]).withColumn("week", floor_to(F.col("time"), WEEK))
+    timeline = stacked([their_plays, probes])
 
-    is_play = F.col("log_id").isNull()
+    is_probe, week = F.col("log_id").isNotNull(), floor_to(F.col("time"), WEEK)
+    # With the week leading the struct, its maximum holds the best pp of the nearest week.
     readings = (
-        SortedRows.of(timeline, "userid", "time", F.asc_nulls_first("log_id"), "rx", "id")
-        .preceding(
-            ["userid"],
-            played=total(is_play.cast("int")),
-            latest=highest(F.when(is_play, F.struct("time", "rx", "id"))),
+        OrderedGroups.of(timeline, ["userid"], ["time", is_probe])
+        .running(
+            played=total_before((~is_probe).cast("int")),
+            latest=highest_before(F.when(~is_probe, F.struct("time", "rx", "id"))),
+            earlier=highest_before(F.struct(week.alias("week"), "pp")),
+            later=highest_after(F.struct((-week).alias("minus_week"), "pp")),
+        )
+        .rows.where(is_probe)
+        .withColumns(
+            {
+                "best_earlier": F.when(F.col("earlier.week") == week, F.col("earlier.pp")),
+                "best_later": F.when(F.col("later.minus_week") == -week, F.col("later.pp")),
+            }
         )
-        .preceding(["userid", "week"], best_earlier=highest(F.col("pp")))
-        .following(["userid", "week"], best_later=highest(F.col("pp")))
-        .rows.where(~is_play)
     )
 
     def at(shift: int, reading: str) -> Column:

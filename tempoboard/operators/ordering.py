@@ -1,27 +1,27 @@
-"""Ranks and running values over groups too large for one task.
+"""Top lists, ranks and running values over groups of any size.
 
 ``Window.partitionBy(group)`` hands each group to a single task. That does not work for a
-leaderboard, of which there are eight, or for the map that everybody plays. Here the rows are
-range-partitioned by their whole sort key into slices of even size, however the groups and ties
-are distributed. Each slice is processed on its own and then corrected by a small summary of the
-slices before it. Group columns must not be null.
+leaderboard, of which there are eight, or for the map that everybody plays. ``OrderedGroups``
+finds such groups in a sample and cuts them along their order into slices. Windows then run per
+slice, and each slice is corrected by a small summary of the others. Results are exact wherever
+the cuts fall, the rows are shuffled once, and groups of ordinary size get a plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tempoboard.operators.skew import slice_rows
 from tempoboard.rules import LIST_LENGTH
-from tempoboard.storage.scratch import materialize
+from tempoboard.storage.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
-_SLICE, _PLACE = "_slice", "_place"
-# monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+_SAMPLES_PER_SLICE = 16
+_EVERYTHING, _IS_CUT, _SLICE, _SALT = "_everything", "_is_cut", "_slice", "_salt"
 
 
 def top_per_group(
@@ -41,135 +41,229 @@ def top_overall(rows: DataFrame, order: Order, length: int = LIST_LENGTH) -> Dat
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def with_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Number all rows of each group from 1 in ``rank``, and count them in ``group_size``."""
-    sliced = _sort_into_slices(rows, [*by, *order])
-    group = Window.partitionBy(*by)
-    parts = sliced.groupBy(*by, _SLICE).agg(F.count("*").alias("n"), F.max(_PLACE).alias("last"))
-    offsets = parts.select(
-        *by,
-        _SLICE,
-        (F.sum("n").over(group.orderBy(_SLICE)) - F.col("last")).alias("_offset"),
-        F.sum("n").over(group).alias("group_size"),
-    )
-    rank = (F.col("_offset") + F.col(_PLACE)).alias("rank")
-    return sliced.join(offsets, [*by, _SLICE]).select(*rows.columns, rank, "group_size")
+def with_search(
+    rows: DataFrame, name: str, sorted_array: str, value: Column, max_length: int
+) -> DataFrame:
+    """Add how many elements of an array column are at or below a value, by binary search."""
+    rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
+    for bit in reversed(range(max_length.bit_length())):
+        further = found + (1 << bit)
+        reached = F.get(sorted_array, further - 1) <= value
+        rows = rows.withColumn(name, F.when(reached, further).otherwise(found))
+    return rows
+
+
+class _Windows(NamedTuple):
+    """The windows over one partitioning and order."""
+
+    whole: WindowSpec
+    order: Order
+
+    def ordered(self, backwards: bool = False) -> WindowSpec:
+        return self.whole.orderBy(*map(F.desc if backwards else F.asc, self.order))
+
+    def passed(self, backwards: bool = False) -> WindowSpec:
+        return self.ordered(backwards).rowsBetween(Window.unboundedPreceding, -1)
 
 
 class Running(NamedTuple):
-    """An aggregate whose results over two runs of rows can be combined into one."""
+    """A window function, taken apart so that it can be computed slice by slice.
+
+    Attributes:
+        within: Its result over the rows of one slice.
+        summary: What the other slices must know of a slice: an aggregate, given the sort key.
+        across: What a slice takes over from the summaries of the others.
+        combine: The final result from ``within`` and ``across``; the latter may be null.
+    """
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    within: Callable[[_Windows], Column]
+    summary: Callable[[Column], Column]
+    across: Callable[[Column, _Windows], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def total(value: Column) -> Running:
-    """The sum of a value, 0 over no rows."""
-    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+def _add(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
+def _folded(aggregate: Callable, value: Column, frame: Callable, combine: Callable) -> Running:
+    def scan(values: Column, windows: _Windows) -> Column:
+        return aggregate(values).over(frame(windows))
+
+    return Running(lambda windows: scan(value, windows), lambda _: aggregate(value), scan, combine)
+
+
+def rank(descending: bool = False) -> Running:
+    """SQL's ``rank``: 1 plus the number of rows strictly before this one."""
+    rows_passed = _folded(F.sum, F.lit(1), lambda windows: windows.passed(descending), _add)
+    return rows_passed._replace(
+        within=lambda windows: F.rank().over(windows.ordered(descending)).cast("long")
+    )
+
+
+def group_total(value: Column) -> Running:
+    """The sum of a value over the whole group."""
+    return _folded(F.sum, value, lambda windows: windows.whole, lambda own, all_: F.nvl(all_, own))
 
 
-def row_count() -> Running:
-    """The number of rows."""
-    return total(F.lit(1))
+def group_size() -> Running:
+    """The number of rows in the group."""
+    return group_total(F.lit(1))
 
 
-def highest(value: Column) -> Running:
-    """The greatest value that is not null."""
-    return Running(value, F.max, F.greatest)
+def total_before(value: Column) -> Running:
+    """The sum of a value over the earlier rows; 0 if there are none."""
+    return _folded(F.sum, value, _Windows.passed, _add)
 
 
-def last_row(*columns: str) -> Running:
-    """A struct with these columns of the last row; among preceding rows, that is ``lag``."""
-    return highest(F.struct(_SLICE, _PLACE, *columns))
+def highest_before(value: Column) -> Running:
+    """The greatest value among the earlier rows."""
+    return _folded(F.max, value, _Windows.passed, F.greatest)
 
 
-def first_row(*columns: str) -> Running:
-    """A struct with these columns of the first row; among following rows, that is ``lead``."""
-    return Running(F.struct(_SLICE, _PLACE, *columns), F.min, F.least)
+def highest_after(value: Column) -> Running:
+    """The greatest value among the later rows."""
+    return _folded(F.max, value, lambda windows: windows.passed(backwards=True), F.greatest)
+
+
+def _neighbour(step: Callable, edge: Callable, columns: Sequence[str]) -> Running:
+    def scan(values: Column, windows: _Windows) -> Column:
+        return step(values).over(windows.ordered())
+
+    row = F.struct(*columns)
+    return Running(lambda windows: scan(row, windows), lambda key: edge(row, key), scan, F.coalesce)
+
+
+def previous_row(*columns: str) -> Running:
+    """A struct with these columns of the row before; null in the first row."""
+    return _neighbour(F.lag, F.max_by, columns)
+
+
+def next_row(*columns: str) -> Running:
+    """A struct with these columns of the row after; null in the last row."""
+    return _neighbour(F.lead, F.min_by, columns)
 
 
 @dataclass(frozen=True)
-class SortedRows:
-    """Rows sorted once, to which running values are added.
+class OrderedGroups:
+    """Rows in groups and in ascending order, to which running values are added::
 
-    Groups are formed by leading columns of the sort key. A running value cannot use another one
-    until ``where`` has stored both::
+        by_time = OrderedGroups.of(plays, ["beatmap_md5"], ["time", "id"])
+        by_time.running(to_beat=highest_before(F.col("pp"))).rows
 
-        by_time = SortedRows.of(plays, "beatmap_md5", "time", "id")
-        by_time.preceding(["beatmap_md5"], to_beat=highest(F.col("pp"))).rows
+    Rows that tie in the order may or may not see each other, except in ``rank`` and totals.
     """
 
-    _stored: DataFrame
-    _extended: DataFrame
-    _slice_heads: DataFrame
-    _slices: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, *order: Column | str) -> "SortedRows":
-        """Sort the rows. The order should be unique, since equal rows cannot be split."""
-        stored = _sort_into_slices(rows, order)
-        heads = stored.where(F.col(_PLACE) == 0)
-        return cls._over(stored, heads, max(1, len(stored.inputFiles())))
+    _rows: DataFrame
+    _by: list[str]
+    _order: Order
 
     @classmethod
-    def _over(cls, stored: DataFrame, heads: DataFrame, slices: int) -> "SortedRows":
-        return cls(stored, stored.repartitionById(slices, _SLICE), heads, slices)
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Order, from_files: bool = False
+    ) -> "OrderedGroups":
+        """Measure the rows and cut the groups that are too large.
+
+        That takes several reads, so the rows are materialized first unless they come straight
+        ``from_files``.
+        """
+        if not by:
+            rows, by, from_files = rows.withColumn(_EVERYTHING, F.lit(0)), [_EVERYTHING], False
+        rows, row_count = (rows, rows.count()) if from_files else materialize_counted(rows)
+        groups = cls(rows, list(by), order)
+        size = slice_rows(rows.sparkSession, row_count)
+        return groups._cut(size) if row_count > size else groups
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the running values added so far."""
-        return self._extended.drop(_SLICE, _PLACE)
-
-    def preceding(self, by: Sequence[str], **values: Running) -> "SortedRows":
-        """Add each value, aggregated over the rows of the group that come before this one."""
-        return self._run(by, F.asc, values)
+        return self._rows.drop(_EVERYTHING, _IS_CUT, _SLICE, _SALT)
 
-    def following(self, by: Sequence[str], **values: Running) -> "SortedRows":
-        """Add each value, aggregated over the rows of the group that come after this one."""
-        return self._run(by, F.desc, values)
-
-    def where(self, condition: Column) -> "SortedRows":
-        """Keep some rows, still in order; later running values see only those."""
-        kept = materialize(self._extended.where(condition))
-        return self._over(kept, self._slice_heads, self._slices)
+    def running(self, **values: Running) -> "OrderedGroups":
+        """Add a column for each value."""
+        rows, partition = self._rows, self._by
+        carried = {name: F.lit(None) for name in values}
+        if self._has_cuts:
+            rows = rows.join(F.broadcast(self._carry(values)), [*self._by, _SLICE], "left")
+            partition = [*self._by, _SLICE, _SALT]
+            carried = {name: F.col("_carry")[name] for name in values}
+        windows = _Windows(Window.partitionBy(partition), self._order)
+        results = [
+            value.combine(value.within(windows), carried[name]).alias(name)
+            for name, value in values.items()
+        ]
+        return replace(self, _rows=rows.select(*self._rows.columns, *results))
+
+    def where(self, condition: Column) -> "OrderedGroups":
+        """Keep some rows; further running values see only those."""
+        kept = self._rows.where(condition)
+        return replace(self, _rows=materialize(kept) if self._has_cuts else kept)
 
-    def _run(
-        self, by: Sequence[str], direction: Callable[[str], Column], values: dict[str, Running]
-    ) -> "SortedRows":
-        def before(group: Sequence[str], order: str):
-            ordered = Window.partitionBy(*group).orderBy(direction(order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+    @property
+    def _has_cuts(self) -> bool:
+        return _SLICE in self._rows.columns
 
-        rows = self._extended
-        carried = {name: F.lit(None) for name in values}
-        if self._slices > 1:
-            # Only the group at the head of a slice can reach across its border, so both
-            # broadcast tables hold no more than two rows per slice.
-            heads = F.broadcast(self._slice_heads.select(*by))
-            parts = (
-                self._stored.join(heads, list(by), "left_semi")
-                .groupBy(*by, _SLICE)
-                .agg(*[run.aggregate(run.value).alias(name) for name, run in values.items()])
-            )
-            from_other_slices = [
-                run.aggregate(F.col(name)).over(before(by, _SLICE)).alias(name)
-                for name, run in values.items()
-            ]
-            carry = parts.select(*by, _SLICE, F.struct(*from_other_slices).alias("_carry"))
-            rows = rows.join(F.broadcast(carry), [*by, _SLICE], "left")
-            carried = {name: F.col(f"_carry.{name}") for name in values}
-
-        in_slice = before([_SLICE, *by], _PLACE)
-        results = {
-            name: run.combine(run.aggregate(run.value).over(in_slice), carried[name])
-            for name, run in values.items()
-        }
-        return replace(self, _extended=rows.withColumns(results).drop("_carry"))
-
-
-def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
-    # Range borders come from a random sample, so the result is stored before it is used twice.
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+    @property
+    def _sort_key(self) -> Column:
+        parts = [F.col(part) if isinstance(part, str) else part for part in self._order]
+        return F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts)])
+
+    def _cut(self, size: int) -> "OrderedGroups":
+        rows, key, spacing = self._rows, self._sort_key, min(_SAMPLES_PER_SLICE, size)
+        evenly_spaced = F.filter(
+            F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % spacing == 0
+        )
+        cuts = (
+            rows.sample(spacing / size, seed=0)
+            .groupBy(self._by)
+            .agg(evenly_spaced.alias("_cuts"))
+            .where(F.size("_cuts") > 0)
+        )
+        # A sample is not repeatable, so the cuts are fetched and then the same for every read.
+        found = cuts.toArrow()
+        if not found.num_rows:
+            return self
+        fixed_cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
+        most_cuts = max(map(len, found["_cuts"]))
+        placed = with_search(rows.join(fixed_cuts, self._by, "left"), _SLICE, "_cuts", key, most_cuts)
+        # Rows that equal a cut get a slice of their own and are scattered, so that even a key
+        # which most rows share does not end up in one task.
+        on_cut = F.get("_cuts", F.col(_SLICE) - 1).eqNullSafe(key)
+        sliced = placed.select(
+            *rows.columns,
+            F.col("_cuts").isNotNull().alias(_IS_CUT),
+            (F.col(_SLICE) * 2 - on_cut.cast("int")).alias(_SLICE),
+            F.when(on_cut, F.xxhash64(*rows.columns)).alias(_SALT),
+        )
+        return replace(self, _rows=sliced)
+
+    def _carry(self, values: dict[str, Running]) -> DataFrame:
+        """For each slice of a cut group, what it takes over from the other slices."""
+        summaries = (
+            self._rows.where(_IS_CUT)
+            .groupBy(*self._by, _SLICE)
+            .agg(*[value.summary(self._sort_key).alias(name) for name, value in values.items()])
+        )
+        slices = _Windows(Window.partitionBy(self._by), [_SLICE])
+        carried = [value.across(F.col(name), slices).alias(name) for name, value in values.items()]
+        return summaries.select(*self._by, _SLICE, F.struct(*carried).alias("_carry"))
+
+
+def with_rank(rows: DataFrame, by: Sequence[str], order: Order, descending: bool = False) -> DataFrame:
+    """Rank all rows of each group from 1, in ``rank``."""
+    return OrderedGroups.of(rows, by, order).running(rank=rank(descending)).rows
+
+
+def with_cumulative_counts(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Prepare a histogram, with one row per value and its count in ``n``, for ``percentile``."""
+    groups = OrderedGroups.of(histogram, by, [value])
+    return groups.running(below=total_before(F.col("n")), population=group_total(F.col("n"))).rows
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Aggregate: the smallest value with at least ``percent`` of its group at or below it.
+
+    Spark's own exact percentile would gather all of a group's distinct values in one task.
+    """
+    reached = (F.col("below") + F.col("n")) * 100 >= F.col("population") * percent
+    return F.min(F.when(reached, F.col(value)))

@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempoboard.functions.modes import combined_mode
+from tempoboard.functions.modes import combined_mode, is_known_mode
 from tempoboard.functions.plays import is_counting
-from tempoboard.functions.times import ceil_to
+from tempoboard.functions.times import a_day_earlier, ceil_to
 from tempoboard.operators.leaderboards import (
-    board_order,
     has_country_board,
     in_both_scopes,
     is_active,
     is_rated,
     listed_ratings,
+    with_board_rank,
 )
-from tempoboard.operators.ordering import SortedRows, first_row, last_row, row_count, with_rank
+from tempoboard.operators.ordering import OrderedGroups, group_size, next_row, previous_row, rank
 from tempoboard.operators.selections import public_players, stacked, with_mode
 from tempoboard.rules import COUNTRY_SCOPE, DAY, GLOBAL_SCOPE
+from tempoboard.storage.scratch import materialize
 
 RATING_KEY = ["user_id", "mode"]
 STAT_VALUES = ("pp", "latest_pp_awarded", "playtime")
@@ -39,6 +40,7 @@ def merge_stat_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
     Rows remember their ``change_seq``, so portions of the feed can come in any order or twice.
     """
     newest = changes.groupBy(RATING_KEY).agg(F.struct(*newest_change(*STAT_VALUES)).alias("new"))
+    merged = merged.fillna({"action": "kept"})
     applies = F.col("new").isNotNull() & (
         F.col("change_seq").isNull() | (F.col("new.change_seq") > F.col("change_seq"))
     )
@@ -58,13 +60,14 @@ def merge_stat_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
 
 def rating_versions(changes: DataFrame) -> DataFrame:
     """Collapse each rating's consecutive changes with equal pp into one version."""
-    distinct = changes.select(*RATING_KEY, "change_seq", "changed_at", "pp").distinct()
+    distinct = changes.select(*RATING_KEY, "change_seq", "changed_at", "pp").dropDuplicates(
+        ["change_seq"]
+    )
     openings = (
-        SortedRows.of(distinct, *RATING_KEY, "change_seq")
-        .preceding(RATING_KEY, previous=last_row("pp"))
-        .following(RATING_KEY, later=row_count())
+        OrderedGroups.of(distinct, RATING_KEY, ["change_seq"])
+        .running(previous=previous_row("pp"), nth=rank(), all_changes=group_size())
         .where(F.col("previous").isNull() | ~F.col("pp").eqNullSafe(F.col("previous.pp")))
-        .following(RATING_KEY, next=first_row("change_seq", "changed_at", "later"))
+        .running(next=next_row("change_seq", "changed_at", "nth"))
     )
     return openings.rows.select(
         *RATING_KEY,
@@ -73,7 +76,7 @@ def rating_versions(changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.col("next.changed_at").alias("valid_to"),
         "pp",
-        (F.col("later") - F.coalesce("next.later", F.lit(-1))).alias("changes"),
+        (F.coalesce("next.nth", F.col("all_changes") + 1) - F.col("nth")).alias("changes"),
     )
 
 
@@ -96,57 +99,57 @@ def rank_movement(boards: DataFrame, ratings: DataFrame) -> DataFrame:
         for value in ("pp", "rank")
     ]
     return (
-        with_rank(entries, ["side", "mode"], board_order())
+        with_board_rank(entries, ["side", "mode"])
         .groupBy("mode", "user_id")
         .agg(*compared)
         .withColumn("places_gained", F.col("old_rank") - F.col("new_rank"))
     )
 
 
-def stats_at_midnights(
+def _rating_periods(
     user_stats: DataFrame, changes: DataFrame, first_day: int, last_day: int
 ) -> DataFrame:
-    """Each user's rating per mode at every midnight of a period, in ``as_of``.
+    """Each rating with the first and last midnight, ``since`` and ``until``, at which it held.
 
     Changes are first reduced to one per key and day, so a key's window holds at most one row per
     day however often it changed.
     """
     values = ("pp", "latest_pp_awarded")
-    seen_from = F.greatest(ceil_to(F.col("changed_at"), DAY), F.lit(first_day)).alias("since")
-    states = stacked(
-        [
-            changes.where(F.col("changed_at") <= last_day).withColumn("since", seen_from),
-            user_stats.withColumn("since", F.lit(first_day)),
-        ]
+    seen_from = F.greatest(ceil_to(F.col("changed_at"), DAY), F.lit(first_day))
+    daily = (
+        changes.where(is_known_mode() & (F.col("changed_at") <= last_day))
+        .groupBy(*RATING_KEY, seen_from.alias("since"))
+        .agg(*newest_change(*values))
     )
+    snapshot = user_stats.where(is_rated()).withColumn("since", F.lit(first_day))
     # A null change_seq sorts lowest, so any change beats the snapshot's row.
-    daily = states.groupBy(*RATING_KEY, "since").agg(
-        F.max(F.struct("change_seq", *values)).alias("state")
-    )
-    by_day = Window.partitionBy(RATING_KEY).orderBy("since")
-    periods = daily.withColumns(
-        {
-            "state": F.max("state").over(by_day),
-            "until": F.coalesce(F.lead("since").over(by_day) - DAY, F.lit(last_day)),
-        }
+    by_day = Window.partitionBy(RATING_KEY).orderBy("since", "change_seq")
+    state = F.max(F.struct("change_seq", *values)).over(by_day)
+    until = F.coalesce(F.lead("since").over(by_day) - DAY, F.lit(last_day))
+    return (
+        stacked([daily, snapshot])
+        .withColumns({"state": state, "until": until})
+        .select(*RATING_KEY, "since", "until", *[f"state.{value}" for value in values])
+        .where(is_rated() & (F.col("since") <= F.col("until")))
     )
-    midnights = F.explode(F.sequence("since", "until", F.lit(DAY))).alias("as_of")
-    return periods.select(midnights, *RATING_KEY, *[f"state.{value}" for value in values])
 
 
-def daily_rank_history(users: DataFrame, daily_stats: DataFrame) -> DataFrame:
-    """Rank ``stats_at_midnights`` day by day, with each player's rank of the day before."""
+def daily_rank_history(
+    users: DataFrame, user_stats: DataFrame, changes: DataFrame, first_day: int, last_day: int
+) -> DataFrame:
+    """The global boards at every midnight of a period, with each player's rank the day before."""
+    periods = materialize(
+        _rating_periods(user_stats, changes, first_day, last_day)
+        .where(is_active(F.col("since")))
+        .join(public_players(users, key="user_id"), "user_id")
+    )
     listed = (
-        daily_stats.where(is_rated() & is_active(F.col("as_of")))
-        .join(public_players(users, key="user_id"), "user_id", "left_semi")
+        periods.withColumn("as_of", F.explode(F.sequence("since", "until", F.lit(DAY))))
+        .where(is_active(F.col("as_of")))
         .select("as_of", "mode", "user_id", "pp")
     )
-    day_before = Window.partitionBy(RATING_KEY).orderBy("as_of").rangeBetween(-DAY, -DAY)
-    return (
-        with_rank(listed, ["as_of", "mode"], board_order())
-        .drop("group_size")
-        .withColumn("previous_rank", F.max("rank").over(day_before))
-    )
+    ranked = with_board_rank(listed, ["as_of", "mode"], from_files=True)
+    return ranked.withColumn("previous_rank", a_day_earlier("rank", RATING_KEY))
 
 
 def player_profiles(
@@ -154,7 +157,7 @@ def player_profiles(
 ) -> DataFrame:
     """A public player's rating, ranks, plays and first places in each mode they are rated in."""
     entries = in_both_scopes(listed_ratings(users, user_stats, as_of)).where(has_country_board())
-    ranks = with_rank(entries, ["mode", "scope", "country"], board_order())
+    ranks = with_board_rank(entries, ["mode", "scope", "country"])
     user_id = F.col("userid").alias("user_id")
     facts = stacked(
         [

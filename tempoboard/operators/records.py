@@ -7,7 +7,15 @@ from tempoboard.functions.accounts import in_good_standing, is_vetted
 from tempoboard.functions.modes import of_variant, score_table_name
 from tempoboard.functions.plays import best_play, counts_with_pp, displayed_pp, has_time
 from tempoboard.functions.times import within_last
-from tempoboard.operators.ordering import SortedRows, first_row, highest, last_row, row_count
+from tempoboard.operators.ordering import (
+    OrderedGroups,
+    Running,
+    group_size,
+    highest_before,
+    next_row,
+    previous_row,
+    rank,
+)
 from tempoboard.operators.selections import (
     all_variants,
     map_ids,
@@ -21,10 +29,15 @@ from tempoboard.sources.schemas import SCORES_FIRST
 KEPT, REASSIGNED, DELETED = "kept", "reassigned", "deleted"
 
 
+def may_be_record() -> Column:
+    """Whether a play is of the kind that records are kept for: counting, and in play mode 0."""
+    return (F.col("play_mode") == 0) & counts_with_pp()
+
+
 def record_contenders(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
-    """Counting plays in play mode 0 by vetted public players on ranked (not approved) maps."""
+    """The possible records of vetted public players on ranked (not approved) maps."""
     return (
-        plays.where((F.col("play_mode") == 0) & counts_with_pp())
+        plays.where(may_be_record())
         .join(beatmaps.where(F.col("ranked") == RANKED), "beatmap_md5", "left_semi")
         .join(public_players(users, "username", "whitelist"), "userid")
         .where(is_vetted())
@@ -66,32 +79,30 @@ def top_plays(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, as_of: in
     return record_board(best(F.col("pp") >= floor))
 
 
-def _record_breakers(in_time_order: SortedRows, contest: list[str]) -> SortedRows:
+def _record_breakers(contests: OrderedGroups, **also: Running) -> OrderedGroups:
     """The plays with more pp than every earlier play of their contest."""
-    challenged = in_time_order.preceding(contest, to_beat=highest(F.col("pp")))
+    challenged = contests.running(to_beat=highest_before(F.col("pp")), **also)
     return challenged.where(F.col("to_beat").isNull() | (F.col("pp") > F.col("to_beat")))
 
 
 def top_play_history(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
     """Every play that was once its variant's record, and how many contenders it outlasted."""
     contenders = record_contenders(plays.where(has_time()), users, beatmaps)
-    in_time_order = SortedRows.of(
-        contenders.select("rx", "time", "id", "userid", "pp"), "rx", "time", "id"
-    ).following(["rx"], plays_after=row_count())
-    records = (
-        _record_breakers(in_time_order, ["rx"])
-        .preceding(["rx"], records_before=row_count())
-        .following(["rx"], next=first_row("plays_after"))
+    contests = OrderedGroups.of(
+        contenders.select("rx", "time", "id", "userid", "pp"), ["rx"], ["time", "id"]
     )
-    from_next_record_on = F.zeroifnull(F.col("next.plays_after") + 1)
+    records = _record_breakers(contests, nth=rank(), contenders=group_size()).running(
+        record_no=rank(), next=next_row("nth")
+    )
+    last_outlasted = F.coalesce(F.col("next.nth") - 1, "contenders")
     return records.rows.select(
         score_table_name(),
-        (F.col("records_before") + 1).cast("int").alias("record_no"),
+        F.col("record_no").cast("int"),
         F.col("id").alias("score_id"),
         "userid",
         "pp",
         "time",
-        (F.col("plays_after") - from_next_record_on).alias("plays_survived"),
+        (last_outlasted - F.col("nth")).alias("plays_survived"),
     )
 
 
@@ -102,13 +113,10 @@ def map_lead_history(plays: DataFrame, beatmaps: DataFrame) -> DataFrame:
         with_mode(plays)
         .where(counts_with_pp() & has_time())
         .select(*contest, "time", "id", "userid", "pp")
-        .dropna()
-    )
-    leads = (
-        _record_breakers(SortedRows.of(contenders, *contest, "time", "id"), contest)
-        .preceding(contest, previous=last_row("userid"))
-        .following(contest, next=first_row("time"))
+        .where(F.col("userid").isNotNull() & F.col("beatmap_md5").isNotNull())
     )
+    contests = OrderedGroups.of(contenders, contest, ["time", "id"], from_files=True)
+    leads = _record_breakers(contests).running(previous=previous_row("userid"), next=next_row("time"))
     return leads.rows.join(map_ids(beatmaps), "beatmap_md5").select(
         "mode",
         F.col("id").alias("score_id"),

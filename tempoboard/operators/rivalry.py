@@ -1,14 +1,18 @@
 """Prestige from taking map leads: PageRank over edges that run from the loser to the taker."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.operators.selections import stacked
-from tempoboard.storage.scratch import materialize, materialize_counted
+from tempoboard.operators.skew import kept_by_key
+from tempoboard.storage.scratch import iterate, materialize, materialize_counted
 
 DAMPING = 0.85
 ITERATIONS = 20
 
+# Prestige flows between players and one extra node, the pool.
+_NODE = ["is_pool", "userid"]
+
 
 def takeover_prestige(leads: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Rate everyone who took or lost one of the leads in ``records.map_lead_history``.
@@ -29,22 +33,35 @@ def takeover_prestige(leads: DataFrame, iterations: int = ITERATIONS) -> DataFra
     rivals, rival_count = materialize_counted(roles.groupBy("userid").agg(*totals))
     if not rival_count:
         return rivals.withColumn("prestige", F.lit(0.0))
-    flows = materialize(
-        takeovers.join(rivals, F.col("loser") == F.col("userid")).select(
-            "userid", "taker", (F.col("leads") / F.col("leads_lost") * DAMPING).alias("share")
-        )
-    )
 
-    # A player's prestige is what they have `won` along edges plus the equal part of the rest.
-    won = rivals.select("userid", F.lit(0.0).alias("won")).limit(0)
-    prestige = F.lit(1 / rival_count)
-    for _ in range(iterations):
-        passed_on = Observation()
-        won = materialize(
-            flows.join(won, "userid", "left")
-            .groupBy(F.col("taker").alias("userid"))
-            .agg(F.sum(F.col("share") * prestige).alias("won"))
-            .observe(passed_on, F.sum("won").alias("total"))
-        )
-        prestige = F.zeroifnull("won") + (1 - passed_on.get["total"]) / rival_count
-    return rivals.join(won, "userid", "left").withColumn("prestige", prestige).drop("won")
+    flows, flow_count = materialize_counted(_flows(takeovers, rivals, rival_count))
+    receiver = [F.col("to_pool").alias("is_pool"), F.col("taker").alias("userid")]
+    paid_out = F.col("prestige") * DAMPING + F.when(F.col("is_pool"), 1 - DAMPING).otherwise(0.0)
+    received = F.sum(F.col("share") * paid_out).alias("prestige")
+    all_equal = flows.where("is_pool").groupBy(receiver).agg(F.sum("share").alias("prestige"))
+    with kept_by_key(flows, flow_count, _NODE) as flows_with:
+        step = [lambda prestige: flows_with(prestige).groupBy(receiver).agg(received)]
+        final = iterate(all_equal, step * iterations)
+    return rivals.join(final.where(~F.col("is_pool")), "userid").drop("is_pool")
+
+
+def _flows(takeovers: DataFrame, rivals: DataFrame, rival_count: int) -> DataFrame:
+    """The ``share`` of each node's payout that goes to each other node.
+
+    Whatever reaches an unbeaten player is also credited to the pool, which pays everyone equally.
+    An iteration therefore needs no grand total, and is one join and one aggregation.
+    """
+    from_players = takeovers.join(rivals, F.col("loser") == F.col("userid")).select(
+        F.lit(False).alias("is_pool"),
+        "userid",
+        "taker",
+        (F.col("leads") / F.col("leads_lost")).alias("share"),
+    )
+    from_pool = rivals.select(F.lit(True), F.lit(0), "userid", F.lit(1 / rival_count))
+    credits = F.when(F.col("leads_lost") == 0, F.lit([False, True])).otherwise(F.lit([False]))
+    takers = rivals.select(F.col("userid").alias("taker"), F.explode(credits).alias("to_pool"))
+    return (
+        from_players.union(from_pool)
+        .join(takers, "taker")
+        .withColumn("taker", F.when(F.col("to_pool"), 0).otherwise(F.col("taker")))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.times import whole_steps
-from tempoboard.operators.ordering import with_rank
+from tempoboard.operators.ordering import OrderedGroups, group_size, rank
 from tempoboard.operators.selections import as_lookup
 from tempoboard.storage.scratch import materialize
 
@@ -58,8 +58,8 @@ def _audiences(plays: DataFrame, beatmaps: DataFrame, min_audience: int) -> Data
         .select("beatmap_id", "userid")
     )
     breadth = as_lookup(played.groupBy("userid").agg(F.count("*").alias("maps")))
-    ranked = with_rank(played.join(breadth, "userid"), ["beatmap_id"], [F.desc("maps"), "userid"])
-    members = ranked.select("userid", "beatmap_id", "rank", F.col("group_size").alias("size"))
+    audiences = OrderedGroups.of(played.join(breadth, "userid"), ["beatmap_id"], ["maps", "userid"])
+    members = audiences.running(rank=rank(descending=True), size=group_size()).rows.drop("maps")
     return materialize(members.where(F.col("size") >= min_audience))
 
 

@@ -7,7 +7,7 @@ from tempoboard.functions.plays import counts_with_pp, has_time
 from tempoboard.functions.times import utc_date, whole_steps, within_last
 from tempoboard.operators.activity import ACTIVE_PERIODS
 from tempoboard.operators.moderation import PERCENTILES
-from tempoboard.operators.ordering import top_overall
+from tempoboard.operators.ordering import top_overall, with_search
 from tempoboard.operators.selections import ranked_maps, with_mode
 from tempoboard.rules import DAY, WEEK
 
@@ -86,15 +86,15 @@ def rank_lookup(ratings: DataFrame) -> DataFrame:
 
 
 def approx_player_rank(ratings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Find each rating in the ``rank_lookup`` by binary search, without shuffling the ratings."""
+    """Find each rating in the ``rank_lookup``, which is small enough to go to every executor."""
     steps = F.sort_array(F.collect_list(F.struct("from_pp", "approx_rank")))
-    tables = lookup.groupBy("mode", "board_size").agg(steps.alias("steps"))
-    searched = ratings.join(F.broadcast(tables), "mode").withColumn("found", F.lit(0))
-    for bit in reversed(range(RANK_STEPS.bit_length())):
-        probe = F.col("found") + (1 << bit)
-        reached = F.get("steps", probe)["from_pp"] <= F.col("pp")
-        searched = searched.withColumn("found", F.when(reached, probe).otherwise(F.col("found")))
-    rank = F.get("steps", "found")["approx_rank"].alias("approx_rank")
+    tables = lookup.groupBy("mode", "board_size").agg(
+        steps["from_pp"].alias("from_pp"), steps["approx_rank"].alias("ranks")
+    )
+    searched = with_search(
+        ratings.join(F.broadcast(tables), "mode"), "reached", "from_pp", F.col("pp"), RANK_STEPS + 1
+    )
+    rank = F.coalesce(F.get("ranks", F.col("reached") - 1), "board_size").alias("approx_rank")
     return searched.select("mode", "user_id", "pp", "board_size", rank)
 
 

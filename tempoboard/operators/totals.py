@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.accounts import is_public
-from tempoboard.functions.modes import of_variant, score_table_name
+from tempoboard.functions.modes import of_variant, variant_of_table
 from tempoboard.functions.plays import awards_pp
 from tempoboard.functions.times import whole_steps, within_last
-from tempoboard.operators.selections import all_variants, public_players, stacked
-from tempoboard.rules import DAY, YEAR
+from tempoboard.operators.selections import public_players, stacked
+from tempoboard.rules import DAY, VARIANTS, YEAR
+
+
+class MissingCounterError(LookupError):
+    """The database catalog does not say how many ids a score table has handed out."""
 
 
 def registered_users(users: DataFrame) -> DataFrame:
@@ -50,22 +54,29 @@ def site_totals(
 
 
 def catalog_counts(table_sequences: DataFrame, schema: str) -> DataFrame:
-    """The ids that each score table has handed out; null where the catalog does not know."""
-    counters = table_sequences.where(F.col("table_schema") == schema)
+    """The number of ids handed out by each score table whose counter the catalog knows."""
     handed_out = F.col("auto_increment") - of_variant(lambda variant: variant.id_offset)
     return (
-        all_variants(table_sequences.sparkSession)
-        .select("rx", score_table_name())
-        .join(counters, "table_name", "left")
+        table_sequences.where(F.col("table_schema") == schema)
+        .where(F.col("table_name").isin([variant.table for variant in VARIANTS]))
+        .withColumn("rx", variant_of_table())
         .select("rx", "table_name", handed_out.alias("catalog_count"))
+        .dropna()
     )
 
 
 def submitted_score_counts(table_sequences: DataFrame, schema: str) -> DataFrame:
-    """Plays ever submitted per score table, deleted ones included. A missing counter fails."""
-    failure = F.raise_error(F.format_string("The catalog has no id counter for '%s'", "table_name"))
-    return catalog_counts(table_sequences, schema).select(
+    """Plays ever submitted per score table, deleted ones included.
+
+    Raises:
+        MissingCounterError: If the catalog lacks one of the three counters.
+    """
+    counts = catalog_counts(table_sequences, schema)
+    known = {row.table_name for row in counts.collect()}
+    if missing := [variant.table for variant in VARIANTS if variant.table not in known]:
+        raise MissingCounterError(f"The catalog has no id counter for {', '.join(missing)}")
+    return counts.select(
         "table_name",
         F.concat(F.lit("submitted_"), "table_name").alias("cache_key"),
-        F.coalesce("catalog_count", failure).alias("submitted"),
+        F.col("catalog_count").alias("submitted"),
     )

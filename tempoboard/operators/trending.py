@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempoboard.functions.plays import has_time
-from tempoboard.functions.times import ceil_to, within_last
+from tempoboard.functions.times import a_day_earlier, ceil_to, within_last
 from tempoboard.operators.countries import located_players
 from tempoboard.operators.ordering import top_overall, top_per_group
 from tempoboard.operators.selections import ranked_maps
@@ -44,8 +44,7 @@ def trending_backfill(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> Data
         "as_of", F.explode(F.sequence("day_end", last_list, F.lit(DAY)))
     )
     lists = top_per_group(_counted(in_lists, "as_of", "beatmap_id"), ["as_of"], _most_played_first())
-    day_before = Window.partitionBy("beatmap_id").orderBy("as_of").rangeBetween(-DAY, -DAY)
-    previous = F.max("position").over(day_before).alias("previous_position")
+    previous = a_day_earlier("position", ["beatmap_id"]).alias("previous_position")
     return lists.select("as_of", "position", "beatmap_id", "play_count", previous)
 
 

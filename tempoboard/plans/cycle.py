@@ -1,5 +1,7 @@
 """The maintenance cycle: all seven steps under one clock, meant to run every half hour."""
 
+import logging
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,47 +11,51 @@ from tempoboard.functions.accounts import freeze_due, is_supporter
 from tempoboard.operators import serving
 from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
 from tempoboard.operators.selections import players, stacked
-from tempoboard.plans.maintenance import Maintenance, run_steps
+from tempoboard.plans.maintenance import Maintenance
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache
 from tempoboard.sinks.schemas import COUNTRY_LIST, OUTBOX
 from tempoboard.sources import Source
-from tempoboard.sources.schemas import BOARDS, DATABASE_TABLES, RAP_LOGS, TABLE_SEQUENCES
-from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import StoredTable
+from tempoboard.sources.schemas import BOARDS, DATABASE_TABLES, TABLE_SEQUENCES, USER_BADGES, USERS
+from tempoboard.storage.scratch import scratch_scope
 from tempoboard.workspace import Workspace
 
-# The order matters: a user restricted in this cycle still counts for the country list, but is
-# gone from the boards, record plays, feeds and totals.
-CYCLE = (
-    Maintenance.refresh_leaderboards,
-    Maintenance.rebuild_country_list,
-    Maintenance.keep_up_supporters,
-    Maintenance.publish_submission_counts,
-    Maintenance.restrict_frozen_users,
-    Maintenance.publish_top_plays,
-    Maintenance.publish_homepage,
-)
+log = logging.getLogger(__name__)
+
 CYCLE_INPUTS = (*DATABASE_TABLES, BOARDS, TABLE_SEQUENCES)
 
 
+def _log_step(step: str) -> None:
+    log.info("Finished step %s", step)
+
+
 def maintain(
-    workspace: Workspace,
+    site: Workspace,
     as_of: int,
     publishing: Publishing = DEFAULT_PUBLISHING,
-    reload_accounts: bool = False,
-) -> None:
-    """Run one cycle in a workspace. Every input is checked before anything is written."""
+    after_step: Callable[[str], None] = _log_step,
+) -> Workspace:
+    """Run one cycle and return the workspace as it has published it.
+
+    Each table is written once, however many steps change it, and all are published together.
+    A cycle that fails at any point has therefore changed nothing, and is simply run again. Of
+    two cycles that overlap, the second to finish fails with a ``ConflictError``.
+    """
     if as_of is None or publishing is None:
         raise ValueError("A cycle needs a clock and publishing settings")
-    side_by_side(workspace.spark, workspace.read, CYCLE_INPUTS)
-    steps = (Maintenance.reload_accounts, *CYCLE) if reload_accounts else CYCLE
-    run_steps(workspace, "cycle", steps, as_of, publishing)
+    if as_of < (site.progress("cycle") or 0):
+        raise ValueError(f"The clock {as_of} lies before that of the last cycle")
+    side_by_side(site.spark, site.read, CYCLE_INPUTS)
+    with scratch_scope(site.spark):
+        for step in Maintenance(as_of, publishing).steps:
+            site = step(site)
+            after_step(step.__name__)
+        return site.mark("cycle", as_of).publish()
 
 
-def published(workspace: Workspace, publishing: Publishing = DEFAULT_PUBLISHING) -> DataFrame:
+def published(site: Workspace, publishing: Publishing = DEFAULT_PUBLISHING) -> DataFrame:
     """The stored boards, country list and cache as one listing; feeds appear as their ids."""
 
     def listing(rows: DataFrame, store: str, name: Column, member: Column, value: str) -> DataFrame:
@@ -61,13 +67,13 @@ def published(workspace: Workspace, publishing: Publishing = DEFAULT_PUBLISHING)
         )
 
     site_keys = (*serving.TOP_PLAY_KEYS, *serving.HOMEPAGE_KEYS)
-    counters = cache.get(workspace, serving.COUNTER_KEYS, publishing.counter_prefix)
-    entries = counters.unionByName(cache.get(workspace, site_keys, publishing.site_prefix))
+    counters = cache.get(site, serving.COUNTER_KEYS, publishing.counter_prefix)
+    entries = counters.unionByName(cache.get(site, site_keys, publishing.site_prefix))
     board_name = F.concat_ws(":", "mode", "scope", "country")
-    countries = workspace.read(COUNTRY_LIST)
+    countries = site.read(COUNTRY_LIST)
     return stacked(
         [
-            listing(workspace.boards, "board", board_name, F.col("user_id"), "pp"),
+            listing(site.boards, "board", board_name, F.col("user_id"), "pp"),
             listing(countries, "countries", F.lit("country_list"), F.col("country"), "user_count"),
             listing(serving.with_summary(entries), "cache", F.col("cache_key"), F.lit(""), "summary"),
         ]
@@ -89,9 +95,10 @@ def run_cycle(
     them there. With ``reload_accounts``, accounts and badges are taken from ``data_dir`` again,
     as suits a deployment that exports them anew for each cycle.
     """
-    workspace = Workspace.open(spark, data_dir, out_dir)
-    maintain(workspace, as_of, publishing, reload_accounts)
-    return published(workspace, publishing)
+    site = Workspace.open(spark, data_dir, out_dir)
+    if reload_accounts:
+        site = site.replace(USERS, site.source.users).replace(USER_BADGES, site.source.user_badges)
+    return published(maintain(site, as_of, publishing), publishing)
 
 
 def consecutive_cycles(
@@ -104,10 +111,11 @@ def consecutive_cycles(
     publishing: Publishing = DEFAULT_PUBLISHING,
 ) -> DataFrame:
     """Catch up on half-hourly cycles from ``as_of`` on, and report what each of them did."""
-    workspace = Workspace.open(spark, data_dir, out_dir)
-    clocks = range(as_of, as_of + cycles * REFRESH_INTERVAL, REFRESH_INTERVAL)
-    figures = stacked([_measured_cycle(workspace, clock, publishing) for clock in clocks])
-    return figures.groupBy("as_of").pivot("figure", list(_FIGURES)).sum("amount").fillna(0)
+    site, terms = Workspace.open(spark, data_dir, out_dir), []
+    for clock in range(as_of, as_of + cycles * REFRESH_INTERVAL, REFRESH_INTERVAL):
+        before, site = site, maintain(site, clock, publishing)
+        terms.append(_figure_terms(before, site, clock, publishing))
+    return stacked(terms).groupBy("as_of").pivot("figure", list(_FIGURES)).sum("amount").fillna(0)
 
 
 _CACHED_FIGURES = ("registered_users", "new_registrations_24h")
@@ -122,66 +130,61 @@ _FIGURES = (
 )
 
 
-def _measured_cycle(site: Workspace, as_of: int, publishing: Publishing) -> DataFrame:
-    """Run a cycle and return rows whose amounts add up to its figures."""
+def _figure_terms(before: Workspace, after: Workspace, as_of: int, publishing: Publishing) -> DataFrame:
+    """Rows whose amounts add up to the figures of one cycle."""
 
     def term(figure: str, rows: DataFrame, amount: Column | int = 1) -> DataFrame:
         return rows.select(F.lit(figure).alias("figure"), F.lit(amount).alias("amount"))
 
-    users_before, badges_before = site.users, site.user_badges
-    maintain(site, as_of, publishing)
-    cached = cache.get(site, _CACHED_FIGURES, publishing.site_prefix).select(
+    cached = cache.get(after, _CACHED_FIGURES, publishing.site_prefix).select(
         F.col("cache_key").alias("figure"), F.col("cache_value").cast("long").alias("amount")
     )
     terms = [
-        term("supporters_expired", users_before.where(is_supporter())),
-        term("supporters_expired", site.users.where(is_supporter()), -1),
-        term("badges_removed", badges_before),
-        term("badges_removed", site.user_badges, -1),
-        term("users_restricted", users_before.where(freeze_due(as_of))),
-        term("board_entries", site.boards),
-        term("log_rows", site.rap_logs),
-        term("country_total", site.read(COUNTRY_LIST), F.col("user_count")),
+        term("supporters_expired", before.users.where(is_supporter())),
+        term("supporters_expired", after.users.where(is_supporter()), -1),
+        term("badges_removed", before.user_badges),
+        term("badges_removed", after.user_badges, -1),
+        term("users_restricted", before.users.where(freeze_due(as_of))),
+        term("board_entries", after.boards),
+        term("log_rows", after.rap_logs),
+        term("country_total", after.read(COUNTRY_LIST), F.col("user_count")),
         cached,
     ]
     return stacked(terms).withColumn("as_of", F.lit(as_of).cast("long"))
 
 
-class _Outage(OSError):
+class _Outage(Exception):
     """The failure that the restart drill provokes."""
 
 
-class _WithoutLogAndOutbox(Workspace):
-    """A workspace in which the steps cannot reach the log and the outbox."""
-
-    def table(self, spec: TableSpec) -> StoredTable:
-        if self.label and spec in (RAP_LOGS, OUTBOX):
-            raise _Outage(f"{spec.name} is unreachable")
-        return super().table(spec)
-
-
 def cycle_restart(
     spark: SparkSession,
     data_dir: Source,
     *,
     out_dir: str | None = None,
     as_of: int = DEFAULT_AS_OF,
+    stop_after: str = "restrict_frozen_users",
     publishing: Publishing = DEFAULT_PUBLISHING,
 ) -> DataFrame:
     """Drill recovery on a deployment's storage: break a cycle, restart it, then run it again.
 
-    The cycle fails at its worst moment, with accounts restricted but nothing logged or queued.
-    The result shows each account with the log rows and messages that it ended up with: one of
-    each for a due user, none for anyone else.
+    By default it breaks at the worst moment, with the restricted accounts written but not their
+    log rows and messages. The result shows each account with the log rows and messages that it
+    ended up with: one of each for a due user, none for anyone else.
     """
-    site = Workspace.open(spark, data_dir, out_dir)
-    log_before = site.rap_logs
+
+    def break_off(step: str) -> None:
+        if step == stop_after:
+            raise _Outage(step)
+
+    given = Workspace.open(spark, data_dir, out_dir)
     with suppress(_Outage):
-        maintain(_WithoutLogAndOutbox(spark, site.source, site.folder), as_of, publishing)
-    maintain(site, as_of, publishing)
-    maintain(site, as_of, publishing)
+        maintain(given, as_of, publishing, after_step=break_off)
+        raise ValueError(f"The cycle has no step {stop_after}")
+    restarted = maintain(Workspace.open(spark, data_dir, given.folder), as_of, publishing)
+    site = maintain(restarted, as_of, publishing)
 
-    new_log_rows = site.rap_logs.join(log_before, "id", "left_anti")
+    new_log_rows = site.rap_logs.join(given.rap_logs, "id", "left_anti")
     traces = stacked([new_log_rows.select("id", F.col("userid").alias("user_id")), site.read(OUTBOX)])
     counts = {
         "new_log_rows": F.count("id"),

@@ -30,7 +30,7 @@ def approx_active_players(
 ) -> DataFrame:
     """Store a sketch of the players per mode and day, and estimate active players from them."""
     site = Workspace.open(spark, data_dir, out_dir)
-    site.table(PLAYER_SKETCHES).replace(sketches.daily_player_sketches(site.plays))
+    site = site.replace(PLAYER_SKETCHES, sketches.daily_player_sketches(site.plays)).publish()
     return sketches.approx_active_players(site.read(PLAYER_SKETCHES))
 
 
@@ -46,7 +46,7 @@ def approx_player_rank(
     """Store a pp-to-rank lookup small enough for a web server, and rank all players by it."""
     site = Workspace.open(spark, data_dir, out_dir)
     ratings = listed_ratings(site.users, site.user_stats, as_of)
-    site.table(RANK_LOOKUP).replace(sketches.rank_lookup(ratings))
+    site = site.replace(RANK_LOOKUP, sketches.rank_lookup(ratings)).publish()
     return sketches.approx_player_rank(ratings, site.read(RANK_LOOKUP))
 
 
@@ -55,5 +55,6 @@ def approx_trending(
 ) -> DataFrame:
     """Store a sketch of each day's most played maps, and estimate the week's list from them."""
     site = Workspace.open(spark, data_dir, out_dir)
-    site.table(MAP_SKETCHES).replace(sketches.daily_map_sketches(site.plays, site.beatmaps, as_of))
+    daily = sketches.daily_map_sketches(site.plays, site.beatmaps, as_of)
+    site = site.replace(MAP_SKETCHES, daily).publish()
     return sketches.approx_trending(site.read(MAP_SKETCHES))

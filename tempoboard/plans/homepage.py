@@ -48,7 +48,7 @@ def top_plays(
     """Cache and list the record play of each rule variant."""
     site = Workspace.open(spark, data_dir, out_dir)
     top = materialize(records.top_plays(site.plays, site.users, site.beatmaps, as_of))
-    Maintenance(site, as_of, publishing).cache_top_plays(top)
+    cache.put_top_plays(site, top, publishing).publish()
     return top
 
 
@@ -62,7 +62,7 @@ def submitted_score_counts(
     """Cache and list how many plays each score table has ever received."""
     site = Workspace.open(spark, data_dir, out_dir)
     counts = totals.submitted_score_counts(site.table_sequences, publishing.live_schema)
-    cache.put(site, serving.counter_entries(counts), serving.COUNTER_KEYS, publishing.counter_prefix)
+    cache.put_counters(site, counts, publishing).publish()
     return counts
 
 
@@ -112,7 +112,7 @@ def homepage_cache(
 ) -> DataFrame:
     """Cache the homepage's feeds and totals, and return the entries with a digest of each."""
     site = Workspace.open(spark, data_dir, out_dir)
-    Maintenance(site, as_of, publishing).publish_homepage()
+    site = Maintenance(as_of, publishing).cache_homepage(site).publish()
     return serving.with_summary(cache.get(site, serving.HOMEPAGE_KEYS, publishing.site_prefix))
 
 

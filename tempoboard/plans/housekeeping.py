@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.operators import audits, housekeeping, totals
-from tempoboard.operators.selections import stacked
+from tempoboard.operators.selections import map_ids, stacked
 from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sources import Source, dumps, open_tables
@@ -15,7 +15,7 @@ from tempoboard.workspace import Workspace
 
 REJECTED_RECORDS = TableSpec("rejected_records", f"table_name string, {dumps.RAW_RECORD} string")
 
-# Archive and quarantine are two sections of one table, so that one write replaces both.
+# Archive and quarantine are two sections of one table, so that one pass writes both.
 ARCHIVE, QUARANTINE = "archive", "quarantine"
 PLAY_ARCHIVE = TableSpec(
     "play_archive",
@@ -33,16 +33,19 @@ def load_source_dumps(spark: SparkSession, data_dir: str, *, out_dir: str | None
     be given to any other job as its source.
     """
     site = Workspace.open(spark, data_dir, out_dir)
-    records = [dumps.read_dump(spark, data_dir, spec) for spec in DATABASE_TABLES]
-    # Every dump is parsed before any table is replaced, so a wrong header changes nothing.
-    parsed = dict(zip(DATABASE_TABLES, side_by_side(spark, materialize, records)))
+
+    def parse(spec: TableSpec) -> DataFrame:
+        return materialize(dumps.read_dump(spark, data_dir, spec))
+
+    parsed = dict(zip(DATABASE_TABLES, side_by_side(spark, parse, DATABASE_TABLES)))
     fits = F.col(dumps.RAW_RECORD).isNull()
     rejected = stacked(
         rows.where(~fits).select(F.lit(spec.name).alias("table_name"), dumps.RAW_RECORD)
         for spec, rows in parsed.items()
     )
-    loaded = {spec: rows.where(fits) for spec, rows in parsed.items()}
-    site.replace_all({**loaded, REJECTED_RECORDS: rejected})
+    for spec, rows in parsed.items():
+        site = site.replace(spec, rows.where(fits))
+    site = site.replace(REJECTED_RECORDS, rejected).publish()
 
     rejections = site.read(REJECTED_RECORDS).groupBy("table_name").count()
     figures = stacked(
@@ -66,18 +69,21 @@ def build_play_archive(
     site = Workspace.open(spark, data_dir, out_dir)
     section = F.when(F.col("status") == housekeeping.USABLE, ARCHIVE).otherwise(QUARANTINE)
     validated = housekeeping.validate_plays(site.plays, site.users, site.beatmaps)
-    site.table(PLAY_ARCHIVE).replace(
+    laid_out = (
         validated.withColumns({"section": section, "play_month": F.trunc("play_date", "month")})
         # Rebalancing gathers small partitions and splits large ones. Sorting by time lets a
         # reader of a few days skip the rest of their month.
         .hint("rebalance", *PLAY_ARCHIVE.partition_by)
         .sortWithinPartitions(*PLAY_ARCHIVE.partition_by, "time")
     )
-    return site.read(PLAY_ARCHIVE).select("rx", "id", "status", "mode", "play_date", "beatmap_id")
+    archive = site.replace(PLAY_ARCHIVE, laid_out).publish().read(PLAY_ARCHIVE)
+    return archive.select("rx", "id", "status", "mode", "play_date", "beatmap_id")
 
 
-def _store_plays(site: Workspace, plays: DataFrame) -> None:
-    site.replace_all({spec: plays.where(F.col("rx") == rx) for rx, spec in SCORE_TABLES.items()})
+def _publish_plays(site: Workspace, plays: DataFrame) -> Workspace:
+    for rx, spec in SCORE_TABLES.items():
+        site = site.replace(spec, plays.where(F.col("rx") == rx))
+    return site.publish()
 
 
 def purge_incomplete_scores(
@@ -86,7 +92,7 @@ def purge_incomplete_scores(
     """Store the score tables without old plays that do not count, and report on each table."""
     site = Workspace.open(spark, data_dir, out_dir)
     before = site.plays
-    _store_plays(site, housekeeping.purge_incomplete_scores(before, as_of))
+    site = _publish_plays(site, housekeeping.purge_incomplete_scores(before, as_of))
     return housekeeping.purge_report(before, site.plays, site.scores_first, as_of)
 
 
@@ -96,9 +102,9 @@ def repeated_submissions(
     """Store the score tables without resubmitted plays, and list those plays."""
     site = Workspace.open(spark, data_dir, out_dir)
     plays = site.plays
-    distinct = materialize(housekeeping.distinct_submissions(plays))
-    _store_plays(site, distinct)
-    return housekeeping.repeated_submissions(plays, distinct)
+    repeats = materialize(housekeeping.repeated_submissions(plays))
+    _publish_plays(site, plays.join(repeats, ["rx", "id"], "left_anti"))
+    return repeats
 
 
 def orphan_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -118,7 +124,7 @@ def orphan_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     return stacked(
         [
             audits.orphan_counts(to_users, tables.users, "id"),
-            audits.orphan_counts(to_maps, tables.beatmaps, "beatmap_md5"),
+            audits.orphan_counts(to_maps, map_ids(tables.beatmaps), "beatmap_md5"),
             audits.orphan_counts(to_plays, tables.plays, "id", "rx"),
         ]
     )

@@ -31,7 +31,6 @@ RANK_HISTORY = TableSpec(
     "rank_history",
     "as_of bigint, mode int, user_id bigint, pp bigint, rank bigint, previous_rank bigint",
     key=("as_of", "mode", "user_id"),
-    partition_by=("as_of",),
 )
 
 
@@ -65,9 +64,8 @@ def refresh_leaderboards(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
     """Bring the stored boards in line with the current ratings, and return them."""
-    workspace = Workspace.open(spark, data_dir, out_dir)
-    Maintenance(workspace, as_of).refresh_leaderboards()
-    return workspace.boards
+    site = Workspace.open(spark, data_dir, out_dir)
+    return Maintenance(as_of).refresh_leaderboards(site).publish().boards
 
 
 def leaderboard_changes(
@@ -86,8 +84,7 @@ def leaderboard_changes(
     site = Workspace.open(spark, data_dir, out_dir)
     eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, as_of)
     commands = leaderboards.leaderboard_changes(eligibility, publishing.board_prefix)
-    site.table(BOARD_COMMANDS).replace(command_batches(commands))
-    batches = site.read(BOARD_COMMANDS)
+    batches = site.replace(BOARD_COMMANDS, command_batches(commands)).publish().read(BOARD_COMMANDS)
     if sink:
         sink(batches)
     return batches.select(F.inline("commands"))
@@ -99,7 +96,7 @@ def sweep_stale_board_entries(
     """Remove and list the entries of deleted, wiped and relocated players that refreshes miss."""
     site = Workspace.open(spark, data_dir, out_dir)
     judged = materialize(leaderboards.with_stale_reason(site.boards, site.users, site.user_stats))
-    site.table(BOARDS).replace(judged.where(F.col("reason").isNull()))
+    site.replace(BOARDS, judged.where(F.col("reason").isNull())).publish()
     return judged.where(F.col("reason").isNotNull())
 
 
@@ -107,9 +104,8 @@ def country_activity(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
     """Replace the stored list of countries by recent activity, and return it."""
-    workspace = Workspace.open(spark, data_dir, out_dir)
-    Maintenance(workspace, as_of).rebuild_country_list()
-    return workspace.read(COUNTRY_LIST)
+    site = Workspace.open(spark, data_dir, out_dir)
+    return Maintenance(as_of).rebuild_country_list(site).publish().read(COUNTRY_LIST)
 
 
 def country_standings(
@@ -141,11 +137,11 @@ def merge_stat_changes(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the change feed into the stored player statistics, and return them."""
-    workspace = Workspace.open(spark, data_dir, out_dir)
-    stored = workspace.table(MERGED_STATS)
-    current = stored.read() if stored.exists() else ratings.as_unmerged(workspace.user_stats)
-    stored.replace(ratings.merge_stat_changes(current, workspace.user_stats_changes))
-    return stored.read()
+    site = Workspace.open(spark, data_dir, out_dir)
+    stored = site.holds(MERGED_STATS)
+    current = site.read(MERGED_STATS) if stored else ratings.as_unmerged(site.user_stats)
+    merged = ratings.merge_stat_changes(current, site.user_stats_changes)
+    return site.replace(MERGED_STATS, merged).publish().read(MERGED_STATS)
 
 
 def daily_rank_history(
@@ -169,9 +165,8 @@ def daily_rank_history(
         raise ValueError("The period must run from one UTC midnight to another, after the snapshot")
     site = Workspace.open(spark, data_dir, out_dir)
     # The day before the period is ranked too, as it gives the first day its previous ranks.
-    daily_stats = ratings.stats_at_midnights(
-        site.user_stats, site.user_stats_changes, max(earliest, first_day - DAY), last_day
-    )
-    history = ratings.daily_rank_history(site.users, daily_stats).where(F.col("as_of") >= first_day)
-    site.table(RANK_HISTORY).replace_span(history, first_day, last_day)
-    return site.read(RANK_HISTORY)
+    history = ratings.daily_rank_history(
+        site.users, site.user_stats, site.user_stats_changes, max(earliest, first_day - DAY), last_day
+    ).where(F.col("as_of") >= first_day)
+    days = range(first_day, last_day + 1, DAY)
+    return site.replace_partitions(RANK_HISTORY, history, "as_of", days).publish().read(RANK_HISTORY)

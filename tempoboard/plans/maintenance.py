@@ -1,7 +1,6 @@
-"""The seven steps of site maintenance, and running any of them so that a restart is safe."""
+"""The seven steps of site maintenance. Each takes a workspace and returns it changed."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,17 +16,13 @@ from tempoboard.operators import (
     totals,
     trending,
 )
-from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache, outbox
-from tempoboard.sinks.schemas import COUNTRY_LIST, RESTRICTIONS
+from tempoboard.sinks.schemas import COUNTRY_LIST
 from tempoboard.sources import GameTables
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
-from tempoboard.storage.journal import Run
 from tempoboard.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def feed_entries(tables: GameTables, as_of: int) -> DataFrame:
     """The cache entries of the homepage's nineteen feeds."""
@@ -47,108 +42,75 @@ def homepage_entries(tables: GameTables, as_of: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Maintenance:
-    """The steps. Each reads the workspace as the steps before have left it and stores its result."""
+    """The steps under one clock. None of them publishes, so any chain of them can be atomic."""
 
-    workspace: Workspace
     as_of: int
     publishing: Publishing = DEFAULT_PUBLISHING
 
-    def reload_accounts(self) -> None:
-        """Take users and badges from the source again, in place of the stored versions."""
-        for spec in (USERS, USER_BADGES):
-            self.workspace.table(spec).replace(self.workspace.source.read(spec))
+    @property
+    def steps(self) -> list[Callable[[Workspace], Workspace]]:
+        """All steps in the order of a cycle.
 
-    def refresh_leaderboards(self) -> None:
+        The order matters: a user restricted in this cycle still counts for the country list, but
+        is gone from the boards, record plays, feeds and totals.
+        """
+        return [
+            self.refresh_leaderboards,
+            self.rebuild_country_list,
+            self.keep_up_supporters,
+            self.cache_submission_counts,
+            self.restrict_frozen_users,
+            self.cache_top_plays,
+            self.cache_homepage,
+        ]
+
+    def refresh_leaderboards(self, site: Workspace) -> Workspace:
         """Patch the boards from the current ratings."""
-        site = self.workspace
         eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, self.as_of)
         changes = leaderboards.board_changes(eligibility)
-        site.table(BOARDS).replace(leaderboards.refresh_leaderboards(site.boards, changes))
+        return site.replace(BOARDS, leaderboards.refresh_leaderboards(site.boards, changes))
 
-    def rebuild_country_list(self) -> None:
+    def rebuild_country_list(self, site: Workspace) -> Workspace:
         """Replace the country list."""
-        site = self.workspace
         activity = countries.country_activity(site.users, site.user_stats, self.as_of)
-        site.table(COUNTRY_LIST).replace(activity)
+        return site.replace(COUNTRY_LIST, activity)
 
-    def keep_up_supporters(self) -> None:
+    def keep_up_supporters(self, site: Workspace) -> Workspace:
         """Take privileges and badges from expired supporters and align the custom-badge flag."""
-        site, as_of = self.workspace, self.as_of
-        users = site.users
+        users, as_of = site.users, self.as_of
         badges = accounts.revoke_supporter_badges(site.user_badges, users, as_of)
         upkept = accounts.sync_custom_badge_flag(accounts.expire_supporters(users, as_of), as_of)
-        site.replace_all({USER_BADGES: badges, USERS: upkept})
+        return site.replace(USER_BADGES, badges).replace(USERS, upkept)
 
-    def publish_submission_counts(self) -> None:
+    def cache_submission_counts(self, site: Workspace) -> Workspace:
         """Cache how many plays were ever submitted."""
-        counts = totals.submitted_score_counts(
-            self.workspace.table_sequences, self.publishing.live_schema
-        )
-        entries = serving.counter_entries(counts)
-        cache.put(self.workspace, entries, serving.COUNTER_KEYS, self.publishing.counter_prefix)
-
-    def restrict_frozen_users(self) -> None:
-        """Restrict the users whose freeze has run out, evict them, log it and queue messages.
+        counts = totals.submitted_score_counts(site.table_sequences, self.publishing.live_schema)
+        return cache.put_counters(site, counts, self.publishing)
 
-        Restricting clears the deadline, after which nothing says who was due. So the due users
-        are stored first, and every other write is derived from that record.
-        """
-        site = self.workspace
+    def restrict_frozen_users(self, site: Workspace) -> Workspace:
+        """Restrict the users whose freeze has run out, evict them, log it and queue messages."""
         users = site.users
-        site.table(RESTRICTIONS).replace(accounts.due_restrictions(users, self.as_of))
-        site.table(USERS).replace(accounts.restrict_frozen_users(users, self.as_of))
-        due = site.table(RESTRICTIONS).read_own_write()
-        follow_ups = (self.evict, self.log_restrictions, self.announce_restrictions)
-        side_by_side(site.spark, lambda follow_up: follow_up(due), follow_ups)
-
-    def evict(self, due: DataFrame) -> None:
-        """Take the due users off the boards."""
-        site = self.workspace
-        site.table(BOARDS).replace(leaderboards.evict_from_leaderboards(site.boards, due))
-
-    def log_restrictions(self, due: DataFrame) -> None:
+        due = accounts.due_restrictions(users, self.as_of)
+        # Written at once, since the steps that follow read the accounts many times.
+        site = site.replace(USERS, accounts.restrict_frozen_users(users, self.as_of)).flush(USERS)
+        site = site.replace(BOARDS, leaderboards.evict_from_leaderboards(site.boards, due))
+        return self.announce_restrictions(self.log_restrictions(site, due), due)
+
+    def log_restrictions(self, site: Workspace, due: DataFrame) -> Workspace:
         """Append an audit row for each due user."""
-        site, actor = self.workspace, self.publishing.audit_actor
-        site.table(RAP_LOGS).append(restrictions.audit_rows(site.rap_logs, due, self.as_of, actor))
+        actor = self.publishing.audit_actor
+        return site.append(RAP_LOGS, restrictions.audit_rows(site.rap_logs, due, self.as_of, actor))
 
-    def announce_restrictions(self, due: DataFrame) -> None:
+    def announce_restrictions(self, site: Workspace, due: DataFrame) -> Workspace:
         """Queue a ban event and a moderator notice for each due user."""
-        outbox.enqueue(self.workspace, restrictions.restriction_messages(due, self.publishing))
+        return outbox.enqueue(site, restrictions.restriction_messages(due, self.publishing))
 
-    def publish_top_plays(self) -> None:
+    def cache_top_plays(self, site: Workspace) -> Workspace:
         """Cache the record play of each rule variant."""
-        site = self.workspace
-        self.cache_top_plays(records.top_plays(site.plays, site.users, site.beatmaps, self.as_of))
+        top_plays = records.top_plays(site.plays, site.users, site.beatmaps, self.as_of)
+        return cache.put_top_plays(site, top_plays, self.publishing)
 
-    def cache_top_plays(self, top_plays: DataFrame) -> None:
-        """Cache record plays that have already been determined."""
-        entries = serving.top_play_entries(top_plays)
-        cache.put(self.workspace, entries, serving.TOP_PLAY_KEYS, self.publishing.site_prefix)
-
-    def publish_homepage(self) -> None:
+    def cache_homepage(self, site: Workspace) -> Workspace:
         """Cache the homepage's feeds and totals."""
-        entries = homepage_entries(self.workspace, self.as_of)
-        cache.put(self.workspace, entries, serving.HOMEPAGE_KEYS, self.publishing.site_prefix)
-
-
-Step = Callable[[Maintenance], None]
-
-
-def run_steps(
-    workspace: Workspace, job: str, steps: Sequence[Step], as_of: int, publishing: Publishing
-) -> Workspace:
-    """Run steps in order as one journaled run; return the workspace as the last step saw it.
-
-    A step that fails stops the run. The next call completes that run under its original clock,
-    skipping the writes that had finished.
-    """
-
-    def for_step(run: Run, step: Step) -> Workspace:
-        return workspace.once(f"{job}-{run.number}-{step.__name__}")
-
-    def work(run: Run) -> None:
-        for step in steps:
-            log.info("%s %d at %d: %s", job, run.number, run.as_of, step.__name__)
-            step(Maintenance(for_step(run, step), run.as_of, publishing))
-
-    return for_step(workspace.journal(job).run(as_of, work), steps[-1])
+        entries = homepage_entries(site, self.as_of)
+        return cache.put(site, entries, serving.HOMEPAGE_KEYS, self.publishing.site_prefix)

@@ -38,12 +38,11 @@ RECOMMENDATIONS = TableSpec(
 
 
 def _model(site: Workspace, spec: TableSpec, reuse: bool, fit: Callable[[], DataFrame]) -> DataFrame:
-    stored = site.table(spec)
     if not reuse:
-        stored.replace(fit())
-    elif not stored.exists():
+        site = site.replace(spec, fit()).publish()
+    elif not site.holds(spec):
         raise MissingTableError(f"There is no {spec.name} in {site.folder} to reuse")
-    return stored.read()
+    return site.read(spec)
 
 
 def _with_risk(
@@ -127,5 +126,4 @@ def recommend_beatmaps(
     site = Workspace.open(spark, data_dir, out_dir)
     until = as_of - holdout_days * DAY
     lists = recommendations.recommend_beatmaps(site.plays, site.users, site.beatmaps, until)
-    site.table(RECOMMENDATIONS).replace(lists)
-    return site.read(RECOMMENDATIONS)
+    return site.replace(RECOMMENDATIONS, lists).publish().read(RECOMMENDATIONS)

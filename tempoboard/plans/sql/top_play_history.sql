@@ -3,6 +3,7 @@ WITH marked AS (
         PARTITION BY rx ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )) IS NOT TRUE AS is_record
     FROM ${record_contenders}
+    WHERE time > 0
 ), reigns AS (
     SELECT *, (count(*) FILTER (is_record) OVER (PARTITION BY rx ORDER BY time, id))::INT AS record_no
     FROM marked

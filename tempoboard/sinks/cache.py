@@ -5,19 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempoboard.operators import serving
+from tempoboard.settings import Publishing
 from tempoboard.sinks.schemas import CACHE
 from tempoboard.workspace import Workspace
 
 
-def put(workspace: Workspace, entries: DataFrame, keys: Sequence[str], prefix: str = "") -> None:
-    """Replace ``keys`` with ``entries``, all under ``prefix`` and all at once. Other keys stay."""
-    cache = workspace.table(CACHE)
-    others = cache.read().where(~F.col("cache_key").isin([prefix + key for key in keys]))
+def put(site: Workspace, entries: DataFrame, keys: Sequence[str], prefix: str = "") -> Workspace:
+    """Replace ``keys`` with ``entries``, all under ``prefix``. Other keys stay."""
+    others = site.read(CACHE).where(~F.col("cache_key").isin([prefix + key for key in keys]))
     prefixed = entries.withColumn("cache_key", F.concat(F.lit(prefix), "cache_key"))
-    cache.replace(others.unionByName(prefixed))
+    return site.replace(CACHE, others.unionByName(prefixed))
 
 
-def get(workspace: Workspace, keys: Sequence[str], prefix: str = "") -> DataFrame:
+def put_counters(site: Workspace, counts: DataFrame, publishing: Publishing) -> Workspace:
+    """Cache the result of ``totals.submitted_score_counts``."""
+    entries = serving.counter_entries(counts)
+    return put(site, entries, serving.COUNTER_KEYS, publishing.counter_prefix)
+
+
+def put_top_plays(site: Workspace, top_plays: DataFrame, publishing: Publishing) -> Workspace:
+    """Cache the result of ``records.top_plays``."""
+    entries = serving.top_play_entries(top_plays)
+    return put(site, entries, serving.TOP_PLAY_KEYS, publishing.site_prefix)
+
+
+def get(site: Workspace, keys: Sequence[str], prefix: str = "") -> DataFrame:
     """The entries stored for ``keys`` under ``prefix``, with the prefix taken off."""
-    stored = workspace.read(CACHE).where(F.col("cache_key").isin([prefix + key for key in keys]))
+    stored = site.read(CACHE).where(F.col("cache_key").isin([prefix + key for key in keys]))
     return stored.withColumn("cache_key", F.substr("cache_key", F.lit(len(prefix) + 1)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.functions.times import whole_steps
 from tempoboard.operators.leaderboards import UPSERT
+from tempoboard.session import shuffle_partitions
 
 USERS_PER_BATCH = 1000
 
@@ -22,7 +23,7 @@ Connect = Callable[[], Any]
 
 def command_batches(commands: DataFrame, users_per_batch: int = USERS_PER_BATCH) -> DataFrame:
     """Pack ``leaderboard_changes`` into one row per batch, keeping a user's commands together."""
-    shards = int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_partitions(commands.sparkSession)
     nth_user = F.dense_rank().over(Window.partitionBy("shard").orderBy("user_id")) - 1
     return (
         commands.withColumn("shard", F.pmod(F.xxhash64("user_id"), shards))

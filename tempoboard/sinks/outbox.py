@@ -6,7 +6,6 @@ from tempoboard.sinks.schemas import OUTBOX
 from tempoboard.workspace import Workspace
 
 
-def enqueue(workspace: Workspace, messages: DataFrame) -> None:
+def enqueue(site: Workspace, messages: DataFrame) -> Workspace:
     """Append the messages whose channel, user and deadline the outbox does not hold yet."""
-    outbox = workspace.table(OUTBOX)
-    outbox.append(messages.join(outbox.read(), list(OUTBOX.key), "left_anti"))
+    return site.append(OUTBOX, messages.join(site.read(OUTBOX), list(OUTBOX.key), "left_anti"))

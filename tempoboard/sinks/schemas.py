@@ -11,6 +11,3 @@ OUTBOX = TableSpec(
     "channel string, user_id bigint, deadline bigint, message string, payload string",
     key=("channel", "user_id", "deadline"),
 )
-RESTRICTIONS = TableSpec(
-    "restrictions", "id bigint, username string, country string, deadline bigint", key=("id",)
-)

@@ -83,6 +83,7 @@ class DatabaseTables(GameTables):
     """
 
     def __init__(self, database: Database, catalog: str = "information_schema.tables"):
+        self.spark = database.spark
         self.database = database
         self._catalog = catalog
 

@@ -1,11 +1,13 @@
 """Tables kept as Parquet in one folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tempoboard.sources.tables import GameTables, MissingTableError
-from tempoboard.storage import files
+from tempoboard.storage import files, versions
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import StoredTable
+from tempoboard.storage.tables import Table
 
 
 class FolderTables(GameTables):
@@ -36,7 +38,10 @@ class FolderTables(GameTables):
         if self.is_export(spec):
             # Forcing the schema on the reader would turn a missing column into nulls.
             return spec.conform(self.spark.read.parquet(self.path_of(spec)))
-        stored = StoredTable(self.spark, self._folder, spec)
-        if not stored.exists():
+        if spec.name not in self._published.tables:
             raise MissingTableError(f"Table {spec.name} is missing from {self._folder}")
-        return stored.read()
+        return Table(spec, **self._published.tables[spec.name]).read(self.spark, self._folder)
+
+    @cached_property
+    def _published(self) -> versions.Version:
+        return versions.newest(self.spark, self._folder)

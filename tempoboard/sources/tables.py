@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempoboard.session import side_by_side
 from tempoboard.sources import schemas
 from tempoboard.storage.spec import TableSpec
 
@@ -21,6 +22,8 @@ def _table(spec: TableSpec) -> property:
 class GameTables(ABC):
     """The game's tables, each opened when it is first asked for."""
 
+    spark: SparkSession
+
     users = _table(schemas.USERS)
     user_stats = _table(schemas.USER_STATS)
     user_stats_changes = _table(schemas.USER_STATS_CHANGES)
@@ -41,7 +44,6 @@ class GameTables(ABC):
 
         Ids repeat between the tables, so the key of a play is ``(rx, id)``.
         """
-        tagged = [
-            self.read(spec).withColumn("rx", F.lit(rx)) for rx, spec in schemas.SCORE_TABLES.items()
-        ]
+        tables = side_by_side(self.spark, self.read, schemas.SCORE_TABLES.values())
+        tagged = [rows.withColumn("rx", F.lit(rx)) for rx, rows in zip(schemas.SCORE_TABLES, tables)]
         return reduce(DataFrame.unionByName, tagged)

@@ -10,6 +10,11 @@ from importlib.resources import files
 _FOLDERS = [files("tempoboard") / package / "sql" for package in ("plans", "streaming")]
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a query of this name."""
+    return any((folder / f"{name}.sql").is_file() for folder in _FOLDERS)
+
+
 def load_sql(name: str) -> str:
     """The query ``NAME.sql`` with every query that it names filled in."""
     for folder in _FOLDERS:

@@ -1 +1 @@
-"""Parquet folders on any Hadoop file system: declared tables, safe writes and scratch space."""
+"""Parquet folders on any Hadoop file system: declared tables, safe publishing and scratch space."""

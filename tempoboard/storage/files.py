@@ -1,33 +1,46 @@
 """The few file system calls that PySpark has no API for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in the form that it takes."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+def names(spark: SparkSession, pattern: str, last_only: bool = False) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in ascending order."""
+    file_system, hadoop_path = resolve(spark, pattern)
     matches = file_system.globStatus(hadoop_path) or []
-    return sorted(match.getPath().toString() for match in matches)
+    places = range(len(matches))
+    return [matches[place].getPath().getName() for place in (places[-1:] if last_only else places)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; fails if it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder with its content. Only for scratch folders that this run has made."""
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.delete(hadoop_path, True)
+def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file a new name unless that is taken, and tell whether it worked."""
+    file_system, source = resolve(spark, path)
+    _, target = resolve(spark, new_path)
+    return not file_system.exists(target) and file_system.rename(source, target)

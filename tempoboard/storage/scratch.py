@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tempoboard.storage import files
 
+# Longer chains of steps take Spark more time to plan than a written copy costs.
+_STEPS_PER_COPY = 5
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -33,15 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy that survives executor loss.
 
-    Parquet is used instead of ``checkpoint()`` because the copy then has a true size: Spark
-    broadcasts it only if it really is small, and size estimates do not compound in loops.
+    Parquet is used instead of ``checkpoint()`` because the copy can then be read column by
+    column and has a true size: Spark broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -52,6 +55,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def iterate(state: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, cutting the lineage after every few and after the last."""
+    for done, step in enumerate(steps):
+        state = step(materialize(state) if done and done % _STEPS_PER_COPY == 0 else state)
+    return materialize(state)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the copies that ``materialize`` made inside it."""
@@ -61,5 +71,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            files.remove_folder(spark, folder)
+        for own_folder in made:
+            file_system, path = files.resolve(spark, own_folder)
+            file_system.delete(path, True)

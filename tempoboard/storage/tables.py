@@ -1,163 +1,61 @@
-"""Changing a Parquet table safely, on file systems with or without atomic rename.
+"""A stored table as a list of Parquet folders, each of which is written once and never changed."""
 
-Every write goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` file
-there. Nothing is overwritten, so readers never see half a write, a failed write leaves the table
-as it was, and a job may read the table that it is about to replace. One writer at a time.
-"""
-
-import re
 import uuid
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempoboard.storage import files
 from tempoboard.storage.spec import TableSpec
 
-# Patches are folded into a new full copy once this many have piled up.
-MAX_PATCHES = 16
-
-_FULL, _APPEND, _PATCH = "full", "append", "patch"
-_SPAN = re.compile(r"from(\d+)to(\d+)")
-
-
-class Commit(NamedTuple):
-    """One finished write, in the folder ``NUMBER.KIND.LABEL.ATTEMPT``."""
-
-    number: int
-    kind: str
-    label: str
-    folder: str
-
-
-class StoredTable:
-    """A table in a folder.
-
-    Args:
-        seed: Gives the table's content until the first write; without it, that is no rows.
-        label: Names the unit of work that writes through this object. A table takes one write
-            per label and ignores further ones, which makes retrying that work harmless.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        spec: TableSpec,
-        seed: Callable[[], DataFrame] | None = None,
-        label: str = "",
-    ):
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        self.spark = spark
-        self.spec = spec
-        self.folder = f"{root}/{spec.name}"
-        self._seed = seed
-        self._label = label
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        commits = []
-        for marker in files.glob(self.spark, f"{self.folder}/*.*.*.*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _ = folder.rsplit("/", 1)[1].split(".")
-            commits.append(Commit(int(number), kind, label, folder))
-        return sorted(commits)
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits())
-
-    def is_written(self) -> bool:
-        """Whether the table already has the write of this object's label."""
-        return bool(self._label) and any(c.label == self._label for c in self.commits())
-
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer need, for the deployment's retention policy."""
-        live = self._live_commits()
-        return [c.folder for c in self.commits() if live and c.number < live[0].number]
+# A folder below the output folder, or rows that have yet to be written to one.
+Part = str | DataFrame
 
-    def read(self) -> DataFrame:
-        """The content as of now; later writes do not affect the returned DataFrame."""
-        live = self._live_commits()
-        if not live and self._seed:
-            return self._seed()
-        rows = self._load([c for c in live if c.kind in (_FULL, _APPEND)])
-        for commit in live:
-            if span := _SPAN.fullmatch(commit.kind):
-                replaced = F.col(self.spec.partition_by[0]).between(*map(int, span.groups()))
-                rows = rows.where(~replaced).unionByName(self._load([commit]))
-        patches = [c for c in live if c.kind == _PATCH]
-        return self._patched(rows, patches) if patches else rows
 
-    def read_own_write(self) -> DataFrame:
-        """The rows written under this object's label, whatever has been written since."""
-        return self._load([c for c in self.commits() if c.label == self._label])
+@dataclass(frozen=True)
+class Table:
+    """The rows of all ``parts``, with the keyed upserts and deletes of ``patches`` applied."""
 
-    def replace(self, rows: DataFrame, **write_options: object) -> None:
-        """Make ``rows`` the whole content."""
-        if not self.is_written():
-            self._commit(self.spec.conform(rows), _FULL, self._label, **write_options)
+    spec: TableSpec
+    parts: Sequence[Part] = ()
+    patches: Sequence[Part] = ()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        self._extend(self.spec.conform(rows), _APPEND)
-
-    def replace_span(self, rows: DataFrame, first: int, last: int) -> None:
-        """Replace the partitions from ``first`` to ``last`` and keep all others."""
-        if not 0 <= first <= last:
-            raise ValueError(f"Not a span of partitions: {first} to {last}")
-        self._extend(self.spec.conform(rows), f"from{first}to{last}")
-
-    def patch(self, changes: DataFrame) -> None:
-        """Upsert rows by key, at the cost of the changes instead of the whole table.
-
-        ``changes`` has one row per key. Where its optional column ``deleted`` is true, the key
-        is removed.
-        """
-        self.spec.conform(changes)
-        deleted = "deleted" if "deleted" in changes.columns else F.lit(False).alias("deleted")
-        self._extend(changes.select(*self.spec.columns, deleted), _PATCH)
-        if sum(c.kind == _PATCH for c in self._live_commits()) >= MAX_PATCHES:
-            self._commit(self.read(), _FULL, label="")
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        last_full = max((i for i, c in enumerate(commits) if c.kind == _FULL), default=0)
-        return commits[last_full:]
-
-    def _load(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
-            return self.spec.empty(self.spark)
-        reader = self.spark.read.schema(self.spec.ddl)
-        return self.spec.conform(reader.parquet(*[c.folder for c in commits]))
-
-    def _patched(self, rows: DataFrame, patches: list[Commit]) -> DataFrame:
-        key, columns = list(self.spec.key), self.spec.columns
-        reader = self.spark.read.schema(f"{self.spec.ddl}, deleted boolean, patch_number int")
-        changes = reader.parquet(*[c.folder for c in patches])
-        newest_first = Window.partitionBy(key).orderBy(F.desc("patch_number"))
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The table's content."""
+        parts = self.parts or [self.spec.empty(spark)]
+        rows = self.spec.conform(_united(spark, root, parts, self.spec.ddl))
+        if not self.patches:
+            return rows
+        columns, key = self.spec.columns, list(self.spec.key)
+        changes = _united(spark, root, self.patches, f"{self.spec.ddl}, deleted boolean, patch int")
+        newest_first = Window.partitionBy(key).orderBy(F.desc("patch"), "deleted")
         upserts = changes.withColumn("age", F.row_number().over(newest_first)).where(
             (F.col("age") == 1) & ~F.col("deleted")
         )
         untouched = rows.join(changes, key, "left_anti")
         return untouched.select(columns).unionByName(upserts.select(columns))
 
-    def _extend(self, rows: DataFrame, kind: str) -> None:
-        if self.is_written():
-            return
-        if self._seed and not self.exists():
-            self._commit(self._seed(), _FULL, label="")
-        self._commit(rows, kind, self._label)
+    def patched(self, changes: DataFrame) -> "Table":
+        """The table with one more patch."""
+        self.spec.conform(changes)
+        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
+        number = F.lit(len(self.patches)).alias("patch")
+        patch = changes.select(*self.spec.columns, deleted.alias("deleted"), number)
+        return Table(self.spec, self.parts, [*self.patches, patch])
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, **write_options: object) -> None:
-        number = max((c.number for c in self.commits()), default=0) + 1
-        if kind == _PATCH:
-            rows = rows.withColumn("patch_number", F.lit(number))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**write_options).parquet(
-            f"{self.folder}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}",
-            partitionBy=list(self.spec.partition_by) or None,
-        )
+
+def write_part(root: str, spec: TableSpec, rows: DataFrame, **options: object) -> str:
+    """Write rows to a new folder of the table and return that folder."""
+    folder = f"tables/{spec.name}/{uuid.uuid4().hex}"
+    writer = rows.write.options(**options)
+    writer.parquet(f"{root}/{folder}", partitionBy=list(spec.partition_by) or None)
+    return folder
+
+
+def _united(spark: SparkSession, root: str, parts: Sequence[Part], ddl: str) -> DataFrame:
+    frames = [part for part in parts if isinstance(part, DataFrame)]
+    if folders := [f"{root}/{part}" for part in parts if isinstance(part, str)]:
+        frames.insert(0, spark.read.schema(ddl).parquet(*folders))
+    return reduce(DataFrame.unionByName, frames)

@@ -32,7 +32,7 @@ COUNTRY_TALLY = TableSpec(
 )
 
 
-def update_leaderboards(site: Workspace, ratings: DataFrame, as_of: int) -> None:
+def update_leaderboards(site: Workspace, ratings: DataFrame, as_of: int) -> Workspace:
     """Patch the boards from each changed rating's newest state.
 
     An entry under the unknown country is removed by any ineligible change and restored by none.
@@ -46,7 +46,7 @@ def update_leaderboards(site: Workspace, ratings: DataFrame, as_of: int) -> None
     at_worst = ratings.withColumn("latest_pp_awarded", F.col("oldest_award"))
     known = leaderboards.has_country_board()
     patch = changes(ratings).where(known).unionByName(changes(at_worst).where(~known))
-    site.table(BOARDS).patch(patch)
+    return site.upsert(BOARDS, patch)
 
 
 def stream_leaderboards(
@@ -69,18 +69,18 @@ def stream_leaderboards(
         .agg(*newest_change("pp", "latest_pp_awarded"), oldest_award)
     )
 
-    def apply_batch(site: Workspace, changed: DataFrame) -> None:
-        update_leaderboards(site, changed, tell_time(as_of))
+    def apply_batch(site: Workspace, changed: DataFrame) -> Workspace:
+        return update_leaderboards(site, materialize(changed), tell_time(as_of))
 
-    return job.run_updates(ratings, apply_batch).boards
+    return job.run(ratings, apply_batch).boards
 
 
-def evict_banned(site: Workspace, messages: DataFrame) -> None:
+def evict_banned(site: Workspace, messages: DataFrame) -> Workspace:
     """Remove the board entries of the users whose ids the messages hold."""
     banned_ids = messages.select(F.col("payload").try_cast("long").alias("id")).distinct()
     banned = site.users.join(banned_ids, "id", "left_semi")
     evicted = leaderboards.evicted_entries(site.boards, banned)
-    site.table(BOARDS).patch(evicted.withColumn("deleted", F.lit(True)))
+    return site.upsert(BOARDS, evicted.withColumn("deleted", F.lit(True)))
 
 
 def stream_ban_evictions(
@@ -108,40 +108,39 @@ def _counted(stats: DataFrame, users: DataFrame) -> DataFrame:
     return placed.select(*RATING_KEY, "change_seq", "country", interval_end)
 
 
-def _publish_tally(site: Workspace, adjustments: DataFrame, as_of: int) -> None:
-    tally = site.table(COUNTRY_TALLY)
-    tally.replace(
-        tally.read()
+def _adjust_tally(site: Workspace, adjustments: DataFrame, as_of: int) -> Workspace:
+    tally = (
+        site.read(COUNTRY_TALLY)
         .unionByName(adjustments.select(COUNTRY_TALLY.columns))
         .where(F.col("country").isNotNull() & within_last("interval_end", INACTIVITY_LIMIT, as_of))
         .groupBy(*COUNTRY_TALLY.key)
         .agg(F.sum("user_count").alias("user_count"))
         .where(F.col("user_count") > 0)
     )
-    site.table(COUNTRY_LIST).replace(countries.country_list(tally.read()))
+    return site.replace(COUNTRY_TALLY, tally).replace(COUNTRY_LIST, countries.country_list(tally))
 
 
-def start_country_activity(site: Workspace, as_of: int) -> None:
+def start_country_activity(site: Workspace, as_of: int) -> Workspace:
     """Count the statistics snapshot, from which the changes continue."""
-    snapshot = site.user_stats.withColumn("change_seq", F.lit(None).cast("long"))
-    site.table(COUNTED_RATINGS).replace(_counted(snapshot, site.users))
-    _publish_tally(site, site.read(COUNTED_RATINGS).withColumn("user_count", F.lit(1)), as_of)
+    active = site.user_stats.where(leaderboards.is_active(as_of))
+    snapshot = active.withColumn("change_seq", F.lit(None).cast("long"))
+    counted = _counted(snapshot, site.users)
+    arrivals = counted.withColumn("user_count", F.lit(1))
+    return _adjust_tally(site, arrivals, as_of).replace(COUNTED_RATINGS, counted)
 
 
-def update_country_activity(site: Workspace, changes: DataFrame, as_of: int) -> None:
+def update_country_activity(site: Workspace, changes: DataFrame, as_of: int) -> Workspace:
     """Move each changed rating from where it was counted to where it counts now."""
-    stored = site.table(COUNTED_RATINGS)
     before = F.struct("change_seq", *COUNTRY_TALLY.key).alias("before")
     moved = materialize(
         _counted(changes.groupBy(RATING_KEY).agg(*newest_change("latest_pp_awarded")), site.users)
-        .join(stored.read().select(*RATING_KEY, before), RATING_KEY, "left")
+        .join(site.read(COUNTED_RATINGS).select(*RATING_KEY, before), RATING_KEY, "left")
         .where(~(F.col("change_seq") <= F.col("before.change_seq")).eqNullSafe(True))
     )
     arrivals = moved.select(*COUNTRY_TALLY.key, F.lit(1).alias("user_count"))
     departures = moved.select("before.country", "before.interval_end", F.lit(-1).alias("user_count"))
-    _publish_tally(site, arrivals.unionByName(departures), as_of)
-    # Last, so that a repeat of the batch still sees where the ratings were counted.
-    stored.patch(moved)
+    site = _adjust_tally(site, arrivals.unionByName(departures), as_of)
+    return site.upsert(COUNTED_RATINGS, moved)
 
 
 def stream_country_activity(
@@ -154,9 +153,10 @@ def stream_country_activity(
 ) -> DataFrame:
     """Keep the country list current from rating changes, without recounting all ratings."""
     job = StreamJob(spark, "country_activity", data_dir, out_dir, delivery)
-    start_country_activity(job.workspace().once("country_activity-start"), tell_time(as_of))
+    if not (site := job.workspace()).holds(COUNTED_RATINGS):
+        start_country_activity(site, tell_time(as_of)).publish()
 
-    def apply_batch(site: Workspace, changes: DataFrame) -> None:
-        update_country_activity(site, changes, tell_time(as_of))
+    def apply_batch(site: Workspace, changes: DataFrame) -> Workspace:
+        return update_country_activity(site, changes, tell_time(as_of))
 
     return job.run(job.user_stats_changes, apply_batch).read(COUNTRY_LIST)

@@ -30,26 +30,24 @@ FIRST_PLACES = TableSpec(
 )
 
 
-def update_first_places(site: Workspace, claims: DataFrame, plays: DataFrame) -> None:
+def update_first_places(site: Workspace, claims: DataFrame, plays: DataFrame) -> Workspace:
     """Take in new claims and plays, and append the first places that are now complete."""
-    seen, waiting = site.table(SEEN_PLAYS), site.table(WAITING_CLAIMS)
-    seen.append(plays)
-    # Waiting claims can only be met by this batch's plays; new ones by any play.
-    searches = [(waiting.read(), seen.read_own_write()), (claims, _near(claims, seen.read()))]
+    # A waiting claim can only be met by a new play, so old plays are read for new claims alone.
+    searched = plays
+    if site.holds(SEEN_PLAYS):
+        searched = plays.unionByName(_near(claims, site.read(SEEN_PLAYS)))
     looked_up = materialize(
-        stacked(
-            wanted.join(among.withColumn("found", F.lit(True)), list(SEEN_PLAYS.key), "left")
-            for wanted, among in searches
-        )
+        site.read(WAITING_CLAIMS)
+        .unionByName(claims)
+        .join(searched.withColumn("found", F.lit(True)), list(SEEN_PLAYS.key), "left")
     )
     complete = feeds.with_holder_and_map(looked_up.where("found"), site.users, site.beatmaps)
-    site.table(FIRST_PLACES).append(
-        complete.withColumns(
-            {"scoreid": F.col("id"), "pp": displayed_pp(), "score_time": F.col("time")}
-        )
+    shown = {"scoreid": F.col("id"), "pp": displayed_pp(), "score_time": F.col("time")}
+    return (
+        site.append(SEEN_PLAYS, plays)
+        .append(FIRST_PLACES, complete.withColumns(shown))
+        .replace(WAITING_CLAIMS, looked_up.where(F.col("found").isNull()))
     )
-    # Last, so that a repeat of the batch still finds the claims that were waiting for it.
-    waiting.replace(looked_up.where(F.col("found").isNull()))
 
 
 def _near(claims: DataFrame, plays: DataFrame) -> DataFrame:
@@ -66,11 +64,12 @@ def stream_first_places(
 ) -> DataFrame:
     """Append each first place to a stored table as soon as both its claim and its play are in."""
     job = StreamJob(spark, "first_places", data_dir, out_dir, delivery)
-    both = stacked([feeds.first_place_claims(job.scores_first), job.plays.select(SEEN_PLAYS.columns)])
+    claims, plays = feeds.first_place_claims(job.scores_first), job.plays.select(SEEN_PLAYS.columns)
 
-    def apply_batch(site: Workspace, batch: DataFrame) -> None:
+    def apply_batch(site: Workspace, batch: DataFrame) -> Workspace:
         is_claim = F.col("mode").isNotNull()
-        claims = batch.where(is_claim).select(WAITING_CLAIMS.columns)
-        update_first_places(site, claims, batch.where(~is_claim))
+        new_claims = batch.where(is_claim).select(WAITING_CLAIMS.columns)
+        new_plays = batch.where(~is_claim).select(SEEN_PLAYS.columns)
+        return update_first_places(site, new_claims, new_plays)
 
-    return job.run(both, apply_batch).read(FIRST_PLACES)
+    return job.run(stacked([claims, plays]), apply_batch).read(FIRST_PLACES)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempoboard.functions.plays import displayed_pp, has_time, is_counting
+from tempoboard.functions.plays import has_time, is_counting
 from tempoboard.functions.times import ceil_to, floor_to, within_last
-from tempoboard.operators import feeds, records, serving, trending
+from tempoboard.operators import feeds, records, trending
 from tempoboard.rules import DAY, HALF_HOUR, REFRESH_INTERVAL, WEEK
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache
@@ -49,22 +49,23 @@ SUBMISSION_COUNTS = TableSpec(
 NO_WINDOW = -1
 
 
-def update_trending(site: Workspace, plays: DataFrame, as_of: int) -> None:
-    """Add plays to the counts per map and half hour, drop expired counts, and publish the list."""
+def update_trending(site: Workspace, plays: DataFrame, as_of: int) -> Workspace:
+    """Add plays to the counts per map and half hour, drop expired counts, and rebuild the list."""
     arrived = plays.select(
         "beatmap_md5",
         ceil_to(F.col("time"), REFRESH_INTERVAL).alias("interval_end"),
         F.lit(1).alias("play_count"),
     )
-    counts = site.table(TRENDING_COUNTS)
-    counts.replace(
-        counts.read()
+    counts = (
+        site.read(TRENDING_COUNTS)
         .unionByName(arrived)
         .where(within_last("interval_end", WEEK, as_of))
         .groupBy(*TRENDING_COUNTS.key)
         .agg(F.sum("play_count").alias("play_count"))
     )
-    site.table(TRENDING_LIST).replace(trending.trending_list(counts.read(), site.beatmaps))
+    site = site.replace(TRENDING_COUNTS, counts).flush(TRENDING_COUNTS)
+    top = trending.trending_list(site.read(TRENDING_COUNTS), site.beatmaps)
+    return site.replace(TRENDING_LIST, top)
 
 
 def stream_trending(
@@ -77,20 +78,20 @@ def stream_trending(
 ) -> DataFrame:
     """Keep the week's most played ranked maps current as plays arrive."""
     job = StreamJob(spark, "trending", data_dir, out_dir, delivery)
-    plays = job.plays.select("beatmap_md5", "time")
+    plays = job.plays.where(within_last("time", WEEK, tell_time(as_of))).select("beatmap_md5", "time")
     site = job.run(plays, lambda site, batch: update_trending(site, batch, tell_time(as_of)))
     return site.read(TRENDING_LIST)
 
 
-def update_high_pp(site: Workspace, new_candidates: DataFrame, as_of: int) -> None:
-    """Add candidates, drop the expired ones, and publish the feed by today's users and maps.
+def update_high_pp(site: Workspace, new_candidates: DataFrame, as_of: int) -> Workspace:
+    """Add candidates, drop the expired ones, and rebuild the feed by today's users and maps.
 
     All of the day's candidates are kept, since a restriction can bring any of them into view.
     """
-    candidates = site.table(HIGH_PP_CANDIDATES)
-    everything = candidates.read().unionByName(new_candidates)
-    candidates.replace(everything.where(within_last("time", DAY, as_of)))
-    site.table(HIGH_PP_FEED).replace(feeds.high_pp_feed(candidates.read(), site.users, site.beatmaps))
+    everything = site.read(HIGH_PP_CANDIDATES).unionByName(new_candidates)
+    candidates = everything.where(within_last("time", DAY, as_of))
+    feed = feeds.high_pp_feed(candidates, site.users, site.beatmaps)
+    return site.replace(HIGH_PP_CANDIDATES, candidates).replace(HIGH_PP_FEED, feed)
 
 
 def stream_high_pp(
@@ -108,14 +109,12 @@ def stream_high_pp(
     return site.read(HIGH_PP_FEED)
 
 
-def update_top_plays(site: Workspace, plays: DataFrame, key_prefix: str = "") -> None:
+def update_top_plays(site: Workspace, plays: DataFrame, publishing: Publishing) -> Workspace:
     """Let plays challenge the standing records, and cache the outcome."""
-    standing = site.table(RECORD_PLAYS)
     challengers = records.record_contenders(plays, site.users, site.beatmaps)
-    contenders = standing.read().unionByName(challengers.select(RECORD_PLAYS.columns))
-    standing.replace(records.best_per_variant(contenders))
-    entries = serving.top_play_entries(records.record_board(standing.read()))
-    cache.put(site, entries, serving.TOP_PLAY_KEYS, key_prefix)
+    contenders = site.read(RECORD_PLAYS).unionByName(challengers.select(RECORD_PLAYS.columns))
+    site = site.replace(RECORD_PLAYS, records.best_per_variant(contenders)).flush(RECORD_PLAYS)
+    return cache.put_top_plays(site, records.record_board(site.read(RECORD_PLAYS)), publishing)
 
 
 def stream_top_plays(
@@ -132,8 +131,8 @@ def stream_top_plays(
     maintenance cycle.
     """
     job = StreamJob(spark, "top_plays", data_dir, out_dir, delivery)
-    plays = job.plays.where(is_counting()).drop("time", "mods", "accuracy")
-    site = job.run(plays, lambda site, batch: update_top_plays(site, batch, publishing.site_prefix))
+    plays = job.plays.where(records.may_be_record()).drop("time", "mods", "accuracy")
+    site = job.run(plays, lambda site, batch: update_top_plays(site, batch, publishing))
     return records.record_board(site.read(RECORD_PLAYS))
 
 
@@ -151,5 +150,5 @@ def stream_submission_counts(
         F.count_if(is_counting()).alias("counting_plays"),
         F.max("id").alias("max_id"),
     )
-    site = job.run_updates(counts, lambda site, changed: site.table(SUBMISSION_COUNTS).patch(changed))
+    site = job.run(counts, lambda site, changed: site.upsert(SUBMISSION_COUNTS, changed))
     return site.read(SUBMISSION_COUNTS)

@@ -1,10 +1,10 @@
 """A versioned history of every rating, kept from changes that come out of order and repeatedly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.operators.ratings import RATING_KEY, rating_versions
-from tempoboard.operators.selections import as_lookup
+from tempoboard.operators.selections import as_lookup, stacked
 from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob
@@ -22,33 +22,29 @@ RATING_HISTORY = TableSpec(
 )
 
 
-def update_rating_history(site: Workspace, changes: DataFrame) -> None:
-    """Rebuild each changed rating's history from the last version that its changes leave open.
+def update_rating_history(site: Workspace, changes: DataFrame) -> Workspace:
+    """Rebuild each changed rating's history from the version into which its earliest change falls.
 
     Earlier versions cannot be affected, so changes that arrive in order redo one version only.
     """
-    log, history = site.table(RATING_CHANGES), site.table(RATING_HISTORY)
-    log.append(changes)
-    stored = history.read()
-
-    earliest = log.read_own_write().groupBy(RATING_KEY).agg(F.min("change_seq").alias("earliest"))
-    opened_before = (
-        stored.join(as_lookup(earliest), RATING_KEY)
-        .where(F.col("from_seq") < F.col("earliest"))
-        .where(F.col("to_seq").isNull() | (F.col("to_seq") >= F.col("earliest")))
-        .select(*RATING_KEY, F.col("from_seq").alias("earliest"))
+    site = site.append(RATING_CHANGES, changes)
+    if not site.holds(RATING_HISTORY):
+        return site.replace(RATING_HISTORY, rating_versions(changes))
+
+    def lowest(rows: DataFrame, seq: Column | str) -> DataFrame:
+        return as_lookup(rows.groupBy(RATING_KEY).agg(F.min(seq).alias("lowest")))
+
+    outdated = materialize(
+        site.read(RATING_HISTORY)
+        .join(lowest(changes, "change_seq"), RATING_KEY)
+        .where(F.col("to_seq").isNull() | (F.col("to_seq") > F.col("lowest")))
+        .drop("lowest")
     )
-    redo = materialize(
-        earliest.unionByName(opened_before).groupBy(RATING_KEY).agg(F.min("earliest").alias("redo"))
-    )
-
-    def affected(rows: DataFrame, seq: str) -> DataFrame:
-        return rows.join(redo, RATING_KEY).where(F.col(seq) >= F.col("redo")).drop("redo")
-
-    rebuilt = rating_versions(affected(log.read(), "change_seq"))
-    outdated = affected(stored, "from_seq").select(*RATING_HISTORY.key)
-    merged = rebuilt.join(outdated, list(RATING_HISTORY.key), "full")
-    history.patch(merged.withColumn("deleted", F.col("changes").isNull()))
+    restart = lowest(stacked([changes, outdated]), F.coalesce("change_seq", "from_seq"))
+    log = site.read(RATING_CHANGES).join(restart, RATING_KEY)
+    rebuilt = rating_versions(log.where(F.col("change_seq") >= F.col("lowest")))
+    merged = stacked([rebuilt, outdated.withColumn("deleted", F.lit(True))])
+    return site.upsert(RATING_HISTORY, merged.fillna({"deleted": False}))
 
 
 def stream_rating_history(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.sources import FolderTables, GameTables
-from tempoboard.storage.scratch import materialize, scratch_scope
+from tempoboard.storage import versions
+from tempoboard.storage.scratch import scratch_scope
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import StoredTable
+from tempoboard.storage.tables import write_part
 from tempoboard.workspace import Workspace
 
 
@@ -30,16 +31,23 @@ class Replay:
         return {"availableNow": True}
 
     def open(self, source: FolderTables, spec: TableSpec, work_dir: str) -> DataFrame:
-        rows = source.read(spec)
-        spark, files = rows.sparkSession, rows.inputFiles()
-        folder = source.path_of(spec)
+        spark, rows, folder = source.spark, source.read(spec), source.path_of(spec)
         # A batch is made of whole files, so a table with too few is first cut into portions.
-        if len(files) < max(self.batches, 2) or not source.is_export(spec):
-            portions = StoredTable(spark, f"{work_dir}/portions", spec, label="replay")
-            if not portions.is_written():
-                portions.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / self.batches))
-            folder, files = portions.commits()[-1].folder, portions.read().inputFiles()
-        return _file_stream(spark, spec, folder, max(1, math.ceil(len(files) / self.batches)))
+        if len(rows.inputFiles()) < max(self.batches, 2) or not source.is_export(spec):
+            folder = self._portions(rows, spec, f"{work_dir}/portions/{spec.name}")
+            rows = spark.read.schema(spec.ddl).parquet(folder)
+        files_per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
+        return _file_stream(spark, spec, folder, max(1, files_per_batch))
+
+    def _portions(self, rows: DataFrame, spec: TableSpec, root: str) -> str:
+        """A copy in several files. It is made once, so that a resumed stream finds the same."""
+        spark = rows.sparkSession
+        stored = versions.newest(spark, root)
+        if not stored.tables:
+            per_file = math.ceil(rows.count() / self.batches)
+            copy = {"parts": [write_part(root, spec, rows, maxRecordsPerFile=per_file)]}
+            stored = versions.publish(spark, root, stored, versions.Version(tables={spec.name: copy}))
+        return f"{root}/{stored.tables[spec.name]['parts'][0]}"
 
 
 @dataclass(frozen=True)
@@ -65,7 +73,7 @@ class Follow:
 Delivery = Replay | Follow
 REPLAY = Replay()
 
-ApplyBatch = Callable[[Workspace, DataFrame], None]
+ApplyBatch = Callable[[Workspace, DataFrame], Workspace]
 
 
 def tell_time(as_of: int | None) -> int:
@@ -83,7 +91,7 @@ class StreamJob(GameTables):
     def __init__(
         self, spark: SparkSession, name: str, data_dir: str, out_dir: str | None, delivery: Delivery
     ):
-        self._spark = spark
+        self.spark = spark
         self._name = name
         self._data_dir = str(data_dir)
         self._out_dir = Workspace.open(spark, data_dir, out_dir).folder
@@ -92,35 +100,37 @@ class StreamJob(GameTables):
 
     def workspace(self) -> Workspace:
         """The workspace with its source listed afresh, so that changes to it are seen."""
-        return Workspace.open(self._spark, self._data_dir, self._out_dir)
+        return Workspace.open(self.spark, self._data_dir, self._out_dir)
 
     def read(self, spec: TableSpec, folder: str | None = None) -> DataFrame:
         """The table as a stream, from ``folder`` if it does not lie with the others."""
-        source = FolderTables(self._spark, str(folder or self._data_dir))
+        source = FolderTables(self.spark, str(folder or self._data_dir))
         return self._delivery.open(source, spec, self._work_dir)
 
-    def run_updates(self, aggregate: DataFrame, apply_batch: ApplyBatch) -> Workspace:
-        """``run`` for a streaming aggregate, whose batches hold the groups that have changed.
-
-        Computing such a batch is what advances Spark's state, so it is computed exactly once,
-        even if ``apply_batch`` reads it twice or skips its write.
-        """
-        return self.run(aggregate, lambda site, rows: apply_batch(site, materialize(rows)), "update")
-
-    def run(self, stream: DataFrame, apply_batch: ApplyBatch, mode: str = "append") -> Workspace:
+    def run(self, stream: DataFrame, apply_batch: ApplyBatch) -> Workspace:
         """Apply each batch until the stream ends, resuming where an earlier run stopped.
 
-        Spark repeats a batch that was interrupted. Its writes carry the batch's number, so those
-        that had finished are skipped.
+        A batch holds the new rows, or for an aggregate the groups that have changed. Its effects
+        are published together with its number. If Spark repeats a batch after a stop, that
+        number says whether it has already taken effect.
         """
+        job = f"stream_{self._name}"
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope(self._spark):
-                apply_batch(self.workspace().once(f"{self._name}-{number}"), batch)
+            site = self.workspace()
+            applied = site.progress(job)
+            if applied is None or applied < number:
+                with scratch_scope(self.spark):
+                    apply_batch(site, batch).mark(job, number).publish()
+            elif applied == number:
+                # Spark's own state advances only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"The checkpoint in {self._work_dir} is older than the tables")
 
         query = (
             stream.writeStream.foreachBatch(on_batch)
-            .outputMode(mode)
+            .outputMode("update")
             .option("checkpointLocation", f"{self._work_dir}/checkpoint")
             .trigger(**self._delivery.trigger)
             .start()

@@ -1,55 +1,152 @@
-"""A job's view of the data: its source tables, overlaid with what has been stored since."""
+"""A job's view of the data: its source tables, overlaid with what jobs have stored since."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+import dataclasses
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tempoboard.session import side_by_side
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import SOURCE_TABLES
-from tempoboard.storage import scratch
-from tempoboard.storage.journal import Journal
+from tempoboard.storage import files, scratch, versions
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import StoredTable
+from tempoboard.storage.tables import Part, Table, write_part
+from tempoboard.storage.versions import Version
+
+# A table with this many patches is rewritten, so that reading it stays cheap.
+MAX_PATCHES = 16
 
 
 @dataclass(frozen=True)
 class Workspace(GameTables):
-    """Source tables plus an output folder.
+    """Source tables plus an output folder, as of one moment.
+
+    The source is never written to. A table that a job changes is stored in the output folder and
+    read from there afterwards, so jobs that share that folder build on each other's results.
 
-    The source is never written to. A job that changes one of its tables stores the new version
-    in the output folder, and from then on that is the one which the workspace reads. Jobs that
-    share an output folder therefore build on each other's results.
+    Every change gives a new workspace that already reads as changed. Nobody else sees anything
+    until ``publish``, which makes all changes visible at once::
+
+        before = Workspace.open(spark, data_dir, out_dir)
+        after = before.replace(USERS, users).append(RAP_LOGS, entries).publish()
     """
 
     spark: SparkSession
     source: GameTables
     folder: str
-    label: str = ""
+    _published: Version
+    _changed: Mapping[str, Table] = field(default_factory=dict)
+    _marks: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, out_dir: str | None = None) -> "Workspace":
         """Without ``out_dir``, outputs go to a new folder under ``spark.checkpoint.dir``."""
         folder = str(out_dir).rstrip("/") if out_dir else scratch.new_folder(spark, "output")
-        return cls(spark, open_tables(spark, source), folder)
+        return cls(spark, open_tables(spark, source), folder, versions.newest(spark, folder))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self._table(spec).read(self.spark, self.folder)
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether a job has stored the table, so that it no longer comes from the source."""
+        return spec.name in self._changed or spec.name in self._published.tables
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
+        """Make ``rows`` the whole content of the table."""
+        return self._with(Table(spec, [spec.conform(rows)]))
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
+        """Add rows without rewriting the stored ones."""
+        table = self._table(spec)
+        parts = [self.read(spec)] if table.patches else table.parts
+        return self._with(Table(spec, [*parts, spec.conform(rows)]))
+
+    def upsert(self, spec: TableSpec, changes: DataFrame) -> "Workspace":
+        """Set rows by key, at the cost of the changes instead of the whole table.
+
+        A row whose optional column ``deleted`` is true removes its key, unless another row of
+        the same call sets it.
+        """
+        table = self._table(spec).patched(changes)
+        if self.holds(spec) and len(table.patches) < MAX_PATCHES:
+            return self._with(table)
+        return self.replace(spec, table.read(self.spark, self.folder))
+
+    def replace_partitions(
+        self, spec: TableSpec, rows: DataFrame, column: str, values: Iterable[int]
+    ) -> "Workspace":
+        """In a table that only this method writes, replace the rows with one of these values."""
+        # The column stays in the files too, so that folders of many writes can be read as one.
+        by_value = dataclasses.replace(spec, partition_by=("part",))
+        folder = write_part(self.folder, by_value, spec.conform(rows).withColumn("part", F.col(column)))
+        new = [f"{folder}/{name}" for name in files.names(self.spark, f"{self.folder}/{folder}/*=*")]
+        outdated = tuple(f"/part={value}" for value in values)
+        kept = [part for part in self._table(spec).parts if not part.endswith(outdated)]
+        return self._with(Table(spec, kept + new))
+
+    def progress(self, job: str) -> int | None:
+        """The last clock or batch number that the job has marked."""
+        return self._marks.get(job, self._published.progress.get(job))
+
+    def mark(self, job: str, progress: int) -> "Workspace":
+        """Record progress along with the tables, by which a retry can tell that it is done."""
+        return dataclasses.replace(self, _marks={**self._marks, job: progress})
+
+    def flush(self, *specs: TableSpec) -> "Workspace":
+        """Write the changes to these tables side by side, without publishing them yet."""
+        tables = [self._changed[spec.name] for spec in specs]
+        unwritten = [
+            (table.spec, part)
+            for table in tables
+            for part in (*table.parts, *table.patches)
+            if isinstance(part, DataFrame)
+        ]
+        folders = side_by_side(self.spark, lambda part: write_part(self.folder, *part), unwritten)
+
+        def written(parts: Iterable[Part]) -> list[str]:
+            return [part if isinstance(part, str) else folders.pop(0) for part in parts]
+
+        flushed = self
+        for table in tables:
+            flushed = flushed._with(Table(table.spec, written(table.parts), written(table.patches)))
+        return flushed
+
+    def publish(self) -> "Workspace":
+        """Write all changes and make them visible together; after a failure, none is."""
+        flushed = self.flush(*[table.spec for table in self._changed.values()])
+        tables = {
+            name: {"parts": list(table.parts), "patches": list(table.patches)}
+            for name, table in flushed._changed.items()
+        }
+        changes = Version(tables=tables, progress=dict(self._marks))
+        version = versions.publish(self.spark, self.folder, self._published, changes)
+        return Workspace(self.spark, self.source, self.folder, version)
 
-    def table(self, spec: TableSpec) -> StoredTable:
-        """The table in the output folder; a source table starts out as the source has it."""
-        seed = (lambda: self.source.read(spec)) if spec in SOURCE_TABLES else None
-        return StoredTable(self.spark, self.folder, spec, seed, self.label)
+    def unused_folders(self) -> list[str]:
+        """Folders that the published tables no longer need, or never did.
 
-    def replace_all(self, contents: Mapping[TableSpec, DataFrame]) -> None:
-        """Replace several tables side by side. Each is replaced as a whole, but on its own."""
-        side_by_side(self.spark, lambda spec: self.table(spec).replace(contents[spec]), contents)
+        The library removes none of them: only the deployment knows when its last reader is done.
+        """
+        used = {
+            tuple(folder.split("/")[1:3])
+            for table in self._published.tables.values()
+            for folder in (*table["parts"], *table["patches"])
+        }
+        return [
+            f"{self.folder}/tables/{name}/{write}"
+            for name in files.names(self.spark, f"{self.folder}/tables/*")
+            for write in files.names(self.spark, f"{self.folder}/tables/{name}/*")
+            if (name, write) not in used
+        ]
 
-    def once(self, label: str) -> "Workspace":
-        """The same workspace for one unit of work, whose writes a retry will not repeat."""
-        return replace(self, label=label)
+    def _table(self, spec: TableSpec) -> Table:
+        if spec.name in self._changed:
+            return self._changed[spec.name]
+        if spec.name in self._published.tables:
+            return Table(spec, **self._published.tables[spec.name])
+        return Table(spec, [self.source.read(spec)] if spec in SOURCE_TABLES else [])
 
-    def journal(self, job: str) -> Journal:
-        """The record of a job's runs in this output folder."""
-        return Journal(self.spark, f"{self.folder}/journals/{job}")
+    def _with(self, table: Table) -> "Workspace":
+        return dataclasses.replace(self, _changed={**self._changed, table.spec.name: table})
