@@ -9,6 +9,7 @@ from tempoboard.plans import (
     accounts,
     activity,
     cycle,
+    delivery,
     estimates,
     homepage,
     housekeeping,
@@ -21,6 +22,7 @@ from tempoboard.streaming import boards, first_places, plays, rating_history
 
 _MODULES = (
     cycle,
+    delivery,
     leaderboards,
     accounts,
     homepage,

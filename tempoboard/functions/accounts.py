@@ -44,7 +44,7 @@ def support_expired(as_of: int) -> Column:
 
 def has_freeze_deadline() -> Column:
     """Whether ``frozen`` holds a time."""
-    return ~F.col("frozen").isin(*rules.FROZEN_WITHOUT_DEADLINE)
+    return ~F.col("frozen").isin(rules.NOT_FROZEN, rules.FROZEN_WITHOUT_DEADLINE)
 
 
 def freeze_due(as_of: int) -> Column:

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tempoboard.rules import MODES, MODES_PER_VARIANT, VARIANTS, Mode, Variant
 
 
-def _case(column: str, values: Mapping[object, object]) -> Column:
-    key = F.col(column)
-    (first, first_value), *others = values.items()
-    case = F.when(key == first, first_value)
-    for other, value in others:
-        case = case.when(key == other, value)
+def _case(column: str, values: Mapping[int | str, object]) -> Column:
+    (first, first_value), *others = [(F.expr(f"{column} = {k!r}"), v) for k, v in values.items()]
+    case = F.when(first, first_value)
+    for condition, value in others:
+        case = case.when(condition, value)
     return case
 
 

@@ -7,6 +7,8 @@ from tempoboard import rules
 from tempoboard.functions.accounts import (
     freeze_due,
     has_freeze_deadline,
+    has_mask,
+    is_public,
     is_supporter,
     support_expired,
     without_mask,
@@ -14,6 +16,9 @@ from tempoboard.functions.accounts import (
 from tempoboard.operators.leaderboards import is_rated
 from tempoboard.operators.selections import players, public_players, stacked
 
+# The columns of users that the rules may change.
+RULED_COLUMNS = ("privileges", "can_custom_badge", "frozen", "ban_datetime")
+
 # The mode reported for warnings that concern the whole account.
 ANY_MODE = -1
 
@@ -38,12 +43,24 @@ def sync_custom_badge_flag(users: DataFrame, as_of: int) -> DataFrame:
     return _updated(users, decided, can_custom_badge=(~support_expired(as_of)).cast("int"))
 
 
-def revoke_supporter_badges(user_badges: DataFrame, users: DataFrame, as_of: int) -> DataFrame:
-    """Drop the supporter badges of expired users. Repeats and ownerless badges stay."""
+def _is_supporter_badge() -> Column:
+    return F.col("badge").isin(*rules.SUPPORTER_BADGES)
+
+
+def _revocation(user_badges: DataFrame, users: DataFrame, as_of: int, how: str) -> DataFrame:
     expired = players(users.where(support_expired(as_of)), key="expired_id")
-    is_supporter_badge = F.col("badge").isin(*rules.SUPPORTER_BADGES)
-    revoked = (F.col("user_id") == F.col("expired_id")) & is_supporter_badge
-    return user_badges.join(expired, revoked, "left_anti")
+    revoked = (F.col("user_id") == F.col("expired_id")) & _is_supporter_badge()
+    return user_badges.join(expired, revoked, how)
+
+
+def revoked_badges(user_badges: DataFrame, users: DataFrame, as_of: int) -> DataFrame:
+    """The supporter badges of expired users."""
+    return _revocation(user_badges, users, as_of, "left_semi")
+
+
+def revoke_supporter_badges(user_badges: DataFrame, users: DataFrame, as_of: int) -> DataFrame:
+    """All badges but the ``revoked_badges``. Repeats and ownerless badges stay."""
+    return _revocation(user_badges, users, as_of, "left_anti")
 
 
 def due_restrictions(users: DataFrame, as_of: int) -> DataFrame:
@@ -58,7 +75,7 @@ def restrict_frozen_users(users: DataFrame, as_of: int) -> DataFrame:
         users,
         freeze_due(as_of),
         privileges=without_mask("privileges", rules.PUBLIC),
-        frozen=0,
+        frozen=rules.NOT_FROZEN,
         ban_datetime=as_of,
     )
 
@@ -89,3 +106,28 @@ def upcoming_expiries(
             coming(ratings, "leaves_board", "latest_pp_awarded", rules.INACTIVITY_LIMIT),
         ]
     )
+
+
+def account_flag_audit(users: DataFrame, user_badges: DataFrame, as_of: int) -> DataFrame:
+    """One ``finding`` per contradiction in an account that no rule will ever resolve.
+
+    The rules only take perks away, and only from accounts that have the supporter mask and an
+    expiry date. Everything else needs a person.
+    """
+    decorated = user_badges.where(_is_supporter_badge()).groupBy("user_id").count()
+    has_paid, is_premium = F.col("donor_expire") > as_of, has_mask("privileges", rules.PREMIUM)
+    findings = {
+        "premium_after_expiry": is_premium & ~is_supporter() & support_expired(as_of),
+        "supporter_without_expiry": is_supporter() & F.col("donor_expire").isNull(),
+        "paid_without_privileges": has_paid & ~is_supporter(),
+        "paid_without_badge": has_paid & F.col("count").isNull(),
+        "frozen_without_deadline": is_public() & (F.col("frozen") == rules.FROZEN_WITHOUT_DEADLINE),
+        "privileges_missing": F.col("privileges").isNull(),
+    }
+    found = F.array(*[F.when(applies, finding) for finding, applies in findings.items()])
+    return (
+        users.withColumnRenamed("id", "user_id")
+        .join(decorated, "user_id", "left")
+        .select("user_id", F.explode(found).alias("finding"))
+        .dropna()
+    )

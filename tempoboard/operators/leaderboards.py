@@ -103,11 +103,31 @@ def refresh_leaderboards(boards: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard_changes(eligibility: DataFrame, key_prefix: str = "") -> DataFrame:
+def effective_changes(boards: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``board_changes`` that alter the boards. Most only repeat what is already there."""
+    stored = boards.withColumnRenamed("pp", "stored_pp")
+    wanted_pp = F.when(~F.col("deleted"), F.col("pp"))
+    return (
+        changes.join(stored, list(BOARDS.key), "left")
+        .where(~wanted_pp.eqNullSafe(F.col("stored_pp")))
+        .drop("stored_pp")
+    )
+
+
+def board_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The fewest ``board_changes`` that turn one state of the boards into another."""
+    return (
+        new.join(old.withColumnRenamed("pp", "old_pp"), list(BOARDS.key), "full")
+        .where(~F.col("pp").eqNullSafe(F.col("old_pp")))
+        .select(*BOARDS.columns, F.col("pp").isNull().alias("deleted"))
+    )
+
+
+def board_commands(changes: DataFrame, key_prefix: str = "") -> DataFrame:
     """``board_changes`` as commands for a sorted-set store that has one key per board."""
     country = F.when(F.col("scope") == COUNTRY_SCOPE, F.col("country"))
     board_key = F.concat_ws(":", of_mode(lambda mode: key_prefix + mode.board_key), country)
-    return board_changes(eligibility).select(
+    return changes.select(
         board_key.alias("board_key"),
         "user_id",
         F.when(F.col("deleted"), DELETE).otherwise(UPSERT).alias("op"),

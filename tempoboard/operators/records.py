@@ -7,10 +7,12 @@ from tempoboard.functions.accounts import in_good_standing, is_vetted
 from tempoboard.functions.modes import of_variant, score_table_name
 from tempoboard.functions.plays import best_play, counts_with_pp, displayed_pp, has_time
 from tempoboard.functions.times import within_last
+from tempoboard.operators.feeds import first_place_claims
 from tempoboard.operators.ordering import (
     OrderedGroups,
     Running,
     group_size,
+    group_total,
     highest_before,
     next_row,
     previous_row,
@@ -21,6 +23,7 @@ from tempoboard.operators.selections import (
     map_ids,
     players,
     public_players,
+    ranked_maps,
     with_mode,
 )
 from tempoboard.rules import DAY, RANKED
@@ -155,3 +158,19 @@ def reassign_first_places(scores_first: DataFrame, plays: DataFrame, users: Data
             F.col("userid").alias("old_userid"),
         )
     )
+
+
+def first_place_standings(scores_first: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
+    """Rank each mode's players by their first places on ranked maps; equal counts share a rank."""
+    holdings = (
+        first_place_claims(scores_first)
+        .join(ranked_maps(beatmaps), "beatmap_md5", "left_semi")
+        .groupBy("mode", "userid")
+        .agg(F.count("*").alias("first_places"))
+        .join(players(users.where(in_good_standing()), "username"), "userid")
+    )
+    standings = OrderedGroups.of(holdings, ["mode"], ["first_places"]).running(
+        rank=rank(descending=True), in_mode=group_total(F.col("first_places"))
+    )
+    share = (F.col("first_places") / F.col("in_mode")).alias("share")
+    return standings.rows.select("mode", "userid", "username", "first_places", share, "rank")

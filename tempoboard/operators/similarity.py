@@ -20,6 +20,9 @@ from tempoboard.storage.scratch import materialize
 MIN_AUDIENCE = 5
 MIN_SIMILARITY = Fraction(3, 10)
 
+# A player is split into one join key per this many of their maps.
+_MAPS_PER_SALT = 500
+
 _PAIR = ["a_beatmap_id", "b_beatmap_id", "a_size", "b_size"]
 
 
@@ -59,12 +62,12 @@ def _audiences(plays: DataFrame, beatmaps: DataFrame, min_audience: int) -> Data
     )
     breadth = as_lookup(played.groupBy("userid").agg(F.count("*").alias("maps")))
     audiences = OrderedGroups.of(played.join(breadth, "userid"), ["beatmap_id"], ["maps", "userid"])
-    members = audiences.running(rank=rank(descending=True), size=group_size()).rows.drop("maps")
+    members = audiences.running(rank=rank(descending=True), size=group_size()).rows
     return materialize(members.where(F.col("size") >= min_audience))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
-    return members.withColumnsRenamed({c: f"{side}_{c}" for c in ("beatmap_id", "rank", "size")})
+    return members.withColumnsRenamed({c: f"{side}_{c}" for c in ("beatmap_id", "rank", "size", "maps")})
 
 
 def _share_of(count: Column, share: Fraction) -> Column:
@@ -90,10 +93,14 @@ def _candidates(a: DataFrame, b: DataFrame, min_similarity: Fraction, min_audien
     a_is_smaller = (a_size < b_size) | (
         (a_size == b_size) & (F.col("a_beatmap_id") < F.col("b_beatmap_id"))
     )
+    # Before the join, each side loses the players that it would lose against any partner.
+    quiet_a = a.where(F.col("a_rank") > struck(a_size * 2))
+    quiet_b = b.where(F.col("b_rank") > struck(b_size + smallest_partner))
+    one_salt = F.pmod(F.xxhash64("a_beatmap_id"), whole_steps(F.col("a_maps"), _MAPS_PER_SALT) + 1)
+    every_salt = F.explode(F.sequence(F.lit(0), whole_steps(F.col("b_maps"), _MAPS_PER_SALT)))
     return (
-        # Before the join, each side loses the players that it would lose against any partner.
-        a.where(F.col("a_rank") > struck(a_size * 2))
-        .join(b.where(F.col("b_rank") > struck(b_size + smallest_partner)), "userid")
+        quiet_a.withColumn("salt", one_salt)
+        .join(quiet_b.withColumn("salt", every_salt), ["userid", "salt"])
         .where(a_is_smaller & (a_size >= smallest_partner))
         .where(F.least("a_rank", "b_rank") > struck(both_sizes))
         .groupBy(_PAIR)

@@ -116,13 +116,12 @@ def daily_map_sketches(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> Dat
 def approx_trending(sketches: DataFrame) -> DataFrame:
     """The ten most played maps according to ``daily_map_sketches``."""
     tracked = F.lit(TRACKED_MAPS)
-    week = sketches.agg(
+    # Without a group, a task that gets no rows would fail on its empty sketch.
+    week = sketches.groupBy(F.lit("week")).agg(
         F.sum("plays").alias("total_plays"),
         F.call_function("approx_top_k_combine", F.col("maps"), tracked).alias("maps"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("maps"), tracked)
-    estimates = week.where(F.col("total_plays") > 0).select(
-        F.inline(frequent).alias("beatmap_id", "play_estimate"), "total_plays"
-    )
+    estimates = week.select(F.inline(frequent).alias("beatmap_id", "play_estimate"), "total_plays")
     top = top_overall(estimates, [F.desc("play_estimate"), "beatmap_id"])
     return top.select("position", *estimates.columns)

@@ -18,7 +18,14 @@ from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache
 from tempoboard.sinks.schemas import COUNTRY_LIST, OUTBOX
 from tempoboard.sources import Source
-from tempoboard.sources.schemas import BOARDS, DATABASE_TABLES, TABLE_SEQUENCES, USER_BADGES, USERS
+from tempoboard.sources.schemas import (
+    BOARDS,
+    DATABASE_TABLES,
+    RAP_LOGS,
+    TABLE_SEQUENCES,
+    USER_BADGES,
+    USERS,
+)
 from tempoboard.storage.scratch import scratch_scope
 from tempoboard.workspace import Workspace
 
@@ -26,6 +33,9 @@ log = logging.getLogger(__name__)
 
 CYCLE_INPUTS = (*DATABASE_TABLES, BOARDS, TABLE_SEQUENCES)
 
+# The name under which a workspace keeps the clock of its last cycle.
+CLOCK = "cycle"
+
 
 def _log_step(step: str) -> None:
     log.info("Finished step %s", step)
@@ -45,14 +55,21 @@ def maintain(
     """
     if as_of is None or publishing is None:
         raise ValueError("A cycle needs a clock and publishing settings")
-    if as_of < (site.progress("cycle") or 0):
+    if as_of < (site.progress(CLOCK) or 0):
         raise ValueError(f"The clock {as_of} lies before that of the last cycle")
     side_by_side(site.spark, site.read, CYCLE_INPUTS)
     with scratch_scope(site.spark):
         for step in Maintenance(as_of, publishing).steps:
             site = step(site)
             after_step(step.__name__)
-        return site.mark("cycle", as_of).publish()
+        return site.mark(CLOCK, as_of).publish()
+
+
+def with_fresh_accounts(site: Workspace) -> Workspace:
+    """Take accounts, badges and log from the source again, in place of the stored ones."""
+    for spec in (USERS, USER_BADGES, RAP_LOGS):
+        site = site.replace(spec, site.source.read(spec))
+    return site
 
 
 def published(site: Workspace, publishing: Publishing = DEFAULT_PUBLISHING) -> DataFrame:
@@ -92,12 +109,12 @@ def run_cycle(
     """Run the whole maintenance cycle and list everything that it has published.
 
     Accounts, badges, boards, log and outbox continue from ``out_dir`` if an earlier cycle left
-    them there. With ``reload_accounts``, accounts and badges are taken from ``data_dir`` again,
-    as suits a deployment that exports them anew for each cycle.
+    them there. With ``reload_accounts``, accounts, badges and log are taken from ``data_dir``
+    again, as suits a deployment that exports them anew for each cycle.
     """
     site = Workspace.open(spark, data_dir, out_dir)
     if reload_accounts:
-        site = site.replace(USERS, site.source.users).replace(USER_BADGES, site.source.user_badges)
+        site = with_fresh_accounts(site)
     return published(maintain(site, as_of, publishing), publishing)
 
 

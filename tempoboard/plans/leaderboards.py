@@ -38,6 +38,11 @@ def _listed(tables: GameTables, as_of: int) -> DataFrame:
     return leaderboards.listed_ratings(tables.users, tables.user_stats, as_of)
 
 
+def _changes(tables: GameTables, as_of: int) -> DataFrame:
+    eligibility = leaderboards.leaderboard_eligibility(tables.users, tables.user_stats, as_of)
+    return leaderboards.board_changes(eligibility)
+
+
 def leaderboard_eligibility(
     spark: SparkSession, data_dir: Source, *, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -82,14 +87,26 @@ def leaderboard_changes(
     ``sink`` is handed the stored batches; ``key_value.send_board_commands`` can deliver them.
     """
     site = Workspace.open(spark, data_dir, out_dir)
-    eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, as_of)
-    commands = leaderboards.leaderboard_changes(eligibility, publishing.board_prefix)
+    commands = leaderboards.board_commands(_changes(site, as_of), publishing.board_prefix)
     batches = site.replace(BOARD_COMMANDS, command_batches(commands)).publish().read(BOARD_COMMANDS)
     if sink:
         sink(batches)
     return batches.select(F.inline("commands"))
 
 
+def leaderboard_deltas(
+    spark: SparkSession,
+    data_dir: Source,
+    *,
+    as_of: int = DEFAULT_AS_OF,
+    publishing: Publishing = DEFAULT_PUBLISHING,
+) -> DataFrame:
+    """List only those board commands that would alter the stored boards."""
+    tables = open_tables(spark, data_dir)
+    effective = leaderboards.effective_changes(tables.boards, _changes(tables, as_of))
+    return leaderboards.board_commands(effective, publishing.board_prefix)
+
+
 def sweep_stale_board_entries(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None
 ) -> DataFrame:

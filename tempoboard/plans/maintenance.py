@@ -89,6 +89,9 @@ class Maintenance:
 
     def restrict_frozen_users(self, site: Workspace) -> Workspace:
         """Restrict the users whose freeze has run out, evict them, log it and queue messages."""
+        if site.source.is_live:
+            # Everything below must agree on who is due, so the accounts are read only once.
+            site = site.replace(USERS, site.users).flush(USERS)
         users = site.users
         due = accounts.due_restrictions(users, self.as_of)
         # Written at once, since the steps that follow read the accounts many times.

@@ -43,6 +43,12 @@ def reassign_first_places(
     return decisions
 
 
+def first_place_standings(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Rank each mode's players by how many first places they hold."""
+    tables = open_tables(spark, data_dir)
+    return records.first_place_standings(tables.scores_first, tables.users, tables.beatmaps)
+
+
 def map_lead_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Retrace who has led each map by pp, and for how long."""
     tables = open_tables(spark, data_dir)

@@ -8,8 +8,9 @@ NORMAL = 2
 SUPPORTER = 4
 PREMIUM = 8388608
 
-# Values of users.frozen that are not deadlines: not frozen, and frozen until further notice.
-FROZEN_WITHOUT_DEADLINE = (0, 1)
+# The values of users.frozen that are not deadlines.
+NOT_FROZEN = 0
+FROZEN_WITHOUT_DEADLINE = 1
 
 # Badges that come with supporter status.
 SUPPORTER_BADGES = (36, 59)

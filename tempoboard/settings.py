@@ -23,6 +23,8 @@ class Publishing:
     board_prefix: str = ""
     counter_prefix: str = ""
     site_prefix: str = ""
+    country_list_key: str = "country_list"
+    ban_channel: str = "ban"
     live_schema: str = "game"
     audit_actor: str = "system"
     notice_footer: str = "Automatic moderation"

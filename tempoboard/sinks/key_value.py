@@ -1,8 +1,8 @@
 """Delivery to a key-value store with sorted sets, straight from the executors.
 
 The caller supplies ``connect``, a picklable function that returns a client. The client needs
-``close()`` and ``pipeline()``; a pipeline queues ``set``, ``delete``, ``zadd`` and ``zrem`` until
-``execute()``. Every command states a final value, so a retried task does no harm.
+``close()`` and ``pipeline()``; a pipeline queues ``set``, ``delete``, ``zadd``, ``zrem`` and
+``publish`` until ``execute()``. Every command states a final value, so a retried task does no harm.
 """
 
 from collections.abc import Callable, Iterable
@@ -22,7 +22,7 @@ Connect = Callable[[], Any]
 
 
 def command_batches(commands: DataFrame, users_per_batch: int = USERS_PER_BATCH) -> DataFrame:
-    """Pack ``leaderboard_changes`` into one row per batch, keeping a user's commands together."""
+    """Pack ``board_commands`` into one row per batch, keeping a user's commands together."""
     shards = shuffle_partitions(commands.sparkSession)
     nth_user = F.dense_rank().over(Window.partitionBy("shard").orderBy("user_id")) - 1
     return (
@@ -63,6 +63,11 @@ def send_country_list(country_list: DataFrame, key: str, connect: Connect) -> No
     _send(country_list.agg(members.alias("members")), connect, queue)
 
 
+def send_events(messages: DataFrame, channel: str, connect: Connect) -> None:
+    """Publish the payload of each outbox message on a channel."""
+    _send(messages, connect, lambda pipeline, message: pipeline.publish(channel, message.payload))
+
+
 def _send(rows: DataFrame, connect: Connect, queue: Callable[[Any, Row], None]) -> None:
     def send_partition(partition: Iterable[Row]) -> None:
         with closing(connect()) as client:

@@ -17,3 +17,11 @@ def open_tables(spark: SparkSession, source: Source) -> GameTables:
     if location.startswith("jdbc:"):
         return DatabaseTables(Database(spark, location))
     return FolderTables(spark, location)
+
+
+def open_database(spark: SparkSession, source: Source) -> DatabaseTables:
+    """``open_tables`` for jobs that write to their source, which must be a database."""
+    tables = open_tables(spark, source)
+    if not isinstance(tables, DatabaseTables):
+        raise ValueError("Writing back needs a JDBC URL as the source")
+    return tables

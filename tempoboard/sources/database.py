@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempoboard.sources.schemas import TABLE_SEQUENCES
+from tempoboard.sources.schemas import BOARDS, TABLE_SEQUENCES
 from tempoboard.sources.tables import GameTables
 from tempoboard.storage.spec import SchemaError, TableSpec
 
@@ -82,12 +82,17 @@ class DatabaseTables(GameTables):
         catalog: The relation that lists each table's next id.
     """
 
+    is_live = True
+
     def __init__(self, database: Database, catalog: str = "information_schema.tables"):
         self.spark = database.spark
         self.database = database
         self._catalog = catalog
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if spec == BOARDS:
+            # The database has no boards. They start empty and continue from the output folder.
+            return spec.empty(self.spark)
         names = self.column_names(spec)
         if spec == TABLE_SEQUENCES:
             rows = self.database.read(self._catalog)

@@ -7,9 +7,8 @@ between tasks: a large table should be dumped as a folder of files, each with it
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from tempoboard.sources.tables import MissingTableError
 from tempoboard.storage import files
@@ -17,6 +16,7 @@ from tempoboard.storage.spec import TableSpec
 
 RAW_RECORD = "raw_record"
 
+_EXACT = "decimal(38,0)"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -65,21 +65,19 @@ def control_totals(rows: DataFrame) -> DataFrame:
     ``control_total`` is the sum of an integer column, the UTF-8 bytes of a text column, and the
     number of distinct values of a fractional column, whose sum would depend on row order.
     """
-    exact = "decimal(38,0)"
-    fractional = [field.name for field in rows.schema if field.dataType == DoubleType()]
 
-    def figures(field):
-        name = field.name
-        if name in fractional:
-            control = rows.agg(F.count_distinct(name)).scalar()
+    def figures(name: str, kind: str) -> Column:
+        if kind == "double":
+            control = rows.agg(F.count_distinct(name).cast(_EXACT)).scalar()
         else:
-            value = F.octet_length(name) if field.dataType == StringType() else F.col(name)
-            control = F.sum(value.cast(exact))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("loaded_rows"),
-            F.count_if(F.col(name).isNull()).alias("null_values"),
-            F.zeroifnull(control).cast(exact).alias("control_total"),
-        )
-
-    return rows.agg(F.array(*map(figures, rows.schema)).alias("columns")).select(F.inline("columns"))
+            value = f"octet_length(`{name}`)" if kind == "string" else f"`{name}`"
+            control = F.expr(f"coalesce(sum(CAST({value} AS {_EXACT})), 0)")
+        described = [F.lit(name).alias("column_name"), F.count(name).alias("filled")]
+        return F.struct(*described, control.alias("control_total"))
+
+    columns = F.array(*[figures(name, kind) for name, kind in rows.dtypes])
+    return (
+        rows.agg(F.count("*").alias("loaded_rows"), columns.alias("columns"))
+        .select("loaded_rows", F.inline("columns"))
+        .selectExpr("column_name", "loaded_rows", "loaded_rows - filled AS null_values", "control_total")
+    )

@@ -23,6 +23,8 @@ class GameTables(ABC):
     """The game's tables, each opened when it is first asked for."""
 
     spark: SparkSession
+    # Whether the game keeps changing the tables, so that two reads of one can differ.
+    is_live = False
 
     users = _table(schemas.USERS)
     user_stats = _table(schemas.USER_STATS)

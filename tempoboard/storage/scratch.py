@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tempoboard.storage import files
 
 # Longer chains of steps take Spark more time to plan than a written copy costs.
-_STEPS_PER_COPY = 5
+_STEPS_PER_COPY = 4
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 

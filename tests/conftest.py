@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tempoboard.operators.skew import MIN_SLICE_ROWS
 from tempoboard.session import build_session
 from tests.crowded import crowded_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +16,15 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # Tests run many tiny jobs, which gain nothing from full compilation or large pages.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Lets the Python workers import the library and the tests' stand-ins.
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
             # Far from UTC and with summer time, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
@@ -60,6 +65,5 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths of large ones: shuffled joins and split groups."""
-    with settings(spark, {MIN_SLICE_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tempoboard.operators.skew import MIN_SLICE_ROWS
 from tempoboard.rules import VARIANTS
 from tempoboard.sources.schemas import SOURCE_TABLES
 
@@ -19,6 +20,9 @@ T = 1706659200
 HOUR, DAY, WEEK = 3600, 86400, 604800
 AUTOPILOT_IDS = 6148914691236517204
 
+# Makes small tables take the paths of large ones: shuffled joins and split groups.
+AS_IF_LARGE = {MIN_SLICE_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _JSON_COLUMNS = ("cache_value", "payload")
 

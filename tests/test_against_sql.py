@@ -1,28 +1,30 @@
 """Every job with an exact result, compared with the plain SQL statement of that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tempoboard.catalog import JOBS
 from tempoboard.sql import has_sql, load_sql
-from tests.support import assert_matches_sql
-
-EXACT_JOBS = [name for name in JOBS if has_sql(name)]
-
-
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, str(folder)), folder, load_sql(name))
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, samples, name):
-    check(spark, name, samples / "sf0.01")
+@pytest.fixture(scope="module", params=["samples", "crowded", "empty"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one set of tables. They overlap, as each is mostly waiting."""
+    found = request.getfixturevalue(request.param)
+    folder = str(found / "sf0.01" if request.param == "samples" else found)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, load_sql(name))
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_hot_keys_and_odd_rows(spark, crowded, as_if_large, name):
-    check(spark, name, crowded)
+    with settings(spark, AS_IF_LARGE if request.param == "crowded" else {}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()
