@@ -50,7 +50,9 @@ def with_search(
         further = found + (1 << bit)
         reached = F.get(sorted_array, further - 1) <= value
         rows = rows.withColumn(name, F.when(reached, further).otherwise(found))
-    return rows
+    # Catalyst does not look through a generator. Without one, a filter or join on the result
+    # would make it inline the steps into each other, and triple the expression with each.
+    return rows.withColumn(name, F.explode(F.array(found)))
 
 
 class _Windows(NamedTuple):

@@ -77,9 +77,9 @@ def top_plays(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, as_of: in
     def best(among: Column) -> DataFrame:
         return best_per_variant(record_contenders(plays.where(among), users, beatmaps))
 
-    floors = {row.rx: row.pp for row in best(within_last("time", DAY, as_of)).collect()}
-    floor = of_variant(lambda variant: floors.get(variant.rx, float("-inf")))
-    return record_board(best(F.col("pp") >= floor))
+    best_of_the_day = best(within_last("time", DAY, as_of)).collect()
+    high_enough = {play.rx: F.col("pp") >= play.pp for play in best_of_the_day}
+    return record_board(best(of_variant(lambda variant: high_enough.get(variant.rx, True))))
 
 
 def _record_breakers(contests: OrderedGroups, **also: Running) -> OrderedGroups:

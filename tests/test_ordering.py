@@ -89,7 +89,8 @@ def test_search_copes_with_as_many_cuts_as_a_large_cluster_makes(spark):
     evens = F.sequence(F.lit(0), F.lit(199_998), F.lit(2))
     probes = spark.range(-1, 200_003, 7001).withColumn("evens", evens)
     found = ordering.with_search(probes, "found", "evens", F.col("id"), 100_000)
-    assert all(count == id // 2 + 1 for id, count in rows_of(found, "id", "found"))
+    joined = found.join(spark.range(100_001).toDF("found"), "found")
+    assert rows_of(joined, "id", "found") == [(id, id // 2 + 1) for id in range(-1, 200_003, 7001)]
 
 
 def test_rows_kept_by_key_join_like_a_plain_join_and_spread_the_hot_key(spark, rows, many_tasks):
