@@ -26,7 +26,9 @@ def _clock(text: str) -> int | None:
     return None if text == "now" else int(text)
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, required: bool = False, **details) -> None:
+def _add_option(
+    parser: argparse.ArgumentParser, name: str, required: bool = False, **details
+) -> None:
     variable = f"TEMPOBOARD_{name.upper()}"
     if variable in os.environ:
         required, details["default"] = False, os.environ[variable]

@@ -33,23 +33,23 @@ def suspicious_plays(
     qualifies for the high-pp feed and competes for the record, which makes it urgent.
     """
     rated = pp.counting_plays(plays).where(F.col("pp").isNotNull())
-    judged = materialize(
+    assessed = materialize(
         pp.with_estimate(rated, pp.fit(rated))
         .withColumn("excess", F.col("log_pp") - F.col("fitted"))
         .select(*plays.columns, "mode", "estimated_pp", "excess")
     )
     quartiles = F.percentile_approx("excess", [0.25, 0.5, 0.75])
-    norms = judged.groupBy("mode").agg(
+    norms = assessed.groupBy("mode").agg(
         quartiles[1].alias("usual"),
         F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD)).alias("spread"),
     )
-    habits = judged.groupBy("userid").agg(
+    habits = assessed.groupBy("userid").agg(
         F.sum("excess").alias("excess_sum"), F.count("*").alias("player_plays")
     )
 
     impossible = (F.col("pp") < 0) | ~F.col("accuracy").between(0, 100)
     flagged = (
-        judged.join(F.broadcast(norms), "mode")
+        assessed.join(F.broadcast(norms), "mode")
         .withColumn("map_score", (F.col("excess") - F.col("usual")) / F.col("spread"))
         .where(impossible | (F.col("map_score") >= threshold))
     )

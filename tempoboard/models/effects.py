@@ -1,4 +1,4 @@
-"""Additive models: a value is the sum of one effect per factor, such as player and map."""
+"""Additive models: a value is the sum of one effect per factor, such as mode and map."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -13,12 +13,14 @@ class Factor(NamedTuple):
     """Columns whose values each get an effect.
 
     ``prior`` is a number of imagined neutral observations. It pulls the effects of rarely seen
-    values towards zero.
+    values towards zero. A factor ``is_bounded`` if it has a fixed number of possible values,
+    however large the data; only then are its effects broadcast unmeasured.
     """
 
     name: str
     keys: tuple[str, ...]
     prior: float
+    is_bounded: bool = False
 
 
 Effects = Mapping[Factor, DataFrame]
@@ -28,8 +30,11 @@ def with_fitted(rows: DataFrame, effects: Effects) -> DataFrame:
     """Add the sum of the rows' effects as ``fitted``. A value never seen has no effect."""
     rows = rows.withColumn("fitted", F.lit(0.0))
     for factor, table in effects.items():
+        lookup = table.select(*factor.keys, "effect")
+        if factor.is_bounded:
+            lookup = F.broadcast(lookup)
         rows = (
-            rows.join(table.select(*factor.keys, "effect"), list(factor.keys), "left")
+            rows.join(lookup, list(factor.keys), "left")
             .withColumn("fitted", F.col("fitted") + F.zeroifnull("effect"))
             .drop("effect")
         )
@@ -40,8 +45,7 @@ def fit_effects(cells: DataFrame, updates: Sequence[Factor]) -> Effects:
     """Backfit: each update re-estimates one factor from what the others leave unexplained.
 
     ``cells`` holds the factors' keys, the number ``n`` of observations and their ``total``. It is
-    read once per update, so it should be stored. Each factor's table has its keys, ``n`` and
-    ``effect``.
+    read once per update, so it should be stored. Each factor's table has its keys and ``effect``.
     """
     effects: dict[Factor, DataFrame] = {}
     for factor in updates:
@@ -50,6 +54,6 @@ def fit_effects(cells: DataFrame, updates: Sequence[Factor]) -> Effects:
         effects[factor] = materialize(
             with_fitted(cells, effects)
             .groupBy(*factor.keys)
-            .agg(F.sum("n").alias("n"), (unexplained / (F.sum("n") + factor.prior)).alias("effect"))
+            .agg((unexplained / (F.sum("n") + factor.prior)).alias("effect"))
         )
     return effects

@@ -1,4 +1,4 @@
-"""The split between rows that a model learns from and rows that it is judged on."""
+"""The split between rows that a model learns from and rows that it is measured on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

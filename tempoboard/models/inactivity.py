@@ -1,4 +1,4 @@
-"""What a player's past says about whether they will stop playing long enough to leave the boards."""
+"""What a player's past says about whether they will pause long enough to leave the boards."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -16,16 +16,17 @@ from tempoboard.storage.scratch import materialize
 
 MISSING = "missing"
 
-MODE = Factor("mode", ("mode",), prior=0)
+MODE = Factor("mode", ("mode",), prior=0, is_bounded=True)
 MODS = Factor("mods", ("mode", "mods_key"), prior=1)
 MAP = Factor("map", ("map_key",), prior=1)
-ACCURACY = Factor("accuracy", ("accuracy_band",), prior=1)
+ACCURACY = Factor("accuracy", ("accuracy_band",), prior=1, is_bounded=True)
 
 MODEL_COLUMNS = (
     "factor string, mode int, mods_key int, map_key string, accuracy_band int, effect double"
 )
 
-_UPDATES = (MODE, MODS, MAP, ACCURACY, MODS, MAP, ACCURACY)
+# The map goes before accuracy, or the low accuracy on hard maps would get the credit for their pp.
+_UPDATES = (MODE, MAP, MODS, ACCURACY, MAP)
 _BANDS_PER_PERCENT = 2
 
 

@@ -53,11 +53,10 @@ def _history(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int
     """Each player's maps, numbered in ``rank`` in the order in which they took them up."""
     encounters = (
         plays.where(F.col("time") <= until)
-        .groupBy("userid", "beatmap_md5")
-        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
         .join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
+        .groupBy("userid", "beatmap_id")
+        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
         .join(public_players(users), "userid", "left_semi")
-        .drop("beatmap_md5")
     )
     sequences = OrderedGroups.of(encounters, ["userid"], ["first_time", "beatmap_id"])
     return materialize(sequences.running(rank=rank(), group_size=group_size()).rows)
@@ -80,22 +79,29 @@ def _popularity(history: DataFrame) -> DataFrame:
 
 def _links(history: DataFrame) -> DataFrame:
     """The chance, in ``confidence``, that a map close to ``beatmap_id`` is ``linked_id``."""
-    nearby = F.array(*[F.col("rank") + step for step in range(-CONTEXT, CONTEXT + 1) if step])
-    neighbours = history.select(
-        "userid", F.explode(nearby).alias("rank"), F.col("beatmap_id").alias("linked_id")
-    )
-    context_size = F.least(F.col("rank") - 1, F.lit(CONTEXT)) + F.least(
-        F.col("group_size") - F.col("rank"), F.lit(CONTEXT)
+    before = F.least(F.col("rank") - 1, F.lit(CONTEXT))
+    after = F.least(F.col("group_size") - F.col("rank"), F.lit(CONTEXT))
+    contexts = history.groupBy("beatmap_id").agg(F.sum(before + after).alias("contexts"))
+    earlier_ranks = F.sequence(F.col("rank") - before, F.col("rank") - 1)
+    followers = history.where(before > 0).select(
+        "userid", F.explode(earlier_ranks).alias("rank"), F.col("beatmap_id").alias("follower")
     )
-    contexts = history.groupBy("beatmap_id").agg(F.sum(context_size).alias("contexts"))
+    # Closeness is mutual, so each pair is counted in one direction and then mirrored.
+    pair = ("beatmap_id", "follower")
+    both_ways = [
+        F.struct(F.col(one).alias("beatmap_id"), F.col(other).alias("linked_id"))
+        for one, other in (("lower", "higher"), ("higher", "lower"))
+    ]
     return materialize(
-        history.join(neighbours, ["userid", "rank"])
-        .groupBy("beatmap_id", "linked_id")
+        history.join(followers, ["userid", "rank"])
+        .groupBy(F.least(*pair).alias("lower"), F.greatest(*pair).alias("higher"))
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= MIN_SUPPORT)
+        .select("support", F.inline(F.array(*both_ways)))
         .join(as_lookup(contexts), "beatmap_id")
-        .select("beatmap_id", "linked_id", (F.col("support") / F.col("contexts")).alias("confidence"))
+        .withColumn("confidence", F.col("support") / F.col("contexts"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .select("beatmap_id", "linked_id", "confidence")
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tempoboard.functions.accounts import is_public
 from tempoboard.functions.plays import is_counting
 from tempoboard.models.holdout import split_by
-from tempoboard.operators.selections import as_lookup, players
+from tempoboard.operators.selections import players
 from tempoboard.rules import COUNTING, PASSED
+from tempoboard.storage.scratch import materialize
 
 FEATURES = (
     "log_plays",
@@ -36,9 +37,8 @@ def playing_styles(plays: DataFrame, users: DataFrame) -> DataFrame:
         }
     )
     field = ["beatmap_md5", "rx"]
-    averages = measured.groupBy(field).agg(
-        F.avg("log_pp").alias("usual_log_pp"), F.avg("accuracy").alias("usual_accuracy")
-    )
+    usual = [F.avg(name).alias(f"usual_{name}") for name in ("log_pp", "accuracy")]
+    averages = materialize(measured.groupBy(field).agg(*usual))
 
     def cautious_mean(value: Column) -> Column:
         """One imagined zero keeps a single lucky play from looking like a pattern."""
@@ -59,7 +59,7 @@ def playing_styles(plays: DataFrame, users: DataFrame) -> DataFrame:
     }
     restricted = (~is_public() & (F.col("ban_datetime") > 0)).eqNullSafe(True)
     return (
-        measured.join(as_lookup(averages), field, "left")
+        measured.join(averages, field, "left")
         .groupBy(F.col("userid").alias("user_id"))
         .agg(*[value.alias(name) for name, value in summary.items()])
         .join(players(users, restricted.alias("restricted"), key="user_id"), "user_id")

@@ -7,7 +7,7 @@ from tempoboard.functions.modes import of_mode
 from tempoboard.functions.plays import is_counting
 from tempoboard.operators.selections import map_ids, stacked, with_mode
 from tempoboard.operators.skew import kept_by_key
-from tempoboard.storage.scratch import iterate, materialize, materialize_counted
+from tempoboard.storage.scratch import iterate, materialize
 
 PASSES = 10
 # Imagined average plays that pull the effect of a rarely seen player or map towards zero.
@@ -22,7 +22,7 @@ def skill_and_difficulty(plays: DataFrame, beatmaps: DataFrame, passes: int = PA
     Accuracy is modelled as the mode's mean plus a player effect plus a map effect. Each pass
     estimates the players from what the maps leave unexplained, and then the other way round.
     """
-    encounters, count = materialize_counted(
+    encounters = materialize(
         with_mode(plays)
         .where(is_counting() & F.col("userid").isNotNull() & F.col("accuracy").isNotNull())
         .join(map_ids(beatmaps), "beatmap_md5")
@@ -37,8 +37,8 @@ def skill_and_difficulty(plays: DataFrame, beatmaps: DataFrame, passes: int = PA
     unexplained = F.sum(F.col("total") - F.col("n") * F.col("effect"))
     fitted = [F.sum("n").alias("plays"), (unexplained / (F.sum("n") + PRIOR_PLAYS)).alias("effect")]
     with (
-        kept_by_key(centred, count, _PLAYER) as with_player_effects,
-        kept_by_key(centred, count, _MAP) as with_map_effects,
+        kept_by_key(centred, _PLAYER) as with_player_effects,
+        kept_by_key(centred, _MAP) as with_map_effects,
     ):
 
         def fit_maps(players: DataFrame) -> DataFrame:

@@ -52,7 +52,11 @@ def _play_changes(plays: DataFrame) -> DataFrame:
 
 
 def daily_site_activity(plays: DataFrame, users: DataFrame) -> DataFrame:
-    """Plays, exact active players and registrations for each day from first to last play."""
+    """Plays, exact active players and registrations for each day from first to last play.
+
+    Everything is expressed as changes on certain days. Running sums over those days give the
+    levels, and each level is then repeated for the days until the next change.
+    """
     registrations = users.where(is_public() & (F.col("register_datetime") > 0)).select(
         F.inline(F.array(_change(utc_date("register_datetime"), "new_registrations", F.lit(1))))
     )
@@ -66,12 +70,13 @@ def daily_site_activity(plays: DataFrame, users: DataFrame) -> DataFrame:
 
     so_far, ever = Window.orderBy("since"), Window.partitionBy()
     play_day = F.when(F.col("plays").isNotNull(), F.col("since"))
+    eve_of_next_change = F.date_sub(F.lead("since").over(so_far), 1)
     levels = eventful_days.withColumns(
         {
             **{name: F.sum(name).over(so_far) for name in ACTIVE_PERIODS},
             "registered_users": F.sum("new_registrations").over(so_far),
             "first_play": F.min(play_day).over(ever),
-            "until": F.least(F.date_sub(F.lead("since").over(so_far), 1), F.max(play_day).over(ever)),
+            "until": F.least(eve_of_next_change, F.max(play_day).over(ever)),
         }
     )
 

@@ -56,6 +56,7 @@ def country_standings(ratings: DataFrame) -> DataFrame:
             F.max_by(F.col("first_listed").cast("long"), "pp").alias("top_user_id"),
         )
     )
+    # One row per country is left, which a plain window can take.
     in_mode = Window.partitionBy("mode")
     return standings.withColumns(
         {

@@ -44,7 +44,8 @@ def recent_first_places(
     """
 
     def newest(claims: DataFrame, among: DataFrame) -> DataFrame:
-        played = claims.join(among.select("rx", "id", "pp", "time", "mods", "accuracy"), ["rx", "id"])
+        details = among.select("rx", "id", "pp", "time", "mods", "accuracy")
+        played = claims.join(details, ["rx", "id"])
         order = [F.desc_nulls_last("time"), F.desc("id"), "beatmap_id"]
         return top_per_group(with_holder_and_map(played, users, beatmaps), ["mode"], order)
 

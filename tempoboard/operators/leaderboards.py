@@ -32,7 +32,9 @@ def has_country_board() -> Column:
     return F.col("country") != UNKNOWN_BOARD_COUNTRY
 
 
-def with_board_rank(entries: DataFrame, board: Sequence[str], from_files: bool = False) -> DataFrame:
+def with_board_rank(
+    entries: DataFrame, board: Sequence[str], from_files: bool = False
+) -> DataFrame:
     """Number each board's entries in ``rank``, highest pp first.
 
     A sorted-set store breaks ties by the id as text, and so does this: user 9 precedes user 10.
@@ -137,9 +139,8 @@ def board_commands(changes: DataFrame, key_prefix: str = "") -> DataFrame:
 
 def _eviction(boards: DataFrame, banned_users: DataFrame, how: str) -> DataFrame:
     banned = players(banned_users, board_country().alias("home"), key="banned_id")
-    on_home_board = (
-        (F.col("scope") == COUNTRY_SCOPE) & (F.col("country") == F.col("home")) & has_country_board()
-    )
+    at_home = (F.col("country") == F.col("home")) & has_country_board()
+    on_home_board = (F.col("scope") == COUNTRY_SCOPE) & at_home
     evicted = (
         (F.col("user_id") == F.col("banned_id"))
         & is_known_mode()
@@ -161,7 +162,7 @@ def evict_from_leaderboards(boards: DataFrame, banned_users: DataFrame) -> DataF
 def with_stale_reason(boards: DataFrame, users: DataFrame, user_stats: DataFrame) -> DataFrame:
     """Say in ``reason`` why no refresh will ever reach an entry; null for entries it reaches."""
     homes = players(users, board_country().alias("home"), key="user_id")
-    ratings = user_stats.where(F.col("pp") > 0).select("user_id", "mode", F.lit(True).alias("rated"))
+    ratings = user_stats.where("pp > 0").select("user_id", "mode", F.lit(True).alias("rated"))
     by_country = F.col("scope") == COUNTRY_SCOPE
     reason = (
         F.when(F.col("home").isNull(), "no_user")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tempoboard.functions.accounts import is_public
 from tempoboard.operators.selections import as_lookup, players
-from tempoboard.storage.scratch import materialize, materialize_counted
+from tempoboard.storage.scratch import materialize
 
 # Plays that agree in all of these are the same performance, whoever handed them in.
 PERFORMANCE = ["rx", "beatmap_md5", "play_mode", "mods", "accuracy", "pp"]
 
+_PASSES_BY_ID = 3
+
 
 def account_links(plays: DataFrame) -> DataFrame:
     """Edges ``a``-``b`` that connect the accounts of each shared performance.
@@ -18,13 +20,13 @@ def account_links(plays: DataFrame) -> DataFrame:
     pairs would, with as many edges as there are copies.
     """
     performances = plays.where(F.col("pp") > 0).select(*PERFORMANCE, "userid").dropna()
-    shared = (
+    shared = materialize(
         performances.groupBy(PERFORMANCE)
         .agg(F.min("userid").alias("a"), F.max("userid").alias("highest"))
         .where(F.col("a") < F.col("highest"))
     )
     return (
-        performances.join(as_lookup(shared), PERFORMANCE)
+        performances.join(shared, PERFORMANCE)
         .where(F.col("userid") != F.col("a"))
         .select("a", F.col("userid").alias("b"))
     )
@@ -33,23 +35,26 @@ def account_links(plays: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` on an edge ``a``-``b`` a ``component`` label, for chains of any length.
 
-    This is randomised contraction (Bögeholz et al., ICDE 2020). In each pass every node picks the
-    lowest among itself and its neighbours under a fresh hash order, and nodes with the same pick
-    merge. The graph shrinks by a constant factor per pass whatever its shape.
+    In each pass every node picks the lowest among itself and its neighbours, and nodes whose
+    picks lead to the same node merge. The first passes compare ids, which collapses stars around
+    their lowest id at once. Later ones use a fresh hash order each, under which any graph shrinks
+    by a constant factor (randomised contraction; Bögeholz et al., ICDE 2020).
     """
     merges = []
-    edges, remaining = materialize_counted(_without_repeats(edges))
-    while remaining or not merges:
-        choice = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merged = materialize(
+    edges = materialize(_without_repeats(edges))
+    while not merges or not edges.isEmpty():
+        shuffled = F.xxhash64(F.lit(len(merges)), "neighbour")
+        order = "neighbour" if len(merges) < _PASSES_BY_ID else shuffled
+        picks = (
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .withColumn("neighbour", F.explode(F.array("a", "b")))
             .groupBy("node")
-            .agg(choice.alias("component"))
+            .agg(F.min_by("neighbour", order).alias("component"))
         )
+        merged = materialize(_relabelled(picks, "component", as_lookup(picks)))
         merges.append(merged)
         contracted = _relabelled(_relabelled(edges, "a", merged), "b", merged)
-        edges, remaining = materialize_counted(_without_repeats(contracted))
+        edges = materialize(_without_repeats(contracted))
 
     labels = merges.pop()
     for earlier in reversed(merges):

@@ -44,9 +44,9 @@ def beatmap_leaderboards(bests: DataFrame) -> DataFrame:
 def player_best_plays(bests: DataFrame) -> DataFrame:
     """Each player's ten best ``personal_bests`` per mode, with their rank on the map."""
     standings = with_rank(bests, _MAP_BOARD, ["pp"], descending=True)
-    return top_per_group(standings, ["userid", "mode"], _best_first()).select(
-        "userid", "mode", "position", "score_id", "beatmap_id", "pp", F.col("rank").alias("map_rank")
-    )
+    top = top_per_group(standings, ["userid", "mode"], _best_first())
+    map_rank = F.col("rank").alias("map_rank")
+    return top.select("userid", "mode", "position", "score_id", "beatmap_id", "pp", map_rank)
 
 
 def beatmap_play_stats(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.operators.skew import slice_rows
 from tempoboard.rules import LIST_LENGTH
-from tempoboard.storage.scratch import materialize, materialize_counted
+from tempoboard.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -171,8 +171,8 @@ class OrderedGroups:
         """
         if not by:
             rows, by, from_files = rows.withColumn(_EVERYTHING, F.lit(0)), [_EVERYTHING], False
-        rows, row_count = (rows, rows.count()) if from_files else materialize_counted(rows)
-        groups = cls(rows, list(by), order)
+        rows = rows if from_files else materialize(rows)
+        groups, row_count = cls(rows, list(by), order), rows.count()
         size = slice_rows(rows.sparkSession, row_count)
         return groups._cut(size) if row_count > size else groups
 
@@ -226,8 +226,8 @@ class OrderedGroups:
         if not found.num_rows:
             return self
         fixed_cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
-        most_cuts = max(map(len, found["_cuts"]))
-        placed = with_search(rows.join(fixed_cuts, self._by, "left"), _SLICE, "_cuts", key, most_cuts)
+        with_cuts = rows.join(fixed_cuts, self._by, "left")
+        placed = with_search(with_cuts, _SLICE, "_cuts", key, max(map(len, found["_cuts"])))
         # Rows that equal a cut get a slice of their own and are scattered, so that even a key
         # which most rows share does not end up in one task.
         on_cut = F.get("_cuts", F.col(_SLICE) - 1).eqNullSafe(key)
@@ -251,7 +251,9 @@ class OrderedGroups:
         return summaries.select(*self._by, _SLICE, F.struct(*carried).alias("_carry"))
 
 
-def with_rank(rows: DataFrame, by: Sequence[str], order: Order, descending: bool = False) -> DataFrame:
+def with_rank(
+    rows: DataFrame, by: Sequence[str], order: Order, descending: bool = False
+) -> DataFrame:
     """Rank all rows of each group from 1, in ``rank``."""
     return OrderedGroups.of(rows, by, order).running(rank=rank(descending)).rows
 

@@ -119,7 +119,9 @@ def map_lead_history(plays: DataFrame, beatmaps: DataFrame) -> DataFrame:
         .where(F.col("userid").isNotNull() & F.col("beatmap_md5").isNotNull())
     )
     contests = OrderedGroups.of(contenders, contest, ["time", "id"], from_files=True)
-    leads = _record_breakers(contests).running(previous=previous_row("userid"), next=next_row("time"))
+    leads = _record_breakers(contests).running(
+        previous=previous_row("userid"), next=next_row("time")
+    )
     return leads.rows.join(map_ids(beatmaps), "beatmap_md5").select(
         "mode",
         F.col("id").alias("score_id"),
@@ -160,7 +162,9 @@ def reassign_first_places(scores_first: DataFrame, plays: DataFrame, users: Data
     )
 
 
-def first_place_standings(scores_first: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
+def first_place_standings(
+    scores_first: DataFrame, users: DataFrame, beatmaps: DataFrame
+) -> DataFrame:
     """Rank each mode's players by their first places on ranked maps; equal counts share a rank."""
     holdings = (
         first_place_claims(scores_first)

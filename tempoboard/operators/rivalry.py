@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.operators.selections import stacked
 from tempoboard.operators.skew import kept_by_key
-from tempoboard.storage.scratch import iterate, materialize, materialize_counted
+from tempoboard.storage.scratch import iterate, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -30,18 +30,22 @@ def takeover_prestige(leads: DataFrame, iterations: int = ITERATIONS) -> DataFra
         for role, count in (("taker", "leads_taken"), ("loser", "leads_lost"))
     )
     totals = [F.zeroifnull(F.sum(count)).alias(count) for count in ("leads_taken", "leads_lost")]
-    rivals, rival_count = materialize_counted(roles.groupBy("userid").agg(*totals))
+    rivals = materialize(roles.groupBy("userid").agg(*totals))
+    rival_count = rivals.count()
     if not rival_count:
         return rivals.withColumn("prestige", F.lit(0.0))
 
-    flows, flow_count = materialize_counted(_flows(takeovers, rivals, rival_count))
+    flows = materialize(_flows(takeovers, rivals, rival_count))
     receiver = [F.col("to_pool").alias("is_pool"), F.col("taker").alias("userid")]
     paid_out = F.col("prestige") * DAMPING + F.when(F.col("is_pool"), 1 - DAMPING).otherwise(0.0)
     received = F.sum(F.col("share") * paid_out).alias("prestige")
     all_equal = flows.where("is_pool").groupBy(receiver).agg(F.sum("share").alias("prestige"))
-    with kept_by_key(flows, flow_count, _NODE) as flows_with:
-        step = [lambda prestige: flows_with(prestige).groupBy(receiver).agg(received)]
-        final = iterate(all_equal, step * iterations)
+    with kept_by_key(flows, _NODE) as flows_with:
+
+        def pass_on(prestige: DataFrame) -> DataFrame:
+            return flows_with(prestige).groupBy(receiver).agg(received)
+
+        final = iterate(all_equal, [pass_on] * iterations)
     return rivals.join(final.where(~F.col("is_pool")), "userid").drop("is_pool")
 
 

@@ -67,7 +67,8 @@ def _audiences(plays: DataFrame, beatmaps: DataFrame, min_audience: int) -> Data
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
-    return members.withColumnsRenamed({c: f"{side}_{c}" for c in ("beatmap_id", "rank", "size", "maps")})
+    own_columns = members.drop("userid").columns
+    return members.withColumnsRenamed({name: f"{side}_{name}" for name in own_columns})
 
 
 def _share_of(count: Column, share: Fraction) -> Column:
@@ -80,7 +81,9 @@ def _needed(both_sizes: Column, min_similarity: Fraction) -> Column:
     return _share_of(both_sizes, min_similarity / (1 + min_similarity))
 
 
-def _candidates(a: DataFrame, b: DataFrame, min_similarity: Fraction, min_audience: int) -> DataFrame:
+def _candidates(
+    a: DataFrame, b: DataFrame, min_similarity: Fraction, min_audience: int
+) -> DataFrame:
     """Pairs, smaller audience first, that get half the needed overlap from quieter players."""
 
     def struck(both_sizes: Column) -> Column:

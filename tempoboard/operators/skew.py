@@ -26,16 +26,14 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 
 
 @contextmanager
-def kept_by_key(
-    rows: DataFrame, row_count: int, key: Sequence[str]
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition rows once, and give a function that left-joins one row per key to them.
 
     This is for loops that join the same large table in every pass: only the other side is
     shuffled. A hot key is salted, and its partner row is repeated for each salt. The rows are
     cached, so they should come from files, from which a lost partition is rebuilt.
     """
-    spark, key = rows.sparkSession, list(key)
+    spark, key, row_count = rows.sparkSession, list(key), rows.count()
     size = slice_rows(spark, row_count)
     hot_keys = _hot_keys(rows, key, size) if row_count > size else None
     join_key = [*key, "_salt"] if hot_keys else key

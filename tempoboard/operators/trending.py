@@ -43,7 +43,8 @@ def trending_backfill(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> Data
     in_lists = daily.join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5").withColumn(
         "as_of", F.explode(F.sequence("day_end", last_list, F.lit(DAY)))
     )
-    lists = top_per_group(_counted(in_lists, "as_of", "beatmap_id"), ["as_of"], _most_played_first())
+    weekly = _counted(in_lists, "as_of", "beatmap_id")
+    lists = top_per_group(weekly, ["as_of"], _most_played_first())
     previous = a_day_earlier("position", ["beatmap_id"]).alias("previous_position")
     return lists.select("as_of", "position", "beatmap_id", "play_count", previous)
 

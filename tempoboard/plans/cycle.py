@@ -86,13 +86,14 @@ def published(site: Workspace, publishing: Publishing = DEFAULT_PUBLISHING) -> D
     site_keys = (*serving.TOP_PLAY_KEYS, *serving.HOMEPAGE_KEYS)
     counters = cache.get(site, serving.COUNTER_KEYS, publishing.counter_prefix)
     entries = counters.unionByName(cache.get(site, site_keys, publishing.site_prefix))
+    digests = serving.with_summary(entries)
     board_name = F.concat_ws(":", "mode", "scope", "country")
     countries = site.read(COUNTRY_LIST)
     return stacked(
         [
             listing(site.boards, "board", board_name, F.col("user_id"), "pp"),
             listing(countries, "countries", F.lit("country_list"), F.col("country"), "user_count"),
-            listing(serving.with_summary(entries), "cache", F.col("cache_key"), F.lit(""), "summary"),
+            listing(digests, "cache", F.col("cache_key"), F.lit(""), "summary"),
         ]
     )
 
@@ -147,7 +148,9 @@ _FIGURES = (
 )
 
 
-def _figure_terms(before: Workspace, after: Workspace, as_of: int, publishing: Publishing) -> DataFrame:
+def _figure_terms(
+    before: Workspace, after: Workspace, as_of: int, publishing: Publishing
+) -> DataFrame:
     """Rows whose amounts add up to the figures of one cycle."""
 
     def term(figure: str, rows: DataFrame, amount: Column | int = 1) -> DataFrame:
@@ -202,7 +205,7 @@ def cycle_restart(
     site = maintain(restarted, as_of, publishing)
 
     new_log_rows = site.rap_logs.join(given.rap_logs, "id", "left_anti")
-    traces = stacked([new_log_rows.select("id", F.col("userid").alias("user_id")), site.read(OUTBOX)])
+    traces = stacked([new_log_rows.withColumnRenamed("userid", "user_id"), site.read(OUTBOX)])
     counts = {
         "new_log_rows": F.count("id"),
         "ban_events": F.count_if(F.col("channel") == BAN_CHANNEL),

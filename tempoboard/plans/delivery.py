@@ -48,7 +48,8 @@ def write_back(site: Workspace, database: DatabaseTables) -> None:
     # The log goes first: an account is no longer due once it is updated, so after a failure in
     # between, this order can repeat a log row but never lose one.
     of_this_cycle = F.col("datetime") == as_of
-    logged, arrived = (log.where(of_this_cycle).drop("id") for log in (site.rap_logs, database.rap_logs))
+    logged = site.rap_logs.where(of_this_cycle).drop("id")
+    arrived = database.rap_logs.where(of_this_cycle).drop("id")
     LiveTable(database, RAP_LOGS).insert(logged.subtract(arrived))
     LiveTable(database, USERS).update(RULED_COLUMNS, as_published)
     revoked = accounts.revoked_badges(database.user_badges, database.users, as_of)

@@ -26,7 +26,9 @@ PLAY_ARCHIVE = TableSpec(
 )
 
 
-def load_source_dumps(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def load_source_dumps(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Load a folder of CSV dumps into typed tables, and report control totals per column.
 
     Records that do not fit their table go to ``rejected_records``. The output folder can then

@@ -112,9 +112,9 @@ def sweep_stale_board_entries(
 ) -> DataFrame:
     """Remove and list the entries of deleted, wiped and relocated players that refreshes miss."""
     site = Workspace.open(spark, data_dir, out_dir)
-    judged = materialize(leaderboards.with_stale_reason(site.boards, site.users, site.user_stats))
-    site.replace(BOARDS, judged.where(F.col("reason").isNull())).publish()
-    return judged.where(F.col("reason").isNotNull())
+    assessed = materialize(leaderboards.with_stale_reason(site.boards, site.users, site.user_stats))
+    site.replace(BOARDS, assessed.where(F.col("reason").isNull())).publish()
+    return assessed.where(F.col("reason").isNotNull())
 
 
 def country_activity(
@@ -182,8 +182,10 @@ def daily_rank_history(
         raise ValueError("The period must run from one UTC midnight to another, after the snapshot")
     site = Workspace.open(spark, data_dir, out_dir)
     # The day before the period is ranked too, as it gives the first day its previous ranks.
+    day_before = max(earliest, first_day - DAY)
     history = ratings.daily_rank_history(
-        site.users, site.user_stats, site.user_stats_changes, max(earliest, first_day - DAY), last_day
+        site.users, site.user_stats, site.user_stats_changes, day_before, last_day
     ).where(F.col("as_of") >= first_day)
     days = range(first_day, last_day + 1, DAY)
-    return site.replace_partitions(RANK_HISTORY, history, "as_of", days).publish().read(RANK_HISTORY)
+    site = site.replace_partitions(RANK_HISTORY, history, "as_of", days).publish()
+    return site.read(RANK_HISTORY)

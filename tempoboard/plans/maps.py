@@ -38,7 +38,9 @@ def reassign_first_places(
 ) -> DataFrame:
     """Pass on the first places whose holder or play is gone, and list every decision."""
     site = Workspace.open(spark, data_dir, out_dir)
-    decisions = materialize(records.reassign_first_places(site.scores_first, site.plays, site.users))
+    decisions = materialize(
+        records.reassign_first_places(site.scores_first, site.plays, site.users)
+    )
     site.replace(SCORES_FIRST, decisions.where(F.col("action") != records.DELETED)).publish()
     return decisions
 

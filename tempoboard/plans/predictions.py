@@ -29,7 +29,7 @@ from tempoboard.workspace import Workspace
 
 INACTIVITY_MODEL = TableSpec("inactivity_model", logistic.MODEL_COLUMNS)
 RESTRICTION_MODEL = TableSpec("restriction_model", logistic.MODEL_COLUMNS)
-PP_MODEL = TableSpec("pp_model", pp.MODEL_COLUMNS)
+PP_MODEL = TableSpec("pp_model", pp.MODEL_COLUMNS, partition_by=("factor",))
 RECOMMENDATIONS = TableSpec(
     "recommendations",
     "userid bigint, position int, beatmap_id bigint, score double",
@@ -37,7 +37,9 @@ RECOMMENDATIONS = TableSpec(
 )
 
 
-def _model(site: Workspace, spec: TableSpec, reuse: bool, fit: Callable[[], DataFrame]) -> DataFrame:
+def _model(
+    site: Workspace, spec: TableSpec, reuse: bool, fit: Callable[[], DataFrame]
+) -> DataFrame:
     if not reuse:
         site = site.replace(spec, fit()).publish()
     elif not site.holds(spec):
@@ -54,7 +56,8 @@ def _with_risk(
     label: str,
 ) -> DataFrame:
     rows = materialize(rows)
-    model = _model(site, spec, reuse, lambda: logistic.fit(rows.where(is_training()), features, label))
+    training_rows = rows.where(is_training())
+    model = _model(site, spec, reuse, lambda: logistic.fit(training_rows, features, label))
     return rows.withColumn("risk", logistic.probability(model)).drop(*features)
 
 
@@ -78,7 +81,9 @@ def restriction_risk(
     """Score how much each account plays like the ones that moderators have restricted."""
     site = Workspace.open(spark, data_dir, out_dir)
     styles = restriction.playing_styles(site.plays, site.users)
-    return _with_risk(site, RESTRICTION_MODEL, reuse_model, styles, restriction.FEATURES, "restricted")
+    return _with_risk(
+        site, RESTRICTION_MODEL, reuse_model, styles, restriction.FEATURES, "restricted"
+    )
 
 
 def estimate_missing_pp(

@@ -1,6 +1,6 @@
 WITH entitled AS (
     SELECT id FROM users WHERE privileges & 3 = 3
-), judged AS (
+), assessed AS (
     SELECT *, EXISTS (FROM entitled WHERE id = f.userid)
               AND EXISTS (FROM ${all_plays} p WHERE p.rx = f.rx AND p.id = f.scoreid) AS stands
     FROM scores_first f
@@ -14,4 +14,4 @@ SELECT beatmap_md5, rx, mode,
        CASE WHEN stands THEN 'kept' WHEN h.id IS NULL THEN 'deleted' ELSE 'reassigned' END AS action,
        if(stands, j.scoreid, h.id) AS scoreid, if(stands, j.userid, h.userid) AS userid,
        j.userid AS old_userid
-FROM judged j LEFT JOIN heirs h USING (beatmap_md5, rx, mode)
+FROM assessed j LEFT JOIN heirs h USING (beatmap_md5, rx, mode)

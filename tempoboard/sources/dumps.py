@@ -79,5 +79,6 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return (
         rows.agg(F.count("*").alias("loaded_rows"), columns.alias("columns"))
         .select("loaded_rows", F.inline("columns"))
-        .selectExpr("column_name", "loaded_rows", "loaded_rows - filled AS null_values", "control_total")
+        .withColumn("null_values", F.col("loaded_rows") - F.col("filled"))
+        .drop("filled")
     )

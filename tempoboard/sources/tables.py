@@ -46,6 +46,8 @@ class GameTables(ABC):
 
         Ids repeat between the tables, so the key of a play is ``(rx, id)``.
         """
-        tables = side_by_side(self.spark, self.read, schemas.SCORE_TABLES.values())
-        tagged = [rows.withColumn("rx", F.lit(rx)) for rx, rows in zip(schemas.SCORE_TABLES, tables)]
-        return reduce(DataFrame.unionByName, tagged)
+
+        def tagged(rx: int) -> DataFrame:
+            return self.read(schemas.SCORE_TABLES[rx]).withColumn("rx", F.lit(rx))
+
+        return reduce(DataFrame.unionByName, side_by_side(self.spark, tagged, schemas.SCORE_TABLES))

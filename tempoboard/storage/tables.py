@@ -2,17 +2,20 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempoboard.storage import files
 from tempoboard.storage.spec import TableSpec
 
 # A folder below the output folder, or rows that have yet to be written to one.
 Part = str | DataFrame
 
+PARTITION = "part"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,14 +49,24 @@ class Table:
         return Table(self.spec, self.parts, [*self.patches, patch])
 
 
-def write_part(root: str, spec: TableSpec, rows: DataFrame, **options: object) -> str:
+def write_part(root: str, spec: TableSpec, rows: DataFrame) -> str:
     """Write rows to a new folder of the table and return that folder."""
     folder = f"tables/{spec.name}/{uuid.uuid4().hex}"
-    writer = rows.write.options(**options)
-    writer.parquet(f"{root}/{folder}", partitionBy=list(spec.partition_by) or None)
+    rows.write.parquet(f"{root}/{folder}", partitionBy=list(spec.partition_by) or None)
     return folder
 
 
+def write_partitions(root: str, spec: TableSpec, rows: DataFrame, column: str) -> list[str]:
+    """Write rows to one new folder per value of a column and return those folders.
+
+    The column stays in the files, so that folders of different writes can be read as one table.
+    """
+    by_value = replace(spec, partition_by=(PARTITION,))
+    folder = write_part(root, by_value, rows.withColumn(PARTITION, F.col(column)))
+    names = files.names(rows.sparkSession, f"{root}/{folder}/{PARTITION}=*")
+    return [f"{folder}/{name}" for name in names]
+
+
 def _united(spark: SparkSession, root: str, parts: Sequence[Part], ddl: str) -> DataFrame:
     frames = [part for part in parts if isinstance(part, DataFrame)]
     if folders := [f"{root}/{part}" for part in parts if isinstance(part, str)]:

@@ -8,6 +8,7 @@ from tempoboard.functions.times import ceil_to, within_last
 from tempoboard.operators import countries, leaderboards
 from tempoboard.operators.ratings import RATING_KEY, newest_change
 from tempoboard.operators.restrictions import BAN_CHANNEL
+from tempoboard.operators.selections import stacked
 from tempoboard.rules import INACTIVITY_LIMIT, REFRESH_INTERVAL
 from tempoboard.settings import DEFAULT_FEED_END
 from tempoboard.sinks.schemas import COUNTRY_LIST
@@ -131,15 +132,18 @@ def start_country_activity(site: Workspace, as_of: int) -> Workspace:
 
 def update_country_activity(site: Workspace, changes: DataFrame, as_of: int) -> Workspace:
     """Move each changed rating from where it was counted to where it counts now."""
+    newest = changes.groupBy(RATING_KEY).agg(*newest_change("latest_pp_awarded"))
     before = F.struct("change_seq", *COUNTRY_TALLY.key).alias("before")
+    # Narrowing the stored ratings to the batch first lets Spark broadcast it, if it is small.
+    counted = site.read(COUNTED_RATINGS).join(newest, RATING_KEY, "left_semi")
     moved = materialize(
-        _counted(changes.groupBy(RATING_KEY).agg(*newest_change("latest_pp_awarded")), site.users)
-        .join(site.read(COUNTED_RATINGS).select(*RATING_KEY, before), RATING_KEY, "left")
+        _counted(newest, site.users)
+        .join(counted.select(*RATING_KEY, before), RATING_KEY, "left")
         .where(~(F.col("change_seq") <= F.col("before.change_seq")).eqNullSafe(True))
     )
-    arrivals = moved.select(*COUNTRY_TALLY.key, F.lit(1).alias("user_count"))
-    departures = moved.select("before.country", "before.interval_end", F.lit(-1).alias("user_count"))
-    site = _adjust_tally(site, arrivals.unionByName(departures), as_of)
+    arrivals = moved.withColumn("user_count", F.lit(1))
+    departures = moved.select("before.*").withColumn("user_count", F.lit(-1))
+    site = _adjust_tally(site, stacked([arrivals, departures]), as_of)
     return site.upsert(COUNTED_RATINGS, moved)
 
 

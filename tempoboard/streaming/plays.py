@@ -78,7 +78,8 @@ def stream_trending(
 ) -> DataFrame:
     """Keep the week's most played ranked maps current as plays arrive."""
     job = StreamJob(spark, "trending", data_dir, out_dir, delivery)
-    plays = job.plays.where(within_last("time", WEEK, tell_time(as_of))).select("beatmap_md5", "time")
+    this_week = within_last("time", WEEK, tell_time(as_of))
+    plays = job.plays.where(this_week).select("beatmap_md5", "time")
     site = job.run(plays, lambda site, batch: update_trending(site, batch, tell_time(as_of)))
     return site.read(TRENDING_LIST)
 
@@ -127,7 +128,7 @@ def stream_top_plays(
 ) -> DataFrame:
     """Keep each rule variant's record play current, with three rows of state.
 
-    A play is judged when it arrives. Dethroning a holder who is restricted later is left to the
+    A play is assessed when it arrives. Dethroning a holder who is restricted later is left to the
     maintenance cycle.
     """
     job = StreamJob(spark, "top_plays", data_dir, out_dir, delivery)

@@ -2,6 +2,7 @@
 
 import math
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.sources import FolderTables, GameTables
-from tempoboard.storage import versions
+from tempoboard.storage import files
 from tempoboard.storage.scratch import scratch_scope
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import write_part
 from tempoboard.workspace import Workspace
 
 
-def _file_stream(spark: SparkSession, spec: TableSpec, folder: str, files: int) -> DataFrame:
-    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files).parquet(folder)
+def _file_stream(spark: SparkSession, spec: TableSpec, folder: str, per_batch: int) -> DataFrame:
+    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -34,20 +34,21 @@ class Replay:
         spark, rows, folder = source.spark, source.read(spec), source.path_of(spec)
         # A batch is made of whole files, so a table with too few is first cut into portions.
         if len(rows.inputFiles()) < max(self.batches, 2) or not source.is_export(spec):
-            folder = self._portions(rows, spec, f"{work_dir}/portions/{spec.name}")
+            folder = self._portions(rows, f"{work_dir}/portions/{spec.name}")
             rows = spark.read.schema(spec.ddl).parquet(folder)
         files_per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
         return _file_stream(spark, spec, folder, max(1, files_per_batch))
 
-    def _portions(self, rows: DataFrame, spec: TableSpec, root: str) -> str:
+    def _portions(self, rows: DataFrame, root: str) -> str:
         """A copy in several files. It is made once, so that a resumed stream finds the same."""
         spark = rows.sparkSession
-        stored = versions.newest(spark, root)
-        if not stored.tables:
-            per_file = math.ceil(rows.count() / self.batches)
-            copy = {"parts": [write_part(root, spec, rows, maxRecordsPerFile=per_file)]}
-            stored = versions.publish(spark, root, stored, versions.Version(tables={spec.name: copy}))
-        return f"{root}/{stored.tables[spec.name]['parts'][0]}"
+        for attempt in files.names(spark, f"{root}/*"):
+            if files.exists(spark, f"{root}/{attempt}/_SUCCESS"):
+                return f"{root}/{attempt}"
+        folder = f"{root}/{uuid.uuid4().hex}"
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.batches))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return folder
 
 
 @dataclass(frozen=True)

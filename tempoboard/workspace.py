@@ -5,14 +5,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tempoboard.session import side_by_side
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import SOURCE_TABLES
 from tempoboard.storage import files, scratch, versions
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import Part, Table, write_part
+from tempoboard.storage.tables import PARTITION, Part, Table, write_part, write_partitions
 from tempoboard.storage.versions import Version
 
 # A table with this many patches is rewritten, so that reading it stays cheap.
@@ -78,12 +77,9 @@ class Workspace(GameTables):
         self, spec: TableSpec, rows: DataFrame, column: str, values: Iterable[int]
     ) -> "Workspace":
         """In a table that only this method writes, replace the rows with one of these values."""
-        # The column stays in the files too, so that folders of many writes can be read as one.
-        by_value = dataclasses.replace(spec, partition_by=("part",))
-        folder = write_part(self.folder, by_value, spec.conform(rows).withColumn("part", F.col(column)))
-        new = [f"{folder}/{name}" for name in files.names(self.spark, f"{self.folder}/{folder}/*=*")]
-        outdated = tuple(f"/part={value}" for value in values)
+        outdated = tuple(f"/{PARTITION}={value}" for value in values)
         kept = [part for part in self._table(spec).parts if not part.endswith(outdated)]
+        new = write_partitions(self.folder, spec, spec.conform(rows), column)
         return self._with(Table(spec, kept + new))
 
     def progress(self, job: str) -> int | None:

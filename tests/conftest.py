@@ -7,6 +7,13 @@ from tempoboard.session import build_session
 from tests.crowded import crowded_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
+# Tiny jobs gain nothing from full compilation, large memory pages or detailed plan texts.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,10 +23,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            # Tests run many tiny jobs, which gain nothing from full compilation or large pages.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.ui.explainMode": "simple",
+            **_FOR_TINY_JOBS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

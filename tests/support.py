@@ -23,7 +23,12 @@ AUTOPILOT_IDS = 6148914691236517204
 # Makes small tables take the paths of large ones: shuffled joins and split groups.
 AS_IF_LARGE = {MIN_SLICE_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+}
 _JSON_COLUMNS = ("cache_value", "payload")
 
 
@@ -90,7 +95,11 @@ def entry(user_id, country=None, pp=1, mode=0):
 
 
 def counter(table_name, auto_increment, table_schema="game"):
-    return {"table_schema": table_schema, "table_name": table_name, "auto_increment": auto_increment}
+    return {
+        "table_schema": table_schema,
+        "table_name": table_name,
+        "auto_increment": auto_increment,
+    }
 
 
 def write_file(path, spec, rows):

@@ -11,16 +11,20 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 @pytest.fixture(scope="module", params=["samples", "crowded", "empty"])
 def comparisons(request, spark):
-    """The selected jobs' comparisons on one set of tables. They overlap, as each is mostly waiting."""
+    """The selected jobs' comparisons on one set of tables, run a few at a time."""
     found = request.getfixturevalue(request.param)
     folder = str(found / "sf0.01" if request.param == "samples" else found)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    names = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and test.callspec.params["comparisons"] == request.param
+    ]
 
     def compare(name):
         assert_matches_sql(JOBS[name](spark, folder), folder, load_sql(name))
 
-    with settings(spark, AS_IF_LARGE if request.param == "crowded" else {}), ThreadPoolExecutor(4) as pool:
+    with settings(spark, AS_IF_LARGE if request.param == "crowded" else {}):
+        pool = ThreadPoolExecutor(4)
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -27,7 +27,9 @@ def test_options_become_the_jobs_arguments():
 
 @pytest.mark.parametrize("missing", ["--data-dir", "--out-dir", "--as-of"])
 def test_a_missing_required_setting_is_an_error(missing, capsys):
-    given = [f"{option} 1" for option in ("--data-dir", "--out-dir", "--as-of") if option != missing]
+    given = [
+        f"{option} 1" for option in ("--data-dir", "--out-dir", "--as-of") if option != missing
+    ]
     with pytest.raises(SystemExit):
         arguments(f"run_cycle {' '.join(given)}")
     assert f"required: {missing}" in capsys.readouterr().err
@@ -40,7 +42,8 @@ def test_the_environment_fills_in_options(monkeypatch):
 
 
 def test_now_is_read_once_for_a_batch_job_and_left_open_for_a_stream():
-    assert arguments("site_totals --data-dir in --as-of now")["as_of"] == pytest.approx(time.time(), abs=60)
+    actual = arguments("site_totals --data-dir in --as-of now")["as_of"]
+    assert actual == pytest.approx(time.time(), abs=60)
     stream = "stream_trending --data-dir in --out-dir out --as-of now"
     following = arguments(f"{stream} --every-seconds 30")
     assert (following["as_of"], following["delivery"]) == (None, Follow(30))
@@ -48,7 +51,8 @@ def test_now_is_read_once_for_a_batch_job_and_left_open_for_a_stream():
 
 
 def test_functions_are_given_by_their_import_path():
-    line = "run_live_cycle --data-dir in --out-dir out --as-of 1 --connect time:time --post-notice json:loads"
+    functions = "--connect time:time --post-notice json:loads"
+    line = f"run_live_cycle --data-dir in --out-dir out --as-of 1 {functions}"
     assert (arguments(line)["connect"], arguments(line)["post_notice"]) == (time.time, json.loads)
 
 

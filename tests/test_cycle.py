@@ -40,7 +40,8 @@ def test_a_newly_restricted_user_is_left_only_in_the_country_list(unbroken):
     _, site = unbroken
     published = {(name, member): value for _, name, member, value in rows_of(cycle.published(site))}
     assert published["country_list", "DE"] == "2"
-    assert [key for key in published if key[0].startswith("0:")] == [("0:country:de", "2"), ("0:global:", "2")]
+    actual = [key for key in published if key[0].startswith("0:")]
+    assert actual == [("0:country:de", "2"), ("0:global:", "2")]
     cached = ["top:scores:id", "high_pp:0", "first_places:0", "registered_users"]
     assert [published[key, ""] for key in cached] == ["2", "2", "", "1"]
 
@@ -68,7 +69,9 @@ def test_a_cycle_stopped_after_any_step_publishes_nothing_and_restarts_whole(
 def test_a_failing_step_stops_the_later_ones(spark, tables):
     finished = []
     with pytest.raises(MissingCounterError):
-        cycle.maintain(Workspace.open(spark, tables(table_sequences=[])), T, after_step=finished.append)
+        cycle.maintain(
+            Workspace.open(spark, tables(table_sequences=[])), T, after_step=finished.append
+        )
     assert finished == ["refresh_leaderboards", "rebuild_country_list", "keep_up_supporters"]
 
 

@@ -54,8 +54,13 @@ def store(tmp_path):
 def test_writing_back_applies_the_rules_and_a_second_run_writes_no_row(spark, crowded, live):
     source = live(crowded, USERS)
     accounts.database_write_back(spark, source.database.url)
-    assert_matches_sql(source.users, crowded, f"SELECT * EXCLUDE (due) FROM ({load_sql('maintained_users')})")
-    assert LiveTable(source, USERS).update(RULED_COLUMNS, lambda rows: apply_account_rules(rows, T)) == 0
+    assert_matches_sql(
+        source.users, crowded, f"SELECT * EXCLUDE (due) FROM ({load_sql('maintained_users')})"
+    )
+    actual = LiveTable(source, USERS).update(
+        RULED_COLUMNS, lambda rows: apply_account_rules(rows, T)
+    )
+    assert actual == 0
 
 
 def test_a_row_that_the_game_has_changed_meanwhile_is_left_alone(tables, live):
@@ -93,7 +98,9 @@ def test_commands_travel_in_batches_of_at_most_a_thousand_users(spark, store):
         "string(id % 2) AS board_key", "id div 2 AS user_id", "'upsert' AS op", "id AS pp"
     )
     key_value.send_board_commands(key_value.command_batches(commands), store.connect)
-    batches = [{user for *_, members in pipeline for user in members} for pipeline in store.pipelines()]
+    batches = [
+        {user for *_, members in pipeline for user in members} for pipeline in store.pipelines()
+    ]
     assert max(map(len, batches)) == 1000 and sum(map(len, batches)) == 9000
     assert sum(map(len, store.content().values())) == 18_000
 
@@ -115,13 +122,17 @@ def test_a_broken_off_delivery_is_made_good_even_if_the_boards_change_back(
     assert store.content() == {"leaderboard:std": {"1": 15}}
 
     site = Workspace.open(spark, folder, out_dir)
-    site = delivery.deliver_boards(site.replace(BOARDS, site.source.boards).publish(), store.connect)
+    site = delivery.deliver_boards(
+        site.replace(BOARDS, site.source.boards).publish(), store.connect
+    )
     assert store.content() == {"leaderboard:std": {"1": 10}}
     delivery.deliver_boards(site, store.connect)
     assert len(store.pipelines()) == 2
 
 
-def test_live_cycles_keep_database_store_and_moderators_in_step(spark, tables, live, store, out_dir):
+def test_live_cycles_keep_database_store_and_moderators_in_step(
+    spark, tables, live, store, out_dir
+):
     folder = tables(
         users=[user(1, frozen=T + 1), user(2, privileges=7), user(3, frozen=T)],
         user_stats=[rating(1), rating(2, 200)],

@@ -21,10 +21,18 @@ def overflowing(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("overflowing"),
         users=map(user, range(count)),
-        user_stats=[rating(id, 500 if id % 3 == 0 else random.randint(1, 9999)) for id in range(count)],
+        user_stats=[
+            rating(id, 500 if id % 3 == 0 else random.randint(1, 9999)) for id in range(count)
+        ],
         beatmaps=map(beatmap, range(count)),
         scores=[
-            play(id, id, id if id % 2 else int(random.paretovariate(1)), pp=random.random(), time=T - id * 2)
+            play(
+                id,
+                id,
+                id if id % 2 else int(random.paretovariate(1)),
+                pp=random.random(),
+                time=T - id * 2,
+            )
             for id in range(count)
         ],
     )
@@ -40,11 +48,12 @@ def test_active_players(spark, folder):
     exact = query_rows(
         folder,
         f"""
-        WITH p AS (SELECT mode, userid, time // 86400 AS n FROM {PLAYS} WHERE time > 0 AND userid IS NOT NULL)
+        WITH p AS (SELECT *, time // 86400 AS n FROM {PLAYS} WHERE time > 0 AND userid IS NOT NULL)
         SELECT d.mode, DATE '1970-01-01' + d.n::INT, count(*) FILTER (p.n = d.n),
                count(DISTINCT userid) FILTER (p.n = d.n),
                count(DISTINCT userid) FILTER (p.n > d.n - 7), count(DISTINCT userid)
-        FROM (SELECT DISTINCT mode, n FROM p) d JOIN p ON p.mode = d.mode AND p.n BETWEEN d.n - 59 AND d.n
+        FROM (SELECT DISTINCT mode, n FROM p) d
+        JOIN p ON p.mode = d.mode AND p.n BETWEEN d.n - 59 AND d.n
         GROUP BY d.mode, d.n
         """,
     )
@@ -96,7 +105,8 @@ def test_trending(spark, folder):
         query_rows(
             folder,
             f"""
-            SELECT beatmap_id, count(*) FROM ({load_sql("all_plays")}) JOIN beatmaps USING (beatmap_md5)
+            SELECT beatmap_id, count(*)
+            FROM ({load_sql("all_plays")}) JOIN beatmaps USING (beatmap_md5)
             WHERE time > {T - WEEK} AND ranked IN (2, 3) GROUP BY ALL
             """,
         )

@@ -31,7 +31,9 @@ def test_counters_stay_exact_beyond_the_precision_of_a_double(spark, empty):
     assert values_of(homepage.submitted_score_counts(spark, empty), "submitted") == [100] * 3
 
 
-@pytest.mark.parametrize("autopilot", [counter("scores_ap", None), counter("scores_ap", 5, "staging")])
+@pytest.mark.parametrize(
+    "autopilot", [counter("scores_ap", None), counter("scores_ap", 5, "staging")]
+)
 def test_a_missing_counter_is_an_error(spark, tables, autopilot):
     folder = tables(table_sequences=[counter("scores", 1), counter("scores_relax", 1), autopilot])
     with pytest.raises(MissingCounterError, match="for scores_ap$"):
@@ -46,7 +48,11 @@ def test_records_need_a_ranked_map_and_a_player_vetted_for_the_variant(spark, ta
         scores_relax=[play(1, 3, on=2), play(2, 3, play_mode=1), play(3, 3, pp=None)],
         scores_ap=[play(1, 1, pp=900.0), play(2, 2, pp=701.5)],
     )
-    expected = [("scores", 1, "player1", 700), ("scores_ap", 2, None, 702), ("scores_relax", 0, "", 0)]
+    expected = [
+        ("scores", 1, "player1", 700),
+        ("scores_ap", 2, None, 702),
+        ("scores_relax", 0, "", 0),
+    ]
     assert rows_of(homepage.top_plays(spark, folder)) == expected
 
 
@@ -56,10 +62,15 @@ def test_a_first_place_finds_its_play_in_the_table_of_its_variant(spark, tables)
         beatmaps=[beatmap(1, ranked=0), beatmap(2)],
         scores=[play(7, pp=10.0)],
         scores_relax=[play(7, userid=2, on=2, pp=20.0, completed=0, time=None)],
-        scores_first=[first_place(7, rx=1, mode=2), first_place(7, rx=1, mode=3), first_place(7, userid=2)],
+        scores_first=[
+            first_place(7, rx=1, mode=2),
+            first_place(7, rx=1, mode=3),
+            first_place(7, userid=2),
+        ],
     )
     feed = homepage.recent_first_places(spark, folder)
-    assert rows_of(feed, "mode", "userid", "beatmap_id", "pp", "score_time") == [(6, 1, 1, 20.0, None)]
+    actual = rows_of(feed, "mode", "userid", "beatmap_id", "pp", "score_time")
+    assert actual == [(6, 1, 1, 20.0, None)]
 
 
 @pytest.mark.parametrize("job", [homepage.recent_first_places, homepage.top_plays])
@@ -119,7 +130,10 @@ def test_cached_feeds_keep_nulls_and_long_ids_and_leave_other_keys_alone(spark,
         beatmaps=[beatmap(1)],
         scores_ap=[play(AUTOPILOT_IDS + 1, pp=500.5, time=T)],
     )
-    options = {"out_dir": out_dir, "publishing": Publishing(counter_prefix="game:", site_prefix="web:")}
+    options = {
+        "out_dir": out_dir,
+        "publishing": Publishing(counter_prefix="game:", site_prefix="web:"),
+    }
     homepage.submitted_score_counts(spark, folder, **options)
     homepage.top_plays(spark, folder, **options)
     homepage.homepage_cache(spark, folder, **options)

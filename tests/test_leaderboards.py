@@ -24,7 +24,8 @@ def test_eligibility_needs_a_public_user_and_an_award_under_sixty_days_old(spark
     )
     result = leaderboards.leaderboard_eligibility(spark, folder)
     assert rows_of(result.where("eligible"), "user_id", "mode") == [(1, 1), (1, 2)]
-    assert rows_of(result.where("NOT eligible"), "user_id", "mode") == [(1, 0), (1, 3), (2, 0), (3, 0)]
+    actual = rows_of(result.where("NOT eligible"), "user_id", "mode")
+    assert actual == [(1, 0), (1, 3), (2, 0), (3, 0)]
 
 
 def test_ties_are_broken_by_the_id_as_text(spark, tables):
@@ -46,7 +47,12 @@ def test_every_country_but_the_unknown_one_has_a_board(spark, tables):
 
 def test_refreshing_leaves_stale_entries_and_sweeping_removes_them(spark, tables, out_dir):
     folder = tables(
-        users=[user(1), user(2, country="JP"), user(3, privileges=0, country="XX"), user(4, country="XX")],
+        users=[
+            user(1),
+            user(2, country="JP"),
+            user(3, privileges=0, country="XX"),
+            user(4, country="XX"),
+        ],
         user_stats=[rating(1, 0), rating(2), rating(3), rating(4)],
         boards=[entry(1), entry(2, "de"), entry(3), entry(3, "xx"), entry(4, "xx"), entry(5)],
     )
@@ -69,22 +75,37 @@ def test_commands_go_to_prefixed_keys_and_deltas_skip_what_is_stored(spark, tabl
         boards=[entry(1, pp=100, mode=5), entry(2, mode=8)],
     )
     publishing, handed_over = Publishing(board_prefix="game:"), []
-    effective = [("game:autoboard:std", 2, "delete", None), ("game:relaxboard:taiko:", 1, "upsert", 100)]
-    idle = [("game:autoboard:std:xx", 2, "delete", None), ("game:relaxboard:taiko", 1, "upsert", 100)]
-    commands = leaderboards.leaderboard_changes(spark, folder, publishing=publishing, sink=handed_over.append)
+    effective = [
+        ("game:autoboard:std", 2, "delete", None),
+        ("game:relaxboard:taiko:", 1, "upsert", 100),
+    ]
+    idle = [
+        ("game:autoboard:std:xx", 2, "delete", None),
+        ("game:relaxboard:taiko", 1, "upsert", 100),
+    ]
+    commands = leaderboards.leaderboard_changes(
+        spark, folder, publishing=publishing, sink=handed_over.append
+    )
     assert rows_of(commands) == sorted(effective + idle)
     assert rows_of(handed_over[0].selectExpr("inline(commands)")) == rows_of(commands)
-    assert rows_of(leaderboards.leaderboard_deltas(spark, folder, publishing=publishing)) == effective
+    actual = rows_of(leaderboards.leaderboard_deltas(spark, folder, publishing=publishing))
+    assert actual == effective
 
 
 def test_the_country_list_counts_a_user_once_per_mode_and_can_become_empty(spark, tables, out_dir):
     folder = tables(
-        users=[user(1, country="de"), user(2, country="é"), user(3, country="USA"), user(4, country="xx")],
+        users=[
+            user(1, country="de"),
+            user(2, country="é"),
+            user(3, country="USA"),
+            user(4, country="xx"),
+        ],
         user_stats=[rating(1, 0), rating(1, mode=1), rating(1, mode=7), *map(rating, (2, 3, 4))],
     )
     listed = leaderboards.country_activity(spark, folder, out_dir=out_dir)
     assert rows_of(listed) == [("DE", 3, 1), ("É", 1, 2)]
-    assert leaderboards.country_activity(spark, folder, out_dir=out_dir, as_of=T + SIXTY_DAYS).isEmpty()
+    later = leaderboards.country_activity(spark, folder, out_dir=out_dir, as_of=T + SIXTY_DAYS)
+    assert later.isEmpty()
 
 
 def test_an_older_change_never_overwrites_a_newer_one_across_merges(spark, tables, out_dir):
@@ -98,7 +119,9 @@ def test_an_older_change_never_overwrites_a_newer_one_across_merges(spark, table
 
 def test_rerunning_one_day_of_rank_history_replaces_only_that_day(spark, tables, out_dir):
     snapshot = {"users": [user(1), user(2)], "user_stats": [rating(1, 200), rating(2, 100)]}
-    leaderboards.daily_rank_history(spark, tables(**snapshot), out_dir=out_dir, last_day=T + 2 * DAY)
+    leaderboards.daily_rank_history(
+        spark, tables(**snapshot), out_dir=out_dir, last_day=T + 2 * DAY
+    )
     corrected = tables(**snapshot, user_stats_changes=[change(1, 2, 300)])
     history = leaderboards.daily_rank_history(
         spark, corrected, out_dir=out_dir, first_day=T + DAY, last_day=T + DAY

@@ -49,9 +49,9 @@ def test_no_plays_give_no_rows(spark, empty, job):
 
 
 def test_prestige_equals_pagerank_in_plain_python(spark, crowded, as_if_large):
+    leads = load_sql("map_lead_history")
     edges = query_rows(
-        crowded,
-        f"SELECT previous_userid, userid FROM ({load_sql('map_lead_history')}) WHERE previous_userid <> userid",
+        crowded, f"SELECT previous_userid, userid FROM ({leads}) WHERE previous_userid <> userid"
     )
     lost, taken = (Counter(ends) for ends in zip(*edges))
     prestige = dict.fromkeys(lost + taken, 1 / len(lost + taken))
@@ -63,7 +63,9 @@ def test_prestige_equals_pagerank_in_plain_python(spark, crowded, as_if_large):
             following[taker] += 0.85 * prestige[loser] / lost[loser]
         prestige = following
 
-    actual = scores_by_key(maps.takeover_prestige(spark, crowded), "userid", "leads_taken", "leads_lost")
+    actual = scores_by_key(
+        maps.takeover_prestige(spark, crowded), "userid", "leads_taken", "leads_lost"
+    )
     expected = {(player, taken[player], lost[player]): value for player, value in prestige.items()}
     assert actual == pytest.approx(expected, rel=1e-11)
 
@@ -72,7 +74,8 @@ def test_skill_and_difficulty_equal_backfitting_in_plain_python(spark, crowded,
     rows = query_rows(
         crowded,
         f"""
-        SELECT mode, userid, beatmap_id, accuracy FROM {MODE_PLAYS} JOIN beatmaps USING (beatmap_md5)
+        SELECT mode, userid, beatmap_id, accuracy
+        FROM {MODE_PLAYS} JOIN beatmaps USING (beatmap_md5)
         WHERE completed = 3 AND userid IS NOT NULL AND accuracy IS NOT NULL
         """,
     )
@@ -86,7 +89,8 @@ def test_skill_and_difficulty_equal_backfitting_in_plain_python(spark, crowded,
             expected[mode, kind, id, size] = value
 
     result = predictions.skill_and_difficulty(spark, crowded)
-    assert scores_by_key(result, "mode", "kind", "entity_id", "plays") == pytest.approx(expected, rel=1e-11)
+    actual = scores_by_key(result, "mode", "kind", "entity_id", "plays")
+    assert actual == pytest.approx(expected, rel=1e-11)
 
 
 def test_inactivity_is_predicted_for_held_out_players(spark, large):
@@ -104,7 +108,9 @@ def test_estimated_pp_beats_the_modes_mean_on_held_out_plays(spark, large):
     assert (test.pp - test.estimated_pp).abs().mean() <= 0.7 * (test.pp - baseline).abs().mean()
 
 
-def test_inactivity_rows_and_labels_follow_the_plays_and_no_later_play_leaks(spark, crowded, tables):
+def test_inactivity_rows_and_labels_follow_the_plays_and_no_later_play_leaks(
+    spark, crowded, tables
+):
     cutoff = T - 60 * DAY
     result = predictions.predict_inactivity(spark, crowded)
     assert rows_of(result.drop("risk")) == query_rows(
@@ -112,14 +118,17 @@ def test_inactivity_rows_and_labels_follow_the_plays_and_no_later_play_leaks(spa
         f"""
         SELECT userid, cutoff, if(cutoff = {T}, 'live', if(userid % 5 = 0, 'test', 'train')),
                if(cutoff = {T}, NULL, max(time) <= cutoff)
-        FROM (SELECT *, unnest([{cutoff}, {T}]) AS cutoff FROM {PLAYS} WHERE userid IS NOT NULL AND time <= {T})
+        FROM (SELECT *, unnest([{cutoff}, {T}]) AS cutoff FROM {PLAYS})
+        WHERE userid IS NOT NULL AND time <= {T}
         GROUP BY userid, cutoff HAVING bool_or(time > cutoff - {60 * DAY} AND time <= cutoff)
         """,
     )
     altered = crowded_tables()
     altered["scores"] += [play(-id, userid=id, time=cutoff + 1) for id in range(5, 95, 5)]
     again = predictions.predict_inactivity(spark, tables(**altered))
-    risks, risks_again = (scores_by_key(r.where(r.cutoff == cutoff), "userid") for r in (result, again))
+    risks, risks_again = (
+        scores_by_key(r.where(r.cutoff == cutoff), "userid") for r in (result, again)
+    )
     assert risks == pytest.approx(risks_again) and all(0 <= risk <= 1 for risk in risks.values())
 
 
@@ -142,9 +151,13 @@ def test_a_held_out_users_label_changes_no_restriction_risk(spark, crowded, tabl
     )
 
 
-def test_held_out_pp_changes_no_estimate_and_the_stored_model_is_reusable(spark, crowded, tables, out_dir):
+def test_held_out_pp_changes_no_estimate_and_the_stored_model_is_reusable(
+    spark, crowded, tables, out_dir
+):
     def estimates(folder, **options):
-        return scores_by_key(predictions.estimate_missing_pp(spark, folder, **options), "mode", "id")
+        return scores_by_key(
+            predictions.estimate_missing_pp(spark, folder, **options), "mode", "id"
+        )
 
     def with_pp_changed(every):
         altered = crowded_tables()
@@ -155,10 +168,12 @@ def test_held_out_pp_changes_no_estimate_and_the_stored_model_is_reusable(spark,
     with pytest.raises(MissingTableError):
         estimates(crowded, out_dir=out_dir, reuse_model=True)
     first = estimates(crowded, out_dir=out_dir)
-    assert sorted(first) == query_rows(crowded, f"SELECT mode, id FROM {MODE_PLAYS} WHERE completed = 3")
+    actual = sorted(first)
+    assert actual == query_rows(crowded, f"SELECT mode, id FROM {MODE_PLAYS} WHERE completed = 3")
     assert all(0 <= value < math.inf for value in first.values())
     assert estimates(with_pp_changed(every=5)) == pytest.approx(first)
-    assert estimates(with_pp_changed(every=1), out_dir=out_dir, reuse_model=True) == pytest.approx(first)
+    actual = estimates(with_pp_changed(every=1), out_dir=out_dir, reuse_model=True)
+    assert actual == pytest.approx(first)
 
 
 def test_planted_inflated_plays_are_flagged_and_honest_ones_are_not(spark, tables):
@@ -166,10 +181,16 @@ def test_planted_inflated_plays_are_flagged_and_honest_ones_are_not(spark, table
 
     def scored(id, userid, factor=1.0, **fields):
         map_id = random.randint(1, 20)
-        return play(id, userid, map_id, pp=map_id * 30 * factor * random.uniform(0.9, 1.1), **fields)
+        return play(
+            id, userid, map_id, pp=map_id * 30 * factor * random.uniform(0.9, 1.1), **fields
+        )
 
     honest = [scored(id, id % 100) for id in range(100, 4000)]
-    planted = [scored(1, 7, 4), scored(2, 8, accuracy=140.0), *[scored(id, 500, 3) for id in range(10, 50)]]
+    planted = [
+        scored(1, 7, 4),
+        scored(2, 8, accuracy=140.0),
+        *[scored(id, 500, 3) for id in range(10, 50)],
+    ]
     flagged = predictions.suspicious_plays(spark, tables(scores=honest + planted))
     expected = [(1, "one_off"), (2, "impossible"), *[(id, "habitual") for id in range(10, 50)]]
     assert rows_of(flagged, "id", "reason") == expected
@@ -184,7 +205,8 @@ def test_segments_are_tight_and_players_sit_nearest_to_their_own(spark, samples,
     assert list(centres.index) == list(range(6))
     distances = ((scaled.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == players.segment).mean() >= 0.95
-    assert distances[np.arange(len(players)), players.segment].sum() <= 0.5 * (scaled**2).to_numpy().sum()
+    actual = distances[np.arange(len(players)), players.segment].sum()
+    assert actual <= 0.5 * (scaled**2).to_numpy().sum()
 
 
 def test_segment_traits_cope_with_nulls(spark, crowded):
@@ -226,13 +248,13 @@ def test_recommendations_are_played_more_often_than_the_most_popular_maps(spark,
     before, after = histories(large)
     audiences = Counter(map_id for played in before.values() for map_id in played)
     popular = sorted(audiences, key=lambda map_id: (-audiences[map_id], map_id))
-    lists, judged = recommended(spark, large), before.keys() & after.keys()
+    lists, assessed = recommended(spark, large), before.keys() & after.keys()
 
     def popular_unplayed(played):
         return set([map_id for map_id in popular[: len(played) + 10] if map_id not in played][:10])
 
-    hits = sum(bool(lists[userid] & after[userid]) for userid in judged)
-    assert hits > sum(bool(popular_unplayed(before[userid]) & after[userid]) for userid in judged)
+    hits = sum(bool(lists[userid] & after[userid]) for userid in assessed)
+    assert hits > sum(bool(popular_unplayed(before[userid]) & after[userid]) for userid in assessed)
 
 
 def test_everyone_gets_ten_unplayed_maps_or_all_there_are(spark, crowded, as_if_large):

@@ -95,7 +95,7 @@ def test_search_copes_with_as_many_cuts_as_a_large_cluster_makes(spark):
 
 def test_rows_kept_by_key_join_like_a_plain_join_and_spread_the_hot_key(spark, rows, many_tasks):
     values = spark.range(50).selectExpr("id AS team", "id * 10 AS bonus")
-    with kept_by_key(rows, ROWS, ["team"]) as joined_with:
+    with kept_by_key(rows, ["team"]) as joined_with:
         joined = joined_with(values)
         assert rows_of(joined) == rows_of(rows.join(values, "team", "left"))
         assert largest_task(joined) < ROWS / 5

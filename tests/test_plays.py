@@ -24,13 +24,19 @@ from tests.support import (
 
 
 def test_a_pause_of_exactly_half_an_hour_does_not_end_a_session(spark, tables):
-    folder = tables(scores=[play(1, time=1000), play(2, time=4601)], scores_ap=[play(1, on=2, time=2800)])
-    sessions = rows_of(activity.play_sessions(spark, folder), "started_at", "ended_at", "plays", "maps")
+    folder = tables(
+        scores=[play(1, time=1000), play(2, time=4601)], scores_ap=[play(1, on=2, time=2800)]
+    )
+    sessions = rows_of(
+        activity.play_sessions(spark, folder), "started_at", "ended_at", "plays", "maps"
+    )
     assert sessions == [(1000, 2800, 2, 2), (4601, 4601, 1, 1)]
 
 
 def test_a_tie_never_takes_the_lead(spark, tables):
-    plays = [play(id, userid=id, time=id, pp=pp) for id, pp in enumerate([5.0, 5.0, 4.0, 6.0], start=1)]
+    plays = [
+        play(id, userid=id, time=id, pp=pp) for id, pp in enumerate([5.0, 5.0, 4.0, 6.0], start=1)
+    ]
     leads = maps.map_lead_history(spark, tables(scores=plays, beatmaps=[beatmap(1)]))
     assert rows_of(leads, "userid", "held_until", "previous_userid") == [(1, 4, None), (4, None, 1)]
 
@@ -38,7 +44,9 @@ def test_a_tie_never_takes_the_lead(spark, tables):
 def test_the_weeks_around_a_log_entry_include_their_end_but_not_their_start(spark, tables):
     times = [T - WEEK, T - WEEK + 1, T, T + 1, T + WEEK, T + WEEK + 1]
     plays = [play(id, time=time, pp=90.0 - id) for id, time in enumerate(times)]
-    around = moderation.plays_around_log_entries(spark, tables(scores=plays, rap_logs=[log_entry(1)]))
+    around = moderation.plays_around_log_entries(
+        spark, tables(scores=plays, rap_logs=[log_entry(1)])
+    )
     assert rows_of(around) == [(1, 2, 2, 89.0, 0, 2, T)]
 
 
@@ -49,7 +57,9 @@ def test_components_are_found_along_long_chains_and_around_hubs(spark, as_if_lar
     assert values_of(labels.groupBy("component").count(), "count") == [2, 300, 1000]
 
 
-def test_no_similar_pair_is_lost_when_a_few_players_play_almost_everything(spark, tables, as_if_large):
+def test_no_similar_pair_is_lost_when_a_few_players_play_almost_everything(
+    spark, tables, as_if_large
+):
     random, audiences = Random(2), {}
     for map_id in range(700):
         circle = range(map_id // 7 * 15, map_id // 7 * 15 + 30)
@@ -80,7 +90,9 @@ def test_purging_spares_counting_recent_and_undecidable_plays(spark, tables, out
         play(3, completed=None, time=0),
         play(4, completed=0, time=None),
     ]
-    folder = tables(scores=[*kept, play(5, completed=2, time=T - DAY - 1)], scores_first=[first_place(5)])
+    folder = tables(
+        scores=[*kept, play(5, completed=2, time=T - DAY - 1)], scores_first=[first_place(5)]
+    )
     for purged in (1, 0):
         report = housekeeping.purge_incomplete_scores(spark, folder, out_dir=out_dir)
         assert rows_of(report)[0] == ("scores", purged, 4, 10, purged)
@@ -91,15 +103,24 @@ def test_purging_spares_counting_recent_and_undecidable_plays(spark, tables, out
 def test_cleaned_tables_hold_no_more_repeats(spark, tables, out_dir):
     # Plays 4 and 5 get the same fingerprint, because a hash skips nulls.
     lookalikes = [play(4, play_mode=None, completed=3), play(5, play_mode=3, completed=None)]
-    folder = tables(scores=[*[play(id, pp=None) for id in (3, 1, 2)], *lookalikes], scores_ap=[play(9, pp=None)])
+    folder = tables(
+        scores=[*[play(id, pp=None) for id in (3, 1, 2)], *lookalikes], scores_ap=[play(9, pp=None)]
+    )
     repeats = housekeeping.repeated_submissions(spark, folder, out_dir=out_dir)
     assert rows_of(repeats) == [(0, 2, 1, 3), (0, 3, 1, 3)]
     assert values_of(Workspace.open(spark, folder, out_dir).plays, "id") == [1, 4, 5, 9]
     assert housekeeping.repeated_submissions(spark, folder, out_dir=out_dir).isEmpty()
 
 
-def test_the_archive_keeps_whole_plays_by_mode_and_month_and_a_rerun_doubles_nothing(spark, tables, out_dir):
-    plays = [play(1, time=T + DAY - 1), play(2, time=T + DAY), play(3, play_mode=1), play(4, userid=2)]
+def test_the_archive_keeps_whole_plays_by_mode_and_month_and_a_rerun_doubles_nothing(
+    spark, tables, out_dir
+):
+    plays = [
+        play(1, time=T + DAY - 1),
+        play(2, time=T + DAY),
+        play(3, play_mode=1),
+        play(4, userid=2),
+    ]
     folder = tables(users=[user(1)], beatmaps=[beatmap(1)], scores_relax=plays)
     for _ in range(2):
         housekeeping.build_play_archive(spark, folder, out_dir=out_dir)

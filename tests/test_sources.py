@@ -16,7 +16,10 @@ from tests.support import log_entry, query_rows, rows_of
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [("1L AS user_id", "badge should be int but is missing"), ("1 AS user_id, 1 AS badge", "but is int")],
+    [
+        ("1L AS user_id", "badge should be int but is missing"),
+        ("1 AS user_id, 1 AS badge", "but is int"),
+    ],
 )
 def test_a_missing_or_mistyped_column_is_an_error(spark, tmp_path, columns, complaint):
     spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / "user_badges.parquet"))
@@ -25,7 +28,9 @@ def test_a_missing_or_mistyped_column_is_an_error(spark, tmp_path, columns, comp
 
 
 def test_undeclared_columns_are_left_out(spark, tmp_path):
-    spark.sql("SELECT 7 AS badge, 0 AS id, 1L AS user_id").write.parquet(str(tmp_path / "user_badges.parquet"))
+    spark.sql(
+        "SELECT 7 AS badge, 0 AS id, 1L AS user_id"
+    ).write.parquet(str(tmp_path / "user_badges.parquet"))
     assert rows_of(open_tables(spark, tmp_path).user_badges) == [(1, 7)]
 
 
@@ -37,13 +42,16 @@ def test_loaded_dumps_equal_their_tables_and_unreadable_records_are_set_aside(
         dumps.write_dump(source.read(spec), dumps.dump_path(tmp_path, spec))
     # Corrupted on purpose for this test: text, an overflow, too few and too many fields.
     corrupt = ["1,2,3", "1,99999999999", "5", "one,36"]
-    Path(dumps.dump_path(tmp_path, USER_BADGES), "more.csv").write_text("\n".join(["user_id,badge", *corrupt]))
+    Path(
+        dumps.dump_path(tmp_path, USER_BADGES), "more.csv"
+    ).write_text("\n".join(["user_id,badge", *corrupt]))
 
     totals = housekeeping.load_source_dumps(spark, str(tmp_path), out_dir=out_dir)
     loaded = Workspace.open(spark, out_dir, out_dir)
     for spec in DATABASE_TABLES:
         assert rows_of(loaded.read(spec)) == rows_of(source.read(spec)), spec.name
-    assert rows_of(loaded.read(housekeeping.REJECTED_RECORDS)) == [("user_badges", line) for line in corrupt]
+    actual = rows_of(loaded.read(housekeeping.REJECTED_RECORDS))
+    assert actual == [("user_badges", line) for line in corrupt]
 
     figures = {row[:2]: row[2:] for row in rows_of(totals)}
     for table, column, rejected, control in [
@@ -59,11 +67,14 @@ def test_loaded_dumps_equal_their_tables_and_unreadable_records_are_set_aside(
 def test_any_text_survives_a_dump(spark, tables, tmp_path):
     # Made-up texts that CSV dialects tend to damage.
     texts = [None, "", "null", '"', '""', '"a"', "\\", '\\"', " a ", " ", "\t", "a,b", "#", "\\N"]
-    texts += ["\n", "\r", "a\r\nb", "a\n\nb\n", "﻿a", "é🎵", "x" * 50_000]
-    folder = tables(rap_logs=[log_entry(id, text=text, through=text) for id, text in enumerate(texts)])
+    texts += ["\n", "\r", "a\r\nb", "a\n\nb\n", "\ufeffa", "é🎵", "x" * 50_000]
+    folder = tables(
+        rap_logs=[log_entry(id, text=text, through=text) for id, text in enumerate(texts)]
+    )
     log = open_tables(spark, folder).rap_logs
     dumps.write_dump(log, dumps.dump_path(tmp_path, RAP_LOGS))
-    assert rows_of(dumps.read_dump(spark, tmp_path, RAP_LOGS)) == [(*row, None) for row in rows_of(log)]
+    actual = rows_of(dumps.read_dump(spark, tmp_path, RAP_LOGS))
+    assert actual == [(*row, None) for row in rows_of(log)]
 
 
 def test_a_missing_dump_is_an_error(spark, tmp_path):

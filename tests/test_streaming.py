@@ -50,7 +50,9 @@ class Feed:
         for name, rows in tables.items():
             self.set(self._specs[name], rows, next(self._numbers))
         clock = {} if as_of is None else {"as_of": as_of}
-        return self._job(self._spark, self.data_dir, out_dir=self.out_dir, delivery=Follow(), **clock)
+        return self._job(
+            self._spark, self.data_dir, out_dir=self.out_dir, delivery=Follow(), **clock
+        )
 
     def stored(self, spec):
         return Workspace.open(self._spark, self.data_dir, self.out_dir).read(spec)
@@ -61,7 +63,9 @@ def feed_for(spark, tmp_path):
     return lambda job: Feed(spark, tmp_path, job)
 
 
-@pytest.mark.parametrize("name", ["stream_trending", "stream_submission_counts", "stream_first_places"])
+@pytest.mark.parametrize(
+    "name", ["stream_trending", "stream_submission_counts", "stream_first_places"]
+)
 def test_a_stop_just_before_or_after_publishing_loses_and_doubles_nothing(
     spark, crowded, out_dir, monkeypatch, name
 ):

@@ -68,7 +68,9 @@ def test_upserts_apply_in_order_and_are_folded_in_when_they_pile_up(reopen, pair
         ([(4, 4), (9, 0)], [(2, 3), (3, 1), (4, 4)]),
     ]
     for changes, expected in steps:
-        site = site.upsert(LEFT, pairs(*changes).withColumn("deleted", F.col("value") == 0)).publish()
+        site = site.upsert(
+            LEFT, pairs(*changes).withColumn("deleted", F.col("value") == 0)
+        ).publish()
         assert rows_of(reopen().read(LEFT)) == expected
     assert len({Path(file).parent for file in site.read(LEFT).inputFiles()}) == 1
 
