@@ -23,6 +23,9 @@ MIN_CONFIDENCE = 0.005
 POPULARITY_WEIGHT = 0.2
 POPULARITY_MEMORY = WEEK
 
+# Weights are added up as decimals, so that close scores keep their order from run to run.
+_WEIGHT = "decimal(8,7)"
+
 
 def recommend_beatmaps(
     plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int, length: int = LIST_LENGTH
@@ -31,16 +34,15 @@ def recommend_beatmaps(
     history = _history(plays, users, beatmaps, until)
     popularity = _popularity(history)
     liked = history.join(_links(history), "beatmap_id").select(
-        "userid",
-        F.col("linked_id").alias("beatmap_id"),
-        (F.col("confidence") / F.col("group_size")).alias("affinity"),
+        "userid", F.col("linked_id").alias("beatmap_id"), "confidence", "maps_played"
     )
     played = history.select("userid", "beatmap_id", F.lit(True).alias("played"))
+    affinity = F.zeroifnull(F.sum("confidence").cast("double") / F.max("maps_played"))
     score = (1 - POPULARITY_WEIGHT) * F.col("affinity") + POPULARITY_WEIGHT * F.col("popularity")
     candidates = (
         stacked([liked, _popular_unplayed(history, popularity, length), played])
         .groupBy("userid", "beatmap_id")
-        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("played").alias("played"))
+        .agg(affinity.alias("affinity"), F.count("played").alias("played"))
         .where(F.col("played") == 0)
         .join(popularity, "beatmap_id")
         .select("userid", "beatmap_id", score.alias("score"))
@@ -59,16 +61,17 @@ def _history(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int
         .join(public_players(users), "userid", "left_semi")
     )
     sequences = OrderedGroups.of(encounters, ["userid"], ["first_time", "beatmap_id"])
-    return materialize(sequences.running(rank=rank(), group_size=group_size()).rows)
+    return materialize(sequences.running(rank=rank(), maps_played=group_size()).rows)
 
 
 def _popularity(history: DataFrame) -> DataFrame:
     """Each map's share of recent interest, and its ``place`` among all maps by that share."""
     newest = history.agg(F.max("last_time")).scalar()
+    freshness = F.exp((F.col("last_time") - newest) / POPULARITY_MEMORY)
     weights = (
-        history.withColumn("weight", F.exp((F.col("last_time") - newest) / POPULARITY_MEMORY))
+        history.withColumn("weight", freshness.cast(_WEIGHT))
         .groupBy("beatmap_id")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").cast("double").alias("weight"))
     )
     ranked = with_rank(weights, [], [-F.col("weight"), "beatmap_id"])
     share = F.col("weight") / ranked.agg(F.sum("weight")).scalar()
@@ -80,7 +83,7 @@ def _popularity(history: DataFrame) -> DataFrame:
 def _links(history: DataFrame) -> DataFrame:
     """The chance, in ``confidence``, that a map close to ``beatmap_id`` is ``linked_id``."""
     before = F.least(F.col("rank") - 1, F.lit(CONTEXT))
-    after = F.least(F.col("group_size") - F.col("rank"), F.lit(CONTEXT))
+    after = F.least(F.col("maps_played") - F.col("rank"), F.lit(CONTEXT))
     contexts = history.groupBy("beatmap_id").agg(F.sum(before + after).alias("contexts"))
     earlier_ranks = F.sequence(F.col("rank") - before, F.col("rank") - 1)
     followers = history.where(before > 0).select(
@@ -101,7 +104,7 @@ def _links(history: DataFrame) -> DataFrame:
         .join(as_lookup(contexts), "beatmap_id")
         .withColumn("confidence", F.col("support") / F.col("contexts"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .select("beatmap_id", "linked_id", "confidence")
+        .select("beatmap_id", "linked_id", F.col("confidence").cast(_WEIGHT))
     )
 
 
@@ -113,7 +116,7 @@ def _popular_unplayed(history: DataFrame, popularity: DataFrame, length: int) ->
     """
     played_places = (
         history.join(popularity, "beatmap_id")
-        .where(F.col("place") < F.col("group_size") + length)
+        .where(F.col("place") < F.col("maps_played") + length)
         .select("userid", "place")
     )
     top = history.where(F.col("rank") == 1).select("userid", F.lit(0).alias("place"))

@@ -1,7 +1,7 @@
 """How much is played, by whom and when.
 
-Plays are reduced to calendar units first, so a window over one user holds one row per day or
-half hour however much they play, and an unpartitioned one holds one row per day.
+Plays are reduced to calendar units first, so a window over one user holds one row per day
+however much they play.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,9 @@ from tempoboard.functions.accounts import is_public
 from tempoboard.functions.countries import country_code
 from tempoboard.functions.plays import has_time, is_counting
 from tempoboard.functions.times import floor_to, utc_date, utc_month
+from tempoboard.operators.ordering import OrderedGroups, group_total, next_row, total_before
 from tempoboard.operators.selections import players, public_players, stacked, with_mode
+from tempoboard.operators.skew import hot_keys
 from tempoboard.rules import HALF_HOUR
 
 # Periods over which active players are counted: column name and length in days.
@@ -67,33 +69,30 @@ def daily_site_activity(plays: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy(F.col("day").alias("since"))
         .agg(*[F.sum(F.when(F.col("measure") == m, F.col("amount"))).alias(m) for m in measures])
     )
-
-    so_far, ever = Window.orderBy("since"), Window.partitionBy()
-    play_day = F.when(F.col("plays").isNotNull(), F.col("since"))
-    eve_of_next_change = F.date_sub(F.lead("since").over(so_far), 1)
-    levels = eventful_days.withColumns(
-        {
-            **{name: F.sum(name).over(so_far) for name in ACTIVE_PERIODS},
-            "registered_users": F.sum("new_registrations").over(so_far),
-            "first_play": F.min(play_day).over(ever),
-            "until": F.least(eve_of_next_change, F.max(play_day).over(ever)),
-        }
+    levels = OrderedGroups.of(eventful_days.fillna(0), [], ["since"]).running(
+        next=next_row("since"),
+        all_plays=group_total(F.col("plays")),
+        **{f"earlier_{name}": total_before(F.col(name)) for name in measures},
     )
 
+    def so_far(name: str) -> Column:
+        return F.col(f"earlier_{name}") + F.col(name)
+
     def on_the_day(name: str) -> Column:
-        return F.when(F.col("day") == F.col("since"), F.col(name)).alias(name)
+        return F.when(F.col("day") == F.col("since"), F.col(name)).otherwise(0).alias(name)
 
+    from_first_to_last_play = (so_far("plays") > 0) & (F.col("earlier_plays") < F.col("all_plays"))
+    until = F.when(so_far("plays") < F.col("all_plays"), F.date_sub("next.since", 1))
     return (
-        levels.where(F.col("since").between(F.col("first_play"), F.col("until")))
-        .withColumn("day", F.explode(F.sequence("since", "until")))
+        levels.rows.where(from_first_to_last_play)
+        .withColumn("day", F.explode(F.sequence("since", F.coalesce(until, "since"))))
         .select(
             "day",
             on_the_day("plays"),
-            *ACTIVE_PERIODS,
+            *[so_far(name).alias(name) for name in ACTIVE_PERIODS],
             on_the_day("new_registrations"),
-            "registered_users",
+            so_far("new_registrations").alias("registered_users"),
         )
-        .fillna(0)
     )
 
 
@@ -172,30 +171,36 @@ def registration_retention(users: DataFrame, plays: DataFrame) -> DataFrame:
 def play_sessions(plays: DataFrame, max_pause: int = HALF_HOUR) -> DataFrame:
     """Each player's sittings: runs of plays with no pause longer than ``max_pause`` seconds.
 
-    Time is cut into slots as long as the pause. Plays in one slot always share a session, so
-    sessions are found among the slots, and the plays themselves are only aggregated.
+    An ordinary player's plays go through one window. For a player with too many for that, time
+    is cut into slots as long as the pause. Plays in one slot always share a session, so the
+    window runs over the slots, and the plays themselves are only aggregated.
     """
-    timed = plays.where(F.col("userid").isNotNull() & has_time()).withColumn(
-        "slot", floor_to(F.col("time"), max_pause)
-    )
-    span = [F.min("time").alias("started_at"), F.max("time").alias("ended_at")]
-    by_slot = Window.partitionBy("userid").orderBy("slot")
-    pause = F.col("started_at") - F.lag("ended_at").over(by_slot)
-    continuing_slots = (
-        timed.groupBy("userid", "slot")
-        .agg(*span)
-        .withColumn("opening", F.when(pause <= max_pause, None).otherwise(F.col("slot")))
-        .select("userid", "slot", F.max("opening").over(by_slot).alias("opening_slot"))
-        .where(F.col("opening_slot") != F.col("slot"))
-    )
-    return (
-        timed.join(continuing_slots, ["userid", "slot"], "left")
-        .groupBy("userid", F.coalesce("opening_slot", "slot").alias("session"))
-        .agg(
-            *span,
+
+    def with_session(rows: DataFrame, start: str, end: str) -> DataFrame:
+        in_order = Window.partitionBy("userid").orderBy(start)
+        pause = F.col(start) - F.lag(end).over(in_order)
+        opening = F.when(pause.isNull() | (pause > max_pause), F.col(start))
+        last_opening = F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return rows.withColumn("opening", opening).withColumn("started_at", last_opening)
+
+    def summarized(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("userid", "started_at").agg(
+            F.max("time").alias("ended_at"),
             F.count("*").alias("plays"),
             F.count_distinct("beatmap_md5").alias("maps"),
             F.max(F.when(is_counting(), F.col("pp"))).alias("best_pp"),
         )
-        .drop("session")
+
+    timed = plays.where(F.col("userid").isNotNull() & has_time())
+    busiest = hot_keys(timed, ["userid"])
+    if busiest is None:
+        return summarized(with_session(timed, "time", "time"))
+
+    ordinary = timed.join(F.broadcast(busiest), "userid", "left_anti")
+    crowded = timed.join(F.broadcast(busiest), "userid", "left_semi")
+    slotted = crowded.withColumn("slot", floor_to(F.col("time"), max_pause))
+    slots = slotted.groupBy("userid", "slot").agg(
+        F.min("time").alias("first"), F.max("time").alias("last")
     )
+    placed = slotted.join(with_session(slots, "first", "last"), ["userid", "slot"])
+    return summarized(with_session(ordinary, "time", "time")).unionByName(summarized(placed))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tempoboard.functions.accounts import is_public
 from tempoboard.functions.countries import country_code
 from tempoboard.operators.leaderboards import has_country_board, is_active
-from tempoboard.operators.ordering import percentile, with_cumulative_counts
+from tempoboard.operators.ordering import numbered_list, percentile, with_cumulative_counts
 from tempoboard.operators.selections import players
 from tempoboard.rules import UNKNOWN_COUNTRY
 
@@ -25,14 +25,9 @@ def country_activity(users: DataFrame, user_stats: DataFrame, as_of: int) -> Dat
 
 
 def country_list(counts: DataFrame) -> DataFrame:
-    """Add up ``user_count`` per country code and number the countries, busiest first."""
-    # Two-byte codes keep this unpartitioned window small.
-    busiest_first = Window.orderBy(F.desc("user_count"), F.desc("country"))
-    return (
-        counts.groupBy("country")
-        .agg(F.sum("user_count").alias("user_count"))
-        .withColumn("position", F.row_number().over(busiest_first))
-    )
+    """Add up ``user_count`` per two-byte country code and number the countries, busiest first."""
+    totals = counts.groupBy("country").agg(F.sum("user_count").alias("user_count"))
+    return numbered_list(totals, ["user_count", "country"], descending=True)
 
 
 def country_standings(ratings: DataFrame) -> DataFrame:

@@ -36,9 +36,21 @@ def top_per_group(
 
 
 def top_overall(rows: DataFrame, order: Order, length: int = LIST_LENGTH) -> DataFrame:
-    """The first rows of the whole table, numbered from 1 in ``position``."""
-    first = rows.orderBy(*order).limit(length)
-    return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    """The first rows of the whole table in ascending order, numbered from 1 in ``position``."""
+    return numbered_list(rows.orderBy(*order).limit(length), order)
+
+
+def numbered_list(few_rows: DataFrame, order: Order, descending: bool = False) -> DataFrame:
+    """Number from 1, in ``position``, a table that has a fixed small bound on its size."""
+    item = F.struct(_sort_key(order), F.struct("*").alias("row"))
+    in_order = F.sort_array(F.collect_list(item), asc=not descending)["row"]
+    listed = few_rows.agg(in_order.alias("rows")).select(F.posexplode("rows"))
+    return listed.select("col.*", (F.col("pos") + 1).alias("position"))
+
+
+def _sort_key(order: Order) -> Column:
+    parts = [F.col(part) if isinstance(part, str) else part for part in order]
+    return F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts)])
 
 
 def with_search(
@@ -205,13 +217,8 @@ class OrderedGroups:
     def _has_cuts(self) -> bool:
         return _SLICE in self._rows.columns
 
-    @property
-    def _sort_key(self) -> Column:
-        parts = [F.col(part) if isinstance(part, str) else part for part in self._order]
-        return F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts)])
-
     def _cut(self, size: int) -> "OrderedGroups":
-        rows, key, spacing = self._rows, self._sort_key, min(_SAMPLES_PER_SLICE, size)
+        rows, key, spacing = self._rows, _sort_key(self._order), min(_SAMPLES_PER_SLICE, size)
         evenly_spaced = F.filter(
             F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % spacing == 0
         )
@@ -241,10 +248,11 @@ class OrderedGroups:
 
     def _carry(self, values: dict[str, Running]) -> DataFrame:
         """For each slice of a cut group, what it takes over from the other slices."""
+        key = _sort_key(self._order)
         summaries = (
             self._rows.where(_IS_CUT)
             .groupBy(*self._by, _SLICE)
-            .agg(*[value.summary(self._sort_key).alias(name) for name, value in values.items()])
+            .agg(*[value.summary(key).alias(name) for name, value in values.items()])
         )
         slices = _Windows(Window.partitionBy(self._by), [_SLICE])
         carried = [value.across(F.col(name), slices).alias(name) for name, value in values.items()]

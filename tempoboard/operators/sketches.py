@@ -123,5 +123,5 @@ def approx_trending(sketches: DataFrame) -> DataFrame:
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("maps"), tracked)
     estimates = week.select(F.inline(frequent).alias("beatmap_id", "play_estimate"), "total_plays")
-    top = top_overall(estimates, [F.desc("play_estimate"), "beatmap_id"])
+    top = top_overall(estimates, [-F.col("play_estimate"), "beatmap_id"])
     return top.select("position", *estimates.columns)

@@ -1,4 +1,4 @@
-"""Sizing for hot keys: how many rows of one key a task may get, and joins that keep to that."""
+"""Hot keys: how many rows of one key a task may get, which keys have more, and salting them."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,26 +25,35 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(smallest, total_rows // (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys that have more than one slice of rows, with their ``slices``; None if none has."""
+    row_count = rows.count()
+    size = slice_rows(rows.sparkSession, row_count)
+    if row_count <= size:
+        return None
+    slices = F.ceil(F.count("*") / size).alias("slices")
+    hot = rows.groupBy(*key).agg(slices).where(F.col("slices") > 1)
+    found = hot.toArrow()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+
+
 @contextmanager
 def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition rows once, and give a function that left-joins one row per key to them.
 
     This is for loops that join the same large table in every pass: only the other side is
     shuffled. A hot key is salted, and its partner row is repeated for each salt. The rows are
-    cached, so they should come from files, from which a lost partition is rebuilt.
+    cached, so they should be materialized: a lost partition is then rebuilt from those files.
     """
-    spark, key, row_count = rows.sparkSession, list(key), rows.count()
-    size = slice_rows(spark, row_count)
-    hot_keys = _hot_keys(rows, key, size) if row_count > size else None
-    join_key = [*key, "_salt"] if hot_keys else key
-    useful_partitions = max(row_count // size, spark.sparkContext.defaultParallelism)
-    partitions = min(shuffle_partitions(spark), useful_partitions)
-    salts = F.coalesce("_salts", F.lit(1))
+    key, hot = list(key), hot_keys(rows, key)
+    join_key = key if hot is None else [*key, "_salt"]
+    partitions = _useful_partitions(rows)
+    salts = F.coalesce("slices", F.lit(1))
 
     def spread(side: DataFrame, salt: Column) -> DataFrame:
-        if hot_keys:
-            side = side.join(F.broadcast(hot_keys), key, "left").withColumn("_salt", salt)
-        return side.drop("_salts").repartition(partitions, *join_key)
+        if hot is not None:
+            side = side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("slices")
+        return side.repartition(partitions, *join_key)
 
     def join(values: DataFrame) -> DataFrame:
         for_each_salt = spread(values, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -60,8 +69,8 @@ def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataF
         kept.unpersist()
 
 
-def _hot_keys(rows: DataFrame, key: list[str], size: int) -> DataFrame | None:
-    slices = F.ceil(F.count("*") / size).alias("_salts")
-    hot = rows.groupBy(key).agg(slices).where(F.col("_salts") > 1)
-    found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+def _useful_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions, or fewer for a table that would leave them idle."""
+    spark, row_count = rows.sparkSession, rows.count()
+    slices = row_count // slice_rows(spark, row_count)
+    return min(shuffle_partitions(spark), max(slices, spark.sparkContext.defaultParallelism))

@@ -13,7 +13,7 @@ from tempoboard.storage.scratch import materialize
 
 
 def _most_played_first() -> list[Column]:
-    return [F.desc("play_count"), F.asc("beatmap_id")]
+    return [-F.col("play_count"), F.col("beatmap_id")]
 
 
 def _counted(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -40,8 +40,11 @@ def trending_backfill(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> Data
     past = plays.where(has_time() & (F.col("time") <= last_midnight))
     daily = _counted(past, "beatmap_md5", ceil_to(F.col("time"), DAY).alias("day_end"))
     last_list = F.least(F.col("day_end") + (WEEK - DAY), F.lit(last_midnight))
-    in_lists = daily.join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5").withColumn(
-        "as_of", F.explode(F.sequence("day_end", last_list, F.lit(DAY)))
+    in_lists = (
+        daily.join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
+        # With each map's days in one task, their seven copies are summed without a shuffle.
+        .repartition("beatmap_id")
+        .withColumn("as_of", F.explode(F.sequence("day_end", last_list, F.lit(DAY))))
     )
     weekly = _counted(in_lists, "as_of", "beatmap_id")
     lists = top_per_group(weekly, ["as_of"], _most_played_first())
@@ -60,13 +63,10 @@ def trending_by_country(
         .withColumn("on_map", F.sum("play_count").over(Window.partitionBy("beatmap_id")))
         .drop("beatmap_md5")
     )
-    # One row per two-byte code: small enough for one window and for a broadcast.
-    totals = (
-        counts.groupBy("country")
-        .agg(F.sum("play_count").alias("in_country"))
-        .withColumn("overall", F.sum("in_country").over(Window.partitionBy()))
-    )
-    lift = (F.col("play_count") / F.col("in_country")) / (F.col("on_map") / F.col("overall"))
+    # One row per two-byte code, so always small enough for a broadcast.
+    totals = counts.groupBy("country").agg(F.sum("play_count").alias("in_country"))
+    overall = counts.agg(F.sum("play_count")).scalar()
+    lift = (F.col("play_count") / F.col("in_country")) / (F.col("on_map") / overall)
     return (
         top_per_group(counts, ["country"], _most_played_first())
         .join(F.broadcast(totals), "country")

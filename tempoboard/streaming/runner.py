@@ -36,7 +36,7 @@ class Replay:
         if len(rows.inputFiles()) < max(self.batches, 2) or not source.is_export(spec):
             folder = self._portions(rows, f"{work_dir}/portions/{spec.name}")
             rows = spark.read.schema(spec.ddl).parquet(folder)
-        files_per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
+        files_per_batch = round(len(rows.inputFiles()) / self.batches)
         return _file_stream(spark, spec, folder, max(1, files_per_batch))
 
     def _portions(self, rows: DataFrame, root: str) -> str:

@@ -14,8 +14,9 @@ from tempoboard.storage.spec import TableSpec
 from tempoboard.storage.tables import PARTITION, Part, Table, write_part, write_partitions
 from tempoboard.storage.versions import Version
 
-# A table with this many patches is rewritten, so that reading it stays cheap.
+# A table is rewritten once it has this many upserts or appends, so that reading it stays cheap.
 MAX_PATCHES = 16
+MAX_PARTS = 1000
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,10 @@ class Workspace(GameTables):
         return self._with(Table(spec, [spec.conform(rows)]))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
-        """Add rows without rewriting the stored ones."""
+        """Add rows, in a folder of their own beside the stored ones."""
         table = self._table(spec)
-        parts = [self.read(spec)] if table.patches else table.parts
+        needs_folding = table.patches or len(table.parts) >= MAX_PARTS
+        parts = [self.read(spec)] if needs_folding else table.parts
         return self._with(Table(spec, [*parts, spec.conform(rows)]))
 
     def upsert(self, spec: TableSpec, changes: DataFrame) -> "Workspace":

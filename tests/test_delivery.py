@@ -39,8 +39,10 @@ def live(spark, database):
     def copy(folder, *specs):
         for spec in specs:
             writer = open_tables(spark, folder).read(spec).write
-            types = spec.ddl.replace("string", "varchar(200)")
-            writer.option("createTableColumnTypes", types).jdbc(database.url, spec.name)
+            if spec == TABLE_SEQUENCES:
+                # A real catalog has comparable names, not the large objects that Spark would make.
+                writer.option("createTableColumnTypes", spec.ddl.replace("string", "varchar(64)"))
+            writer.jdbc(database.url, spec.name)
         return DatabaseTables(database, catalog=TABLE_SEQUENCES.name)
 
     return copy

@@ -15,6 +15,11 @@ from tests.crowded import crowded_tables
 from tests.support import DAY, WEEK, T, play, query_rows, rows_of
 
 PLAYS, MODE_PLAYS = (f"({load_sql(name)})" for name in ("all_plays", "plays_with_mode"))
+RANKED_PUBLIC_PLAYS = f"""(
+    SELECT userid, beatmap_id, time
+    FROM {PLAYS} JOIN beatmaps USING (beatmap_md5) JOIN users ON users.id = userid
+    WHERE ranked IN (2, 3) AND privileges & 1 = 1 AND time IS NOT NULL
+)"""
 LEARNING_JOBS = [
     predictions.predict_inactivity,
     predictions.restriction_risk,
@@ -225,23 +230,20 @@ def test_segment_traits_cope_with_nulls(spark, crowded):
 def histories(folder):
     """Each public player's ranked maps before and after the start of the last week."""
     before, after = defaultdict(set), defaultdict(set)
-    sql = f"""
-        SELECT DISTINCT userid, beatmap_id, time <= {T - WEEK}
-        FROM {PLAYS} JOIN beatmaps USING (beatmap_md5) JOIN users ON users.id = userid
-        WHERE ranked IN (2, 3) AND privileges & 1 = 1 AND time IS NOT NULL
-    """
+    sql = f"SELECT DISTINCT userid, beatmap_id, time <= {T - WEEK} FROM {RANKED_PUBLIC_PLAYS}"
     for userid, map_id, is_history in query_rows(folder, sql):
         (before if is_history else after)[userid].add(map_id)
     return before, after
 
 
 def recommended(spark, folder):
+    """Each player's recommended maps with their scores, best first."""
     lists = defaultdict(list)
     for userid, position, map_id, score in rows_of(predictions.recommend_beatmaps(spark, folder)):
         lists[userid].append((-score, map_id))
         assert position == len(lists[userid]) and math.isfinite(score)
     assert all(scored == sorted(scored) for scored in lists.values())
-    return {userid: {map_id for _, map_id in scored} for userid, scored in lists.items()}
+    return {userid: {id: -minus for minus, id in scored} for userid, scored in lists.items()}
 
 
 def test_recommendations_are_played_more_often_than_the_most_popular_maps(spark, large):
@@ -253,14 +255,38 @@ def test_recommendations_are_played_more_often_than_the_most_popular_maps(spark,
     def popular_unplayed(played):
         return set([map_id for map_id in popular[: len(played) + 10] if map_id not in played][:10])
 
-    hits = sum(bool(lists[userid] & after[userid]) for userid in assessed)
+    hits = sum(bool(lists[userid].keys() & after[userid]) for userid in assessed)
     assert hits > sum(bool(popular_unplayed(before[userid]) & after[userid]) for userid in assessed)
 
 
-def test_everyone_gets_ten_unplayed_maps_or_all_there_are(spark, crowded, as_if_large):
-    before, _ = histories(crowded)
-    known, lists = set().union(*before.values()), recommended(spark, crowded)
-    assert lists.keys() <= before.keys()
-    for userid, played in before.items():
-        offered = lists.get(userid, set())
-        assert offered <= known - played and len(offered) == min(10, len(known - played))
+def test_recommendations_equal_scoring_every_unplayed_map(spark, crowded, as_if_large):
+    encounters = query_rows(
+        crowded,
+        f"""
+        SELECT userid, min(time), beatmap_id, max(time) FROM {RANKED_PUBLIC_PLAYS}
+        WHERE time <= {T - WEEK} GROUP BY userid, beatmap_id
+        """,
+    )
+    sequences, weights, close = defaultdict(list), Counter(), defaultdict(Counter)
+    newest = max(last_time for *_, last_time in encounters)
+    for userid, _, map_id, last_time in encounters:
+        for earlier in sequences[userid][-5:]:
+            close[earlier][map_id] += 1
+            close[map_id][earlier] += 1
+        sequences[userid].append(map_id)
+        weights[map_id] += math.exp((last_time - newest) / WEEK)
+
+    def score(played, map_id):
+        links = [
+            close[own][map_id] / close[own].total() for own in played if close[own][map_id] > 1
+        ]
+        affinity = sum(link for link in links if link >= 0.005) / len(played)
+        return 0.8 * affinity + 0.2 * weights[map_id] / weights.total()
+
+    lists = recommended(spark, crowded)
+    assert lists.keys() <= sequences.keys()
+    for userid, played in sequences.items():
+        unplayed = {map_id: score(played, map_id) for map_id in weights if map_id not in played}
+        best = pytest.approx(sorted(unplayed.values(), reverse=True)[:10], abs=1e-6)
+        offered = lists.get(userid, {})
+        assert list(offered.values()) == best and [unplayed[map_id] for map_id in offered] == best

@@ -32,7 +32,8 @@ def test_trending_reads_two_columns_of_one_week_and_counts_before_joining(plan_o
         (scan,) = scans_of(plan, table)
         assert f"GreaterThan(time,{T - WEEK})" in scan
         assert scan.endswith("struct<beatmap_md5:string,time:bigint>")
-    assert plan.index("TakeOrderedAndProject") < plan.index("Join") < plan.index("HashAggregate")
+    counting = plan.index("HashAggregate(keys=[beatmap_md5")
+    assert plan.index("TakeOrderedAndProject") < plan.index("Join") < counting
 
 
 def test_the_high_pp_feed_filters_in_the_scan_and_cuts_down_before_its_last_shuffle(plan_of):
@@ -54,6 +55,12 @@ def test_a_large_board_is_never_sent_to_one_task(plan_of, name):
     assert "SinglePartition" not in plan
 
 
+def test_sessions_broadcast_only_the_busiest_players_and_shuffle_their_plays_by_slot(plan_of):
+    plan = plan_of("play_sessions")
+    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) == {"LocalTableScan"}
+    assert re.search(r"hashpartitioning\(userid#\w+, slot", plan) and "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -61,7 +68,6 @@ def test_a_large_board_is_never_sent_to_one_task(plan_of, name):
         "beatmap_play_stats",
         "trending_backfill",
         "activity_rollup",
-        "play_sessions",
         "whitelist_review_queue",
         "orphan_audit",
     ],

@@ -59,6 +59,14 @@ def test_appending_leaves_the_stored_files_alone(reopen, pairs):
     assert set(first.read(LEFT).inputFiles()) < set(second.read(LEFT).inputFiles())
 
 
+def test_appends_are_folded_in_when_they_pile_up(reopen, pairs, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_PARTS", 2)
+    for id in range(3):
+        site = reopen().append(LEFT, pairs((id, 1))).publish()
+    assert values_of(site.read(LEFT), "id") == [0, 1, 2]
+    assert len({Path(file).parent for file in site.read(LEFT).inputFiles()}) == 2
+
+
 def test_upserts_apply_in_order_and_are_folded_in_when_they_pile_up(reopen, pairs, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_PATCHES", 3)
     site = reopen().replace(LEFT, pairs((1, 1), (2, 1), (3, 1))).publish()
