@@ -7,13 +7,14 @@ have been struck from each, they still share k - h. So the busiest members of an
 take part in finding candidates, no qualifying pair is lost, and few pairs need checking in full.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.times import whole_steps
-from tempoboard.operators.ordering import OrderedGroups, group_size, rank
+from tempoboard.operators.ordering import OrderedGroups, group_size, group_total, rank
 from tempoboard.operators.selections import as_lookup
 from tempoboard.storage.scratch import materialize
 
@@ -52,18 +53,27 @@ def similar_beatmaps(
 
 
 def _audiences(plays: DataFrame, beatmaps: DataFrame, min_audience: int) -> DataFrame:
-    """Each map's players with the audience's ``size`` and their ``rank`` in it, busiest first."""
+    """One row per map and player.
+
+    ``maps`` is the number of the player's maps and ``rank`` their place in the audience, busiest
+    first. ``size`` counts the audience, and ``everywhere`` those in it who play so many maps
+    that pairing them would give more rows than this whole table has.
+    """
     played = materialize(
-        plays.select("beatmap_md5", "userid")
-        .dropna()
-        .distinct()
+        plays.where(F.col("userid").isNotNull())
         .join(beatmaps, "beatmap_md5")
         .select("beatmap_id", "userid")
+        .distinct()
     )
     breadth = as_lookup(played.groupBy("userid").agg(F.count("*").alias("maps")))
+    is_everywhere = F.col("maps") > math.isqrt(played.count())
     audiences = OrderedGroups.of(played.join(breadth, "userid"), ["beatmap_id"], ["maps", "userid"])
-    members = audiences.running(rank=rank(descending=True), size=group_size()).rows
-    return materialize(members.where(F.col("size") >= min_audience))
+    members = audiences.running(
+        rank=rank(descending=True),
+        size=group_size(),
+        everywhere=group_total(is_everywhere.cast("int")),
+    )
+    return materialize(members.rows.where(F.col("size") >= min_audience))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
@@ -84,11 +94,15 @@ def _needed(both_sizes: Column, min_similarity: Fraction) -> Column:
 def _candidates(
     a: DataFrame, b: DataFrame, min_similarity: Fraction, min_audience: int
 ) -> DataFrame:
-    """Pairs, smaller audience first, that get half the needed overlap from quieter players."""
+    """Pairs, smaller audience first, that would qualify if they shared all struck players.
+
+    Half the needed overlap is struck, so that the other half rules out chance meetings. Players
+    who are everywhere are struck beyond that, unless they alone could make a pair qualify.
+    """
 
-    def struck(both_sizes: Column) -> Column:
+    def struck(both_sizes: Column, *everywhere: str) -> Column:
         needed = _needed(both_sizes, min_similarity)
-        return F.least(_share_of(needed, Fraction(1, 2)), needed - 1)
+        return F.least(F.greatest(_share_of(needed, Fraction(1, 2)), *everywhere), needed - 1)
 
     a_size, b_size = F.col("a_size"), F.col("b_size")
     both_sizes = a_size + b_size
@@ -97,17 +111,18 @@ def _candidates(
         (a_size == b_size) & (F.col("a_beatmap_id") < F.col("b_beatmap_id"))
     )
     # Before the join, each side loses the players that it would lose against any partner.
-    quiet_a = a.where(F.col("a_rank") > struck(a_size * 2))
-    quiet_b = b.where(F.col("b_rank") > struck(b_size + smallest_partner))
+    quiet_a = a.where(F.col("a_rank") > struck(a_size * 2, "a_everywhere"))
+    quiet_b = b.where(F.col("b_rank") > struck(b_size + smallest_partner, "b_everywhere"))
     one_salt = F.pmod(F.xxhash64("a_beatmap_id"), whole_steps(F.col("a_maps"), _MAPS_PER_SALT) + 1)
     every_salt = F.explode(F.sequence(F.lit(0), whole_steps(F.col("b_maps"), _MAPS_PER_SALT)))
     return (
         quiet_a.withColumn("salt", one_salt)
         .join(quiet_b.withColumn("salt", every_salt), ["userid", "salt"])
         .where(a_is_smaller & (a_size >= smallest_partner))
-        .where(F.least("a_rank", "b_rank") > struck(both_sizes))
+        .withColumn("struck", struck(both_sizes, "a_everywhere", "b_everywhere"))
+        .where(F.least("a_rank", "b_rank") > F.col("struck"))
         .groupBy(_PAIR)
-        .agg(F.count("*").alias("quiet_shared"))
-        .where(F.col("quiet_shared") + struck(both_sizes) >= _needed(both_sizes, min_similarity))
+        .agg((F.count("*") + F.max("struck")).alias("shared_at_most"))
+        .where(F.col("shared_at_most") >= _needed(both_sizes, min_similarity))
         .select(_PAIR)
     )

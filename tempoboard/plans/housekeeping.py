@@ -9,7 +9,7 @@ from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sources import Source, dumps, open_tables
 from tempoboard.sources.schemas import DATABASE_TABLES, SCORE_TABLES
-from tempoboard.storage.scratch import materialize
+from tempoboard.storage.scratch import materialize, scratch_scope
 from tempoboard.storage.spec import TableSpec
 from tempoboard.workspace import Workspace
 
@@ -26,6 +26,18 @@ PLAY_ARCHIVE = TableSpec(
 )
 
 
+def _with_dumps(site: Workspace, dump_dir: str) -> Workspace:
+    def parse(spec: TableSpec) -> DataFrame:
+        return materialize(dumps.read_dump(site.spark, dump_dir, spec))
+
+    fits, rejected = F.col(dumps.RAW_RECORD).isNull(), []
+    for spec, records in zip(DATABASE_TABLES, side_by_side(site.spark, parse, DATABASE_TABLES)):
+        site = site.replace(spec, records.where(fits))
+        table_name = F.lit(spec.name).alias("table_name")
+        rejected.append(records.where(~fits).select(table_name, dumps.RAW_RECORD))
+    return site.replace(REJECTED_RECORDS, stacked(rejected))
+
+
 def load_source_dumps(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -34,21 +46,8 @@ def load_source_dumps(
     Records that do not fit their table go to ``rejected_records``. The output folder can then
     be given to any other job as its source.
     """
-    site = Workspace.open(spark, data_dir, out_dir)
-
-    def parse(spec: TableSpec) -> DataFrame:
-        return materialize(dumps.read_dump(spark, data_dir, spec))
-
-    parsed = dict(zip(DATABASE_TABLES, side_by_side(spark, parse, DATABASE_TABLES)))
-    fits = F.col(dumps.RAW_RECORD).isNull()
-    rejected = stacked(
-        rows.where(~fits).select(F.lit(spec.name).alias("table_name"), dumps.RAW_RECORD)
-        for spec, rows in parsed.items()
-    )
-    for spec, rows in parsed.items():
-        site = site.replace(spec, rows.where(fits))
-    site = site.replace(REJECTED_RECORDS, rejected).publish()
-
+    with scratch_scope(spark):
+        site = _with_dumps(Workspace.open(spark, data_dir, out_dir), data_dir).publish()
     rejections = site.read(REJECTED_RECORDS).groupBy("table_name").count()
     figures = stacked(
         dumps.control_totals(site.read(spec)).withColumn("table_name", F.lit(spec.name))

@@ -105,15 +105,16 @@ def stream_ban_evictions(
 def _counted(stats: DataFrame, users: DataFrame) -> DataFrame:
     located = countries.located_players(users.where(is_public()), key="user_id")
     interval_end = ceil_to(F.col("latest_pp_awarded"), REFRESH_INTERVAL).alias("interval_end")
-    placed = stats.join(located, "user_id", "left")
+    placed = stats.join(located, "user_id")
     return placed.select(*RATING_KEY, "change_seq", "country", interval_end)
 
 
 def _adjust_tally(site: Workspace, adjustments: DataFrame, as_of: int) -> Workspace:
+    """Add signed counts to the tally, drop its expired half hours, and rebuild the list."""
     tally = (
         site.read(COUNTRY_TALLY)
         .unionByName(adjustments.select(COUNTRY_TALLY.columns))
-        .where(F.col("country").isNotNull() & within_last("interval_end", INACTIVITY_LIMIT, as_of))
+        .where(within_last("interval_end", INACTIVITY_LIMIT, as_of))
         .groupBy(*COUNTRY_TALLY.key)
         .agg(F.sum("user_count").alias("user_count"))
         .where(F.col("user_count") > 0)
@@ -136,10 +137,12 @@ def update_country_activity(site: Workspace, changes: DataFrame, as_of: int) ->
     before = F.struct("change_seq", *COUNTRY_TALLY.key).alias("before")
     # Narrowing the stored ratings to the batch first lets Spark broadcast it, if it is small.
     counted = site.read(COUNTED_RATINGS).join(newest, RATING_KEY, "left_semi")
+    last_seen = F.col("before.change_seq")
+    is_news = last_seen.isNull() | (F.col("change_seq") > last_seen)
     moved = materialize(
         _counted(newest, site.users)
         .join(counted.select(*RATING_KEY, before), RATING_KEY, "left")
-        .where(~(F.col("change_seq") <= F.col("before.change_seq")).eqNullSafe(True))
+        .where(is_news)
     )
     arrivals = moved.withColumn("user_count", F.lit(1))
     departures = moved.select("before.*").withColumn("user_count", F.lit(-1))
@@ -155,7 +158,10 @@ def stream_country_activity(
     as_of: int | None = DEFAULT_FEED_END,
     delivery: Delivery = REPLAY,
 ) -> DataFrame:
-    """Keep the country list current from rating changes, without recounting all ratings."""
+    """Keep the country list current from rating changes, without recounting all ratings.
+
+    Restrictions and moves produce no change, so they are left to the maintenance cycle.
+    """
     job = StreamJob(spark, "country_activity", data_dir, out_dir, delivery)
     if not (site := job.workspace()).holds(COUNTED_RATINGS):
         start_country_activity(site, tell_time(as_of)).publish()

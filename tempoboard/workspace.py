@@ -125,7 +125,8 @@ class Workspace(GameTables):
     def unused_folders(self) -> list[str]:
         """Folders that the published tables no longer need, or never did.
 
-        The library removes none of them: only the deployment knows when its last reader is done.
+        The library removes none of them: a reader may still be using one, or a running job may
+        be about to publish it.
         """
         used = {
             tuple(folder.split("/")[1:3])

@@ -5,6 +5,7 @@ from itertools import pairwise
 from random import Random
 
 from tempoboard.operators.linking import connected_components
+from tempoboard.operators.similarity import similar_beatmaps
 from tempoboard.plans import activity, housekeeping, maps, moderation
 from tempoboard.sql import load_sql
 from tempoboard.workspace import Workspace
@@ -71,6 +72,16 @@ def test_no_similar_pair_is_lost_when_a_few_players_play_almost_everything(
     assert_matches_sql(maps.similar_beatmaps(spark, folder), folder, load_sql("similar_beatmaps"))
 
 
+def test_players_who_play_every_map_do_not_make_all_maps_candidates(spark, as_if_large):
+    # Each map has the same five players and eleven of its own, except that maps 0 and 1 are twins.
+    # Pairing the maps of even one of the five would take over a billion rows.
+    plays = spark.range(50_000 * 16).selectExpr(
+        "string(id div 16) AS beatmap_md5", "if(id % 16 < 5 OR id < 32, id % 16, id) AS userid"
+    )
+    beatmaps = spark.range(50_000).selectExpr("id AS beatmap_id", "string(id) AS beatmap_md5")
+    assert rows_of(similar_beatmaps(plays, beatmaps)) == [(0, 1, 16, 1.0)]
+
+
 def test_a_second_reassignment_keeps_every_first_place(spark, tables, out_dir):
     folder = tables(
         users=[user(1, privileges=1), user(2), user(3)],
