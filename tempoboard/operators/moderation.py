@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempoboard.functions.accounts import is_vetted
+from tempoboard.functions.accounts import is_public, is_vetted
 from tempoboard.functions.modes import of_mode
 from tempoboard.functions.plays import best_play, counts_with_pp, has_time, is_outstanding
-from tempoboard.functions.times import floor_to
+from tempoboard.functions.times import floor_to, utc_date
 from tempoboard.operators.ordering import (
     OrderedGroups,
     highest_after,
@@ -18,12 +18,13 @@ from tempoboard.operators.ordering import (
 from tempoboard.operators.selections import (
     all_modes,
     as_lookup,
+    players,
     public_players,
     ranked_maps,
     stacked,
     with_mode,
 )
-from tempoboard.rules import WEEK
+from tempoboard.rules import DAY, LIST_LENGTH, REFRESH_INTERVAL, WEEK
 
 PERCENTILES = (50, 90, 99)
 
@@ -76,6 +77,41 @@ def high_pp_threshold_review(plays: DataFrame, users: DataFrame, beatmaps: DataF
     )
 
 
+def high_pp_feed_coverage(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
+    """Per mode and day, how many outstanding plays were pushed off the feed before it showed them.
+
+    The feed is rebuilt every half hour, so of one half hour's plays only the last ten appear.
+    """
+    per_refresh = (
+        with_mode(plays)
+        .where(is_outstanding() & has_time())
+        .join(ranked_maps(beatmaps), "beatmap_md5", "left_semi")
+        .join(public_players(users), "userid", "left_semi")
+        .groupBy("mode", floor_to(F.col("time") - 1, REFRESH_INTERVAL).alias("last_refresh"))
+        .agg(F.count("*").alias("n"))
+    )
+    return per_refresh.groupBy("mode", utc_date("last_refresh").alias("day")).agg(
+        F.sum("n").alias("outstanding_plays"),
+        F.sum(F.greatest(F.col("n") - LIST_LENGTH, F.lit(0))).alias("never_shown"),
+        F.max("n").alias("most_per_refresh"),
+    )
+
+
+def unlogged_restrictions(users: DataFrame, rap_logs: DataFrame, leeway: int = DAY) -> DataFrame:
+    """Restricted accounts for which the log has no entry within ``leeway`` seconds of the ban."""
+    restricted = users.where(~is_public() & (F.col("ban_datetime") > 0))
+    explains_ban = F.abs(F.col("datetime") - F.col("ban_datetime")) <= leeway
+    accounts = players(restricted, "username", "ban_datetime")
+    # An outer join could not split an account with very many entries, so each adds a row instead.
+    return (
+        stacked([rap_logs.join(accounts, "userid"), accounts])
+        .groupBy(F.col("userid").alias("user_id"), "username", "ban_datetime")
+        .agg(F.count("id").alias("other_entries"), F.count_if(explains_ban).alias("explanations"))
+        .where(F.col("explanations") == 0)
+        .drop("explanations")
+    )
+
+
 def plays_around_log_entries(rap_logs: DataFrame, plays: DataFrame) -> DataFrame:
     """For each log entry, the account's last play and its activity a week before and after.
 

@@ -1,9 +1,11 @@
 """Jobs that trade a bounded error for summaries that stay small however the data grows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tempoboard.operators import sketches
 from tempoboard.operators.leaderboards import listed_ratings
+from tempoboard.rules import DAY
 from tempoboard.settings import DEFAULT_AS_OF
 from tempoboard.sources import Source, open_tables
 from tempoboard.storage.spec import TableSpec
@@ -26,11 +28,18 @@ MAP_SKETCHES = TableSpec(
 
 
 def approx_active_players(
-    spark: SparkSession, data_dir: Source, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, *, out_dir: str | None = None, since: int = 0
 ) -> DataFrame:
-    """Store a sketch of the players per mode and day, and estimate active players from them."""
+    """Store a sketch of the players per mode and day, and estimate active players from them.
+
+    Only the days from the time ``since`` on are sketched anew. The stored sketches of earlier
+    days stay, so a daily run need not read history again.
+    """
     site = Workspace.open(spark, data_dir, out_dir)
-    site = site.replace(PLAYER_SKETCHES, sketches.daily_player_sketches(site.plays)).publish()
+    first_day = since // DAY
+    kept = site.read(PLAYER_SKETCHES).where(F.unix_date("day") < first_day)
+    fresh = sketches.daily_player_sketches(site.plays.where(F.col("time") >= first_day * DAY))
+    site = site.replace(PLAYER_SKETCHES, kept.unionByName(fresh)).publish()
     return sketches.approx_active_players(site.read(PLAYER_SKETCHES))
 
 

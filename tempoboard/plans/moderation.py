@@ -20,6 +20,18 @@ def high_pp_threshold_review(spark: SparkSession, data_dir: Source) -> DataFrame
     return moderation.high_pp_threshold_review(tables.plays, tables.users, tables.beatmaps)
 
 
+def high_pp_feed_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Count, day by day, the outstanding plays for which the feed had no room."""
+    tables = open_tables(spark, data_dir)
+    return moderation.high_pp_feed_coverage(tables.plays, tables.users, tables.beatmaps)
+
+
+def unlogged_restrictions(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """List the restricted accounts whose ban the moderation log does not explain."""
+    tables = open_tables(spark, data_dir)
+    return moderation.unlogged_restrictions(tables.users, tables.rap_logs)
+
+
 def plays_around_log_entries(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show what each account played around the time of each log entry about it."""
     tables = open_tables(spark, data_dir)

@@ -63,6 +63,14 @@ def test_active_players(spark, folder):
         assert guesses[3:] == pytest.approx(truths[3:], rel=0.05, abs=2)
 
 
+def test_active_players_can_be_continued_without_the_old_plays(spark, tables, out_dir):
+    history = tables(scores=[play(1, 1, time=T - 1), play(2, 2, time=T)])
+    estimates.approx_active_players(spark, history, out_dir=out_dir)
+    today = tables(scores=[play(2, 2, time=T), play(3, 3, time=T + 50)])
+    continued = estimates.approx_active_players(spark, today, out_dir=out_dir, since=T + 20)
+    assert rows_of(continued, "plays", "active_1d", "active_7d") == [(1, 1, 1), (2, 2, 3)]
+
+
 def test_pp_quantiles(spark, folder):
     exact = query_rows(
         folder,

@@ -51,6 +51,23 @@ def test_the_weeks_around_a_log_entry_include_their_end_but_not_their_start(spar
     assert rows_of(around) == [(1, 2, 2, 89.0, 0, 2, T)]
 
 
+def test_only_the_last_ten_plays_of_a_half_hour_reach_the_feed(spark, tables):
+    times = [*[T + 1] * 11, T + 1800, T + 1801]
+    plays = [play(id, pp=700.0, time=time) for id, time in enumerate(times)]
+    folder = tables(users=[user(1)], beatmaps=[beatmap(1)], scores=plays)
+    coverage = moderation.high_pp_feed_coverage(spark, folder)
+    assert rows_of(coverage) == [(0, date(2024, 1, 31), 13, 2, 12)]
+
+
+def test_a_ban_is_explained_only_by_an_entry_within_a_day_of_it(spark, tables):
+    folder = tables(
+        users=[user(id, privileges=0, ban_datetime=T) for id in (1, 2, 3)],
+        rap_logs=[log_entry(1, 1, datetime=T - DAY), log_entry(2, 2, datetime=T + DAY + 1)],
+    )
+    unlogged = moderation.unlogged_restrictions(spark, folder)
+    assert rows_of(unlogged, "user_id", "other_entries") == [(2, 1), (3, 0)]
+
+
 def test_components_are_found_along_long_chains_and_around_hubs(spark, as_if_large):
     chain = Random(1).sample(range(300), 300)
     edges = [*pairwise(chain), *[(1500, spoke) for spoke in range(1000, 2000)], (2000, 2001)]
