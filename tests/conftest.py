@@ -7,10 +7,9 @@ from tempoboard.session import build_session
 from tests.crowded import crowded_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
-# Tiny jobs gain nothing from checksum files, large memory pages or detailed plan texts.
+# Tiny jobs gain nothing from short pauses, large memory pages or detailed plan texts.
 _FOR_TINY_JOBS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
 }
