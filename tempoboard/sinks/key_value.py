@@ -2,7 +2,8 @@
 
 The caller supplies ``connect``, a picklable function that returns a client. The client needs
 ``close()`` and ``pipeline()``; a pipeline queues ``set``, ``delete``, ``zadd``, ``zrem`` and
-``publish`` until ``execute()``. Every command states a final value, so a retried task does no harm.
+``publish`` until ``execute()``. A retried task may publish an event twice; all other commands state
+a final value, so repeating them does no harm.
 """
 
 from collections.abc import Callable, Iterable
