@@ -11,8 +11,11 @@ from tempoboard.session import shuffle_partitions
 # The session setting for the size up to which a group is never worth splitting.
 MIN_SLICE_ROWS = "spark.tempoboard.minSliceRows"
 
+SALT = "_salt"
+
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 64
 
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
@@ -26,17 +29,62 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys that have more than one slice of rows, with their ``slices``; None if none has."""
+    """The keys that a sample shows to fill several slices, with their ``slices``; else None."""
     row_count = rows.count()
     size = slice_rows(rows.sparkSession, row_count)
     if row_count <= size:
         return None
-    slices = F.ceil(F.count("*") / size).alias("slices")
-    hot = rows.groupBy(*key).agg(slices).where(F.col("slices") > 1)
+    samples = min(size, _SAMPLES_PER_SLICE)
+    slices = F.ceil(F.count("*") / samples).alias("slices")
+    sample = rows.select(*key).sample(samples / size, seed=0)
+    hot = sample.groupBy(*key).agg(slices).where(F.col("slices") > 1)
     found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def salted(rows: DataFrame, key: Sequence[str], hot: DataFrame | None, by: Column) -> DataFrame:
+    """Add ``SALT``, which deals a hot key's rows to its slices by the hash of ``by``; else 0."""
+    return _with_salt(rows, key, hot, lambda slices: F.pmod(F.xxhash64(by), slices))
+
+
+def _for_each_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    return _with_salt(rows, key, hot, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
+def _with_salt(
+    rows: DataFrame, key: Sequence[str], hot: DataFrame | None, salt: Callable[[Column], Column]
+) -> DataFrame:
+    if hot is None:
+        return rows.withColumn(SALT, F.lit(0))
+    marked = rows.join(F.broadcast(hot.withColumnRenamed("slices", "_slices")), list(key), "left")
+    return marked.withColumn(SALT, salt(F.coalesce("_slices", F.lit(1)))).drop("_slices")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join a table with few rows per key to rows in which one key may be very common.
+
+    A lookup that is measured as small is broadcast. Otherwise both sides are shuffled, with the
+    rows of each hot key dealt to several tasks by the column ``spread_by``, which should vary
+    among them. ``how`` is an inner join or any kind of left join.
+    """
+    key = list(key)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows.join(lookup, key, how)
+    spread = salted(rows, key, hot, F.col(spread_by))
+    return spread.join(_for_each_salt(lookup, key, hot), [*key, SALT], how).drop(SALT)
+
+
 @contextmanager
 def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition rows once, and give a function that left-joins one row per key to them.
@@ -46,21 +94,16 @@ def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataF
     cached, so they should be materialized: a lost partition is then rebuilt from those files.
     """
     key, hot = list(key), hot_keys(rows, key)
-    join_key = key if hot is None else [*key, "_salt"]
+    join_key = key if hot is None else [*key, SALT]
     partitions = _useful_partitions(rows)
-    salts = F.coalesce("slices", F.lit(1))
-
-    def spread(side: DataFrame, salt: Column) -> DataFrame:
-        if hot is not None:
-            side = side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("slices")
-        return side.repartition(partitions, *join_key)
 
     def join(values: DataFrame) -> DataFrame:
-        for_each_salt = spread(values, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return kept.join(for_each_salt.hint("merge"), join_key, "left").drop("_salt")
+        partners = values if hot is None else _for_each_salt(values, key, hot)
+        partners = partners.repartition(partitions, *join_key)
+        return kept.join(partners.hint("merge"), join_key, "left").drop(SALT)
 
-    salted = spread(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    kept = salted.sortWithinPartitions(*join_key).persist()
+    spread = rows if hot is None else salted(rows, key, hot, F.struct(*rows.columns))
+    kept = spread.repartition(partitions, *join_key).sortWithinPartitions(*join_key).persist()
     try:
         # Spark knows a cached table's partitioning only once the cache is filled.
         kept.count()

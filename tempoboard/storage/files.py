@@ -25,11 +25,16 @@ def names(spark: SparkSession, pattern: str, last_only: bool = False) -> list[st
     return [matches[place].getPath().getName() for place in (places[-1:] if last_only else places)]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, hadoop_path = resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,15 +1,19 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tempoboard.storage import files
 
+# Names the scratch folder for single-machine sessions that come without a checkpoint folder.
+LOCAL_SCRATCH_VARIABLE = "TEMPOBOARD_LOCAL_SCRATCH_DIR"
+
 # Longer chains of steps take Spark more time to plan than a written copy costs.
 _STEPS_PER_COPY = 4
 
@@ -21,10 +25,9 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tempoboard-"))
-    return context.getCheckpointDir()
+    if context.master.partition("[")[0] == "local" and LOCAL_SCRATCH_VARIABLE in os.environ:
+        return os.environ[LOCAL_SCRATCH_VARIABLE].rstrip("/")
+    raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,14 +58,38 @@ def iterate(state: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]])
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the copies that ``materialize`` made inside it."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving the block, the copies that ``materialize`` made inside it.
+
+    The block gets a function ``keep``. The copies that a DataFrame given to it reads, other than
+    through a subquery, are spared and pass to the enclosing scope.
+    """
+    outer, made = _made_in_scope.get(), []
+
+    def keep(result: DataFrame) -> DataFrame:
+        in_use = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if made else set()
+        for folder in [folder for folder in made if folder.rpartition("/")[2] in in_use]:
+            made.remove(folder)
+            if outer is not None:
+                outer.append(folder)
+        return result
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for own_folder in made:
             file_system, path = files.resolve(spark, own_folder)
             file_system.delete(path, True)
+
+
+def leaves_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator so that it removes those of its copies that its result does not read."""
+
+    @wraps(operator)
+    def scoped(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(operator(rows, *arguments, **options))
+
+    return scoped

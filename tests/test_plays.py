@@ -4,7 +4,7 @@ from datetime import date
 from itertools import pairwise
 from random import Random
 
-from tempoboard.operators.linking import connected_components
+from tempoboard.operators.graphs import connected_components
 from tempoboard.operators.similarity import similar_beatmaps
 from tempoboard.plans import activity, housekeeping, maps, moderation
 from tempoboard.sql import load_sql
