@@ -26,11 +26,11 @@ from tempoboard.storage.scratch import materialize
 
 TOXIC_FROM = 0.5
 
-_STEM_LETTERS = (5, 7)
+_STEM_LETTERS = (4, 5, 6, 7, 8)
 _WIDTHS, _FILTERS_PER_WIDTH, _EMBEDDING = (1, 2, 3), 4, 8
 _WIDEST, _FILTERS = max(_WIDTHS), len(_WIDTHS) * _FILTERS_PER_WIDTH
 # Only hashes that at least this many examples share get an embedding. Row 0 is zero, for the rest.
-_LEAST_EXAMPLES = 2
+_LEAST_EXAMPLES = 3
 _WORDS_AT_ONCE = 1 << 14
 _BATCH_DOCUMENTS, _LEARNING_RATE, _EMBEDDING_RATE = 32, 0.01, 0.02
 # Each hash counts as seen in so many more harmless examples, so that rare ones explain little.
@@ -73,6 +73,8 @@ class WordNetwork:
             optimiser.step(dense)
             np.subtract.at(network.embedding, rows, _EMBEDDING_RATE * d_rows)
             network.embedding[0] = 0
+        # The batches were balanced, which the examples are not.
+        network.weights["output_bias"] += np.log(labels.mean() / (1 - labels.mean()))
         return network
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -85,7 +87,8 @@ class WordNetwork:
         for start in range(0, len(text), _WORDS_AT_ONCE):
             stretch = spaced[start : start + _WORDS_AT_ONCE + _WIDEST - 1]
             touched, firsts = np.unique(text[start : start + _WORDS_AT_ONCE], return_index=True)
-            highest = np.maximum.reduceat(self._responses(vectors.take(stretch, 0)), firsts, 1)
+            responses = self._responses(vectors.take(stretch, 0)) * (stretch[: 1 - _WIDEST] > 0)
+            highest = np.maximum.reduceat(responses, firsts, 1)
             pooled[touched] = np.maximum(pooled[touched], highest.T)
         return training.sigmoid(pooled @ self.weights["output"] + self.weights["output_bias"])
 
@@ -93,10 +96,11 @@ class WordNetwork:
         self, examples: list[np.ndarray], labels: np.ndarray
     ) -> tuple[Weights, np.ndarray, np.ndarray]:
         """Of the mean cross-entropy: for the weights, and as embedding rows with their gradients."""
-        weights, lengths = self.weights, [len(rows) for rows in examples]
-        rows, offsets = _spaced_out(np.concatenate(examples), arrays.offsets_of(lengths))
+        weights, word_offsets = self.weights, arrays.offsets_of([len(rows) for rows in examples])
+        rows, offsets = _spaced_out(np.concatenate(examples), word_offsets)
+        is_word, _ = _spaced_out(np.ones(word_offsets[-1], bool), word_offsets)
         vectors = self._embed(rows)
-        responses = self._responses(vectors)
+        responses = self._responses(vectors) * is_word[: offsets[-1]]
         peaks = np.array([a + responses[:, a:b].argmax(1) for a, b in zip(offsets, offsets[1:])])
         pooled = np.maximum(responses[np.arange(_FILTERS), peaks], 0)
         logits = pooled @ weights["output"] + weights["output_bias"]
@@ -130,7 +134,7 @@ class WordNetwork:
 
 
 def _spaced_out(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put zeros after each text, so that no filter reaches into the next and none is empty."""
+    """Put zeros after each text, so that no filter that starts on a word reaches the next."""
     lengths, gap = np.diff(offsets), _WIDEST - 1
     offsets = arrays.offsets_of(lengths + gap)
     spaced = np.zeros((offsets[-1] + gap, *values.shape[1:]), values.dtype)
