@@ -31,6 +31,7 @@ RANK_HISTORY = TableSpec(
     "rank_history",
     "as_of bigint, mode int, user_id bigint, pp bigint, rank bigint, previous_rank bigint",
     key=("as_of", "mode", "user_id"),
+    split_by="as_of",
 )
 
 
@@ -172,7 +173,7 @@ def daily_rank_history(
 ) -> DataFrame:
     """Store every player's global rank at each midnight of a period; other days stay.
 
-    ``as_of`` is the time of the statistics snapshot, before which there is no history.
+    ``as_of`` is the time of the source's statistics snapshot, before which there is no history.
     ``first_day`` and ``last_day`` are UTC midnights; the period starts as early as it can
     unless ``first_day`` is given.
     """
@@ -186,7 +187,7 @@ def daily_rank_history(
     days = range(first_day, last_day + 1, DAY)
     with scratch_scope(spark):
         history = ratings.daily_rank_history(
-            site.users, site.user_stats, site.user_stats_changes, day_before, last_day
+            site.users, site.source.user_stats, site.user_stats_changes, day_before, last_day
         ).where(F.col("as_of") >= first_day)
-        site = site.replace_partitions(RANK_HISTORY, history, "as_of", days).publish()
+        site = site.replace_partitions(RANK_HISTORY, history, days).publish()
     return site.read(RANK_HISTORY)

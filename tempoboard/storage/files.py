@@ -1,5 +1,7 @@
 """The few file system calls that PySpark has no API for."""
 
+import os
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -44,8 +46,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
-    """Give a file a new name unless that is taken, and tell whether it worked."""
-    file_system, source = resolve(spark, path)
-    _, target = resolve(spark, new_path)
-    return not file_system.exists(target) and file_system.rename(source, target)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself just made under a fresh name."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
+def create_if_free(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create a small file, whole or not at all, unless its name is taken; tell whether it worked.
+
+    Of several callers, exactly one succeeds. On a local disk, where a rename would overwrite, a
+    hard link ensures that. Other file systems must refuse to rename onto a file, as HDFS does.
+    """
+    draft = f"{folder}/_{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, source = resolve(spark, draft)
+    _, target = resolve(spark, f"{folder}/{name}")
+    try:
+        if file_system.getUri().getScheme() != "file":
+            return not file_system.exists(target) and file_system.rename(source, target)
+        os.link(*[file_system.makeQualified(path).toUri().getPath() for path in (source, target)])
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        remove_own(spark, draft)

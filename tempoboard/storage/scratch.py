@@ -80,8 +80,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     finally:
         _made_in_scope.reset(token)
         for own_folder in made:
-            file_system, path = files.resolve(spark, own_folder)
-            file_system.delete(path, True)
+            files.remove_own(spark, own_folder)
 
 
 def leaves_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -13,12 +13,17 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its key and the columns that partition its files."""
+    """A table's name, its columns as DDL, its key and the columns that partition its files.
+
+    A table that jobs read or replace piecemeal has instead a ``split_by``: a SQL expression whose
+    every value, a number or a plain word, gets folders of its own.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +14,7 @@ from tempoboard.storage.spec import TableSpec
 # A folder below the output folder, or rows that have yet to be written to one.
 Part = str | DataFrame
 
-PARTITION = "part"
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -49,22 +49,24 @@ class Table:
         return Table(self.spec, self.parts, [*self.patches, patch])
 
 
-def write_part(root: str, spec: TableSpec, rows: DataFrame) -> str:
-    """Write rows to a new folder of the table and return that folder."""
-    folder = f"tables/{spec.name}/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{root}/{folder}", partitionBy=list(spec.partition_by) or None)
-    return folder
-
-
-def write_partitions(root: str, spec: TableSpec, rows: DataFrame, column: str) -> list[str]:
-    """Write rows to one new folder per value of a column and return those folders.
-
-    The column stays in the files, so that folders of different writes can be read as one table.
-    """
-    by_value = replace(spec, partition_by=(PARTITION,))
-    folder = write_part(root, by_value, rows.withColumn(PARTITION, F.col(column)))
-    names = files.names(rows.sparkSession, f"{root}/{folder}/{PARTITION}=*")
-    return [f"{folder}/{name}" for name in names]
+def write_part(root: str, spec: TableSpec, rows: DataFrame, skip_if_empty: bool) -> list[str]:
+    """Write rows to a new folder of the table, or one per partition, and return the folders."""
+    spark, folder = rows.sparkSession, f"tables/{spec.name}/{uuid.uuid4().hex}"
+    path = f"{root}/{folder}"
+    if spec.split_by:
+        split = rows.withColumn(_PARTITION, F.expr(spec.split_by)).hint("rebalance", _PARTITION)
+        split.write.parquet(path, partitionBy=_PARTITION)
+        return [f"{folder}/{name}" for name in files.names(spark, f"{path}/{_PARTITION}=*")]
+    rows.write.parquet(path, partitionBy=list(spec.partition_by) or None)
+    if skip_if_empty and spark.read.schema(spec.ddl).parquet(path).isEmpty():
+        files.remove_own(spark, path)
+        return []
+    return [folder]
+
+
+def partition_of(folder: str) -> str:
+    """The value of ``split_by`` whose rows a folder holds."""
+    return folder.rpartition(f"/{_PARTITION}=")[2]
 
 
 def _united(spark: SparkSession, root: str, parts: Sequence[Part], ddl: str) -> DataFrame:

@@ -6,7 +6,6 @@ failed job has written is never mistaken for a result.
 """
 
 import json
-import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -44,9 +43,8 @@ def publish(spark: SparkSession, root: str, base: Version, changes: Version) ->
         version = Version(
             current.number + 1, current.tables | changes.tables, current.progress | changes.progress
         )
-        draft = f"{root}/versions/_{uuid.uuid4().hex}.draft"
-        files.write_text(spark, draft, json.dumps(asdict(version), indent=1))
-        if files.rename_if_free(spark, draft, f"{root}/versions/{version.number:010d}.json"):
+        file_name, text = f"{version.number:010d}.json", json.dumps(asdict(version), indent=1)
+        if files.create_if_free(spark, f"{root}/versions", file_name, text):
             return version
 
         current = newest(spark, root)

@@ -5,18 +5,21 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tempoboard.session import side_by_side
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import SOURCE_TABLES
 from tempoboard.storage import files, scratch, versions
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import PARTITION, Part, Table, write_part, write_partitions
+from tempoboard.storage.tables import Part, Table, partition_of, write_part
 from tempoboard.storage.versions import Version
 
-# A table is rewritten once it has this many upserts or appends, so that reading it stays cheap.
-MAX_PATCHES = 16
-MAX_PARTS = 1000
+_BELOW_ALL_IDS = -(2**63)
+
+
+def _coverage(spec: TableSpec) -> str:
+    return f"{spec.name}_covered_to"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,11 @@ class Workspace(GameTables):
         return cls(spark, open_tables(spark, source), folder, versions.newest(spark, folder))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self._table(spec).read(self.spark, self.folder)
+        rows = self._table(spec).read(self.spark, self.folder)
+        covered = self.progress(_coverage(spec))
+        if covered is None:
+            return rows
+        return rows.unionByName(self.source.read(spec).where(F.col("id") > covered))
 
     def holds(self, spec: TableSpec) -> bool:
         """Whether a job has stored the table, so that it no longer comes from the source."""
@@ -57,12 +64,20 @@ class Workspace(GameTables):
         """Make ``rows`` the whole content of the table."""
         return self._with(Table(spec, [spec.conform(rows)]))
 
+    def covering(self, spec: TableSpec, highest_id: int | None) -> "Workspace":
+        """Let the stored table stand in for its source only up to an id; None for no row.
+
+        Rows that the source gains later have higher ids, and are read along with the stored ones.
+        """
+        known = [id for id in (highest_id, self.progress(_coverage(spec))) if id is not None]
+        return self.mark(_coverage(spec), max(known, default=_BELOW_ALL_IDS))
+
     def append(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
-        """Add rows, in a folder of their own beside the stored ones."""
+        """Add rows beside the stored ones, which are never rewritten. No rows add no folder."""
         table = self._table(spec)
-        needs_folding = table.patches or len(table.parts) >= MAX_PARTS
-        parts = [self.read(spec)] if needs_folding else table.parts
-        return self._with(Table(spec, [*parts, spec.conform(rows)]))
+        if table.patches:
+            return self.upsert(spec, rows)
+        return self._with(Table(spec, [*table.parts, spec.conform(rows)]))
 
     def upsert(self, spec: TableSpec, changes: DataFrame) -> "Workspace":
         """Set rows by key, at the cost of the changes instead of the whole table.
@@ -70,41 +85,63 @@ class Workspace(GameTables):
         A row whose optional column ``deleted`` is true removes its key, unless another row of
         the same call sets it.
         """
-        table = self._table(spec).patched(changes)
-        if self.holds(spec) and len(table.patches) < MAX_PATCHES:
-            return self._with(table)
-        return self.replace(spec, table.read(self.spark, self.folder))
+        patched = self._with(self._table(spec).patched(changes))
+        return patched if self.holds(spec) else patched.compact(spec)
+
+    def compact(self, spec: TableSpec) -> "Workspace":
+        """Rewrite a table in one piece, which makes it cheaper to read after many small changes."""
+        return self.replace(spec, self._table(spec).read(self.spark, self.folder))
+
+    def partitions(self, spec: TableSpec, touched_by: DataFrame | None = None) -> set[str]:
+        """The stored partitions of a table with a ``split_by``, or those that some rows fall into."""
+        stored = set(map(partition_of, self._table(spec).parts))
+        if touched_by is None or not stored:
+            return stored
+        named = touched_by.select(F.expr(spec.split_by).cast("string").alias("name"))
+        return {row.name for row in named.where(F.col("name").isin(stored)).distinct().collect()}
+
+    def read_partitions(self, spec: TableSpec, partitions: Iterable[str | int]) -> DataFrame:
+        """The rows of these partitions; the files of the others are not even listed."""
+        wanted = set(map(str, partitions))
+        parts = [part for part in self._table(spec).parts if partition_of(part) in wanted]
+        return Table(spec, parts).read(self.spark, self.folder)
 
     def replace_partitions(
-        self, spec: TableSpec, rows: DataFrame, column: str, values: Iterable[int]
+        self, spec: TableSpec, rows: DataFrame, partitions: Iterable[str | int]
     ) -> "Workspace":
-        """In a table that only this method writes, replace the rows with one of these values."""
-        outdated = tuple(f"/{PARTITION}={value}" for value in values)
-        kept = [part for part in self._table(spec).parts if not part.endswith(outdated)]
-        new = write_partitions(self.folder, spec, spec.conform(rows), column)
-        return self._with(Table(spec, kept + new))
+        """Drop the rows of these partitions and add ``rows``, each to the one it belongs to."""
+        outdated = set(map(str, partitions))
+        kept = [part for part in self._table(spec).parts if partition_of(part) not in outdated]
+        return self._with(Table(spec, [*kept, spec.conform(rows)]))
 
     def progress(self, job: str) -> int | None:
         """The last clock or batch number that the job has marked."""
         return self._marks.get(job, self._published.progress.get(job))
 
+    def has_reached(self, job: str, progress: int) -> bool:
+        """Whether the job has marked this clock or batch number, or a later one."""
+        marked = self.progress(job)
+        return marked is not None and marked >= progress
+
     def mark(self, job: str, progress: int) -> "Workspace":
         """Record progress along with the tables, by which a retry can tell that it is done."""
         return dataclasses.replace(self, _marks={**self._marks, job: progress})
 
     def flush(self, *specs: TableSpec) -> "Workspace":
-        """Write the changes to these tables side by side, without publishing them yet."""
-        tables = [self._changed[spec.name] for spec in specs]
+        """Write the changes to these tables, or to all, side by side, without publishing yet."""
+        tables = [self._changed[spec.name] for spec in specs] or list(self._changed.values())
         unwritten = [
-            (table.spec, part)
+            (table.spec, part, is_addition)
             for table in tables
-            for part in (*table.parts, *table.patches)
+            for parts, is_addition in ((table.parts, len(table.parts) > 1), (table.patches, False))
+            for part in parts
             if isinstance(part, DataFrame)
         ]
         folders = side_by_side(self.spark, lambda part: write_part(self.folder, *part), unwritten)
 
         def written(parts: Iterable[Part]) -> list[str]:
-            return [part if isinstance(part, str) else folders.pop(0) for part in parts]
+            lists = [[part] if isinstance(part, str) else folders.pop(0) for part in parts]
+            return [folder for some in lists for folder in some]
 
         flushed = self
         for table in tables:
@@ -113,7 +150,7 @@ class Workspace(GameTables):
 
     def publish(self) -> "Workspace":
         """Write all changes and make them visible together; after a failure, none is."""
-        flushed = self.flush(*[table.spec for table in self._changed.values()])
+        flushed = self.flush()
         tables = {
             name: {"parts": list(table.parts), "patches": list(table.patches)}
             for name, table in flushed._changed.items()

@@ -4,7 +4,8 @@ import pytest
 
 from tempoboard.plans import leaderboards
 from tempoboard.settings import Publishing
-from tests.support import DAY, T, change, entry, rating, rows_of, user
+from tempoboard.sql import load_sql
+from tests.support import DAY, T, assert_matches_sql, change, entry, rating, rows_of, user
 
 SIXTY_DAYS = 60 * DAY
 
@@ -134,3 +135,9 @@ def test_rerunning_one_day_of_rank_history_replaces_only_that_day(spark, tables,
 def test_rank_history_takes_only_midnights_after_the_snapshot(spark, empty, first_day):
     with pytest.raises(ValueError, match="midnight"):
         leaderboards.daily_rank_history(spark, empty, first_day=first_day)
+
+
+def test_the_rank_history_starts_from_the_snapshot_even_after_a_merge(spark, crowded, out_dir):
+    leaderboards.merge_stat_changes(spark, crowded, out_dir=out_dir)
+    history = leaderboards.daily_rank_history(spark, crowded, out_dir=out_dir)
+    assert_matches_sql(history, crowded, load_sql("daily_rank_history"))
