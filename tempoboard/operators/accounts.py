@@ -86,6 +86,41 @@ def apply_account_rules(users: DataFrame, as_of: int) -> DataFrame:
     return restrict_frozen_users(upkept, as_of)
 
 
+def merge_export(
+    stored: DataFrame, last_export: DataFrame, export: DataFrame, enforced: DataFrame
+) -> DataFrame:
+    """The users of a new export, without undoing what the rules have done to the ``stored`` ones.
+
+    A value that is the same as in the last export keeps its stored state, and any other comes from
+    the new one. The public mask counts as a value of its own, so a change of other privileges
+    lifts no restriction. A freeze that comes back with an ``enforced`` ``user_id`` and
+    ``deadline`` is over.
+    """
+    states = [
+        rows.select("id", F.struct("*").alias(name))
+        for name, rows in (("stored", stored), ("last", last_export))
+    ]
+    over = enforced.selectExpr("user_id AS id", "deadline AS frozen", "true AS is_over").distinct()
+    was_restricted = has_mask("last.privileges", rules.PUBLIC) & ~has_mask(
+        "stored.privileges", rules.PUBLIC
+    )
+    exceptions = {
+        "privileges": F.when(was_restricted, without_mask("privileges", rules.PUBLIC)),
+        "frozen": F.when(F.col("is_over"), rules.NOT_FROZEN),
+    }
+
+    def merged(name: str) -> Column:
+        is_same = F.col("stored").isNotNull() & F.col(name).eqNullSafe(F.col("last")[name])
+        exported = exceptions[name].otherwise(F.col(name)) if name in exceptions else F.col(name)
+        return F.when(is_same, F.col("stored")[name]).otherwise(exported).alias(name)
+
+    return (
+        export.join(states[0].join(states[1], "id"), "id", "left")
+        .join(over, ["id", "frozen"], "left")
+        .select(*map(merged, export.columns))
+    )
+
+
 def upcoming_expiries(
     users: DataFrame, user_stats: DataFrame, as_of: int, horizon: int = rules.WEEK
 ) -> DataFrame:
@@ -111,14 +146,18 @@ def upcoming_expiries(
 def account_flag_audit(users: DataFrame, user_badges: DataFrame, as_of: int) -> DataFrame:
     """One ``finding`` per contradiction in an account that no rule will ever resolve.
 
-    The rules only take perks away, and only from accounts that have the supporter mask and an
-    expiry date. Everything else needs a person.
+    The rules grant neither privileges nor badges, take privileges only from supporters, and do
+    nothing at all about perks without an expiry date. Everything else needs a person.
     """
     decorated = user_badges.where(_is_supporter_badge()).groupBy("user_id").count()
     has_paid, is_premium = F.col("donor_expire") > as_of, has_mask("privileges", rules.PREMIUM)
+    never_paid = F.col("donor_expire").isNull() & ~is_supporter().eqNullSafe(True)
     findings = {
         "premium_after_expiry": is_premium & ~is_supporter() & support_expired(as_of),
         "supporter_without_expiry": is_supporter() & F.col("donor_expire").isNull(),
+        "premium_without_expiry": never_paid & is_premium,
+        "badge_without_expiry": never_paid & F.col("count").isNotNull(),
+        "custom_badge_without_expiry": never_paid & (F.col("can_custom_badge") != 0),
         "paid_without_privileges": has_paid & ~is_supporter(),
         "paid_without_badge": has_paid & F.col("count").isNull(),
         "frozen_without_deadline": is_public() & (F.col("frozen") == rules.FROZEN_WITHOUT_DEADLINE),

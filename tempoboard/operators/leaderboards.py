@@ -11,7 +11,7 @@ from tempoboard.functions.modes import is_known_mode, of_mode
 from tempoboard.functions.times import within_last
 from tempoboard.operators.ordering import OrderedGroups, rank
 from tempoboard.operators.selections import players, public_players
-from tempoboard.rules import COUNTRY_SCOPE, GLOBAL_SCOPE, INACTIVITY_LIMIT
+from tempoboard.rules import COUNTRY_SCOPE, GLOBAL_SCOPE, INACTIVITY_LIMIT, MODES
 from tempoboard.sources.schemas import BOARDS
 
 UPSERT, DELETE = "upsert", "delete"
@@ -149,6 +149,13 @@ def _eviction(boards: DataFrame, banned_users: DataFrame, how: str) -> DataFrame
     return boards.join(banned, evicted, how)
 
 
+def eviction_targets(banned_users: DataFrame) -> DataFrame:
+    """The keys of all entries that these users would lose, on boards whose content is unknown."""
+    every_mode = F.explode(F.lit([mode.number for mode in MODES])).alias("mode")
+    places = players(banned_users, board_country().alias("country"), every_mode, key="user_id")
+    return in_both_scopes(places).where(has_country_board())
+
+
 def evicted_entries(boards: DataFrame, banned_users: DataFrame) -> DataFrame:
     """What these users lose: their global entries and those under their present country."""
     return _eviction(boards, banned_users, "left_semi")

@@ -1,8 +1,9 @@
 """The maintenance cycle: all seven steps under one clock, meant to run every half hour."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,17 @@ from tempoboard.functions.accounts import freeze_due, is_supporter
 from tempoboard.operators import serving
 from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
 from tempoboard.operators.selections import players, stacked
+from tempoboard.plans.exports import take_in_export
 from tempoboard.plans.maintenance import Maintenance
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache
 from tempoboard.sinks.schemas import COUNTRY_LIST, OUTBOX
-from tempoboard.sources import Source
-from tempoboard.sources.schemas import (
-    BOARDS,
-    DATABASE_TABLES,
-    RAP_LOGS,
-    TABLE_SEQUENCES,
-    USER_BADGES,
-    USERS,
-)
+from tempoboard.sources import Source, open_tables
+from tempoboard.sources.schemas import BOARDS, DATABASE_TABLES, TABLE_SEQUENCES
 from tempoboard.storage.scratch import scratch_scope
+from tempoboard.storage.spec import TableSpec
 from tempoboard.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -36,6 +32,20 @@ CYCLE_INPUTS = (*DATABASE_TABLES, BOARDS, TABLE_SEQUENCES)
 # The name under which a workspace keeps the clock of its last cycle.
 CLOCK = "cycle"
 
+_CACHED_FIGURES = ("registered_users", "new_registrations_24h")
+_FIGURES = (
+    "supporters_expired",
+    "badges_removed",
+    "users_restricted",
+    "board_entries",
+    "log_rows",
+    "country_total",
+    *_CACHED_FIGURES,
+)
+CYCLE_FIGURES = TableSpec(
+    "cycle_figures", ", ".join(f"{name} bigint" for name in ("as_of", *_FIGURES)), key=("as_of",)
+)
+
 
 def _log_step(step: str) -> None:
     log.info("Finished step %s", step)
@@ -46,12 +56,14 @@ def maintain(
     as_of: int,
     publishing: Publishing = DEFAULT_PUBLISHING,
     after_step: Callable[[str], None] = _log_step,
+    last_step: Callable[[Workspace], Workspace] = lambda site: site,
 ) -> Workspace:
     """Run one cycle and return the workspace as it has published it.
 
     Each table is written once, however many steps change it, and all are published together.
     A cycle that fails at any point has therefore changed nothing, and is simply run again. Of
-    two cycles that overlap, the second to finish fails with a ``ConflictError``.
+    two cycles that overlap, the second to finish fails with a ``ConflictError``. What the
+    caller's ``last_step`` stores is published with the rest.
     """
     if as_of is None or publishing is None:
         raise ValueError("A cycle needs a clock and publishing settings")
@@ -62,14 +74,7 @@ def maintain(
         for step in Maintenance(as_of, publishing).steps:
             site = step(site)
             after_step(step.__name__)
-        return site.mark(CLOCK, as_of).publish()
-
-
-def with_fresh_accounts(site: Workspace) -> Workspace:
-    """Take accounts, badges and log from the source again, in place of the stored ones."""
-    for spec in (USERS, USER_BADGES, RAP_LOGS):
-        site = site.replace(spec, site.source.read(spec))
-    return site
+        return last_step(site).mark(CLOCK, as_of).publish()
 
 
 def published(site: Workspace, publishing: Publishing = DEFAULT_PUBLISHING) -> DataFrame:
@@ -105,20 +110,52 @@ def run_cycle(
     out_dir: str | None = None,
     as_of: int = DEFAULT_AS_OF,
     publishing: Publishing = DEFAULT_PUBLISHING,
-    reload_accounts: bool = False,
 ) -> DataFrame:
     """Run the whole maintenance cycle and list everything that it has published.
 
-    Accounts, badges, boards, log and outbox continue from ``out_dir`` if an earlier cycle left
-    them there. With ``reload_accounts``, accounts, badges and log are taken from ``data_dir``
-    again, as suits a deployment that exports them anew for each cycle.
+    Boards, log and outbox continue from ``out_dir`` if an earlier cycle left them there. If
+    ``data_dir`` holds a fresh export, its new, changed and deleted accounts are taken in first,
+    without lifting or repeating any earlier restriction.
     """
-    site = Workspace.open(spark, data_dir, out_dir)
-    if reload_accounts:
-        site = with_fresh_accounts(site)
+    site = take_in_export(Workspace.open(spark, data_dir, out_dir))
     return published(maintain(site, as_of, publishing), publishing)
 
 
+def cycles_on_exports(
+    spark: SparkSession,
+    exports: Mapping[int, Source],
+    *,
+    out_dir: str | None = None,
+    publishing: Publishing = DEFAULT_PUBLISHING,
+) -> DataFrame:
+    """Run a cycle on each export, by its clock, and show what has become of each account."""
+    if not exports:
+        raise ValueError("There is no export to run a cycle on")
+    for clock, export in sorted(exports.items()):
+        site = maintain(take_in_export(Workspace.open(spark, export, out_dir)), clock, publishing)
+        out_dir = site.folder
+    first_log = open_tables(spark, exports[min(exports)]).rap_logs
+    return _accounts_with_counts(
+        site,
+        ["privileges", "can_custom_badge", "frozen", "ban_datetime"],
+        board_entries=site.boards,
+        new_log_rows=_logged_since(first_log, site),
+        messages=site.read(OUTBOX),
+    )
+
+
+def _logged_since(earlier_log: DataFrame, site: Workspace) -> DataFrame:
+    return site.rap_logs.join(earlier_log, "id", "left_anti").withColumnRenamed("userid", "user_id")
+
+
+def _accounts_with_counts(site: Workspace, columns: list[str], **counted: DataFrame) -> DataFrame:
+    """These columns of each user, and how many rows of each ``counted`` table have their id."""
+    traces = stacked(rows.select("user_id", F.lit(1).alias(name)) for name, rows in counted.items())
+    per_user = traces.groupBy("user_id").agg(*[F.count(name).alias(name) for name in counted])
+    accounts = players(site.users, *columns, key="user_id")
+    return accounts.join(per_user, "user_id", "left").fillna(0, list(counted))
+
+
 def consecutive_cycles(
     spark: SparkSession,
     data_dir: Source,
@@ -128,30 +165,29 @@ def consecutive_cycles(
     cycles: int = 3,
     publishing: Publishing = DEFAULT_PUBLISHING,
 ) -> DataFrame:
-    """Catch up on half-hourly cycles from ``as_of`` on, and report what each of them did."""
-    site, terms = Workspace.open(spark, data_dir, out_dir), []
-    for clock in range(as_of, as_of + cycles * REFRESH_INTERVAL, REFRESH_INTERVAL):
-        before, site = site, maintain(site, clock, publishing)
-        terms.append(_figure_terms(before, site, clock, publishing))
-    return stacked(terms).groupBy("as_of").pivot("figure", list(_FIGURES)).sum("amount").fillna(0)
+    """Catch up on half-hourly cycles from ``as_of`` on, and report what each of them did.
 
-
-_CACHED_FIGURES = ("registered_users", "new_registrations_24h")
-_FIGURES = (
-    "supporters_expired",
-    "badges_removed",
-    "users_restricted",
-    "board_entries",
-    "log_rows",
-    "country_total",
-    *_CACHED_FIGURES,
-)
+    Each cycle stores its figures, so a run that has stopped resumes after the last finished one.
+    """
+    site = Workspace.open(spark, data_dir, out_dir)
+    clocks = range(as_of, as_of + cycles * REFRESH_INTERVAL, REFRESH_INTERVAL)
+    pending = [
+        clock
+        for clock in clocks
+        if not site.has_reached(CYCLE_FIGURES.name, clock) and not site.has_reached(CLOCK, clock + 1)
+    ]
+    site = take_in_export(site) if pending else site
+    for clock in pending:
+        record = partial(_record_figures, site, as_of=clock, publishing=publishing)
+        site = maintain(site, clock, publishing, last_step=record)
+    return site.read(CYCLE_FIGURES).where(F.col("as_of").isin(*clocks))
 
 
-def _figure_terms(
+def _record_figures(
     before: Workspace, after: Workspace, as_of: int, publishing: Publishing
-) -> DataFrame:
-    """Rows whose amounts add up to the figures of one cycle."""
+) -> Workspace:
+    """Append the figures of one cycle, each a sum of amounts over the tables as written."""
+    after = after.flush()
 
     def term(figure: str, rows: DataFrame, amount: Column | int = 1) -> DataFrame:
         return rows.select(F.lit(figure).alias("figure"), F.lit(amount).alias("amount"))
@@ -170,7 +206,9 @@ def _figure_terms(
         term("country_total", after.read(COUNTRY_LIST), F.col("user_count")),
         cached,
     ]
-    return stacked(terms).withColumn("as_of", F.lit(as_of).cast("long"))
+    of_cycle = stacked(terms).groupBy(F.lit(as_of).cast("long").alias("as_of"))
+    figures = of_cycle.pivot("figure", list(_FIGURES)).sum("amount").fillna(0)
+    return after.append(CYCLE_FIGURES, figures).mark(CYCLE_FIGURES.name, as_of)
 
 
 class _Outage(Exception):
@@ -197,23 +235,18 @@ def cycle_restart(
         if step == stop_after:
             raise _Outage(step)
 
-    given = Workspace.open(spark, data_dir, out_dir)
+    given = take_in_export(Workspace.open(spark, data_dir, out_dir))
     with suppress(_Outage):
         maintain(given, as_of, publishing, after_step=break_off)
         raise ValueError(f"The cycle has no step {stop_after}")
-    restarted = maintain(Workspace.open(spark, data_dir, given.folder), as_of, publishing)
-    site = maintain(restarted, as_of, publishing)
-
-    new_log_rows = site.rap_logs.join(given.rap_logs, "id", "left_anti")
-    traces = stacked([new_log_rows.withColumnRenamed("userid", "user_id"), site.read(OUTBOX)])
-    counts = {
-        "new_log_rows": F.count("id"),
-        "ban_events": F.count_if(F.col("channel") == BAN_CHANNEL),
-        "notices": F.count_if(F.col("channel") == NOTICE_CHANNEL),
-    }
-    per_user = traces.groupBy("user_id").agg(*[count.alias(name) for name, count in counts.items()])
-    return (
-        players(site.users, "privileges", "frozen", "ban_datetime", key="user_id")
-        .join(per_user, "user_id", "left")
-        .fillna(0, list(counts))
+    restarted = take_in_export(Workspace.open(spark, data_dir, given.folder))
+    site = maintain(maintain(restarted, as_of, publishing), as_of, publishing)
+
+    messages = site.read(OUTBOX)
+    return _accounts_with_counts(
+        site,
+        ["privileges", "frozen", "ban_datetime"],
+        new_log_rows=_logged_since(given.rap_logs, site),
+        ban_events=messages.where(F.col("channel") == BAN_CHANNEL),
+        notices=messages.where(F.col("channel") == NOTICE_CHANNEL),
     )

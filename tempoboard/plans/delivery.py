@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tempoboard.operators import accounts, leaderboards
 from tempoboard.operators.accounts import RULED_COLUMNS
 from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
+from tempoboard.operators.selections import stacked
 from tempoboard.plans import cycle
+from tempoboard.plans.exports import take_in_export
 from tempoboard.settings import DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import key_value
 from tempoboard.sinks.database import LiveTable
@@ -23,9 +25,11 @@ from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
 from tempoboard.storage.spec import TableSpec
 from tempoboard.workspace import Workspace
 
-# The boards as the store holds them once the unsent changes have reached it.
+# The boards as of the last delivery, and the entries whose state the store has yet to be told.
 DELIVERED_BOARDS = TableSpec("delivered_boards", BOARDS.ddl, BOARDS.key)
-UNSENT_CHANGES = TableSpec("unsent_board_changes", f"{BOARDS.ddl}, deleted boolean", BOARDS.key)
+UNSENT_ENTRIES = TableSpec(
+    "unsent_board_changes", "mode int, scope string, country string, user_id bigint", BOARDS.key
+)
 DELIVERED_MESSAGES = TableSpec(
     "delivered_messages", "channel string, user_id bigint, deadline bigint", OUTBOX.key
 )
@@ -56,19 +60,50 @@ def write_back(site: Workspace, database: DatabaseTables) -> None:
     LiveTable(database, USER_BADGES).delete(revoked)
 
 
+def maintain_for_store(
+    site: Workspace, as_of: int, publishing: Publishing, only_changes: bool = False
+) -> Workspace:
+    """Run a cycle, and note for delivery every board entry that its rules set or remove.
+
+    That includes entries which the boards already had, or never had, so the delivery also repairs
+    a store that has lost its content or was filled by others. ``only_changes`` saves this work
+    from the second delivery on, for a store that is known to be intact.
+    """
+    if only_changes and site.holds(DELIVERED_BOARDS):
+        return cycle.maintain(site, as_of, publishing)
+    eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, as_of)
+    due = accounts.due_restrictions(site.users, as_of)
+    named = stacked([leaderboards.board_changes(eligibility), leaderboards.eviction_targets(due)])
+    return cycle.maintain(
+        site, as_of, publishing, last_step=lambda after: after.append(UNSENT_ENTRIES, named)
+    )
+
+
 def deliver_boards(site: Workspace, connect: Connect, key_prefix: str = "") -> Workspace:
-    """Send the store the board entries that have changed since the last delivery.
+    """Tell the store the present state of the entries that are noted or have changed.
 
-    The changes are recorded before they are sent. If sending breaks off, they are still there
-    to be sent again, even if the boards have meanwhile changed back.
+    These are recorded before they are sent. If sending breaks off, they are still there to be
+    sent again, even if the boards have meanwhile changed back.
     """
+    key = list(BOARDS.key)
     delivered = site.read(DELIVERED_BOARDS) if site.holds(DELIVERED_BOARDS) else site.source.boards
-    new = leaderboards.board_differences(delivered, site.boards)
-    unsent = site.read(UNSENT_CHANGES).join(new, list(BOARDS.key), "left_anti").unionByName(new)
-    site = site.replace(UNSENT_CHANGES, unsent).replace(DELIVERED_BOARDS, site.boards).publish()
-    commands = leaderboards.board_commands(site.read(UNSENT_CHANGES), key_prefix)
+    changed = leaderboards.board_differences(delivered, site.boards)
+    unsent = stacked([site.read(UNSENT_ENTRIES), changed]).select(key).distinct()
+    site = site.replace(UNSENT_ENTRIES, unsent).replace(DELIVERED_BOARDS, site.boards).publish()
+    states = site.read(UNSENT_ENTRIES).join(site.boards, key, "left")
+    commands = leaderboards.board_commands(states.withColumn("deleted", F.isnull("pp")), key_prefix)
     key_value.send_board_commands(key_value.command_batches(commands), connect)
-    return site.replace(UNSENT_CHANGES, UNSENT_CHANGES.empty(site.spark)).publish()
+    return site.replace(UNSENT_ENTRIES, UNSENT_ENTRIES.empty(site.spark)).publish()
+
+
+def deliver_to_store(
+    site: Workspace, connect: Connect, publishing: Publishing = DEFAULT_PUBLISHING
+) -> Workspace:
+    """Send the boards, the country list and the cache. Doing so again does no harm."""
+    site = deliver_boards(site, connect, publishing.board_prefix)
+    key_value.send_country_list(site.read(COUNTRY_LIST), publishing.country_list_key, connect)
+    key_value.send_cache(site.read(CACHE), connect)
+    return site
 
 
 def deliver_messages(site: Workspace, channel: str, send: Callable[[DataFrame], None]) -> Workspace:
@@ -96,12 +131,32 @@ def deliver(
     def post(notices: DataFrame) -> None:
         notices.foreach(lambda notice: post_notice(notice.payload))
 
-    site = deliver_boards(site, connect, publishing.board_prefix)
-    key_value.send_country_list(site.read(COUNTRY_LIST), publishing.country_list_key, connect)
-    key_value.send_cache(site.read(CACHE), connect)
+    site = deliver_to_store(site, connect, publishing)
     return deliver_messages(deliver_messages(site, BAN_CHANNEL, announce), NOTICE_CHANNEL, post)
 
 
+def repair_live_store(
+    spark: SparkSession,
+    data_dir: Source,
+    *,
+    out_dir: str,
+    as_of: int,
+    connect: Connect,
+    publishing: Publishing = DEFAULT_PUBLISHING,
+) -> DataFrame:
+    """Run the cycle on an export and make the key-value store right, whatever it held before."""
+    site = take_in_export(Workspace.open(spark, data_dir, out_dir))
+    site = deliver_to_store(maintain_for_store(site, as_of, publishing), connect, publishing)
+    return cycle.published(site, publishing)
+
+
+def with_live_accounts(site: Workspace) -> Workspace:
+    """Copy accounts, badges and log from a source that has the earlier cycles' changes."""
+    for spec in (USERS, USER_BADGES, RAP_LOGS):
+        site = site.replace(spec, site.source.read(spec))
+    return site.flush()
+
+
 def run_live_cycle(
     spark: SparkSession,
     data_dir: Source,
@@ -111,10 +166,14 @@ def run_live_cycle(
     connect: Connect,
     post_notice: PostNotice,
     publishing: Publishing = DEFAULT_PUBLISHING,
+    only_changes: bool = False,
 ) -> DataFrame:
-    """Run the cycle on the live database, write its changes back, and deliver its results."""
-    database = open_database(spark, data_dir)
-    site = cycle.with_fresh_accounts(Workspace.open(spark, database, out_dir))
-    site = cycle.maintain(site, as_of, publishing)
+    """Run the cycle on the live database, write its changes back, and deliver its results.
+
+    Each delivery repairs the store's boards, unless it is to send ``only_changes``.
+    """
+    database = open_database(spark, data_dir).as_of_now()
+    site = with_live_accounts(Workspace.open(spark, database, out_dir))
+    site = maintain_for_store(site, as_of, publishing, only_changes)
     write_back(site, database)
     return cycle.published(deliver(site, connect, post_notice, publishing), publishing)

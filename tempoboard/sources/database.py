@@ -1,15 +1,15 @@
 """Tables read straight from the game's relational database over JDBC."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempoboard.sources.schemas import BOARDS, TABLE_SEQUENCES
+from tempoboard.sources.schemas import BOARDS, SCORE_TABLES, TABLE_SEQUENCES
 from tempoboard.sources.tables import GameTables
 from tempoboard.storage.spec import SchemaError, TableSpec
 
@@ -17,6 +17,12 @@ from tempoboard.storage.spec import SchemaError, TableSpec
 _COLUMN_ALIASES = {("user_badges", "user_id"): "user"}
 
 
+class _Stretch(NamedTuple):
+    rows: int
+    lowest: int
+    highest: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A database, its JDBC properties, and how many connections a job may open to it at once."""
@@ -26,28 +32,54 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, relation: str, **options: object) -> DataFrame:
-        """A table, or a query in brackets with an alias."""
-        reader = self.spark.read.options(fetchsize=10_000, **options)
-        return reader.jdbc(self.url, relation, properties=dict(self.properties))
+    def read(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
+        """A table, read over one connection or over one for each of the conditions."""
+        reader = self.spark.read.option("fetchsize", 10_000)
+        return reader.jdbc(self.url, relation, predicates=conditions, properties=dict(self.properties))
+
+    def read_in_ranges(self, table: str, column: str, up_to_now: bool = False) -> DataFrame:
+        """A table read over several connections, each taking a range of an integer column.
 
-    def bounds(self, table: str, column: str) -> tuple[int, int] | None:
-        """The lowest and highest value of an integer column, found by the database."""
+        The ranges hold about equally many rows, whatever gaps the values have. With ``up_to_now``,
+        rows that arrive later with higher values are left out, however often the table is read.
+        """
         name = self.quoted(column)
-        query = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) AS bounds"
-        lowest, highest = self.read(query).first()
-        return None if lowest is None else (int(lowest), int(highest))
-
-    def read_in_ranges(self, table: str, column: str) -> DataFrame:
-        """A table read over several connections, each taking a range of an integer column."""
-        lowest, highest = self.bounds(table, column) or (0, 0)
-        return self.read(
-            table,
-            partitionColumn=column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
+        stretches = self._stretches(table, name)
+        if not stretches:
+            return self.read(table, [f"{name} IS NULL"] if up_to_now else None)
+        total, passed, range_starts = sum(stretch.rows for stretch in stretches), 0, {}
+        for stretch in stretches:
+            range_starts.setdefault(passed * self.connections // total, stretch.lowest)
+            passed += stretch.rows
+        cuts = list(range_starts.values())[1:]
+        last = f"{name} <= {stretches[-1].highest}" if up_to_now else f"{name} IS NOT NULL"
+        first, *others = [*(f"{name} < {cut}" for cut in cuts), last]
+        ranges = [f"{name} >= {cut} AND {below}" for cut, below in zip(cuts, others)]
+        return self.read(table, [f"({first} OR {name} IS NULL)", *ranges])
+
+    def _stretches(self, table: str, name: str) -> list[_Stretch]:
+        """Halve the values until no stretch of several has over half a connection's share."""
+        with self.connect() as connection, closing(connection.createStatement()) as sql:
+
+            def measured(*conditions: str) -> list[_Stretch]:
+                found = []
+                for condition in conditions:
+                    figures = f"COUNT({name}), MIN({name}), MAX({name})"
+                    result = sql.executeQuery(f"SELECT {figures} FROM {table} WHERE {name} {condition}")
+                    result.next()
+                    found.append(_Stretch(*[result.getLong(place) for place in (1, 2, 3)]))
+                return [stretch for stretch in found if stretch.rows]
+
+            done, pending = [], measured("IS NOT NULL")
+            limit = sum(stretch.rows for stretch in pending) / (2 * self.connections)
+            while pending:
+                rows, lowest, highest = stretch = pending.pop()
+                if rows <= limit or lowest == highest:
+                    done.append(stretch)
+                else:
+                    cut = (lowest + highest) // 2
+                    pending += measured(f"BETWEEN {cut + 1} AND {highest}", f"BETWEEN {lowest} AND {cut}")
+            return done
 
     @contextmanager
     def connect(self) -> Iterator[Any]:
@@ -77,6 +109,7 @@ class DatabaseTables(GameTables):
 
     Databases differ in their integer widths and in the case of names, so columns are matched
     without regard to case and converted to the declared types. A missing column is an error.
+    A score table ends where it did when it was first opened, so all steps see the same plays.
 
     Args:
         catalog: The relation that lists each table's next id.
@@ -88,8 +121,18 @@ class DatabaseTables(GameTables):
         self.spark = database.spark
         self.database = database
         self._catalog = catalog
+        self._opened: dict[TableSpec, DataFrame] = {}
+
+    def as_of_now(self) -> "DatabaseTables":
+        """The same tables, with the plays that have arrived since they were opened."""
+        return DatabaseTables(self.database, self._catalog)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if spec not in self._opened:
+            self._opened[spec] = self._open(spec)
+        return self._opened[spec]
+
+    def _open(self, spec: TableSpec) -> DataFrame:
         if spec == BOARDS:
             # The database has no boards. They start empty and continue from the output folder.
             return spec.empty(self.spark)
@@ -98,7 +141,8 @@ class DatabaseTables(GameTables):
             rows = self.database.read(self._catalog)
         else:
             split_by = next(f.name for f in spec.schema if f.dataType.simpleString() == "bigint")
-            rows = self.database.read_in_ranges(spec.name, names[split_by])
+            holds_plays = spec in SCORE_TABLES.values()
+            rows = self.database.read_in_ranges(spec.name, names[split_by], up_to_now=holds_plays)
         renamed = rows.select([F.col(stored).alias(name) for name, stored in names.items()])
         return renamed.to(spec.schema)
 

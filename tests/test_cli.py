@@ -21,7 +21,6 @@ def test_options_become_the_jobs_arguments():
         "out_dir": "out",
         "as_of": 5,
         "publishing": Publishing(site_prefix="web:"),
-        "reload_accounts": False,
     }
 
 

@@ -5,13 +5,25 @@ from pathlib import Path
 import pytest
 
 from tempoboard.operators.totals import MissingCounterError
-from tempoboard.plans import cycle
+from tempoboard.plans import accounts, cycle
+from tempoboard.plans.exports import take_in_export
 from tempoboard.sinks.schemas import CACHE, COUNTRY_LIST, OUTBOX
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
 from tempoboard.sources.tables import MissingTableError
 from tempoboard.storage.versions import ConflictError
 from tempoboard.workspace import Workspace
-from tests.support import T, badge, beatmap, first_place, play, rating, rows_of, user, write_tables
+from tests.support import (
+    DAY,
+    T,
+    badge,
+    beatmap,
+    first_place,
+    play,
+    rating,
+    rows_of,
+    user,
+    write_tables,
+)
 
 OUTPUTS = (USERS, USER_BADGES, BOARDS, RAP_LOGS, OUTBOX, COUNTRY_LIST, CACHE)
 
@@ -32,7 +44,7 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def unbroken(spark, folder):
     """A workspace before and after one cycle."""
-    before = Workspace.open(spark, folder)
+    before = take_in_export(Workspace.open(spark, folder))
     return before, cycle.maintain(before, T)
 
 
@@ -92,8 +104,50 @@ def test_a_missing_table_fails_before_anything_is_written(spark, tmp_path, out_d
     assert not Path(out_dir).exists()
 
 
-def test_reloading_takes_accounts_from_the_source_but_keeps_boards_and_outbox(unbroken):
-    before, after = unbroken
-    reloaded = cycle.with_fresh_accounts(after)
-    assert rows_of(reloaded.users) == rows_of(before.users) != rows_of(after.users)
-    assert (reloaded.boards.count(), reloaded.read(OUTBOX).count()) == (2, 2)
+def test_the_same_export_changes_nothing(unbroken):
+    assert rows_of(take_in_export(unbroken[1]).users) == rows_of(unbroken[1].users)
+    assert take_in_export(unbroken[1]).user_badges.isEmpty()
+
+
+def test_a_second_cycle_takes_in_new_accounts_and_freezes_and_keeps_the_log(spark, tables):
+    old = [user(1, frozen=T), user(2, frozen=T), user(3), user(4), user(6, frozen=T)]
+    new = [user(1, frozen=T), user(2, frozen=T, privileges=19), user(3, frozen=T + 5), user(5)]
+    new += [user(6, frozen=T + 9)]
+    ratings = [rating(id) for id in range(1, 7)]
+    exports = {T: tables(users=old, user_stats=ratings), T + 9: tables(users=new, user_stats=ratings)}
+    assert rows_of(cycle.cycles_on_exports(spark, exports).drop("can_custom_badge")) == [
+        (1, 2, 0, T, 0, 1, 2),
+        (2, 18, 0, T, 0, 1, 2),
+        (3, 2, 0, T + 9, 0, 1, 2),
+        (5, 3, 0, 0, 2, 0, 0),
+        (6, 2, 0, T + 9, 0, 2, 4),
+    ]
+
+
+def test_a_pardon_is_taken_in_but_an_enforced_deadline_does_not_return(spark, tables, out_dir):
+    def after(account):
+        folder = tables(users=[account])
+        accounts.restrict_frozen_users(spark, folder, out_dir=out_dir)
+        site = Workspace.open(spark, folder, out_dir)
+        return *rows_of(site.users, "privileges", "frozen")[0], site.rap_logs.count()
+
+    assert after(user(1, frozen=T)) == after(user(1, privileges=2)) == (2, 0, 1)
+    assert after(user(1, frozen=T)) == (3, 0, 1)
+
+
+def test_stopped_consecutive_cycles_resume_and_report_every_clock(spark, tables, out_dir):
+    folder = tables(
+        users=[
+            user(1, frozen=T + 1800),
+            user(2, privileges=7, donor_expire=T + 1800, register_datetime=T - DAY + 1800),
+            user(3, privileges=None, frozen=None),
+        ],
+        user_stats=[rating(1), rating(2), rating(3)],
+        user_badges=[badge(2, 36), badge(2, 36)],
+    )
+    cycle.consecutive_cycles(spark, folder, out_dir=out_dir, cycles=2)
+    assert rows_of(cycle.consecutive_cycles(spark, folder, out_dir=out_dir)) == [
+        (T, 0, 0, 0, 4, 0, 2, 2, 1),
+        (T + 1800, 0, 0, 1, 2, 1, 2, 1, 0),
+        (T + 3600, 1, 2, 0, 2, 1, 1, 1, 0),
+    ]

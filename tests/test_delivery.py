@@ -11,13 +11,31 @@ from tempoboard.settings import Publishing
 from tempoboard.sinks import key_value
 from tempoboard.sinks.database import LiveTable
 from tempoboard.sources import Database, DatabaseTables, open_tables
-from tempoboard.sources.schemas import BOARDS, DATABASE_TABLES, TABLE_SEQUENCES, USER_BADGES, USERS
+from tempoboard.sources.schemas import (
+    BOARDS,
+    DATABASE_TABLES,
+    SCORE_TABLES,
+    TABLE_SEQUENCES,
+    USER_BADGES,
+    USERS,
+)
 from tempoboard.sql import load_sql
 from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import SchemaError
 from tempoboard.workspace import Workspace
 from tests.fake_store import FakeStore
-from tests.support import T, assert_matches_sql, badge, beatmap, entry, play, rating, rows_of, user
+from tests.support import (
+    T,
+    assert_matches_sql,
+    badge,
+    beatmap,
+    entry,
+    play,
+    rating,
+    rows_of,
+    user,
+    values_of,
+)
 
 
 def execute(database, statement):
@@ -160,3 +178,57 @@ def test_live_cycles_keep_database_store_and_moderators_in_step(
     assert content["b:leaderboard:std"] == content["b:leaderboard:std:de"] == {"2": 200}
     assert (content["country_list"], content["s:top:scores:pp"]) == ({"DE": 2}, "800")
     assert content["kick"] == ["3", "1"] and len(content["webhook"]) == 2
+
+
+def test_a_store_that_others_filled_or_that_was_flushed_is_repaired(spark, tables, tmp_path, out_dir):
+    folder = tables(
+        users=[user(1), user(2, privileges=0), user(3, frozen=T), user(4, frozen=T, country="XX")],
+        user_stats=[rating(1), rating(2), rating(4)],
+    )
+    filled, flushed = FakeStore(tmp_path / "filled"), FakeStore(tmp_path / "flushed")
+    foreign = filled.pipeline()
+    for key in ("leaderboard:std", "relaxboard:ctb:de", "leaderboard:std:xx", "other"):
+        foreign.zadd(key, dict.fromkeys("2349", 5))
+    foreign.execute()
+
+    def boards_after(as_of, store):
+        delivery.repair_live_store(spark, folder, out_dir=out_dir, as_of=as_of, connect=store.connect)
+        sets = {key: value for key, value in store.content().items() if isinstance(value, dict)}
+        assert len(store.content()) - len(sets) == 35
+        return {key: "".join(sorted(members)) for key, members in sets.items()}
+
+    own = {"leaderboard:std": "1", "leaderboard:std:de": "1", "country_list": "DE"}
+    assert boards_after(T, filled) == own | {
+        "leaderboard:std": "19",
+        "relaxboard:ctb:de": "249",
+        "leaderboard:std:xx": "2349",
+        "other": "2349",
+    }
+    assert boards_after(T + 1800, flushed) == own
+
+
+def test_ranges_are_balanced_across_id_gaps_and_end_where_the_table_did(spark, tables, live):
+    ids = [*range(20), *range(500_000_000, 500_000_900), *range(2**62, 2**62 + 80)]
+    url = live(tables(scores=map(play, ids)), SCORE_TABLES[0]).database.url
+    source = DatabaseTables(Database(spark, url, connections=8))
+    scores = source.read(SCORE_TABLES[0])
+    execute(source.database, f'INSERT INTO scores ("id") VALUES ({2**62 + 80})')
+    sizes = values_of(scores.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 1000 and len(sizes) == 8 and max(sizes) <= 1.5 * 1000 / 8
+    assert source.as_of_now().read(SCORE_TABLES[0]).count() == 1001
+
+
+@pytest.mark.parametrize("gets_made", [True, False])
+def test_a_failure_while_staging_leaves_no_table_behind(tables, live, monkeypatch, gets_made):
+    source, stage = live(tables(users=[user(1, frozen=T)]), USERS), LiveTable._stage
+
+    def failing(table, changes):
+        if gets_made:
+            stage(table, changes)
+        raise ConnectionError
+
+    monkeypatch.setattr(LiveTable, "_stage", failing)
+    with pytest.raises(ConnectionError):
+        LiveTable(source, USERS).update(RULED_COLUMNS, lambda rows: apply_account_rules(rows, T))
+    catalog = source.database.read("sys.systables").where("tabletype = 'T'")
+    assert values_of(catalog, "tablename") == ["USERS"]
