@@ -8,7 +8,7 @@ from tempoboard.functions.plays import awards_pp, is_outstanding
 from tempoboard.models import pp
 from tempoboard.operators.selections import as_lookup, players
 from tempoboard.rules import RANKED
-from tempoboard.storage.scratch import materialize
+from tempoboard.storage.scratch import leaves_only_result, materialize
 
 # Robust standard deviations above the expected pp from which a play is flagged.
 THRESHOLD = 4.0
@@ -19,17 +19,20 @@ _MIN_SPREAD = 0.05
 _NORMAL_IQR = 1.349
 # A player's habit is trusted about as much as this many ordinary plays.
 _HABIT_PRIOR = 5
+# Standard deviations by which a player's other plays must be inflated to make it a habit.
+_MIN_HABIT = 1.0
 
 
+@leaves_only_result
 def suspicious_plays(
     plays: DataFrame, users: DataFrame, beatmaps: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Counting plays with far more pp than their map, modifiers and accuracy explain.
 
     ``map_score`` is the excess in standard deviations of the mode. ``player_score`` is what is
-    left of it after allowing for the player's other plays. ``reason`` is ``one_off`` if both
-    reach the threshold, ``habitual`` if the player's other plays are inflated as well, and
-    ``impossible`` for values that the game cannot produce. Two flags tell whether the play
+    left of it after allowing for the player's other plays. ``reason`` is ``impossible`` for
+    values that the game cannot produce, ``habitual`` if those other plays are inflated as well,
+    by a standard deviation or more, and else ``one_off``. Two flags tell whether the play
     qualifies for the high-pp feed and competes for the record, which makes it urgent.
     """
     rated = pp.counting_plays(plays).where(F.col("pp").isNotNull())
@@ -53,9 +56,10 @@ def suspicious_plays(
         .withColumn("map_score", (F.col("excess") - F.col("usual")) / F.col("spread"))
         .where(impossible | (F.col("map_score") >= threshold))
     )
-    habit = (F.col("excess_sum") - F.col("excess")) / (F.col("player_plays") - 1 + _HABIT_PRIOR)
-    player_score = F.col("map_score") - F.zeroifnull(habit) / F.col("spread")
-    reason = F.when(impossible, "impossible").when(player_score >= threshold, "one_off")
+    others = (F.col("excess_sum") - F.col("excess")) / (F.col("player_plays") - 1 + _HABIT_PRIOR)
+    habit = F.zeroifnull(others) / F.col("spread")
+    player_score = F.col("map_score") - habit
+    reason = F.when(impossible, "impossible").when(habit >= _MIN_HABIT, "habitual")
     for_feed = is_public() & awards_pp() & is_outstanding()
     for_record = is_public() & is_vetted() & (F.col("ranked") == RANKED) & (F.col("play_mode") == 0)
     return (
@@ -72,7 +76,7 @@ def suspicious_plays(
             F.col("estimated_pp").alias("expected_pp"),
             "map_score",
             player_score.alias("player_score"),
-            reason.otherwise("habitual").alias("reason"),
+            reason.otherwise("one_off").alias("reason"),
             for_feed.eqNullSafe(True).alias("qualifies_for_feed"),
             for_record.eqNullSafe(True).alias("competes_for_record"),
         )

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempoboard.operators.skew import join_lookup
 from tempoboard.storage.scratch import materialize
 
 
@@ -32,20 +33,19 @@ def with_fitted(rows: DataFrame, effects: Effects) -> DataFrame:
     for factor, table in effects.items():
         lookup = table.select(*factor.keys, "effect")
         if factor.is_bounded:
-            lookup = F.broadcast(lookup)
-        rows = (
-            rows.join(lookup, list(factor.keys), "left")
-            .withColumn("fitted", F.col("fitted") + F.zeroifnull("effect"))
-            .drop("effect")
-        )
+            rows = rows.join(F.broadcast(lookup), list(factor.keys), "left")
+        else:
+            rows = join_lookup(rows, lookup, factor.keys, "left", spread_by="id")
+        rows = rows.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect")
     return rows
 
 
 def fit_effects(cells: DataFrame, updates: Sequence[Factor]) -> Effects:
     """Backfit: each update re-estimates one factor from what the others leave unexplained.
 
-    ``cells`` holds the factors' keys, the number ``n`` of observations and their ``total``. It is
-    read once per update, so it should be stored. Each factor's table has its keys and ``effect``.
+    ``cells`` holds the factors' keys, an ``id``, the number ``n`` of observations and their
+    ``total``. It is read once per update, so it should be stored. Each factor's table has its keys
+    and ``effect``.
     """
     effects: dict[Factor, DataFrame] = {}
     for factor in updates:

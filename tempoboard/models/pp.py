@@ -52,7 +52,7 @@ def counting_plays(plays: DataFrame) -> DataFrame:
 def fit(training_plays: DataFrame) -> Effects:
     """Fit the model to ``counting_plays`` that have pp."""
     cells = training_plays.groupBy("mode", "mods_key", "map_key", "accuracy_band").agg(
-        F.count("*").alias("n"), F.sum("log_pp").alias("total")
+        F.min("id").alias("id"), F.count("*").alias("n"), F.sum("log_pp").alias("total")
     )
     return fit_effects(materialize(cells), _UPDATES)
 

@@ -7,6 +7,7 @@ from tempoboard.functions.accounts import is_public
 from tempoboard.functions.plays import is_counting
 from tempoboard.models.holdout import split_by
 from tempoboard.operators.selections import players
+from tempoboard.operators.skew import join_lookup
 from tempoboard.rules import COUNTING, PASSED
 from tempoboard.storage.scratch import materialize
 
@@ -59,7 +60,7 @@ def playing_styles(plays: DataFrame, users: DataFrame) -> DataFrame:
     }
     restricted = (~is_public() & (F.col("ban_datetime") > 0)).eqNullSafe(True)
     return (
-        measured.join(averages, field, "left")
+        join_lookup(measured, averages, field, "left", spread_by="id")
         .groupBy(F.col("userid").alias("user_id"))
         .agg(*[value.alias(name) for name, value in summary.items()])
         .join(players(users, restricted.alias("restricted"), key="user_id"), "user_id")

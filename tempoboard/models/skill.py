@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tempoboard.functions.modes import of_mode
 from tempoboard.functions.plays import is_counting
-from tempoboard.operators.selections import map_ids, stacked, with_mode
+from tempoboard.operators.selections import map_ids, on_maps, stacked, with_mode
 from tempoboard.operators.skew import kept_by_key
-from tempoboard.storage.scratch import iterate, materialize
+from tempoboard.storage.scratch import iterate, leaves_only_result, materialize
 
 PASSES = 10
 # Imagined average plays that pull the effect of a rarely seen player or map towards zero.
@@ -16,6 +16,7 @@ PRIOR_PLAYS = 5
 _PLAYER, _MAP = ["mode", "userid"], ["mode", "beatmap_id"]
 
 
+@leaves_only_result
 def skill_and_difficulty(plays: DataFrame, beatmaps: DataFrame, passes: int = PASSES) -> DataFrame:
     """Per mode: each player's expected accuracy on an average map, and the reverse for maps.
 
@@ -25,7 +26,7 @@ def skill_and_difficulty(plays: DataFrame, beatmaps: DataFrame, passes: int = PA
     encounters = materialize(
         with_mode(plays)
         .where(is_counting() & F.col("userid").isNotNull() & F.col("accuracy").isNotNull())
-        .join(map_ids(beatmaps), "beatmap_md5")
+        .transform(on_maps, map_ids(beatmaps))
         .groupBy("mode", "userid", "beatmap_id")
         .agg(F.count("*").alias("n"), F.sum("accuracy").alias("total"))
     )

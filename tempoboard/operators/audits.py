@@ -122,26 +122,29 @@ def score_counter_reconciliation(plays: DataFrame, catalog_counts: DataFrame) ->
     )
 
 
-def late_play_report(plays: DataFrame) -> DataFrame:
-    """Count plays by how far they lag behind the newest play that arrived before them.
+def with_arrival(plays: DataFrame) -> DataFrame:
+    """The plays that have a time, with ``arrived_at``: the newest time among the ids up to theirs.
 
     The running maximum is taken within blocks of consecutive ids, each seeded with the maximum
     of all earlier blocks.
     """
     block = ["rx", "block"]
-    arrivals = plays.where(has_time()).select(
-        "rx", "id", "time", F.shiftright("id", _ARRIVAL_BLOCK_BITS).alias("block")
-    )
+    arrivals = plays.where(has_time()).withColumn("block", F.shiftright("id", _ARRIVAL_BLOCK_BITS))
     newest_per_block = arrivals.groupBy(block).agg(F.max("time").alias("newest"))
     in_order = OrderedGroups.of(newest_per_block, ["rx"], ["block"])
     blocks = in_order.running(newest_before=highest_before(F.col("newest"))).rows
 
     so_far = Window.partitionBy(block).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    lateness = F.greatest("newest_before", F.max("time").over(so_far)) - F.col("time")
+    arrived_at = F.greatest("newest_before", F.max("time").over(so_far))
+    return arrivals.join(blocks, block).select(*plays.columns, arrived_at.alias("arrived_at"))
+
+
+def late_play_report(plays: DataFrame) -> DataFrame:
+    """Count plays by how far they lag behind the newest play that arrived before them."""
     bands = [F.when(F.col("lateness") <= bound, name) for name, bound in LATENESS_BANDS.items()]
     return (
-        arrivals.join(blocks, block)
-        .withColumn("lateness", lateness)
+        with_arrival(plays)
+        .withColumn("lateness", F.col("arrived_at") - F.col("time"))
         .groupBy(score_table_name(), F.coalesce(*bands, F.lit("later")).alias("band"))
         .agg(F.count("*").alias("plays"), F.max("lateness").alias("max_lateness"))
     )

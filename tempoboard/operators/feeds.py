@@ -1,6 +1,9 @@
 """The homepage's two feeds per mode: new first places and outstanding plays."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.accounts import in_good_standing
@@ -14,6 +17,8 @@ from tempoboard.storage.scratch import materialize
 
 _PLAYER_DETAILS = ("username", "country")
 _MAP_DETAILS = ("song_name", "beatmap_id", "beatmapset_id")
+# Up to this many ids are named one by one in a scan's filter.
+_MAX_LISTED_IDS = 500
 
 
 def first_place_claims(scores_first: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def recent_first_places(
     """The ten newest first places of each mode, whatever their age or the map's state.
 
     The result does not depend on ``as_of``; it only says where to look first. The week before it
-    normally fills every feed, and only modes that it leaves short are joined with all history.
+    normally fills every feed. History is searched only for the claims of modes left short.
     """
 
     def newest(claims: DataFrame, among: DataFrame) -> DataFrame:
@@ -54,7 +59,8 @@ def recent_first_places(
     filled = [row.mode for row in feeds.where(F.col("position") == LIST_LENGTH).collect()]
     if len(filled) < len(MODES):
         is_filled = F.col("mode").isin(filled)
-        feeds = feeds.where(is_filled).unionByName(newest(claims.where(~is_filled), plays))
+        short = claims.where(~is_filled)
+        feeds = feeds.where(is_filled).unionByName(newest(short, plays.where(_may_be_in(short))))
     return feeds.select(
         "mode",
         "position",
@@ -69,6 +75,18 @@ def recent_first_places(
     )
 
 
+def _may_be_in(claims: DataFrame) -> Column:
+    """A filter that passes all claimed plays and lets the scans skip other tables and files."""
+    listed = claims.select("rx", "id").limit(_MAX_LISTED_IDS + 1).collect()
+    if len(listed) <= _MAX_LISTED_IDS:
+        variants = {claim.rx for claim in listed}
+        tests = {rx: F.col("id").isin([c.id for c in listed if c.rx == rx]) for rx in variants}
+    else:
+        bounds = claims.groupBy("rx").agg(F.min("id"), F.max("id")).collect()
+        tests = {rx: F.col("id").between(lowest, highest) for rx, lowest, highest in bounds}
+    return reduce(or_, [(F.col("rx") == rx) & test for rx, test in tests.items()], F.lit(False))
+
+
 def high_pp_candidates(plays: DataFrame, as_of: int) -> DataFrame:
     """The outstanding plays of the last 24 hours, before their player and map are looked at."""
     return (

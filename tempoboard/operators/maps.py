@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tempoboard.functions.plays import best_play, counts_with_pp, is_counting
 from tempoboard.functions.times import within_last
 from tempoboard.operators.ordering import top_per_group, with_rank
-from tempoboard.operators.selections import public_players, ranked_maps, with_mode
+from tempoboard.operators.selections import on_maps, public_players, ranked_maps, with_mode
 from tempoboard.rules import WEEK
 from tempoboard.storage.scratch import materialize
 
@@ -22,7 +22,7 @@ def personal_bests(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> D
     return (
         with_mode(plays)
         .where(counts_with_pp())
-        .join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
+        .transform(on_maps, ranked_maps(beatmaps, "beatmap_id"))
         .groupBy(*_MAP_BOARD, "userid")
         .agg(best_play().alias("best"))
         .join(public_players(users), "userid", "left_semi")

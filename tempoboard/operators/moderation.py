@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from tempoboard.functions.accounts import is_public, is_vetted
 from tempoboard.functions.modes import of_mode
 from tempoboard.functions.plays import best_play, counts_with_pp, has_time, is_outstanding
-from tempoboard.functions.times import floor_to, utc_date
+from tempoboard.functions.times import ceil_to, floor_to, utc_date
+from tempoboard.operators.audits import with_arrival
 from tempoboard.operators.ordering import (
     OrderedGroups,
     highest_after,
     highest_before,
     percentile,
+    top_per_group,
     total_before,
     with_cumulative_counts,
 )
 from tempoboard.operators.selections import (
     all_modes,
     as_lookup,
+    on_maps,
     players,
     public_players,
     ranked_maps,
@@ -25,6 +28,7 @@ from tempoboard.operators.selections import (
     with_mode,
 )
 from tempoboard.rules import DAY, LIST_LENGTH, REFRESH_INTERVAL, WEEK
+from tempoboard.storage.scratch import leaves_only_result, materialize
 
 PERCENTILES = (50, 90, 99)
 
@@ -37,7 +41,7 @@ def whitelist_review_queue(
     return (
         with_mode(plays)
         .where(is_outstanding())
-        .join(ranked_maps(beatmaps), "beatmap_md5", "left_semi")
+        .transform(on_maps, ranked_maps(beatmaps), "left_semi")
         .groupBy("userid", "rx", "mode")
         .agg(F.count("*").alias("high_plays"), best_play().alias("best"))
         .join(public_players(users, F.zeroifnull("whitelist").alias("whitelist")), "userid")
@@ -59,7 +63,7 @@ def high_pp_threshold_review(plays: DataFrame, users: DataFrame, beatmaps: DataF
     histogram = (
         with_mode(plays)
         .where(counts_with_pp())
-        .join(ranked_maps(beatmaps), "beatmap_md5", "left_semi")
+        .transform(on_maps, ranked_maps(beatmaps), "left_semi")
         .join(public_players(users), "userid", "left_semi")
         .groupBy("mode", "pp")
         .agg(F.count("*").alias("n"))
@@ -77,23 +81,41 @@ def high_pp_threshold_review(plays: DataFrame, users: DataFrame, beatmaps: DataF
     )
 
 
+@leaves_only_result
 def high_pp_feed_coverage(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
-    """Per mode and day, how many outstanding plays were pushed off the feed before it showed them.
+    """Per mode and day of arrival, how many outstanding plays the half-hourly feed never showed.
 
-    The feed is rebuilt every half hour, so of one half hour's plays only the last ten appear.
+    A play's best chance is the first refresh after it arrives. It is missed if it is a day old by
+    then, or if ten newer plays have arrived. Only the ten newest of each refresh's arrivals can
+    be among those, so only they are carried on to the later refreshes of their 24 hours.
     """
-    per_refresh = (
-        with_mode(plays)
-        .where(is_outstanding() & has_time())
-        .join(ranked_maps(beatmaps), "beatmap_md5", "left_semi")
+    outstanding = materialize(
+        with_mode(with_arrival(plays))
+        .where(is_outstanding())
+        .select("mode", "id", "userid", "beatmap_md5", "time", "arrived_at")
+    )
+    arrivals = materialize(
+        on_maps(outstanding, ranked_maps(beatmaps), "left_semi")
         .join(public_players(users), "userid", "left_semi")
-        .groupBy("mode", floor_to(F.col("time") - 1, REFRESH_INTERVAL).alias("last_refresh"))
-        .agg(F.count("*").alias("n"))
+        .withColumn("refresh", ceil_to(F.col("arrived_at"), REFRESH_INTERVAL))
+    )
+    newest_first = [F.desc("time"), F.desc("id")]
+    last_chance = floor_to(F.col("time") + DAY - 1, REFRESH_INTERVAL)
+    in_time = arrivals.where(F.col("refresh") <= last_chance)
+    carried = top_per_group(in_time, ["mode", "refresh"], newest_first).withColumn(
+        "feed", F.explode(F.sequence("refresh", last_chance, F.lit(REFRESH_INTERVAL)))
+    )
+    feeds = top_per_group(carried, ["mode", "feed"], newest_first)
+    per_refresh = (
+        stacked([arrivals, feeds.where(F.col("feed") == F.col("refresh"))])
+        .groupBy("mode", "refresh")
+        .agg(F.count_if(F.isnull("feed")).alias("arrived"), F.count("feed").alias("shown"))
+        .withColumn("last_refresh", F.col("refresh") - REFRESH_INTERVAL)
     )
     return per_refresh.groupBy("mode", utc_date("last_refresh").alias("day")).agg(
-        F.sum("n").alias("outstanding_plays"),
-        F.sum(F.greatest(F.col("n") - LIST_LENGTH, F.lit(0))).alias("never_shown"),
-        F.max("n").alias("most_per_refresh"),
+        F.sum("arrived").alias("outstanding_plays"),
+        F.sum(F.col("arrived") - F.col("shown")).alias("never_shown"),
+        F.max("arrived").alias("most_per_refresh"),
     )
 
 

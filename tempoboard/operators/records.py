@@ -21,6 +21,7 @@ from tempoboard.operators.ordering import (
 from tempoboard.operators.selections import (
     all_variants,
     map_ids,
+    on_maps,
     players,
     public_players,
     ranked_maps,
@@ -39,9 +40,9 @@ def may_be_record() -> Column:
 
 def record_contenders(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
     """The possible records of vetted public players on ranked (not approved) maps."""
+    maps = beatmaps.where(F.col("ranked") == RANKED).select("beatmap_md5")
     return (
-        plays.where(may_be_record())
-        .join(beatmaps.where(F.col("ranked") == RANKED), "beatmap_md5", "left_semi")
+        on_maps(plays.where(may_be_record()), maps, "left_semi")
         .join(public_players(users, "username", "whitelist"), "userid")
         .where(is_vetted())
     )
@@ -118,7 +119,7 @@ def map_lead_history(plays: DataFrame, beatmaps: DataFrame) -> DataFrame:
         .select(*contest, "time", "id", "userid", "pp")
         .where(F.col("userid").isNotNull() & F.col("beatmap_md5").isNotNull())
     )
-    contests = OrderedGroups.of(contenders, contest, ["time", "id"], from_files=True)
+    contests = OrderedGroups.of(contenders, contest, ["time", "id"])
     leads = _record_breakers(contests).running(
         previous=previous_row("userid"), next=next_row("time")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.operators.selections import stacked
 from tempoboard.operators.skew import kept_by_key
-from tempoboard.storage.scratch import iterate, materialize
+from tempoboard.storage.scratch import iterate, leaves_only_result, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -14,6 +14,7 @@ ITERATIONS = 20
 _NODE = ["is_pool", "userid"]
 
 
+@leaves_only_result
 def takeover_prestige(leads: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Rate everyone who took or lost one of the leads in ``records.map_lead_history``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tempoboard.functions.accounts import is_public
 from tempoboard.functions.modes import combined_mode, variant_offers
 from tempoboard.functions.plays import awards_pp
+from tempoboard.operators.skew import join_lookup
 from tempoboard.rules import MODES, VARIANTS
 
 
@@ -37,6 +38,11 @@ def map_ids(beatmaps: DataFrame) -> DataFrame:
     return as_lookup(beatmaps.groupBy("beatmap_md5").agg(F.min("beatmap_id").alias("beatmap_id")))
 
 
+def on_maps(plays: DataFrame, maps: DataFrame, how: str = "inner") -> DataFrame:
+    """Join plays to a selection of maps, without sending a much-played map to a single task."""
+    return join_lookup(plays, maps, ["beatmap_md5"], how, spread_by="id")
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own key, to rows that may crowd on one value.
 

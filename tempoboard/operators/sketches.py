@@ -101,14 +101,21 @@ def approx_player_rank(ratings: DataFrame, lookup: DataFrame) -> DataFrame:
 def daily_map_sketches(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> DataFrame:
     """The number of plays and a frequent-items sketch of ranked maps, per day of the past week.
 
-    Days are counted back from ``as_of``; plays dated after it belong to the newest one.
+    Days are counted back from ``as_of``; plays dated after it belong to the newest one. Only counts
+    are shuffled. The sketch takes no weights, so each count is spelled out again as it goes in;
+    counting per block of ids keeps them small and a much-played map spread over the tasks.
     """
+    id_block = F.shiftright("id", 20).alias("id_block")
     days_back = F.greatest(whole_steps(as_of - F.col("time"), DAY), F.lit(0))
     sketch = F.call_function("approx_top_k_accumulate", F.col("beatmap_id"), F.lit(TRACKED_MAPS))
     return (
         plays.where(within_last("time", WEEK, as_of))
+        .groupBy("beatmap_md5", (as_of - days_back * DAY).alias("day_end"), id_block)
+        .agg(F.count("*").cast("int").alias("n"))
         .join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
-        .groupBy((as_of - days_back * DAY).alias("day_end"))
+        .repartition("beatmap_id", "id_block")
+        .select("day_end", F.explode(F.array_repeat("beatmap_id", F.col("n"))).alias("beatmap_id"))
+        .groupBy("day_end")
         .agg(F.count("*").alias("plays"), sketch.alias("maps"))
     )
 

@@ -95,7 +95,7 @@ def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataF
     """
     key, hot = list(key), hot_keys(rows, key)
     join_key = key if hot is None else [*key, SALT]
-    partitions = _useful_partitions(rows)
+    partitions = useful_partitions(rows)
 
     def join(values: DataFrame) -> DataFrame:
         partners = values if hot is None else _for_each_salt(values, key, hot)
@@ -112,7 +112,7 @@ def kept_by_key(rows: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataF
         kept.unpersist()
 
 
-def _useful_partitions(rows: DataFrame) -> int:
+def useful_partitions(rows: DataFrame) -> int:
     """The session's number of partitions, or fewer for a table that would leave them idle."""
     spark, row_count = rows.sparkSession, rows.count()
     slices = row_count // slice_rows(spark, row_count)

@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tempoboard.catalog import JOBS
-from tests.support import DAY, WEEK, T, settings
+from tempoboard.operators.selections import on_maps
+from tests.support import DAY, WEEK, T, first_place, rows_of, settings
 
 
 @pytest.fixture
 def plan_of(spark, crowded, as_if_large, capsys):
-    def explain(name):
+    def explain(name, folder=crowded):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            JOBS[name](spark, crowded).explain()
+            JOBS[name](spark, folder).explain()
         plan = capsys.readouterr().out
         assert not re.search("Cartesian|NestedLoop|Python", plan)
         return plan
@@ -68,9 +70,31 @@ def test_sessions_broadcast_only_the_busiest_players_and_shuffle_their_plays_by_
         "beatmap_play_stats",
         "trending_backfill",
         "activity_rollup",
-        "whitelist_review_queue",
         "orphan_audit",
     ],
 )
 def test_users_and_maps_are_not_broadcast_unless_spark_finds_them_small(plan_of, name):
     assert not re.search("Broadcast|SinglePartition", plan_of(name))
+
+
+def test_a_join_on_the_map_broadcasts_only_the_hot_maps_and_salts_them(plan_of):
+    plan = plan_of("whitelist_review_queue")
+    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) == {"LocalTableScan"}
+    assert re.search(r"hashpartitioning\(beatmap_md5#\w+, _salt", plan)
+    assert "SinglePartition" not in plan
+
+
+def test_the_plays_of_a_hot_map_reach_all_tasks_without_help_from_spark(spark, as_if_large):
+    plays = spark.range(9000).selectExpr("id", "string(if(id < 6000, 0, id % 500)) AS beatmap_md5")
+    maps = spark.range(400).selectExpr("string(id) AS beatmap_md5", "id AS beatmap_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = on_maps(plays, maps, "left")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 4000
+    assert rows_of(joined) == rows_of(plays.join(maps, "beatmap_md5", "left"))
+
+
+def test_a_short_first_place_feed_searches_one_score_table_for_its_claimed_ids(plan_of, tables):
+    plan = plan_of("recent_first_places", tables(scores_first=[first_place(77, rx=1)]))
+    (scan,) = scans_of(plan, "scores_relax")
+    assert "EqualTo(id,77)" in scan and not re.search(r"/scores(_ap)?\.parquet", plan)
