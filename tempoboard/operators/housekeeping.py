@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tempoboard.functions.modes import combined_mode, score_table_name, variant_offers
 from tempoboard.functions.plays import has_time
 from tempoboard.functions.times import utc_date
-from tempoboard.operators.selections import all_variants, as_lookup, map_ids, players, stacked
+from tempoboard.operators.selections import (
+    all_variants,
+    as_lookup,
+    map_ids,
+    on_maps,
+    players,
+    stacked,
+)
 from tempoboard.rules import COUNTING, DAY
 from tempoboard.storage.scratch import materialize
 
@@ -33,8 +40,8 @@ def validate_plays(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> D
     }
     usable = F.col("status") == USABLE
     return (
-        plays.join(players(users, F.lit(True).alias("user_exists")), "userid", "left")
-        .join(map_ids(beatmaps), "beatmap_md5", "left")
+        on_maps(plays, map_ids(beatmaps), "left")
+        .join(players(users, F.lit(True).alias("user_exists")), "userid", "left")
         .withColumn("status", status)
         .withColumns({name: F.when(usable, value) for name, value in derived.items()})
         .drop("user_exists")
@@ -93,3 +100,40 @@ def repeated_submissions(plays: DataFrame) -> DataFrame:
         .where(F.col("id") != F.col("kept_id"))
         .select("content.rx", "id", "kept_id", "copies")
     )
+
+
+def ingestion_changes(known: DataFrame, new: DataFrame, as_of: int) -> DataFrame:
+    """All new plays, and the known ones that are now purged, with what becomes of each.
+
+    The flags are ``is_new``, ``is_purged`` and ``deleted``; a play that is deleted but not purged
+    is a resubmission. The known plays are clean and have lower ids, so only new ones can be that,
+    and only known plays of the same second as a new one need to be compared.
+    """
+    purged = _is_purged(as_of).eqNullSafe(True)
+    candidates = new.where(~purged)
+    second = F.zeroifnull("time").alias("second")
+    seconds = as_lookup(candidates.select("rx", second).distinct())
+    near = known.select("*", second).join(seconds, ["rx", "second"], "left_semi").drop("second")
+    repeats = repeated_submissions(materialize(near).unionByName(candidates))
+    arrivals = new.join(repeats, ["rx", "id"], "left").withColumn("is_new", F.lit(True))
+    return stacked([arrivals, known.where(_is_purged(as_of))]).select(
+        *new.columns,
+        F.isnotnull("is_new").alias("is_new"),
+        purged.alias("is_purged"),
+        (purged | F.isnotnull("kept_id")).alias("deleted"),
+    )
+
+
+def ingestion_report(changes: DataFrame, kept: DataFrame, as_of: int) -> DataFrame:
+    """Control totals per score table of ``ingestion_changes`` and of the plays kept after them."""
+    kept_ids = kept.select("rx", F.col("id").cast("decimal(38,0)").alias("kept_id"))
+    facts = stacked([changes, kept_ids, all_variants(changes.sparkSession)])
+    totals = facts.groupBy("rx").agg(
+        F.count_if("is_new").alias("new_rows"),
+        F.count_if("is_purged").alias("purged_rows"),
+        F.count_if(F.col("deleted") & ~F.col("is_purged")).alias("repeated_rows"),
+        F.count("kept_id").alias("kept_rows"),
+        F.zeroifnull(F.sum("kept_id")).alias("kept_id_sum"),
+    )
+    clock = F.lit(as_of).cast("long").alias("as_of")
+    return totals.select(score_table_name(), clock, *totals.drop("rx").columns)

@@ -15,6 +15,13 @@ from tempoboard.workspace import Workspace
 
 REJECTED_RECORDS = TableSpec("rejected_records", f"table_name string, {dumps.RAW_RECORD} string")
 
+INGEST_RUNS = TableSpec(
+    "ingest_runs",
+    "table_name string, as_of bigint, new_rows bigint, purged_rows bigint, repeated_rows bigint, "
+    "kept_rows bigint, kept_id_sum decimal(38,0)",
+    key=("table_name", "as_of"),
+)
+
 # Archive and quarantine are two sections of one table, so that one pass writes both.
 ARCHIVE, QUARANTINE = "archive", "quarantine"
 PLAY_ARCHIVE = TableSpec(
@@ -81,9 +88,15 @@ def build_play_archive(
     return archive.select("rx", "id", "status", "mode", "play_date", "beatmap_id")
 
 
-def _publish_plays(site: Workspace, plays: DataFrame) -> Workspace:
+def _highest_ids(plays: DataFrame) -> dict[int, int]:
+    return dict(plays.groupBy("rx").agg(F.max("id")).collect())
+
+
+def _publish_plays(site: Workspace, cleaned: DataFrame) -> Workspace:
+    """Store the cleaned plays in place of those seen so far; later ones still show through."""
+    highest = _highest_ids(site.plays)
     for rx, spec in SCORE_TABLES.items():
-        site = site.replace(spec, plays.where(F.col("rx") == rx))
+        site = site.replace(spec, cleaned.where(F.col("rx") == rx)).covering(spec, highest.get(rx))
     return site.publish()
 
 
@@ -103,11 +116,51 @@ def repeated_submissions(
     """Store the score tables without resubmitted plays, and list those plays."""
     site = Workspace.open(spark, data_dir, out_dir)
     plays = site.plays
-    repeats = materialize(housekeeping.repeated_submissions(plays))
+    with scratch_scope(spark) as keep:
+        repeats = keep(materialize(housekeeping.repeated_submissions(plays)))
     _publish_plays(site, plays.join(repeats, ["rx", "id"], "left_anti"))
     return repeats
 
 
+def ingest_new_plays(
+    spark: SparkSession, data_dir: Source, *, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF
+) -> DataFrame:
+    """Add an export's new plays to the cleaned score tables, and list the figures of all runs.
+
+    Old plays that do not count are purged, and resubmissions removed. Only what is added or
+    removed gets written. A run whose clock is not later than the last one's changes nothing.
+    """
+    site = Workspace.open(spark, data_dir, out_dir)
+    if not site.has_reached(INGEST_RUNS.name, as_of):
+        with scratch_scope(spark):
+            site = _ingested(site, as_of).mark(INGEST_RUNS.name, as_of).publish()
+    return site.read(INGEST_RUNS)
+
+
+def _ingested(site: Workspace, as_of: int) -> Workspace:
+    marks = {rx: f"{spec.name}_ingested_to" for rx, spec in SCORE_TABLES.items()}
+    known, new = [], []
+    for rx, spec in SCORE_TABLES.items():
+        plays, last_id = site.read(spec).withColumn("rx", F.lit(rx)), site.progress(marks[rx])
+        is_known = F.lit(False) if last_id is None else F.col("id") <= last_id
+        known.append(plays.where(is_known))
+        new.append(plays.where(~is_known))
+    changes = materialize(housekeeping.ingestion_changes(stacked(known), stacked(new), as_of))
+
+    highest = _highest_ids(changes.where("is_new"))
+    for rx, spec in SCORE_TABLES.items():
+        own = changes.where(F.col("rx") == rx)
+        if site.holds(spec):
+            site = site.upsert(spec, own)
+        else:
+            site = site.replace(spec, own.where(~F.col("deleted")))
+        site = site.covering(spec, highest.get(rx))
+        if rx in highest:
+            site = site.mark(marks[rx], highest[rx])
+    site = site.flush()
+    return site.append(INGEST_RUNS, housekeeping.ingestion_report(changes, site.plays, as_of))
+
+
 def orphan_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the null and dangling foreign keys, which inner joins drop without a trace."""
     tables = open_tables(spark, data_dir)
