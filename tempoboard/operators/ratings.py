@@ -14,7 +14,14 @@ from tempoboard.operators.leaderboards import (
     listed_ratings,
     with_board_rank,
 )
-from tempoboard.operators.ordering import OrderedGroups, group_size, next_row, previous_row, rank
+from tempoboard.operators.ordering import (
+    OrderedGroups,
+    group_total,
+    highest_after,
+    next_row,
+    previous_row,
+    total_before,
+)
 from tempoboard.operators.selections import public_players, stacked, with_mode
 from tempoboard.rules import COUNTRY_SCOPE, DAY, GLOBAL_SCOPE
 from tempoboard.storage.scratch import materialize
@@ -59,24 +66,32 @@ def merge_stat_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def rating_versions(changes: DataFrame) -> DataFrame:
-    """Collapse each rating's consecutive changes with equal pp into one version."""
-    distinct = changes.select(*RATING_KEY, "change_seq", "changed_at", "pp").dropDuplicates(
-        ["change_seq"]
-    )
+    """Collapse each rating's consecutive changes with equal pp into one version.
+
+    The rows are distinct, and each stands for as many changes as its column ``changes`` says.
+    ``last_seq`` is the rating's newest change.
+    """
+    weight, seq = F.col("changes"), F.col("change_seq")
     openings = (
-        OrderedGroups.of(distinct, RATING_KEY, ["change_seq"])
-        .running(previous=previous_row("pp"), nth=rank(), all_changes=group_size())
+        OrderedGroups.of(changes, RATING_KEY, ["change_seq"])
+        .running(
+            previous=previous_row("pp"),
+            earlier=total_before(weight),
+            all_changes=group_total(weight),
+            later_seq=highest_after(seq),
+        )
         .where(F.col("previous").isNull() | ~F.col("pp").eqNullSafe(F.col("previous.pp")))
-        .running(next=next_row("change_seq", "changed_at", "nth"))
+        .running(next=next_row("change_seq", "changed_at", "earlier"))
     )
     return openings.rows.select(
         *RATING_KEY,
-        F.col("change_seq").alias("from_seq"),
+        seq.alias("from_seq"),
         F.col("next.change_seq").alias("to_seq"),
         F.col("changed_at").alias("valid_from"),
         F.col("next.changed_at").alias("valid_to"),
         "pp",
-        (F.coalesce("next.nth", F.col("all_changes") + 1) - F.col("nth")).alias("changes"),
+        (F.coalesce("next.earlier", "all_changes") - F.col("earlier")).alias("changes"),
+        F.coalesce("later_seq", seq).alias("last_seq"),
     )
 
 

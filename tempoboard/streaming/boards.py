@@ -131,8 +131,10 @@ def start_country_activity(site: Workspace, as_of: int) -> Workspace:
     return _adjust_tally(site, arrivals, as_of).replace(COUNTED_RATINGS, counted)
 
 
-def update_country_activity(site: Workspace, changes: DataFrame, as_of: int) -> Workspace:
+def update_country_activity(site: Workspace, changes: DataFrame | None, as_of: int) -> Workspace:
     """Move each changed rating from where it was counted to where it counts now."""
+    if changes is None:
+        return _adjust_tally(site, COUNTRY_TALLY.empty(site.spark), as_of)
     newest = changes.groupBy(RATING_KEY).agg(*newest_change("latest_pp_awarded"))
     before = F.struct("change_seq", *COUNTRY_TALLY.key).alias("before")
     # Narrowing the stored ratings to the batch first lets Spark broadcast it, if it is small.
@@ -160,13 +162,11 @@ def stream_country_activity(
 ) -> DataFrame:
     """Keep the country list current from rating changes, without recounting all ratings.
 
-    Restrictions and moves produce no change, so they are left to the maintenance cycle.
+    Ratings go inactive on the half hour. Restrictions and moves produce no change, so they are
+    left to the maintenance cycle.
     """
     job = StreamJob(spark, "country_activity", data_dir, out_dir, delivery)
     if not (site := job.workspace()).holds(COUNTED_RATINGS):
-        start_country_activity(site, tell_time(as_of)).publish()
-
-    def apply_batch(site: Workspace, changes: DataFrame) -> Workspace:
-        return update_country_activity(site, changes, tell_time(as_of))
-
-    return job.run(job.user_stats_changes, apply_batch).read(COUNTRY_LIST)
+        start_country_activity(site, tell_time(as_of, REFRESH_INTERVAL)).publish()
+    site = job.run_windowed(job.user_stats_changes, update_country_activity, as_of, REFRESH_INTERVAL)
+    return site.read(COUNTRY_LIST)

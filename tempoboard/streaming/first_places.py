@@ -2,12 +2,10 @@
 
 Either side may wait for the other indefinitely, so no play can ever be forgotten. That is too
 much for a stream-stream join, whose state lives with the executors. Plays are kept in a narrow
-Parquet table instead, and only the few claims that still lack their play are carried along.
+Parquet table instead, in blocks of ids, of which a batch reads those that its claims name. Only
+the few claims that still lack their play are carried along.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,12 @@ from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob
 from tempoboard.workspace import Workspace
 
-SEEN_PLAYS = TableSpec("seen_plays", "rx int, id bigint, pp double, time bigint", key=("rx", "id"))
+SEEN_PLAYS = TableSpec(
+    "seen_plays",
+    "rx int, id bigint, pp double, time bigint",
+    key=("rx", "id"),
+    split_by="concat(rx, '_', shiftright(id, 24))",
+)
 WAITING_CLAIMS = TableSpec(
     "waiting_claims", "rx int, id bigint, mode int, userid bigint, beatmap_md5 string"
 )
@@ -33,9 +36,8 @@ FIRST_PLACES = TableSpec(
 def update_first_places(site: Workspace, claims: DataFrame, plays: DataFrame) -> Workspace:
     """Take in new claims and plays, and append the first places that are now complete."""
     # A waiting claim can only be met by a new play, so old plays are read for new claims alone.
-    searched = plays
-    if site.holds(SEEN_PLAYS):
-        searched = plays.unionByName(_near(claims, site.read(SEEN_PLAYS)))
+    blocks = site.partitions(SEEN_PLAYS, touched_by=claims)
+    searched = plays.unionByName(site.read_partitions(SEEN_PLAYS, blocks))
     looked_up = materialize(
         site.read(WAITING_CLAIMS)
         .unionByName(claims)
@@ -50,15 +52,6 @@ def update_first_places(site: Workspace, claims: DataFrame, plays: DataFrame) ->
     )
 
 
-def _near(claims: DataFrame, plays: DataFrame) -> DataFrame:
-    """The plays within the claims' range of ids. Ids rise with time, so most files are skipped."""
-    ranges = [
-        (F.col("rx") == rx) & F.col("id").between(lowest, highest)
-        for rx, lowest, highest in claims.groupBy("rx").agg(F.min("id"), F.max("id")).collect()
-    ]
-    return plays.where(reduce(or_, ranges, F.lit(False)))
-
-
 def stream_first_places(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, delivery: Delivery = REPLAY
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tempoboard.functions.plays import has_time, is_counting
 from tempoboard.functions.times import ceil_to, floor_to, within_last
 from tempoboard.operators import feeds, records, trending
+from tempoboard.operators.selections import stacked
 from tempoboard.rules import DAY, HALF_HOUR, REFRESH_INTERVAL, WEEK
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache
@@ -13,10 +14,17 @@ from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob, tell_time
 from tempoboard.workspace import Workspace
 
+_SHIFT = DAY // 3
+
+# Plays per map and half hour, in one row for each batch that brought some. They are kept only to
+# be taken off the week's totals again, and stored by shift so that expiry reads few of them.
 TRENDING_COUNTS = TableSpec(
     "trending_counts",
     "beatmap_md5 string, interval_end bigint, play_count bigint",
-    key=("beatmap_md5", "interval_end"),
+    split_by=f"(interval_end - 1) div {_SHIFT}",
+)
+TRENDING_TOTALS = TableSpec(
+    "trending_totals", "beatmap_md5 string, play_count bigint", key=("beatmap_md5",)
 )
 TRENDING_LIST = TableSpec(
     "trending_list",
@@ -49,23 +57,27 @@ SUBMISSION_COUNTS = TableSpec(
 NO_WINDOW = -1
 
 
-def update_trending(site: Workspace, plays: DataFrame, as_of: int) -> Workspace:
-    """Add plays to the counts per map and half hour, drop expired counts, and rebuild the list."""
-    arrived = plays.select(
-        "beatmap_md5",
-        ceil_to(F.col("time"), REFRESH_INTERVAL).alias("interval_end"),
-        F.lit(1).alias("play_count"),
-    )
-    counts = (
-        site.read(TRENDING_COUNTS)
-        .unionByName(arrived)
-        .where(within_last("interval_end", WEEK, as_of))
-        .groupBy(*TRENDING_COUNTS.key)
+def update_trending(site: Workspace, plays: DataFrame | None, as_of: int) -> Workspace:
+    """Add new plays to each map's weekly total, subtract expired ones, and rebuild the list."""
+    in_week, arrived = within_last("interval_end", WEEK, as_of), TRENDING_COUNTS.empty(site.spark)
+    if plays is not None:
+        interval_end = ceil_to(F.col("time"), REFRESH_INTERVAL).alias("interval_end")
+        counts = plays.groupBy("beatmap_md5", interval_end).agg(F.count("*").alias("play_count"))
+        arrived = counts.where(in_week)
+    ending = [n for n in site.partitions(TRENDING_COUNTS) if int(n) * _SHIFT < as_of - WEEK]
+    oldest = site.read_partitions(TRENDING_COUNTS, ending)
+    expired = oldest.where(~in_week).withColumn("play_count", -F.col("play_count"))
+    totals = (
+        stacked([site.read(TRENDING_TOTALS), arrived, expired])
+        .groupBy("beatmap_md5")
         .agg(F.sum("play_count").alias("play_count"))
+        .where(F.col("play_count") > 0)
+    )
+    return (
+        site.replace_partitions(TRENDING_COUNTS, oldest.where(in_week).unionByName(arrived), ending)
+        .replace(TRENDING_TOTALS, totals)
+        .replace(TRENDING_LIST, trending.trending_list(totals, site.beatmaps))
     )
-    site = site.replace(TRENDING_COUNTS, counts).flush(TRENDING_COUNTS)
-    top = trending.trending_list(site.read(TRENDING_COUNTS), site.beatmaps)
-    return site.replace(TRENDING_LIST, top)
 
 
 def stream_trending(
@@ -76,20 +88,20 @@ def stream_trending(
     as_of: int | None = DEFAULT_AS_OF,
     delivery: Delivery = REPLAY,
 ) -> DataFrame:
-    """Keep the week's most played ranked maps current as plays arrive."""
+    """Keep the week's most played ranked maps current; the week moves on every half hour."""
     job = StreamJob(spark, "trending", data_dir, out_dir, delivery)
-    this_week = within_last("time", WEEK, tell_time(as_of))
+    this_week = within_last("time", WEEK, tell_time(as_of, REFRESH_INTERVAL))
     plays = job.plays.where(this_week).select("beatmap_md5", "time")
-    site = job.run(plays, lambda site, batch: update_trending(site, batch, tell_time(as_of)))
-    return site.read(TRENDING_LIST)
+    return job.run_windowed(plays, update_trending, as_of, REFRESH_INTERVAL).read(TRENDING_LIST)
 
 
-def update_high_pp(site: Workspace, new_candidates: DataFrame, as_of: int) -> Workspace:
+def update_high_pp(site: Workspace, arrived: DataFrame | None, as_of: int) -> Workspace:
     """Add candidates, drop the expired ones, and rebuild the feed by today's users and maps.
 
     All of the day's candidates are kept, since a restriction can bring any of them into view.
     """
-    everything = site.read(HIGH_PP_CANDIDATES).unionByName(new_candidates)
+    stored = site.read(HIGH_PP_CANDIDATES)
+    everything = stored if arrived is None else stored.unionByName(arrived)
     candidates = everything.where(within_last("time", DAY, as_of))
     feed = feeds.high_pp_feed(candidates, site.users, site.beatmaps)
     return site.replace(HIGH_PP_CANDIDATES, candidates).replace(HIGH_PP_FEED, feed)
@@ -106,8 +118,7 @@ def stream_high_pp(
     """Keep each mode's feed of outstanding plays current as plays arrive."""
     job = StreamJob(spark, "high_pp", data_dir, out_dir, delivery)
     candidates = feeds.high_pp_candidates(job.plays, tell_time(as_of))
-    site = job.run(candidates, lambda site, batch: update_high_pp(site, batch, tell_time(as_of)))
-    return site.read(HIGH_PP_FEED)
+    return job.run_windowed(candidates, update_high_pp, as_of).read(HIGH_PP_FEED)
 
 
 def update_top_plays(site: Workspace, plays: DataFrame, publishing: Publishing) -> Workspace:

@@ -1,50 +1,101 @@
-"""A versioned history of every rating, kept from changes that come out of order and repeatedly."""
+"""A versioned history of every rating, kept from changes that come out of order and repeatedly.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Changes in order only extend or close their rating's current version. Closed versions and earlier
+changes are stored in blocks of sequence numbers, and read only as far back as a late change reaches.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.operators.ratings import RATING_KEY, rating_versions
-from tempoboard.operators.selections import as_lookup, stacked
+from tempoboard.operators.selections import stacked
 from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob
 from tempoboard.workspace import Workspace
 
+_SEQ_BLOCK_BITS, _USER_BLOCK_BITS = 24, 18
+_VERSION = (
+    "user_id bigint, mode int, from_seq bigint, to_seq bigint, valid_from bigint, "
+    "valid_to bigint, pp bigint, changes bigint"
+)
+
 # Every delivery is kept, because a late change can split a version at any point.
 RATING_CHANGES = TableSpec(
-    "rating_changes", "user_id bigint, mode int, change_seq bigint, changed_at bigint, pp bigint"
+    "rating_changes",
+    "user_id bigint, mode int, change_seq bigint, changed_at bigint, pp bigint",
+    split_by=f"shiftright(change_seq, {_SEQ_BLOCK_BITS})",
 )
-RATING_HISTORY = TableSpec(
-    "rating_history",
-    "user_id bigint, mode int, from_seq bigint, to_seq bigint, valid_from bigint, "
-    "valid_to bigint, pp bigint, changes bigint",
+CLOSED_VERSIONS = TableSpec(
+    "closed_rating_versions",
+    _VERSION,
     key=("user_id", "mode", "from_seq"),
+    split_by=f"shiftright(to_seq, {_SEQ_BLOCK_BITS})",
+)
+CURRENT_VERSIONS = TableSpec(
+    "current_rating_versions",
+    f"{_VERSION}, last_seq bigint",
+    key=("user_id", "mode"),
+    split_by=f"shiftright(user_id, {_USER_BLOCK_BITS})",
 )
 
 
 def update_rating_history(site: Workspace, changes: DataFrame) -> Workspace:
-    """Rebuild each changed rating's history from the version into which its earliest change falls.
+    """Rebuild each changed rating's history from the version into which its lowest change falls."""
+    touched = materialize(changes.groupBy(RATING_KEY).agg(F.min("change_seq").alias("lowest")))
+    user_blocks = site.partitions(CURRENT_VERSIONS, touched_by=touched)
+    current = site.read_partitions(CURRENT_VERSIONS, user_blocks)
+
+    def from_lowest(rows: DataFrame, seq: str) -> DataFrame:
+        return rows.join(touched, RATING_KEY).where(F.col(seq) >= F.col("lowest"))
+
+    reach = from_lowest(current, "last_seq").agg(F.min("lowest")).first()[0]
+
+    def within_reach(spec: TableSpec, seq: str) -> DataFrame:
+        stored = [] if reach is None else site.partitions(spec)
+        rows = site.read_partitions(spec, [n for n in stored if int(n) >= reach >> _SEQ_BLOCK_BITS])
+        return from_lowest(rows.where(F.col(seq) >= reach), seq)
 
-    Earlier versions cannot be affected, so changes that arrive in order redo one version only.
+    outdated = within_reach(CLOSED_VERSIONS, "to_seq")
+    reopened = stacked([current.join(touched, RATING_KEY), outdated])
+    replayed = within_reach(RATING_CHANGES, "change_seq").drop("lowest").distinct()
+    single = replayed.unionByName(changes).distinct().withColumn("changes", F.lit(1))
+    rebuilt = materialize(rating_versions(single.unionByName(_heads(reopened, replayed))))
+
+    seq_blocks = [] if reach is None else site.partitions(CLOSED_VERSIONS, touched_by=outdated)
+    closed = site.read_partitions(CLOSED_VERSIONS, seq_blocks)
+    closed = closed.join(outdated, list(CLOSED_VERSIONS.key), "left_anti")
+    untouched, is_open = current.join(touched, RATING_KEY, "left_anti"), F.isnull("to_seq")
+    return (
+        site.append(RATING_CHANGES, changes)
+        .replace_partitions(CLOSED_VERSIONS, stacked([closed, rebuilt.where(~is_open)]), seq_blocks)
+        .replace_partitions(
+            CURRENT_VERSIONS, stacked([untouched, rebuilt.where(is_open)]), user_blocks
+        )
+    )
+
+
+def _heads(reopened: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Per rating, one row that stands for the reopened changes before the ``lowest`` new one.
+
+    They all have the same pp, and their number is that of the reopened less the replayed ones. So
+    they need not be read, however old they are.
     """
-    site = site.append(RATING_CHANGES, changes)
-    if not site.holds(RATING_HISTORY):
-        return site.replace(RATING_HISTORY, rating_versions(changes))
-
-    def lowest(rows: DataFrame, seq: Column | str) -> DataFrame:
-        return as_lookup(rows.groupBy(RATING_KEY).agg(F.min(seq).alias("lowest")))
-
-    outdated = materialize(
-        site.read(RATING_HISTORY)
-        .join(lowest(changes, "change_seq"), RATING_KEY)
-        .where(F.col("to_seq").isNull() | (F.col("to_seq") > F.col("lowest")))
-        .drop("lowest")
+    opening = F.struct(
+        F.col("from_seq").alias("change_seq"), F.col("valid_from").alias("changed_at"), "pp"
+    )
+    return (
+        stacked([reopened, replayed.withColumn("changes", F.lit(-1))])
+        .groupBy(RATING_KEY)
+        .agg(F.min_by(opening, "from_seq").alias("first"), F.sum("changes").alias("changes"))
+        .where(F.col("changes") > 0)
+        .select(*RATING_KEY, "first.*", "changes")
     )
-    restart = lowest(stacked([changes, outdated]), F.coalesce("change_seq", "from_seq"))
-    log = site.read(RATING_CHANGES).join(restart, RATING_KEY)
-    rebuilt = rating_versions(log.where(F.col("change_seq") >= F.col("lowest")))
-    merged = stacked([rebuilt, outdated.withColumn("deleted", F.lit(True))])
-    return site.upsert(RATING_HISTORY, merged.fillna({"deleted": False}))
+
+
+def rating_history(site: Workspace) -> DataFrame:
+    """All stored versions, closed and current."""
+    return site.read(CLOSED_VERSIONS).unionByName(site.read(CURRENT_VERSIONS).drop("last_seq"))
 
 
 def stream_rating_history(
@@ -53,4 +104,4 @@ def stream_rating_history(
     """Keep one row per stretch of changes during which a player's rating stayed the same."""
     job = StreamJob(spark, "rating_history", data_dir, out_dir, delivery)
     changes = job.user_stats_changes.select(RATING_CHANGES.columns)
-    return job.run(changes, update_rating_history).read(RATING_HISTORY)
+    return rating_history(job.run(changes, update_rating_history))

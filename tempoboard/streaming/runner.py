@@ -1,6 +1,7 @@
 """Reading tables as streams, and running a stream so that each batch takes effect once."""
 
 import math
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -8,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.sources import FolderTables, GameTables
 from tempoboard.storage import files
 from tempoboard.storage.scratch import scratch_scope
@@ -25,6 +25,7 @@ class Replay:
     """Feed finished tables through a stream in about this many batches, then stop."""
 
     batches: int = 3
+    every_seconds = None
 
     @property
     def trigger(self) -> dict[str, object]:
@@ -75,15 +76,14 @@ Delivery = Replay | Follow
 REPLAY = Replay()
 
 ApplyBatch = Callable[[Workspace, DataFrame], Workspace]
+# Takes a batch, or None if nothing but the time is new, and the time.
+UpdateWindow = Callable[[Workspace, DataFrame | None, int], Workspace]
 
 
-def tell_time(as_of: int | None) -> int:
-    """``as_of``, or the wall clock if that is None, in whole refresh intervals.
-
-    Windowed state is kept per refresh interval, and is exact at these times.
-    """
+def tell_time(as_of: int | None, step: int = 1) -> int:
+    """``as_of``, or the wall clock if that is None, rounded down to a multiple of ``step``."""
     now = int(time.time()) if as_of is None else as_of
-    return now - now % REFRESH_INTERVAL
+    return now - now % step
 
 
 class StreamJob(GameTables):
@@ -108,26 +108,53 @@ class StreamJob(GameTables):
         source = FolderTables(self.spark, str(folder or self._data_dir))
         return self._delivery.open(source, spec, self._work_dir)
 
-    def run(self, stream: DataFrame, apply_batch: ApplyBatch) -> Workspace:
+    def run_windowed(
+        self, stream: DataFrame, update: UpdateWindow, as_of: int | None, step: int = 1
+    ) -> Workspace:
+        """``run`` for a trailing window, which must also move on while no input arrives.
+
+        State that is kept per ``step`` seconds is exact only at multiples of it, so the clock is
+        rounded down to these. It never goes back behind that of an earlier batch.
+        """
+        clock = f"stream_{self._name}_clock"
+
+        def advance(site: Workspace, batch: DataFrame | None) -> Workspace:
+            now = max(tell_time(as_of, step), site.progress(clock) or 0)
+            return update(site, batch, now).mark(clock, now)
+
+        def expire() -> None:
+            site = self.workspace()
+            if not site.has_reached(clock, tell_time(as_of, step)):
+                with scratch_scope(self.spark):
+                    advance(site, None).publish()
+
+        return self.run(stream, advance, between_batches=expire)
+
+    def run(
+        self,
+        stream: DataFrame,
+        apply_batch: ApplyBatch,
+        between_batches: Callable[[], None] = lambda: None,
+    ) -> Workspace:
         """Apply each batch until the stream ends, resuming where an earlier run stopped.
 
         A batch holds the new rows, or for an aggregate the groups that have changed. Its effects
         are published together with its number. If Spark repeats a batch after a stop, that
-        number says whether it has already taken effect.
+        number says whether it has already taken effect. ``between_batches`` is called at every
+        trigger interval and when the stream has caught up, whether or not there was input.
         """
-        job = f"stream_{self._name}"
+        job, turn = f"stream_{self._name}", threading.Lock()
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            site = self.workspace()
-            applied = site.progress(job)
-            if applied is None or applied < number:
-                with scratch_scope(self.spark):
+            with turn, scratch_scope(self.spark):
+                site = self.workspace()
+                if not site.has_reached(job, number):
                     apply_batch(site, batch).mark(job, number).publish()
-            elif applied == number:
-                # Spark's own state advances only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
-                raise RuntimeError(f"The checkpoint in {self._work_dir} is older than the tables")
+                elif site.progress(job) == number:
+                    # Spark's own state advances only if the batch is computed.
+                    batch.write.format("noop").mode("append").save()
+                else:
+                    raise RuntimeError(f"The checkpoint of {job} is older than the tables")
 
         query = (
             stream.writeStream.foreachBatch(on_batch)
@@ -137,7 +164,10 @@ class StreamJob(GameTables):
             .start()
         )
         try:
-            query.awaitTermination()
+            while query.awaitTermination(self._delivery.every_seconds or None) is False:
+                with turn:
+                    between_batches()
         finally:
             query.stop()
+        between_batches()
         return self.workspace()

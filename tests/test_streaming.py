@@ -1,6 +1,10 @@
 """Streams under late, repeated and interleaved deliveries, and across stops at awkward moments."""
 
+from contextlib import contextmanager
+from functools import partial
 from itertools import count
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +13,7 @@ from tempoboard.catalog import JOBS
 from tempoboard.sinks.schemas import CACHE
 from tempoboard.sources.schemas import SOURCE_TABLES, USERS
 from tempoboard.sql import load_sql
-from tempoboard.streaming import boards, first_places, plays, rating_history
+from tempoboard.streaming import boards, first_places, plays, rating_history, runner
 from tempoboard.streaming.runner import Follow
 from tempoboard.workspace import Workspace
 from tests.support import (
@@ -57,6 +61,18 @@ class Feed:
     def stored(self, spec):
         return Workspace.open(self._spark, self.data_dir, self.out_dir).read(spec)
 
+    @contextmanager
+    def unreadable(self, *patterns):
+        """Deliberately corrupt the stored files of some partitions, so that touching them fails."""
+        found = [list(Path(self.out_dir).glob(f"tables/{name}/*.parquet")) for name in patterns]
+        assert all(found)
+        contents = {file: file.read_bytes() for files in found for file in files}
+        for file in contents:
+            file.write_bytes(b"not Parquet")
+        yield
+        for file, content in contents.items():
+            file.write_bytes(content)
+
 
 @pytest.fixture
 def feed_for(spark, tmp_path):
@@ -64,15 +80,31 @@ def feed_for(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_trending", "stream_submission_counts", "stream_first_places"]
+    "name",
+    [
+        "stream_trending",
+        "stream_high_pp",
+        "stream_top_plays",
+        "stream_submission_counts",
+        "stream_first_places",
+        "stream_leaderboards",
+        "stream_ban_evictions",
+        "stream_country_activity",
+        "stream_rating_history",
+    ],
 )
 def test_a_stop_just_before_or_after_publishing_loses_and_doubles_nothing(
-    spark, crowded, out_dir, monkeypatch, name
+    spark, crowded, out_dir, tmp_path, monkeypatch, name
 ):
     publish, batches = Workspace.publish, []
+    job, statement = partial(JOBS[name], spark, crowded, out_dir=out_dir), name
+    if name == "stream_ban_evictions":
+        JOBS["ban_events"](spark, crowded).write.parquet(f"{tmp_path}/ban_messages.parquet")
+        job, statement = partial(job, message_dir=tmp_path), "evict_from_leaderboards"
 
     def unreliable(site):
-        batches.append(site.progress(name))
+        if site.progress(name) is not None:
+            batches.append(site.progress(name))
         if len(batches) == 2:
             raise OSError("stopped before publishing")
         published = publish(site)
@@ -83,8 +115,8 @@ def test_a_stop_just_before_or_after_publishing_loses_and_doubles_nothing(
     monkeypatch.setattr(Workspace, "publish", unreliable)
     for moment in ("before", "after"):
         with pytest.raises(StreamingQueryException, match=f"stopped {moment}"):
-            JOBS[name](spark, crowded, out_dir=out_dir)
-    assert_matches_sql(JOBS[name](spark, crowded, out_dir=out_dir), crowded, load_sql(name))
+            job()
+    assert_matches_sql(job(), crowded, load_sql(statement))
     assert batches == [0, 1, 1, 2]
 
 
@@ -101,7 +133,8 @@ def test_trending_counts_late_plays_and_forgets_those_that_leave_the_week(feed_f
     assert rows_of(feed.deliver(scores=late), "beatmap_id", "play_count") == [(1, 1), (2, 1)]
     next_day = feed.deliver(as_of=T + DAY, scores_ap=[play(4, time=T + DAY)])
     assert rows_of(next_day, "beatmap_id", "play_count") == [(1, 2)]
-    assert values_of(feed.stored(plays.TRENDING_COUNTS), "beatmap_md5") == ["map1"]
+    assert rows_of(feed.stored(plays.TRENDING_COUNTS)) == [("map1", T + DAY, 1)] * 2
+    assert rows_of(feed.stored(plays.TRENDING_TOTALS)) == [("map1", 2)]
 
 
 def test_a_restriction_promotes_the_eleventh_play(feed_for):
@@ -184,3 +217,64 @@ def test_late_changes_split_and_move_stored_versions(feed_for):
     assert history_after((7, None), (9, None)) == [(2, 7, 10, 2), (7, None, None, 3)]
     expected = [(1, 3, 10, 2), (3, 4, 20, 1), (4, 7, 10, 1), (7, None, None, 3)]
     assert history_after((1, 10), (3, 20)) == expected
+
+
+def test_the_high_pp_feed_keeps_the_exact_clock_and_empties_without_input(spark, feed_for):
+    feed = feed_for(plays.stream_high_pp)
+    scores = [play(id, pp=800.0, time=T - DAY + id) for id in (900, 901)]
+    shown = feed.deliver(as_of=T + 900, users=[user(1)], beatmaps=[beatmap(1)], scores=scores)
+    assert values_of(shown, "id") == [901]
+    assert rows_of(shown) == rows_of(JOBS["high_pp_plays"](spark, feed.data_dir, as_of=T + 900))
+    assert feed.deliver(as_of=T + 901).isEmpty() and feed.stored(plays.HIGH_PP_CANDIDATES).isEmpty()
+
+
+def test_a_running_stream_expires_rows_between_batches(spark, feed_for, monkeypatch):
+    feed, publish = feed_for(plays.stream_high_pp), Workspace.publish
+    assert feed.deliver(users=[user(1)], beatmaps=[beatmap(1)], scores=[play(1, pp=800.0)]).count()
+
+    def publish_and_stop(site):
+        publish(site)
+        raise InterruptedError
+
+    monkeypatch.setattr(Workspace, "publish", publish_and_stop)
+    monkeypatch.setattr(runner, "time", SimpleNamespace(time=lambda: T + DAY))
+    with pytest.raises(InterruptedError):
+        plays.stream_high_pp(spark, feed.data_dir, out_dir=feed.out_dir, as_of=None, delivery=Follow(1))
+    assert feed.stored(plays.HIGH_PP_FEED).isEmpty()
+
+
+def test_trending_touches_no_stored_counts_but_those_that_expire(feed_for):
+    feed = feed_for(plays.stream_trending)
+    scores = [play(1, time=T - WEEK + 1), play(2, time=T - WEEK + 1801), play(3, time=T + 1)]
+    feed.deliver(beatmaps=[beatmap(1)], scores=scores)
+    with feed.unreadable(f"trending_counts/*/part={T * 3 // DAY}"):
+        assert values_of(feed.deliver(scores=[play(4, time=T + 2)]), "play_count") == [4]
+        assert values_of(feed.deliver(as_of=T + 1800), "play_count") == [3]
+    assert values_of(feed.stored(plays.TRENDING_COUNTS), "play_count") == [1, 1, 1]
+
+
+def test_claims_open_only_the_blocks_of_plays_that_they_name(feed_for):
+    feed, ids = feed_for(first_places.stream_first_places), [block << 24 for block in range(6)]
+    static = {"users": [user(1)], "beatmaps": [beatmap(1), beatmap(2)]}
+    feed.deliver(**static, scores=map(play, ids), scores_relax=map(play, ids))
+    with feed.unreadable("seen_plays/*/part=0_[1-4]", "seen_plays/*/part=1_*"):
+        matched = feed.deliver(scores_first=[first_place(ids[0]), first_place(ids[5], on=2)])
+    assert values_of(matched, "scoreid") == [ids[0], ids[5]]
+
+
+def test_rating_changes_read_history_only_as_far_back_as_they_are_late(feed_for):
+    feed, later, other = feed_for(rating_history.stream_rating_history), 1 << 24, 1 << 18
+    old = [change(1, 1, 5), change(2, 1, 10), change(3, 1, 10), change(4, other)]
+    feed.deliver(user_stats_changes=[*old, change(later + 5, 1, 10)])
+    with feed.unreadable("rating_changes/*/*", "closed_*/*/*", "current_*/*/part=1"):
+        feed.deliver(user_stats_changes=[change(later + 6, 1, 20)])
+    with feed.unreadable("rating_changes/*/part=0", "closed_*/*/part=0", "current_*/*/part=1"):
+        feed.deliver(user_stats_changes=[change(later, 1, 30)])
+    assert rows_of(feed.deliver(), "from_seq", "to_seq", "pp", "changes") == [
+        (1, 2, 5, 1),
+        (2, later, 10, 2),
+        (4, None, 100, 1),
+        (later, later + 5, 30, 1),
+        (later + 5, later + 6, 10, 1),
+        (later + 6, None, 20, 1),
+    ]
