@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tempoboard.plans import (
     accounts,
     activity,
+    compaction,
     cycle,
     delivery,
     estimates,
@@ -18,7 +19,7 @@ from tempoboard.plans import (
     moderation,
     predictions,
 )
-from tempoboard.streaming import boards, first_places, plays, rating_history
+from tempoboard.streaming import boards, first_places, plays, rating_history, windows
 
 _MODULES = (
     cycle,
@@ -30,12 +31,14 @@ _MODULES = (
     activity,
     moderation,
     housekeeping,
+    compaction,
     estimates,
     predictions,
     plays,
     first_places,
     boards,
     rating_history,
+    windows,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

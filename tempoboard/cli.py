@@ -26,6 +26,10 @@ def _clock(text: str) -> int | None:
     return None if text == "now" else int(text)
 
 
+def _numbers(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split(",")))
+
+
 def _add_option(
     parser: argparse.ArgumentParser, name: str, required: bool = False, **details
 ) -> None:
@@ -56,6 +60,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         _add_option(parser, "replay_batches", type=int, help="replay finished tables instead")
     elif isinstance(default, bool):
         parser.add_argument(f"--{name.replace('_', '-')}", action="store_true")
+    elif isinstance(default, tuple):
+        _add_option(parser, name, type=_numbers, default=default, metavar="N,N,...")
     else:
         kind = str if isinstance(default, str) else int
         _add_option(parser, name, type=kind, default=default, help="default: %(default)s")
@@ -74,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
+        _add_option(command, "scratch_dir", help="sets spark.checkpoint.dir")
         _add_option(command, "save_to", help="new folder for the result; else a part is shown")
         _add_option(command, "save_as", choices=["parquet", "csv", "json"], default="parquet")
     return parser
@@ -109,5 +116,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tempoboard").setLevel(logging.INFO)
-    with build_session(f"tempoboard {options.job}") as spark:
+    settings = {"spark.checkpoint.dir": options.scratch_dir} if options.scratch_dir else {}
+    with build_session(f"tempoboard {options.job}", settings) as spark:
         run(spark, options)

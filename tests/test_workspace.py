@@ -1,17 +1,19 @@
 """Publishing: all tables at once, nothing overwritten, nothing half-written ever read."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tempoboard import workspace
+from tempoboard.plans.compaction import compact_table
 from tempoboard.sources import open_tables
 from tempoboard.sources.schemas import BOARDS, USERS
 from tempoboard.storage.scratch import materialize, scratch_scope
 from tempoboard.storage.spec import SchemaError, TableSpec
-from tempoboard.storage.versions import ConflictError
+from tempoboard.storage.versions import ConflictError, Version, newest, publish
 from tempoboard.workspace import Workspace
 from tests.support import entry, rows_of, user, values_of
 
@@ -59,16 +61,18 @@ def test_appending_leaves_the_stored_files_alone(reopen, pairs):
     assert set(first.read(LEFT).inputFiles()) < set(second.read(LEFT).inputFiles())
 
 
-def test_appends_are_folded_in_when_they_pile_up(reopen, pairs, monkeypatch):
-    monkeypatch.setattr(workspace, "MAX_PARTS", 2)
-    for id in range(3):
-        site = reopen().append(LEFT, pairs((id, 1))).publish()
-    assert values_of(site.read(LEFT), "id") == [0, 1, 2]
-    assert len({Path(file).parent for file in site.read(LEFT).inputFiles()}) == 2
+def test_old_folders_survive_any_number_of_appends_and_no_rows_add_none(
+    spark, reopen, pairs, out_dir
+):
+    parts = [f"tables/left/{number}" for number in range(5000)]
+    publish(spark, out_dir, Version(), Version(tables={"left": {"parts": parts, "patches": []}}))
+    site = reopen().append(LEFT, pairs((1, 1))).publish()
+    site.append(LEFT, pairs((1, 1)).where("id > 1")).publish()
+    assert newest(spark, out_dir).tables["left"]["parts"][:-1] == parts
+    assert len(list(Path(out_dir).glob("tables/left/*"))) == 1
 
 
-def test_upserts_apply_in_order_and_are_folded_in_when_they_pile_up(reopen, pairs, monkeypatch):
-    monkeypatch.setattr(workspace, "MAX_PATCHES", 3)
+def test_upserts_apply_in_order_and_are_folded_in_only_on_request(reopen, pairs):
     site = reopen().replace(LEFT, pairs((1, 1), (2, 1), (3, 1))).publish()
     steps = [
         ([(1, 2), (2, 0)], [(1, 2), (3, 1)]),
@@ -80,13 +84,41 @@ def test_upserts_apply_in_order_and_are_folded_in_when_they_pile_up(reopen, pair
             LEFT, pairs(*changes).withColumn("deleted", F.col("value") == 0)
         ).publish()
         assert rows_of(reopen().read(LEFT)) == expected
-    assert len({Path(file).parent for file in site.read(LEFT).inputFiles()}) == 1
+    compacted = site.compact(LEFT).publish()
+    folders = [{Path(file).parent for file in s.read(LEFT).inputFiles()} for s in (site, compacted)]
+    assert list(map(len, folders)) == [4, 1] and rows_of(compacted.read(LEFT)) == expected
+
+
+def test_the_compaction_job_takes_only_stored_tables(spark, tables, out_dir):
+    folder = tables(boards=[entry(1), entry(2)])
+    with pytest.raises(ValueError, match="none"):
+        compact_table(spark, folder, out_dir=out_dir)
+    site = Workspace.open(spark, folder, out_dir)
+    site.append(BOARDS, site.boards.withColumn("mode", F.lit(1))).publish()
+    assert rows_of(compact_table(spark, folder, out_dir=out_dir)) == [("boards", 4)]
 
 
 def test_replacing_partitions_also_empties_those_without_new_rows(reopen, pairs):
-    site = reopen().replace_partitions(LEFT, pairs((1, 1), (2, 1), (11, 1)), "id", [1, 2, 11])
-    site = site.publish().replace_partitions(LEFT, pairs((2, 5)), "id", [1, 2]).publish()
-    assert rows_of(site.read(LEFT)) == [(2, 5), (11, 1)]
+    split = TableSpec("split", LEFT.ddl, split_by="id")
+    site = reopen().replace_partitions(split, pairs((1, 1), (2, 1), (11, 1)), [1, 2, 11])
+    site = site.publish().replace_partitions(split, pairs((2, 5)), [1, 2]).publish()
+    assert rows_of(site.read(split)) == [(2, 5), (11, 1)]
+    assert site.partitions(split, touched_by=pairs((1, 0), (11, 0))) == {"11"}
+
+
+def test_of_simultaneous_publishers_exactly_one_wins(spark, tmp_path):
+    start = Barrier(4)
+
+    def attempt(folder, name):
+        start.wait()
+        publish(spark, folder, Version(), Version(tables={"left": {"parts": [name], "patches": []}}))
+
+    with ThreadPoolExecutor(4) as pool:
+        for folder in (str(tmp_path / str(trial)) for trial in range(100)):
+            attempts = {name: pool.submit(attempt, folder, name) for name in "abcd"}
+            failures = {name: done.exception() for name, done in attempts.items()}
+            winners = [name for name in attempts if not isinstance(failures[name], ConflictError)]
+            assert newest(spark, folder).tables["left"]["parts"] == winners
 
 
 def test_jobs_conflict_only_if_they_change_the_same_table(reopen, pairs):
