@@ -1,10 +1,9 @@
-"""Maps with largely the same audience, found by an exact set-similarity join.
+"""Maps with largely the same audience, found by banded MinHash and then measured exactly.
 
-Pairing all the maps of each player would be quadratic in the busiest players' activity. The
-join uses prefix filtering instead (Bayardo et al., WWW 2007, with the longer prefixes of Wang
-et al., SIGMOD 2012): if two audiences share k players, then even after the h busiest players
-have been struck from each, they still share k - h. So the busiest members of an audience never
-take part in finding candidates, no qualifying pair is lost, and few pairs need checking in full.
+Pairing all the maps of each player would be quadratic in the busiest players' activity. Instead,
+two maps meet only where three of their minimum hashes agree at once, which one shared player
+rarely brings about. A pair with a similarity of exactly 0.3 is found with a probability of 98%,
+one of 0.35 with 99.9%, and no pair is reported that does not qualify.
 """
 
 import math
@@ -14,115 +13,118 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.times import whole_steps
-from tempoboard.operators.ordering import OrderedGroups, group_size, group_total, rank
-from tempoboard.operators.selections import as_lookup
-from tempoboard.storage.scratch import materialize
+from tempoboard.operators.selections import on_maps
+from tempoboard.operators.skew import SALT, hot_keys, join_lookup, salted
+from tempoboard.session import shuffle_partitions
+from tempoboard.storage.scratch import leaves_only_result, materialize
 
 MIN_AUDIENCE = 5
 MIN_SIMILARITY = Fraction(3, 10)
 
-# A player is split into one join key per this many of their maps.
+# The chance that a pair exactly on the threshold shares no band.
+_MISS_RATE = 0.015
+# Hashes are aggregated a sheet at a time, which is narrow enough for Spark to compile.
+_HASHES_PER_BAND, _BANDS_PER_SHEET = 3, 16
+_HASHES_PER_SHEET = _HASHES_PER_BAND * _BANDS_PER_SHEET
+# A bucket is split into one join key per this many of its maps.
 _MAPS_PER_SALT = 500
 
 _PAIR = ["a_beatmap_id", "b_beatmap_id", "a_size", "b_size"]
 
 
+@leaves_only_result
 def similar_beatmaps(
     plays: DataFrame,
     beatmaps: DataFrame,
     min_similarity: Fraction = MIN_SIMILARITY,
     min_audience: int = MIN_AUDIENCE,
 ) -> DataFrame:
-    """All pairs of maps whose audiences reach a Jaccard similarity, with its exact value."""
-    members = _audiences(plays, beatmaps, min_audience)
-    a, b = _side(members, "a"), _side(members, "b")
+    """Pairs of maps whose audiences reach a Jaccard similarity, with its exact value."""
+    maps = beatmaps.select("beatmap_md5", "beatmap_id")
+    played = on_maps(plays.where(F.col("userid").isNotNull()), maps)
+    members = materialize(played.select("beatmap_id", "userid").distinct())
+    pairs = materialize(candidate_pairs(members, min_similarity, min_audience))
     shared = (
-        _candidates(a, b, min_similarity, min_audience)
-        .join(a.select("a_beatmap_id", "userid"), "a_beatmap_id")
-        .join(b, ["b_beatmap_id", "userid"], "left_semi")
+        pairs.join(_side(members, "a", "beatmap_id"), "a_beatmap_id")
+        .join(_side(members, "b", "beatmap_id"), ["b_beatmap_id", "userid"], "left_semi")
         .groupBy(_PAIR)
         .agg(F.count("*").alias("shared_players"))
     )
-    both_sizes = F.col("a_size") + F.col("b_size")
-    return shared.where(F.col("shared_players") >= _needed(both_sizes, min_similarity)).select(
+    union = F.col("a_size") + F.col("b_size") - F.col("shared_players")
+    return shared.where(_reaches(F.col("shared_players"), union, min_similarity)).select(
         F.least("a_beatmap_id", "b_beatmap_id").alias("beatmap_id"),
         F.greatest("a_beatmap_id", "b_beatmap_id").alias("other_beatmap_id"),
         "shared_players",
-        (F.col("shared_players") / (both_sizes - F.col("shared_players"))).alias("similarity"),
+        (F.col("shared_players") / union).alias("similarity"),
     )
 
 
-def _audiences(plays: DataFrame, beatmaps: DataFrame, min_audience: int) -> DataFrame:
-    """One row per map and player.
+def candidate_pairs(members: DataFrame, min_similarity: Fraction, min_audience: int) -> DataFrame:
+    """Pairs of maps worth measuring, smaller audience first, from rows of map and player.
 
-    ``maps`` is the number of the player's maps and ``rank`` their place in the audience, busiest
-    first. ``size`` counts the audience, and ``everywhere`` those in it who play so many maps
-    that pairing them would give more rows than this whole table has.
+    Besides sharing a band, their sizes must allow the similarity, and the lowest bits of all their
+    hashes must not differ by three standard deviations more than it predicts.
     """
-    played = materialize(
-        plays.where(F.col("userid").isNotNull())
-        .join(beatmaps, "beatmap_md5")
-        .select("beatmap_id", "userid")
-        .distinct()
+    band_chance = min(float(min_similarity) ** _HASHES_PER_BAND, 0.5)
+    sheets = math.ceil(math.log(_MISS_RATE) / math.log1p(-band_chance) / _BANDS_PER_SHEET)
+    signatures = materialize(_signatures(members, sheets).where(F.col("size") >= min_audience))
+    own = ("beatmap_id", "size", "parities")
+    index = signatures.select(*own, F.explode("buckets").alias("bucket"))
+    crowds = materialize(index.groupBy("bucket").count().where(F.col("count") > 1))
+    met = join_lookup(index, crowds, ["bucket"], spread_by="beatmap_id")
+
+    last_salt = whole_steps(F.col("count"), _MAPS_PER_SALT)
+    one_salt = F.pmod(F.xxhash64("beatmap_id"), last_salt + 1).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), last_salt)).alias("salt")
+    a, b = (
+        _side(met.select("bucket", salt, *own), side, *own)
+        for side, salt in (("a", one_salt), ("b", every_salt))
     )
-    breadth = as_lookup(played.groupBy("userid").agg(F.count("*").alias("maps")))
-    is_everywhere = F.col("maps") > math.isqrt(played.count())
-    audiences = OrderedGroups.of(played.join(breadth, "userid"), ["beatmap_id"], ["maps", "userid"])
-    members = audiences.running(
-        rank=rank(descending=True),
-        size=group_size(),
-        everywhere=group_total(is_everywhere.cast("int")),
+    differing = sum(
+        F.bit_count(F.col("a_parities")[sheet].bitwiseXOR(F.col("b_parities")[sheet]))
+        for sheet in range(sheets)
+    )
+    bits, chance = sheets * _HASHES_PER_SHEET, float(1 - min_similarity) / 2
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    return (
+        a.join(b, ["bucket", "salt"])
+        .where(F.array(a_size, "a_beatmap_id") < F.array(b_size, "b_beatmap_id"))
+        .where(_reaches(a_size, b_size, min_similarity))
+        .where(differing <= bits * chance + 3 * math.sqrt(bits * chance * (1 - chance)))
+        .select(_PAIR)
+        .distinct()
     )
-    return materialize(members.rows.where(F.col("size") >= min_audience))
-
-
-def _side(members: DataFrame, side: str) -> DataFrame:
-    own_columns = members.drop("userid").columns
-    return members.withColumnsRenamed({name: f"{side}_{name}" for name in own_columns})
-
-
-def _share_of(count: Column, share: Fraction) -> Column:
-    """``share`` of a count, rounded up in exact integer arithmetic."""
-    return whole_steps(count * share.numerator + (share.denominator - 1), share.denominator)
-
 
-def _needed(both_sizes: Column, min_similarity: Fraction) -> Column:
-    """How many players two audiences of this total size must share to qualify."""
-    return _share_of(both_sizes, min_similarity / (1 + min_similarity))
 
+def _signatures(members: DataFrame, sheets: int) -> DataFrame:
+    """Per map: its audience's ``size``, one of its ``buckets`` per band, and the ``parities``."""
+    # With a map's players side by side, they are reduced before any sheet is shuffled.
+    spread = salted(members, ["beatmap_id"], hot_keys(members, ["beatmap_id"]), F.col("userid"))
+    gathered = spread.repartition(shuffle_partitions(members.sparkSession), "beatmap_id", SALT)
+    hashes = [f"hash{number}" for number in range(_HASHES_PER_SHEET)]
+    lowest = [F.min(F.xxhash64("seed", F.lit(n))).alias(name) for n, name in enumerate(hashes)]
+    buckets = [
+        F.xxhash64(*hashes[first : first + _HASHES_PER_BAND])
+        for first in range(0, _HASHES_PER_SHEET, _HASHES_PER_BAND)
+    ]
+    parity = F.expr(" | ".join(f"shiftleft({name} & 1, {n})" for n, name in enumerate(hashes)))
+    return (
+        gathered.withColumn("sheet", F.explode(F.sequence(F.lit(1), F.lit(sheets))))
+        .withColumn("seed", F.xxhash64("sheet", "userid"))
+        .groupBy("beatmap_id", "sheet")
+        .agg(F.count("*").alias("size"), *lowest)
+        .groupBy("beatmap_id", "size")
+        .agg(
+            F.flatten(F.collect_list(F.array(*buckets))).alias("buckets"),
+            F.sort_array(F.collect_list(F.struct("sheet", parity.alias("bits")))).alias("parities"),
+        )
+        .withColumn("parities", F.col("parities.bits"))
+    )
 
-def _candidates(
-    a: DataFrame, b: DataFrame, min_similarity: Fraction, min_audience: int
-) -> DataFrame:
-    """Pairs, smaller audience first, that would qualify if they shared all struck players.
 
-    Half the needed overlap is struck, so that the other half rules out chance meetings. Players
-    who are everywhere are struck beyond that, unless they alone could make a pair qualify.
-    """
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in columns})
 
-    def struck(both_sizes: Column, *everywhere: str) -> Column:
-        needed = _needed(both_sizes, min_similarity)
-        return F.least(F.greatest(_share_of(needed, Fraction(1, 2)), *everywhere), needed - 1)
 
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    both_sizes = a_size + b_size
-    smallest_partner = F.greatest(_share_of(b_size, min_similarity), F.lit(min_audience))
-    a_is_smaller = (a_size < b_size) | (
-        (a_size == b_size) & (F.col("a_beatmap_id") < F.col("b_beatmap_id"))
-    )
-    # Before the join, each side loses the players that it would lose against any partner.
-    quiet_a = a.where(F.col("a_rank") > struck(a_size * 2, "a_everywhere"))
-    quiet_b = b.where(F.col("b_rank") > struck(b_size + smallest_partner, "b_everywhere"))
-    one_salt = F.pmod(F.xxhash64("a_beatmap_id"), whole_steps(F.col("a_maps"), _MAPS_PER_SALT) + 1)
-    every_salt = F.explode(F.sequence(F.lit(0), whole_steps(F.col("b_maps"), _MAPS_PER_SALT)))
-    return (
-        quiet_a.withColumn("salt", one_salt)
-        .join(quiet_b.withColumn("salt", every_salt), ["userid", "salt"])
-        .where(a_is_smaller & (a_size >= smallest_partner))
-        .withColumn("struck", struck(both_sizes, "a_everywhere", "b_everywhere"))
-        .where(F.least("a_rank", "b_rank") > F.col("struck"))
-        .groupBy(_PAIR)
-        .agg((F.count("*") + F.max("struck")).alias("shared_at_most"))
-        .where(F.col("shared_at_most") >= _needed(both_sizes, min_similarity))
-        .select(_PAIR)
-    )
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator

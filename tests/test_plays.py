@@ -5,19 +5,19 @@ from itertools import pairwise
 from random import Random
 
 from tempoboard.operators.graphs import connected_components
-from tempoboard.operators.similarity import similar_beatmaps
-from tempoboard.plans import activity, housekeeping, maps, moderation
+from tempoboard.operators.similarity import MIN_SIMILARITY, candidate_pairs, similar_beatmaps
+from tempoboard.plans import activity, homepage, housekeeping, maps, moderation
 from tempoboard.sql import load_sql
 from tempoboard.workspace import Workspace
 from tests.support import (
     DAY,
     WEEK,
     T,
-    assert_matches_sql,
     beatmap,
     first_place,
     log_entry,
     play,
+    query_rows,
     rows_of,
     user,
     values_of,
@@ -59,6 +59,21 @@ def test_only_the_last_ten_plays_of_a_half_hour_reach_the_feed(spark, tables):
     assert rows_of(coverage) == [(0, date(2024, 1, 31), 13, 2, 12)]
 
 
+def test_a_late_play_misses_the_feed_behind_ten_newer_ones_or_when_a_day_old(spark, tables):
+    def arrivals(play_mode, first_id, *times):
+        return [
+            play(id, pp=700.0, time=time, play_mode=play_mode)
+            for id, time in enumerate(times, first_id)
+        ]
+
+    crowded_out = [*arrivals(0, 1, *[T - 7200] * 10), play(20, time=T), *arrivals(0, 21, T - 9000)]
+    scores = [*crowded_out, *arrivals(1, 30, T - DAY + 1, T - DAY, T - 10 * DAY)]
+    folder = tables(users=[user(1)], beatmaps=[beatmap(1)], scores=scores)
+    day = date(2024, 1, 30)
+    coverage = moderation.high_pp_feed_coverage(spark, folder)
+    assert rows_of(coverage) == [(0, day, 11, 1, 10), (1, day, 3, 2, 3)]
+
+
 def test_a_ban_is_explained_only_by_an_entry_within_a_day_of_it(spark, tables):
     folder = tables(
         users=[user(id, privileges=0, ban_datetime=T) for id in (1, 2, 3)],
@@ -75,7 +90,26 @@ def test_components_are_found_along_long_chains_and_around_hubs(spark, as_if_lar
     assert values_of(labels.groupBy("component").count(), "count") == [2, 300, 1000]
 
 
-def test_no_similar_pair_is_lost_when_a_few_players_play_almost_everything(
+def assert_nearly_all_similar_pairs_are_found(spark, folder):
+    expected = set(query_rows(folder, load_sql("all_similar_beatmaps")))
+    found = rows_of(maps.similar_beatmaps(spark, folder))
+    assert len(found) == len(expected.intersection(found)) >= 0.97 * len(expected)
+
+
+def test_similar_maps_have_exact_values(spark, samples, crowded, empty):
+    for folder in (str(samples / "sf0.01"), crowded, empty):
+        assert_nearly_all_similar_pairs_are_found(spark, folder)
+
+
+def test_few_of_a_players_pairs_of_maps_become_candidates(spark):
+    # 400 players with 100 maps each: pairing the maps of each would give two million rows.
+    members = spark.range(40_000).selectExpr(
+        "pmod(xxhash64(id), 4000) AS beatmap_id", "id div 100 AS userid"
+    )
+    assert candidate_pairs(members.distinct(), MIN_SIMILARITY, 5).count() < 2_000_000 / 200
+
+
+def test_similar_pairs_are_found_when_a_few_players_play_almost_everything(
     spark, tables, as_if_large
 ):
     random, audiences = Random(2), {}
@@ -86,7 +120,7 @@ def test_no_similar_pair_is_lost_when_a_few_players_play_almost_everything(
     folder = tables(
         scores=[play(id, *pair) for id, pair in enumerate(pairs)], beatmaps=map(beatmap, audiences)
     )
-    assert_matches_sql(maps.similar_beatmaps(spark, folder), folder, load_sql("similar_beatmaps"))
+    assert_nearly_all_similar_pairs_are_found(spark, folder)
 
 
 def test_players_who_play_every_map_do_not_make_all_maps_candidates(spark, as_if_large):
@@ -162,3 +196,26 @@ def test_the_archive_keeps_whole_plays_by_mode_and_month_and_a_rerun_doubles_not
         "section=archive/mode=5/play_month=2024-01-01",
     ]
     assert rows_of(stored.where("section = 'quarantine'"), "id", "status") == [(4, "unknown_user")]
+
+
+def test_a_record_set_after_a_purge_is_found(spark, tables, out_dir):
+    static = {"users": [user(1)], "beatmaps": [beatmap(1)]}
+    earlier = [play(1), play(2, completed=0, time=0)]
+    housekeeping.purge_incomplete_scores(spark, tables(scores=earlier, **static), out_dir=out_dir)
+    later = tables(scores=[*earlier, play(3, pp=999.0)], scores_ap=[play(-1, pp=5.0)], **static)
+    assert values_of(homepage.top_plays(spark, later, out_dir=out_dir), "pp") == [0, 5, 999]
+    assert values_of(Workspace.open(spark, later, out_dir).plays, "id") == [-1, 1, 3]
+
+
+def test_ingestion_adds_new_plays_once_and_removed_ones_never_return(spark, tables, out_dir):
+    first = [play(1, time=None), play(2, completed=2), play(3, time=0), play(4, time=None)]
+    second = [*first, play(5, time=0), play(6, completed=2), play(7, time=1), play(8, time=None)]
+    for scores, as_of in ((first, T), (second, T + DAY), (second, T + DAY), (first, T)):
+        folder = tables(scores=scores)
+        runs = housekeeping.ingest_new_plays(spark, folder, out_dir=out_dir, as_of=as_of)
+    assert runs.count() == 6 and rows_of(runs.where("table_name = 'scores'")) == [
+        ("scores", T, 4, 0, 1, 3, 6),
+        ("scores", T + DAY, 4, 2, 2, 3, 11),
+    ]
+    site = Workspace.open(spark, tables(scores=[*second, play(9)]), out_dir)
+    assert values_of(site.plays, "id") == [1, 3, 7, 9]
