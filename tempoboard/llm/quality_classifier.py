@@ -45,13 +45,14 @@ class _Chunks:
         counts = -(-last_start // _STRIDE) + 1
         text, number = arrays.owners(counts), arrays.ranges(np.zeros_like(counts), counts)
         starts = offsets[text] + np.minimum(number * _STRIDE, last_start[text])
-        symbols = np.append(data, np.int16(_PADDING))
-        return cls(symbols, starts, offsets[text + 1], arrays.offsets_of(counts))
+        return cls(data, starts, offsets[text + 1], arrays.offsets_of(counts))
 
     def symbols(self, chosen: np.ndarray | slice) -> np.ndarray:
         """A row of bytes for each chosen chunk, padded where the text is shorter."""
         places = self.starts[chosen, None] + np.arange(_CHUNK_BYTES)
-        return self.data[np.where(places < self.text_ends[chosen, None], places, -1)]
+        in_text, symbols = places < self.text_ends[chosen, None], np.full(places.shape, _PADDING)
+        symbols[in_text] = self.data[places[in_text]]
+        return symbols
 
 
 class ByteNetwork:

@@ -62,7 +62,7 @@ def labelled_sample(
                 room[label] -= size
                 keys.append(key)
         fitting = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
-        sample = drawn.join(F.broadcast(fitting), "key").toArrow().sort_by("key")
+        sample = drawn.join(F.broadcast(fitting), "key").orderBy("key").toArrow()
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)
 
 
