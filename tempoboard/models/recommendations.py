@@ -1,129 +1,108 @@
 """Maps that a player has not tried but probably will.
 
-A map's score for a player mixes two probabilities learned from everyone's history: how often it
-was picked up close to the maps that this player has played, and how much it is played lately.
-Closeness is measured along each player's own sequence of new maps, so the work grows with the
-length of a history instead of its square.
+Implicit-feedback ALS (Hu et al., ICDM 2008) learns a short vector for each player and map from
+all of the history. A map's score for a player is the product of the two, plus a bonus for being
+played much lately.
+
+No player is scored against all maps. Players fall into a fixed number of tastes, each taste ranks
+the maps for its average member, and a player is scored against the top of that ranking: as many
+maps as they have played plus ``SHORTLIST``, so that enough unplayed ones are always among them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempoboard.operators.ordering import OrderedGroups, group_size, rank, top_per_group, with_rank
-from tempoboard.operators.selections import as_lookup, public_players, ranked_maps, stacked
+from tempoboard.operators.ordering import top_per_group, with_rank
+from tempoboard.operators.selections import on_maps, public_players, ranked_maps
+from tempoboard.operators.skew import join_lookup, useful_partitions
 from tempoboard.rules import LIST_LENGTH, WEEK
-from tempoboard.storage.scratch import materialize
+from tempoboard.session import side_by_side
+from tempoboard.storage.scratch import leaves_only_result, materialize
 
-# Two maps are close if a player took them up within this many new maps of each other.
-CONTEXT = 5
-# A link between maps is believed once seen this often and in this share of a map's contexts.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.005
+SHORTLIST = 50
 # The weight of current popularity, and the time in which a play's part in it falls to 1/e.
-POPULARITY_WEIGHT = 0.2
+POPULARITY_WEIGHT = 2.0
 POPULARITY_MEMORY = WEEK
 
-# Weights are added up as decimals, so that close scores keep their order from run to run.
-_WEIGHT = "decimal(8,7)"
+_FACTORS = 16
+_FITTING = {"rank": _FACTORS, "maxIter": 5, "implicitPrefs": True, "alpha": 10.0, "regParam": 0.1}
+# Values are added up as decimals, so that close scores keep their order from run to run.
+_ADDEND = "decimal(14,7)"
 
 
+@leaves_only_result
 def recommend_beatmaps(
-    plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int, length: int = LIST_LENGTH
+    plays: DataFrame,
+    users: DataFrame,
+    beatmaps: DataFrame,
+    until: int,
+    length: int = LIST_LENGTH,
+    shortlist: int = SHORTLIST,
 ) -> DataFrame:
     """The best-scoring unplayed ranked maps of each public player, from plays up to ``until``."""
-    history = _history(plays, users, beatmaps, until)
-    popularity = _popularity(history)
-    liked = history.join(_links(history), "beatmap_id").select(
-        "userid", F.col("linked_id").alias("beatmap_id"), "confidence", "maps_played"
-    )
-    played = history.select("userid", "beatmap_id", F.lit(True).alias("played"))
-    affinity = F.zeroifnull(F.sum("confidence").cast("double") / F.max("maps_played"))
-    score = (1 - POPULARITY_WEIGHT) * F.col("affinity") + POPULARITY_WEIGHT * F.col("popularity")
-    candidates = (
-        stacked([liked, _popular_unplayed(history, popularity, length), played])
+    history = materialize(
+        on_maps(plays.where(F.col("time") <= until), ranked_maps(beatmaps, "beatmap_id"))
         .groupBy("userid", "beatmap_id")
-        .agg(affinity.alias("affinity"), F.count("played").alias("played"))
-        .where(F.col("played") == 0)
-        .join(popularity, "beatmap_id")
-        .select("userid", "beatmap_id", score.alias("score"))
+        .agg(F.max("time").alias("last_time"))
+        .join(public_players(users), "userid", "left_semi")
     )
-    best = top_per_group(candidates, ["userid"], [F.desc("score"), "beatmap_id"], length)
+    if history.isEmpty():
+        scored = history.withColumn("score", F.lit(0.0))
+    else:
+        offers = _offers(*fit_vectors(history), max(shortlist, length))
+        scored = offers.join(history, ["userid", "beatmap_id"], "left_anti")
+    best = top_per_group(scored, ["userid"], [F.desc("score"), "beatmap_id"], length)
     return best.select("userid", "position", "beatmap_id", "score")
 
 
-def _history(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int) -> DataFrame:
-    """Each player's maps, numbered in ``rank`` in the order in which they took them up."""
-    encounters = (
-        plays.where(F.col("time") <= until)
-        .join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
-        .groupBy("userid", "beatmap_id")
-        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-        .join(public_players(users), "userid", "left_semi")
-    )
-    sequences = OrderedGroups.of(encounters, ["userid"], ["first_time", "beatmap_id"])
-    return materialize(sequences.running(rank=rank(), maps_played=group_size()).rows)
-
-
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each map's share of recent interest, and its ``place`` among all maps by that share."""
-    newest = history.agg(F.max("last_time")).scalar()
-    freshness = F.exp((F.col("last_time") - newest) / POPULARITY_MEMORY)
-    weights = (
-        history.withColumn("weight", freshness.cast(_WEIGHT))
-        .groupBy("beatmap_id")
-        .agg(F.sum("weight").cast("double").alias("weight"))
+def fit_vectors(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Players with their ``likes`` and ``played``, and maps with their ``traits`` and ``bonus``."""
+    newest = history.agg(F.max("last_time")).first()[0]
+    freshness = F.exp((F.col("last_time") - newest) / POPULARITY_MEMORY).cast(_ADDEND)
+
+    def numbered(key: str) -> DataFrame:
+        """ALS takes only 32-bit ids."""
+        totals = history.groupBy(key).agg(
+            F.count("*").alias("played"),
+            F.max(freshness).alias("activity"),
+            F.sum(freshness).alias("interest"),
+        )
+        ranked = with_rank(totals, [], [key])
+        return materialize(ranked.withColumn("id", F.col("rank").cast("int")))
+
+    players, maps = side_by_side(history.sparkSession, numbered, ["userid", "beatmap_id"])
+    items = maps.select("beatmap_id", F.col("id").alias("item"))
+    pairs = join_lookup(history, items, ["beatmap_id"], spread_by="userid").join(
+        players.select("userid", F.col("id").alias("user")), "userid"
     )
-    ranked = with_rank(weights, [], [-F.col("weight"), "beatmap_id"])
-    share = F.col("weight") / ranked.agg(F.sum("weight")).scalar()
-    return materialize(
-        ranked.select("beatmap_id", share.alias("popularity"), F.col("rank").alias("place"))
+    blocks = useful_partitions(history)
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, seed=0, **_FITTING)
+    model = als.fit(materialize(pairs.select("user", "item", F.lit(1.0).alias("rating"))))
+
+    active_players = float(players.agg(F.sum("activity")).first()[0])
+    bonus = (POPULARITY_WEIGHT * F.col("interest").cast("double") / active_players).alias("bonus")
+    vector = F.col("features").cast("array<double>")
+    fitted = (
+        players.join(model.userFactors, "id").select("userid", "played", vector.alias("likes")),
+        maps.join(model.itemFactors, "id").select("beatmap_id", bonus, vector.alias("traits")),
     )
+    return tuple(side_by_side(history.sparkSession, materialize, fitted))
 
 
-def _links(history: DataFrame) -> DataFrame:
-    """The chance, in ``confidence``, that a map close to ``beatmap_id`` is ``linked_id``."""
-    before = F.least(F.col("rank") - 1, F.lit(CONTEXT))
-    after = F.least(F.col("maps_played") - F.col("rank"), F.lit(CONTEXT))
-    contexts = history.groupBy("beatmap_id").agg(F.sum(before + after).alias("contexts"))
-    earlier_ranks = F.sequence(F.col("rank") - before, F.col("rank") - 1)
-    followers = history.where(before > 0).select(
-        "userid", F.explode(earlier_ranks).alias("rank"), F.col("beatmap_id").alias("follower")
-    )
-    # Closeness is mutual, so each pair is counted in one direction and then mirrored.
-    pair = ("beatmap_id", "follower")
-    both_ways = [
-        F.struct(F.col(one).alias("beatmap_id"), F.col(other).alias("linked_id"))
-        for one, other in (("lower", "higher"), ("higher", "lower"))
-    ]
-    return materialize(
-        history.join(followers, ["userid", "rank"])
-        .groupBy(F.least(*pair).alias("lower"), F.greatest(*pair).alias("higher"))
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= MIN_SUPPORT)
-        .select("support", F.inline(F.array(*both_ways)))
-        .join(as_lookup(contexts), "beatmap_id")
-        .withColumn("confidence", F.col("support") / F.col("contexts"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .select("beatmap_id", "linked_id", F.col("confidence").cast(_WEIGHT))
-    )
-
+def _score() -> Column:
+    return sum((F.col("likes")[n] * F.col("traits")[n] for n in range(_FACTORS)), F.col("bonus"))
 
-def _popular_unplayed(history: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """For each player, maps that include their ``length`` most popular unplayed ones.
 
-    No other map without a link can make their list. Each of those lies within ``length`` places
-    of the top or of a map that they played, and a player with n maps has played at most n places.
-    """
-    played_places = (
-        history.join(popularity, "beatmap_id")
-        .where(F.col("place") < F.col("maps_played") + length)
-        .select("userid", "place")
-    )
-    top = history.where(F.col("rank") == 1).select("userid", F.lit(0).alias("place"))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + length))
-    return (
-        played_places.unionByName(top)
-        .select("userid", following.alias("place"))
-        .join(popularity, "place")
-        .select("userid", "beatmap_id")
-    )
+def _offers(players: DataFrame, maps: DataFrame, shortlist: int) -> DataFrame:
+    """Each player's ``score`` for the leading maps of their taste: their strongest factor and sign."""
+    both_signs = F.concat("likes", F.transform("likes", lambda like: -like))
+    players = players.withColumn("taste", F.array_position(both_signs, F.array_max(both_signs)))
+    mean = [F.avg(F.col("likes")[n].cast(_ADDEND)).cast("double") for n in range(_FACTORS)]
+    tastes = players.groupBy("taste").agg(F.array(*mean).alias("likes"))
+    all_tastes = tastes.agg(F.collect_list(F.struct("taste", "likes"))).scalar()
+    appeal = maps.select("*", F.inline(all_tastes)).withColumn("appeal", _score()).drop("likes")
+    rankings = materialize(with_rank(appeal, ["taste"], [-F.col("appeal"), "beatmap_id"]))
+    wanted = players.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("played") + shortlist)))
+    offered = join_lookup(wanted, rankings, ["taste", "rank"], spread_by="userid")
+    return offered.select("userid", "beatmap_id", _score().alias("score"))

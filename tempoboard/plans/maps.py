@@ -7,7 +7,7 @@ from tempoboard.operators import maps, records, rivalry, similarity, trending
 from tempoboard.settings import DEFAULT_AS_OF
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import SCORES_FIRST
-from tempoboard.storage.scratch import materialize
+from tempoboard.storage.scratch import materialize, scratch_scope
 from tempoboard.workspace import Workspace
 
 
@@ -59,7 +59,8 @@ def map_lead_history(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def takeover_prestige(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rate players by the standing of the rivals whose map leads they took."""
-    return rivalry.takeover_prestige(map_lead_history(spark, data_dir))
+    with scratch_scope(spark) as keep:
+        return keep(rivalry.takeover_prestige(map_lead_history(spark, data_dir)))
 
 
 def top_play_history(spark: SparkSession, data_dir: Source) -> DataFrame:

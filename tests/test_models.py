@@ -2,17 +2,19 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tempoboard.plans import maps, predictions
+from tempoboard.models import recommendations
+from tempoboard.plans import maps, moderation, predictions
 from tempoboard.sources.tables import MissingTableError
 from tempoboard.sql import load_sql
 from tests.crowded import crowded_tables
-from tests.support import DAY, WEEK, T, play, query_rows, rows_of
+from tests.support import DAY, WEEK, T, beatmap, play, query_rows, rows_of, user
 
 PLAYS, MODE_PLAYS = (f"({load_sql(name)})" for name in ("all_plays", "plays_with_mode"))
 RANKED_PUBLIC_PLAYS = f"""(
@@ -194,10 +196,13 @@ def test_planted_inflated_plays_are_flagged_and_honest_ones_are_not(spark, table
     planted = [
         scored(1, 7, 4),
         scored(2, 8, accuracy=140.0),
+        play(3, 9, 10, pp=300 * 1.42),
+        *[scored(id, 9, 1.1) for id in range(50, 70)],
         *[scored(id, 500, 3) for id in range(10, 50)],
     ]
     flagged = predictions.suspicious_plays(spark, tables(scores=honest + planted))
-    expected = [(1, "one_off"), (2, "impossible"), *[(id, "habitual") for id in range(10, 50)]]
+    expected = [(1, "one_off"), (2, "impossible"), (3, "one_off")]
+    expected += [(id, "habitual") for id in range(10, 50)]
     assert rows_of(flagged, "id", "reason") == expected
 
 
@@ -259,34 +264,39 @@ def test_recommendations_are_played_more_often_than_the_most_popular_maps(spark,
     assert hits > sum(bool(popular_unplayed(before[userid]) & after[userid]) for userid in assessed)
 
 
-def test_recommendations_equal_scoring_every_unplayed_map(spark, crowded, as_if_large):
-    encounters = query_rows(
-        crowded,
-        f"""
-        SELECT userid, min(time), beatmap_id, max(time) FROM {RANKED_PUBLIC_PLAYS}
-        WHERE time <= {T - WEEK} GROUP BY userid, beatmap_id
-        """,
-    )
-    sequences, weights, close = defaultdict(list), Counter(), defaultdict(Counter)
-    newest = max(last_time for *_, last_time in encounters)
-    for userid, _, map_id, last_time in encounters:
-        for earlier in sequences[userid][-5:]:
-            close[earlier][map_id] += 1
-            close[map_id][earlier] += 1
-        sequences[userid].append(map_id)
-        weights[map_id] += math.exp((last_time - newest) / WEEK)
-
-    def score(played, map_id):
-        links = [
-            close[own][map_id] / close[own].total() for own in played if close[own][map_id] > 1
-        ]
-        affinity = sum(link for link in links if link >= 0.005) / len(played)
-        return 0.8 * affinity + 0.2 * weights[map_id] / weights.total()
-
-    lists = recommended(spark, crowded)
-    assert lists.keys() <= sequences.keys()
-    for userid, played in sequences.items():
-        unplayed = {map_id: score(played, map_id) for map_id in weights if map_id not in played}
-        best = pytest.approx(sorted(unplayed.values(), reverse=True)[:10], abs=1e-6)
-        offered = lists.get(userid, {})
-        assert list(offered.values()) == best and [unplayed[map_id] for map_id in offered] == best
+def test_everyone_gets_ten_unplayed_maps_or_all_that_are_left(spark, crowded, as_if_large):
+    before, _ = histories(crowded)
+    known, lists = set().union(*before.values()), recommended(spark, crowded)
+    assert lists.keys() <= before.keys()
+    for userid, played in before.items():
+        offered = lists.get(userid, {}).keys()
+        assert offered <= known - played and len(offered) == min(10, len(known - played))
+
+
+def test_recommendations_follow_a_players_circle_and_ignore_later_plays(spark, tables):
+    random, maps_per_circle = Random(5), recommendations.SHORTLIST
+    pairs = [
+        (userid, userid % 3 * maps_per_circle + offset)
+        for userid in range(90)
+        for offset in random.sample(range(maps_per_circle), 25)
+    ]
+    static = {"users": list(map(user, range(90))), "beatmaps": list(map(beatmap, range(150)))}
+    history = [play(id, *pair, time=T - WEEK) for id, pair in enumerate(pairs)]
+    lists = recommended(spark, tables(scores=history, **static))
+    at_home = [id // maps_per_circle == userid % 3 for userid in lists for id in lists[userid]]
+    assert len(at_home) == 900 and sum(at_home) >= 0.95 * 900
+    later = [play(id, id, on=7, time=T - WEEK + 1) for id in range(90)]
+    again = recommended(spark, tables(scores=history, scores_ap=later, **static))
+    assert all(again[userid] == pytest.approx(offered) for userid, offered in lists.items())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [predictions.skill_and_difficulty, maps.takeover_prestige, moderation.linked_account_groups],
+)
+def test_loops_leave_only_the_copies_that_their_result_reads(spark, crowded, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    result = job(spark, crowded)
+    left = {folder.name for folder in set(shared.glob("*/*")) - before}
+    assert left == {Path(file).parent.name for file in result.inputFiles()} and result.count()
