@@ -97,10 +97,11 @@ def _planned(documents: DataFrame, recipe: Recipe, carry: Sequence[str]) -> Data
     budget = recipe.budget * words
     block = max(1, min(recipe.block_words, int(budget / (_BLOCKS_PER_SOURCE * max(count, 1)))))
 
-    targets = materialize(_with_targets(_with_weights(sources, recipe), budget, recipe))
+    targets = _with_targets(_with_weights(sources, recipe), budget, recipe)
+    targets = materialize(targets.withColumn("corpus", F.lit(0)))
     blocks = round(targets.agg(F.zeroifnull(F.sum("target"))).first()[0] / block)
     quotas = apportion(
-        targets.withColumns({"corpus": F.lit(0), "blocks": F.lit(blocks)}),
+        targets.withColumn("blocks", F.lit(blocks)),
         house="corpus",
         party="source",
         votes="target",
@@ -146,7 +147,9 @@ def _with_targets(sources: DataFrame, budget: float, recipe: Recipe) -> DataFram
         weight_before=total_before(weight),
         all_weight=group_total(weight),
     )
-    rate = F.try_divide(budget - F.col("words_before"), F.col("all_weight") - F.col("weight_before"))
+    rate = F.try_divide(
+        budget - F.col("words_before"), F.col("all_weight") - F.col("weight_before")
+    )
     level = filling.rows.where(weight > 0).agg(F.zeroifnull(F.max(rate))).first()[0]
     target = F.least(capacity.cast("double"), weight * level)
     return filling.rows.select("source", "source_size", target.alias("target"))

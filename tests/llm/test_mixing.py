@@ -24,7 +24,7 @@ def reshared(sizes, weights, budget):
 def test_apportionment_equals_handing_out_seats_one_by_one(spark, as_if_large):
     rng, claims, expected = random.Random(0), [], []
     for house in range(30):
-        votes = [rng.choice([0, 1, 3, 3, 10, 77, 5000]) for _ in range(rng.choice([1, 4, 60]))] + [2]
+        votes = [*rng.choices([0, 1, 3, 3, 10, 77, 5000], k=rng.choice([1, 4, 60])), 2]
         seats, won = rng.choice([0, 1, 7, 40, 300]), Counter()
         for _ in range(seats):
             won[max(range(len(votes)), key=lambda p: Fraction(votes[p], 2 * won[p] + 1))] += 1
@@ -49,7 +49,8 @@ def test_sources_reach_their_targets_whatever_the_partitioning(spark):
     for name, length in zip(sources, lengths):
         sizes[name] += length
     targets = reshared(sizes, zip(counts, [5, 2, 1] * 3), sum(lengths))
-    for (_, size, source_size, target, words, _), name, length in zip(plan, sources, lengths, strict=True):
+    for row, name, length in zip(plan, sources, lengths, strict=True):
+        _, size, source_size, target, words, _ = row
         assert (size, source_size, target) == (length, sizes[name], pytest.approx(targets[name]))
         assert 0 <= words <= 3 * size
         taken[name] += words
@@ -61,7 +62,9 @@ def test_sources_reach_their_targets_whatever_the_partitioning(spark):
 def test_whole_documents_are_repeated_with_their_own_columns(spark):
     sources = ["small"] * 2 + ["large"] * 20 + ["unnamed"] * 2
     extra = {name: ["mine"] * 24 for name in ("size", "copies", "row")}
-    documents = documents_of(spark, ["w " * 10] * 24, doc_id=[0, *range(23)], source=sources, **extra)
+    documents = documents_of(
+        spark, ["w " * 10] * 24, doc_id=[0, *range(23)], source=sources, **extra
+    )
     mixed = mix_documents(documents, Recipe({"small": 1, "large": 1}))
     assert mixed.dtypes == documents.dtypes
     copies = Counter(rows_of(mixed, "source", "size"))
