@@ -146,13 +146,14 @@ def render(messages: DataFrame, loss_roles: tuple[str, ...] = ("assistant",)) ->
         F.length("body").alias("length"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("order", written.alias("written"))))
+    loss_spans = F.sort_array(F.collect_list(F.when(F.col("learns"), F.col("span"))))
     return (
         turns.withColumn("span", span)
         .groupBy("conv_id", "part")
         .agg(
             F.count("*").alias("n_turns"),
             F.concat_ws("", in_order["written"]).alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("learns"), F.col("span")))).alias("loss_spans"),
+            loss_spans.alias("loss_spans"),
         )
     )
 

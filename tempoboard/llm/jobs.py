@@ -23,8 +23,8 @@ from tempoboard.llm import (
     toxicity,
     url_filter,
 )
+from tempoboard.llm.networks import Classifier
 from tempoboard.llm.tokenizer import Tokenizer
-from tempoboard.llm.training import Classifier
 from tempoboard.storage.scratch import materialize
 
 DEFAULT_RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)

@@ -184,7 +184,9 @@ def identify_languages(
 
     @F.arrow_udf(_RESULT)
     def identify(texts: pa.Array) -> pa.Array:
-        return arrays.map_texts(lambda some: shared.value.label(some, switch_penalty), texts, budget)
+        return arrays.map_texts(
+            lambda some: shared.value.label(some, switch_penalty), texts, budget
+        )
 
     found = documents.select(packed(documents.columns), identify("text").alias("found"))
     return unpacked(found.select("row", "found.*"), ["lang_pred", "score", "spans"])

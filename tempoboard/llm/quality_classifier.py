@@ -15,8 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempoboard.llm import arrays, training
-from tempoboard.llm.training import Classifier, SampleBound, Weights
+from tempoboard.llm import arrays, networks, training
+from tempoboard.llm.networks import Classifier, Weights
+from tempoboard.llm.training import SampleBound
 
 ACCEPT_FROM = 0.7
 
@@ -61,12 +62,12 @@ class ByteNetwork:
     def __init__(self, random: np.random.Generator):
         window = _FILTER_BYTES * _EMBEDDING
         self.weights = {
-            "embedding": training.random_weights(random, 0.5, _PADDING + 1, _EMBEDDING),
-            "filters": training.random_weights(random, window**-0.5, window, _FILTERS),
+            "embedding": networks.random_weights(random, 0.5, _PADDING + 1, _EMBEDDING),
+            "filters": networks.random_weights(random, window**-0.5, window, _FILTERS),
             "filter_bias": np.full(_FILTERS, -1, np.float32),
-            "hidden": training.random_weights(random, _FILTERS**-0.5, _FILTERS, _HIDDEN),
+            "hidden": networks.random_weights(random, _FILTERS**-0.5, _FILTERS, _HIDDEN),
             "hidden_bias": np.zeros(_HIDDEN, np.float32),
-            "output": training.random_weights(random, _HIDDEN**-0.5, _HIDDEN),
+            "output": networks.random_weights(random, _HIDDEN**-0.5, _HIDDEN),
             "output_bias": np.zeros(1, np.float32),
         }
 
@@ -75,8 +76,8 @@ class ByteNetwork:
         """Train on the examples, drawing a few chunks from anywhere in each at every step."""
         random, chunks = np.random.default_rng(seed), _Chunks.of(texts)
         network = cls(random)
-        optimiser = training.Adam(network.weights, _LEARNING_RATE, steps)
-        for batch in training.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
+        optimiser = networks.Adam(network.weights, _LEARNING_RATE, steps)
+        for batch in networks.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
             first, end = chunks.offsets[batch, None], chunks.offsets[batch + 1, None]
             drawn = random.integers(first, end, (len(batch), _CHUNKS_PER_EXAMPLE))
             optimiser.step(network.gradients(chunks.symbols(drawn.ravel()), labels[batch]))
@@ -91,7 +92,7 @@ class ByteNetwork:
             pooled[some] = self._responses(self._windows(chunks.symbols(some))).max(0)
         votes = (self._describe(pooled) @ self.weights["output"]).astype(np.float64)
         means = np.add.reduceat(votes, chunks.offsets[:-1]) / np.diff(chunks.offsets)
-        return training.sigmoid(means + self.weights["output_bias"])
+        return networks.sigmoid(means + self.weights["output_bias"])
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Weights:
         """Of the mean cross-entropy, for equally many consecutive chunks per label."""
@@ -104,7 +105,7 @@ class ByteNetwork:
         means = described.reshape(len(labels), per_label, _HIDDEN).mean(1)
         logits = means @ weights["output"] + weights["output_bias"]
 
-        d_logits = (training.sigmoid(logits) - labels) / len(labels)
+        d_logits = (networks.sigmoid(logits) - labels) / len(labels)
         d_described = np.repeat(d_logits, per_label)[:, None] * weights["output"] / per_label
         d_hidden = d_described * (1 - described**2)
         d_pooled = d_hidden @ weights["hidden"].T
@@ -134,7 +135,9 @@ class ByteNetwork:
 
     def _describe(self, pooled: np.ndarray) -> np.ndarray:
         weights = self.weights
-        return np.tanh((pooled + weights["filter_bias"]) @ weights["hidden"] + weights["hidden_bias"])
+        return np.tanh(
+            (pooled + weights["filter_bias"]) @ weights["hidden"] + weights["hidden_bias"]
+        )
 
 
 def train_quality_classifier(
@@ -150,7 +153,7 @@ def train_quality_classifier(
     """
     texts, targets = training.labelled_sample(documents, labels, bound)
     if len(np.unique(targets)) < 2:
-        return training.Constant(float(targets.min(initial=1)))
+        return networks.Constant(float(targets.min(initial=1)))
     return ByteNetwork.fitted(texts, targets, steps, seed)
 
 

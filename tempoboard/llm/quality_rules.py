@@ -171,7 +171,7 @@ def _value(signal: Signal) -> Column:
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The sketches of all documents with words, as rows of ``peers``, ``signal``, ``bin``, ``n``."""
+    """The sketches of all documents with words: rows of ``peers``, ``signal``, ``bin``, ``n``."""
 
     def binned(signal: Signal) -> Column:
         power = F.ln(F.greatest(_value(signal), F.lit(_LEAST_VALUE))) / math.log(_BIN_RATIO)

@@ -97,7 +97,8 @@ def top_k_products(
     queries = materialize(
         _with_lengths(queries).distinct().withColumn("floor", first_threshold("id", "vector"))
     )
-    blocks, pieces = max(1, math.ceil(queries.count() / tuning.block_rows)), _pieces(vectors, tuning)
+    blocks = max(1, math.ceil(queries.count() / tuning.block_rows))
+    pieces = _pieces(vectors, tuning)
     reach = F.col("length") * F.pow(F.lit(_BAND_RATIO), "band") * (1 + _LENGTH_SLACK)
     sent_queries = (
         queries.drop("band")

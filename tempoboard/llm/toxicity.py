@@ -10,17 +10,16 @@ single place. So one coordinate of the embeddings starts from a noisy-or estimat
 explain the toxic examples, which shows the filters where to look.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempoboard.llm import arrays, training
+from tempoboard.llm import arrays, networks, training
 from tempoboard.llm.columns import packed, unpacked
 from tempoboard.llm.letters import Alphabet, Words
-from tempoboard.llm.training import Classifier, SampleBound, Weights
+from tempoboard.llm.networks import Classifier, Weights
+from tempoboard.llm.training import SampleBound
 from tempoboard.operators.skew import join_lookup
 from tempoboard.storage.scratch import materialize
 
@@ -45,9 +44,9 @@ class WordNetwork:
         self._alphabet, self._hashes = alphabet, hashes
         # All filters are stored at the greatest width; a narrower one has zeros beyond its own.
         self._in_width = np.arange(_WIDEST)[:, None, None] < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)
-        filters = training.random_weights(random, 0.1, _WIDEST, _EMBEDDING, _FILTERS)
+        filters = networks.random_weights(random, 0.1, _WIDEST, _EMBEDDING, _FILTERS)
         filters[0, 0] += 1
-        self.embedding = training.random_weights(random, 0.01, len(hashes), _EMBEDDING)
+        self.embedding = networks.random_weights(random, 0.01, len(hashes), _EMBEDDING)
         self.embedding[0] = 0
         self.weights = {
             "filters": filters * self._in_width,
@@ -67,8 +66,8 @@ class WordNetwork:
             for rows in np.split(network._rows(words)[words.spelling], words.offsets[1:-1])
         ]
         network.embedding[1:, 0] = _blame(examples, labels, len(network.embedding))[1:]
-        optimiser = training.Adam(network.weights, _LEARNING_RATE, steps)
-        for batch in training.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
+        optimiser = networks.Adam(network.weights, _LEARNING_RATE, steps)
+        for batch in networks.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
             dense, rows, d_rows = network.gradients([examples[i] for i in batch], labels[batch])
             optimiser.step(dense)
             np.subtract.at(network.embedding, rows, _EMBEDDING_RATE * d_rows)
@@ -90,12 +89,12 @@ class WordNetwork:
             responses = self._responses(vectors.take(stretch, 0)) * (stretch[: 1 - _WIDEST] > 0)
             highest = np.maximum.reduceat(responses, firsts, 1)
             pooled[touched] = np.maximum(pooled[touched], highest.T)
-        return training.sigmoid(pooled @ self.weights["output"] + self.weights["output_bias"])
+        return networks.sigmoid(pooled @ self.weights["output"] + self.weights["output_bias"])
 
     def gradients(
         self, examples: list[np.ndarray], labels: np.ndarray
     ) -> tuple[Weights, np.ndarray, np.ndarray]:
-        """Of the mean cross-entropy: for the weights, and as embedding rows with their gradients."""
+        """Of the mean cross-entropy: for the weights, then embedding rows and their gradients."""
         weights, word_offsets = self.weights, arrays.offsets_of([len(rows) for rows in examples])
         rows, offsets = _spaced_out(np.concatenate(examples), word_offsets)
         is_word, _ = _spaced_out(np.ones(word_offsets[-1], bool), word_offsets)
@@ -105,7 +104,7 @@ class WordNetwork:
         pooled = np.maximum(responses[np.arange(_FILTERS), peaks], 0)
         logits = pooled @ weights["output"] + weights["output_bias"]
 
-        d_logits = (training.sigmoid(logits) - labels) / len(labels)
+        d_logits = (networks.sigmoid(logits) - labels) / len(labels)
         d_pooled = d_logits[:, None] * weights["output"] * (pooled > 0)
         places = peaks[:, :, None] + np.arange(_WIDEST)
         dense = {
@@ -181,7 +180,7 @@ def train_toxicity_classifier(
     """
     texts, targets = training.labelled_sample(documents, labels, bound)
     if len(np.unique(targets)) < 2:
-        return training.Constant(float(targets.max(initial=0)))
+        return networks.Constant(float(targets.max(initial=0)))
     return WordNetwork.fitted(texts, targets, steps, seed)
 
 
@@ -224,7 +223,7 @@ def calibrate(labelled: DataFrame, least_examples: int = 20) -> DataFrame:
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or 0.5, and whether its score is ``flagged``."""
+    """Add the ``threshold`` of each row's ``lang``, or 0.5, and whether it is ``flagged``."""
     language = F.struct("lang").alias("language")
     rows = scored.select(packed(scored.columns), language, "score", "doc_id")
     lookup = materialize(thresholds.select(language, "threshold"))

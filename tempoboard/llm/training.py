@@ -1,8 +1,6 @@
-"""What the two neural classifiers share: a bounded training sample, an optimiser, and scoring."""
+"""Drawing a bounded sample to fit a classifier on, and applying the classifier to a column."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +10,9 @@ from pyspark.sql import functions as F
 from tempoboard.llm import arrays
 from tempoboard.llm.broadcasts import broadcast_model
 from tempoboard.llm.columns import text_or_empty
+from tempoboard.llm.networks import Classifier
 from tempoboard.storage.scratch import materialize, scratch_scope
 
-Weights = dict[str, np.ndarray]
-
-
-class Classifier(Protocol):
-    """A trained model that rates texts."""
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text, of which none is null, the probability of label 1."""
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -57,7 +47,8 @@ def labelled_sample(
             .distinct()
         )
         room, keys = [bound.text_bytes // 2] * 2, []
-        for key, label, size in sorted(drawn.select("key", "label", F.octet_length("text")).collect()):
+        sizes = drawn.select("key", "label", F.octet_length("text")).collect()
+        for key, label, size in sorted(sizes):
             if size <= room[label]:
                 room[label] -= size
                 keys.append(key)
@@ -66,54 +57,6 @@ def labelled_sample(
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)
 
 
-def balanced_batches(
-    labels: np.ndarray, size: int, steps: int, random: np.random.Generator
-) -> Iterator[np.ndarray]:
-    """Numbers of examples, as many from one class as from the other; nothing without examples."""
-    classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
-    for _ in range(steps if classes else 0):
-        yield np.concatenate([random.choice(members, size // 2) for members in classes])
-
-
-class Adam:
-    """The Adam optimiser, with a step size that falls evenly to zero."""
-
-    def __init__(self, weights: Weights, rate: float, steps: int):
-        self._weights, self._rate, self._steps, self._done = weights, rate, steps, 0
-        self._mean = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._square = {name: np.zeros_like(values) for name, values in weights.items()}
-
-    def step(self, gradients: Weights) -> None:
-        """Move the weights, in place, against their gradients."""
-        rate = self._rate * (1 - self._done / self._steps)
-        self._done += 1
-        for name, gradient in gradients.items():
-            self._mean[name] += 0.1 * (gradient - self._mean[name])
-            self._square[name] += 0.01 * (gradient**2 - self._square[name])
-            spread = np.sqrt(self._square[name] / (1 - 0.99**self._done)) + 1e-6
-            self._weights[name] -= rate * self._mean[name] / (1 - 0.9**self._done) / spread
-
-
-def random_weights(random: np.random.Generator, scale: float, *shape: int) -> np.ndarray:
-    """Normally distributed starting values."""
-    return random.normal(0, scale, shape).astype(np.float32)
-
-
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
-@dataclass(frozen=True)
-class Constant:
-    """What can be learned without examples of both classes: the same probability for all."""
-
-    probability: float
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return np.full(len(texts), self.probability)
-
-
 def probability(spark: SparkSession, model: Classifier, text: Column | str = "text") -> Column:
     """The model's probability for each whole text, computed where the text lies."""
     shared = broadcast_model(spark, model)

@@ -221,7 +221,9 @@ class PieceTransducer:
 
         self._surfaces, self._surface_offsets = arrays.bytes_of(pa.array(surfaces, pa.binary()))
         drops_space = model.adds_space or model.trims_spaces
-        self._opens_text = np.array([drops_space and p.startswith(SPACE_MARK) for p in model.pieces])
+        self._opens_text = np.array(
+            [drops_space and p.startswith(SPACE_MARK) for p in model.pieces]
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text."""
@@ -256,8 +258,8 @@ class PieceTransducer:
         The lattice falls into sections at the positions that no arc crosses. All sections are
         relaxed together, in topological order: one step for each distance from a section's start.
         """
-        opened, closed = (np.bincount(at, minlength=size + 1) for at in (arcs.starts + 1, arcs.ends))
-        is_border = np.cumsum(opened - closed) == 0
+        opened = np.bincount(arcs.starts + 1, minlength=size + 1)
+        is_border = np.cumsum(opened - np.bincount(arcs.ends, minlength=size + 1)) == 0
         borders = np.flatnonzero(is_border)
         depths = np.arange(size) - np.repeat(borders[:-1], np.diff(borders))
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0))).take(arcs.starts)

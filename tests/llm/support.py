@@ -12,7 +12,16 @@ SYLLABLES = {
     "south": "que ción os ña ll ado ez ja bo mi".split(),
     "east": "ст ов на ко ра ли ен по ть жи".split(),
 }
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "one", "12 34", "a\x00b", "😀 😀", "x\u00a0y\u2003z\x85w\x1c"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\r\x0b\x0c",
+    "one",
+    "12 34",
+    "a\x00b",
+    "😀 😀",
+    "x\u00a0y\u2003z\x85w\x1c",
+]
 
 
 def prose(seed, words=80, language="north"):
@@ -43,7 +52,12 @@ def table(spark, **columns):
 
 def documents_of(spark, texts, **columns):
     count = len(texts)
-    defaults = {"doc_id": range(count), "text": texts, "lang": ["en"] * count, "source": ["web"] * count}
+    defaults = {
+        "doc_id": range(count),
+        "text": texts,
+        "lang": ["en"] * count,
+        "source": ["web"] * count,
+    }
     return table(spark, **(defaults | columns))
 
 

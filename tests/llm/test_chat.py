@@ -22,7 +22,9 @@ def test_a_shuffled_log_with_redeliveries_replays_like_a_loop_over_its_events(sp
     rng, events, texts, deleted = random.Random(0), [], {}, {}
     for seq in range(0, 30_000, 7):
         message = (rng.randrange(4), rng.randrange(12), rng.randrange(2))
-        kind = rng.choice(["delta"] * 12 + ["message", "edit", "regenerate", "delete", "typing", None])
+        kind = rng.choice(
+            ["delta"] * 12 + ["message", "edit", "regenerate", "delete", "typing", None]
+        )
         text = rng.choice([None, "", f"<{seq}>"])
         events.append((*message, seq, kind, None if message in texts else "assistant", text))
         if kind == "delta":
@@ -32,7 +34,9 @@ def test_a_shuffled_log_with_redeliveries_replays_like_a_loop_over_its_events(sp
     events += events[::5]
     rng.shuffle(events)
     final = chat.final_messages(spark.createDataFrame(events, chat.EVENT_COLUMNS))
-    expected = sorted((*key, "assistant", text) for key, text in texts.items() if not deleted.get(key))
+    expected = sorted(
+        (*key, "assistant", text) for key, text in texts.items() if not deleted.get(key)
+    )
     assert rows_of(final.drop("part")) == expected
 
 
@@ -48,7 +52,9 @@ def test_escaping_removes_every_control_string_and_is_reversible(spark):
     pieces = [*"<|>[\\\n", "/s>", "s>", "INST]", "/INST]", "$1"]
     texts = ["".join(rng.choices(pieces, k=n % 12)) for n in range(5000)]
     escaped = chat.escaped(F.col("text"))
-    for text, safe, back in rows_of(table(spark, text=texts), "text", escaped, chat.unescaped(escaped)):
+    for text, safe, back in rows_of(
+        table(spark, text=texts), "text", escaped, chat.unescaped(escaped)
+    ):
         assert back == text and not any(control in safe for control in chat.CONTROL_STRINGS)
 
 
@@ -59,7 +65,9 @@ def test_odd_turns_of_a_conversation_in_many_parts_are_read_back(spark):
     in_order += [(None, "assistant", "last")]
     numbers, roles, texts = zip(*reversed(in_order))
     clashing = {name: ["mine"] * len(texts) for name in ("seq", "part", "kind")}
-    turns = table(spark, conv_id=[None] * len(texts), turn=numbers, role=roles, text=texts, **clashing)
+    turns = table(
+        spark, conv_id=[None] * len(texts), turn=numbers, role=roles, text=texts, **clashing
+    )
     parts = rendered(turns, turns_per_part=16)
     assert parts.agg(F.max("n_turns")).first()[0] == 19
     plain = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)

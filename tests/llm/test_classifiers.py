@@ -4,13 +4,14 @@ import pytest
 
 from tempoboard.llm import jobs, toxicity
 from tempoboard.llm.letters import Alphabet
+from tempoboard.llm.networks import sigmoid
 from tempoboard.llm.quality_classifier import (
     ByteNetwork,
     keep_by_classifier,
     score_quality,
     train_quality_classifier,
 )
-from tempoboard.llm.training import SampleBound, labelled_sample, sigmoid
+from tempoboard.llm.training import SampleBound, labelled_sample
 from tests.llm.support import ODD_TEXTS, documents_of, junk, prose, table
 from tests.support import rows_of, values_of
 
@@ -62,7 +63,9 @@ def test_the_word_network_follows_its_true_gradient():
 
     dense, rows, d_rows = network.gradients(examples, labels)
     for name, gradient in dense.items():
-        assert_is_gradient(gradient, weights[name], loss, network._in_width if name == "filters" else 1)
+        assert_is_gradient(
+            gradient, weights[name], loss, network._in_width if name == "filters" else 1
+        )
     d_embedding = np.zeros_like(network.embedding)
     np.add.at(d_embedding, rows, d_rows)
     assert_is_gradient(d_embedding, network.embedding, loss)
@@ -84,8 +87,8 @@ def test_quality_is_judged_on_the_whole_text(spark):
     texts = [(junk if n % 4 == 0 else prose)(n, 20 + n % 90) for n in range(400)]
     labels = table(spark, doc_id=range(400), label=[int(n % 4 > 0) for n in range(400)])
     model = train_quality_classifier(documents_of(spark, texts), labels, steps=150)
-    unseen = [prose(900), prose(900), f"{junk(901, 40)} {prose(902, 200_000)}", *map(junk, (903, 904, 905))]
-    unseen += [f"{prose(906, 2000)} {junk(907, 100_000)}"]
+    unseen = [prose(900), prose(900), f"{junk(901, 40)} {prose(902, 200_000)}"]
+    unseen += [*map(junk, (903, 904, 905)), f"{prose(906, 2000)} {junk(907, 100_000)}"]
     documents = documents_of(spark, unseen, score=["mine"] * 7)
     kept = keep_by_classifier(documents, model)
     assert rows_of(kept, "doc_id", "score") == [(0, "mine"), (1, "mine"), (2, "mine")]
@@ -100,7 +103,15 @@ def test_one_insult_is_found_anywhere_in_a_long_text_and_never_in_its_neighbour(
     labels = np.array([n % 4 == 0 for n in range(300)] + [0, 0], np.float32)
     network = toxicity.WordNetwork.fitted(pa.array(texts), labels, 200, 0)
     long = prose(900, 100_000)
-    unseen = [long, "SNARFLE!", "", f"{long} grumbleworts", prose(901), f"blatherskite, {long}", "😀"]
+    unseen = [
+        long,
+        "SNARFLE!",
+        "",
+        f"{long} grumbleworts",
+        prose(901),
+        f"blatherskite, {long}",
+        "😀",
+    ]
     scores = network.probabilities(pa.array(unseen))
     assert (scores >= 0.5).tolist() == [False, True, False, True, False, True, False]
     alone = [network.probabilities(pa.array([text]))[0] for text in unseen]
@@ -111,7 +122,9 @@ def test_toxicity_of_odd_rows(spark):
     documents = documents_of(spark, ODD_TEXTS * 2, score=["clash"] * 16, predicted=["clash"] * 16)
     labels = table(spark, doc_id=range(4), label=[0, 1, None, 1])
     model = toxicity.train_toxicity_classifier(documents, labels, steps=5)
-    scores = [score for _, score in rows_of(toxicity.score_toxicity(documents, model), "doc_id", "score")]
+    scores = [
+        score for _, score in rows_of(toxicity.score_toxicity(documents, model), "doc_id", "score")
+    ]
     assert scores[:8] == pytest.approx(scores[8:]) and all(0 <= score <= 1 for score in scores)
     assert toxicity.score_toxicity(documents.limit(0), model).collect() == []
 
@@ -119,7 +132,9 @@ def test_toxicity_of_odd_rows(spark):
 def test_without_labels_nothing_is_rejected(spark):
     documents, labels = documents_of(spark, ["text", None]), table(spark, doc_id=[], label=[])
     quality = score_quality(documents, train_quality_classifier(documents.limit(0), labels))
-    toxic = toxicity.score_toxicity(documents, toxicity.train_toxicity_classifier(documents, labels))
+    toxic = toxicity.score_toxicity(
+        documents, toxicity.train_toxicity_classifier(documents, labels)
+    )
     assert values_of(quality, "predicted") == [1, 1] and values_of(toxic, "predicted") == [0, 0]
 
 
@@ -140,6 +155,8 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
 )
 def test_held_out_samples_are_classified(spark, samples, job, label, rare, least_f1):
     folder = str(samples / "sf0.1")
-    scored = job(spark, folder).where("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    scored = job(spark, folder).where("held_out").join(
+        jobs.read_table(spark, folder, "labels"), "doc_id"
+    )
     truth, predicted = (np.array(rows_of(scored, label, "predicted")) == rare).T
     assert 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum()) >= least_f1

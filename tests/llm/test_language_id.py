@@ -25,7 +25,8 @@ def test_viterbi_finds_the_best_labelling_of_every_sequence():
     for start, end in zip(offsets, offsets[1:]):
 
         def total(path):
-            return sum(scores[start + n, x] for n, x in enumerate(path)) - 2 * sum(np.diff(path) != 0)
+            gain = sum(scores[start + n, label] for n, label in enumerate(path))
+            return gain - 2 * np.count_nonzero(np.diff(path))
 
         assert total(labels[start:end]) == max(map(total, product(range(3), repeat=end - start)))
 

@@ -31,7 +31,9 @@ def test_every_stage_takes_effect(spark, corpus, tmp_path):
     sources = ["books" if n < 10 else None for n in range(len(texts))]
     clashing = {name: ["mine"] * len(texts) for name in ("kept", "score", "size", "encoded")}
     documents = documents_of(spark, texts, source=sources, **clashing)
-    folder = corpus(documents.union(documents.where("doc_id = 2")), [1] * len(good) + [0] * len(bad))
+    folder = corpus(
+        documents.union(documents.where("doc_id = 2")), [1] * len(good) + [0] * len(bad)
+    )
 
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):

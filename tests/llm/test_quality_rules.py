@@ -19,7 +19,9 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -73,6 +75,10 @@ def test_filtering_keeps_repeated_rows_and_clashing_columns(spark):
 
 def test_the_fences_drop_junk_and_spare_good_samples(spark, samples):
     folder = str(samples / "sf0.01")
-    judged = jobs.rule_verdicts(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    good, bad = (values_of(judged.where(f"quality = {n} AND NOT base_failed"), "kept") for n in (1, 0))
+    judged = jobs.rule_verdicts(spark, folder).join(
+        jobs.read_table(spark, folder, "labels"), "doc_id"
+    )
+    good, bad = (
+        values_of(judged.where(f"quality = {n} AND NOT base_failed"), "kept") for n in (1, 0)
+    )
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.05 * len(bad)

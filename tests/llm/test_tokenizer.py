@@ -28,7 +28,8 @@ def bpe():
 
 def piece_entry(text, score=0.0, kind=Kind.NORMAL):
     """One piece in the encoding of a model file."""
-    body = bytes([10, len(text.encode())]) + text.encode() + struct.pack("<BfBB", 21, score, 24, kind)
+    name = text.encode()
+    body = bytes([10, len(name)]) + name + struct.pack("<BfBB", 21, score, 24, kind)
     return bytes([10, len(body)]) + body
 
 

@@ -14,7 +14,9 @@ SCHEMA = "vec_id long, embedding array<long>"
 def brute_force(queries, vectors, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), id) for id, v in vectors if id != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), id) for id, v in vectors if id != query_id
+        ]
         found += [(query_id, n, id, -score) for n, (score, id) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -45,7 +47,9 @@ def test_unusable_vectors_take_no_part_and_repeated_candidates_each_count(spark)
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (None, [9.0, 9.0])]
     vectors = spark.createDataFrame(
         rows + list(enumerate(broken, 2)), "vec_id long, embedding array<float>"
-    ).withColumns({"embedding": quantized(F.col("embedding")), "length": F.lit("x"), "id": F.lit(1)})
+    ).withColumns(
+        {"embedding": quantized(F.col("embedding")), "length": F.lit("x"), "id": F.lit(1)}
+    )
     score = 1024 * 512 - 512
     expected = [(0, 1, 1, score), (0, 2, 1, score), (1, 1, 0, score)]
     assert rows_of(top_k_products(vectors, vectors)) == expected

@@ -14,7 +14,7 @@ def test_hosts_paths_and_precedence(spark):
         ("http://example.org/en/15", "example.org", "/en/15", "example.org/en/1", "block"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
         ("http://example.org?to=/es/", "example.org", "", None, "allow"),
-        ("x://É.example.com/de/http://org/", "É.example.com", "/de/http://org/", "com/de/", "block"),
+        ("x://É.example.com/de/y://org/", "É.example.com", "/de/y://org/", "com/de/", "block"),
         ("http://example.com:80/de/", "example.com:80", "/de/", None, "allow"),
         ("x://com/de/\n" + "a" * 10**5, "com", "/de/\n" + "a" * 10**5, "com/de/", "block"),
         ("example.com/de/", "", "", None, "allow"),
