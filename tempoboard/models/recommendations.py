@@ -95,7 +95,7 @@ def _score() -> Column:
 
 
 def _offers(players: DataFrame, maps: DataFrame, shortlist: int) -> DataFrame:
-    """Each player's ``score`` for the leading maps of their taste: their strongest factor and sign."""
+    """Each player's ``score`` for the leading maps of their taste, which is their top factor."""
     both_signs = F.concat("likes", F.transform("likes", lambda like: -like))
     players = players.withColumn("taste", F.array_position(both_signs, F.array_max(both_signs)))
     mean = [F.avg(F.col("likes")[n].cast(_ADDEND)).cast("double") for n in range(_FACTORS)]
@@ -103,6 +103,8 @@ def _offers(players: DataFrame, maps: DataFrame, shortlist: int) -> DataFrame:
     all_tastes = tastes.agg(F.collect_list(F.struct("taste", "likes"))).scalar()
     appeal = maps.select("*", F.inline(all_tastes)).withColumn("appeal", _score()).drop("likes")
     rankings = materialize(with_rank(appeal, ["taste"], [-F.col("appeal"), "beatmap_id"]))
-    wanted = players.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("played") + shortlist)))
+    wanted = players.withColumn(
+        "rank", F.explode(F.sequence(F.lit(1), F.col("played") + shortlist))
+    )
     offered = join_lookup(wanted, rankings, ["taste", "rank"], spread_by="userid")
     return offered.select("userid", "beatmap_id", _score().alias("score"))

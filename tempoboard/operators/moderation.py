@@ -27,7 +27,7 @@ from tempoboard.operators.selections import (
     stacked,
     with_mode,
 )
-from tempoboard.rules import DAY, LIST_LENGTH, REFRESH_INTERVAL, WEEK
+from tempoboard.rules import DAY, REFRESH_INTERVAL, WEEK
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
 PERCENTILES = (50, 90, 99)

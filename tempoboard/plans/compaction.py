@@ -41,6 +41,6 @@ def compact_table(
     site, spec = Workspace.open(spark, data_dir, out_dir), GROWING_TABLES.get(table)
     if spec is None or not site.holds(spec):
         stored = [name for name, known in GROWING_TABLES.items() if site.holds(known)]
-        raise ValueError(f"The tables that can be compacted here are: {', '.join(stored) or 'none'}")
+        raise ValueError(f"Tables that can be compacted here: {', '.join(stored) or 'none'}")
     rows = site.compact(spec).publish().read(spec)
     return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))

@@ -174,7 +174,8 @@ def consecutive_cycles(
     pending = [
         clock
         for clock in clocks
-        if not site.has_reached(CYCLE_FIGURES.name, clock) and not site.has_reached(CLOCK, clock + 1)
+        if not site.has_reached(CYCLE_FIGURES.name, clock)
+        and not site.has_reached(CLOCK, clock + 1)
     ]
     site = take_in_export(site) if pending else site
     for clock in pending:

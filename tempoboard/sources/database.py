@@ -35,7 +35,9 @@ class Database:
     def read(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
         """A table, read over one connection or over one for each of the conditions."""
         reader = self.spark.read.option("fetchsize", 10_000)
-        return reader.jdbc(self.url, relation, predicates=conditions, properties=dict(self.properties))
+        return reader.jdbc(
+            self.url, relation, predicates=conditions, properties=dict(self.properties)
+        )
 
     def read_in_ranges(self, table: str, column: str, up_to_now: bool = False) -> DataFrame:
         """A table read over several connections, each taking a range of an integer column.
@@ -61,14 +63,12 @@ class Database:
         """Halve the values until no stretch of several has over half a connection's share."""
         with self.connect() as connection, closing(connection.createStatement()) as sql:
 
-            def measured(*conditions: str) -> list[_Stretch]:
-                found = []
-                for condition in conditions:
-                    figures = f"COUNT({name}), MIN({name}), MAX({name})"
-                    result = sql.executeQuery(f"SELECT {figures} FROM {table} WHERE {name} {condition}")
-                    result.next()
-                    found.append(_Stretch(*[result.getLong(place) for place in (1, 2, 3)]))
-                return [stretch for stretch in found if stretch.rows]
+            def measured(condition: str) -> list[_Stretch]:
+                figures = f"COUNT({name}), MIN({name}), MAX({name})"
+                result = sql.executeQuery(f"SELECT {figures} FROM {table} WHERE {name} {condition}")
+                result.next()
+                stretch = _Stretch(*[result.getLong(place) for place in (1, 2, 3)])
+                return [stretch] if stretch.rows else []
 
             done, pending = [], measured("IS NOT NULL")
             limit = sum(stretch.rows for stretch in pending) / (2 * self.connections)
@@ -77,8 +77,9 @@ class Database:
                 if rows <= limit or lowest == highest:
                     done.append(stretch)
                 else:
-                    cut = (lowest + highest) // 2
-                    pending += measured(f"BETWEEN {cut + 1} AND {highest}", f"BETWEEN {lowest} AND {cut}")
+                    middle = (lowest + highest) // 2
+                    pending += measured(f"BETWEEN {middle + 1} AND {highest}")
+                    pending += measured(f"BETWEEN {lowest} AND {middle}")
             return done
 
     @contextmanager

@@ -168,5 +168,7 @@ def stream_country_activity(
     job = StreamJob(spark, "country_activity", data_dir, out_dir, delivery)
     if not (site := job.workspace()).holds(COUNTED_RATINGS):
         start_country_activity(site, tell_time(as_of, REFRESH_INTERVAL)).publish()
-    site = job.run_windowed(job.user_stats_changes, update_country_activity, as_of, REFRESH_INTERVAL)
+    site = job.run_windowed(
+        job.user_stats_changes, update_country_activity, as_of, REFRESH_INTERVAL
+    )
     return site.read(COUNTRY_LIST)

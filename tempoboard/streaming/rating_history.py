@@ -1,7 +1,7 @@
 """A versioned history of every rating, kept from changes that come out of order and repeatedly.
 
 Changes in order only extend or close their rating's current version. Closed versions and earlier
-changes are stored in blocks of sequence numbers, and read only as far back as a late change reaches.
+changes are stored in blocks of sequence numbers, and read only as far back as a change is late.
 """
 
 from pyspark.sql import DataFrame, SparkSession

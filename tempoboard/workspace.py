@@ -93,7 +93,7 @@ class Workspace(GameTables):
         return self.replace(spec, self._table(spec).read(self.spark, self.folder))
 
     def partitions(self, spec: TableSpec, touched_by: DataFrame | None = None) -> set[str]:
-        """The stored partitions of a table with a ``split_by``, or those that some rows fall into."""
+        """The stored partitions of a table with a ``split_by``, or those that rows fall into."""
         stored = set(map(partition_of, self._table(spec).parts))
         if touched_by is None or not stored:
             return stored

@@ -114,7 +114,10 @@ def test_a_second_cycle_takes_in_new_accounts_and_freezes_and_keeps_the_log(spar
     new = [user(1, frozen=T), user(2, frozen=T, privileges=19), user(3, frozen=T + 5), user(5)]
     new += [user(6, frozen=T + 9)]
     ratings = [rating(id) for id in range(1, 7)]
-    exports = {T: tables(users=old, user_stats=ratings), T + 9: tables(users=new, user_stats=ratings)}
+    exports = {
+        T: tables(users=old, user_stats=ratings),
+        T + 9: tables(users=new, user_stats=ratings),
+    }
     assert rows_of(cycle.cycles_on_exports(spark, exports).drop("can_custom_badge")) == [
         (1, 2, 0, T, 0, 1, 2),
         (2, 18, 0, T, 0, 1, 2),

@@ -180,7 +180,9 @@ def test_live_cycles_keep_database_store_and_moderators_in_step(
     assert content["kick"] == ["3", "1"] and len(content["webhook"]) == 2
 
 
-def test_a_store_that_others_filled_or_that_was_flushed_is_repaired(spark, tables, tmp_path, out_dir):
+def test_a_store_that_others_filled_or_that_was_flushed_is_repaired(
+    spark, tables, tmp_path, out_dir
+):
     folder = tables(
         users=[user(1), user(2, privileges=0), user(3, frozen=T), user(4, frozen=T, country="XX")],
         user_stats=[rating(1), rating(2), rating(4)],
@@ -192,7 +194,9 @@ def test_a_store_that_others_filled_or_that_was_flushed_is_repaired(spark, table
     foreign.execute()
 
     def boards_after(as_of, store):
-        delivery.repair_live_store(spark, folder, out_dir=out_dir, as_of=as_of, connect=store.connect)
+        delivery.repair_live_store(
+            spark, folder, out_dir=out_dir, as_of=as_of, connect=store.connect
+        )
         sets = {key: value for key, value in store.content().items() if isinstance(value, dict)}
         assert len(store.content()) - len(sets) == 35
         return {key: "".join(sorted(members)) for key, members in sets.items()}

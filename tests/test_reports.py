@@ -54,7 +54,12 @@ def test_rank_movement_lists_entries_exits_and_swaps(spark, tables):
 def test_profiles_of_idle_and_stateless_players_lack_ranks(spark, tables):
     folder = tables(
         users=[user(1), user(2, country=None), user(3), user(4, privileges=2)],
-        user_stats=[rating(1, mode=4), rating(2, mode=4), rating(3, latest_pp_awarded=IDLE), rating(4)],
+        user_stats=[
+            rating(1, mode=4),
+            rating(2, mode=4),
+            rating(3, latest_pp_awarded=IDLE),
+            rating(4),
+        ],
         scores_relax=[play(1, pp=10.5), play(2, pp=99.0, completed=2), play(3, pp=None)],
         scores=[play(1, pp=500.0)],
         scores_first=[first_place(1, rx=1), first_place(1)],
@@ -78,7 +83,14 @@ def test_best_plays_share_a_map_rank_at_equal_pp(spark, tables):
     folder = tables(
         users=map(user, (1, 2, 3)),
         beatmaps=[beatmap(1), beatmap(2, ranked=3), beatmap(3, ranked=None)],
-        scores=[play(1, 2), play(2, 1, on=2), play(3, 1), play(4, 1), play(5, 3, pp=1.0), play(6, on=3)],
+        scores=[
+            play(1, 2),
+            play(2, 1, on=2),
+            play(3, 1),
+            play(4, 1),
+            play(5, 3, pp=1.0),
+            play(6, on=3),
+        ],
     )
     best = maps.player_best_plays(spark, folder)
     expected = [(1, 1, 2, 1), (1, 2, 3, 1), (2, 1, 1, 1), (3, 1, 5, 3)]
@@ -110,16 +122,27 @@ def test_equal_numbers_of_first_places_share_a_rank(spark, tables):
 
 
 def test_a_record_must_be_beaten_not_equalled(spark, tables):
-    results = [(5, 10, 50.0), (1, 20, 50.0), (2, 30, 60.0), (3, 30, 70.0), (4, 0, 99.0), (6, 40, None)]
+    results = [
+        (5, 10, 50.0),
+        (1, 20, 50.0),
+        (2, 30, 60.0),
+        (3, 30, 70.0),
+        (4, 0, 99.0),
+        (6, 40, None),
+    ]
     scores = [play(id, time=time, pp=pp) for id, time, pp in results]
     folder = tables(users=[user(1)], beatmaps=[beatmap(1)], scores=scores)
-    history = rows_of(maps.top_play_history(spark, folder), "record_no", "score_id", "plays_survived")
+    history = rows_of(
+        maps.top_play_history(spark, folder), "record_no", "score_id", "plays_survived"
+    )
     assert history == [(1, 5, 1), (2, 2, 0), (3, 3, 0)]
 
 
 def test_a_play_at_midnight_is_in_that_list_and_the_next_six(spark, tables):
     scores = [play(1, time=T - WEEK), play(2, on=2, time=T - 2 * DAY + 1), play(3, time=T + 1)]
-    folder = tables(beatmaps=[beatmap(1), beatmap(2)], scores=scores, scores_ap=[play(1, time=None)])
+    folder = tables(
+        beatmaps=[beatmap(1), beatmap(2)], scores=scores, scores_ap=[play(1, time=None)]
+    )
     assert rows_of(maps.trending_backfill(spark, folder)) == [
         (T - WEEK, 1, 1, 1, None),
         *[(T - days * DAY, 1, 1, 1, 1) for days in range(6, 0, -1)],
@@ -189,7 +212,12 @@ def test_the_review_queue_goes_by_unrounded_pp_and_the_variants_own_mask(spark,
     folder = tables(
         users=[user(1, whitelist=1), user(2, whitelist=None)],
         beatmaps=[beatmap(1)],
-        scores=[play(1, 1, pp=900.0), play(2, 2, pp=699.9), play(4, 2, pp=700.0), play(3, 2, pp=700.0)],
+        scores=[
+            play(1, 1, pp=900.0),
+            play(2, 2, pp=699.9),
+            play(4, 2, pp=700.0),
+            play(3, 2, pp=700.0),
+        ],
         scores_ap=[play(1, 1, pp=500.0)],
         rap_logs=[log_entry(1, 2), log_entry(2, 2), log_entry(3, None)],
     )
@@ -211,7 +239,12 @@ def test_orphans_are_told_from_nulls_and_a_play_is_sought_in_its_own_table(spark
         beatmaps=[beatmap(1)],
         user_badges=[badge(1, 1), badge(7, 1), badge(7, 1), badge(None, 1)],
         scores=[play(1), play(2, beatmap_md5="")],
-        scores_first=[first_place(1), first_place(1, rx=1), first_place(1, rx=5), first_place(None, rx=2)],
+        scores_first=[
+            first_place(1),
+            first_place(1, rx=1),
+            first_place(1, rx=5),
+            first_place(None, rx=2),
+        ],
     )
     audit = {row[:2]: row[2:] for row in rows_of(housekeeping.orphan_audit(spark, folder))}
     assert len(audit) == 13 and audit["boards", "user_id"] == (0, 0, 0, 0)
@@ -223,7 +256,10 @@ def test_id_gaps_are_exact_beyond_what_a_double_holds(spark, tables):
     folder = tables(
         scores=map(play, (7, 499_999_999)),
         scores_ap=[play(AUTOPILOT_IDS + n) for n in (1, 2, 4, 200)],
-        table_sequences=[counter("scores_ap", AUTOPILOT_IDS + 205), counter("scores", 9, "staging")],
+        table_sequences=[
+            counter("scores_ap", AUTOPILOT_IDS + 205),
+            counter("scores", 9, "staging"),
+        ],
     )
     assert rows_of(housekeeping.score_counter_reconciliation(spark, folder)) == [
         ("scores", None, 0, 2, 2, 0, 0, 0),
@@ -235,7 +271,9 @@ def test_id_gaps_are_exact_beyond_what_a_double_holds(spark, tables):
 def test_bands_of_lateness_include_their_upper_bound(spark, tables):
     delays = [0, 0, 1800, 1801, DAY, WEEK, WEEK + 1]
     scores = [play(n << 20, time=T - delay) for n, delay in enumerate(delays)]
-    folder = tables(scores=[*scores, play(1, time=0), play(2, time=None)], scores_ap=[play(9, time=5)])
+    folder = tables(
+        scores=[*scores, play(1, time=0), play(2, time=None)], scores_ap=[play(9, time=5)]
+    )
     assert rows_of(housekeeping.late_play_report(spark, folder)) == [
         ("scores", "day", 2, DAY),
         ("scores", "half_hour", 1, 1800),

@@ -239,7 +239,9 @@ def test_a_running_stream_expires_rows_between_batches(spark, feed_for, monkeypa
     monkeypatch.setattr(Workspace, "publish", publish_and_stop)
     monkeypatch.setattr(runner, "time", SimpleNamespace(time=lambda: T + DAY))
     with pytest.raises(InterruptedError):
-        plays.stream_high_pp(spark, feed.data_dir, out_dir=feed.out_dir, as_of=None, delivery=Follow(1))
+        plays.stream_high_pp(
+            spark, feed.data_dir, out_dir=feed.out_dir, as_of=None, delivery=Follow(1)
+        )
     assert feed.stored(plays.HIGH_PP_FEED).isEmpty()
 
 

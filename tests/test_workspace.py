@@ -111,7 +111,9 @@ def test_of_simultaneous_publishers_exactly_one_wins(spark, tmp_path):
 
     def attempt(folder, name):
         start.wait()
-        publish(spark, folder, Version(), Version(tables={"left": {"parts": [name], "patches": []}}))
+        publish(
+            spark, folder, Version(), Version(tables={"left": {"parts": [name], "patches": []}})
+        )
 
     with ThreadPoolExecutor(4) as pool:
         for folder in (str(tmp_path / str(trial)) for trial in range(100)):
