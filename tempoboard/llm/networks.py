@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,17 @@ class Classifier(Protocol):
         """For each text, of which none is null, the probability of label 1."""
 
 
+class Examples(NamedTuple):
+    """Texts with labels 0 and 1, and the log odds of 1 among all that they were drawn from.
+
+    Training treats the classes as equally common, so a network adds these odds afterwards.
+    """
+
+    texts: pa.Array
+    labels: np.ndarray
+    log_odds: float = 0.0
+
+
 def balanced_batches(
     labels: np.ndarray, size: int, steps: int, random: np.random.Generator
 ) -> Iterator[np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.llm import arrays, networks, training
-from tempoboard.llm.networks import Classifier, Weights
+from tempoboard.llm.networks import Classifier, Examples, Weights
 from tempoboard.llm.training import SampleBound
 
 ACCEPT_FROM = 0.7
@@ -28,6 +28,7 @@ _PADDING = 256
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 16
 _CHUNKS_AT_ONCE = 32
 _BATCH_DOCUMENTS, _CHUNKS_PER_EXAMPLE, _LEARNING_RATE = 32, 6, 0.01
+_CUT_ONE_IN = 8
 
 
 @dataclass(frozen=True)
@@ -72,15 +73,20 @@ class ByteNetwork:
         }
 
     @classmethod
-    def fitted(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> "ByteNetwork":
+    def fitted(cls, examples: Examples, steps: int, seed: int) -> "ByteNetwork":
         """Train on the examples, drawing a few chunks from anywhere in each at every step."""
-        random, chunks = np.random.default_rng(seed), _Chunks.of(texts)
-        network = cls(random)
+        random, chunks = np.random.default_rng(seed), _Chunks.of(examples.texts)
+        network, labels = cls(random), examples.labels
         optimiser = networks.Adam(network.weights, _LEARNING_RATE, steps)
         for batch in networks.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
             first, end = chunks.offsets[batch, None], chunks.offsets[batch + 1, None]
             drawn = random.integers(first, end, (len(batch), _CHUNKS_PER_EXAMPLE))
-            optimiser.step(network.gradients(chunks.symbols(drawn.ravel()), labels[batch]))
+            symbols = chunks.symbols(drawn.ravel())
+            # Few examples are shorter than a chunk, so padding would be mistaken for a signal.
+            lengths = random.integers(_FILTER_BYTES, _CUT_ONE_IN * _CHUNK_BYTES, (len(symbols), 1))
+            symbols[np.arange(_CHUNK_BYTES) >= lengths] = _PADDING
+            optimiser.step(network.gradients(symbols, labels[batch]))
+        network.weights["output_bias"] += examples.log_odds
         return network
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -151,10 +157,10 @@ def train_quality_classifier(
 
     With examples of one class only, every text gets that label. With none, every text is good.
     """
-    texts, targets = training.labelled_sample(documents, labels, bound)
-    if len(np.unique(targets)) < 2:
-        return networks.Constant(float(targets.min(initial=1)))
-    return ByteNetwork.fitted(texts, targets, steps, seed)
+    examples = training.labelled_sample(documents, labels, bound)
+    if len(np.unique(examples.labels)) < 2:
+        return networks.Constant(float(examples.labels.min(initial=1)))
+    return ByteNetwork.fitted(examples, steps, seed)
 
 
 def score_quality(

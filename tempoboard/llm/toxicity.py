@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tempoboard.llm import arrays, networks, training
 from tempoboard.llm.columns import packed, unpacked
 from tempoboard.llm.letters import Alphabet, Words
-from tempoboard.llm.networks import Classifier, Weights
+from tempoboard.llm.networks import Classifier, Examples, Weights
 from tempoboard.llm.training import SampleBound
 from tempoboard.operators.skew import join_lookup
 from tempoboard.storage.scratch import materialize
@@ -31,7 +31,7 @@ _WIDEST, _FILTERS = max(_WIDTHS), len(_WIDTHS) * _FILTERS_PER_WIDTH
 # Only hashes that at least this many examples share get an embedding. Row 0 is zero, for the rest.
 _LEAST_EXAMPLES = 3
 _WORDS_AT_ONCE = 1 << 14
-_BATCH_DOCUMENTS, _LEARNING_RATE, _EMBEDDING_RATE = 32, 0.01, 0.02
+_BATCH_DOCUMENTS, _LEARNING_RATE, _EMBEDDING_RATE, _DROPOUT = 32, 0.01, 0.02, 0.3
 # Each hash counts as seen in so many more harmless examples, so that rare ones explain little.
 _PRIOR_EXAMPLES, _BLAME_ROUNDS = 3, 12
 _SCORE_BINS = 100
@@ -56,8 +56,9 @@ class WordNetwork:
         }
 
     @classmethod
-    def fitted(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> "WordNetwork":
+    def fitted(cls, sample: Examples, steps: int, seed: int) -> "WordNetwork":
         """Train on the whole texts of the examples."""
+        texts, labels, log_odds = sample
         alphabet, random = Alphabet(), np.random.default_rng(seed)
         network = cls(alphabet, _common_hashes(alphabet, texts), random)
         examples = [
@@ -68,12 +69,14 @@ class WordNetwork:
         network.embedding[1:, 0] = _blame(examples, labels, len(network.embedding))[1:]
         optimiser = networks.Adam(network.weights, _LEARNING_RATE, steps)
         for batch in networks.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
-            dense, rows, d_rows = network.gradients([examples[i] for i in batch], labels[batch])
+            thinned = [examples[i] * (random.random(examples[i].shape) > _DROPOUT) for i in batch]
+            dense, rows, d_rows = network.gradients(thinned, labels[batch])
             optimiser.step(dense)
+            # No filter speaks for a text, so adding harmless words cannot hide an insult.
+            np.maximum(network.weights["output"], 0, out=network.weights["output"])
             np.subtract.at(network.embedding, rows, _EMBEDDING_RATE * d_rows)
             network.embedding[0] = 0
-        # The batches were balanced, which the examples are not.
-        network.weights["output_bias"] += np.log(labels.mean() / (1 - labels.mean()))
+        network.weights["output_bias"] += log_odds
         return network
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -178,10 +181,10 @@ def train_toxicity_classifier(
 
     With examples of one class only, every text gets that label. With none, no text is toxic.
     """
-    texts, targets = training.labelled_sample(documents, labels, bound)
-    if len(np.unique(targets)) < 2:
-        return networks.Constant(float(targets.max(initial=0)))
-    return WordNetwork.fitted(texts, targets, steps, seed)
+    examples = training.labelled_sample(documents, labels, bound)
+    if len(np.unique(examples.labels)) < 2:
+        return networks.Constant(float(examples.labels.max(initial=0)))
+    return WordNetwork.fitted(examples, steps, seed)
 
 
 def score_toxicity(documents: DataFrame, model: Classifier) -> DataFrame:

@@ -1,5 +1,6 @@
 """Drawing a bounded sample to fit a classifier on, and applying the classifier to a column."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tempoboard.llm import arrays
 from tempoboard.llm.broadcasts import broadcast_model
 from tempoboard.llm.columns import text_or_empty
-from tempoboard.llm.networks import Classifier
+from tempoboard.llm.networks import Classifier, Examples
 from tempoboard.storage.scratch import materialize, scratch_scope
 
 
@@ -22,9 +23,7 @@ class SampleBound:
     text_bytes: int = 24_000_000
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, bound: SampleBound
-) -> tuple[pa.Array, np.ndarray]:
+def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> Examples:
     """Whole texts and their labels, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of unknown
@@ -54,7 +53,9 @@ def labelled_sample(
                 keys.append(key)
         fitting = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
         sample = drawn.join(F.broadcast(fitting), "key").orderBy("key").toArrow()
-    return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)
+    zeros, ones = labels.agg(*[F.count_if(F.col("label") == label) + 1 for label in (0, 1)]).first()
+    targets = sample["label"].to_numpy().astype(np.float32)
+    return Examples(sample["text"].combine_chunks(), targets, math.log(ones / zeros))
 
 
 def probability(spark: SparkSession, model: Classifier, text: Column | str = "text") -> Column:

@@ -4,7 +4,7 @@ import pytest
 
 from tempoboard.llm import jobs, toxicity
 from tempoboard.llm.letters import Alphabet
-from tempoboard.llm.networks import sigmoid
+from tempoboard.llm.networks import Examples, sigmoid
 from tempoboard.llm.quality_classifier import (
     ByteNetwork,
     keep_by_classifier,
@@ -75,11 +75,11 @@ def test_the_sample_is_bounded_repeatable_and_holds_whole_texts(spark):
     texts = [prose(n, 20) for n in range(200)] + [prose(0, 5000), None]
     documents = documents_of(spark, texts)
     labels = table(spark, doc_id=range(205), label=[n % 2 for n in range(202)] + [None, 7, 1])
-    sample, targets = labelled_sample(documents.union(documents), labels, SampleBound(40, 10**6))
+    sample, targets, _ = labelled_sample(documents.union(documents), labels, SampleBound(40, 10**6))
     assert len(sample) == 40 and targets.sum() == 20 and set(sample.to_pylist()) <= {*texts, ""}
-    again, _ = labelled_sample(documents.repartition(7), labels, SampleBound(40, 10**6))
+    again = labelled_sample(documents.repartition(7), labels, SampleBound(40, 10**6)).texts
     assert again == sample
-    small, _ = labelled_sample(documents, labels, SampleBound(1000, 3000))
+    small = labelled_sample(documents, labels, SampleBound(1000, 3000)).texts
     assert 2500 < sum(map(len, small.to_pylist())) <= 3000
 
 
@@ -101,7 +101,7 @@ def test_quality_is_judged_on_the_whole_text(spark):
 def test_one_insult_is_found_anywhere_in_a_long_text_and_never_in_its_neighbour():
     texts = [(insulting if n % 4 == 0 else prose)(n) for n in range(300)] + ["", "12"]
     labels = np.array([n % 4 == 0 for n in range(300)] + [0, 0], np.float32)
-    network = toxicity.WordNetwork.fitted(pa.array(texts), labels, 200, 0)
+    network = toxicity.WordNetwork.fitted(Examples(pa.array(texts), labels), 200, 0)
     long = prose(900, 100_000)
     unseen = [
         long,
