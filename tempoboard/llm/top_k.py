@@ -12,6 +12,7 @@ holds one piece of a band and one block of queries, both of bounded size.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +32,6 @@ _QUERIES_AT_ONCE, _PRODUCTS_AT_ONCE = 512, 1 << 14
 # Bounds are computed in floating point, so they are widened by more than its error.
 _LENGTH_SLACK, _ANGLE_SLACK = 1e-9, 1e-6
 _NO_SCORE, _NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-# Up to this length, no product leaves the range of a long.
-MAX_LENGTH = 3e9
 
 
 @dataclass(frozen=True)
@@ -78,8 +77,8 @@ def top_k_products(
     Both tables have a ``vec_id`` and an ``embedding`` of integers; other columns are ignored.
     Ties go to the lower id, and a query with fewer than k candidates gets them all. Shorter
     vectors, the empty one too, are filled up with zeros. A row takes no part if its id, its
-    vector or a component is null, or if it is longer than ``MAX_LENGTH``. A repeated query is
-    answered once, while repeated candidates each take a rank.
+    vector or a component is null. A product beyond the range of a long counts as the end of that
+    range. A repeated query is answered once, while repeated candidates each take a rank.
     """
     spark = vectors.sparkSession
     vectors = materialize(_with_lengths(vectors))
@@ -128,13 +127,13 @@ def _with_lengths(rows: DataFrame) -> DataFrame:
         rows.select(
             F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), length.alias("length")
         )
-        .where(F.col("id").isNotNull() & (F.col("length") <= MAX_LENGTH))
+        .dropna(subset=["id", "length"])
         .withColumn("band", band.cast("int"))
     )
 
 
 def _pieces(vectors: DataFrame, tuning: Tuning) -> Column:
-    """A map from each band, of which there are at most 230, to its number of pieces."""
+    """A map from each band, of which there are a few hundred at most, to its number of pieces."""
     sizes = dict(vectors.groupBy("band").count().collect())
     even_share = sum(sizes.values()) / shuffle_partitions(vectors.sparkSession)
     rows = min(tuning.piece_rows, max(_LEAST_PIECE_ROWS, even_share))
@@ -163,6 +162,15 @@ def _angles(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(vectors / np.maximum(lengths, 1)[:, None], -1, 1))
 
 
+def _exact(multiply: Callable, one: np.ndarray, other: np.ndarray, bound: float) -> np.ndarray:
+    """Integer products. Doubles give them much faster, and exactly while they are small enough."""
+    rough = multiply(one.astype(np.float64), other.astype(np.float64))
+    if bound < 2.0**52:
+        return rough.astype(np.int64)
+    clamped = np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max
+    return np.where(np.abs(rough) < 2.0**63, multiply(one, other), clamped)
+
+
 @dataclass(frozen=True)
 class _Bucket:
     """Vectors of similar length, longest first. Its searches give (query, member, product)."""
@@ -175,9 +183,7 @@ class _Bucket:
         """Multiply out the members that are long enough to reach some query's threshold."""
         needed = (thresholds / np.maximum(lengths, 1)).min()
         members = self.vectors[self.lengths * (1 + _LENGTH_SLACK) >= needed]
-        # Doubles multiply much faster than longs, and exactly while the sums stay below 2 ** 53.
-        kind = np.float64 if lengths.max() * self.lengths[0] < 2.0**52 else np.int64
-        products = (queries.astype(kind) @ members.astype(kind).T).astype(np.int64)
+        products = _exact(np.inner, queries, members, lengths.max() * self.lengths[0])
         query, member = np.nonzero(products >= thresholds[:, None])
         return query, member, products[query, member]
 
@@ -202,10 +208,11 @@ class _Bucket:
             close = np.abs(theirs[member, axis[query]] - own[query, axis[query]]) <= leeway[query]
             query, member = query[close], member[close]
 
-        products = np.empty(len(query), np.int64)
+        products, bound = np.empty(len(query), np.int64), lengths.max() * self.lengths[0]
         for start in range(0, len(query), _PRODUCTS_AT_ONCE):
             part = slice(start, start + _PRODUCTS_AT_ONCE)
-            products[part] = np.einsum("ij,ij->i", queries[query[part]], self.vectors[member[part]])
+            pairs = queries[query[part]], self.vectors[member[part]]
+            products[part] = _exact(np.vecdot, *pairs, bound)
         return query, member, products
 
 

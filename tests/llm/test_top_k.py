@@ -11,12 +11,14 @@ from tests.support import rows_of
 SCHEMA = "vec_id long, embedding array<long>"
 
 
+def product(one, other):
+    return max(1 - 2**63, min(sum(a * b for a, b in zip(one, other)), 2**63 - 1))
+
+
 def brute_force(queries, vectors, k):
     found = []
     for query_id, query in queries:
-        scores = [
-            (-sum(a * b for a, b in zip(query, v)), id) for id, v in vectors if id != query_id
-        ]
+        scores = [(-product(query, vector), id) for id, vector in vectors if id != query_id]
         found += [(query_id, n, id, -score) for n, (score, id) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -27,8 +29,9 @@ def test_both_ways_of_pruning_equal_brute_force(spark, coordinates_from):
     directions = rng.normal(size=(6, 8))[rng.integers(6, size=400)] + rng.normal(0, 0.1, (400, 8))
     matrix = (directions * rng.lognormal(4, 0.4, (400, 1))).astype(int).tolist()
     odd = [[0] * 8, [], [5], [-3] * 12, [10**9, 1 - 10**9], [10**9 + 1, -(10**9)]]
+    odd += [[10**12] * 8, [-(10**11)] * 8]
     vectors = list(enumerate(matrix + [matrix[0]] * 200 + odd))
-    queries = vectors[:-6:25] + vectors[-6:]
+    queries = vectors[:600:25] + vectors[600:]
     tuning = Tuning(40, 16, 16, 8, 3, coordinates_from)
     frames = [spark.createDataFrame(rows, SCHEMA) for rows in (queries, vectors)]
     assert rows_of(top_k_products(*frames, 5, tuning=tuning)) == brute_force(queries, vectors, 5)
