@@ -14,6 +14,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """The text in a form that Python can decode: a broken UTF-8 sequence becomes U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def words_of(text: Column | str) -> Column:
     """The words of a text; none for null."""
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)

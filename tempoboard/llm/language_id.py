@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.llm import arrays
 from tempoboard.llm.broadcasts import broadcast_model
-from tempoboard.llm.columns import packed, unpacked
+from tempoboard.llm.columns import packed, unpacked, valid_text
 from tempoboard.llm.letters import SCRIPT_CODES, Alphabet, Words
 
 UNDETERMINED = "und"
@@ -145,7 +145,7 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     found = (
-        examples.select("text", number.alias("language"))
+        examples.select(valid_text("text").alias("text"), number.alias("language"))
         .mapInArrow(count, "language long, feature long, n long")
         .groupBy("feature", "language")
         .agg(F.sum("n").alias("n"))
@@ -188,5 +188,5 @@ def identify_languages(
             lambda some: shared.value.label(some, switch_penalty), texts, budget
         )
 
-    found = documents.select(packed(documents.columns), identify("text").alias("found"))
+    found = documents.select(packed(documents.columns), identify(valid_text("text")).alias("found"))
     return unpacked(found.select("row", "found.*"), ["lang_pred", "score", "spans"])

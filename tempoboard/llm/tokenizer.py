@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.llm import arrays
 from tempoboard.llm.broadcasts import broadcast_model
+from tempoboard.llm.columns import valid_text
 from tempoboard.llm.piece_model import PieceModel
 from tempoboard.llm.transducer import PieceTransducer
 from tempoboard.storage import files
@@ -41,7 +42,7 @@ class Tokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return arrays.map_texts(transducer.value.encode, texts)
 
-        return encode(text)
+        return encode(valid_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; empty for a null or empty list.
@@ -76,4 +77,4 @@ class Tokenizer:
         def encode_checked(texts: pa.Array) -> pa.Array:
             return arrays.map_texts(checked, texts)
 
-        return encode_checked(text)
+        return encode_checked(valid_text(text))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.llm import arrays
 from tempoboard.llm.broadcasts import broadcast_model
-from tempoboard.llm.columns import text_or_empty
+from tempoboard.llm.columns import valid_text
 from tempoboard.llm.networks import Classifier, Examples
 from tempoboard.storage.scratch import materialize, scratch_scope
 
@@ -38,7 +38,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     )
     with scratch_scope(spark):
         drawn = materialize(
-            documents.select("doc_id", text_or_empty("text").alias("text"))
+            documents.select("doc_id", valid_text("text").alias("text"))
             .join(F.broadcast(negatives.union(positives)), "doc_id")
             .groupBy("label", "lot")
             .agg(F.max("text").alias("text"))
@@ -69,4 +69,4 @@ def probability(spark: SparkSession, model: Classifier, text: Column | str = "te
     def classify(texts: pa.Array) -> pa.Array:
         return arrays.map_texts(rate, texts)
 
-    return classify(text)
+    return classify(valid_text(text))

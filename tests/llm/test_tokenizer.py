@@ -94,3 +94,10 @@ def test_odd_rows_encode_and_decode_in_spark(spark, bpe):
     ids = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>")
     decoded = [text for _, text in rows_of(ids, "n", tokenizer.decode("ids"))]
     assert decoded == ["", "", "hi", " ⁇ ", " ⁇ ", "�"]
+
+
+def test_broken_utf8_is_encoded_as_the_replacement_character(spark):
+    tokenizer = Tokenizer(spark)
+    # Deliberately corrupted: a stray continuation byte before "ok".
+    broken = spark.sql("SELECT string(X'806F6B') AS text")
+    assert rows_of(broken, tokenizer.decode(tokenizer.encode("text"))) == [("�ok",)]
