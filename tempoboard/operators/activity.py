@@ -15,6 +15,7 @@ from tempoboard.operators.ordering import OrderedGroups, group_total, next_row,
 from tempoboard.operators.selections import players, public_players, stacked, with_mode
 from tempoboard.operators.skew import hot_keys
 from tempoboard.rules import HALF_HOUR
+from tempoboard.storage.scratch import materialize
 
 # Periods over which active players are counted: column name and length in days.
 ACTIVE_PERIODS = {"active_1d": 1, "active_7d": 7, "active_60d": 60}
@@ -191,13 +192,14 @@ def play_sessions(plays: DataFrame, max_pause: int = HALF_HOUR) -> DataFrame:
             F.max(F.when(is_counting(), F.col("pp"))).alias("best_pp"),
         )
 
-    timed = plays.where(F.col("userid").isNotNull() & has_time())
+    needed = plays.select("userid", "time", "beatmap_md5", "completed", "pp")
+    timed = needed.where(F.col("userid").isNotNull() & has_time())
     busiest = hot_keys(timed, ["userid"])
     if busiest is None:
         return summarized(with_session(timed, "time", "time"))
 
     ordinary = timed.join(F.broadcast(busiest), "userid", "left_anti")
-    crowded = timed.join(F.broadcast(busiest), "userid", "left_semi")
+    crowded = materialize(timed.join(F.broadcast(busiest), "userid", "left_semi"))
     slotted = crowded.withColumn("slot", floor_to(F.col("time"), max_pause))
     slots = slotted.groupBy("userid", "slot").agg(
         F.min("time").alias("first"), F.max("time").alias("last")

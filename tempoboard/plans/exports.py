@@ -1,5 +1,7 @@
 """Taking in a fresh export of the game's tables, which knows nothing of what the jobs have done."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +18,27 @@ LAST_EXPORT = {
 }
 
 
-def take_in_export(site: Workspace) -> Workspace:
+def take_in_export(site: Workspace, changing: Sequence[TableSpec] = (*LAST_EXPORT,)) -> Workspace:
     """Bring the stored tables up to date if the source's accounts are not those seen last time.
 
     The users are merged with the stored ones. Badges, ratings and first places become the new
     export's. Boards, log and outbox carry over, and new plays are always read from the source.
+    An account table is tracked from the first job on that is ``changing`` it.
     """
     source = site.source
-    if site.holds(LAST_EXPORT[USERS]):
-        if _are_equal([(source.read(spec), site.read(last)) for spec, last in LAST_EXPORT.items()]):
-            return site
-        if site.holds(USERS):
+    tracked = [spec for spec, last in LAST_EXPORT.items() if site.holds(last)]
+    pairs = [(source.read(spec), site.read(LAST_EXPORT[spec])) for spec in tracked]
+    to_record = [spec for spec in changing if spec not in tracked]
+    if pairs and not _are_equal(pairs):
+        if USERS in tracked:
             last, enforced = site.read(LAST_EXPORT[USERS]), site.read(OUTBOX)
             merged = accounts.merge_export(site.users, last, source.users, enforced)
             site = site.replace(USERS, merged).flush(USERS)
         for spec in filter(site.holds, (USER_BADGES, USER_STATS, SCORES_FIRST)):
             site = site.replace(spec, source.read(spec))
-    for spec, last in LAST_EXPORT.items():
-        site = site.replace(last, source.read(spec))
+        to_record += tracked
+    for spec in to_record:
+        site = site.replace(LAST_EXPORT[spec], source.read(spec))
     return site
 
 

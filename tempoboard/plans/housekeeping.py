@@ -39,7 +39,7 @@ def _with_dumps(site: Workspace, dump_dir: str) -> Workspace:
 
     fits, rejected = F.col(dumps.RAW_RECORD).isNull(), []
     for spec, records in zip(DATABASE_TABLES, side_by_side(site.spark, parse, DATABASE_TABLES)):
-        site = site.replace(spec, records.where(fits))
+        site = site.replace(spec, records.where(fits)).standing_alone(spec)
         table_name = F.lit(spec.name).alias("table_name")
         rejected.append(records.where(~fits).select(table_name, dumps.RAW_RECORD))
     return site.replace(REJECTED_RECORDS, stacked(rejected))

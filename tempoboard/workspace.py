@@ -72,6 +72,10 @@ class Workspace(GameTables):
         known = [id for id in (highest_id, self.progress(_coverage(spec))) if id is not None]
         return self.mark(_coverage(spec), max(known, default=_BELOW_ALL_IDS))
 
+    def standing_alone(self, spec: TableSpec) -> "Workspace":
+        """Undo ``covering``: the stored table is complete without its source."""
+        return self.mark(_coverage(spec), None)
+
     def append(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
         """Add rows beside the stored ones, which are never rewritten. No rows add no folder."""
         table = self._table(spec)
@@ -123,7 +127,7 @@ class Workspace(GameTables):
         marked = self.progress(job)
         return marked is not None and marked >= progress
 
-    def mark(self, job: str, progress: int) -> "Workspace":
+    def mark(self, job: str, progress: int | None) -> "Workspace":
         """Record progress along with the tables, by which a retry can tell that it is done."""
         return dataclasses.replace(self, _marks={**self._marks, job: progress})
 
