@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -61,29 +61,20 @@ class MinHash:
         if self.symbols % _LONG_BITS or not 1 <= self.bits <= 32:
             raise ValueError("Signatures take a multiple of 64 symbols, of 1 to 32 bits each")
 
-    def shingles(self, text: Column) -> Column:
-        """The text's whole shingle set."""
+    def sketch(self, text: Column, with_shingles: bool = False) -> Column:
+        """A struct of the ``size``, a 128-bit ``digest`` and the ``signature`` of a text's set.
 
-        def hashed(texts: pa.Array) -> pa.Array:
-            sets = shingle_sets(texts, self.shingle_words)
-            return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
-
-        @F.arrow_udf("array<long>")
-        def shingles(texts: pa.Array) -> pa.Array:
-            return arrays.map_texts(hashed, texts, _SLICE_BYTES)
-
-        return shingles(text)
-
-    def sketch(self, text: Column) -> Column:
-        """A struct with the ``size``, a 128-bit ``digest`` and the ``signature`` of that set."""
+        On request it also holds the ``shingles`` themselves.
+        """
+        fields = "size long, digest binary, signature array<long>"
 
-        @F.arrow_udf("size long, digest binary, signature array<long>")
+        @F.arrow_udf(f"{fields}, shingles array<long>" if with_shingles else fields)
         def sketch(texts: pa.Array) -> pa.Array:
-            return arrays.map_texts(self._sketches, texts, _SLICE_BYTES)
+            return arrays.map_texts(partial(self._sketches, with_shingles), texts, _SLICE_BYTES)
 
         return sketch(text)
 
-    def _sketches(self, texts: pa.Array) -> pa.Array:
+    def _sketches(self, with_shingles: bool, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         shingles, offsets = np.concatenate(sets).astype(np.uint32), arrays.offsets_of(sizes)
@@ -97,10 +88,15 @@ class MinHash:
         planes = np.hstack(
             [np.packbits(lowest & (1 << bit) > 0, 1, bitorder="little") for bit in range(self.bits)]
         ).view("<i8")
-        signatures = arrays.list_array(planes.ravel(), np.arange(len(sets) + 1) * planes.shape[1])
-        digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-        names = ["size", "digest", "signature"]
-        return pa.StructArray.from_arrays([pa.array(sizes), digests, signatures], names)
+        signature_offsets = np.arange(len(sets) + 1) * planes.shape[1]
+        fields = {
+            "size": pa.array(sizes),
+            "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "signature": arrays.list_array(planes.ravel(), signature_offsets),
+        }
+        if with_shingles:
+            fields["shingles"] = arrays.list_array(np.concatenate(sets).view(np.int64), offsets)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def distance(self, signature: Column, other: Column) -> Column:
         """The Hamming distance: in how many symbols two signatures differ."""
@@ -113,6 +109,12 @@ class MinHash:
 
         return sum(differing(first) for first in range(longs))
 
+    def distances(self, signatures: np.ndarray, one: int) -> np.ndarray:
+        """``distance`` between one column of a matrix of signatures and each of its columns."""
+        changed_bits = (signatures ^ signatures[:, [one]]).view(np.uint64)
+        planes = changed_bits.reshape(self.bits, -1, signatures.shape[1])
+        return np.bitwise_count(np.bitwise_or.reduce(planes)).sum(0)
+
     def radius(self, similarity: float, miss_rate: float) -> int:
         """The distance that sets of this similarity exceed with at most this probability."""
         count, beyond = self.symbols, 0.0

@@ -1,34 +1,35 @@
 """Groups of near-duplicate documents, by a multi-index Hamming join of MinHash signatures.
 
 Any two signatures within the radius share a bucket of the index. The groups are those that
-confirming every such pair on the full shingle sets would give, but pairs that cannot change a
-group are never listed:
+confirming every such pair on the full shingle sets would give, but no pairs are ever listed:
 
 1. Documents with equal sets go on as one.
-2. Each is compared with the most central member of its buckets, which joins a family of near
-   copies at the cost of about one comparison per member.
-3. Where a bucket still holds several groups, a document stays in play only if enough of its
-   shingles occur in other groups. This ends the buckets that a shared passage makes.
-4. The rest is joined across groups, tile by tile. A few partners per document are confirmed
-   first, and more in each round, until none is left out.
-
-Only step 4 can be quadratic: for two large families that are almost, but not quite, linked.
+2. Near copies share many buckets, so overlapping buckets are bundled into neighbourhoods.
+3. A task takes a neighbourhood, finds the signatures within the radius, confirms them, and returns
+   one link per document.
+4. A neighbourhood too large for that first loses the members with too many shingles of their own
+   to link at all, as around a shared passage, and settles those that link to its most central
+   member. Only the rest is compared with everyone, in tiles of bounded size.
+
+The number of tiles is the one thing that can grow quadratically: with the members of a single
+family that are close to it without being linked to its centre.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempoboard.llm.columns import packed, text_or_empty
+from tempoboard.llm.columns import packed
 from tempoboard.llm.minhash import MinHash
+from tempoboard.llm.tile_linker import TileLinker
 from tempoboard.operators.graphs import connected_components
 from tempoboard.operators.skew import SALT, hot_keys, join_lookup, salted
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
-_TILE_ROWS = 2048
-_FIRST_PARTNERS, _PARTNER_GROWTH = 16, 16
+# A tile is two blocks, each of this many shingles on average. A document counts as at least so
+# many, which also bounds the number of documents in a block.
+_BLOCK_SHINGLES, _LEAST_WEIGHT = 1 << 20, 512
 # The id filter has at most this many longs, whatever the size of the corpus.
 _FILTER_LONGS = 1 << 22
 
@@ -51,7 +52,7 @@ def near_duplicate_groups(
     one group. A row without an id has no links and no component, and is kept. Texts of any length
     are read whole, and other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").alias("id"), text_or_empty("text").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
         texts.select("id", minhash.sketch(F.col("text")).alias("sketch")).select("id", "sketch.*")
     )
@@ -60,14 +61,19 @@ def near_duplicate_groups(
         sketches.where(can_link).groupBy("digest", "size", "signature").agg(F.min("id").alias("id"))
     )
     radius = minhash.radius(similarity, miss_rate)
-    members = _shared_buckets(minhash.index(distinct, radius))
-    sets = materialize(
+    members = _neighbourhoods(minhash.index(distinct, radius))
+    sets = (
         _with_id_filter(texts, members)
         .where("maybe_listed")
-        .select("id", minhash.shingles(F.col("text")).alias("shingles"))
+        .select("id", minhash.sketch(F.col("text"), with_shingles=True).alias("sketch"))
+        .select("id", "sketch.size", "sketch.signature", "sketch.shingles")
+    )
+    linker = TileLinker(minhash, radius, Fraction(similarity).limit_denominator(10**6))
+    members = materialize(members.join(sets.hint("merge"), "id")).where(can_link)
+    groups = _merged(_links(members, linker))
+    classes = distinct.join(groups, "id", "left").select(
+        "digest", F.coalesce("component", "id").alias("component")
     )
-    search = _Search(distinct, sets, minhash, radius, Fraction(similarity).limit_denominator(10**6))
-    classes = _labelled(distinct, search.groups(members)).select("digest", "component")
 
     rows = sketches.select("id", "size", F.when(can_link, F.col("digest")).alias("digest"))
     component = F.coalesce("component", "id")
@@ -112,185 +118,111 @@ def _with_id_filter(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, is_set.alias("maybe_listed"))
 
 
-def _shared_buckets(index: DataFrame) -> DataFrame:
-    """The index without the buckets of one member, which are most of it, in a single shuffle."""
+@leaves_only_result
+def _neighbourhoods(index: DataFrame) -> DataFrame:
+    """Rows of ``hood`` and ``id`` such that each bucket lies wholly in one neighbourhood.
+
+    A document's home is the lowest id that it meets, and a bucket goes to the lowest home among
+    its members. ``company`` counts a document's meetings. Buckets of one member, which are most of
+    the index, end with the first shuffle.
+    """
     hot = hot_keys(index, ["bucket"])
-    spread = salted(index, ["bucket"], hot, F.col("id"))
-    counted = spread.withColumn("members", F.count("*").over(Window.partitionBy("bucket", SALT)))
+    bucket, document = Window.partitionBy("bucket", SALT), Window.partitionBy("id")
+    counted = salted(index, ["bucket"], hot, F.col("id")).withColumns(
+        {"members": F.count("*").over(bucket), "lowest": F.min("id").over(bucket)}
+    )
     is_shared = F.col("members") > 1
     if hot is not None:
         counted = counted.join(F.broadcast(hot), "bucket", "left")
         is_shared |= F.col("slices").isNotNull()
-    return materialize(counted.where(is_shared).select("bucket", "id"))
+    home = F.min("lowest").over(document).alias("home")
+    company = F.sum("members").over(document).alias("company")
+    shared = materialize(counted.where(is_shared).select("bucket", "id", home, company))
+    hoods = materialize(shared.groupBy("bucket").agg(F.min("home").alias("hood")))
+    members = join_lookup(shared, hoods, ["bucket"], spread_by="id")
+    return materialize(members.select("hood", "id", "company").distinct())
 
 
-def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
-def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
-
+@leaves_only_result
+def _merged(links: DataFrame) -> DataFrame:
+    """Each ``id`` with the lowest id of its ``component``, from the ``root`` it has in each task.
 
-def _groups_of(links: DataFrame) -> DataFrame:
-    """Each linked ``id`` with the lowest id of its ``component``."""
-    edges = links.select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-    nodes = materialize(connected_components(edges))
-    lowest = materialize(nodes.groupBy("component").agg(F.min("node").alias("lowest")))
-    named = join_lookup(nodes, lowest, ["component"], spread_by="node")
-    return materialize(named.select(F.col("node").alias("id"), F.col("lowest").alias("component")))
+    Only the roots of documents that several tasks have linked are left to be connected.
+    """
+    first = materialize(links.groupBy("id").agg(F.min("root").alias("node")))
+    bridges = links.join(first, "id").select(F.col("root").alias("a"), F.col("node").alias("b"))
+    labels = materialize(connected_components(bridges))
+    nodes = join_lookup(first, labels, ["node"], "left", spread_by="id").select(
+        "id", F.coalesce("component", "node").alias("label")
+    )
+    lowest = materialize(nodes.groupBy("label").agg(F.min("id").alias("component")))
+    return join_lookup(nodes, lowest, ["label"], spread_by="id").drop("label")
 
 
-def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of the buckets that hold several groups."""
-    labelled = materialize(_labelled(members.drop("component"), groups))
-    mixed = materialize(
-        labelled.groupBy("bucket")
-        .agg((F.min("component") < F.max("component")).alias("is_mixed"))
-        .where("is_mixed")
-        .select("bucket")
-    )
-    return materialize(join_lookup(labelled, mixed, ["bucket"], "left_semi", spread_by="id"))
+def _links(members: DataFrame, linker: TileLinker) -> DataFrame:
+    """Rows of ``id`` and ``root`` that connect whatever is linked; a root has a row too."""
 
+    def within(rows: DataFrame, *tile: str) -> DataFrame:
+        tiles = rows.select(*tile, "id", "signature", "shingles").groupBy(*tile)
+        return tiles.applyInArrow(lambda tile: linker.link(tile), "id long, root long")
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair each member with that member of its bucket which has the most company overall."""
-    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("members")))
-    company = (
-        join_lookup(members, sizes, ["bucket"], spread_by="id")
-        .groupBy("id")
-        .agg(F.sum("members").alias("company"))
+    members = members.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    weights = members.groupBy("hood").agg(F.sum("weight").alias("total"))
+    crowded = materialize(weights.where(F.col("total") > 2 * _BLOCK_SHINGLES).select("hood"))
+    if crowded.isEmpty():
+        return materialize(within(members, "hood"))
+    small, large = (
+        join_lookup(members, crowded, ["hood"], how, spread_by="id")
+        for how in ("left_anti", "left_semi")
     )
-    centres = materialize(
-        members.join(company, "id")
-        .groupBy("bucket")
-        .agg(F.min_by("id", F.struct(-F.col("company"), "id")).alias("other_id"))
+    large = materialize(_settled(_able_to_link(large, linker), linker))
+    settled = large.where(F.isnotnull("root")).select("id", "root")
+    tiled = within(_in_tiles(large), "hood", "row", "column")
+    return materialize(settled.union(tiled).union(within(small, "hood")))
+
+
+def _able_to_link(members: DataFrame, linker: TileLinker) -> DataFrame:
+    """Without the members that have too many shingles which no neighbour has."""
+    loners = (
+        members.select("hood", "id", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("hood", "shingle")
+        .agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("id", "size")])
+        .where(F.col("holders") == 1)
+        .groupBy("hood", "id", "size")
+        .count()
+        .where(~linker.reaches(F.col("size") - F.col("count"), F.col("size")))
     )
-    pairs = join_lookup(members, centres, ["bucket"], spread_by="id").select("id", "other_id")
-    return pairs.where(F.col("id") != F.col("other_id")).distinct()
+    return materialize(members.join(loners, ["hood", "id", "size"], "left_anti"))
 
 
-def _meetings_across_groups(members: DataFrame) -> DataFrame:
-    """Join the members of a bucket that are in different groups, in tiles of bounded size.
+def _settled(members: DataFrame, linker: TileLinker) -> DataFrame:
+    """Add ``root``: the neighbourhood's most central member, where the two are linked."""
+    central = F.struct("company", "id", "size", "signature", "shingles")
+    centres = materialize(members.groupBy("hood").agg(F.max(central).alias("centre")))
+    distance = linker.minhash.distance(F.col("signature"), F.col("centre.signature"))
+    common = F.size(F.array_intersect("shingles", "centre.shingles")).cast("long")
+    union = F.col("size") + F.col("centre.size") - common
+    is_linked = (distance <= linker.radius) & linker.reaches(common, union)
+    compared = join_lookup(members, centres, ["hood"], spread_by="id")
+    return compared.withColumn("root", F.when(is_linked, F.col("centre.id"))).drop("centre")
 
-    The bucket's largest group is on one side only, so its members never meet each other.
-    """
-    own = [name for name in members.columns if name != "bucket"]
-    grids = materialize(
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / _TILE_ROWS).alias("height"),
-            F.ceil(F.sum("count") / _TILE_ROWS).alias("width"),
-        )
-    )
-    placed = join_lookup(members, grids, ["bucket"], spread_by="id")
 
-    def one(extent: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(extent))
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Deal members to blocks, and pair each block of unsettled ones with every other block."""
+    is_open = F.isnull("root")
 
-    def every(extent: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(extent) - 1))
+    def blocks(of_kind: Column) -> Column:
+        return F.ceil(F.sum(F.when(of_kind, F.col("weight")).otherwise(0)) / _BLOCK_SHINGLES)
 
-    outsiders = placed.where(F.col("component") != F.col("largest")).select(
-        "bucket", one("height").alias("row"), every("width").alias("column"), "largest", *own
-    )
-    everyone = placed.select(
-        "bucket", every("height").alias("row"), one("width").alias("column"), *own
+    grids = members.groupBy("hood").agg(
+        blocks(is_open).alias("open"), blocks(~is_open).alias("done")
     )
-    other = F.col("other_component")
-    return outsiders.join(_as_other(everyone, *own), ["bucket", "row", "column"]).where(
-        (other == F.col("largest")) | (other < F.col("component"))
+    open_, done, lot = F.col("open"), F.col("done"), F.xxhash64("id")
+    own = F.when(is_open, F.pmod(lot, open_)).otherwise(open_ + F.pmod(lot, done))
+    last_partner = F.when(is_open, open_ + done).otherwise(open_) - 1
+    return (
+        join_lookup(members, materialize(grids.where(open_ > 0)), ["hood"], spread_by="id")
+        .withColumns({"own": own, "partner": F.explode(F.sequence(F.lit(0), last_partner))})
+        .where((F.col("own") != F.col("partner")) | (open_ + done == 1))
+        .withColumns({"row": F.least("own", "partner"), "column": F.greatest("own", "partner")})
     )
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The search for links among distinct sets, given their ``sketches`` and whole ``sets``."""
-
-    sketches: DataFrame
-    sets: DataFrame
-    minhash: MinHash
-    radius: int
-    similarity: Fraction
-
-    def groups(self, members: DataFrame) -> DataFrame:
-        """Each linked ``id`` with its ``component``."""
-        sketches = self.sketches.select("id", "size", "signature")
-        stars = (
-            _pairs_with_centres(members)
-            .join(sketches, "id")
-            .join(_as_other(sketches, *sketches.columns), "other_id")
-            .where(self._may_link(F.least("size", "other_size")))
-        )
-        links = self._confirmed(materialize(stars.select("id", "other_id")))
-        groups = _groups_of(links)
-
-        members = _in_mixed_buckets(members, groups)
-        if members.isEmpty():
-            return groups
-        contenders = materialize(self._contenders(members))
-        members = members.join(contenders, "id", "left_semi")
-        partners, is_complete = _FIRST_PARTNERS, contenders.isEmpty()
-        while not is_complete:
-            members = _in_mixed_buckets(members, groups)
-            pairs = self._some_partners(members.join(contenders, "id"), partners)
-            if not pairs.isEmpty() and not (found := self._confirmed(pairs)).isEmpty():
-                links = links.union(found)
-                groups = _groups_of(links)
-            is_complete = pairs.where("has_more").isEmpty()
-            partners *= _PARTNER_GROWTH
-        return groups
-
-    def _reaches(self, common: Column, union: Column) -> Column:
-        numerator, denominator = self.similarity.as_integer_ratio()
-        return common.cast("long") * denominator >= union.cast("long") * numerator
-
-    def _may_link(self, most_in_common: Column) -> Column:
-        least_union = F.col("size") + F.col("other_size") - most_in_common
-        distance = self.minhash.distance(F.col("signature"), F.col("other_signature"))
-        return self._reaches(most_in_common, least_union) & (distance <= self.radius)
-
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar enough."""
-        others = _as_other(self.sets, "id", "shingles")
-        both = join_lookup(pairs, others, ["other_id"], spread_by="id").join(self.sets, "id")
-        common = F.size(F.array_intersect("shingles", "other_shingles"))
-        union = F.size("shingles") + F.size("other_shingles") - common
-        return materialize(both.where(self._reaches(common, union)).select("id", "other_id"))
-
-    def _contenders(self, members: DataFrame) -> DataFrame:
-        """The sketches with enough ``foreign`` shingles, which other groups have too, to link."""
-        shingles = self.sets.join(members.select("id", "component").distinct(), "id").select(
-            "id", "component", F.explode("shingles").alias("shingle")
-        )
-        foreign = materialize(
-            shingles.groupBy("shingle")
-            .agg((F.min("component") < F.max("component")).alias("is_foreign"))
-            .where("is_foreign")
-            .select("shingle")
-        )
-        return (
-            join_lookup(shingles, foreign, ["shingle"], "left_semi", spread_by="id")
-            .groupBy("id")
-            .agg(F.count("*").alias("foreign"))
-            .join(self.sketches.drop("digest"), "id")
-            .where(self._reaches(F.col("foreign"), F.col("size")))
-        )
-
-    def _some_partners(self, members: DataFrame, partners: int) -> DataFrame:
-        """Up to so many possible partners per document; ``has_more`` marks that some wait."""
-        lane = F.pmod(F.xxhash64("id", "other_id"), F.lit(partners))
-        return materialize(
-            _meetings_across_groups(members)
-            .where(self._may_link(F.least("foreign", "other_foreign")))
-            .groupBy("id", lane.alias("lane"))
-            .agg(F.min("other_id").alias("first"), F.max("other_id").alias("last"))
-            .select(
-                "id",
-                F.col("first").alias("other_id"),
-                (F.col("first") < F.col("last")).alias("has_more"),
-            )
-        )

@@ -58,12 +58,12 @@ def test_signatures_at_the_radius_share_a_bucket(spark):
     distance = minhash.distance(F.col("signature"), F.lit(signatures[0]))
     assert rows_of(sketches, distance) == [(0,)] + [(radius,)] * 128
     index = minhash.index(sketches, radius)
-    assert index.join(index.where("id = 0"), "bucket", "semi").select("id").distinct().count() == 129
+    met = index.join(index.where("id = 0"), "bucket", "semi")
+    assert met.select("id").distinct().count() == 129
 
 
 def test_families_chains_and_shared_passages_equal_brute_force(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_ROWS", 32)
-    monkeypatch.setattr(near_duplicates, "_FIRST_PARTNERS", 2)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 6000)
     rng = random.Random(0)
     family = [edited(prose(1, 150), rng, rng.randint(1, 3)) for _ in range(120)]
     strip = prose(2, 800).split()
@@ -75,7 +75,8 @@ def test_families_chains_and_shared_passages_equal_brute_force(spark, as_if_larg
     texts = family + chain + passage + on_and_below_the_limit + short + long + ODD_TEXTS * 2
     texts += [prose(8)] * 150
     rng.shuffle(texts)
-    assert rows_of(near_duplicate_groups(documents_of(spark, texts), 0.85)) == brute_force(texts, 85)
+    groups = near_duplicate_groups(documents_of(spark, texts), 0.85)
+    assert rows_of(groups) == brute_force(texts, 85)
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
@@ -90,5 +91,7 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
 
 def test_the_job_equals_brute_force(spark, samples):
     folder = str(samples / "sf0.001")
-    texts = [text for _, text in rows_of(jobs.read_table(spark, folder, "documents"), "doc_id", "text")]
+    texts = [
+        text for _, text in rows_of(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
+    ]
     assert rows_of(jobs.duplicate_groups(spark, folder)) == brute_force(texts, 85)
