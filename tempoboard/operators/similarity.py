@@ -4,6 +4,9 @@ Pairing all the maps of each player would be quadratic in the busiest players' a
 two maps meet only where three of their minimum hashes agree at once, which one shared player
 rarely brings about. A pair with a similarity of exactly 0.3 is found with a probability of 98%,
 one of 0.35 with 99.9%, and no pair is reported that does not qualify.
+
+Players who are in most audiences still crowd some buckets. The maps of those are neither all
+paired nor dropped, but matched by their other players.
 """
 
 import math
@@ -12,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempoboard.functions.times import whole_steps
+from tempoboard.operators.audiences import PAIR, as_side, pairs_sharing_quiet_players
 from tempoboard.operators.selections import on_maps
 from tempoboard.operators.skew import SALT, hot_keys, join_lookup, salted
 from tempoboard.session import shuffle_partitions
@@ -26,10 +29,8 @@ _MISS_RATE = 0.015
 # Hashes are aggregated a sheet at a time, which is narrow enough for Spark to compile.
 _HASHES_PER_BAND, _BANDS_PER_SHEET = 3, 16
 _HASHES_PER_SHEET = _HASHES_PER_BAND * _BANDS_PER_SHEET
-# A bucket is split into one join key per this many of its maps.
-_MAPS_PER_SALT = 500
-
-_PAIR = ["a_beatmap_id", "b_beatmap_id", "a_size", "b_size"]
+# Up to this many maps of a bucket are simply paired, which bounds the candidates per map.
+_MAPS_PER_BUCKET = 256
 
 
 @leaves_only_result
@@ -45,9 +46,9 @@ def similar_beatmaps(
     members = materialize(played.select("beatmap_id", "userid").distinct())
     pairs = materialize(candidate_pairs(members, min_similarity, min_audience))
     shared = (
-        pairs.join(_side(members, "a", "beatmap_id"), "a_beatmap_id")
-        .join(_side(members, "b", "beatmap_id"), ["b_beatmap_id", "userid"], "left_semi")
-        .groupBy(_PAIR)
+        pairs.join(as_side(members, "a", "userid"), "a_beatmap_id")
+        .join(as_side(members, "b", "userid"), ["b_beatmap_id", "userid"], "left_semi")
+        .groupBy(PAIR)
         .agg(F.count("*").alias("shared_players"))
     )
     union = F.col("a_size") + F.col("b_size") - F.col("shared_players")
@@ -68,32 +69,30 @@ def candidate_pairs(members: DataFrame, min_similarity: Fraction, min_audience:
     band_chance = min(float(min_similarity) ** _HASHES_PER_BAND, 0.5)
     sheets = math.ceil(math.log(_MISS_RATE) / math.log1p(-band_chance) / _BANDS_PER_SHEET)
     signatures = materialize(_signatures(members, sheets).where(F.col("size") >= min_audience))
-    own = ("beatmap_id", "size", "parities")
-    index = signatures.select(*own, F.explode("buckets").alias("bucket"))
-    crowds = materialize(index.groupBy("bucket").count().where(F.col("count") > 1))
-    met = join_lookup(index, crowds, ["bucket"], spread_by="beatmap_id")
-
-    last_salt = whole_steps(F.col("count"), _MAPS_PER_SALT)
-    one_salt = F.pmod(F.xxhash64("beatmap_id"), last_salt + 1).alias("salt")
-    every_salt = F.explode(F.sequence(F.lit(0), last_salt)).alias("salt")
-    a, b = (
-        _side(met.select("bucket", salt, *own), side, *own)
-        for side, salt in (("a", one_salt), ("b", every_salt))
-    )
+    index = signatures.select("beatmap_id", F.explode("buckets").alias("bucket"))
+    shared = materialize(index.groupBy("bucket").count().where(F.col("count") > 1))
+    met = materialize(join_lookup(index, shared, ["bucket"], spread_by="beatmap_id"))
+    is_crowded = F.col("count") > _MAPS_PER_BUCKET
+    in_crowds = met.where(is_crowded).select("beatmap_id")
+    compared = met.where(~is_crowded).join(signatures.drop("buckets"), "beatmap_id")
+    a, b = (as_side(compared, side, "bucket") for side in "ab")
     differing = sum(
         F.bit_count(F.col("a_parities")[sheet].bitwiseXOR(F.col("b_parities")[sheet]))
         for sheet in range(sheets)
     )
     bits, chance = sheets * _HASHES_PER_SHEET, float(1 - min_similarity) / 2
     a_size, b_size = F.col("a_size"), F.col("b_size")
-    return (
-        a.join(b, ["bucket", "salt"])
+    pairs = (
+        a.join(b, "bucket")
         .where(F.array(a_size, "a_beatmap_id") < F.array(b_size, "b_beatmap_id"))
         .where(_reaches(a_size, b_size, min_similarity))
         .where(differing <= bits * chance + 3 * math.sqrt(bits * chance * (1 - chance)))
-        .select(_PAIR)
-        .distinct()
+        .select(PAIR)
     )
+    if not in_crowds.isEmpty():
+        audiences = members.join(in_crowds.distinct(), "beatmap_id", "left_semi")
+        pairs = pairs.union(pairs_sharing_quiet_players(audiences, min_similarity, min_audience))
+    return pairs.distinct()
 
 
 def _signatures(members: DataFrame, sheets: int) -> DataFrame:
@@ -122,9 +121,5 @@ def _signatures(members: DataFrame, sheets: int) -> DataFrame:
     )
 
 
-def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in columns})
-
-
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
