@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Without that setting they go to the session's warehouse, provided that all executors can reach it.
+"""
 
 import os
 import uuid
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempoboard.storage import files
 
-# Names the scratch folder for single-machine sessions that come without a checkpoint folder.
+# Names a folder that a single-process session uses instead of its warehouse.
 LOCAL_SCRATCH_VARIABLE = "TEMPOBOARD_LOCAL_SCRATCH_DIR"
 
 # Longer chains of steps take Spark more time to plan than a written copy costs.
@@ -27,7 +30,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] == "local" and LOCAL_SCRATCH_VARIABLE in os.environ:
         return os.environ[LOCAL_SCRATCH_VARIABLE].rstrip("/")
-    raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{warehouse}/scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,10 @@
 """Publishing: all tables at once, nothing overwritten, nothing half-written ever read."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +13,12 @@ from pyspark.sql import functions as F
 from tempoboard.plans.compaction import compact_table
 from tempoboard.sources import open_tables
 from tempoboard.sources.schemas import BOARDS, USERS
-from tempoboard.storage.scratch import materialize, scratch_scope
+from tempoboard.storage.scratch import (
+    LOCAL_SCRATCH_VARIABLE,
+    materialize,
+    new_folder,
+    scratch_scope,
+)
 from tempoboard.storage.spec import SchemaError, TableSpec
 from tempoboard.storage.versions import ConflictError, Version, newest, publish
 from tempoboard.workspace import Workspace
@@ -155,3 +162,17 @@ def test_a_scratch_scope_removes_its_own_copies_from_the_shared_folder_and_no_ot
         assert len(set(shared.glob("*/*")) - before) == 1
     assert set(shared.glob("*/*")) == before
     assert rows_of(outside) == [(1, 1)]
+
+
+@pytest.mark.parametrize(
+    "master, warehouse, expected",
+    [("local[2]", "file:/w", "file:/w/"), ("yarn", "hdfs:/w", "hdfs:/w/"), ("yarn", "file:/w", None)],
+)
+def test_without_a_checkpoint_folder_only_a_reachable_warehouse_will_do(
+    monkeypatch, master, warehouse, expected
+):
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+    with nullcontext() if expected else pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        assert new_folder(session, "step").startswith(expected)
