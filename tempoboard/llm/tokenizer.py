@@ -26,8 +26,9 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         """Read the model from any path that Spark can open; by default from ``TOKENIZER_DIR``."""
-        path = model_path or f"file://{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL_NAME}"
-        model = PieceModel.parse(files.read_bytes(spark, path))
+        if model_path is None:
+            model_path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL_NAME}"
+        model = PieceModel.parse(files.read_bytes(spark, model_path))
         self._transducer = broadcast_model(spark, PieceTransducer(model))
 
     def encode(self, text: Column | str) -> Column:
