@@ -166,7 +166,7 @@ def test_a_scratch_scope_removes_its_own_copies_from_the_shared_folder_and_no_ot
 
 @pytest.mark.parametrize(
     "master, warehouse, expected",
-    [("local[2]", "file:/w", "file:/w/"), ("yarn", "hdfs:/w", "hdfs:/w/"), ("yarn", "file:/w", None)],
+    [("local", "file:/w", "file:/w/"), ("yarn", "hdfs:/w", "hdfs:/w/"), ("yarn", "file:/w", None)],
 )
 def test_without_a_checkpoint_folder_only_a_reachable_warehouse_will_do(
     monkeypatch, master, warehouse, expected
