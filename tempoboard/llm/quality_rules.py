@@ -49,7 +49,6 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "n_words", 0.05),
     Signal("capitals", "n_capitals", "word_chars", 0.06),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.07),
 )
 
 
