@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tempoboard.operators.totals import MissingCounterError
-from tempoboard.plans import accounts, cycle
+from tempoboard.plans import accounts, cycle, leaderboards
 from tempoboard.plans.exports import take_in_export
 from tempoboard.sinks.schemas import CACHE, COUNTRY_LIST, OUTBOX
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
@@ -154,3 +154,10 @@ def test_stopped_consecutive_cycles_resume_and_report_every_clock(spark, tables,
         (T + 1800, 0, 0, 1, 2, 1, 2, 1, 0),
         (T + 3600, 1, 2, 0, 2, 1, 1, 1, 0),
     ]
+
+
+def test_a_single_step_also_sees_the_accounts_of_a_fresh_export(spark, tables, out_dir):
+    accounts.restrict_frozen_users(spark, tables(users=[user(1, frozen=T)]), out_dir=out_dir)
+    fresh = tables(users=[user(1, frozen=T), user(2)], user_stats=[rating(1), rating(2)])
+    boards = leaderboards.refresh_leaderboards(spark, fresh, out_dir=out_dir)
+    assert rows_of(boards, "user_id") == [(2,), (2,)]
