@@ -39,8 +39,11 @@ def map_texts(
     lengths = _byte_lengths(texts)
     order = np.argsort(lengths, kind="stable")
     parts = slices_by_size(lengths[order] + 1, budget)
-    results = [function(texts.take(order[part]).fill_null("")) for part in parts]
-    return pa.concat_arrays(results).take(np.argsort(order)) if results else function(texts)
+    results = (function(texts.take(order[part]).fill_null("")) for part in parts)
+    result = pa.concat_arrays(list(results) or [function(pa.array([""]))]).take(np.argsort(order))
+    # A Python worker outlives its task, and would hold on to this memory during later stages.
+    pa.default_memory_pool().release_unused()
+    return result
 
 
 def _byte_lengths(texts: pa.Array) -> np.ndarray:
