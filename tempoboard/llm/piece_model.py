@@ -41,6 +41,10 @@ class PieceModel:
     adds_space: bool
     trims_spaces: bool
 
+    def ids_of(self, kind: Kind) -> list[int]:
+        """The ids of all pieces of one kind."""
+        return [id for id, own in enumerate(self.kinds) if own == kind]
+
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
         """Read a unigram or BPE model. Features that are not supported raise ``ValueError``."""
@@ -51,7 +55,7 @@ class PieceModel:
         algorithm = {1: "unigram", 2: "bpe"}.get(_last(trainer, 3, 1))
         unsupported = {
             "word or character pieces": algorithm is None,
-            "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
+            "unused pieces": Kind.UNUSED in kinds,
             "spaces at the end of pieces": _last(trainer, 24, False),
             "unescaped spaces": not _last(normalizer, 5, True),
         }

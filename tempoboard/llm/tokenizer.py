@@ -34,8 +34,8 @@ class Tokenizer:
     def encode(self, text: Column | str) -> Column:
         """The piece ids of a text; none for a null or empty one.
 
-        Control strings such as ``</s>`` are ordinary text, and a character without a piece is
-        spelled in bytes if the model has byte pieces.
+        Control strings such as ``</s>`` are ordinary text, while the model's user-defined pieces
+        are recognised. A character without a piece is spelled in bytes if there are byte pieces.
         """
         transducer = self._transducer
 

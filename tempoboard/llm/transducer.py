@@ -8,6 +8,9 @@ the merges. But a sequence of pieces is the BPE encoding exactly if each two nei
 encoding of their own text (Berglund et al., CIAA 2024). So its grammar remembers the last piece
 and gives any other successor an infinite weight, which makes the shortest path the BPE encoding.
 
+A user-defined piece, such as a chat marker, passes the normaliser unchanged. It weighs next to
+nothing in a unigram model, and in a BPE model it displaces all arcs that overlap it.
+
 Composition is lazy, and advances through all texts of a batch at once in array operations.
 """
 
@@ -25,6 +28,7 @@ _SPACE = ord(" ")
 _NEVER = np.iinfo(np.int32).max
 # A unigram model rates an unknown character this far below its least likely piece.
 _UNKNOWN_PENALTY = 10.0
+_USER_DEFINED_WEIGHT = 0.1
 _UNKNOWN_SURFACE = " ⁇ ".encode()
 _CACHE_BITS = 21
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -37,6 +41,24 @@ class Arcs(NamedTuple):
     ends: np.ndarray
     labels: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Arcs":
+        """The arcs that these numbers or this mask select."""
+        return Arcs(*(column[chosen] for column in self))
+
+    def union(self, other: "Arcs") -> "Arcs":
+        """These arcs, followed by the others."""
+        return Arcs(*map(np.concatenate, zip(self, other)))
+
+    def without_overlaps(self, is_preferred: np.ndarray | bool = False) -> "Arcs":
+        """What a scan from the left matches: the longest arc at a place, preferred ones first."""
+        yields = ~np.broadcast_to(is_preferred, self.starts.shape)
+        ordered = self.take(np.lexsort((-self.ends, yields, self.starts)))
+        matched, done = np.zeros(len(self.starts), bool), 0
+        for arc, (start, end) in enumerate(zip(ordered.starts.tolist(), ordered.ends.tolist())):
+            if start >= done:
+                matched[arc], done = True, end
+        return ordered.take(matched)
+
 
 class Trie:
     """A deterministic transducer that reads one of some byte strings and writes its label."""
@@ -90,8 +112,11 @@ class Normaliser:
     """The model's rewrites and its rules for spaces. Its output has spaces for space marks."""
 
     def __init__(self, model: PieceModel):
-        self._sources = Trie({source: label for label, source in enumerate(model.rewrites)})
-        self._targets = list(model.rewrites.values())
+        spared = {model.pieces[id]: model.pieces[id] for id in model.ids_of(Kind.USER_DEFINED)}
+        rewrites = model.rewrites and model.rewrites | spared
+        self._sources = Trie({source: label for label, source in enumerate(rewrites)})
+        self._targets = list(rewrites.values())
+        self._is_spared = np.array([source in spared for source in rewrites], bool)
         self._prefix = b" " if model.adds_space else b""
         self._trims_spaces = model.trims_spaces
 
@@ -103,15 +128,13 @@ class Normaliser:
     def _rewritten(self, texts: pa.Array) -> list[bytes]:
         data, offsets = arrays.bytes_of(texts)
         arcs, source = self._sources.compose(data, offsets), data.tobytes()
-        order = np.lexsort((-arcs.ends, arcs.starts))
-        matches = np.column_stack(arcs)[order]
-        bounds, results = np.searchsorted(arcs.starts[order], offsets), []
+        arcs = arcs.without_overlaps(self._is_spared[arcs.labels])
+        matches, bounds, results = np.column_stack(arcs), arcs.starts.searchsorted(offsets), []
         for text, (done, text_end) in enumerate(zip(offsets, offsets[1:])):
             parts = []
             for start, end, label in matches[bounds[text] : bounds[text + 1]].tolist():
-                if start >= done:
-                    parts += [source[done:start], self._targets[label]]
-                    done = end
+                parts += [source[done:start], self._targets[label]]
+                done = end
             results.append(b"".join([*parts, source[done:text_end]]))
         return results
 
@@ -204,7 +227,10 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         kinds, scores = np.array(model.kinds), np.array(model.scores)
         surfaces = [_surface(piece, kind) for piece, kind in zip(model.pieces, model.kinds)]
-        ids = {surfaces[label]: label for label in np.flatnonzero(kinds == Kind.NORMAL).tolist()}
+        ids, user_defined = (
+            {surfaces[label]: label for label in model.ids_of(kind)}
+            for kind in (Kind.NORMAL, Kind.USER_DEFINED)
+        )
         self._unknown = model.kinds.index(Kind.UNKNOWN)
         self._normaliser = Normaliser(model)
         self._grammar = MergeGrammar(ids, scores) if model.is_bpe else None
@@ -212,11 +238,14 @@ class PieceTransducer:
             ids = {piece: label for piece, label in ids.items() if self._grammar.reachable[label]}
             self._weights = np.ones(len(scores))
         else:
-            self._weights = -scores
+            ids |= user_defined
+            self._weights = np.where(kinds == Kind.USER_DEFINED, _USER_DEFINED_WEIGHT, -scores)
             self._weights[self._unknown] = _UNKNOWN_PENALTY - scores[kinds == Kind.NORMAL].min()
         self._lexicon = Trie(ids)
-        self._splits_at_words = b" " in ids and all(b" " not in p.lstrip(b" ") for p in ids)
-        byte_pieces = np.flatnonzero(kinds == Kind.BYTE)
+        self._indivisible = Trie(user_defined) if self._grammar and user_defined else None
+        pieces = ids | user_defined
+        self._splits_at_words = b" " in pieces and all(b" " not in p.lstrip(b" ") for p in pieces)
+        byte_pieces = model.ids_of(Kind.BYTE)
         self._byte_ids = np.array(sorted(byte_pieces, key=surfaces.__getitem__), np.int32)
 
         self._surfaces, self._surface_offsets = arrays.bytes_of(pa.array(surfaces, pa.binary()))
@@ -240,6 +269,9 @@ class PieceTransducer:
 
     def _transduce(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         arcs = _with_fallback(self._lexicon.compose(data, offsets), data, self._unknown)
+        if self._indivisible:
+            forced = self._indivisible.compose(data, offsets).without_overlaps()
+            arcs = _forced_through(arcs, forced, len(data))
         path = self._shortest_path(arcs, len(data))
         unknown = path.labels == self._unknown
         if len(self._byte_ids):
@@ -316,8 +348,15 @@ def _with_fallback(arcs: Arcs, data: np.ndarray, label: int) -> Arcs:
     character_end[bounds[:-1]] = bounds[1:]
     character_end[arcs.starts[character_end.take(arcs.starts) == arcs.ends]] = 0
     starts = np.flatnonzero(character_end).astype(np.int32)
-    added = (starts, character_end[starts], np.full(len(starts), label, np.int32))
-    return Arcs(*map(np.concatenate, zip(arcs, added)))
+    return arcs.union(Arcs(starts, character_end[starts], np.full(len(starts), label, np.int32)))
+
+
+def _forced_through(arcs: Arcs, forced: Arcs, size: int) -> Arcs:
+    """Add arcs that do not overlap each other, and remove every way around them."""
+    is_covered = np.zeros(size, bool)
+    is_covered[arrays.ranges(forced.starts, forced.ends - forced.starts)] = True
+    covered_before = arrays.offsets_of(is_covered)
+    return arcs.take(covered_before[arcs.starts] == covered_before[arcs.ends]).union(forced)
 
 
 def _as_text(data: bytes) -> str:

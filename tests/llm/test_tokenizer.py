@@ -21,9 +21,13 @@ def both(content):
     return PieceTransducer(PieceModel.parse(content)), library
 
 
+def bpe_model():
+    return (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_NAME).read_bytes()
+
+
 @pytest.fixture(scope="module")
 def bpe():
-    return both((Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_NAME).read_bytes())
+    return both(bpe_model())
 
 
 def piece_entry(text, score=0.0, kind=Kind.NORMAL):
@@ -50,11 +54,26 @@ def test_any_text_comes_back_exactly(bpe, texts):
     assert transducer.decode(transducer.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
-def test_a_unigram_model_with_rewriting_rules_matches_the_library():
+def test_user_defined_pieces_of_a_bpe_model_stay_whole():
+    # Made-up markers that overlap, nest, span words and cut into ordinary pieces.
+    markers = ["<turn>", "<turn>>", "n><", "e▁q", "▁<go>", "😀😀", "hx"]
+    added = b"".join(piece_entry(marker, kind=Kind.USER_DEFINED) for marker in markers)
+    transducer, library = both(bpe_model() + added)
+    rng, parts = random.Random(2), [*"<> qx😀", "<turn>", "turn", "<go>", "the", "th", " "]
+    texts = ["".join(rng.choices(parts, k=n % 20)) for n in range(3000)]
+    ids = transducer.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(map(library.piece_to_id, markers)) <= set(ids.flatten().to_pylist())
+    assert transducer.decode(ids).to_pylist() == texts
+
+
+@pytest.mark.parametrize("user_defined", [[], ["①Ａ", "ｂ", "bbbbb"]])
+def test_a_unigram_model_with_rewriting_rules_matches_the_library(user_defined):
     rng = random.Random(1)
     # A made-up vocabulary with random scores.
     longer = {rng.choice(["", "▁"]) + "".join(rng.choices("abfi", k=n % 3 + 2)) for n in range(90)}
     entries = [piece_entry(text, -rng.uniform(1, 9)) for text in [*"▁abfi1", *sorted(longer)]]
+    entries += [piece_entry(text, kind=Kind.USER_DEFINED) for text in user_defined]
     normalizer = sentencepiece.SentencePieceNormalizer(
         rule_name="nmt_nfkc",
         add_dummy_prefix=True,
@@ -73,8 +92,8 @@ def test_a_unigram_model_with_rewriting_rules_matches_the_library():
 
 
 def test_unsupported_models_are_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(piece_entry("<sep>", kind=Kind.USER_DEFINED))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(piece_entry("ab", kind=Kind.UNUSED))
 
 
 def test_odd_rows_encode_and_decode_in_spark(spark, bpe):
