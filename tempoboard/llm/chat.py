@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempoboard.llm.columns import bind, text_or_empty
+from tempoboard.operators.skew import join_lookup
+from tempoboard.storage.scratch import leaves_only_result, materialize
 
 EVENT_COLUMNS = (
     "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -27,17 +29,23 @@ _ROLE_OPENS, _ROLE_CLOSES, _TURN_ENDS = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those of other common templates that a tokenizer may react to.
 CONTROL_STRINGS = ("<|", "|>", "</s>", "<s>", "[INST]", "[/INST]")
 
+TURNS_PER_PART = 256
 _EVENTS_PER_RUN = 1024
 
 
-def events_from_turns(turns: DataFrame) -> DataFrame:
+def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    return rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+
+
+def events_from_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Read finished rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a log.
 
-    Every row is a message of its own. Rows that share a turn are ordered by role and text.
+    Every row is a message of its own. Rows that share a turn are ordered by role and text. The log
+    comes partitioned by ``conv_id`` and ``part``, so ``replay`` and ``render`` shuffle it no more.
     """
-    order = [F.asc_nulls_last("role"), text_or_empty("text")]
-    place = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy(*order))
-    return turns.select(
+    order = ["turn", F.asc_nulls_last("role"), text_or_empty("text")]
+    place = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*order))
+    return _with_part(turns, turns_per_part).select(
         "conv_id",
         "turn",
         place.cast("long").alias("message_id"),
@@ -45,16 +53,23 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
         F.lit(MESSAGE).alias("kind"),
         "role",
         "text",
+        "part",
     )
 
 
-def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Replay a log with the ``EVENT_COLUMNS`` into the ``role`` and ``text`` of each message.
 
     A message is named by ``conv_id``, ``turn`` and ``message_id``, any of which may be null, and
     its events apply in order of ``seq``, null first. Events that tie there are ordered by their
     content, an event delivered twice counts once, and one of an unknown kind is ignored. A null
     text is empty, and the role is the last one given. Each message also gets its ``part``.
+    """
+    return replay(_with_part(events, turns_per_part))
+
+
+def replay(events: DataFrame) -> DataFrame:
+    """``final_messages`` for a log whose events already have their ``part``.
 
     Runs of events are folded first and then the runs, so no task gathers a whole history.
     """
@@ -69,9 +84,8 @@ def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     message = ["conv_id", "turn", "message_id"]
     return (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .groupBy(*message, F.floor(F.col("seq") / _EVENTS_PER_RUN))
+        .groupBy("part", *message, F.floor(F.col("seq") / _EVENTS_PER_RUN))
         .agg(_folded(F.collect_set(change)).alias("run"))
-        .select(*message, "run", F.floor(F.col("turn") / turns_per_part).alias("part"))
         .repartition("conv_id", "part")
         .groupBy("part", *message)
         .agg(_folded(F.collect_list("run")).alias("state"))
@@ -177,13 +191,24 @@ def loss_text(text: Column, loss_spans: Column) -> Column:
     return F.concat_ws("", pieces)
 
 
+@leaves_only_result
 def fingerprints(rendered: DataFrame) -> DataFrame:
     r"""Counts and digests of each conversation, read back from ``render`` to audit it.
 
     ``turns_sha256`` covers ``role \n text \n`` of every turn, and ``loss_sha256`` the text under
-    the mask. A SHA-256 cannot be computed in pieces, so this step alone holds a conversation's
-    text in one value, which Spark limits to 2 GB.
+    the mask. A conversation of one part is digested where it lies. A SHA-256 cannot be computed in
+    pieces, so the parts of a longer one are gathered into one value, which Spark limits to 2 GB.
     """
+    # As a struct, a null id can be joined on.
+    stored = materialize(
+        rendered.select(F.struct("conv_id").alias("conversation"), "part", "text", "loss_spans")
+    )
+    sizes = stored.groupBy("conversation").count()
+    long_ones = materialize(sizes.where(F.col("count") > 1).select("conversation"))
+    single, several = (
+        join_lookup(stored, long_ones, ["conversation"], how, spread_by="part")
+        for how in ("left_anti", "left_semi")
+    )
     turns = F.transform(
         read_turns(F.col("text")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
@@ -194,13 +219,14 @@ def fingerprints(rendered: DataFrame) -> DataFrame:
         turns.alias("turns"),
         loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    whole = rendered.groupBy("conv_id").agg(
+    gathered = several.groupBy("conversation").agg(
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
+    whole = gathered.union(single.select("conversation", F.array(part), F.length("text")))
     all_turns, all_loss = F.flatten("parts.turns"), F.concat_ws("", "parts.loss")
     return whole.select(
-        "conv_id",
+        "conversation.conv_id",
         F.size(all_turns).cast("long").alias("n_turns"),
         F.sha2(F.concat_ws("", all_turns), 256).alias("turns_sha256"),
         F.length(all_loss).cast("long").alias("loss_chars"),

@@ -116,7 +116,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str, similarity: float = 0.8
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as training text, with the spans of its loss mask."""
     events = chat.events_from_turns(read_table(spark, data_dir, "conversations"))
-    return chat.render(chat.final_messages(events))
+    return chat.render(chat.replay(events))
 
 
 def source_mix(

@@ -15,7 +15,7 @@ def digest(text):
 
 
 def rendered(turns, **options):
-    return chat.render(chat.final_messages(chat.events_from_turns(turns), **options))
+    return chat.render(chat.replay(chat.events_from_turns(turns, **options)))
 
 
 def test_a_shuffled_log_with_redeliveries_replays_like_a_loop_over_its_events(spark):
@@ -78,6 +78,19 @@ def test_odd_turns_of_a_conversation_in_many_parts_are_read_back(spark):
     assert chat.fingerprints(rendered(turns.limit(0))).isEmpty()
 
 
+def test_conversations_of_one_part_and_of_several_are_digested_alike(spark):
+    ids, numbers = [1, 1, 2, 2, None, 3], [0, 1, 0, 9000, 5, None]
+    turns = table(spark, conv_id=ids, turn=numbers, role=["assistant"] * 6, text=list("ababcd"))
+    found = chat.fingerprints(rendered(turns)).select("conv_id", "n_turns", "loss_sha256").collect()
+    expected = [(1, "ab"), (2, "ab"), (3, "d"), (None, "c")]
+    assert sorted(map(tuple, found), key=str) == [(i, len(t), digest(t)) for i, t in expected]
+
+
+def test_finished_turns_are_shuffled_once_on_their_way_to_text(spark, samples):
+    formatted = jobs.formatted_conversations(spark, str(samples / "sf0.001"))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_the_samples_come_back_turn_by_turn(spark, samples):
     folder = str(samples / "sf0.01")
     formatted = jobs.formatted_conversations(spark, folder)
