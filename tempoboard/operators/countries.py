@@ -1,12 +1,19 @@
 """Countries compared by their players' activity and ratings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.functions.accounts import is_public
 from tempoboard.functions.countries import country_code
 from tempoboard.operators.leaderboards import has_country_board, is_active
-from tempoboard.operators.ordering import numbered_list, percentile, with_cumulative_counts
+from tempoboard.operators.ordering import (
+    OrderedGroups,
+    group_total,
+    numbered_list,
+    percentile,
+    rank,
+    with_cumulative_counts,
+)
 from tempoboard.operators.selections import players
 from tempoboard.rules import UNKNOWN_COUNTRY
 
@@ -51,11 +58,9 @@ def country_standings(ratings: DataFrame) -> DataFrame:
             F.max_by(F.col("first_listed").cast("long"), "pp").alias("top_user_id"),
         )
     )
-    # One row per country is left, which a plain window can take.
-    in_mode = Window.partitionBy("mode")
-    return standings.withColumns(
-        {
-            "pp_share": F.col("total_pp") / F.sum("total_pp").over(in_mode),
-            "rank": F.row_number().over(in_mode.orderBy(F.desc("total_pp"), F.desc("country"))),
-        }
+    # Countries are free text, so a mode may have any number of them.
+    ranked = OrderedGroups.of(standings, ["mode"], ["total_pp", "country"]).running(
+        rank=rank(descending=True), in_mode=group_total(F.col("total_pp"))
     )
+    share = (F.col("total_pp") / F.col("in_mode")).alias("pp_share")
+    return ranked.rows.select(*standings.columns, share, F.col("rank").cast("int"))
