@@ -4,9 +4,13 @@ Implicit-feedback ALS (Hu et al., ICDM 2008) learns a short vector for each play
 all of the history. A map's score for a player is the product of the two, plus a bonus for being
 played much lately.
 
-No player is scored against all maps. Players fall into a fixed number of tastes, each taste ranks
-the maps for its average member, and a player is scored against the top of that ranking: as many
-maps as they have played plus ``SHORTLIST``, so that enough unplayed ones are always among them.
+The lists equal those from scoring every unplayed map, but are found in two cheaper steps:
+
+1. Players fall into a fixed number of tastes, and each taste ranks the maps for its average member.
+   A player's first list comes from the top of that ranking: as many maps as they have played plus
+   ``SHORTLIST``. Its last score is a threshold that every map of the true list reaches.
+2. Maps fall into buckets by direction and length. A player is scored against every bucket whose
+   upper bound reaches that threshold. Where the bounds rule out nothing, that is all maps.
 """
 
 from pyspark.ml.recommendation import ALS
@@ -20,6 +24,7 @@ from tempoboard.rules import LIST_LENGTH, WEEK
 from tempoboard.session import side_by_side
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
+# Affects speed, but never the result.
 SHORTLIST = 50
 # The weight of current popularity, and the time in which a play's part in it falls to 1/e.
 POPULARITY_WEIGHT = 2.0
@@ -29,6 +34,10 @@ _FACTORS = 16
 _FITTING = {"rank": _FACTORS, "maxIter": 5, "implicitPrefs": True, "alpha": 10.0, "regParam": 0.1}
 # Values are added up as decimals, so that close scores keep their order from run to run.
 _ADDEND = "decimal(14,7)"
+# Each bucket of a direction is this much larger than the last, so there are few of them.
+_BUCKET_GROWTH = 1.5
+# Bounds are computed in floating point, so they are widened by more than its error.
+_BOUND_SLACK = 1e-9
 
 
 @leaves_only_result
@@ -50,10 +59,11 @@ def recommend_beatmaps(
     if history.isEmpty():
         scored = history.withColumn("score", F.lit(0.0))
     else:
-        offers = _offers(*fit_vectors(history), max(shortlist, length))
-        scored = offers.join(history, ["userid", "beatmap_id"], "left_anti")
-    best = top_per_group(scored, ["userid"], [F.desc("score"), "beatmap_id"], length)
-    return best.select("userid", "position", "beatmap_id", "score")
+        players, maps = fit_vectors(history)
+        first = _best_unplayed(_offers(players, maps, max(shortlist, length)), history, length)
+        thresholds = first.groupBy("userid").agg(F.min("score").alias("threshold"))
+        scored = _contenders(players.join(thresholds, "userid"), maps)
+    return _best_unplayed(scored, history, length)
 
 
 def fit_vectors(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,10 +104,25 @@ def _score() -> Column:
     return sum((F.col("likes")[n] * F.col("traits")[n] for n in range(_FACTORS)), F.col("bonus"))
 
 
+def _direction(vector: str) -> Column:
+    """A number for the vector's largest factor together with its sign."""
+    both_signs = F.concat(vector, F.transform(vector, lambda factor: -factor))
+    return F.array_position(both_signs, F.array_max(both_signs))
+
+
+def _norm(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, factor: total + factor * factor))
+
+
+def _best_unplayed(scored: DataFrame, history: DataFrame, length: int) -> DataFrame:
+    unplayed = scored.join(history, ["userid", "beatmap_id"], "left_anti")
+    best = top_per_group(unplayed, ["userid"], [F.desc("score"), "beatmap_id"], length)
+    return best.select("userid", "position", "beatmap_id", "score")
+
+
 def _offers(players: DataFrame, maps: DataFrame, shortlist: int) -> DataFrame:
     """Each player's ``score`` for the leading maps of their taste, which is their top factor."""
-    both_signs = F.concat("likes", F.transform("likes", lambda like: -like))
-    players = players.withColumn("taste", F.array_position(both_signs, F.array_max(both_signs)))
+    players = players.withColumn("taste", _direction("likes"))
     mean = [F.avg(F.col("likes")[n].cast(_ADDEND)).cast("double") for n in range(_FACTORS)]
     tastes = players.groupBy("taste").agg(F.array(*mean).alias("likes"))
     all_tastes = tastes.agg(F.collect_list(F.struct("taste", "likes"))).scalar()
@@ -108,3 +133,38 @@ def _offers(players: DataFrame, maps: DataFrame, shortlist: int) -> DataFrame:
     )
     offered = join_lookup(wanted, rankings, ["taste", "rank"], spread_by="userid")
     return offered.select("userid", "beatmap_id", _score().alias("score"))
+
+
+def _contenders(players: DataFrame, maps: DataFrame) -> DataFrame:
+    """Each player's ``score`` for all maps that reach their ``threshold``."""
+    players = materialize(players.withColumn("strength", _norm("likes")))
+    maps = maps.withColumns({"direction": _direction("traits"), "norm": _norm("traits")})
+    ranked = with_rank(maps, ["direction"], [-F.col("norm"), "beatmap_id"])
+    maps = materialize(ranked.withColumn("band", F.floor(F.log(_BUCKET_GROWTH, "rank"))))
+
+    bucket, traits = ["direction", "band"], [F.col("traits")[n] for n in range(_FACTORS)]
+    buckets = maps.groupBy(bucket).agg(
+        F.array(*map(F.min, traits)).alias("lowest"),
+        F.array(*map(F.max, traits)).alias("highest"),
+        F.max("norm").alias("longest"),
+        F.max("bonus").alias("top_bonus"),
+    )
+    all_buckets = buckets.agg(F.collect_list(F.struct(*buckets.columns))).scalar()
+    wanted = (
+        players.repartition(useful_partitions(players), "userid")
+        .select("*", F.inline(all_buckets))
+        .where(_score_bound() >= F.col("threshold"))
+        .select(*bucket, "userid", "likes", "threshold")
+    )
+    scored = join_lookup(wanted, maps, bucket, spread_by="userid").withColumn("score", _score())
+    reaching = scored.where(F.col("score") >= F.col("threshold"))
+    return reaching.select("userid", "beatmap_id", "score")
+
+
+def _score_bound() -> Column:
+    """A score that no map of a bucket exceeds, given their lengths and the range of each trait."""
+    likes, lowest, highest = F.col("likes"), F.col("lowest"), F.col("highest")
+    by_range = sum(F.greatest(likes[n] * lowest[n], likes[n] * highest[n]) for n in range(_FACTORS))
+    by_length = F.col("strength") * F.col("longest")
+    slack = _BOUND_SLACK * (by_length + F.col("top_bonus"))
+    return F.least(by_range, by_length) + F.col("top_bonus") + slack

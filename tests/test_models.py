@@ -14,7 +14,18 @@ from tempoboard.plans import maps, moderation, predictions
 from tempoboard.sources.tables import MissingTableError
 from tempoboard.sql import load_sql
 from tests.crowded import crowded_tables
-from tests.support import DAY, WEEK, T, beatmap, play, query_rows, rows_of, user
+from tests.support import (
+    AS_IF_LARGE,
+    DAY,
+    WEEK,
+    T,
+    beatmap,
+    play,
+    query_rows,
+    rows_of,
+    settings,
+    user,
+)
 
 PLAYS, MODE_PLAYS = (f"({load_sql(name)})" for name in ("all_plays", "plays_with_mode"))
 RANKED_PUBLIC_PLAYS = f"""(
@@ -264,6 +275,41 @@ def test_recommendations_are_played_more_often_than_the_most_popular_maps(spark,
     assert hits > sum(bool(popular_unplayed(before[userid]) & after[userid]) for userid in assessed)
 
 
+@pytest.mark.parametrize("overrides", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def test_recommendations_equal_scoring_every_unplayed_map(spark, tables, monkeypatch, overrides):
+    random, fit, fitted = Random(7), recommendations.fit_vectors, []
+    played = {userid: random.sample(range(400), random.randint(1, 12)) for userid in range(200)}
+    # These two have three maps left and none. The maps that only they have played tie.
+    played |= {200: range(3, 420), 201: range(420)}
+    pairs = [(userid, map_id) for userid in played for map_id in played[userid]]
+    folder = tables(
+        scores=[play(id, *pair, time=T - WEEK - id % 30 * DAY) for id, pair in enumerate(pairs)],
+        users=list(map(user, played)),
+        beatmaps=list(map(beatmap, range(420))),
+    )
+
+    def recorded_fit(history):
+        vectors = fit(history)
+        fitted.extend(frame.collect() for frame in vectors)
+        return vectors
+
+    monkeypatch.setattr(recommendations, "fit_vectors", recorded_fit)
+    with settings(spark, overrides):
+        lists = recommended(spark, folder)
+    players, known = fitted
+    assert len(players) == len(played) and lists.keys() == played.keys() - {201}
+    for userid, _, likes in players:
+        unplayed = {
+            map_id: bonus + math.fsum(like * trait for like, trait in zip(likes, traits))
+            for map_id, bonus, traits in known
+            if map_id not in played[userid]
+        }
+        best = sorted(unplayed, key=lambda map_id: (-unplayed[map_id], map_id))[:10]
+        offered = lists.get(userid, {})
+        assert list(offered) == best
+        assert offered == pytest.approx({map_id: unplayed[map_id] for map_id in best})
+
+
 def test_everyone_gets_ten_unplayed_maps_or_all_that_are_left(spark, crowded, as_if_large):
     before, _ = histories(crowded)
     known, lists = set().union(*before.values()), recommended(spark, crowded)
