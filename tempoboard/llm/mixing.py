@@ -6,6 +6,8 @@
    in the same way. So a source of any size is spread over the cluster.
 4. A shard's documents form a ring of words in seeded order. The mix takes the shard's quota of
    consecutive blocks from a seeded first block, going round again where the quota is larger.
+5. A document is copied whole each time these blocks pass its middle word. So one of any length is
+   copied at its source's rate, on average over seeds.
 
 Sources and shards stay in tables throughout, so there may be any number of them.
 """
@@ -58,7 +60,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe, carry: Sequence[str] = ("doc_
 
     Returns the ``carry`` columns, the words of the row (``size``) and of its source
     (``source_size``), the source's ``target``, the words of the row in selected blocks with
-    repeats counted (``taken``), and these rounded to whole ``copies``.
+    repeats counted (``taken``), and how often its middle word is among these (``copies``). The
+    words in a shard's copies differ from those taken by at most its longest document.
 
     A null or empty text has size 0 and is not taken. Null is a source of its own. Repeated rows
     are separate documents, tied quotients go to the earlier source or shard, and no rows give no
@@ -202,13 +205,18 @@ def _with_taken(rows: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     is_full = F.col("target") >= F.col("source_size") * recipe.max_repeats
     length = F.when(is_full, limit).otherwise(F.least(F.col("blocks") * block, limit))
 
-    def passed(words: Column) -> Column:
-        """How many of the document's words a walk of this length from the ring's start passes."""
-        rest = F.least(F.greatest(words % ring - F.col("place"), F.lit(0)), size)
-        return F.floor(words / ring) * size + rest
+    def selected(start: Column, width: Column) -> Column:
+        """The words of this stretch of the ring in selected blocks, with repeats counted."""
 
+        def passed(words: Column) -> Column:
+            rest = F.least(F.greatest(words % ring - start, F.lit(0)), width)
+            return F.floor(words / ring) * width + rest
+
+        return passed(first + length) - passed(first)
+
+    middle = F.col("place") + F.floor(size / 2)
     return (
         rows.withColumn("place", place)
-        .withColumn("taken", passed(first + length) - passed(first))
-        .withColumn("copies", F.zeroifnull(F.round(F.try_divide("taken", size))).cast("int"))
+        .withColumn("taken", selected(F.col("place"), size))
+        .withColumn("copies", selected(middle, F.least(size, F.lit(1))).cast("int"))
     )

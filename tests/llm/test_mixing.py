@@ -71,6 +71,20 @@ def test_whole_documents_are_repeated_with_their_own_columns(spark):
     assert copies == {("small", "mine"): 6, ("large", "mine"): pytest.approx(18, abs=1)}
 
 
+@pytest.mark.parametrize("rate", [0.25, 0.75, 1.25])
+def test_documents_of_any_length_are_copied_at_the_rate_of_their_source(spark, rate):
+    lengths, count = [200, *[10] * 10, 0], 400
+    texts = ["w " * length for length in lengths] * count
+    sources = [f"source{n}" for n in range(count) for _ in lengths]
+    plan = plan_mix(documents_of(spark, texts, source=sources), Recipe((1,), budget=rate))
+    copied = Counter()
+    for size, copies in rows_of(plan, "size", "copies"):
+        assert abs(copies - rate) < 1 if size else copies == 0
+        copied[size] += copies
+    for size in (200, 10):
+        assert copied[size] / (count * lengths.count(size)) == pytest.approx(rate, abs=0.07)
+
+
 def test_a_recipe_needs_weights():
     with pytest.raises(ValueError):
         Recipe(())
