@@ -25,6 +25,7 @@ from tempoboard.llm import (
 )
 from tempoboard.llm.networks import Classifier
 from tempoboard.llm.tokenizer import Tokenizer
+from tempoboard.llm.vectors import quantized
 from tempoboard.storage.scratch import materialize
 
 DEFAULT_RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
@@ -57,7 +58,7 @@ def nearest_embeddings(
 ) -> DataFrame:
     """For each embedding whose id ``query_every`` divides, the k best others by inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", top_k.quantized(F.col("embedding")).alias("embedding"))
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding")).alias("embedding"))
     return top_k.top_k_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 

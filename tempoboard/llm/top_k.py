@@ -8,30 +8,34 @@ What remains is multiplied out exactly.
 
 Spark groups the vectors into bands of similar length and the queries into blocks. The longest
 vectors give each query a first threshold, which decides the bands that it is sent to. A task
-holds one piece of a band and one block of queries, both of bounded size.
+holds one piece of a band and one block of queries, both bounded in bytes.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempoboard.llm import arrays
+from tempoboard.llm.vectors import (
+    LOWEST_SCORE,
+    TaskSize,
+    exact_products,
+    matrix_of,
+    search_in_blocks,
+    width_of,
+)
+from tempoboard.operators.best_matches import BestMatches
 from tempoboard.operators.ordering import top_per_group
-from tempoboard.session import shuffle_partitions
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
 _BAND_RATIO = 1.1
-_LEAST_PIECE_ROWS = 64
-_QUERIES_AT_ONCE, _PRODUCTS_AT_ONCE = 512, 1 << 14
+_QUERIES_AT_ONCE, _COMPONENTS_AT_ONCE = 512, 1 << 20
 # Bounds are computed in floating point, so they are widened by more than its error.
 _LENGTH_SLACK, _ANGLE_SLACK = 1e-9, 1e-6
-_NO_SCORE, _NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -39,31 +43,19 @@ class Tuning:
     """Sizes that affect speed and memory, but never the result.
 
     Attributes:
-        piece_rows, block_rows: The vectors and the queries of a task, on average at most.
         bucket_rows: The vectors of a bucket, the unit for which a way of pruning is chosen.
         seed_rows: How many of the longest vectors give the first thresholds.
         focus: How many of a query's largest coordinates prune.
         coordinates_from: The local threshold from which they do so.
     """
 
-    piece_rows: int = 65_536
-    block_rows: int = 32_768
+    task: TaskSize = TaskSize()
     bucket_rows: int = 1024
     seed_rows: int = 2048
     focus: int = 4
     coordinates_from: float = 0.9
 
 
-def quantized(vector: Column, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` of each component; null where that is not a number that a long holds."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, component)
-
-
 @leaves_only_result
 def top_k_products(
     queries: DataFrame,
@@ -76,45 +68,22 @@ def top_k_products(
 
     Both tables have a ``vec_id`` and an ``embedding`` of integers; other columns are ignored.
     Ties go to the lower id, and a query with fewer than k candidates gets them all. Shorter
-    vectors, the empty one too, are filled up with zeros. A row takes no part if its id, its
-    vector or a component is null. A product beyond the range of a long counts as the end of that
-    range. A repeated query is answered once, while repeated candidates each take a rank.
+    vectors, the empty one too, count as filled up with zeros, and a very long one costs only its
+    own size. A row takes no part if its id, its vector or a component is null. A product beyond
+    the range of a long counts as the end of that range. A repeated query is answered once, while
+    repeated candidates each take a rank. If either table is empty, so is the result.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(_with_lengths(vectors))
-    longest = vectors.orderBy(F.desc("length"), "id").limit(max(tuning.seed_rows, k + 1))
-    seeds = spark.sparkContext.broadcast(longest.select("id", "vector").toArrow())
-
-    @F.arrow_udf("long")
-    def first_threshold(ids: pa.Array, components: pa.Array) -> pa.Array:
-        block = pa.table({"id": ids, "vector": components, "floor": np.full(len(ids), _NO_SCORE)})
-        return pa.array(_Block(block, k, skip_own_id, tuning).search(seeds.value).scores[:, -1])
 
     def search(block: pa.Table, piece: pa.Table) -> pa.Table:
-        return _Block(block, k, skip_own_id, tuning).search(piece).found()
+        query, match, score = _Search(block, piece, k, skip_own_id, tuning).run().found()
+        return pa.table({"query_id": block["id"].take(query), "vec_id": match, "score": score})
 
-    queries = materialize(
-        _with_lengths(queries).distinct().withColumn("floor", first_threshold("id", "vector"))
-    )
-    blocks = max(1, math.ceil(queries.count() / tuning.block_rows))
-    pieces = _pieces(vectors, tuning)
+    vectors = materialize(_with_lengths(vectors))
+    floor = _first_threshold(vectors, k, skip_own_id, tuning)
+    queries = materialize(_with_lengths(queries).distinct().withColumn("floor", floor))
     reach = F.col("length") * F.pow(F.lit(_BAND_RATIO), "band") * (1 + _LENGTH_SLACK)
-    sent_queries = (
-        queries.drop("band")
-        .select("*", F.explode(pieces).alias("band", "pieces"))
-        .where(reach >= F.col("floor"))
-        .withColumn("piece", _each_of(F.col("pieces")))
-        .select("band", "piece", _one_of(F.lit(blocks)).alias("block"), "id", "vector", "floor")
-    )
-    sent_vectors = vectors.withColumn("piece", _one_of(pieces[F.col("band")])).select(
-        "band", "piece", _each_of(F.lit(blocks)).alias("block"), "id", "vector"
-    )
-    task = ["band", "piece", "block"]
-    found = (
-        sent_queries.groupBy(task)
-        .cogroup(sent_vectors.groupBy(task))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
+    schema = "query_id long, vec_id long, score long"
+    found = search_in_blocks(queries, vectors, search, schema, tuning.task, reach >= F.col("floor"))
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
@@ -132,29 +101,23 @@ def _with_lengths(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(vectors: DataFrame, tuning: Tuning) -> Column:
-    """A map from each band, of which there are a few hundred at most, to its number of pieces."""
-    sizes = dict(vectors.groupBy("band").count().collect())
-    even_share = sum(sizes.values()) / shuffle_partitions(vectors.sparkSession)
-    rows = min(tuning.piece_rows, max(_LEAST_PIECE_ROWS, even_share))
-    entries = [F.lit(x) for band, size in sizes.items() for x in (band, math.ceil(size / rows))]
-    return F.create_map(*entries).cast("map<int, int>")
-
-
-def _one_of(count: Column) -> Column:
-    return F.pmod(F.xxhash64("id"), count).cast("int")
-
-
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def _first_threshold(vectors: DataFrame, k: int, skip_own_id: bool, tuning: Tuning) -> Column:
+    """A query's k-th best score among as many of the longest vectors as one piece may hold."""
+    width = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
+    room = tuning.task.components // width
+    longest = vectors.where(F.size("vector") <= width).orderBy(F.desc("length"), "id")
+    longest = longest.limit(min(max(tuning.seed_rows, k + 1), room)).select("id", "vector")
+    seeds = vectors.sparkSession.sparkContext.broadcast(longest.toArrow())
 
+    @F.arrow_udf("long")
+    def first_threshold(ids: pa.Array, components: pa.Array) -> pa.Array:
+        floors = np.full(len(ids), LOWEST_SCORE)
+        queries = pa.table({"id": ids, "vector": components, "floor": floors})
+        blocks = (queries[part] for part in arrays.slices_by_size(np.ones(len(ids), int), room))
+        best = (_Search(block, seeds.value, k, skip_own_id, tuning).run() for block in blocks)
+        return pa.array(np.concatenate([lists.thresholds for lists in best]))
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, filled up with zeros or cut to the width."""
-    sizes = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max(initial=width or 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix[:, :width]
+    return first_threshold("id", "vector")
 
 
 def _angles(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -162,15 +125,6 @@ def _angles(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(vectors / np.maximum(lengths, 1)[:, None], -1, 1))
 
 
-def _exact(multiply: Callable, one: np.ndarray, other: np.ndarray, bound: float) -> np.ndarray:
-    """Integer products. Doubles give them much faster, and exactly while they are small enough."""
-    rough = multiply(one.astype(np.float64), other.astype(np.float64))
-    if bound < 2.0**52:
-        return rough.astype(np.int64)
-    clamped = np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max
-    return np.where(np.abs(rough) < 2.0**63, multiply(one, other), clamped)
-
-
 @dataclass(frozen=True)
 class _Bucket:
     """Vectors of similar length, longest first. Its searches give (query, member, product)."""
@@ -183,7 +137,7 @@ class _Bucket:
         """Multiply out the members that are long enough to reach some query's threshold."""
         needed = (thresholds / np.maximum(lengths, 1)).min()
         members = self.vectors[self.lengths * (1 + _LENGTH_SLACK) >= needed]
-        products = _exact(np.inner, queries, members, lengths.max() * self.lengths[0])
+        products = exact_products(np.inner, queries, members, lengths.max() * self.lengths[0])
         query, member = np.nonzero(products >= thresholds[:, None])
         return query, member, products[query, member]
 
@@ -209,28 +163,26 @@ class _Bucket:
             query, member = query[close], member[close]
 
         products, bound = np.empty(len(query), np.int64), lengths.max() * self.lengths[0]
-        for start in range(0, len(query), _PRODUCTS_AT_ONCE):
-            part = slice(start, start + _PRODUCTS_AT_ONCE)
+        at_once = max(1, _COMPONENTS_AT_ONCE // queries.shape[1])
+        for start in range(0, len(query), at_once):
+            part = slice(start, start + at_once)
             pairs = queries[query[part]], self.vectors[member[part]]
-            products[part] = _exact(np.vecdot, *pairs, bound)
+            products[part] = exact_products(np.vecdot, *pairs, bound)
         return query, member, products
 
 
-class _Block:
-    """A block of queries and the best ``scores`` found for each so far, highest first."""
+class _Search:
+    """The search of one piece of vectors for a block of queries."""
 
-    def __init__(self, queries: pa.Table, k: int, skip_own_id: bool, tuning: Tuning):
-        self._ids, self._floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
-        self._vectors = _matrix(queries["vector"])
+    def __init__(self, block: pa.Table, piece: pa.Table, k: int, skip_own_id: bool, tuning: Tuning):
+        self._ids, self._vectors = block["id"].to_numpy(), matrix_of(block, width_of(block, piece))
         self._lengths = np.linalg.norm(self._vectors, axis=1)
-        self._skip_own_id, self._tuning = skip_own_id, tuning
-        self.scores = np.full((len(queries), k), _NO_SCORE)
-        self._matches = np.full((len(queries), k), _NO_ID)
-
-    def search(self, candidates: pa.Table) -> "_Block":
-        """Go through the candidates bucket by bucket, longest first."""
-        ids = candidates["id"].to_numpy()
-        vectors = _matrix(candidates["vector"], self._vectors.shape[1])
+        self._piece, self._skip_own_id, self._tuning = piece, skip_own_id, tuning
+        self._best = BestMatches(block["floor"].to_numpy(), k)
+
+    def run(self) -> BestMatches:
+        """Go through the piece bucket by bucket, longest first."""
+        ids, vectors = self._piece["id"].to_numpy(), matrix_of(self._piece, self._vectors.shape[1])
         lengths = np.linalg.norm(vectors, axis=1)
         order, all_queries = np.lexsort((ids, -lengths)), np.arange(len(self._ids))
         for start in range(0, len(order), self._tuning.bucket_rows):
@@ -238,17 +190,11 @@ class _Block:
             bucket = _Bucket(ids[members], vectors[members], lengths[members])
             for first in all_queries[::_QUERIES_AT_ONCE]:
                 self._search_bucket(all_queries[first : first + _QUERIES_AT_ONCE], bucket)
-        return self
-
-    def found(self) -> pa.Table:
-        """The best matches as rows."""
-        query, place = np.nonzero(self.scores > _NO_SCORE)
-        matches, scores = self._matches[query, place], self.scores[query, place]
-        return pa.table({"query_id": self._ids[query], "vec_id": matches, "score": scores})
+        return self._best
 
     def _search_bucket(self, rows: np.ndarray, bucket: _Bucket) -> None:
         vectors, lengths = self._vectors[rows], self._lengths[rows]
-        thresholds = np.maximum(self._floors[rows], self.scores[rows, -1])
+        thresholds = self._best.thresholds[rows]
         cosines = thresholds / np.maximum(lengths * bucket.lengths[0], 0.5) - _LENGTH_SLACK
         wide = cosines < self._tuning.coordinates_from
         narrow = ~wide & (cosines <= 1)
@@ -261,16 +207,6 @@ class _Block:
             self._offer(rows[narrow], bucket, *hits)
 
     def _offer(self, rows, bucket: _Bucket, query, member, scores) -> None:
-        query, matches, k = rows[query], bucket.ids[member], self.scores.shape[1]
-        last_score, last_match = self.scores[query, -1], self._matches[query, -1]
-        enters = (scores > last_score) | ((scores == last_score) & (matches < last_match))
-        enters &= scores >= self._floors[query]
-        if self._skip_own_id:
-            enters &= matches != self._ids[query]
-        changed = np.unique(query[enters])
-        query = np.concatenate([query[enters], np.repeat(changed, k)])
-        scores = np.concatenate([scores[enters], self.scores[changed].ravel()])
-        matches = np.concatenate([matches[enters], self._matches[changed].ravel()])
-        order = np.lexsort((matches, ~scores, query))
-        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
-        self.scores[changed], self._matches[changed] = scores[best], matches[best]
+        query, matches = rows[query], bucket.ids[member]
+        allowed = (matches != self._ids[query]) | (not self._skip_own_id)
+        self._best.offer(query[allowed], matches[allowed], scores[allowed])

@@ -1,10 +1,15 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tempoboard.llm import jobs
 from tempoboard.llm.sql import load_sql
-from tempoboard.llm.top_k import Tuning, _Bucket, quantized, top_k_products
+from tempoboard.llm.top_k import Tuning, _Bucket, _Search, top_k_products
+from tempoboard.llm.vectors import LOWEST_SCORE, TaskSize, quantized, search_in_blocks
 from tests.llm.support import sql_rows
 from tests.support import rows_of
 
@@ -29,10 +34,10 @@ def test_both_ways_of_pruning_equal_brute_force(spark, coordinates_from):
     directions = rng.normal(size=(6, 8))[rng.integers(6, size=400)] + rng.normal(0, 0.1, (400, 8))
     matrix = (directions * rng.lognormal(4, 0.4, (400, 1))).astype(int).tolist()
     odd = [[0] * 8, [], [5], [-3] * 12, [10**9, 1 - 10**9], [10**9 + 1, -(10**9)]]
-    odd += [[10**12] * 8, [-(10**11)] * 8]
+    odd += [[10**12] * 8, [-(10**11)] * 8, [7] * 100_000, [-1, 2] * 40_000]
     vectors = list(enumerate(matrix + [matrix[0]] * 200 + odd))
     queries = vectors[:600:25] + vectors[600:]
-    tuning = Tuning(40, 16, 16, 8, 3, coordinates_from)
+    tuning = Tuning(TaskSize(40, 16), 16, 8, 3, coordinates_from)
     frames = [spark.createDataFrame(rows, SCHEMA) for rows in (queries, vectors)]
     assert rows_of(top_k_products(*frames, 5, tuning=tuning)) == brute_force(queries, vectors, 5)
 
@@ -45,6 +50,35 @@ def test_coordinates_rule_out_most_of_a_bucket_at_a_high_threshold():
     assert 0 in members and len(members) < 30
 
 
+def test_tasks_are_bounded_in_components_even_if_one_vector_is_very_long(spark):
+    sizes = F.when(F.col("id") == 0, 100_000).when(F.col("id") % 2 == 0, 1024).otherwise(8)
+    rows = spark.range(1000).withColumns({"vector": F.array_repeat("id", sizes), "band": F.lit(0)})
+
+    def padded_sizes(block, piece):
+        sides = [pc.list_value_length(side["vector"]).to_numpy() for side in (block, piece)]
+        components = max(len(side) * int(side.max()) for side in sides)
+        return pa.table({"pairs": [len(block) * len(piece)], "components": [components]})
+
+    schema, size = "pairs long, components long", TaskSize(components=1 << 17)
+    tasks = search_in_blocks(rows, rows, padded_sizes, schema, size)
+    pairs, components = tasks.agg(F.sum("pairs"), F.max("components")).first()
+    assert pairs == 1000 * 1000 and components < 1.25 * size.components
+
+
+@pytest.mark.parametrize("coordinates_from", [-5.0, 0.9])
+def test_a_full_task_of_many_dimensions_stays_within_its_stated_memory(coordinates_from):
+    size, rng = TaskSize(), np.random.default_rng(3)
+    rows = size.components // 1024
+    vectors = pa.array(list(rng.integers(-99, 99, (rows, 1024))))
+    piece = pa.table({"id": np.arange(rows), "vector": vectors, "floor": [LOWEST_SCORE] * rows})
+    block = piece if coordinates_from > 0 else piece[:8]
+    tracemalloc.start()
+    _Search(block, piece, 10, True, Tuning(coordinates_from=coordinates_from)).run()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak + 2 * piece.nbytes < 8 * 8 * size.components
+
+
 def test_unusable_vectors_take_no_part_and_repeated_candidates_each_count(spark):
     broken = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0]]
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (None, [9.0, 9.0])]
