@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder that holds each table as ``NAME.parquet``.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn,
-role, text). Models learn from all but one fold of the documents, which their results mark as
+``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url) and ``conversations`` (conv_id,
+turn, role, text). Models learn from all but one fold of the documents, which their results mark as
 ``held_out`` so that they can be evaluated.
 """
 
@@ -23,7 +23,10 @@ from tempoboard.llm import (
     toxicity,
     url_filter,
 )
+from tempoboard.llm.collocations import Selection, mine_collocations
+from tempoboard.llm.hard_negatives import Mining, mine_hard_negatives
 from tempoboard.llm.networks import Classifier
+from tempoboard.llm.token_counts import count_tokens
 from tempoboard.llm.tokenizer import Tokenizer
 from tempoboard.llm.vectors import quantized
 from tempoboard.storage.scratch import materialize
@@ -136,3 +139,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = materialize(toxicity.score_toxicity(texts, model).drop("text"))
     thresholds = toxicity.calibrate(scored.join(labels, "doc_id"))
     return toxicity.flag_toxic(scored, thresholds).drop("lang")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether these exceed a context of ``limit``."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(texts, limit, tokenizer_path).drop("text")
+
+
+def top_collocations(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
+    """Each language's strongest phrases."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), selection)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, mining: Mining = Mining()) -> DataFrame:
+    """Training triples of anchor, positive and hard negative for every hundredth embedding."""
+    return triples_of(read_table(spark, data_dir, "embeddings"), mining)
+
+
+def triples_of(
+    embeddings: DataFrame, mining: Mining = Mining(), anchor_every: int = 100, scale: int = 256
+) -> DataFrame:
+    """``hard_negatives`` for any table of embeddings, which are scaled and floored to integers."""
+    vectors = embeddings.withColumn("embedding", quantized(F.col("embedding"), scale))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % anchor_every == 0), vectors, mining)

@@ -1,7 +1,5 @@
 """SentencePiece encoding and decoding of text columns."""
 
-import os
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -10,9 +8,9 @@ from pyspark.sql import functions as F
 from tempoboard.llm import arrays
 from tempoboard.llm.broadcasts import broadcast_model
 from tempoboard.llm.columns import valid_text
+from tempoboard.llm.model_files import read_model
 from tempoboard.llm.piece_model import PieceModel
 from tempoboard.llm.transducer import PieceTransducer
-from tempoboard.storage import files
 
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 
@@ -26,9 +24,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         """Read the model from any path that Spark can open; by default from ``TOKENIZER_DIR``."""
-        if model_path is None:
-            model_path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL_NAME}"
-        model = PieceModel.parse(files.read_bytes(spark, model_path))
+        model = PieceModel.parse(read_model(spark, model_path, DEFAULT_MODEL_NAME))
         self._transducer = broadcast_model(spark, PieceTransducer(model))
 
     def encode(self, text: Column | str) -> Column:

@@ -63,6 +63,6 @@ def documents_of(spark, texts, **columns):
 
 def sql_rows(folder, sql):
     connection = duckdb.connect()
-    for name in ("embeddings", "pages", "conversations"):
+    for name in ("documents", "embeddings", "pages", "conversations"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection.sql(f"FROM ({sql}) ORDER BY ALL").fetchall()
