@@ -14,7 +14,7 @@ from tempoboard.operators.accounts import RULED_COLUMNS
 from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
 from tempoboard.operators.selections import stacked
 from tempoboard.plans import cycle
-from tempoboard.plans.exports import take_in_export
+from tempoboard.plans.exports import GAME_TABLES, take_in_export
 from tempoboard.settings import DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import key_value
 from tempoboard.sinks.database import LiveTable
@@ -173,7 +173,7 @@ def run_live_cycle(
     Each delivery repairs the store's boards, unless it is to send ``only_changes``.
     """
     database = open_database(spark, data_dir).as_of_now()
-    site = with_live_accounts(Workspace.open(spark, database, out_dir))
-    site = maintain_for_store(site, as_of, publishing, only_changes)
+    site = take_in_export(Workspace.open(spark, database, out_dir), changing=[], among=GAME_TABLES)
+    site = maintain_for_store(with_live_accounts(site), as_of, publishing, only_changes)
     write_back(site, database)
     return cycle.published(deliver(site, connect, post_notice, publishing), publishing)

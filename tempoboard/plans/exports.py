@@ -1,4 +1,8 @@
-"""Taking in a fresh export of the game's tables, which knows nothing of what the jobs have done."""
+"""Taking in a fresh export of the game's tables, which knows nothing of what the jobs have done.
+
+A stored table hides its source. So with each such table goes a fingerprint of the source that it
+was made from, and the stored work stands only as long as the export still has that fingerprint.
+"""
 
 from collections.abc import Sequence
 
@@ -8,46 +12,73 @@ from pyspark.sql import functions as F
 from tempoboard.operators import accounts
 from tempoboard.operators.selections import stacked
 from tempoboard.sinks.schemas import OUTBOX
-from tempoboard.sources.schemas import SCORES_FIRST, USER_BADGES, USER_STATS, USERS
+from tempoboard.sources.schemas import (
+    BEATMAPS,
+    SCORE_TABLES,
+    SCORES_FIRST,
+    USER_BADGES,
+    USER_STATS,
+    USER_STATS_CHANGES,
+    USERS,
+)
+from tempoboard.sources.tables import GameTables
 from tempoboard.storage.spec import TableSpec
 from tempoboard.workspace import Workspace
 
+# The tables that an export renews. Boards, log and outbox belong to the jobs, and carry over.
+ACCOUNT_TABLES, GAME_TABLES = (USERS, USER_BADGES), (USER_STATS, SCORES_FIRST, BEATMAPS)
+RENEWED = (*ACCOUNT_TABLES, *GAME_TABLES, USER_STATS_CHANGES)
 # The accounts as the last export had them, by which the next one shows what the game has changed.
-LAST_EXPORT = {
-    spec: TableSpec(f"exported_{spec.name}", spec.ddl, spec.key) for spec in (USERS, USER_BADGES)
-}
+EXPORTED_USERS = TableSpec("exported_users", USERS.ddl, USERS.key)
 
 
-def take_in_export(site: Workspace, changing: Sequence[TableSpec] = (*LAST_EXPORT,)) -> Workspace:
-    """Bring the stored tables up to date if the source's accounts are not those seen last time.
+def take_in_export(
+    site: Workspace,
+    changing: Sequence[TableSpec] = ACCOUNT_TABLES,
+    among: Sequence[TableSpec] = RENEWED,
+) -> Workspace:
+    """Renew each stored table whose source has changed, whichever job has stored it.
 
-    The users are merged with the stored ones. Badges, ratings and first places become the new
-    export's. Boards, log and outbox carry over, and new plays are always read from the source.
-    An account table is tracked from the first job on that is ``changing`` it.
+    The users are merged with the stored ones, and any other table becomes the export's. Stored
+    plays stay, and those with higher ids show through. A job names the tables that it is
+    ``changing``, so that the same export does not undo its work the next time.
     """
     source = site.source
-    tracked = [spec for spec, last in LAST_EXPORT.items() if site.holds(last)]
-    pairs = [(source.read(spec), site.read(LAST_EXPORT[spec])) for spec in tracked]
-    to_record = [spec for spec in changing if spec not in tracked]
-    if pairs and not _are_equal(pairs):
-        if USERS in tracked:
-            last, enforced = site.read(LAST_EXPORT[USERS]), site.read(OUTBOX)
-            merged = accounts.merge_export(site.users, last, source.users, enforced)
-            site = site.replace(USERS, merged).flush(USERS)
-        for spec in filter(site.holds, (USER_BADGES, USER_STATS, SCORES_FIRST)):
-            site = site.replace(spec, source.read(spec))
-        to_record += tracked
-    for spec in to_record:
-        site = site.replace(LAST_EXPORT[spec], source.read(spec))
-    return site
-
-
-def _are_equal(pairs: list[tuple[DataFrame, DataFrame]]) -> bool:
-    """Compare tables by the sum of their rows' hashes, which takes one scan and no shuffle."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
-    terms = stacked(
-        rows.select((row_hash * sign).alias("term"))
-        for pair in pairs
-        for sign, rows in zip((1, -1), pair)
-    )
-    return not terms.agg(F.sum("term")).first()[0]
+    watched = [s for s in among if s in changing or (site.holds(s) and source.has(s))]
+    exported = fingerprints(source, watched)
+    changed = [spec for spec in watched if exported[spec] != site.progress(_made_from(spec))]
+    stored = fingerprints(site, list(filter(site.holds, changed)))
+    outdated = [spec for spec in stored if stored[spec] != exported[spec]]
+    for spec in outdated:
+        site = site.replace(spec, _merged_users(site) if spec == USERS else source.read(spec))
+    if USERS in changed:
+        site = site.replace(EXPORTED_USERS, source.users)
+    for spec in changed:
+        site = site.mark(_made_from(spec), exported[spec])
+    for spec in SCORE_TABLES.values():
+        if site.stands_alone(spec) and source.has(spec):
+            site = site.covering(spec, site.read(spec).agg(F.max("id")).first()[0])
+    return site.flush() if outdated else site
+
+
+def fingerprints(tables: GameTables, specs: Sequence[TableSpec]) -> dict[TableSpec, int]:
+    """The sum of each table's row hashes: one scan, whatever the order of rows and files."""
+
+    def row_hashes(spec: TableSpec) -> DataFrame:
+        # A hash skips nulls, so it is also told where they are.
+        row_hash = F.xxhash64(*spec.columns, *map(F.isnull, spec.columns)).cast("decimal(28,0)")
+        return tables.read(spec).select(F.lit(spec.name).alias("name"), row_hash.alias("hash"))
+
+    if not specs:
+        return {}
+    sums = dict(stacked(map(row_hashes, specs)).groupBy("name").sum("hash").collect())
+    return {spec: int(sums.get(spec.name, 0)) for spec in specs}
+
+
+def _made_from(spec: TableSpec) -> str:
+    return f"{spec.name}_made_from"
+
+
+def _merged_users(site: Workspace) -> DataFrame:
+    last_export = site.read(EXPORTED_USERS if site.holds(EXPORTED_USERS) else USERS)
+    return accounts.merge_export(site.users, last_export, site.source.users, site.read(OUTBOX))

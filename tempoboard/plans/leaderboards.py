@@ -156,7 +156,7 @@ def merge_stat_changes(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the change feed into the stored player statistics, and return them."""
-    site = Workspace.open(spark, data_dir, out_dir)
+    site = take_in_export(Workspace.open(spark, data_dir, out_dir), changing=[USER_STATS])
     stored = site.holds(MERGED_STATS)
     current = site.read(MERGED_STATS) if stored else ratings.as_unmerged(site.user_stats)
     merged = ratings.merge_stat_changes(current, site.user_stats_changes)
@@ -182,7 +182,7 @@ def daily_rank_history(
     first_day = earliest if first_day is None else first_day
     if first_day % DAY or last_day % DAY or not earliest <= first_day <= last_day:
         raise ValueError("The period must run from one UTC midnight to another, after the snapshot")
-    site = Workspace.open(spark, data_dir, out_dir)
+    site = take_in_export(Workspace.open(spark, data_dir, out_dir), changing=[])
     # The day before the period is ranked too, as it gives the first day its previous ranks.
     day_before = max(earliest, first_day - DAY)
     days = range(first_day, last_day + 1, DAY)

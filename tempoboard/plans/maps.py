@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.operators import maps, records, rivalry, similarity, trending
+from tempoboard.plans.exports import take_in_export
 from tempoboard.settings import DEFAULT_AS_OF
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import SCORES_FIRST
@@ -37,7 +38,7 @@ def reassign_first_places(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Pass on the first places whose holder or play is gone, and list every decision."""
-    site = Workspace.open(spark, data_dir, out_dir)
+    site = take_in_export(Workspace.open(spark, data_dir, out_dir), changing=[SCORES_FIRST])
     decisions = materialize(
         records.reassign_first_places(site.scores_first, site.plays, site.users)
     )

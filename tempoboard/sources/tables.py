@@ -40,6 +40,14 @@ class GameTables(ABC):
     def read(self, spec: TableSpec) -> DataFrame:
         """The table with exactly its declared columns."""
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table is there."""
+        try:
+            self.read(spec)
+        except MissingTableError:
+            return False
+        return True
+
     @property
     def plays(self) -> DataFrame:
         """The three score tables as one, with their rule variant in ``rx``.

@@ -76,6 +76,10 @@ class Workspace(GameTables):
         """Undo ``covering``: the stored table is complete without its source."""
         return self.mark(_coverage(spec), None)
 
+    def stands_alone(self, spec: TableSpec) -> bool:
+        """Whether the table is stored, and hides all of its source."""
+        return self.holds(spec) and self.progress(_coverage(spec)) is None
+
     def append(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
         """Add rows beside the stored ones, which are never rewritten. No rows add no folder."""
         table = self._table(spec)
