@@ -7,12 +7,13 @@ confirming every such pair on the full shingle sets would give, but no pairs are
 2. Near copies share many buckets, so overlapping buckets are bundled into neighbourhoods.
 3. A task takes a neighbourhood, finds the signatures within the radius, confirms them, and returns
    one link per document.
-4. A neighbourhood too large for that first loses the members with too many shingles of their own
-   to link at all, as around a shared passage, and settles those that link to its most central
-   member. Only the rest is compared with everyone, in tiles of bounded size.
+4. Shared boilerplate makes neighbourhoods too large for that. Their members are indexed again, by
+   so many of their rarest shingles that no link is lost, and bundled into finer neighbourhoods.
+5. What is still too large is a family. The members that link to its most central one are settled
+   where they lie. Only the rest is compared with everyone, in tiles of bounded size.
 
 The number of tiles is the one thing that can grow quadratically: with the members of a single
-family that are close to it without being linked to its centre.
+family that agree even in their rarest shingles without being linked to its centre.
 """
 
 from fractions import Fraction
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.llm.columns import packed
 from tempoboard.llm.minhash import MinHash
+from tempoboard.llm.prefix_index import prefix_index
 from tempoboard.llm.tile_linker import TileLinker
 from tempoboard.operators.graphs import connected_components
 from tempoboard.operators.skew import SALT, hot_keys, join_lookup, salted
@@ -29,7 +31,7 @@ from tempoboard.storage.scratch import leaves_only_result, materialize
 
 # A tile is two blocks, each of this many shingles on average. A document counts as at least so
 # many, which also bounds the number of documents in a block.
-_BLOCK_SHINGLES, _LEAST_WEIGHT = 1 << 20, 512
+_BLOCK_SHINGLES, _LEAST_WEIGHT = 1 << 18, 512
 # The id filter has at most this many longs, whatever the size of the corpus.
 _FILTER_LONGS = 1 << 22
 
@@ -50,7 +52,7 @@ def near_duplicate_groups(
 
     A null text, or one without words, has no shingles and no links. Rows that share an id are in
     one group. A row without an id has no links and no component, and is kept. Texts of any length
-    are read whole, and other columns are ignored.
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(
@@ -166,33 +168,39 @@ def _links(members: DataFrame, linker: TileLinker) -> DataFrame:
         tiles = rows.select(*tile, "id", "signature", "shingles").groupBy(*tile)
         return tiles.applyInArrow(lambda tile: linker.link(tile), "id long, root long")
 
+    small, crowded = _by_size(members)
+    links = within(small, "hood")
+    if crowded is not None:
+        small, crowded = _by_size(_by_rarest_shingles(crowded, linker.similarity))
+        links = links.union(within(small, "hood"))
+    if crowded is not None:
+        families = materialize(_settled(crowded, linker))
+        settled = families.where(F.isnotnull("root")).select("id", "root")
+        links = links.union(settled).union(within(_in_tiles(families), "hood", "row", "column"))
+    return materialize(links)
+
+
+def _by_size(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the neighbourhoods that fit a task, and those of the others if any."""
     members = members.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT)))
     weights = members.groupBy("hood").agg(F.sum("weight").alias("total"))
     crowded = materialize(weights.where(F.col("total") > 2 * _BLOCK_SHINGLES).select("hood"))
     if crowded.isEmpty():
-        return materialize(within(members, "hood"))
+        return members, None
     small, large = (
         join_lookup(members, crowded, ["hood"], how, spread_by="id")
         for how in ("left_anti", "left_semi")
     )
-    large = materialize(_settled(_able_to_link(large, linker), linker))
-    settled = large.where(F.isnotnull("root")).select("id", "root")
-    tiled = within(_in_tiles(large), "hood", "row", "column")
-    return materialize(settled.union(tiled).union(within(small, "hood")))
-
-
-def _able_to_link(members: DataFrame, linker: TileLinker) -> DataFrame:
-    """Without the members that have too many shingles which no neighbour has."""
-    loners = (
-        members.select("hood", "id", "size", F.explode("shingles").alias("shingle"))
-        .groupBy("hood", "shingle")
-        .agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("id", "size")])
-        .where(F.col("holders") == 1)
-        .groupBy("hood", "id", "size")
-        .count()
-        .where(~linker.reaches(F.col("size") - F.col("count"), F.col("size")))
-    )
-    return materialize(members.join(loners, ["hood", "id", "size"], "left_anti"))
+    return small, large
+
+
+@leaves_only_result
+def _by_rarest_shingles(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members in new neighbourhoods, of which any two that are similar enough share one."""
+    sets = members.select("id", "size", "signature", "shingles")
+    sets = materialize(sets.withColumn("set", F.xxhash64("shingles")).dropDuplicates(["id", "set"]))
+    hoods = _neighbourhoods(prefix_index(sets, similarity))
+    return materialize(hoods.join(sets.hint("merge"), "id").drop("set"))
 
 
 def _settled(members: DataFrame, linker: TileLinker) -> DataFrame:

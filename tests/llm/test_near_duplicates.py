@@ -1,5 +1,6 @@
 import random
 import string
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tempoboard.llm import jobs, near_duplicates
 from tempoboard.llm.minhash import MinHash
 from tempoboard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tempoboard.llm.prefix_index import prefix_index
+from tempoboard.llm.tile_linker import TileLinker
 from tests.llm.support import ODD_TEXTS, documents_of, prose, split_words, table
 from tests.support import rows_of
 
@@ -79,6 +82,48 @@ def test_families_chains_and_shared_passages_equal_brute_force(spark, as_if_larg
     assert rows_of(groups) == brute_force(texts, 85)
 
 
+@pytest.mark.parametrize("similarity", [Fraction(1, 2), Fraction(17, 20)])
+def test_any_two_similar_sets_meet_under_one_of_their_rarest_shingles(spark, similarity):
+    rng = random.Random(0)
+    cores = [rng.sample(range(150), rng.choice([2, 20, 40])) for _ in range(12)]
+    parts = [rng.sample(core, rng.randint(len(core) * 3 // 4, len(core))) for core in cores * 25]
+    sets = [{*part, *rng.sample(range(999), rng.randrange(3))} for part in parts]
+    rows = table(spark, id=range(300), set=[0] * 300, size=map(len, sets), shingles=map(list, sets))
+    buckets = [set() for _ in sets]
+    for bucket, id in rows_of(prefix_index(rows, similarity)):
+        buckets[id].add(bucket)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, x), (b, y) in pairs if len(x & y) >= similarity * len(x | y)]
+    assert len(similar) > 100 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
+@pytest.mark.parametrize("header_words, own_words", [(40, 31), (100, 16)])
+def test_pages_with_a_shared_header_cost_in_proportion_to_their_number(
+    spark, monkeypatch, header_words, own_words
+):
+    received = spark.sparkContext.accumulator(0)
+
+    class CountingLinker(TileLinker):
+        def link(self, rows):
+            received.add(len(rows))
+            return super().link(rows)
+
+    def rows_sent_to_tasks(count):
+        pages = [f"{prose(0, header_words)} {prose(n + 1, own_words)}" for n in range(count)]
+        twins, before = [text for page in pages for text in (page, f"{page} x")], received.value
+        groups = near_duplicate_groups(documents_of(spark, twins))
+        assert rows_of(groups, "doc_id", "component_id") == [(n, n & ~1) for n in range(2 * count)]
+        return received.value - before
+
+    monkeypatch.setattr(near_duplicates, "TileLinker", CountingLinker)
+    few, many = rows_sent_to_tasks(1000), rows_sent_to_tasks(4000)
+    assert many <= 5 * few and many <= 4 * 8000
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicate_groups(documents_of(spark, [])).collect() == []
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     rows = [(-5, prose(1, 100)), (2**40, prose(1, 95)), (7, prose(2)), (7, prose(2)), (8, None)]
     ids, texts = zip(*rows, (9, None), (None, prose(1, 100)))
