@@ -134,10 +134,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its language's threshold flags it."""
     documents, held_out = read_table(spark, data_dir, "documents"), _held_out(0, 5)
     labels = _labels(spark, data_dir, "toxic", held_out)
-    model = toxicity.train_toxicity_classifier(documents, labels)
+    to_fit, to_calibrate = toxicity.split_for_calibration(labels)
+    model = toxicity.train_toxicity_classifier(documents, to_fit)
     texts = documents.select("doc_id", held_out, "lang", "text")
     scored = materialize(toxicity.score_toxicity(texts, model).drop("text"))
-    thresholds = toxicity.calibrate(scored.join(labels, "doc_id"))
+    thresholds = toxicity.calibrate(scored.join(to_calibrate, "doc_id"))
     return toxicity.flag_toxic(scored, thresholds).drop("lang")
 
 

@@ -168,7 +168,8 @@ def score_quality(
 ) -> DataFrame:
     """Add the ``score`` of each row's whole ``text``, and ``predicted``: 1 from ``accept_from`` on.
 
-    A null text scores as an empty one. Rows are scored one by one, by their text alone.
+    A null text scores as an empty one. Rows are scored one by one, by their text alone, so
+    repeated rows score alike and an empty table stays empty. Columns of these names are replaced.
     """
     scored = documents.withColumn("score", training.probability(documents.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))

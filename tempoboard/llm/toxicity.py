@@ -1,173 +1,30 @@
-"""A convolutional network over hashed word embeddings that finds toxic text, however brief.
+"""Finding toxic words and phrases, however long the text around them.
 
-A word's vector is the sum of the embeddings of its hash and of the hashes of its first letters,
-so that unseen inflections inherit from their stem. Filters of several widths slide over the words
-and are max-pooled over the whole document (Kim, EMNLP 2014). The threshold for flagging is then
-calibrated for each language.
-
-A label says only that some word among hundreds offends, and max pooling passes the gradient to a
-single place. So one coordinate of the embeddings starts from a noisy-or estimate of which hashes
-explain the toxic examples, which shows the filters where to look.
+A ``WordNetwork`` scores each whole text. The threshold for flagging is then calibrated for each
+language, on labelled rows that the network has not been fitted to.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempoboard.llm import arrays, networks, training
+from tempoboard.llm import networks, training
 from tempoboard.llm.columns import packed, unpacked
-from tempoboard.llm.letters import Alphabet, Words
-from tempoboard.llm.networks import Classifier, Examples, Weights
+from tempoboard.llm.networks import Classifier
 from tempoboard.llm.training import SampleBound
+from tempoboard.llm.word_network import WordNetwork
 from tempoboard.operators.skew import join_lookup
 from tempoboard.storage.scratch import materialize
 
 TOXIC_FROM = 0.5
 
-_STEM_LETTERS = (4, 5, 6, 7, 8)
-_WIDTHS, _FILTERS_PER_WIDTH, _EMBEDDING = (1, 2, 3), 4, 8
-_WIDEST, _FILTERS = max(_WIDTHS), len(_WIDTHS) * _FILTERS_PER_WIDTH
-# Only hashes that at least this many examples share get an embedding. Row 0 is zero, for the rest.
-_LEAST_EXAMPLES = 3
-_WORDS_AT_ONCE = 1 << 14
-_BATCH_DOCUMENTS, _LEARNING_RATE, _EMBEDDING_RATE, _DROPOUT = 32, 0.01, 0.02, 0.3
-# Each hash counts as seen in so many more harmless examples, so that rare ones explain little.
-_PRIOR_EXAMPLES, _BLAME_ROUNDS = 3, 12
 _SCORE_BINS = 100
 
 
-class WordNetwork:
-    """The network, with its forward and backward pass. ``hashes`` names the embedding rows."""
-
-    def __init__(self, alphabet: Alphabet, hashes: np.ndarray, random: np.random.Generator):
-        self._alphabet, self._hashes = alphabet, hashes
-        # All filters are stored at the greatest width; a narrower one has zeros beyond its own.
-        self._in_width = np.arange(_WIDEST)[:, None, None] < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)
-        filters = networks.random_weights(random, 0.1, _WIDEST, _EMBEDDING, _FILTERS)
-        filters[0, 0] += 1
-        self.embedding = networks.random_weights(random, 0.01, len(hashes), _EMBEDDING)
-        self.embedding[0] = 0
-        self.weights = {
-            "filters": filters * self._in_width,
-            "filter_bias": np.zeros(_FILTERS, np.float32),
-            "output": np.ones(_FILTERS, np.float32),
-            "output_bias": np.full(1, -3, np.float32),
-        }
-
-    @classmethod
-    def fitted(cls, sample: Examples, steps: int, seed: int) -> "WordNetwork":
-        """Train on the whole texts of the examples."""
-        texts, labels, log_odds = sample
-        alphabet, random = Alphabet(), np.random.default_rng(seed)
-        network = cls(alphabet, _common_hashes(alphabet, texts), random)
-        examples = [
-            rows
-            for words in map(alphabet.words, arrays.text_slices(texts))
-            for rows in np.split(network._rows(words)[words.spelling], words.offsets[1:-1])
-        ]
-        network.embedding[1:, 0] = _blame(examples, labels, len(network.embedding))[1:]
-        optimiser = networks.Adam(network.weights, _LEARNING_RATE, steps)
-        for batch in networks.balanced_batches(labels, _BATCH_DOCUMENTS, steps, random):
-            thinned = [examples[i] * (random.random(examples[i].shape) > _DROPOUT) for i in batch]
-            dense, rows, d_rows = network.gradients(thinned, labels[batch])
-            optimiser.step(dense)
-            # No filter speaks for a text, so adding harmless words cannot hide an insult.
-            np.maximum(network.weights["output"], 0, out=network.weights["output"])
-            np.subtract.at(network.embedding, rows, _EMBEDDING_RATE * d_rows)
-            network.embedding[0] = 0
-        network.weights["output_bias"] += log_odds
-        return network
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic, from all of its words."""
-        words = self._alphabet.words(texts)
-        vectors = np.vstack([self.embedding[:1], self._embed(self._rows(words))])
-        spaced, offsets = _spaced_out(words.spelling + 1, words.offsets)
-        text = arrays.owners(np.diff(offsets))
-        pooled = np.zeros((len(texts), _FILTERS), np.float32)
-        for start in range(0, len(text), _WORDS_AT_ONCE):
-            stretch = spaced[start : start + _WORDS_AT_ONCE + _WIDEST - 1]
-            touched, firsts = np.unique(text[start : start + _WORDS_AT_ONCE], return_index=True)
-            responses = self._responses(vectors.take(stretch, 0)) * (stretch[: 1 - _WIDEST] > 0)
-            highest = np.maximum.reduceat(responses, firsts, 1)
-            pooled[touched] = np.maximum(pooled[touched], highest.T)
-        return networks.sigmoid(pooled @ self.weights["output"] + self.weights["output_bias"])
-
-    def gradients(
-        self, examples: list[np.ndarray], labels: np.ndarray
-    ) -> tuple[Weights, np.ndarray, np.ndarray]:
-        """Of the mean cross-entropy: for the weights, then embedding rows and their gradients."""
-        weights, word_offsets = self.weights, arrays.offsets_of([len(rows) for rows in examples])
-        rows, offsets = _spaced_out(np.concatenate(examples), word_offsets)
-        is_word, _ = _spaced_out(np.ones(word_offsets[-1], bool), word_offsets)
-        vectors = self._embed(rows)
-        responses = self._responses(vectors) * is_word[: offsets[-1]]
-        peaks = np.array([a + responses[:, a:b].argmax(1) for a, b in zip(offsets, offsets[1:])])
-        pooled = np.maximum(responses[np.arange(_FILTERS), peaks], 0)
-        logits = pooled @ weights["output"] + weights["output_bias"]
-
-        d_logits = (networks.sigmoid(logits) - labels) / len(labels)
-        d_pooled = d_logits[:, None] * weights["output"] * (pooled > 0)
-        places = peaks[:, :, None] + np.arange(_WIDEST)
-        dense = {
-            "filters": np.einsum("tfwe,tf->wef", vectors[places], d_pooled) * self._in_width,
-            "filter_bias": d_pooled.sum(0),
-            "output": pooled.T @ d_logits,
-            "output_bias": d_logits.sum(keepdims=True),
-        }
-        d_vectors = np.einsum("tf,wef->tfwe", d_pooled, weights["filters"])
-        return dense, rows[places], d_vectors[:, :, :, None]
-
-    def _rows(self, words: Words) -> np.ndarray:
-        """For each spelling, its rows in the embedding table."""
-        hashes = words.prefix_hashes(_STEM_LETTERS)
-        rows = self._hashes.searchsorted(hashes, "right") - 1
-        return np.where(self._hashes[rows] == hashes, rows, 0).astype(np.int32)
-
-    def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.embedding.take(column, 0) for column in rows.T)
-
-    def _responses(self, vectors: np.ndarray) -> np.ndarray:
-        """By filter and place, before the rectifier."""
-        places, filters = len(vectors) - _WIDEST + 1, self.weights["filters"]
-        products = (filters[at].T @ vectors[at : at + places].T for at in range(_WIDEST))
-        return sum(products, self.weights["filter_bias"][:, None])
-
-
-def _spaced_out(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put zeros after each text, so that no filter that starts on a word reaches the next."""
-    lengths, gap = np.diff(offsets), _WIDEST - 1
-    offsets = arrays.offsets_of(lengths + gap)
-    spaced = np.zeros((offsets[-1] + gap, *values.shape[1:]), values.dtype)
-    spaced[arrays.ranges(offsets[:-1], lengths)] = values
-    return spaced, offsets
-
-
-def _common_hashes(alphabet: Alphabet, texts: pa.Array) -> np.ndarray:
-    """In ascending order, 0 and the hashes that enough of the texts have."""
-    found, counts = [], []
-    for words in map(alphabet.words, arrays.text_slices(texts)):
-        by_text = np.split(words.prefix_hashes(_STEM_LETTERS)[words.spelling], words.offsets[1:-1])
-        hashes, uses = np.unique_counts(np.concatenate([arrays.distinct(h) for h in by_text]))
-        found.append(hashes)
-        counts.append(uses)
-    hashes, which = np.unique_inverse(np.concatenate(found))
-    common = hashes[np.bincount(which, np.concatenate(counts)) >= _LEAST_EXAMPLES]
-    return arrays.distinct(np.append(common, np.uint64(0)))
-
-
-def _blame(examples: list[np.ndarray], labels: np.ndarray, table_rows: int) -> np.ndarray:
-    """For each embedding row, the chance that it makes a text toxic: a noisy-or, fitted by EM."""
-    present = [arrays.distinct(rows) for rows in examples]
-    seen = np.bincount(np.concatenate(present), minlength=table_rows) + _PRIOR_EXAMPLES
-    toxic = [rows[rows > 0] for rows, label in zip(present, labels) if label]
-    row, text = np.concatenate(toxic), arrays.owners([len(rows) for rows in toxic])
-    chance = np.full(table_rows, 1e-3)
-    for _ in range(_BLAME_ROUNDS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chance[row])))
-        chance = np.bincount(row, chance[row] / explained[text], table_rows) / seen
-    return chance
+def split_for_calibration(labels: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The labels to fit on and those to calibrate on, parted by a hash of ``doc_id``."""
+    is_set_aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(one_in)) == 0
+    return labels.where(~is_set_aside), labels.where(is_set_aside)
 
 
 def train_toxicity_classifier(
@@ -190,7 +47,8 @@ def train_toxicity_classifier(
 def score_toxicity(documents: DataFrame, model: Classifier) -> DataFrame:
     """Add the ``score`` of each row's whole ``text``, and ``predicted``: 1 from 0.5 on.
 
-    A null text scores as an empty one. Rows are scored one by one, by their text alone.
+    A null text scores as an empty one. Rows are scored one by one, by their text alone, so
+    repeated rows score alike and an empty table stays empty. Columns of these names are replaced.
     """
     scored = documents.withColumn("score", training.probability(documents.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
@@ -200,10 +58,12 @@ def calibrate(labelled: DataFrame, least_examples: int = 20) -> DataFrame:
     """From all rows of ``lang``, ``score`` and ``label``: each language's best ``threshold``.
 
     That is the hundredth with the highest F1, and among equals the nearest to 0.5. Null is a
-    language of its own. One with fewer than ``least_examples`` of either class gets no row.
+    language of its own. One with fewer than ``least_examples`` of either class gets no row, and
+    neither does an empty table. Repeated rows each count, and those without a score do not.
     """
     bin_ = F.least(F.floor(F.col("score") * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
-    histogram = labelled.groupBy("lang", bin_.alias("bin")).agg(
+    scored = labelled.dropna(subset="score")
+    histogram = scored.groupBy("lang", bin_.alias("bin")).agg(
         F.count_if(F.col("label") == 1).alias("toxic"),
         F.count_if(F.col("label") == 0).alias("clean"),
     )
@@ -226,7 +86,11 @@ def calibrate(labelled: DataFrame, least_examples: int = 20) -> DataFrame:
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or 0.5, and whether it is ``flagged``."""
+    """Add the ``threshold`` of each row's ``lang``, or 0.5, and whether it is ``flagged``.
+
+    A score on the threshold is flagged, and a null score gives null. Repeated rows stay, an empty
+    table stays empty, and columns of these two names are replaced.
+    """
     language = F.struct("lang").alias("language")
     rows = scored.select(packed(scored.columns), language, "score", "doc_id")
     lookup = materialize(thresholds.select(language, "threshold"))

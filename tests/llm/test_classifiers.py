@@ -1,10 +1,12 @@
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tempoboard.llm import jobs, toxicity
-from tempoboard.llm.letters import Alphabet
-from tempoboard.llm.networks import Examples, sigmoid
+from tempoboard.llm import jobs, toxicity, word_network
+from tempoboard.llm.networks import Constant, Examples, sigmoid
 from tempoboard.llm.quality_classifier import (
     ByteNetwork,
     keep_by_classifier,
@@ -12,6 +14,7 @@ from tempoboard.llm.quality_classifier import (
     train_quality_classifier,
 )
 from tempoboard.llm.training import SampleBound, labelled_sample
+from tempoboard.llm.word_network import FILTERS_PER_WIDTH, WIDTHS, WordNetwork
 from tests.llm.support import ODD_TEXTS, documents_of, junk, prose, table
 from tests.support import rows_of, values_of
 
@@ -27,6 +30,32 @@ def cross_entropy(probabilities, labels):
     return -np.log(np.where(labels == 1, probabilities, 1 - probabilities)).mean()
 
 
+def f1(truth, predicted):
+    return 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum())
+
+
+def plain_word_probability(network, vectors, pool):
+    """Filter by filter and word by word; ``pool`` gets a filter's responses."""
+    weights, logit = network.weights, network.weights["output_bias"][0]
+    for number, width in enumerate(np.repeat(WIDTHS, FILTERS_PER_WIDTH)):
+        taps, bias = weights["filters"][:width, :, number], weights["filter_bias"][number]
+        responses = [sum(map(np.dot, taps, vectors[at:]), bias) for at in range(len(vectors))]
+        logit += weights["output"][number] * pool(responses)
+    return 1 / (1 + np.exp(-logit))
+
+
+def plain_byte_probability(weights, text):
+    data = list(text.encode())
+    data += [256] * (128 - len(data))
+    votes = []
+    for start in [*range(0, len(data) - 128, 124), len(data) - 128]:
+        windows = [weights["embedding"][data[at : at + 5]] for at in range(start, start + 124)]
+        pooled = np.max([window.ravel() @ weights["filters"] for window in windows], 0)
+        hidden = (pooled + weights["filter_bias"]) @ weights["hidden"] + weights["hidden_bias"]
+        votes.append(np.tanh(hidden) @ weights["output"])
+    return 1 / (1 + np.exp(-np.mean(votes) - weights["output_bias"][0]))
+
+
 def assert_is_gradient(gradient, values, loss, free=1):
     direction = np.random.default_rng(1).normal(size=values.shape) * free
     before = loss()
@@ -49,28 +78,67 @@ def test_the_byte_network_follows_its_true_gradient():
         assert_is_gradient(gradient, weights[name], loss)
 
 
-def test_the_word_network_follows_its_true_gradient():
-    rng = np.random.default_rng(0)
-    network = toxicity.WordNetwork(Alphabet(), np.arange(50, dtype=np.uint64), rng)
+def test_the_byte_network_equals_plain_loops_across_chunks_and_batches():
+    network, long = ByteNetwork(np.random.default_rng(0)), prose(0, 1500, "south")
+    texts = [prose(n, 90)[:n] for n in (0, 1, 127, 128, 129, 252, 253)] + [long, "😀", long[:5000]]
+    expected = [plain_byte_probability(network.weights, text) for text in texts]
+    assert network.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_word_network_equals_plain_loops_across_stretches_and_texts(monkeypatch):
+    monkeypatch.setattr(word_network, "_WORDS_AT_ONCE", 7)
+    network = WordNetwork(np.random.default_rng(0))
+    texts = [prose(n, n).replace(" th", ", Th") for n in (3, 0, 1, 40, 2, 7, 5)] + ["12 😀"]
+
+    def vectors(text):
+        alone = [network.rows_of(pa.array([word])) for word in re.findall("[a-z]+", text.lower())]
+        return [network.embedding[np.ravel(rows)].sum(0) for rows in alone]
+
+    expected = [plain_word_probability(network, vectors(t), lambda r: max([0, *r])) for t in texts]
+    assert network.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_word_network_follows_the_gradient_of_its_plain_version():
+    rng, temperature = np.random.default_rng(0), 0.1
+    network = WordNetwork(rng)
     network.weights = weights = {name: w.astype(float) for name, w in network.weights.items()}
-    network.embedding = rng.normal(0, 0.1, network.embedding.shape)
-    examples, labels = [rng.integers(1, 50, (n, 3)) for n in (9, 1, 20)], np.array([0, 1, 1])
+    network.embedding = rng.normal(0, 0.1, (50, network.embedding.shape[1]))
+    network.embedding[0] = 0
+    examples, labels = [rng.integers(1, 50, (n, 3)) for n in (9, 1, 0, 20)], np.array([0, 1, 0, 1])
+
+    def soft_maximum(responses):
+        return temperature * np.log(np.exp(np.array([0, 0, *responses]) / temperature).mean())
 
     def loss():
-        vectors = [network._embed(np.pad(rows, [(0, 2), (0, 0)])) for rows in examples]
-        pooled = np.array([network._responses(v).max(1, initial=0) for v in vectors])
-        return cross_entropy(sigmoid(pooled @ weights["output"] + weights["output_bias"]), labels)
+        texts = [network.embedding[rows].sum(1) for rows in examples]
+        scores = [plain_word_probability(network, vectors, soft_maximum) for vectors in texts]
+        return cross_entropy(np.array(scores), labels)
 
-    dense, rows, d_rows = network.gradients(examples, labels)
+    dense, rows, d_vectors = network.gradients(examples, labels, temperature)
     for name, gradient in dense.items():
-        assert_is_gradient(
-            gradient, weights[name], loss, network._in_width if name == "filters" else 1
-        )
+        assert_is_gradient(gradient, weights[name], loss)
     d_embedding = np.zeros_like(network.embedding)
-    np.add.at(d_embedding, rows, d_rows)
+    np.add.at(d_embedding, rows, d_vectors[:, None] * (rows > 0)[:, :, None])
     assert_is_gradient(d_embedding, network.embedding, loss)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_phrase_is_learned_although_its_words_are_just_as_common_in_clean_texts(seed):
+    # A made-up insult of two harmless words, which the clean texts hold apart.
+    rng, texts, labels = random.Random(seed), [], np.arange(2000) % 4 == 0
+    for number, is_toxic in enumerate(labels):
+        words, (here, there) = prose(number, 60).split(), rng.sample(range(0, 56, 4), 2)
+        words[here], words[here + 1 if is_toxic else there] = "soggy", "turnip"
+        texts.append(" ".join(words))
+    examples = Examples(pa.array(texts[:1500]), labels[:1500].astype(np.float32), np.log(1 / 3))
+
+    def held_out_f1(steps):
+        scores = WordNetwork.fitted(examples, steps, seed).probabilities(pa.array(texts[1500:]))
+        return f1(labels[1500:], scores >= 0.5)
+
+    assert held_out_f1(steps=0) < 0.5 and held_out_f1(steps=600) >= 0.9
+
+
 def test_the_sample_is_bounded_repeatable_and_holds_whole_texts(spark):
     texts = [prose(n, 20) for n in range(200)] + [prose(0, 5000), None]
     documents = documents_of(spark, texts)
@@ -101,7 +169,7 @@ def test_quality_is_judged_on_the_whole_text(spark):
 def test_one_insult_is_found_anywhere_in_a_long_text_and_never_in_its_neighbour():
     texts = [(insulting if n % 4 == 0 else prose)(n) for n in range(300)] + ["", "12"]
     labels = np.array([n % 4 == 0 for n in range(300)] + [0, 0], np.float32)
-    network = toxicity.WordNetwork.fitted(Examples(pa.array(texts), labels), 200, 0)
+    network = WordNetwork.fitted(Examples(pa.array(texts), labels), 200, 0)
     long = prose(900, 100_000)
     unseen = [
         long,
@@ -149,6 +217,35 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     assert rows_of(flagged.where("int(flagged) != label"), "lang") == [("rare",)]
 
 
+def test_scores_on_a_cut_count_and_clashing_or_empty_input_does_no_harm(spark):
+    clashing = {name: ["mine"] for name in ("threshold", "flagged", "bin", "cut", "language")}
+    documents = documents_of(spark, ["text"], label=[1], **clashing)
+    assert values_of(score_quality(documents, Constant(0.7)), "predicted") == [1]
+    assert keep_by_classifier(documents, Constant(0.7)).count() == 1
+    scored = toxicity.score_toxicity(documents, Constant(0.5))
+    flagged = toxicity.flag_toxic(scored, toxicity.calibrate(scored))
+    assert rows_of(flagged, "predicted", "threshold", "flagged", "cut") == [(1, 0.5, True, "mine")]
+    assert toxicity.flag_toxic(scored.limit(0), toxicity.calibrate(scored.limit(0))).isEmpty()
+
+
+def test_thresholds_come_from_rows_neither_fitted_nor_held_out(spark, samples, monkeypatch):
+    used, calibrate = {}, toxicity.calibrate
+
+    def train(documents, labels):
+        used["fitted"] = set(values_of(labels, "doc_id"))
+        return Constant(0.0)
+
+    def recorded_calibrate(labelled):
+        used["calibrated"] = set(values_of(labelled, "doc_id"))
+        return calibrate(labelled)
+
+    monkeypatch.setattr(toxicity, "train_toxicity_classifier", train)
+    monkeypatch.setattr(toxicity, "calibrate", recorded_calibrate)
+    scored = jobs.toxicity_scores(spark, str(samples / "sf0.001"))
+    folds = [*used.values(), set(values_of(scored.where("held_out"), "doc_id"))]
+    assert len(folds) == 3 and all(folds) and len(set().union(*folds)) == sum(map(len, folds))
+
+
 @pytest.mark.parametrize(
     "job, label, rare, least_f1",
     [(jobs.quality_scores, "quality", 0, 0.95), (jobs.toxicity_scores, "toxic", 1, 0.9)],
@@ -159,4 +256,4 @@ def test_held_out_samples_are_classified(spark, samples, job, label, rare, least
         jobs.read_table(spark, folder, "labels"), "doc_id"
     )
     truth, predicted = (np.array(rows_of(scored, label, "predicted")) == rare).T
-    assert 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum()) >= least_f1
+    assert f1(truth, predicted) >= least_f1
