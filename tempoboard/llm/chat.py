@@ -4,8 +4,9 @@ A log holds events, not messages: an answer streams in as deltas, a user edits a
 answer is regenerated. ``final_messages`` replays the events, ``render`` writes the messages out
 with a loss mask, and ``read_turns`` and ``loss_text`` read that output back.
 
-A conversation is processed in parts of ``turns_per_part`` turns, so that even one that holds much
-of the log is spread over the cluster. An ordinary conversation is a single part.
+A conversation is cut into parts of ``turns_per_part`` messages by their position, whatever their
+turns are numbered. So even one that holds much of the log is spread over the cluster. An ordinary
+conversation is a single part.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempoboard.llm.columns import bind, text_or_empty
+from tempoboard.operators.ordering import with_rank
 from tempoboard.operators.skew import join_lookup
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
@@ -31,21 +33,46 @@ CONTROL_STRINGS = ("<|", "|>", "</s>", "<s>", "[INST]", "[/INST]")
 
 TURNS_PER_PART = 256
 _EVENTS_PER_RUN = 1024
+_MESSAGE_KEY = ["conv_id", "turn", "message_id"]
 
 
-def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    return rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+def _with_part(rows: DataFrame, order: list[Column], turns_per_part: int) -> DataFrame:
+    """Add each row's ``part``. Only conversations that need several are sorted for that."""
+    # As a struct, a null id can be joined on.
+    keyed = rows.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation").count()
+    long_ones = materialize(sizes.where(F.col("count") > turns_per_part).select("conversation"))
+    # Zero. Catalyst would fold a literal, and then overlook that rows are partitioned by it.
+    first_part = (F.xxhash64("conv_id") % 1).alias("part")
+    if long_ones.isEmpty():
+        return rows.select("*", first_part)
+    keyed = keyed.withColumn("lot", F.xxhash64(*rows.columns))
+    short, long = (
+        join_lookup(keyed, long_ones, ["conversation"], how, spread_by="lot")
+        for how in ("left_anti", "left_semi")
+    )
+    # Rows that tie in the order are equal, so any numbering of them gives the same text.
+    told_apart = long.withColumn("copy", F.monotonically_increasing_id())
+    ranked = with_rank(told_apart, ["conversation"], [*order, "copy"])
+    part = F.expr(f"(rank - 1) div {turns_per_part}")
+    return short.select(*rows.columns, first_part).union(ranked.select(*rows.columns, part))
+
+
+def _nulls_last(*columns: str) -> list[Column]:
+    return [key for name in columns for key in (F.isnull(name), F.col(name))]
 
 
 def events_from_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Read finished rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a log.
 
-    Every row is a message of its own. Rows that share a turn are ordered by role and text. The log
-    comes partitioned by ``conv_id`` and ``part``, so ``replay`` and ``render`` shuffle it no more.
+    Every row is a message of its own, and other columns are ignored. Rows that share a turn are
+    ordered by role and text. The log comes partitioned by ``conv_id`` and ``part``, so ``replay``
+    and ``render`` shuffle it no more.
     """
-    order = ["turn", F.asc_nulls_last("role"), text_or_empty("text")]
+    order = [*_nulls_last("turn", "role"), text_or_empty("text")]
     place = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*order))
-    return _with_part(turns, turns_per_part).select(
+    turns = turns.select("conv_id", "turn", "role", "text")
+    return _with_part(turns, order, turns_per_part).select(
         "conv_id",
         "turn",
         place.cast("long").alias("message_id"),
@@ -63,16 +90,21 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     A message is named by ``conv_id``, ``turn`` and ``message_id``, any of which may be null, and
     its events apply in order of ``seq``, null first. Events that tie there are ordered by their
     content, an event delivered twice counts once, and one of an unknown kind is ignored. A null
-    text is empty, and the role is the last one given. Each message also gets its ``part``.
+    text is empty, and the role is the last one given. Each message also gets its ``part``. Other
+    columns are ignored, and an empty log has no messages.
     """
-    return replay(_with_part(events, turns_per_part))
+    messages = materialize(_messages(_runs(events, _MESSAGE_KEY), _MESSAGE_KEY))
+    return _with_part(messages, _nulls_last("turn", "message_id"), turns_per_part)
 
 
 def replay(events: DataFrame) -> DataFrame:
-    """``final_messages`` for a log whose events already have their ``part``.
+    """``final_messages`` for a log whose events already have their ``part``."""
+    message = [*_MESSAGE_KEY, "part"]
+    return _messages(_runs(events, message).repartition("conv_id", "part"), message)
 
-    Runs of events are folded first and then the runs, so no task gathers a whole history.
-    """
+
+def _runs(events: DataFrame, message: list[str]) -> DataFrame:
+    """Runs of events are folded first and then the runs, so no task gathers a whole history."""
     kind = F.col("kind")
     change = F.struct(
         "seq",
@@ -81,16 +113,19 @@ def replay(events: DataFrame) -> DataFrame:
         "role",
         text_or_empty("text").alias("text"),
     )
-    message = ["conv_id", "turn", "message_id"]
     return (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .groupBy("part", *message, F.floor(F.col("seq") / _EVENTS_PER_RUN))
+        .groupBy(*message, F.floor(F.col("seq") / _EVENTS_PER_RUN))
         .agg(_folded(F.collect_set(change)).alias("run"))
-        .repartition("conv_id", "part")
-        .groupBy("part", *message)
+    )
+
+
+def _messages(runs: DataFrame, message: list[str]) -> DataFrame:
+    return (
+        runs.groupBy(*message)
         .agg(_folded(F.collect_list("run")).alias("state"))
         .where(~F.col("state.deleted"))
-        .select(*message, "part", "state.role", "state.text")
+        .select(*message, "state.role", "state.text")
     )
 
 
@@ -143,7 +178,7 @@ def render(messages: DataFrame, loss_roles: tuple[str, ...] = ("assistant",)) ->
     the ``length`` of every text of the ``loss_roles``.
     """
     head = F.concat(F.lit(_ROLE_OPENS), escaped(text_or_empty("role")), F.lit(_ROLE_CLOSES))
-    order = F.struct(F.isnull("turn"), "turn", F.isnull("message_id"), "message_id")
+    order = F.struct(*_nulls_last("turn", "message_id"))
     turns = messages.select(
         "conv_id",
         "part",
@@ -213,12 +248,8 @@ def fingerprints(rendered: DataFrame) -> DataFrame:
         read_turns(F.col("text")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
-    part = F.struct(
-        F.isnull("part").alias("is_last"),
-        "part",
-        turns.alias("turns"),
-        loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
+    loss = loss_text(F.col("text"), F.col("loss_spans"))
+    part = F.struct("part", turns.alias("turns"), loss.alias("loss"))
     gathered = several.groupBy("conversation").agg(
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),

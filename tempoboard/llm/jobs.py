@@ -123,6 +123,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.render(chat.replay(events))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digests read back from ``formatted_conversations``, to audit a training set."""
+    return chat.fingerprints(formatted_conversations(spark, data_dir))
+
+
 def source_mix(
     spark: SparkSession, data_dir: str, recipe: mixing.Recipe = DEFAULT_RECIPE
 ) -> DataFrame:

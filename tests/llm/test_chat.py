@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from tempoboard.llm import chat, jobs
-from tests.llm.support import table
+from tempoboard.llm.sql import load_sql
+from tests.llm.support import sql_rows, table
 from tests.support import rows_of
 
 
@@ -69,7 +70,7 @@ def test_odd_turns_of_a_conversation_in_many_parts_are_read_back(spark):
         spark, conv_id=[None] * len(texts), turn=numbers, role=roles, text=texts, **clashing
     )
     parts = rendered(turns, turns_per_part=16)
-    assert parts.agg(F.max("n_turns")).first()[0] == 19
+    assert parts.agg(F.max("n_turns")).first()[0] == 16
     plain = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)
     loss = "".join(text or "" for _, role, text in in_order if role == "assistant")
     assert rows_of(chat.fingerprints(parts).drop("formatted_chars")) == [
@@ -81,11 +82,44 @@ def test_odd_turns_of_a_conversation_in_many_parts_are_read_back(spark):
 def test_conversations_of_one_part_and_of_several_are_digested_alike(spark):
     ids, numbers = [1, 1, 2, 2, None, 3], [0, 1, 0, 9000, 5, None]
     turns = table(spark, conv_id=ids, turn=numbers, role=["assistant"] * 6, text=list("ababcd"))
-    found = chat.fingerprints(rendered(turns)).select("conv_id", "n_turns", "loss_sha256").collect()
+    digests = chat.fingerprints(rendered(turns, turns_per_part=1))
+    found = digests.select("conv_id", "n_turns", "loss_sha256").collect()
     expected = [(1, "ab"), (2, "ab"), (3, "d"), (None, "c")]
     assert sorted(map(tuple, found), key=str) == [(i, len(t), digest(t)) for i, t in expected]
 
 
+def test_a_hundred_thousand_tied_turns_are_spread_over_parts_with_unchanged_digests(spark):
+    turns = spark.range(100_000).selectExpr(
+        "7L AS conv_id",
+        "if(id < 60000, NULL, 5) AS turn",
+        "'assistant' AS role",
+        "if(id % 2 = 0, 'same', string(id)) AS text",
+    )
+    texts = ["same" if n % 2 == 0 else str(n) for n in range(100_000)]
+    in_order = sorted(texts[60_000:]) + sorted(texts[:60_000])
+    parts = rendered(turns)
+    assert tuple(parts.agg(F.count("*"), F.max("n_turns")).first()) == (391, chat.TURNS_PER_PART)
+    plain = "".join(f"assistant\n{text}\n" for text in in_order)
+    found = rows_of(chat.fingerprints(parts), "turns_sha256", "loss_sha256")
+    assert found == [(digest(plain), digest("".join(in_order)))]
+
+
+def test_messages_of_one_turn_are_cut_into_parts_and_tied_events_go_by_their_content(spark):
+    tied = [("delta", "d"), ("edit", "b"), ("delta", "c"), ("message", "a")]
+    log = [(1, None, id, 0, kind, "user", text) for id in (None, *range(4)) for kind, text in tied]
+    events = spark.createDataFrame(log, chat.EVENT_COLUMNS).withColumn("part", F.lit("mine"))
+    final = chat.final_messages(events, turns_per_part=2)
+    expected = [(None, 2), (0, 0), (1, 0), (2, 1), (3, 1)]
+    assert rows_of(final, "message_id", "part", "text") == [(*row, "bcd") for row in expected]
+    assert chat.render(chat.final_messages(events.limit(0))).isEmpty()
+
+
+def test_the_digests_equal_their_sql(spark, samples):
+    folder = str(samples / "sf0.01")
+    expected = sql_rows(folder, load_sql("conversation_digests"))
+    assert rows_of(jobs.conversation_digests(spark, folder)) == expected
+
+
 def test_finished_turns_are_shuffled_once_on_their_way_to_text(spark, samples):
     formatted = jobs.formatted_conversations(spark, str(samples / "sf0.001"))
     assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
