@@ -89,10 +89,10 @@ def url_verdicts(
     return url_filter.judge_urls(pages, rule_table).drop("url")
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, max_languages: int = 1000) -> DataFrame:
     """Each document's main language and the spans of all its languages."""
     documents, held_out = read_table(spark, data_dir, "documents"), _held_out(2, 4)
-    model = language_id.train_language_model(documents.where(~held_out))
+    model = language_id.train_language_model(documents.where(~held_out), max_languages)
     return language_id.identify_languages(documents.select("doc_id", held_out, "text"), model).drop(
         "text"
     )

@@ -19,8 +19,6 @@ from tempoboard.llm.columns import packed, unpacked, valid_text
 from tempoboard.llm.letters import SCRIPT_CODES, Alphabet, Words
 
 UNDETERMINED = "und"
-# The model takes 256 kB per language on every worker; more labels than this are a mistake.
-MAX_LANGUAGES = 1000
 
 _LONGEST_GRAM, _GRAM_BITS = 4, 16
 _GRAMS = 1 << _GRAM_BITS
@@ -118,17 +116,18 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     return labels
 
 
-def train_language_model(examples: DataFrame) -> LanguageModel:
+def train_language_model(examples: DataFrame, max_languages: int = 1000) -> LanguageModel:
     """Count n-grams and scripts over every ``text`` that has a ``lang``.
 
-    Tasks send only their totals, so the model's size does not depend on the corpus. Without any
-    example, the model calls every text ``und``.
+    Tasks send only their totals, so the model's size does not depend on the corpus. It takes
+    256 kB per language on every worker, and more than ``max_languages`` raise a ``ValueError``.
+    Without any example, the model calls every text ``und``.
     """
     examples = examples.select("text", F.col("lang").cast("string")).dropna(subset="lang")
     by_frequency = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_frequency.limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    languages = [row.lang for row in by_frequency.limit(max_languages + 1).collect()]
+    if len(languages) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values")
     alphabet = Alphabet()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +176,8 @@ def identify_languages(
     the language with most letters, or on a tie the more common one, and ``score`` its share of
     the letters. Words in a script that no language uses join their neighbours' span but count
     for no language. A text that is null or has no letter is ``und`` with score 0 and no spans.
-    Rows are judged one by one, by their text alone.
+    Rows are judged one by one, by their text alone, so an empty table stays empty. Columns with
+    one of the three names are replaced.
     """
     shared = broadcast_model(documents.sparkSession, model)
     budget = min(arrays.SLICE_BYTES, 8 * arrays.SLICE_BYTES // len(model.languages))

@@ -34,7 +34,8 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows
     stay and repeated rules count once. A rule without a path covers all paths, and one without a
-    host or a known action is ignored.
+    host or a known action is ignored. No pages give no rows, no rules give every page the
+    default, and columns with one of the four names are replaced.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
         raise ValueError("The default is allow or block, and a hash prefix has 1 to 7 bytes")

@@ -1,6 +1,11 @@
-from itertools import product
+import math
+import re
+from collections import Counter
+from functools import cache
+from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tempoboard.llm import arrays, jobs
@@ -31,6 +36,58 @@ def test_viterbi_finds_the_best_labelling_of_every_sequence():
         assert total(labels[start:end]) == max(map(total, product(range(3), repeat=end - start)))
 
 
+@cache
+def gram_hashes(word):
+    """Of the one to four characters that end at each letter and at the end of the word."""
+    padded, found = [1, 1, 1, *map(ord, word.lower()), 1], []
+    for end in range(3, len(padded)):
+        state = np.zeros(1, np.uint64)
+        for back in range(4):
+            state = arrays.scrambled(state + padded[end - back])
+            found.append(int(state[0]) >> 48)
+    return found
+
+
+def plain_spans(text, counts, penalty):
+    words, paths = list(re.finditer(r"[^\W\d]+", text)), dict.fromkeys(counts, (0, []))
+    for word in words:
+        best_total, best_path = max(paths.values())
+        for lang, grams in counts.items():
+            seen = grams.total()
+            chances = [0.98 * grams[gram] / seen + 0.02 / 2**16 for gram in gram_hashes(word[0])]
+            in_script = (word[0] >= "Ѐ") == (lang == "east")
+            score = sum(map(math.log, chances)) / 4 if in_script else -math.inf
+            total, path = max(paths[lang], (best_total - penalty, best_path))
+            paths[lang] = total + score, [*path, lang]
+    labelled = zip(max(paths.values())[1], words)
+    runs = [list(run) for _, run in groupby(labelled, key=lambda pair: pair[0])]
+    return [(run[0][1].start(), run[-1][1].end(), run[0][0]) for run in runs]
+
+
+def test_training_and_spans_equal_plain_loops_however_the_texts_are_batched(spark):
+    examples = {lang: prose(0, 2000, lang) for lang in SYLLABLES}
+    model = train_language_model(documents_of(spark, examples.values(), lang=examples))
+    counts = {
+        lang: Counter(gram for word in text.split() for gram in gram_hashes(word))
+        for lang, text in examples.items()
+    }
+    rng = np.random.default_rng(1)
+    stretches = [prose(n, rng.integers(9), rng.choice(list(SYLLABLES))) for n in range(120)]
+    texts = [", ".join(stretches[n : n + n % 7]).title() for n in range(0, 120, 3)]
+    expected = [plain_spans(text, counts, 20.0) for text in texts]
+    for budget in (1, 300, 10**6):
+        found = arrays.map_texts(lambda some: model.label(some, 20.0), pa.array(texts), budget)
+        spans = found.field("spans").to_pylist()
+        assert [[tuple(span.values()) for span in of_text] for of_text in spans] == expected
+
+
+def test_the_number_of_languages_is_bounded_by_a_parameter(spark):
+    examples = documents_of(spark, ["a", "b", "c"], lang=["x", "y", "z"])
+    assert len(train_language_model(examples, max_languages=3).languages) == 3
+    with pytest.raises(ValueError, match="more than 2"):
+        train_language_model(examples, max_languages=2)
+
+
 def test_a_mixed_text_is_cut_into_spans_but_one_loanword_is_not(spark, model):
     north, south, east = prose(50, 40), prose(51, 15, "south"), prose(52, 1, "east")
     texts = [f"😀 {north}. {south.upper()} {east}", f"{north} que {north}"]
