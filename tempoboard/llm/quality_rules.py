@@ -5,13 +5,17 @@ So each signal is summarised per language and source in a quantile sketch, and a
 rejected where it lies far outside the quartiles of its peers. Unlike a cut at a fixed percentile,
 such fences reject nothing in a source that is clean.
 
+Quartiles say little where most peers are copies of one text, or have none of what is counted. So
+the merged sketch of each language sets a least spread: the length of its shorter tail, or what one
+occurrence adds to the ratio of its median document. No threshold or margin is set by hand.
+
 The sketch is a histogram with geometrically growing bins (DDSketch; Masson et al., VLDB 2019).
 Sketches merge by adding their counts, so they do not depend on partitioning or order, and those
 of several crawls can be stored and combined.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,30 +29,26 @@ from tempoboard.storage.scratch import leaves_only_result, materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
-_WINDOW_WORDS = 8
+_WINDOW_WORDS, _GLIMPSED = 8, (0, 2, 4, 6)
 # Quantiles are right to within half of this ratio, and smaller values than the least count as it.
 _BIN_RATIO, _LEAST_VALUE = 1.02, 1e-4
+_VALUE, _STEP = "value", "step"
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts that is suspect when unusually high, or also when unusually low.
-
-    ``least_spread`` stands in for a smaller interquartile range, as where most peers are copies
-    of one text or have none of what is counted.
-    """
+    """A ratio of two counts that is suspect when unusually high, or also when unusually low."""
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.8, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.05),
-    Signal("capitals", "n_capitals", "word_chars", 0.06),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
 )
 
 
@@ -79,7 +79,8 @@ def judge_quality(
     Returns the ``carry`` columns, the ``COUNTS``, ``base_failed``, ``kept`` and ``outliers``, the
     names of the signals outside their fences. A null text is empty: its counts are 0 and it fails
     the base rules. Null is a language and a source like any other. Repeated rows are counted and
-    judged alike, a value on a fence passes, and no rows give no rows.
+    judged alike, and no rows give no rows. A value on a fence passes, and so does one that a
+    single occurrence has carried beyond it.
     """
     return unpacked(_judged(documents, rules, carry), [*COUNTS, "base_failed", "kept", "outliers"])
 
@@ -99,8 +100,9 @@ def _judged(documents: DataFrame, rules: QualityRules, carry: Sequence[str]) ->
     )
 
     def if_outside(signal: Signal) -> Column:
-        fence, value = F.col("fences")[signal.name], _value(signal)
-        return F.when((value < fence["low"]) | (value > fence["high"]), signal.name)
+        fence = F.col("fences")[signal.name]
+        less, more = (F.try_divide(F.col(signal.count) + one, signal.per) for one in (-1, 1))
+        return F.when((more < fence["low"]) | (less > fence["high"]), signal.name)
 
     return (
         join_lookup(measured, limits, ["peers"], "left", spread_by="scatter")
@@ -143,11 +145,13 @@ def _repeated_words(words: Column) -> Column:
 
     def covered_words(windows: Column) -> Column:
         placed = F.transform(windows, lambda words, at: F.struct(words.alias("w"), at.alias("at")))
-        repeated = bind(F.sort_array(placed), _places_of_repeats)
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(repeated, _covered_from))
+        return bind(bind(F.sort_array(placed), _places_of_repeats), _covered_from)
 
-    return F.when(F.size(words) > _WINDOW_WORDS, bind(windows, covered_words)).otherwise(0)
+    # In most texts a few words tell all windows apart, and then none has to be spelled out.
+    glimpses = F.transform(starts, lambda at: F.xxhash64(*[words[at + n] for n in _GLIMPSED]))
+    may_repeat = F.size(F.array_distinct(glimpses)) <= F.size(words) - _WINDOW_WORDS
+    has_windows = F.size(words) > _WINDOW_WORDS
+    return F.when(has_windows & may_repeat, bind(windows, covered_words)).otherwise(0)
 
 
 def _places_of_repeats(in_order: Column) -> Column:
@@ -165,65 +169,80 @@ def _covered_from(starts: Column) -> Column:
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
-def _value(signal: Signal) -> Column:
-    return F.try_divide(signal.count, signal.per)
-
-
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The sketches of all documents with words: rows of ``peers``, ``signal``, ``bin``, ``n``."""
+    """The sketches of all documents with words: ``peers``, ``signal``, ``kind``, ``bin``, ``n``.
+
+    Of each signal there is one for its value, and one for the step that an occurrence adds to it.
+    """
 
-    def binned(signal: Signal) -> Column:
-        power = F.ln(F.greatest(_value(signal), F.lit(_LEAST_VALUE))) / math.log(_BIN_RATIO)
-        return F.struct(F.lit(signal.name).alias("signal"), F.rint(power).cast("int").alias("bin"))
+    def binned(signal: Signal, kind: str) -> Column:
+        ratio = F.try_divide(signal.count if kind == _VALUE else F.lit(1), signal.per)
+        power = F.ln(F.greatest(ratio, F.lit(_LEAST_VALUE))) / math.log(_BIN_RATIO)
+        names = [F.lit(signal.name).alias("signal"), F.lit(kind).alias("kind")]
+        return F.struct(*names, F.rint(power).cast("int").alias("bin"))
 
-    bins = measured.where(F.col("n_words") > 0).select(
-        "peers", F.inline(F.array(*map(binned, rules.signals))), F.lit(1).alias("n")
-    )
-    return merge_sketches(bins)
+    bins = F.array(*[binned(signal, kind) for signal in rules.signals for kind in (_VALUE, _STEP)])
+    with_words = measured.where(F.col("n_words") > 0)
+    return merge_sketches(with_words.select("peers", F.inline(bins), F.lit(1).alias("n")))
 
 
 def merge_sketches(sketches: DataFrame, by: Sequence[str] = ("peers",)) -> DataFrame:
     """Merge the sketches that agree in ``by``, such as the united ones of several crawls."""
-    return sketches.groupBy(*by, "signal", "bin").agg(F.sum("n").alias("n"))
+    return sketches.groupBy(*by, "signal", "kind", "bin").agg(F.sum("n").alias("n"))
 
 
 def fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each group of ``peers``, ``fences``: a map from signal to its ``low`` and ``high``."""
+    """For each group of ``peers``, ``fences``: a map from signal to its ``low`` and ``high``.
+
+    A group with less than its language's least spread gets that instead, measured from its own
+    quartiles or the language's, whichever lie further out.
+    """
     sketches = sketches.withColumn("language", F.struct("peers.lang"))
-    enough = F.col("documents") >= rules.min_peers
-    by_language = _fences_by(sketches, ["language"], rules).where(enough)
-    of_corpus = _fences_by(sketches, [], rules).select("fences").scalar()
-    own = _fences_by(sketches, ["language", "peers"], rules)
-    return own.join(
-        by_language.select("language", F.col("fences").alias("of_language")), "language", "left"
-    ).select(
-        "peers",
-        F.coalesce(F.when(enough, F.col("fences")), "of_language", of_corpus).alias("fences"),
+    of_corpus = F.broadcast(_summaries(sketches, [], "corpus"))
+    summaries = (
+        _summaries(sketches, ["language", "peers"], "group")
+        .join(_summaries(sketches, ["language"], "tongue"), ["language", "signal"])
+        .join(of_corpus, "signal")
     )
 
+    def if_enough(summary: str, otherwise: Column) -> Column:
+        enough = F.col(summary)["documents"] >= rules.min_peers
+        return F.when(enough, F.col(summary)).otherwise(otherwise)
+
+    summaries = summaries.withColumn("wider", if_enough("tongue", F.col("corpus")))
+    summaries = summaries.withColumn("own", if_enough("group", F.col("wider")))
+    spread, least = F.col("own.upper") - F.col("own.lower"), F.col("wider.least_spread")
+
+    def fence(quartile: str, further_out: Callable, side: int) -> Column:
+        own, wider, reach = F.col("own")[quartile], F.col("wider")[quartile], side * rules.reach
+        widened = further_out(own, wider) + reach * least
+        return F.when(spread >= least, own + reach * spread).otherwise(widened)
 
-def _fences_by(sketches: DataFrame, by: Sequence[str], rules: QualityRules) -> DataFrame:
-    sketch = Window.partitionBy(*by, "signal")
+    has_low = F.col("signal").isin([signal.name for signal in rules.signals if signal.two_sided])
+    low, high = F.when(has_low, fence("lower", F.least, -1)), fence("upper", F.greatest, 1)
+    entry = F.struct("signal", F.struct(low.alias("low"), high.alias("high")))
+    return summaries.groupBy("peers").agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
+
+
+def _summaries(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Per signal a struct of the quartiles, the least spread and the number of documents."""
+    sketch = Window.partitionBy(*by, "signal", "kind")
     ranked = merge_sketches(sketches, by).withColumn(
         "share", F.sum("n").over(sketch.orderBy("bin")) / F.sum("n").over(sketch)
     )
 
-    def quantile(share: float) -> Column:
-        return F.pow(F.lit(_BIN_RATIO), F.min(F.when(F.col("share") >= share, F.col("bin"))))
-
-    def setting(name: str) -> Column:
-        entries = [F.lit(x) for s in rules.signals for x in (s.name, getattr(s, name))]
-        return F.create_map(*entries)[F.col("signal")]
+    def quantile(share: float, kind: str = _VALUE) -> Column:
+        reached = (F.col("kind") == kind) & (F.col("share") >= share)
+        return F.pow(F.lit(_BIN_RATIO), F.min(F.when(reached, F.col("bin"))))
 
     lower, upper = quantile(0.25), quantile(0.75)
-    margin = rules.reach * F.greatest(upper - lower, setting("least_spread"))
-    low, high = F.when(setting("two_sided"), lower - margin), upper + margin
-    return (
-        ranked.groupBy(*by, "signal")
-        .agg(F.struct(low.alias("low"), high.alias("high")).alias("fence"), F.sum("n").alias("n"))
-        .groupBy(*by)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("signal", "fence"))).alias("fences"),
-            F.max("n").alias("documents"),
-        )
+    # Junk stretches one tail, but hardly ever both.
+    shorter_tail = F.least(lower - quantile(0.1), quantile(0.9) - upper)
+    sketch_error = upper * (_BIN_RATIO - 1) / 2
+    summary = F.struct(
+        lower.alias("lower"),
+        upper.alias("upper"),
+        F.greatest(shorter_tail, quantile(0.5, _STEP), sketch_error).alias("least_spread"),
+        F.sum(F.when(F.col("kind") == _VALUE, F.col("n"))).alias("documents"),
     )
+    return ranked.groupBy(*by, "signal").agg(summary.alias(name))

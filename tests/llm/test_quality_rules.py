@@ -1,9 +1,14 @@
+import math
 import random
 from collections import Counter
 
+import pytest
+
 from tempoboard.llm import jobs
 from tempoboard.llm.quality_rules import (
     COUNTS,
+    SIGNALS,
+    fences,
     judge_quality,
     keep_by_rules,
     measure,
@@ -53,10 +58,59 @@ def test_each_source_has_its_own_fences_and_small_ones_borrow_them(spark, as_if_
     texts, langs, sources = zip(*rows)
     judged = judge_quality(documents_of(spark, texts, lang=langs, source=sources))
     assert rows_of(judged.where("NOT kept"), "doc_id", "outliers") == [
-        (id, ["symbols"]) for id in (460, 461, 462)
+        (460, ["word_length", "symbols"]),
+        (461, ["symbols"]),
+        (462, ["symbols"]),
     ]
 
 
+def test_fences_equal_those_from_sorting_all_values(spark, samples):
+    def quantile(values, share):
+        value = sorted(values)[math.ceil(share * len(values) - 1e-9) - 1]
+        return 1.02 ** round(math.log(max(value, 1e-4), 1.02))
+
+    def expected_fences(own, wider, signal):
+        own_values = [row[signal.count] / row[signal.per] for row in own]
+        values = [row[signal.count] / row[signal.per] for row in wider]
+        low, high = quantile(own_values, 0.25), quantile(own_values, 0.75)
+        tenth, lower, upper, ninth = (quantile(values, share) for share in (0.1, 0.25, 0.75, 0.9))
+        step = quantile([1 / row[signal.per] for row in wider], 0.5)
+        spread, least = high - low, max(min(lower - tenth, ninth - upper), step, upper / 100)
+        if spread < least:
+            low, high, spread = min(low, lower), max(high, upper), least
+        return low - 4 * spread if signal.two_sided else None, high + 4 * spread
+
+    documents = jobs.read_table(spark, str(samples / "sf0.01"), "documents").selectExpr(
+        "doc_id", "text", "if(doc_id < 9, NULL, lang) AS lang", "string(doc_id % 3) AS source"
+    )
+    measured = measure(documents).where("n_words > 0")
+    corpus, found = measured.collect(), fences(sketch_signals(measured)).collect()
+    assert len(found) == 15
+    for peers, limits in found:
+        language = [row for row in corpus if row.peers.lang == peers.lang]
+        group = [row for row in language if row.peers == peers]
+        wider = language if len(language) >= 50 else corpus
+        for signal in SIGNALS:
+            expected = expected_fences(group if len(group) >= 50 else wider, wider, signal)
+            assert tuple(limits[signal.name]) == pytest.approx(expected)
+
+
+def test_two_sources_that_differ_only_in_spread_get_different_fences(spark):
+    def with_symbols(seed, count):
+        return "#" * count + prose(seed, 1000)
+
+    narrow = [with_symbols(n, 18 + n % 5) for n in range(100)]
+    wide = [with_symbols(n, 8 + n % 25) for n in range(100)]
+    texts = [*narrow, with_symbols(0, 60), *wide, with_symbols(0, 60), with_symbols(0, 100)]
+    judged = judge_quality(documents_of(spark, texts, source=["narrow"] * 101 + ["wide"] * 102))
+    assert values_of(judged.where("array_contains(outliers, 'symbols')"), "doc_id") == [100, 202]
+
+
+def test_one_symbol_never_condemns_a_short_text_among_long_ones_without_any(spark):
+    texts = [prose(n, 500) for n in range(60)] + ["#" * n + prose(0, 50) for n in (1, 3)]
+    assert values_of(judge_quality(documents_of(spark, texts)).where("NOT kept"), "doc_id") == [61]
+
+
 def test_sketches_of_two_halves_merge_into_that_of_the_whole(spark):
     measured = measure(documents_of(spark, [prose(n, 20 + n) for n in range(40)]))
     first, second = (sketch_signals(measured.where(f"row.doc_id % 2 = {n}")) for n in (0, 1))
