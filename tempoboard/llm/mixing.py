@@ -23,9 +23,6 @@ from tempoboard.operators.ordering import OrderedGroups, group_total, total_befo
 from tempoboard.operators.skew import join_lookup
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
-# Blocks shrink until the average source gets this many, so that rounding to blocks matters little.
-_BLOCKS_PER_SOURCE = 4096
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -37,14 +34,15 @@ class Recipe:
         budget: The size of the mix as a multiple of the corpus.
         max_repeats: How often a word may be taken. What a source cannot supply for this reason
             is shared among the others by weight.
-        block_words: The size of a block, at most.
+        block_words: The size of a block. A source misses its target by about half of one, and
+            small blocks cost nothing, since they are counted and never listed.
         shard_documents: The average size of a shard, at most.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: int = 3
-    block_words: int = 1024
+    block_words: int = 16
     shard_documents: int = 256
     seed: int = 0
 
@@ -52,6 +50,8 @@ class Recipe:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0:
             raise ValueError("A recipe needs weights, and none may be negative")
+        if self.block_words < 1:
+            raise ValueError("A block has at least one word")
 
 
 @leaves_only_result
@@ -65,7 +65,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe, carry: Sequence[str] = ("doc_
 
     A null or empty text has size 0 and is not taken. Null is a source of its own. Repeated rows
     are separate documents, tied quotients go to the earlier source or shard, and no rows give no
-    rows. The result depends on the rows and the recipe alone.
+    rows. A carried column with the name of an added one is replaced. The result depends on the
+    rows and the recipe alone.
     """
     added = ["size", "source_size", "target", "taken", "copies"]
     return unpacked(_planned(documents, recipe, carry), added)
@@ -96,9 +97,8 @@ def _planned(documents: DataFrame, recipe: Recipe, carry: Sequence[str]) -> Data
             F.ceil(F.count("*") / recipe.shard_documents).alias("shards"),
         )
     )
-    count, words = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_size"))).first()
-    budget = recipe.budget * words
-    block = max(1, min(recipe.block_words, int(budget / (_BLOCKS_PER_SOURCE * max(count, 1)))))
+    words = sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0]
+    budget, block = recipe.budget * words, recipe.block_words
 
     targets = _with_targets(_with_weights(sources, recipe), budget, recipe)
     targets = materialize(targets.withColumn("corpus", F.lit(0)))

@@ -1,9 +1,11 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from tempoboard.llm import jobs
 from tempoboard.llm.mixing import Recipe, apportion, mix_documents, plan_mix
 from tests.llm.support import documents_of
 from tests.support import AS_IF_LARGE, rows_of, settings
@@ -21,13 +23,19 @@ def reshared(sizes, weights, budget):
     return targets
 
 
+def handed_out(seats, votes):
+    won = Counter()
+    for _ in range(seats):
+        won[max(sorted(votes), key=lambda p: Fraction(votes[p]) / (2 * won[p] + 1))] += 1
+    return won
+
+
 def test_apportionment_equals_handing_out_seats_one_by_one(spark, as_if_large):
     rng, claims, expected = random.Random(0), [], []
     for house in range(30):
         votes = [*rng.choices([0, 1, 3, 3, 10, 77, 5000], k=rng.choice([1, 4, 60])), 2]
-        seats, won = rng.choice([0, 1, 7, 40, 300]), Counter()
-        for _ in range(seats):
-            won[max(range(len(votes)), key=lambda p: Fraction(votes[p], 2 * won[p] + 1))] += 1
+        seats = rng.choice([0, 1, 7, 40, 300])
+        won = handed_out(seats, dict(enumerate(votes)))
         claims += [(house, party, count, seats) for party, count in enumerate(votes)]
         expected += [(house, party, count, won[party]) for party, count in enumerate(votes)]
     frame = spark.createDataFrame(claims, "house int, party int, votes long, seats long")
@@ -42,7 +50,7 @@ def test_sources_reach_their_targets_whatever_the_partitioning(spark):
     lengths[20] = 30_000
     texts = ["w " * length if length else rng.choice([None, "", " "]) for length in lengths]
     documents = documents_of(spark, texts, source=sources)
-    recipe = Recipe((5, 2, 1), shard_documents=50)
+    recipe = Recipe((5, 2, 1), block_words=2, shard_documents=50)
     plan = rows_of(plan_mix(documents, recipe))
 
     sizes, taken = Counter(), Counter()
@@ -59,6 +67,48 @@ def test_sources_reach_their_targets_whatever_the_partitioning(spark):
         assert rows_of(plan_mix(documents.repartition(7), recipe)) == plan
 
 
+def test_the_selection_equals_walking_round_each_shard_word_by_word(spark):
+    rng, recipe = random.Random(2), Recipe({"a": 2, "b": 1}, shard_documents=10, seed=3)
+    sources, block = ["a"] * 30 + ["b"] * 50, recipe.block_words
+    lengths = [rng.choice([0, 1, 9, 70]) for _ in sources]
+    documents = documents_of(spark, ["w " * n for n in lengths], source=sources)
+    lot = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
+    shard = F.pmod(lot, F.when(F.col("source") == "a", 3).otherwise(5))
+    start = F.xxhash64(F.lit(recipe.seed), F.lit(False), "source", shard)
+    rings, starts = defaultdict(lambda: defaultdict(list)), {}
+    for _, id, source, number, drawn in rows_of(documents, lot, "doc_id", "source", shard, start):
+        rings[source][number] += [(id, word) for word in range(lengths[id])]
+        starts[source, number] = drawn
+
+    taken, copies = Counter(), Counter()
+    for source, quota in handed_out(round(sum(lengths) / block), recipe.weights).items():
+        sizes = {number: len(ring) for number, ring in rings[source].items()}
+        for number, blocks in handed_out(quota, sizes).items():
+            ring = rings[source][number]
+            first = starts[source, number] % -(-len(ring) // block) * block
+            for place in range(first, first + min(blocks * block, 3 * len(ring))):
+                id, word = ring[place % len(ring)]
+                taken[id] += 1
+                copies[id] += word == lengths[id] // 2
+    expected = [(id, taken[id], copies[id]) for id in range(len(sources))]
+    assert rows_of(plan_mix(documents, recipe), "doc_id", "taken", "copies") == expected
+
+
+def test_a_plan_replaces_clashing_columns_and_is_empty_without_rows(spark):
+    documents = documents_of(spark, ["w " * 32], size=["mine"], lot=["mine"])
+    plan = plan_mix(documents, Recipe((1,)), carry=["lot", "size"])
+    assert rows_of(plan) == [("mine", 32, 32, 32.0, 32, 1)]
+    assert plan_mix(documents.limit(0), Recipe((1,))).collect() == []
+
+
+def test_the_job_brings_every_source_within_a_block_of_its_target(spark, samples):
+    plan = jobs.source_mix(spark, str(samples / "sf0.01"))
+    sources = rows_of(plan.groupBy("source_size", "target").sum("taken"))
+    assert sum(size - target for size, target, _ in sources) == pytest.approx(0, abs=1e-3)
+    misses = [abs(taken - target) for _, target, taken in sources]
+    assert max(misses) < jobs.DEFAULT_RECIPE.block_words
+
+
 def test_whole_documents_are_repeated_with_their_own_columns(spark):
     sources = ["small"] * 2 + ["large"] * 20 + ["unnamed"] * 2
     extra = {name: ["mine"] * 24 for name in ("size", "copies", "row")}
@@ -76,7 +126,8 @@ def test_documents_of_any_length_are_copied_at_the_rate_of_their_source(spark, r
     lengths, count = [200, *[10] * 10, 0], 400
     texts = ["w " * length for length in lengths] * count
     sources = [f"source{n}" for n in range(count) for _ in lengths]
-    plan = plan_mix(documents_of(spark, texts, source=sources), Recipe((1,), budget=rate))
+    recipe = Recipe((1,), budget=rate, block_words=1)
+    plan = plan_mix(documents_of(spark, texts, source=sources), recipe)
     copied = Counter()
     for size, copies in rows_of(plan, "size", "copies"):
         assert abs(copies - rate) < 1 if size else copies == 0
