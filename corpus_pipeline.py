@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.llm import jobs, mixing, near_duplicates, quality_classifier, quality_rules
-from tempoboard.llm.tokenizer import Tokenizer
+from tempoboard.llm.model_files import read_model
+from tempoboard.llm.tokenizer import DEFAULT_MODEL_NAME, Tokenizer
 from tempoboard.storage.scratch import materialize, scratch_scope
 
 
@@ -55,8 +56,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet for the next.
 
-    The files go below ``spark.checkpoint.dir``, and only those of the last stage are left.
+    The files go below ``spark.checkpoint.dir``, and only those of the last stage are left. A
+    missing tokenizer is reported before any stage starts.
     """
+    read_model(spark, None, DEFAULT_MODEL_NAME)
     docs = jobs.read_table(spark, sf_dir, "documents")
     with scratch_scope(spark) as keep_to_the_end:
         for _, stage in STAGES:

@@ -53,3 +53,9 @@ def test_an_empty_table_passes_through_every_stage(spark, corpus):
         result = stage(spark, documents, folder)
         assert result.dtypes == documents.dtypes and result.collect() == []
     assert corpus_pipeline.encode(spark, documents, folder).collect() == []
+
+
+def test_a_missing_tokenizer_is_reported_before_any_table_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no tokenizer file"):
+        corpus_pipeline.run(spark, str(tmp_path))
