@@ -4,19 +4,22 @@ Implicit-feedback ALS (Hu et al., ICDM 2008) learns a short vector for each play
 all of the history. A map's score for a player is the product of the two, plus a bonus for being
 played much lately.
 
-The lists equal those from scoring every unplayed map, but are found in two cheaper steps:
+The lists equal those from scoring every unplayed map, but most maps are never scored:
 
-1. Players fall into a fixed number of tastes, and each taste ranks the maps for its average member.
-   A player's first list comes from the top of that ranking: as many maps as they have played plus
-   ``SHORTLIST``. Its last score is a threshold that every map of the true list reaches.
-2. Maps fall into buckets by direction and length. A player is scored against every bucket whose
-   upper bound reaches that threshold. Where the bounds rule out nothing, that is all maps.
+1. The maps are cut into pieces by the length of their vectors. Every player searches the piece of
+   the longest, and the last score of that list is a floor which the true list reaches.
+2. A player goes on only to the pieces whose longest vector could still reach that floor.
+3. A task takes one piece and a block of players, and skips most of the piece by ``MapClusters``.
 """
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempoboard.models.map_clusters import MapClusters
 from tempoboard.operators.ordering import top_per_group, with_rank
 from tempoboard.operators.selections import on_maps, public_players, ranked_maps
 from tempoboard.operators.skew import join_lookup, useful_partitions
@@ -24,8 +27,6 @@ from tempoboard.rules import LIST_LENGTH, WEEK
 from tempoboard.session import side_by_side
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
-# Affects speed, but never the result.
-SHORTLIST = 50
 # The weight of current popularity, and the time in which a play's part in it falls to 1/e.
 POPULARITY_WEIGHT = 2.0
 POPULARITY_MEMORY = WEEK
@@ -34,20 +35,15 @@ _FACTORS = 16
 _FITTING = {"rank": _FACTORS, "maxIter": 5, "implicitPrefs": True, "alpha": 10.0, "regParam": 0.1}
 # Values are added up as decimals, so that close scores keep their order from run to run.
 _ADDEND = "decimal(14,7)"
-# Each bucket of a direction is this much larger than the last, so there are few of them.
-_BUCKET_GROWTH = 1.5
+# The maps of a task, and the numbers that describe its players. Neither affects the result.
+_PIECE_MAPS, _BLOCK_NUMBERS = 1 << 16, 1 << 21
 # Bounds are computed in floating point, so they are widened by more than its error.
 _BOUND_SLACK = 1e-9
 
 
 @leaves_only_result
 def recommend_beatmaps(
-    plays: DataFrame,
-    users: DataFrame,
-    beatmaps: DataFrame,
-    until: int,
-    length: int = LIST_LENGTH,
-    shortlist: int = SHORTLIST,
+    plays: DataFrame, users: DataFrame, beatmaps: DataFrame, until: int, length: int = LIST_LENGTH
 ) -> DataFrame:
     """The best-scoring unplayed ranked maps of each public player, from plays up to ``until``."""
     history = materialize(
@@ -57,26 +53,19 @@ def recommend_beatmaps(
         .join(public_players(users), "userid", "left_semi")
     )
     if history.isEmpty():
-        scored = history.withColumn("score", F.lit(0.0))
-    else:
-        players, maps = fit_vectors(history)
-        first = _best_unplayed(_offers(players, maps, max(shortlist, length)), history, length)
-        thresholds = first.groupBy("userid").agg(F.min("score").alias("threshold"))
-        scored = _contenders(players.join(thresholds, "userid"), maps)
-    return _best_unplayed(scored, history, length)
+        return _best(history.withColumn("score", F.lit(0.0)), length)
+    return top_lists(*fit_vectors(history), history, length)
 
 
 def fit_vectors(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Players with their ``likes`` and ``played``, and maps with their ``traits`` and ``bonus``."""
+    """Players with their ``likes``, and maps with their ``traits`` and ``bonus``."""
     newest = history.agg(F.max("last_time")).first()[0]
     freshness = F.exp((F.col("last_time") - newest) / POPULARITY_MEMORY).cast(_ADDEND)
 
     def numbered(key: str) -> DataFrame:
         """ALS takes only 32-bit ids."""
         totals = history.groupBy(key).agg(
-            F.count("*").alias("played"),
-            F.max(freshness).alias("activity"),
-            F.sum(freshness).alias("interest"),
+            F.max(freshness).alias("activity"), F.sum(freshness).alias("interest")
         )
         ranked = with_rank(totals, [], [key])
         return materialize(ranked.withColumn("id", F.col("rank").cast("int")))
@@ -94,77 +83,95 @@ def fit_vectors(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     bonus = (POPULARITY_WEIGHT * F.col("interest").cast("double") / active_players).alias("bonus")
     vector = F.col("features").cast("array<double>")
     fitted = (
-        players.join(model.userFactors, "id").select("userid", "played", vector.alias("likes")),
+        players.join(model.userFactors, "id").select("userid", vector.alias("likes")),
         maps.join(model.itemFactors, "id").select("beatmap_id", bonus, vector.alias("traits")),
     )
-    return tuple(side_by_side(history.sparkSession, materialize, fitted))
-
-
-def _score() -> Column:
-    return sum((F.col("likes")[n] * F.col("traits")[n] for n in range(_FACTORS)), F.col("bonus"))
-
+    try:
+        return tuple(side_by_side(history.sparkSession, materialize, fitted))
+    finally:
+        _release(model)
+
+
+def _release(model: ALSModel) -> None:
+    """ALS leaves its factors cached, and has no call to free them."""
+    for factors in (model.userFactors, model.itemFactors):
+        factors._jdf.queryExecution().analyzed().collectLeaves().head().rdd().unpersist(False)
+
+
+def top_lists(players: DataFrame, maps: DataFrame, history: DataFrame, length: int) -> DataFrame:
+    """The exact top lists for the results of ``fit_vectors``, without the pairs in ``history``."""
+    ranked = with_rank(maps.withColumn("norm", _norm("traits")), [], [-F.col("norm"), "beatmap_id"])
+    maps = materialize(ranked.withColumn("piece", F.expr(f"int((rank - 1) div {_PIECE_MAPS})")))
+    pieces = maps.groupBy("piece").agg(F.max("norm").alias("longest"), F.max("bonus").alias("top"))
+    played = (
+        join_lookup(history, maps.select("beatmap_id", "piece"), ["beatmap_id"], spread_by="userid")
+        .groupBy("userid", "piece")
+        .agg(F.collect_list("beatmap_id").alias("played"))
+    )
 
-def _direction(vector: str) -> Column:
-    """A number for the vector's largest factor together with its sign."""
-    both_signs = F.concat(vector, F.transform(vector, lambda factor: -factor))
-    return F.array_position(both_signs, F.array_max(both_signs))
+    def search(visits: DataFrame) -> DataFrame:
+        visits = visits.select("userid", "piece", "likes", "floor")
+        visits = materialize(visits.join(played, ["userid", "piece"], "left"))
+        return _searched(visits, maps, length)
+
+    no_floor = F.lit(float("-inf"))
+    first = materialize(search(players.withColumns({"piece": F.lit(0), "floor": no_floor})))
+    later_pieces = pieces.where("piece > 0")
+    if later_pieces.isEmpty():
+        return _best(first, length)
+    last_of_full_list = F.when(F.count("*") == length, F.min("score")).alias("last")
+    floors = first.groupBy("userid").agg(last_of_full_list)
+    bound = (F.col("strength") * F.col("longest") + F.col("top")) * (1 + _BOUND_SLACK)
+    going_on = (
+        players.join(floors, "userid", "left")
+        .withColumns({"floor": F.coalesce("last", no_floor), "strength": _norm("likes")})
+        .select("*", F.inline(later_pieces.agg(F.collect_list(F.struct("*"))).scalar()))
+        .where(bound >= F.col("floor"))
+    )
+    return _best(first.union(search(going_on)), length)
 
 
 def _norm(vector: str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, factor: total + factor * factor))
 
 
-def _best_unplayed(scored: DataFrame, history: DataFrame, length: int) -> DataFrame:
-    unplayed = scored.join(history, ["userid", "beatmap_id"], "left_anti")
-    best = top_per_group(unplayed, ["userid"], [F.desc("score"), "beatmap_id"], length)
+def _best(scored: DataFrame, length: int) -> DataFrame:
+    best = top_per_group(scored, ["userid"], [F.desc("score"), "beatmap_id"], length)
     return best.select("userid", "position", "beatmap_id", "score")
 
 
-def _offers(players: DataFrame, maps: DataFrame, shortlist: int) -> DataFrame:
-    """Each player's ``score`` for the leading maps of their taste, which is their top factor."""
-    players = players.withColumn("taste", _direction("likes"))
-    mean = [F.avg(F.col("likes")[n].cast(_ADDEND)).cast("double") for n in range(_FACTORS)]
-    tastes = players.groupBy("taste").agg(F.array(*mean).alias("likes"))
-    all_tastes = tastes.agg(F.collect_list(F.struct("taste", "likes"))).scalar()
-    appeal = maps.select("*", F.inline(all_tastes)).withColumn("appeal", _score()).drop("likes")
-    rankings = materialize(with_rank(appeal, ["taste"], [-F.col("appeal"), "beatmap_id"]))
-    wanted = players.withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.col("played") + shortlist))
-    )
-    offered = join_lookup(wanted, rankings, ["taste", "rank"], spread_by="userid")
-    return offered.select("userid", "beatmap_id", _score().alias("score"))
-
-
-def _contenders(players: DataFrame, maps: DataFrame) -> DataFrame:
-    """Each player's ``score`` for all maps that reach their ``threshold``."""
-    players = materialize(players.withColumn("strength", _norm("likes")))
-    maps = maps.withColumns({"direction": _direction("traits"), "norm": _norm("traits")})
-    ranked = with_rank(maps, ["direction"], [-F.col("norm"), "beatmap_id"])
-    maps = materialize(ranked.withColumn("band", F.floor(F.log(_BUCKET_GROWTH, "rank"))))
-
-    bucket, traits = ["direction", "band"], [F.col("traits")[n] for n in range(_FACTORS)]
-    buckets = maps.groupBy(bucket).agg(
-        F.array(*map(F.min, traits)).alias("lowest"),
-        F.array(*map(F.max, traits)).alias("highest"),
-        F.max("norm").alias("longest"),
-        F.max("bonus").alias("top_bonus"),
-    )
-    all_buckets = buckets.agg(F.collect_list(F.struct(*buckets.columns))).scalar()
-    wanted = (
-        players.repartition(useful_partitions(players), "userid")
-        .select("*", F.inline(all_buckets))
-        .where(_score_bound() >= F.col("threshold"))
-        .select(*bucket, "userid", "likes", "threshold")
+def _searched(visits: DataFrame, maps: DataFrame, length: int) -> DataFrame:
+    """Deal each piece's visitors into blocks, and send the piece to each of these."""
+    numbers = F.sum(_FACTORS + F.zeroifnull(F.array_size("played")))
+    # One row for each piece, and the 32-bit ids of ALS allow 32,768 of them.
+    blocks = F.broadcast(visits.groupBy("piece").agg(F.ceil(numbers / _BLOCK_NUMBERS).alias("n")))
+    dealt = visits.join(blocks, "piece").withColumn("block", F.pmod(F.xxhash64("userid"), "n"))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block")
+    sent = maps.join(blocks, "piece").select("piece", each_block, "beatmap_id", "traits", "bonus")
+    return (
+        dealt.groupBy("piece", "block")
+        .cogroup(sent.groupBy("piece", "block"))
+        .applyInArrow(
+            lambda block, piece: _search_piece(block, piece, length),
+            "userid long, beatmap_id long, score double",
+        )
     )
-    scored = join_lookup(wanted, maps, bucket, spread_by="userid").withColumn("score", _score())
-    reaching = scored.where(F.col("score") >= F.col("threshold"))
-    return reaching.select("userid", "beatmap_id", "score")
-
-
-def _score_bound() -> Column:
-    """A score that no map of a bucket exceeds, given their lengths and the range of each trait."""
-    likes, lowest, highest = F.col("likes"), F.col("lowest"), F.col("highest")
-    by_range = sum(F.greatest(likes[n] * lowest[n], likes[n] * highest[n]) for n in range(_FACTORS))
-    by_length = F.col("strength") * F.col("longest")
-    slack = _BOUND_SLACK * (by_length + F.col("top_bonus"))
-    return F.least(by_range, by_length) + F.col("top_bonus") + slack
+
+
+def _search_piece(block: pa.Table, piece: pa.Table, length: int) -> pa.Table:
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+    piece = piece.sort_by("beatmap_id")
+    ids, played = piece["beatmap_id"].to_numpy(), block["played"].combine_chunks()
+    owners, places = pc.list_parent_indices(played).to_numpy(), ids.searchsorted(played.flatten())
+    pairs = np.append(np.sort(owners * len(ids) + places), len(block) * len(ids))
+
+    def unplayed(players: np.ndarray, maps: np.ndarray) -> np.ndarray:
+        wanted = players * len(ids) + maps
+        return pairs[pairs.searchsorted(wanted)] != wanted
+
+    clusters = MapClusters(ids, matrix(piece["traits"]), piece["bonus"].to_numpy())
+    best = clusters.search(matrix(block["likes"]), block["floor"].to_numpy(), length, unplayed)
+    players, found, scores = best.found()
+    return pa.table({"userid": block["userid"].take(players), "beatmap_id": found, "score": scores})

@@ -133,6 +133,11 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def cached_ids(spark):
+    """The ids of everything that the session has cached."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 def _in_order(rows):
     """Sort rows with nulls first, and by fractions last since those may differ by rounding."""
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tempoboard.models import recommendations
+from tempoboard.models.map_clusters import MapClusters
 from tempoboard.plans import maps, moderation, predictions
 from tempoboard.sources.tables import MissingTableError
 from tempoboard.sql import load_sql
@@ -20,6 +21,7 @@ from tests.support import (
     WEEK,
     T,
     beatmap,
+    cached_ids,
     play,
     query_rows,
     rows_of,
@@ -289,16 +291,21 @@ def test_recommendations_equal_scoring_every_unplayed_map(spark, tables, monkeyp
     )
 
     def recorded_fit(history):
+        cached_before = cached_ids(spark)
         vectors = fit(history)
+        assert cached_ids(spark) <= cached_before
         fitted.extend(frame.collect() for frame in vectors)
         return vectors
 
     monkeypatch.setattr(recommendations, "fit_vectors", recorded_fit)
+    if overrides:
+        monkeypatch.setattr(recommendations, "_PIECE_MAPS", 50)
+        monkeypatch.setattr(recommendations, "_BLOCK_NUMBERS", 1000)
     with settings(spark, overrides):
         lists = recommended(spark, folder)
     players, known = fitted
     assert len(players) == len(played) and lists.keys() == played.keys() - {201}
-    for userid, _, likes in players:
+    for userid, likes in players:
         unplayed = {
             map_id: bonus + math.fsum(like * trait for like, trait in zip(likes, traits))
             for map_id, bonus, traits in known
@@ -310,6 +317,26 @@ def test_recommendations_equal_scoring_every_unplayed_map(spark, tables, monkeyp
         assert offered == pytest.approx({map_id: unplayed[map_id] for map_id in best})
 
 
+def test_the_scored_share_falls_as_the_maps_grow_and_the_lists_stay_exact():
+    rng, shares = np.random.default_rng(0), []
+    genres = rng.normal(size=(40, 16))
+
+    def vectors(count):
+        directions = genres[rng.integers(40, size=count)] + rng.normal(0, 0.5, (count, 16))
+        return np.vstack([np.zeros(16), directions * rng.lognormal(0, 0.5, (count, 1))])
+
+    likes = vectors(200)
+    for count in (1000, 8000, 64_000):
+        traits, bonus = vectors(count), rng.exponential(size=count + 1)
+        clusters = MapClusters(np.arange(count + 1), traits, bonus)
+        _, found, _ = clusters.search(likes, np.full(201, -np.inf), 10, np.not_equal).found()
+        scores = likes @ traits.T + bonus
+        np.fill_diagonal(scores, -np.inf)
+        assert found.tolist() == np.argsort(-scores, axis=1)[:, :10].ravel().tolist()
+        shares.append(clusters.scored / scores.size)
+    assert shares[0] > 2 * shares[1] > 4 * shares[2] and shares[2] < 0.05
+
+
 def test_everyone_gets_ten_unplayed_maps_or_all_that_are_left(spark, crowded, as_if_large):
     before, _ = histories(crowded)
     known, lists = set().union(*before.values()), recommended(spark, crowded)
@@ -320,7 +347,7 @@ def test_everyone_gets_ten_unplayed_maps_or_all_that_are_left(spark, crowded, as
 
 
 def test_recommendations_follow_a_players_circle_and_ignore_later_plays(spark, tables):
-    random, maps_per_circle = Random(5), recommendations.SHORTLIST
+    random, maps_per_circle = Random(5), 50
     pairs = [
         (userid, userid % 3 * maps_per_circle + offset)
         for userid in range(90)

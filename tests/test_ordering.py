@@ -8,7 +8,7 @@ from tempoboard.operators import ordering
 from tempoboard.operators.ordering import OrderedGroups
 from tempoboard.operators.skew import MIN_SLICE_ROWS, kept_by_key
 from tempoboard.storage.scratch import materialize
-from tests.support import rows_of, settings
+from tests.support import cached_ids, rows_of, settings
 
 ROWS = 6000
 
@@ -95,8 +95,10 @@ def test_search_copes_with_as_many_cuts_as_a_large_cluster_makes(spark):
 
 def test_rows_kept_by_key_join_like_a_plain_join_and_spread_the_hot_key(spark, rows, many_tasks):
     values = spark.range(50).selectExpr("id AS team", "id * 10 AS bonus")
+    cached_before = cached_ids(spark)
     with kept_by_key(rows, ["team"]) as joined_with:
+        assert cached_ids(spark) - cached_before
         joined = joined_with(values)
         assert rows_of(joined) == rows_of(rows.join(values, "team", "left"))
         assert largest_task(joined) < ROWS / 5
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert cached_ids(spark) <= cached_before
