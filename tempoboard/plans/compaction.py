@@ -1,4 +1,4 @@
-"""Rewriting the stored tables that grow by many small writes. No other job ever does that."""
+"""Gathering the files of the stored tables that grow by many small appends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tempoboard.plans import cycle, delivery, housekeeping
 from tempoboard.sinks.schemas import OUTBOX
 from tempoboard.sources import Source
-from tempoboard.sources.schemas import BOARDS, RAP_LOGS, SCORE_TABLES
-from tempoboard.streaming import boards, first_places, plays, rating_history
+from tempoboard.sources.schemas import BOARDS, RAP_LOGS
+from tempoboard.streaming import first_places, plays, rating_history
 from tempoboard.workspace import Workspace
 
 GROWING_TABLES = {
@@ -16,12 +16,9 @@ GROWING_TABLES = {
         BOARDS,
         RAP_LOGS,
         OUTBOX,
-        *SCORE_TABLES.values(),
         cycle.CYCLE_FIGURES,
         delivery.DELIVERED_MESSAGES,
         housekeeping.INGEST_RUNS,
-        boards.COUNTED_RATINGS,
-        plays.SUBMISSION_COUNTS,
         plays.TRENDING_COUNTS,
         first_places.SEEN_PLAYS,
         first_places.FIRST_PLACES,
@@ -34,7 +31,7 @@ GROWING_TABLES = {
 def compact_table(
     spark: SparkSession, data_dir: Source, *, out_dir: str, table: str = BOARDS.name
 ) -> DataFrame:
-    """Fold a stored table's appends and upserts into one write, and count its rows.
+    """Fold a stored table's appends into one write, and count its rows.
 
     Stop any stream that writes the table first, or one of the two fails with a ``ConflictError``.
     """

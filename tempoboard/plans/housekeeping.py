@@ -13,6 +13,8 @@ from tempoboard.storage.scratch import materialize, scratch_scope
 from tempoboard.storage.spec import TableSpec
 from tempoboard.workspace import Workspace
 
+_PLAY_BLOCK_BITS = 24
+
 REJECTED_RECORDS = TableSpec("rejected_records", f"table_name string, {dumps.RAW_RECORD} string")
 
 INGEST_RUNS = TableSpec(
@@ -92,12 +94,12 @@ def _highest_ids(plays: DataFrame) -> dict[int, int]:
     return dict(plays.groupBy("rx").agg(F.max("id")).collect())
 
 
-def _publish_plays(site: Workspace, cleaned: DataFrame) -> Workspace:
+def with_cleaned_plays(site: Workspace, cleaned: DataFrame) -> Workspace:
     """Store the cleaned plays in place of those seen so far; later ones still show through."""
     highest = _highest_ids(site.plays)
     for rx, spec in SCORE_TABLES.items():
         site = site.replace(spec, cleaned.where(F.col("rx") == rx)).covering(spec, highest.get(rx))
-    return site.publish()
+    return site
 
 
 def purge_incomplete_scores(
@@ -106,7 +108,7 @@ def purge_incomplete_scores(
     """Store the score tables without old plays that do not count, and report on each table."""
     site = Workspace.open(spark, data_dir, out_dir)
     before = site.plays
-    site = _publish_plays(site, housekeeping.purge_incomplete_scores(before, as_of))
+    site = with_cleaned_plays(site, housekeeping.purge_incomplete_scores(before, as_of)).publish()
     return housekeeping.purge_report(before, site.plays, site.scores_first, as_of)
 
 
@@ -118,7 +120,7 @@ def repeated_submissions(
     plays = site.plays
     with scratch_scope(spark) as keep:
         repeats = keep(materialize(housekeeping.repeated_submissions(plays)))
-    _publish_plays(site, plays.join(repeats, ["rx", "id"], "left_anti"))
+    with_cleaned_plays(site, plays.join(repeats, ["rx", "id"], "left_anti")).publish()
     return repeats
 
 
@@ -127,8 +129,9 @@ def ingest_new_plays(
 ) -> DataFrame:
     """Add an export's new plays to the cleaned score tables, and list the figures of all runs.
 
-    Old plays that do not count are purged, and resubmissions removed. Only what is added or
-    removed gets written. A run whose clock is not later than the last one's changes nothing.
+    Old plays that do not count are purged, and resubmissions removed. Only the blocks of ids that
+    gain or lose a play are written. A run whose clock is not later than the last one's changes
+    nothing.
     """
     site = Workspace.open(spark, data_dir, out_dir)
     if not site.has_reached(INGEST_RUNS.name, as_of):
@@ -149,11 +152,11 @@ def _ingested(site: Workspace, as_of: int) -> Workspace:
 
     highest = _highest_ids(changes.where("is_new"))
     for rx, spec in SCORE_TABLES.items():
-        own = changes.where(F.col("rx") == rx)
+        own, blocks = changes.where(F.col("rx") == rx), spec.in_blocks("id", _PLAY_BLOCK_BITS)
         if site.holds(spec):
-            site = site.upsert(spec, own)
+            site = site.upsert(blocks, own)
         else:
-            site = site.replace(spec, own.where(~F.col("deleted")))
+            site = site.replace(blocks, own.where(~F.col("deleted")))
         site = site.covering(spec, highest.get(rx))
         if rx in highest:
             site = site.mark(marks[rx], highest[rx])

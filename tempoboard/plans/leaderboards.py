@@ -1,6 +1,7 @@
 """Jobs about ratings, leaderboards and countries."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tempoboard.plans.maintenance import Maintenance
 from tempoboard.rules import DAY
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_FEED_END, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks.key_value import command_batches
-from tempoboard.sinks.schemas import COUNTRY_LIST
+from tempoboard.sinks.schemas import COUNTRY_LIST, USER_BLOCK_BITS
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import BOARDS, USER_STATS
 from tempoboard.storage.scratch import materialize, scratch_scope
@@ -27,7 +28,7 @@ BOARD_COMMANDS = TableSpec(
 # Stored under the source table's name, so that later jobs read the merged statistics.
 MERGED_STATS = TableSpec(
     USER_STATS.name, f"{USER_STATS.ddl}, change_seq bigint, action string", key=USER_STATS.key
-)
+).in_blocks("user_id", USER_BLOCK_BITS)
 RANK_HISTORY = TableSpec(
     "rank_history",
     "as_of bigint, mode int, user_id bigint, pp bigint, rank bigint, previous_rank bigint",
@@ -152,15 +153,19 @@ def player_profiles(
     )
 
 
+def with_changes_merged(site: Workspace, changes: DataFrame) -> Workspace:
+    """Merge rating changes into the blocks of the stored statistics that they name."""
+    if not site.holds(MERGED_STATS):
+        site = site.replace(MERGED_STATS, ratings.as_unmerged(site.user_stats))
+    return site.rewrite(MERGED_STATS, changes, partial(ratings.merge_stat_changes, changes=changes))
+
+
 def merge_stat_changes(
     spark: SparkSession, data_dir: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the change feed into the stored player statistics, and return them."""
     site = take_in_export(Workspace.open(spark, data_dir, out_dir), changing=[USER_STATS])
-    stored = site.holds(MERGED_STATS)
-    current = site.read(MERGED_STATS) if stored else ratings.as_unmerged(site.user_stats)
-    merged = ratings.merge_stat_changes(current, site.user_stats_changes)
-    return site.replace(MERGED_STATS, merged).publish().read(MERGED_STATS)
+    return with_changes_merged(site, site.user_stats_changes).publish().read(MERGED_STATS)
 
 
 def daily_rank_history(

@@ -1,5 +1,6 @@
-"""The tables that several jobs publish to, beyond new versions of the source tables."""
+"""The tables that several jobs publish to, and the layouts in which streams keep them."""
 
+from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USERS
 from tempoboard.storage.spec import TableSpec
 
 COUNTRY_LIST = TableSpec(
@@ -11,3 +12,11 @@ OUTBOX = TableSpec(
     "channel string, user_id bigint, deadline bigint, message string, payload string",
     key=("channel", "user_id", "deadline"),
 )
+
+# A job that changes a few rows at a time stores a table in blocks, and rewrites only those that it
+# touches. A block spans 65,536 users, a million log rows, or twelve days.
+USER_BLOCK_BITS, TIME_BLOCK_BITS = 16, 20
+BOARD_BLOCKS = BOARDS.in_blocks("user_id", USER_BLOCK_BITS)
+USER_BLOCKS = USERS.in_blocks("id", USER_BLOCK_BITS)
+LOG_BLOCKS = RAP_LOGS.in_blocks("id", 20)
+OUTBOX_BLOCKS = OUTBOX.in_blocks("deadline", TIME_BLOCK_BITS)

@@ -40,7 +40,7 @@ class FolderTables(GameTables):
             return spec.conform(self.spark.read.parquet(self.path_of(spec)))
         if spec.name not in self._published.tables:
             raise MissingTableError(f"Table {spec.name} is missing from {self._folder}")
-        return Table(spec, **self._published.tables[spec.name]).read(self.spark, self._folder)
+        return Table(spec, self._published.folders(spec.name)).read(self.spark, self._folder)
 
     @cached_property
     def _published(self) -> versions.Version:

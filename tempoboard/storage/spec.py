@@ -1,11 +1,14 @@
 """Table declarations, and the check that data agrees with them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Block numbers wrap around after so many, which bounds a table's folders however sparse its ids.
+_BLOCKS = 1 << 14
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -33,6 +36,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def in_blocks(self, column: str, bits: int) -> "TableSpec":
+        """The same table, split into blocks of ``2 ** bits`` consecutive values of a column."""
+        return replace(self, split_by=f"pmod(shiftright({column}, {bits}), {_BLOCKS})")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns. Nothing is cast: a mismatch raises ``SchemaError``."""
         found = dict(rows.dtypes)

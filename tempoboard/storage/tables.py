@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.storage import files
@@ -14,39 +14,25 @@ from tempoboard.storage.spec import TableSpec
 # A folder below the output folder, or rows that have yet to be written to one.
 Part = str | DataFrame
 
+# Stands for the rows of a table that have not been laid out by partition.
+UNSPLIT = ""
+
 _PARTITION = "part"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The rows of all ``parts``, with the keyed upserts and deletes of ``patches`` applied."""
+    """The rows of all ``parts``."""
 
     spec: TableSpec
     parts: Sequence[Part] = ()
-    patches: Sequence[Part] = ()
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The table's content."""
-        parts = self.parts or [self.spec.empty(spark)]
-        rows = self.spec.conform(_united(spark, root, parts, self.spec.ddl))
-        if not self.patches:
-            return rows
-        columns, key = self.spec.columns, list(self.spec.key)
-        changes = _united(spark, root, self.patches, f"{self.spec.ddl}, deleted boolean, patch int")
-        newest_first = Window.partitionBy(key).orderBy(F.desc("patch"), "deleted")
-        upserts = changes.withColumn("age", F.row_number().over(newest_first)).where(
-            (F.col("age") == 1) & ~F.col("deleted")
-        )
-        untouched = rows.join(changes, key, "left_anti")
-        return untouched.select(columns).unionByName(upserts.select(columns))
-
-    def patched(self, changes: DataFrame) -> "Table":
-        """The table with one more patch."""
-        self.spec.conform(changes)
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        number = F.lit(len(self.patches)).alias("patch")
-        patch = changes.select(*self.spec.columns, deleted.alias("deleted"), number)
-        return Table(self.spec, self.parts, [*self.patches, patch])
+        frames = [self.spec.conform(part) for part in self.parts if isinstance(part, DataFrame)]
+        if folders := [f"{root}/{part}" for part in self.parts if isinstance(part, str)]:
+            frames.insert(0, self.spec.conform(spark.read.schema(self.spec.ddl).parquet(*folders)))
+        return reduce(DataFrame.unionByName, frames or [self.spec.empty(spark)])
 
 
 def write_part(root: str, spec: TableSpec, rows: DataFrame, skip_if_empty: bool) -> list[str]:
@@ -56,21 +42,33 @@ def write_part(root: str, spec: TableSpec, rows: DataFrame, skip_if_empty: bool)
     if spec.split_by:
         split = rows.withColumn(_PARTITION, F.expr(spec.split_by)).hint("rebalance", _PARTITION)
         split.write.parquet(path, partitionBy=_PARTITION)
-        return [f"{folder}/{name}" for name in files.names(spark, f"{path}/{_PARTITION}=*")]
-    rows.write.parquet(path, partitionBy=list(spec.partition_by) or None)
-    if skip_if_empty and spark.read.schema(spec.ddl).parquet(path).isEmpty():
+        folders = [f"{folder}/{name}" for name in files.names(spark, f"{path}/{_PARTITION}=*")]
+    else:
+        rows.write.parquet(path, partitionBy=list(spec.partition_by) or None)
+        is_needless = skip_if_empty and spark.read.schema(spec.ddl).parquet(path).isEmpty()
+        folders = [] if is_needless else [folder]
+    if not folders:
         files.remove_own(spark, path)
-        return []
-    return [folder]
+    return folders
+
+
+def partition_of(part: Part) -> str:
+    """The value of ``split_by`` whose rows a part holds, or ``UNSPLIT``."""
+    return part.partition(f"/{_PARTITION}=")[2] if isinstance(part, str) else UNSPLIT
 
 
-def partition_of(folder: str) -> str:
-    """The value of ``split_by`` whose rows a folder holds."""
-    return folder.rpartition(f"/{_PARTITION}=")[2]
+def write_of(folder: str) -> str:
+    """The folder of the whole write that made this one."""
+    return folder.partition(f"/{_PARTITION}=")[0]
 
 
-def _united(spark: SparkSession, root: str, parts: Sequence[Part], ddl: str) -> DataFrame:
-    frames = [part for part in parts if isinstance(part, DataFrame)]
-    if folders := [f"{root}/{part}" for part in parts if isinstance(part, str)]:
-        frames.insert(0, spark.read.schema(ddl).parquet(*folders))
-    return reduce(DataFrame.unionByName, frames)
+def folders_except(spark: SparkSession, root: str, table: str, used: set[str]) -> list[str]:
+    """What exists of a table beside these folders: whole writes, and partitions of the others."""
+    found, begun = [], set(map(write_of, used))
+    for name in files.names(spark, f"{root}/tables/{table}/*"):
+        write = f"tables/{table}/{name}"
+        if write in begun:
+            found += [f"{write}/{n}" for n in files.names(spark, f"{root}/{write}/{_PARTITION}=*")]
+        else:
+            found.append(write)
+    return [folder for folder in found if folder not in used]

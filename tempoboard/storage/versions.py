@@ -25,6 +25,12 @@ class Version:
     tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def folders(self, table: str) -> list[str]:
+        """The folders whose rows make up a table."""
+        if self.tables[table].get("patches"):
+            raise ValueError(f"{table} has the patches of release 0.1; run its compact_table first")
+        return self.tables[table]["parts"]
+
 
 def newest(spark: SparkSession, root: str) -> Version:
     """What is published in an output folder; an empty version if nothing is."""

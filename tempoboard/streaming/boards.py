@@ -1,4 +1,10 @@
-"""Jobs that keep the stored leaderboards and the country list current."""
+"""Jobs that keep the stored leaderboards and the country list current.
+
+Their state is stored in blocks of users. A batch reads and rewrites only the blocks that it names,
+so the thousandth costs what the second did.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +17,7 @@ from tempoboard.operators.restrictions import BAN_CHANNEL
 from tempoboard.operators.selections import stacked
 from tempoboard.rules import INACTIVITY_LIMIT, REFRESH_INTERVAL
 from tempoboard.settings import DEFAULT_FEED_END
-from tempoboard.sinks.schemas import COUNTRY_LIST
-from tempoboard.sources.schemas import BOARDS
+from tempoboard.sinks.schemas import BOARD_BLOCKS, COUNTRY_LIST, USER_BLOCK_BITS
 from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob, tell_time
@@ -25,7 +30,7 @@ COUNTED_RATINGS = TableSpec(
     "counted_ratings",
     "user_id bigint, mode int, change_seq bigint, country string, interval_end bigint",
     key=("user_id", "mode"),
-)
+).in_blocks("user_id", USER_BLOCK_BITS)
 COUNTRY_TALLY = TableSpec(
     "country_tally",
     "country string, interval_end bigint, user_count bigint",
@@ -47,7 +52,7 @@ def update_leaderboards(site: Workspace, ratings: DataFrame, as_of: int) -> Work
     at_worst = ratings.withColumn("latest_pp_awarded", F.col("oldest_award"))
     known = leaderboards.has_country_board()
     patch = changes(ratings).where(known).unionByName(changes(at_worst).where(~known))
-    return site.upsert(BOARDS, patch)
+    return site.upsert(BOARD_BLOCKS, materialize(patch))
 
 
 def stream_leaderboards(
@@ -79,9 +84,9 @@ def stream_leaderboards(
 def evict_banned(site: Workspace, messages: DataFrame) -> Workspace:
     """Remove the board entries of the users whose ids the messages hold."""
     banned_ids = messages.select(F.col("payload").try_cast("long").alias("id")).distinct()
-    banned = site.users.join(banned_ids, "id", "left_semi")
-    evicted = leaderboards.evicted_entries(site.boards, banned)
-    return site.upsert(BOARDS, evicted.withColumn("deleted", F.lit(True)))
+    banned = materialize(site.users.select("id", "country").join(banned_ids, "id", "left_semi"))
+    evict = partial(leaderboards.evict_from_leaderboards, banned_users=banned)
+    return site.rewrite(BOARD_BLOCKS, banned.withColumnRenamed("id", "user_id"), evict)
 
 
 def stream_ban_evictions(
@@ -137,8 +142,9 @@ def update_country_activity(site: Workspace, changes: DataFrame | None, as_of: i
         return _adjust_tally(site, COUNTRY_TALLY.empty(site.spark), as_of)
     newest = changes.groupBy(RATING_KEY).agg(*newest_change("latest_pp_awarded"))
     before = F.struct("change_seq", *COUNTRY_TALLY.key).alias("before")
+    named_blocks = site.read_partitions(COUNTED_RATINGS, site.partitions(COUNTED_RATINGS, changes))
     # Narrowing the stored ratings to the batch first lets Spark broadcast it, if it is small.
-    counted = site.read(COUNTED_RATINGS).join(newest, RATING_KEY, "left_semi")
+    counted = named_blocks.join(newest, RATING_KEY, "left_semi")
     last_seen = F.col("before.change_seq")
     is_news = last_seen.isNull() | (F.col("change_seq") > last_seen)
     moved = materialize(

@@ -10,11 +10,14 @@ from tempoboard.operators.selections import stacked
 from tempoboard.rules import DAY, HALF_HOUR, REFRESH_INTERVAL, WEEK
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache
+from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob, tell_time
 from tempoboard.workspace import Workspace
 
 _SHIFT = DAY // 3
+# A year has about two to the power of so many seconds.
+_YEAR_BITS = 25
 
 # Plays per map and half hour, in one row for each batch that brought some. They are kept only to
 # be taken off the week's totals again, and stored by shift so that expiry reads few of them.
@@ -51,7 +54,7 @@ SUBMISSION_COUNTS = TableSpec(
     "submission_counts",
     "rx int, window_start bigint, submitted bigint, counting_plays bigint, max_id bigint",
     key=("rx", "window_start"),
-)
+).in_blocks("window_start", _YEAR_BITS)
 
 # The window of the plays whose time is unknown.
 NO_WINDOW = -1
@@ -162,5 +165,5 @@ def stream_submission_counts(
         F.count_if(is_counting()).alias("counting_plays"),
         F.max("id").alias("max_id"),
     )
-    site = job.run(counts, lambda site, changed: site.upsert(SUBMISSION_COUNTS, changed))
+    site = job.run(counts, lambda site, news: site.upsert(SUBMISSION_COUNTS, materialize(news)))
     return site.read(SUBMISSION_COUNTS)

@@ -4,11 +4,12 @@ import math
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tempoboard.long_run import LongRun
 from tempoboard.sources import FolderTables, GameTables
 from tempoboard.storage import files
 from tempoboard.storage.scratch import scratch_scope
@@ -86,6 +87,18 @@ def tell_time(as_of: int | None, step: int = 1) -> int:
     return now - now % step
 
 
+def clock_of(job: str) -> str:
+    """The name under which a workspace keeps the clock of a job with a trailing window."""
+    return f"stream_{job}_clock"
+
+
+def replayed_copies(site: Workspace, specs: Sequence[TableSpec]) -> list[str]:
+    """The paths of the copies that a ``Replay`` has made of these tables in an output folder."""
+    jobs = files.names(site.spark, f"{site.folder}/streams/*")
+    paths = [f"{site.folder}/streams/{job}/portions/{spec.name}" for job in jobs for spec in specs]
+    return [path for path in paths if files.exists(site.spark, path)]
+
+
 class StreamJob(GameTables):
     """A named streaming job. Its tables are streams; ``workspace`` has them as they stand."""
 
@@ -98,6 +111,7 @@ class StreamJob(GameTables):
         self._out_dir = Workspace.open(spark, data_dir, out_dir).folder
         self._work_dir = f"{self._out_dir}/streams/{name}"
         self._delivery = delivery
+        self._run = LongRun(spark)
 
     def workspace(self) -> Workspace:
         """The workspace with its source listed afresh, so that changes to it are seen."""
@@ -116,7 +130,7 @@ class StreamJob(GameTables):
         State that is kept per ``step`` seconds is exact only at multiples of it, so the clock is
         rounded down to these. It never goes back behind that of an earlier batch.
         """
-        clock = f"stream_{self._name}_clock"
+        clock = clock_of(self._name)
 
         def advance(site: Workspace, batch: DataFrame | None) -> Workspace:
             now = max(tell_time(as_of, step), site.progress(clock) or 0)
@@ -126,7 +140,7 @@ class StreamJob(GameTables):
             site = self.workspace()
             if not site.has_reached(clock, tell_time(as_of, step)):
                 with scratch_scope(self.spark):
-                    advance(site, None).publish()
+                    self._run.publish(advance(site, None))
 
         return self.run(stream, advance, between_batches=expire)
 
@@ -149,7 +163,7 @@ class StreamJob(GameTables):
             with turn, scratch_scope(self.spark):
                 site = self.workspace()
                 if not site.has_reached(job, number):
-                    apply_batch(site, batch).mark(job, number).publish()
+                    self._run.publish(apply_batch(site, batch).mark(job, number))
                 elif site.progress(job) == number:
                     # Spark's own state advances only if the batch is computed.
                     batch.write.format("noop").mode("append").save()

@@ -1,7 +1,7 @@
 """A job's view of the data: its source tables, overlaid with what jobs have stored since."""
 
 import dataclasses
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,11 @@ from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import SOURCE_TABLES
 from tempoboard.storage import files, scratch, versions
 from tempoboard.storage.spec import TableSpec
-from tempoboard.storage.tables import Part, Table, partition_of, write_part
+from tempoboard.storage.tables import UNSPLIT, Part, Table, folders_except, partition_of, write_part
 from tempoboard.storage.versions import Version
 
 _BELOW_ALL_IDS = -(2**63)
+_SOURCES = {(spec.name, spec.ddl): spec for spec in SOURCE_TABLES}
 
 
 def _coverage(spec: TableSpec) -> str:
@@ -34,6 +35,8 @@ class Workspace(GameTables):
 
         before = Workspace.open(spark, data_dir, out_dir)
         after = before.replace(USERS, users).append(RAP_LOGS, entries).publish()
+
+    ``written`` holds the folders that have been made for the changes so far.
     """
 
     spark: SparkSession
@@ -42,6 +45,7 @@ class Workspace(GameTables):
     _published: Version
     _changed: Mapping[str, Table] = field(default_factory=dict)
     _marks: Mapping[str, int] = field(default_factory=dict)
+    written: frozenset[str] = frozenset()
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, out_dir: str | None = None) -> "Workspace":
@@ -82,19 +86,39 @@ class Workspace(GameTables):
 
     def append(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
         """Add rows beside the stored ones, which are never rewritten. No rows add no folder."""
-        table = self._table(spec)
-        if table.patches:
-            return self.upsert(spec, rows)
-        return self._with(Table(spec, [*table.parts, spec.conform(rows)]))
+        return self._with(Table(spec, [*self._table(spec).parts, spec.conform(rows)]))
+
+    def rewrite(
+        self, spec: TableSpec, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> "Workspace":
+        """Replace the partitions that some rows fall into by a ``change`` of their content.
+
+        The others are neither read nor written, and nothing is left for readers to sort out. So
+        the cost does not depend on how often the table has changed before. A table that was last
+        stored without this split is laid out first, at the cost of all its rows.
+        """
+        touched = self.partitions(spec, touched_by)
+        return self.replace_partitions(spec, change(self.read_partitions(spec, touched)), touched)
 
     def upsert(self, spec: TableSpec, changes: DataFrame) -> "Workspace":
-        """Set rows by key, at the cost of the changes instead of the whole table.
+        """``rewrite`` to set rows by key. The changes are read thrice, and set a key once at most.
 
-        A row whose optional column ``deleted`` is true removes its key, unless another row of
-        the same call sets it.
+        A row whose optional column ``deleted`` is true removes its key, unless another sets it.
         """
-        patched = self._with(self._table(spec).patched(changes))
-        return patched if self.holds(spec) else patched.compact(spec)
+        new = changes.where("NOT deleted") if "deleted" in changes.columns else changes
+
+        def changed(stored: DataFrame) -> DataFrame:
+            return stored.join(changes, list(spec.key), "left_anti").unionByName(spec.conform(new))
+
+        return self.rewrite(spec, changes, changed)
+
+    def extend(self, spec: TableSpec, rows: DataFrame) -> "Workspace":
+        """``rewrite`` to add the rows with a new key. Unlike ``append`` it heaps up no folders."""
+
+        def extended(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(spec.conform(rows.join(stored, list(spec.key), "left_anti")))
+
+        return self.rewrite(spec, rows, extended)
 
     def compact(self, spec: TableSpec) -> "Workspace":
         """Rewrite a table in one piece, which makes it cheaper to read after many small changes."""
@@ -103,10 +127,11 @@ class Workspace(GameTables):
     def partitions(self, spec: TableSpec, touched_by: DataFrame | None = None) -> set[str]:
         """The stored partitions of a table with a ``split_by``, or those that rows fall into."""
         stored = set(map(partition_of, self._table(spec).parts))
-        if touched_by is None or not stored:
+        if touched_by is None or not spec.split_by or stored <= {UNSPLIT}:
             return stored
         named = touched_by.select(F.expr(spec.split_by).cast("string").alias("name"))
-        return {row.name for row in named.where(F.col("name").isin(stored)).distinct().collect()}
+        touched = named.where(F.col("name").isin(stored)).distinct().collect()
+        return {row.name for row in touched} | (stored & {UNSPLIT})
 
     def read_partitions(self, spec: TableSpec, partitions: Iterable[str | int]) -> DataFrame:
         """The rows of these partitions; the files of the others are not even listed."""
@@ -139,10 +164,9 @@ class Workspace(GameTables):
         """Write the changes to these tables, or to all, side by side, without publishing yet."""
         tables = [self._changed[spec.name] for spec in specs] or list(self._changed.values())
         unwritten = [
-            (table.spec, part, is_addition)
+            (table.spec, part, len(table.parts) > 1)
             for table in tables
-            for parts, is_addition in ((table.parts, len(table.parts) > 1), (table.patches, False))
-            for part in parts
+            for part in table.parts
             if isinstance(part, DataFrame)
         ]
         folders = side_by_side(self.spark, lambda part: write_part(self.folder, *part), unwritten)
@@ -151,46 +175,45 @@ class Workspace(GameTables):
             lists = [[part] if isinstance(part, str) else folders.pop(0) for part in parts]
             return [folder for some in lists for folder in some]
 
-        flushed = self
+        flushed = dataclasses.replace(self, written=self.written.union(*folders))
         for table in tables:
-            flushed = flushed._with(Table(table.spec, written(table.parts), written(table.patches)))
+            flushed = flushed._with(Table(table.spec, written(table.parts)))
         return flushed
 
     def publish(self) -> "Workspace":
         """Write all changes and make them visible together; after a failure, none is."""
         flushed = self.flush()
-        tables = {
-            name: {"parts": list(table.parts), "patches": list(table.patches)}
-            for name, table in flushed._changed.items()
-        }
+        tables = {name: {"parts": list(table.parts)} for name, table in flushed._changed.items()}
         changes = Version(tables=tables, progress=dict(self._marks))
         version = versions.publish(self.spark, self.folder, self._published, changes)
         return Workspace(self.spark, self.source, self.folder, version)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the published tables no longer need, or never did.
+    def used_folders(self) -> set[str]:
+        """The folders of all published tables, below the output folder."""
+        version = self._published
+        return {folder for name in version.tables for folder in version.folders(name)}
+
+    def unused_folders(self, *specs: TableSpec) -> list[str]:
+        """The paths that these published tables, or all, no longer need or never did.
 
-        The library removes none of them: a reader may still be using one, or a running job may
-        be about to publish it.
+        They are only listed: a reader may still be using one, or a running job may be about to
+        publish it.
         """
-        used = {
-            tuple(folder.split("/")[1:3])
-            for table in self._published.tables.values()
-            for folder in (*table["parts"], *table["patches"])
-        }
+        names = [spec.name for spec in specs] or files.names(self.spark, f"{self.folder}/tables/*")
+        used = self.used_folders()
         return [
-            f"{self.folder}/tables/{name}/{write}"
-            for name in files.names(self.spark, f"{self.folder}/tables/*")
-            for write in files.names(self.spark, f"{self.folder}/tables/{name}/*")
-            if (name, write) not in used
+            f"{self.folder}/{folder}"
+            for name in names
+            for folder in folders_except(self.spark, self.folder, name, used)
         ]
 
     def _table(self, spec: TableSpec) -> Table:
         if spec.name in self._changed:
-            return self._changed[spec.name]
+            return Table(spec, self._changed[spec.name].parts)
         if spec.name in self._published.tables:
-            return Table(spec, **self._published.tables[spec.name])
-        return Table(spec, [self.source.read(spec)] if spec in SOURCE_TABLES else [])
+            return Table(spec, self._published.folders(spec.name))
+        original = _SOURCES.get((spec.name, spec.ddl))
+        return Table(spec, [self.source.read(original)] if original else [])
 
     def _with(self, table: Table) -> "Workspace":
         return dataclasses.replace(self, _changed={**self._changed, table.spec.name: table})

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tempoboard.long_run import LongRun
 from tempoboard.plans.compaction import compact_table
 from tempoboard.sources import open_tables
 from tempoboard.sources.schemas import BOARDS, USERS
@@ -25,6 +26,7 @@ from tempoboard.workspace import Workspace
 from tests.support import entry, rows_of, user, values_of
 
 LEFT, RIGHT = (TableSpec(name, "id int, value int", key=("id",)) for name in ("left", "right"))
+IN_FOURS = LEFT.in_blocks("id", 2)
 
 
 @pytest.fixture
@@ -72,28 +74,72 @@ def test_old_folders_survive_any_number_of_appends_and_no_rows_add_none(
     spark, reopen, pairs, out_dir
 ):
     parts = [f"tables/left/{number}" for number in range(5000)]
-    publish(spark, out_dir, Version(), Version(tables={"left": {"parts": parts, "patches": []}}))
+    publish(spark, out_dir, Version(), Version(tables={"left": {"parts": parts}}))
     site = reopen().append(LEFT, pairs((1, 1))).publish()
     site.append(LEFT, pairs((1, 1)).where("id > 1")).publish()
     assert newest(spark, out_dir).tables["left"]["parts"][:-1] == parts
     assert len(list(Path(out_dir).glob("tables/left/*"))) == 1
 
 
-def test_upserts_apply_in_order_and_are_folded_in_only_on_request(reopen, pairs):
+@pytest.mark.parametrize("spec, folders", [(LEFT, 1), (IN_FOURS, 2)], ids=["whole", "in_blocks"])
+def test_upserts_apply_in_order_and_leave_one_folder_per_block(reopen, pairs, spec, folders):
     site = reopen().replace(LEFT, pairs((1, 1), (2, 1), (3, 1))).publish()
     steps = [
         ([(1, 2), (2, 0)], [(1, 2), (3, 1)]),
         ([(1, 0), (2, 3), (2, 0)], [(2, 3), (3, 1)]),
-        ([(4, 4), (9, 0)], [(2, 3), (3, 1), (4, 4)]),
+        ([(4, 4), (9, 0), (12, 5)], [(2, 3), (3, 1), (4, 4), (12, 5)]),
+        ([(12, 0)], [(2, 3), (3, 1), (4, 4)]),
     ]
     for changes, expected in steps:
-        site = site.upsert(
-            LEFT, pairs(*changes).withColumn("deleted", F.col("value") == 0)
-        ).publish()
+        flagged = pairs(*changes).withColumn("deleted", F.col("value") == 0)
+        site = site.upsert(spec, flagged).publish()
         assert rows_of(reopen().read(LEFT)) == expected
-    compacted = site.compact(LEFT).publish()
-    folders = [{Path(file).parent for file in s.read(LEFT).inputFiles()} for s in (site, compacted)]
-    assert list(map(len, folders)) == [4, 1] and rows_of(compacted.read(LEFT)) == expected
+    assert len(site.used_folders()) == folders
+
+
+def test_the_hundredth_small_batch_reads_and_leaves_no_more_than_the_first_ones(
+    spark, reopen, pairs, out_dir
+):
+    site = reopen().replace(IN_FOURS, pairs(*[(id, 0) for id in range(12)])).publish()
+    run, files_read, files_stored = LongRun(spark), [], []
+
+    def counted_up(stored):
+        files_read.append([Path(file).parent.name for file in stored.inputFiles()])
+        return stored.withColumn("value", F.col("value") + 1)
+
+    for _ in range(100):
+        site = run.publish(site.rewrite(IN_FOURS, pairs((5, 0)), counted_up))
+        files_stored.append(len(list(Path(out_dir).glob("tables/**/*"))))
+    assert files_read == [["part=1"]] * 100 and files_stored[1:] == [files_stored[1]] * 99
+    assert values_of(site.read(LEFT), "value") == [0] * 8 + [100] * 4
+
+
+def test_a_long_run_removes_only_its_own_folders_and_keeps_two_versions(spark, reopen, pairs):
+    earlier = reopen().replace(IN_FOURS, pairs((0, 0), (4, 0), (8, 0))).publish()
+    run, versions = LongRun(spark), [earlier]
+    for changes in ([(0, 1), (4, 1)], [(0, 2)], [(0, 3)]):
+        versions.append(run.publish(versions[-1].upsert(IN_FOURS, pairs(*changes))))
+    assert [values_of(versions[n].read(LEFT), "value") for n in (0, 2, 3)] == [
+        [0, 0, 0],
+        [0, 1, 2],
+        [0, 1, 3],
+    ]
+    gone = [f for f in versions[1].used_folders() if not Path(earlier.folder, f).exists()]
+    assert [Path(folder).name for folder in gone] == ["part=0"]
+    unused = [spark.read.parquet(path) for path in versions[3].unused_folders()]
+    assert sorted(rows_of(rows, "id", "value") for rows in unused) == [[(0, 0)], [(0, 2)], [(4, 0)]]
+
+
+def test_extending_adds_only_new_keys(reopen, pairs):
+    site = reopen().extend(IN_FOURS, pairs((1, 1))).publish()
+    site = site.extend(IN_FOURS, pairs((1, 2), (2, 2))).publish()
+    assert rows_of(site.read(LEFT)) == [(1, 1), (2, 2)] and len(site.used_folders()) == 1
+
+
+def test_a_table_with_patches_of_an_older_release_is_refused(spark, reopen, out_dir):
+    publish(spark, out_dir, Version(), Version(tables={"left": {"parts": [], "patches": ["x"]}}))
+    with pytest.raises(ValueError, match="compact_table"):
+        reopen().read(LEFT)
 
 
 def test_the_compaction_job_takes_only_stored_tables(spark, tables, out_dir):
@@ -118,9 +164,7 @@ def test_of_simultaneous_publishers_exactly_one_wins(spark, tmp_path):
 
     def attempt(folder, name):
         start.wait()
-        publish(
-            spark, folder, Version(), Version(tables={"left": {"parts": [name], "patches": []}})
-        )
+        publish(spark, folder, Version(), Version(tables={"left": {"parts": [name]}}))
 
     with ThreadPoolExecutor(4) as pool:
         for folder in (str(tmp_path / str(trial)) for trial in range(100)):
