@@ -1,6 +1,6 @@
 """The three streamed lists with a trailing window, followed together while time passes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,24 @@ from tempoboard.operators.selections import stacked
 from tempoboard.rules import DAY, HALF_HOUR, WEEK
 from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF
+from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming import boards, plays
-from tempoboard.streaming.runner import REPLAY, Delivery, tell_time
+from tempoboard.streaming.runner import REPLAY, Delivery, clock_of, tell_time
 from tempoboard.workspace import Workspace
 
+WINDOW_LISTS = TableSpec(
+    "window_lists",
+    "as_of bigint, feed string, position int, member string, value double",
+    key=("as_of", "feed", "position"),
+    split_by="as_of",
+)
+
+_STREAMS = {
+    "high_pp": plays.stream_high_pp,
+    "trending": plays.stream_trending,
+    "country_activity": boards.stream_country_activity,
+}
+
 
 def stream_window_expiry(
     spark: SparkSession,
@@ -23,30 +37,34 @@ def stream_window_expiry(
     seconds_later: Sequence[int] = (HALF_HOUR, DAY, WEEK, 30 * DAY, 90 * DAY),
     delivery: Delivery = REPLAY,
 ) -> DataFrame:
-    """Show the high-pp feeds, trending maps and country list as stored at a series of clocks.
+    """Store the high-pp feeds, trending maps and country list as they stand at a series of clocks.
 
     The streams catch up at ``as_of``, and are resumed so many ``seconds_later``. They expire what
-    has left its window from their stored state, without reading consumed input again.
+    has left its window from their stored state, without reading consumed input again. Each
+    clock's lists are kept, so a rerun returns the same rows and does only the missing clocks. One
+    that the streams have passed without its lists being kept raises a ``ValueError``.
     """
-    folder, start = Workspace.open(spark, data_dir, out_dir).folder, tell_time(as_of)
+    site, start = Workspace.open(spark, data_dir, out_dir), tell_time(as_of)
     clocks = sorted({start + seconds for seconds in (0, *seconds_later)})
+    for clock in clocks:
+        done = f"{WINDOW_LISTS.name}_{clock}"
+        if site.has_reached(done, clock):
+            continue
+        if any(site.has_reached(clock_of(name), clock + 1) for name in _STREAMS):
+            raise ValueError(f"The streams in {site.folder} have already passed the clock {clock}")
+        options = {"out_dir": site.folder, "as_of": clock, "delivery": delivery}
+        lists = side_by_side(spark, lambda job: job(spark, data_dir, **options), _STREAMS.values())
+        rows = _as_one_listing(*lists).withColumn("as_of", F.lit(clock).cast("long"))
+        site = Workspace.open(spark, data_dir, site.folder)
+        site = site.replace_partitions(WINDOW_LISTS, rows, [clock]).mark(done, clock).publish()
+    return site.read_partitions(WINDOW_LISTS, clocks)
 
-    def over_time(stream: Callable[..., DataFrame]) -> DataFrame:
-        return stacked(
-            stream(spark, data_dir, out_dir=folder, as_of=clock, delivery=delivery).withColumn(
-                "as_of", F.lit(clock).cast("long")
-            )
-            for clock in clocks
-        )
 
+def _as_one_listing(high_pp: DataFrame, trending: DataFrame, countries: DataFrame) -> DataFrame:
     def listing(rows: DataFrame, feed: Column, member: str, value: str) -> DataFrame:
         shown = [F.col(member).cast("string"), F.col(value).cast("double")]
-        return rows.select("as_of", feed, "position", *shown).toDF(
-            "as_of", "feed", "position", "member", "value"
-        )
+        return rows.select(feed, "position", *shown).toDF("feed", "position", "member", "value")
 
-    streams = (plays.stream_high_pp, plays.stream_trending, boards.stream_country_activity)
-    high_pp, trending, countries = side_by_side(spark, over_time, streams)
     return stacked(
         [
             listing(high_pp, F.concat_ws(":", F.lit("high_pp"), "mode"), "id", "pp"),

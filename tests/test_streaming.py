@@ -13,7 +13,7 @@ from tempoboard.catalog import JOBS
 from tempoboard.sinks.schemas import CACHE
 from tempoboard.sources.schemas import SOURCE_TABLES, USERS
 from tempoboard.sql import load_sql
-from tempoboard.streaming import boards, first_places, plays, rating_history, runner
+from tempoboard.streaming import boards, first_places, plays, rating_history, runner, windows
 from tempoboard.streaming.runner import Follow
 from tempoboard.workspace import Workspace
 from tests.support import (
@@ -280,3 +280,64 @@ def test_rating_changes_read_history_only_as_far_back_as_they_are_late(feed_for)
         (later + 5, later + 6, 10, 1),
         (later + 6, None, 20, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    "job, state, column, expected",
+    [
+        (boards.stream_leaderboards, "boards", "pp", [7, 7, 100, 100, 100, 100]),
+        (boards.stream_ban_evictions, "boards", "user_id", [1, 2 << 16]),
+        (boards.stream_country_activity, "counted_ratings", "user_count", [4]),
+    ],
+)
+def test_a_small_batch_opens_only_the_blocks_of_users_that_it_names(
+    feed_for, job, state, column, expected
+):
+    feed, ids = feed_for(job), [1, 1 << 16, 2 << 16]
+    first = [change(seq, id) for seq, id in enumerate(ids)]
+    feed.deliver(users=map(user, ids), boards=map(entry, ids), user_stats_changes=first)
+    news = [change(10, ids[1], 7), change(11, ids[1], mode=7)]
+    with feed.unreadable(f"{state}/*/part=0", f"{state}/*/part=2"):
+        ban = {"channel": "ban", "payload": str(ids[1])}
+        feed.deliver(user_stats_changes=news, ban_messages=[ban])
+    assert values_of(feed.deliver(), column) == expected
+
+
+def test_window_lists_survive_a_stop_around_any_clock_and_a_rerun(
+    spark, tables, out_dir, monkeypatch
+):
+    folder = tables(
+        users=[user(1)],
+        beatmaps=[beatmap(1)],
+        user_stats=[rating(1, latest_pp_awarded=T - 53 * DAY)],
+        user_stats_changes=[change(1, 1, mode=4, latest_pp_awarded=T - 59 * DAY)],
+        scores=[play(1, pp=800.0, time=T), play(2, pp=900.0, time=T + 1), play(3, time=T - WEEK)],
+    )
+    job = partial(windows.stream_window_expiry, spark, folder, out_dir=out_dir)
+    publish, attempts = Workspace.publish, count()
+
+    def unreliable(site):
+        if windows.WINDOW_LISTS.name not in site._changed:
+            return publish(site)
+        if next(attempts) % 2:
+            publish(site)
+        raise InterruptedError
+
+    later = (DAY, WEEK, WEEK + 1800)
+    monkeypatch.setattr(Workspace, "publish", unreliable)
+    for _ in range(8):
+        with pytest.raises(InterruptedError):
+            job(seconds_later=later)
+    # What is exactly one window old no longer counts, and the last clock has no rows at all.
+    assert rows_of(job(seconds_later=later), "as_of", "feed", "member", "value") == [
+        (T, "country_list", "DE", 2),
+        (T, "high_pp:0", "1", 800),
+        (T, "high_pp:0", "2", 900),
+        (T, "trending_beatmaps", "1", 2),
+        (T + DAY, "country_list", "DE", 1),
+        (T + DAY, "high_pp:0", "2", 900),
+        (T + DAY, "trending_beatmaps", "1", 2),
+        (T + WEEK, "trending_beatmaps", "1", 1),
+    ]
+    with pytest.raises(ValueError, match="already passed"):
+        job(seconds_later=(2 * DAY,))
