@@ -10,7 +10,7 @@ from tempoboard.functions.countries import UNKNOWN_BOARD_COUNTRY, board_country
 from tempoboard.functions.modes import is_known_mode, of_mode
 from tempoboard.functions.times import within_last
 from tempoboard.operators.ordering import OrderedGroups, rank
-from tempoboard.operators.selections import players, public_players
+from tempoboard.operators.selections import players, public_players, stacked
 from tempoboard.rules import COUNTRY_SCOPE, GLOBAL_SCOPE, INACTIVITY_LIMIT, MODES
 from tempoboard.sources.schemas import BOARDS
 
@@ -166,6 +166,28 @@ def evict_from_leaderboards(boards: DataFrame, banned_users: DataFrame) -> DataF
     return _eviction(boards, banned_users, "left_anti")
 
 
+def entry_moves(boards: DataFrame, changes: DataFrame, banned_users: DataFrame) -> DataFrame:
+    """The entries that ``board_changes`` and then an eviction alter, by one join with the boards.
+
+    ``old_pp`` and ``new_pp`` are null where the entry is absent.
+    """
+    both = boards.withColumnRenamed("pp", "old_pp").join(changes, list(BOARDS.key), "full")
+    stays = ~F.col("deleted").eqNullSafe(True) & F.isnull("banned_id")
+    new_pp = F.when(stays, F.coalesce("pp", "old_pp")).alias("new_pp")
+    moves = _eviction(both, banned_users, "left").select(*BOARDS.key, "old_pp", new_pp)
+    return moves.where("old_pp IS DISTINCT FROM new_pp")
+
+
+def net_moves(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Two sets of ``entry_moves`` in a row as one; an entry that has moved back drops out."""
+    return (
+        stacked(moves.withColumn("step", F.lit(n)) for n, moves in enumerate([earlier, later]))
+        .groupBy(*BOARDS.key)
+        .agg(F.min_by("old_pp", "step").alias("old_pp"), F.max_by("new_pp", "step").alias("new_pp"))
+        .where("old_pp IS DISTINCT FROM new_pp")
+    )
+
+
 def with_stale_reason(boards: DataFrame, users: DataFrame, user_stats: DataFrame) -> DataFrame:
     """Say in ``reason`` why no refresh will ever reach an entry; null for entries it reaches."""
     homes = players(users, board_country().alias("home"), key="user_id")
