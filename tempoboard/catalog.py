@@ -11,6 +11,7 @@ from tempoboard.plans import (
     compaction,
     cycle,
     delivery,
+    erasure,
     estimates,
     homepage,
     housekeeping,
@@ -19,7 +20,7 @@ from tempoboard.plans import (
     moderation,
     predictions,
 )
-from tempoboard.streaming import boards, first_places, plays, rating_history, windows
+from tempoboard.streaming import boards, first_places, plays, rating_history, rolling, windows
 
 _MODULES = (
     cycle,
@@ -31,12 +32,14 @@ _MODULES = (
     activity,
     moderation,
     housekeeping,
+    erasure,
     compaction,
     estimates,
     predictions,
     plays,
     first_places,
     boards,
+    rolling,
     rating_history,
     windows,
 )
