@@ -34,6 +34,8 @@ _EMBEDDING_RATE, _HALF_RATE_EXAMPLES = 3.0, 10
 _FADING, _FADE_EVERY = 0.93, 10
 # Every filter counts against a text, so harmless words cannot hide an insult, and none falls idle.
 _LEAST_OUTPUT = 0.2
+# The bias must keep up, or common words are silenced in its place and their phrases never found.
+_BIAS_RATE = 2.0
 
 
 class WordNetwork:
@@ -70,6 +72,7 @@ class WordNetwork:
             thinned = [examples[i] * (random.random(examples[i].shape) > _DROPOUT) for i in batch]
             dense, rows, d_vectors = network.gradients(thinned, labels[batch], temperature)
             optimiser.step(dense)
+            network.weights["output_bias"] -= _BIAS_RATE * dense["output_bias"]
             np.maximum(network.weights["output"], _LEAST_OUTPUT, out=network.weights["output"])
 
             pace = min(1, (1 - step / steps) / (1 - _SOFT_SHARE))
