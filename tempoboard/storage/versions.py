@@ -32,13 +32,29 @@ class Version:
         return self.tables[table]["parts"]
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _read(spark: SparkSession, root: str, file_name: str) -> Version:
+    return Version(**json.loads(files.read_text(spark, f"{root}/versions/{file_name}")))
+
+
 def newest(spark: SparkSession, root: str) -> Version:
     """What is published in an output folder; an empty version if nothing is."""
     for name in files.names(spark, f"{root}/versions/*.json", last_only=True):
-        return Version(**json.loads(files.read_text(spark, f"{root}/versions/{name}")))
+        return _read(spark, root, name)
     return Version()
 
 
+def newest_since(spark: SparkSession, root: str, known: Version) -> Version:
+    """``newest`` for a caller who knows a recent version, without listing all those before it."""
+    number = known.number
+    while files.exists(spark, f"{root}/versions/{_file_name(number + 1)}"):
+        number += 1
+    return known if number == known.number else _read(spark, root, _file_name(number))
+
+
 def publish(spark: SparkSession, root: str, base: Version, changes: Version) -> Version:
     """Add a version with the ``changes`` that a job has made to ``base``.
 
@@ -49,7 +65,7 @@ def publish(spark: SparkSession, root: str, base: Version, changes: Version) ->
         version = Version(
             current.number + 1, current.tables | changes.tables, current.progress | changes.progress
         )
-        file_name, text = f"{version.number:010d}.json", json.dumps(asdict(version), indent=1)
+        file_name, text = _file_name(version.number), json.dumps(asdict(version), indent=1)
         if files.create_if_free(spark, f"{root}/versions", file_name, text):
             return version
 

@@ -108,14 +108,15 @@ class StreamJob(GameTables):
         self.spark = spark
         self._name = name
         self._data_dir = str(data_dir)
-        self._out_dir = Workspace.open(spark, data_dir, out_dir).folder
-        self._work_dir = f"{self._out_dir}/streams/{name}"
+        self._site = Workspace.open(spark, data_dir, out_dir)
+        self._work_dir = f"{self._site.folder}/streams/{name}"
         self._delivery = delivery
         self._run = LongRun(spark)
 
     def workspace(self) -> Workspace:
         """The workspace with its source listed afresh, so that changes to it are seen."""
-        return Workspace.open(self.spark, self._data_dir, self._out_dir)
+        self._site = self._site.reopened(self._data_dir)
+        return self._site
 
     def read(self, spec: TableSpec, folder: str | None = None) -> DataFrame:
         """The table as a stream, from ``folder`` if it does not lie with the others."""

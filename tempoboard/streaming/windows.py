@@ -55,7 +55,7 @@ def stream_window_expiry(
         options = {"out_dir": site.folder, "as_of": clock, "delivery": delivery}
         lists = side_by_side(spark, lambda job: job(spark, data_dir, **options), _STREAMS.values())
         rows = _as_one_listing(*lists).withColumn("as_of", F.lit(clock).cast("long"))
-        site = Workspace.open(spark, data_dir, site.folder)
+        site = site.reopened(data_dir)
         site = site.replace_partitions(WINDOW_LISTS, rows, [clock]).mark(done, clock).publish()
     return site.read_partitions(WINDOW_LISTS, clocks)
 

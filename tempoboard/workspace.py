@@ -53,6 +53,11 @@ class Workspace(GameTables):
         folder = str(out_dir).rstrip("/") if out_dir else scratch.new_folder(spark, "output")
         return cls(spark, open_tables(spark, source), folder, versions.newest(spark, folder))
 
+    def reopened(self, source: Source) -> "Workspace":
+        """The same folder as it is published now, without this workspace's own changes."""
+        version = versions.newest_since(self.spark, self.folder, self._published)
+        return Workspace(self.spark, open_tables(self.spark, source), self.folder, version)
+
     def read(self, spec: TableSpec) -> DataFrame:
         rows = self._table(spec).read(self.spark, self.folder)
         covered = self.progress(_coverage(spec))

@@ -14,6 +14,7 @@ from tempoboard.long_run import LongRun
 from tempoboard.plans.compaction import compact_table
 from tempoboard.sources import open_tables
 from tempoboard.sources.schemas import BOARDS, USERS
+from tempoboard.storage import files
 from tempoboard.storage.scratch import (
     LOCAL_SCRATCH_VARIABLE,
     materialize,
@@ -130,6 +131,13 @@ def test_a_long_run_removes_only_its_own_folders_and_keeps_two_versions(spark, r
     assert sorted(rows_of(rows, "id", "value") for rows in unused) == [[(0, 0)], [(0, 2)], [(4, 0)]]
 
 
+def test_reopening_finds_the_newest_version_without_listing_any(reopen, empty, monkeypatch):
+    site = reopen().mark("job", 1).publish()
+    reopen().mark("job", 2).publish().mark("job", 3).publish()
+    monkeypatch.setattr(files, "names", None)
+    assert site.mark("job", 9).reopened(empty).progress("job") == 3
+
+
 def test_extending_adds_only_new_keys(reopen, pairs):
     site = reopen().extend(IN_FOURS, pairs((1, 1))).publish()
     site = site.extend(IN_FOURS, pairs((1, 2), (2, 2))).publish()
