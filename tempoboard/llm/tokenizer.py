@@ -32,6 +32,8 @@ class Tokenizer:
 
         Control strings such as ``</s>`` are ordinary text, while the model's user-defined pieces
         are recognised. A character without a piece is spelled in bytes if there are byte pieces.
+        BPE has one path only. Of a unigram model's equally good paths, the one with the longest
+        last piece wins, and so on backwards.
         """
         transducer = self._transducer
 

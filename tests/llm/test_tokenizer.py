@@ -9,6 +9,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tempoboard.llm import jobs
 from tempoboard.llm.piece_model import Kind, PieceModel
 from tempoboard.llm.tokenizer import DEFAULT_MODEL_NAME, Tokenizer
 from tempoboard.llm.transducer import PieceTransducer
@@ -91,6 +92,21 @@ def test_a_unigram_model_with_rewriting_rules_matches_the_library(user_defined):
         assert (library.decode(own), sum(map(library.get_score, own))) == rated(expected)
 
 
+def test_of_equally_good_paths_the_one_with_the_longest_last_piece_wins():
+    pieces = ["▁", "a", "b", "c", "ab", "bc"]
+    entries = [piece_entry("<unk>", kind=Kind.UNKNOWN), *[piece_entry(p, -1.0) for p in pieces]]
+    transducer, library = both(b"".join(entries))
+    assert transducer.encode(pa.array(["abc"]))[0].as_py() == library.encode("abc") == [1, 2, 6]
+
+
+def test_the_job_gives_the_librarys_ids(spark, samples, bpe):
+    folder = str(samples / "sf0.001")
+    texts = rows_of(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
+    encoded = [(id, bpe[1].encode(text)) for id, text in texts]
+    expected = [(id, ids, True, len(ids)) for id, ids in encoded]
+    assert rows_of(jobs.encoded_documents(spark, folder)) == expected
+
+
 def test_unsupported_models_are_refused():
     with pytest.raises(ValueError, match="unused"):
         PieceModel.parse(piece_entry("ab", kind=Kind.UNUSED))
