@@ -62,6 +62,7 @@ def _nulls_last(*columns: str) -> list[Column]:
     return [key for name in columns for key in (F.isnull(name), F.col(name))]
 
 
+@leaves_only_result
 def events_from_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Read finished rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a log.
 
@@ -84,6 +85,7 @@ def events_from_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     )
 
 
+@leaves_only_result
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Replay a log with the ``EVENT_COLUMNS`` into the ``role`` and ``text`` of each message.
 
