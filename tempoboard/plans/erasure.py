@@ -49,6 +49,7 @@ def erase_deleted_accounts(
     A new output folder then holds no erased row at all. A used one also has the folders that
     earlier runs wrote, and no job removes what another has written. They are no longer read and
     are listed in the table ``outdated_copies``; the erasure is complete once you remove them.
+    What other jobs have derived from the eight tables, such as histories, is not touched.
     """
     site = take_in_export(Workspace.open(spark, data_dir, out_dir), changing=_EXPORTED)
     with scratch_scope(spark):
