@@ -9,9 +9,9 @@ WITH erased_plays AS (
     UNION ALL SELECT 'scores_first', userid,
         EXISTS (FROM erased_plays p WHERE p.rx = f.rx AND p.id = f.scoreid) FROM scores_first f
 ), judged AS (
-    SELECT *, account IS NOT NULL AND account NOT IN (SELECT id FROM users) AS is_deleted,
+    SELECT named.*, account IS NOT NULL AND users.id IS NULL AS is_deleted,
         is_deleted OR lost_play AS is_erased
-    FROM named
+    FROM named LEFT JOIN users ON users.id = account
 )
 SELECT table_name, count(*) FILTER (is_erased) AS erased_rows, count(*) FILTER (NOT is_erased) AS kept_rows,
     count(DISTINCT account) FILTER (is_deleted) AS erased_accounts,
