@@ -41,11 +41,15 @@ def map_texts(
     parts = slices_by_size(lengths[order] + 1, budget)
     results = (function(texts.take(order[part]).fill_null("")) for part in parts)
     result = pa.concat_arrays(list(results) or [function(pa.array([""]))]).take(np.argsort(order))
-    # A Python worker outlives its task, and would hold on to this memory during later stages.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return result
 
 
+def release_memory() -> None:
+    """A Python worker outlives its task, and would hold on to Arrow's memory in later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 

@@ -40,12 +40,17 @@ class Phrases:
 
 def burrows_wheeler(text: np.ndarray, depth: int) -> np.ndarray:
     """The id before each rotation of the text, with the rotations sorted by ``depth`` ids."""
-    keys, bits = np.zeros(len(text), np.int64), int(text.max()).bit_length()
-    for place in range(depth):
-        if int(keys.max()).bit_length() + bits > 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys << bits | np.roll(text, -place)
-    return np.roll(text, 1)[keys.argsort()]
+    order, id_bits = np.arange(len(text), dtype=np.int32), max(1, int(text.max()).bit_length())
+    row_bits = len(text).bit_length()
+    # A radix sort from the last id to the first, with as many ids to a pass as fit beside the row.
+    per_pass = (63 - row_bits) // id_bits
+    for first in reversed(range(0, depth, per_pass)):
+        keys = np.zeros(len(text), np.int64)
+        for place in range(first, min(first + per_pass, depth)):
+            keys = keys << id_bits | np.roll(text, -place)
+        keys = np.sort(keys[order] << row_bits | np.arange(len(text)))
+        order = order[keys & (1 << row_bits) - 1]
+    return np.roll(text, 1)[order]
 
 
 class _Transform:

@@ -12,6 +12,7 @@ filter therefore costs rows in a shuffle, and never changes a count.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.llm import arrays
@@ -30,10 +31,13 @@ from tempoboard.storage.scratch import leaves_only_result, materialize
 UNKNOWN_LANGUAGE = "und"
 # The characters that part words, and those that no phrase crosses either.
 _BLANKS, _STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
+_IN_WORD, _BLANK, _STOP = range(3)
 
 _INDEX_COLUMNS = (
-    "size long, transforms binary, hashes binary, langs array<string>, spellings array<string>"
+    "size long, transforms binary, hashes binary, "
+    "spellings string, lang_numbers binary, langs array<string>"
 )
+_SPELLED_COLUMNS = ["lang", "phrase", "count"]
 # A fingerprint sets three bits in one long of a filter, and a long is meant for three of them.
 _BIT_SHIFTS, _SLOT_SHIFT, _ENTRIES_PER_SLOT = (0, 6, 12), 18, 3
 
@@ -47,7 +51,7 @@ class Sharding:
         filter_bytes: The most that is broadcast for one length of phrases.
     """
 
-    text_bytes: int = 8 << 20
+    text_bytes: int = 3 << 20
     filter_bytes: int = 32 << 20
 
 
@@ -62,6 +66,32 @@ def frequent_phrases(
     phrase crosses a line break or one of ``.,;:!?``. Overlapping occurrences all count, and so do
     repeated rows. A null text is empty and a null language is ``und``. Other columns are ignored.
     """
+    with _in_small_portions(documents.sparkSession, sharding):
+        return _counted(_shards(documents, max_words, sharding), min_count, max_words, sharding)
+
+
+@contextmanager
+def _in_small_portions(spark: SparkSession, sharding: Sharding) -> Iterator[None]:
+    """Make an Arrow batch and a Parquet page hold one shard, instead of all that a task has.
+
+    The JVM copies both into buffers outside its heap, where nothing else bounds them.
+    """
+    settings = {
+        # A batch ends only with the row that fills it, so some room is left for that row.
+        "spark.sql.execution.arrow.maxBytesPerBatch": max(sharding.text_bytes * 7 // 8, 1 << 20),
+        "parquet.page.size.row.check.min": 1,
+    }
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
+def _shards(documents: DataFrame, max_words: int, sharding: Sharding) -> DataFrame:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
 
     def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,23 +99,26 @@ def frequent_phrases(
             sizes = pc.binary_length(batch["text"]).to_numpy() + 1
             for part in arrays.slices_by_size(sizes, sharding.text_bytes):
                 yield _indexed(batch["lang"][part], batch["text"][part], max_words)
+                arrays.release_memory()
 
     texts = documents.select(valid_text(lang).alias("lang"), valid_text("text").alias("text"))
-    shards = materialize(texts.mapInArrow(index_shards, _INDEX_COLUMNS))
+    return materialize(texts.mapInArrow(index_shards, _INDEX_COLUMNS))
+
 
+def _counted(shards: DataFrame, min_count: int, max_words: int, sharding: Sharding) -> DataFrame:
     def totals(rows: DataFrame, *key: str) -> DataFrame:
         summed = rows.groupBy(*key).agg(F.sum("count").alias("count"))
         return materialize(summed.where(F.col("count") >= min_count))
 
     filters = ()
-    for length in range(2, max_words):
+    for length in range(1, max_words):
         found = _from_each(
-            shards.drop("langs", "spellings"),
+            shards.select("size", "transforms", "hashes"),
             lambda shard: shard.fingerprinted(length, filters),
             "fingerprint long, count long",
         )
         bits = _bloom_filter(totals(found, "fingerprint"), sharding.filter_bytes)
-        filters += (documents.sparkSession.sparkContext.broadcast(bits),)
+        filters += (shards.sparkSession.sparkContext.broadcast(bits),)
     spelled = _from_each(
         shards,
         lambda shard: shard.spelled(max_words, filters),
@@ -100,6 +133,7 @@ def _from_each(shards: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_struct_array():
                 yield from rows_of(_Shard(row))
+                arrays.release_memory()
 
     return shards.mapInArrow(read, schema)
 
@@ -108,10 +142,10 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words, and for each the number of its text and whether a stretch ends with it."""
     data, offsets = arrays.bytes_of(pc.ascii_lower(texts))
     data = np.insert(data, offsets[1:], _STOPS[0])
-    in_word, is_stop = (
-        np.isin(np.arange(256), list(characters), invert=invert)[data]
-        for characters, invert in ((_BLANKS + _STOPS, True), (_STOPS, False))
-    )
+    classes = np.full(256, _IN_WORD, np.uint8)
+    classes[list(_BLANKS)], classes[list(_STOPS)] = _BLANK, _STOP
+    classes = np.frombuffer(data.tobytes().translate(classes), np.uint8)
+    in_word, is_stop = classes == _IN_WORD, classes == _STOP
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
     words = arrays.binary_array(data[in_word], arrays.offsets_of(ends - starts))
     words_per_text = np.diff(starts.searchsorted(offsets + np.arange(len(offsets))))
@@ -120,6 +154,11 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, arrays.owners(words_per_text), follows_stop[1:]
 
 
+def _hashes(names: pa.Array) -> np.ndarray:
+    spellings = names.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(names))
+
+
 def _indexed(langs: pa.Array, texts: pa.Array, depth: int) -> pa.RecordBatch:
     """One shard as a row. Its word ids, from 1 on, stand for a spelling in a language."""
     words, text_of_word, ends_stretch = _words(texts)
@@ -133,25 +172,23 @@ def _indexed(langs: pa.Array, texts: pa.Array, depth: int) -> pa.RecordBatch:
     planes = transforms.view(np.uint8).reshape(-1, 4).T.tobytes()
 
     lang, spelling = np.divmod(ids.dictionary.to_numpy(), 1 << 32)
-    lang_hashes, word_hashes = (
-        np.fromiter(map(xxhash.xxh3_64_intdigest, names.to_pylist()), np.uint64, len(names))
-        for names in (langs.dictionary.cast(pa.binary()), words.dictionary)
-    )
-    hashes = arrays.scrambled(lang_hashes)[lang] + word_hashes[spelling]
-    names = langs.dictionary.take(lang), words.dictionary.take(spelling).cast(pa.string())
+    lang_hashes = arrays.scrambled(_hashes(langs.dictionary))
+    hashes = lang_hashes[lang] + _hashes(words.dictionary)[spelling]
+    spellings = arrays.list_array(words.dictionary.take(spelling).cast(pa.string()), [0, len(lang)])
     return pa.record_batch(
         {
             "size": [len(text)],
             "transforms": [pa.compress(planes, "zstd", asbytes=True)],
             "hashes": [hashes.astype("<u8").tobytes()],
-            "langs": arrays.list_array(names[0], [0, len(lang)]),
-            "spellings": arrays.list_array(names[1], [0, len(lang)]),
+            "spellings": pc.binary_join(spellings, " "),
+            "lang_numbers": [lang.astype("<i4").tobytes()],
+            "langs": arrays.list_array(langs.dictionary, [0, len(langs.dictionary)]),
         }
     )
 
 
 class _Shard:
-    """A stored shard, opened for listing the phrases that the filters from length 2 on let by."""
+    """A stored shard, opened for listing the phrases that pass the filter of each length."""
 
     def __init__(self, row: pa.StructScalar):
         self._row, self._hashes = row, np.frombuffer(row["hashes"].as_buffer(), "<u8")
@@ -167,22 +204,25 @@ class _Shard:
 
     def spelled(self, max_words: int, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
         """The ``lang``, ``phrase`` and ``count`` of the phrases of all lengths."""
-        langs, spellings = self._row["langs"].values, self._row["spellings"].values
+        spellings = pc.split_pattern(self._row["spellings"], " ").values
+        names = self._row["langs"].values
+        languages = np.frombuffer(self._row["lang_numbers"].as_buffer(), "<i4")
+
+        def rows(language: np.ndarray, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([names.take(language), phrase, counts], _SPELLED_COLUMNS)
+
+        all_words = np.bincount(languages, self._index.single_words().counts, len(names))
+        yield rows(np.arange(len(names)), pa.repeat("", len(names)), all_words.astype(np.int64))
         for phrases in self._by_length(max_words, filters):
             words = [spellings.take(column - 1) for column in phrases.words.T]
-            lang, phrase = langs.take(phrases.words[:, 0] - 1), pc.binary_join_element_wise
-            rows = {"lang": lang, "phrase": phrase(*words, " "), "count": phrases.counts}
-            yield pa.record_batch(rows)
-            if len(words) == 1:
-                all_words = pa.table(rows | {"phrase": pa.repeat("", len(lang))})
-                sums = all_words.group_by(["lang", "phrase"]).aggregate([("count", "sum")])
-                yield from sums.rename_columns(list(rows)).to_batches()
+            spelled = pc.binary_join_element_wise(*words, " ")
+            yield rows(languages[phrases.words[:, 0] - 1], spelled, phrases.counts)
 
     def _by_length(self, max_words: int, filters: Sequence[Broadcast]) -> Iterator[Phrases]:
-        phrases, extend = self._index.single_words(), self._index.right_extensions
-        yield phrases
-        for step in range(max_words - 1):
-            phrases, extend = extend(phrases), self._index.overlaps
+        phrases = self._index.single_words()
+        for step in range(max_words):
+            if step > 0:
+                phrases = self._index.overlaps(phrases)
             if step < len(filters):
                 phrases = phrases.where(_passes(self._fingerprints(phrases), filters[step].value))
             yield phrases

@@ -94,10 +94,11 @@ def test_collocations_equal_brute_force_with_tiny_shards_or_a_full_filter(
 
 
 def test_a_phrase_that_is_rare_in_every_shard_is_counted_in_full(spark):
-    texts = ["p q r s t"] * 7 + ["u v w"] * 6
+    texts, settings_before = ["p q r s t"] * 7 + ["u v w"] * 6, spark.conf.getAll
     found = frequent_phrases(documents_of(spark, texts), 7, 5, Sharding(text_bytes=1))
     expected = [(" ".join(words), n) for words, n in all_counts(texts, 5).items() if n >= 7]
     assert rows_of(found, "phrase", "count") == sorted(expected)
+    assert spark.conf.getAll == settings_before
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", " ,. "]])
