@@ -135,7 +135,8 @@ class Workspace(GameTables):
         if touched_by is None or not spec.split_by or stored <= {UNSPLIT}:
             return stored
         named = touched_by.select(F.expr(spec.split_by).cast("string").alias("name"))
-        touched = named.where(F.col("name").isin(stored)).distinct().collect()
+        # As text, thousands of names reach the JVM in one call.
+        touched = named.where(f"name IN ({', '.join(map(repr, stored))})").distinct().collect()
         return {row.name for row in touched} | (stored & {UNSPLIT})
 
     def read_partitions(self, spec: TableSpec, partitions: Iterable[str | int]) -> DataFrame:
