@@ -7,7 +7,7 @@ such fences reject nothing in a source that is clean.
 
 Quartiles say little where most peers are copies of one text, or have none of what is counted. So
 the merged sketch of each language sets a least spread: the length of its shorter tail, or what one
-occurrence adds to the ratio of its median document. No threshold or margin is set by hand.
+occurrence adds to the ratio of its median document. No signal has a cutoff or margin of its own.
 
 The sketch is a histogram with geometrically growing bins (DDSketch; Masson et al., VLDB 2019).
 Sketches merge by adding their counts, so they do not depend on partitioning or order, and those
