@@ -20,7 +20,8 @@ from tempoboard.session import shuffle_partitions
 
 LOWEST_SCORE, HIGHEST_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
-_LEAST_SHARE_ROWS = 64
+# Every piece returns its own top lists, so tiny ones would send on most of their pairs.
+_LEAST_SHARE_ROWS = 1024
 
 
 @dataclass(frozen=True)
