@@ -50,6 +50,8 @@ class Mining:
     def __post_init__(self):
         if not 0 <= self.from_percent <= self.to_percent <= 100:
             raise ValueError("The window must lie within 0 to 100 percent")
+        if min(self.positives, self.negatives) < 1:
+            raise ValueError("At least one positive and one negative must be asked for")
 
 
 @leaves_only_result

@@ -57,7 +57,7 @@ def search_in_blocks(
     size: TaskSize,
     may_match: Column | None = None,
 ) -> DataFrame:
-    """Call ``search`` with each block of queries and each piece of vectors; a block may be empty.
+    """Call ``search`` with each block of queries and each piece of vectors, unless one is empty.
 
     Both tables should come from files, and have ``id``, ``vector`` and ``band``, an integer with
     a few hundred values at most. A query is sent only to the pieces for whose ``band`` the
@@ -81,7 +81,10 @@ def search_in_blocks(
     sent_vectors = vectors.withColumn("piece", _own_share(pieces)).withColumn("block", every_block)
     task = ["piece", "block"]
     paired = sent_queries.groupBy(task).cogroup(sent_vectors.groupBy(task))
-    return paired.applyInArrow(search, schema)
+    return paired.applyInArrow(
+        lambda block, piece: search(block, piece) if len(block) and len(piece) else pa.table({}),
+        schema,
+    )
 
 
 class _Shares(NamedTuple):

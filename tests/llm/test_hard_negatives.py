@@ -62,13 +62,13 @@ def test_on_clusters_the_windows_are_certified_after_a_small_part_of_the_product
 
 
 @pytest.mark.parametrize(
-    "mining", [Mining(task=TaskSize(150, 8), cell_rows=4), Mining(2, 3, 0, 100, cell_rows=1)]
+    "mining", [Mining(task=TaskSize(150, 8, 4096), cell_rows=4), Mining(2, 3, 0, 100, cell_rows=1)]
 )
 def test_triples_equal_brute_force_with_ties_a_hot_label_and_odd_vectors(spark, mining):
     rng = np.random.default_rng(1)
     matrix = clustered(rng, 300, 12, 8).tolist() + rng.integers(-2, 3, (100, 8)).tolist()
     odd = [[0] * 8, [], [5], [-3] * 13, [7] * 100_000, [10**9, 1 - 10**9], [10**12] * 8]
-    odd += [[10**12] * 7, [-(10**11)] * 8]
+    odd += [[10**12] * 7, [-(10**11)] * 8, *[[n] * 5000 for n in range(6)]]
     vectors = matrix + [matrix[0]] * 200 + odd
     labels = rng.choice([0, 0, 0, 1, 2, 3], len(vectors)).tolist()
     rows = list(zip(range(len(vectors)), labels, vectors))
