@@ -160,7 +160,7 @@ def _searched(visits: DataFrame, maps: DataFrame, length: int) -> DataFrame:
 
 def _search_piece(block: pa.Table, piece: pa.Table, length: int) -> pa.Table:
     def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-        return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+        return pc.list_flatten(vectors).to_numpy().reshape(-1, _FACTORS)
 
     piece = piece.sort_by("beatmap_id")
     ids, played = piece["beatmap_id"].to_numpy(), block["played"].combine_chunks()
