@@ -139,10 +139,13 @@ def _neighbourhoods(index: DataFrame) -> DataFrame:
         is_shared |= F.col("slices").isNotNull()
     home = F.min("lowest").over(document).alias("home")
     company = F.sum("members").over(document).alias("company")
-    shared = materialize(counted.where(is_shared).select("bucket", "id", home, company))
-    hoods = materialize(shared.groupBy("bucket").agg(F.min("home").alias("hood")))
-    members = join_lookup(shared, hoods, ["bucket"], spread_by="id")
-    return materialize(members.select("hood", "id", "company").distinct())
+    shared = materialize(counted.where(is_shared).select("bucket", SALT, "id", home, company))
+    hood = F.min("home").over(bucket)
+    if hot is not None:
+        sliced = shared.join(F.broadcast(hot), "bucket").groupBy("bucket")
+        shared = shared.join(F.broadcast(sliced.agg(F.min("home").alias("hood"))), "bucket", "left")
+        hood = F.coalesce("hood", hood)
+    return materialize(shared.select(hood.alias("hood"), "id", "company").distinct())
 
 
 @leaves_only_result
