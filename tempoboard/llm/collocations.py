@@ -49,14 +49,14 @@ def mine_collocations(
     counts = frequent_phrases(documents, selection.min_count, selection.max_words, sharding)
     candidates = _with_extensions(counts.where("length >= 2").withColumnRenamed("count", "a"))
     absorbed = 100 * F.greatest("left_extension", "right_extension")
-    cuts = materialize(
+    cuts = (
         candidates.where(absorbed < selection.absorb_percent * F.col("a"))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
         .withColumns({"l_part": _part("cut"), "r_part": _part("cut - length"), "n_part": F.lit("")})
     )
     for name in ("l", "r", "n"):
         lookup = counts.selectExpr("lang", f"phrase AS {name}_part", f"count AS {name}")
-        cuts = join_lookup(cuts, lookup, ["lang", f"{name}_part"], spread_by="phrase")
+        cuts = join_lookup(materialize(cuts), lookup, ["lang", f"{name}_part"], spread_by="phrase")
 
     score = F.expr("(CAST(a AS decimal(19,0)) * n * 1000) div (CAST(l AS decimal(19,0)) * r)")
     extensions = ["left_extension", "right_extension"]

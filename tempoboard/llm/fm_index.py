@@ -11,6 +11,7 @@ length and takes the same time however repetitive the text is.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -58,7 +59,7 @@ class _Transform:
 
     def __init__(self, last_column: np.ndarray):
         ordered = np.sort(last_column.astype(np.int64) << 32 | np.arange(len(last_column)))
-        self.first_column = (ordered >> 32).astype(np.int32)
+        self._first_column = (ordered >> 32).astype(np.int32)
         self._to_first = np.empty(len(ordered), np.int32)
         self._to_first[ordered & 0xFFFFFFFF] = np.arange(len(ordered), dtype=np.int32)
 
@@ -67,7 +68,7 @@ class _Transform:
         parents, offsets = arrays.owners(phrases.counts), arrays.offsets_of(phrases.counts)
         rows = self._to_first[arrays.ranges(phrases.starts, phrases.counts)]
         rows = np.sort(parents << 32 | rows) & 0xFFFFFFFF
-        before = self.first_column[rows]
+        before = self._first_column[rows]
         is_head = before != np.roll(before, 1)
         is_head[offsets[:-1]] = True
         heads = np.flatnonzero(is_head)
@@ -83,11 +84,19 @@ class BidirectionalIndex:
     """The index of a text, from ``burrows_wheeler`` of the text and of its mirror image."""
 
     def __init__(self, transform: np.ndarray, mirrored_transform: np.ndarray):
-        self._plain, self._mirrored = _Transform(transform), _Transform(mirrored_transform)
+        self._transforms = transform, mirrored_transform
+
+    @cached_property
+    def _plain(self) -> _Transform:
+        return _Transform(self._transforms[0])
+
+    @cached_property
+    def _mirrored(self) -> _Transform:
+        return _Transform(self._transforms[1])
 
     def single_words(self) -> Phrases:
         """All phrases of one word."""
-        counts = np.bincount(self._plain.first_column)
+        counts = np.bincount(self._transforms[0])
         words, starts = np.arange(len(counts), dtype=np.int32), arrays.offsets_of(counts)[:-1]
         occurs = (words != BORDER) & (counts > 0)
         return Phrases(words[:, None], counts, starts, starts).where(occurs)
@@ -102,7 +111,8 @@ class BidirectionalIndex:
 
     def overlaps(self, phrases: Phrases) -> Phrases:
         """The phrases that are both a left and a right extension of these."""
-        is_reached = np.zeros(len(self._plain.first_column), bool)
-        is_reached[self.right_extensions(phrases).starts] = True
-        longer = self.left_extensions(phrases)
-        return longer.where(is_reached[longer.starts])
+        to_the_right = self.right_extensions(phrases)
+        if phrases.words.shape[1] == 1:
+            return to_the_right.where(np.isin(to_the_right.words[:, 1], phrases.words))
+        to_the_left = self.left_extensions(phrases)
+        return to_the_right.where(np.isin(to_the_right.starts, to_the_left.starts, kind="table"))

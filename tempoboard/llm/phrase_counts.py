@@ -5,15 +5,18 @@ distinct phrases with their counts, and Spark adds these up. However common a ph
 is, a shard sends one row for it.
 
 Most longer phrases occur once, and listing them all would shuffle several times the corpus. But a
-frequent phrase extends a frequent one on either side. So the lengths are counted in turn by
-fingerprint, and a Bloom filter of the frequent ones tells the shards which to extend. Only the
-last pass spells phrases out and counts them by their text. A collision of fingerprints or a full
-filter therefore costs rows in a shuffle, and never changes a count.
+frequent phrase extends a frequent one on either side. So the lengths are counted in turn, and a
+Bloom filter of the frequent ones tells the shards which to extend. Words are counted by their
+text, and longer phrases at first by a short fingerprint. A last pass spells out those that are
+left and counts them by their text too. A collision of fingerprints or a full filter therefore
+costs rows in a shuffle, and never changes a count.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +40,9 @@ _INDEX_COLUMNS = (
     "size long, transforms binary, hashes binary, "
     "spellings string, lang_numbers binary, langs array<string>"
 )
-_SPELLED_COLUMNS = ["lang", "phrase", "count"]
+_SPELLED, _FINGERPRINTED = "lang string, phrase string, count long", "fingerprint int, count long"
 # A fingerprint sets three bits in one long of a filter, and a long is meant for three of them.
-_BIT_SHIFTS, _SLOT_SHIFT, _ENTRIES_PER_SLOT = (0, 6, 12), 18, 3
+_BIT_SHIFTS, _ENTRIES_PER_SLOT = (14, 20, 26), 3
 
 
 @dataclass(frozen=True)
@@ -66,20 +69,23 @@ def frequent_phrases(
     phrase crosses a line break or one of ``.,;:!?``. Overlapping occurrences all count, and so do
     repeated rows. A null text is empty and a null language is ``und``. Other columns are ignored.
     """
-    with _in_small_portions(documents.sparkSession, sharding):
+    with _sparing_settings(documents.sparkSession, sharding):
         return _counted(_shards(documents, max_words, sharding), min_count, max_words, sharding)
 
 
 @contextmanager
-def _in_small_portions(spark: SparkSession, sharding: Sharding) -> Iterator[None]:
-    """Make an Arrow batch and a Parquet page hold one shard, instead of all that a task has.
+def _sparing_settings(spark: SparkSession, sharding: Sharding) -> Iterator[None]:
+    """Session settings that keep the passes small, for the length of a block.
 
-    The JVM copies both into buffers outside its heap, where nothing else bounds them.
+    An Arrow batch and a Parquet page hold one shard, since the JVM copies both into buffers outside
+    its heap. A pass frees its shuffle files when it ends, and not at some later garbage collection.
     """
     settings = {
         # A batch ends only with the row that fills it, so some room is left for that row.
         "spark.sql.execution.arrow.maxBytesPerBatch": max(sharding.text_bytes * 7 // 8, 1 << 20),
         "parquet.page.size.row.check.min": 1,
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     }
     with ExitStack() as undo:
         for name, value in settings.items():
@@ -106,26 +112,25 @@ def _shards(documents: DataFrame, max_words: int, sharding: Sharding) -> DataFra
 
 
 def _counted(shards: DataFrame, min_count: int, max_words: int, sharding: Sharding) -> DataFrame:
-    def totals(rows: DataFrame, *key: str) -> DataFrame:
-        summed = rows.groupBy(*key).agg(F.sum("count").alias("count"))
-        return materialize(summed.where(F.col("count") >= min_count))
-
-    filters = ()
-    for length in range(1, max_words):
-        found = _from_each(
-            shards.select("size", "transforms", "hashes"),
-            lambda shard: shard.fingerprinted(length, filters),
-            "fingerprint long, count long",
-        )
-        bits = _bloom_filter(totals(found, "fingerprint"), sharding.filter_bytes)
-        filters += (shards.sparkSession.sparkContext.broadcast(bits),)
-    spelled = _from_each(
-        shards,
-        lambda shard: shard.spelled(max_words, filters),
-        "lang string, phrase string, count long",
-    )
+    def totals(rows_of: Callable, schema: str, *read: str) -> DataFrame:
+        rows = _from_each(shards.select(*read), rows_of, schema)
+        return rows.groupBy(rows.drop("count").columns).agg(F.sum("count").alias("count"))
+
+    def filter_of(counts: DataFrame) -> Broadcast:
+        frequent = materialize(counts.where(is_frequent).select("fingerprint"))
+        return shards.sparkSession.sparkContext.broadcast(_bloom_filter(frequent, sharding))
+
+    is_frequent, unspelled = F.col("count") >= min_count, ("size", "transforms", "hashes")
+    words = materialize(totals(_Shard.words, f"{_SPELLED}, fingerprint int", "*"))
+    filters = (filter_of(words),)
+    for _ in range(2, max_words):
+        extensions = partial(_Shard.extensions, filters=filters)
+        filters += (filter_of(totals(extensions, _FINGERPRINTED, *unspelled)),)
+    phrases = totals(partial(_Shard.phrases, filters=filters[: max_words - 1]), _SPELLED, "*")
+    all_words = words.groupBy("lang", F.lit("")).sum("count")
+    counts = phrases.union(words.drop("fingerprint")).union(all_words).where(is_frequent)
     length = F.size(F.array_remove(F.split("phrase", " "), ""))
-    return totals(spelled, "lang", "phrase").withColumn("length", length)
+    return materialize(counts.withColumn("length", length))
 
 
 def _from_each(shards: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
@@ -179,7 +184,7 @@ def _indexed(langs: pa.Array, texts: pa.Array, depth: int) -> pa.RecordBatch:
         {
             "size": [len(text)],
             "transforms": [pa.compress(planes, "zstd", asbytes=True)],
-            "hashes": [hashes.astype("<u8").tobytes()],
+            "hashes": [hashes.astype("<u4").tobytes()],
             "spellings": pc.binary_join(spellings, " "),
             "lang_numbers": [lang.astype("<i4").tobytes()],
             "langs": arrays.list_array(langs.dictionary, [0, len(langs.dictionary)]),
@@ -191,59 +196,60 @@ class _Shard:
     """A stored shard, opened for listing the phrases that pass the filter of each length."""
 
     def __init__(self, row: pa.StructScalar):
-        self._row, self._hashes = row, np.frombuffer(row["hashes"].as_buffer(), "<u8")
+        self._row, self._hashes = row, np.frombuffer(row["hashes"].as_buffer(), "<u4")
         planes = pa.decompress(row["transforms"].as_buffer(), 8 * row["size"].as_py(), "zstd")
         transforms = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4")
         self._index = BidirectionalIndex(*transforms.reshape(2, -1))
 
-    def fingerprinted(self, length: int, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
-        """The ``fingerprint`` and ``count`` of the phrases of this length."""
-        *_, phrases = self._by_length(length, filters)
-        fingerprints = self._fingerprints(phrases).view(np.int64)
-        yield pa.record_batch({"fingerprint": fingerprints, "count": phrases.counts})
+    def words(self) -> Iterator[pa.RecordBatch]:
+        """All words, spelled out and with their fingerprints."""
+        words = self._index.single_words()
+        for rows in self._spelled([words]):
+            yield rows.append_column("fingerprint", pa.array(self._fingerprints(words)))
 
-    def spelled(self, max_words: int, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
-        """The ``lang``, ``phrase`` and ``count`` of the phrases of all lengths."""
-        spellings = pc.split_pattern(self._row["spellings"], " ").values
-        names = self._row["langs"].values
-        languages = np.frombuffer(self._row["lang_numbers"].as_buffer(), "<i4")
+    def extensions(self, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+        """By fingerprint, the phrases of the first length that has no filter yet."""
+        *_, phrases = self._by_length(filters)
+        yield pa.record_batch({"fingerprint": self._fingerprints(phrases), "count": phrases.counts})
 
-        def rows(language: np.ndarray, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([names.take(language), phrase, counts], _SPELLED_COLUMNS)
-
-        all_words = np.bincount(languages, self._index.single_words().counts, len(names))
-        yield rows(np.arange(len(names)), pa.repeat("", len(names)), all_words.astype(np.int64))
-        for phrases in self._by_length(max_words, filters):
-            words = [spellings.take(column - 1) for column in phrases.words.T]
-            spelled = pc.binary_join_element_wise(*words, " ")
-            yield rows(languages[phrases.words[:, 0] - 1], spelled, phrases.counts)
+    def phrases(self, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+        """Spelled out, the phrases from two words up to that length."""
+        return self._spelled(islice(self._by_length(filters), 1, None))
 
-    def _by_length(self, max_words: int, filters: Sequence[Broadcast]) -> Iterator[Phrases]:
+    def _by_length(self, filters: Sequence[Broadcast]) -> Iterator[Phrases]:
         phrases = self._index.single_words()
-        for step in range(max_words):
-            if step > 0:
-                phrases = self._index.overlaps(phrases)
-            if step < len(filters):
-                phrases = phrases.where(_passes(self._fingerprints(phrases), filters[step].value))
+        for bits in filters:
+            phrases = phrases.where(_passes(self._fingerprints(phrases), bits.value))
             yield phrases
+            phrases = self._index.overlaps(phrases)
+        yield phrases
+
+    def _spelled(self, lengths: Iterable[Phrases]) -> Iterator[pa.RecordBatch]:
+        spellings = pc.split_pattern(self._row["spellings"], " ").values
+        languages = np.frombuffer(self._row["lang_numbers"].as_buffer(), "<i4")
+        for phrases in lengths:
+            words = [spellings.take(column - 1) for column in phrases.words.T]
+            lang = self._row["langs"].values.take(languages[phrases.words[:, 0] - 1])
+            phrase = pc.binary_join_element_wise(*words, " ")
+            yield pa.record_batch({"lang": lang, "phrase": phrase, "count": phrases.counts})
 
     def _fingerprints(self, phrases: Phrases) -> np.ndarray:
         fingerprints = np.zeros(len(phrases.counts), np.uint64)
         for column in phrases.words.T:
             fingerprints = arrays.scrambled(fingerprints + self._hashes[column - 1])
-        return fingerprints
+        return fingerprints.astype(np.int32)
 
 
-def _bloom_filter(frequent: DataFrame, most_bytes: int) -> np.ndarray:
-    slots = min(frequent.count() // _ENTRIES_PER_SLOT + 1, most_bytes // 8)
-    slot = F.shiftrightunsigned("fingerprint", _SLOT_SHIFT) % slots
-    mask = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {n}) & 63))" for n in _BIT_SHIFTS)
-    filled = frequent.groupBy(slot).agg(F.bit_or(F.expr(mask))).toArrow()
+def _bloom_filter(frequent: DataFrame, sharding: Sharding) -> np.ndarray:
+    # An odd number of slots makes the slot depend on all bits of a fingerprint.
+    slots = min(frequent.count() // _ENTRIES_PER_SLOT, sharding.filter_bytes // 8 - 1) | 1
+    mask = " | ".join(f"shiftleft(1L, shiftright(fingerprint, {n}) & 63)" for n in _BIT_SHIFTS)
+    filled = frequent.groupBy(F.pmod("fingerprint", slots)).agg(F.bit_or(F.expr(mask))).toArrow()
     bits = np.zeros(slots, np.int64)
     bits[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bits.view(np.uint64)
+    return bits
 
 
 def _passes(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    mask = np.bitwise_or.reduce([np.uint64(1) << (fingerprints >> n & 63) for n in _BIT_SHIFTS])
-    return bits[(fingerprints >> _SLOT_SHIFT) % len(bits)] & mask == mask
+    mask = np.bitwise_or.reduce([np.int64(1) << (fingerprints >> n & 63) for n in _BIT_SHIFTS])
+    return bits[fingerprints % len(bits)] & mask == mask
