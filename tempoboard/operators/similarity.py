@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tempoboard.operators.audiences import PAIR, as_side, pairs_sharing_quiet_players
 from tempoboard.operators.selections import on_maps
-from tempoboard.operators.skew import SALT, hot_keys, join_lookup, salted
-from tempoboard.session import shuffle_partitions
+from tempoboard.operators.sieve import sift
+from tempoboard.operators.skew import hot_keys, in_bounded_tasks, join_lookup
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
 MIN_AUDIENCE = 5
@@ -45,9 +45,13 @@ def similar_beatmaps(
     played = on_maps(plays.where(F.col("userid").isNotNull()), maps)
     members = materialize(played.select("beatmap_id", "userid").distinct())
     pairs = materialize(candidate_pairs(members, min_similarity, min_audience))
+    a, b = (
+        sift(as_side(members, side, "userid"), pairs, [f"{side}_beatmap_id"]).possible
+        for side in "ab"
+    )
     shared = (
-        pairs.join(as_side(members, "a", "userid"), "a_beatmap_id")
-        .join(as_side(members, "b", "userid"), ["b_beatmap_id", "userid"], "left_semi")
+        pairs.join(a, "a_beatmap_id")
+        .join(b, ["b_beatmap_id", "userid"], "left_semi")
         .groupBy(PAIR)
         .agg(F.count("*").alias("shared_players"))
     )
@@ -70,8 +74,12 @@ def candidate_pairs(members: DataFrame, min_similarity: Fraction, min_audience:
     sheets = math.ceil(math.log(_MISS_RATE) / math.log1p(-band_chance) / _BANDS_PER_SHEET)
     signatures = materialize(_signatures(members, sheets).where(F.col("size") >= min_audience))
     index = signatures.select("beatmap_id", F.explode("buckets").alias("bucket"))
-    shared = materialize(index.groupBy("bucket").count().where(F.col("count") > 1))
-    met = materialize(join_lookup(index, shared, ["bucket"], spread_by="beatmap_id"))
+    # Nearly every bucket has a single map, so there is nothing to add up before the shuffle.
+    entries = signatures.count() * sheets * _BANDS_PER_SHEET
+    buckets = in_bounded_tasks(index.select("bucket"), ["bucket"], entries)
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    meeting = materialize(sift(index, shared, ["bucket"]).possible)
+    met = materialize(join_lookup(meeting, shared, ["bucket"], spread_by="beatmap_id"))
     is_crowded = F.col("count") > _MAPS_PER_BUCKET
     in_crowds = met.where(is_crowded).select("beatmap_id")
     compared = met.where(~is_crowded).join(signatures.drop("buckets"), "beatmap_id")
@@ -97,9 +105,18 @@ def candidate_pairs(members: DataFrame, min_similarity: Fraction, min_audience:
 
 def _signatures(members: DataFrame, sheets: int) -> DataFrame:
     """Per map: its audience's ``size``, one of its ``buckets`` per band, and the ``parities``."""
-    # With a map's players side by side, they are reduced before any sheet is shuffled.
-    spread = salted(members, ["beatmap_id"], hot_keys(members, ["beatmap_id"]), F.col("userid"))
-    gathered = spread.repartition(shuffle_partitions(members.sparkSession), "beatmap_id", SALT)
+    # Sheets are far larger than most audiences. With a map's players in one task, none of its
+    # sheets is shuffled. Only the few maps that are too large for that are reduced in parts.
+    key = ["beatmap_id"]
+    hot = hot_keys(members, key)
+    ordinary = members if hot is None else members.join(F.broadcast(hot), key, "left_anti")
+    signatures = _min_hashed(in_bounded_tasks(ordinary, key, members.count()), sheets)
+    if hot is None:
+        return signatures
+    return signatures.union(_min_hashed(members.join(F.broadcast(hot), key, "left_semi"), sheets))
+
+
+def _min_hashed(members: DataFrame, sheets: int) -> DataFrame:
     hashes = [f"hash{number}" for number in range(_HASHES_PER_SHEET)]
     lowest = [F.min(F.xxhash64("seed", F.lit(n))).alias(name) for n, name in enumerate(hashes)]
     buckets = [
@@ -108,7 +125,7 @@ def _signatures(members: DataFrame, sheets: int) -> DataFrame:
     ]
     parity = F.expr(" | ".join(f"shiftleft({name} & 1, {n})" for n, name in enumerate(hashes)))
     return (
-        gathered.withColumn("sheet", F.explode(F.sequence(F.lit(1), F.lit(sheets))))
+        members.withColumn("sheet", F.explode(F.sequence(F.lit(1), F.lit(sheets))))
         .withColumn("seed", F.xxhash64("sheet", "userid"))
         .groupBy("beatmap_id", "sheet")
         .agg(F.count("*").alias("size"), *lowest)

@@ -1,5 +1,6 @@
 """Hot keys: how many rows of one key a task may get, which keys have more, and salting them."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,14 +11,35 @@ from tempoboard.session import shuffle_partitions
 
 # The session setting for the size up to which a group is never worth splitting.
 MIN_SLICE_ROWS = "spark.tempoboard.minSliceRows"
+# The session setting for how many rows one task should sort or aggregate in the heavy steps.
+TASK_ROWS = "spark.tempoboard.taskRows"
 
 SALT = "_salt"
 
 _DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_TASK_ROWS = 1_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 
 
+def needed_partitions(spark: SparkSession, total_rows: int) -> int:
+    """The fewest partitions that keep a task's share of the rows within ``TASK_ROWS``."""
+    return math.ceil(total_rows / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))))
+
+
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], total_rows: int) -> DataFrame:
+    """Partition by a key, for a step that holds ``total_rows`` rows in memory over all its tasks.
+
+    Spark sizes tasks by their compressed input and never exceeds the session's number of
+    partitions, so their memory would grow with the table. A small step is still left to it.
+    """
+    spark = rows.sparkSession
+    needed = needed_partitions(spark, total_rows)
+    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    return rows.repartition(max(needed, shuffle_partitions(spark)), *key)
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The size of the slices that larger groups are split into.
 

@@ -5,7 +5,7 @@ Each row builder gives a row that passes every rule, so a test names only what m
 
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -138,6 +138,21 @@ def cached_ids(spark):
     return set(spark.sparkContext._jsc.getPersistentRDDs())
 
 
+def shuffled_bytes(spark, action):
+    """The size of the shuffle files that a call leaves on the local disk."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    action()
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def _in_order(rows):
     """Sort rows with nulls first, and by fractions last since those may differ by rounding."""
 
