@@ -8,6 +8,7 @@ from tempoboard.functions.times import a_day_earlier, ceil_to, within_last
 from tempoboard.operators.countries import located_players
 from tempoboard.operators.ordering import top_overall, top_per_group
 from tempoboard.operators.selections import ranked_maps
+from tempoboard.operators.skew import in_bounded_tasks
 from tempoboard.rules import DAY, WEEK
 from tempoboard.storage.scratch import materialize
 
@@ -43,7 +44,7 @@ def trending_backfill(plays: DataFrame, beatmaps: DataFrame, as_of: int) -> Data
     in_lists = (
         daily.join(ranked_maps(beatmaps, "beatmap_id"), "beatmap_md5")
         # With each map's days in one task, their seven copies are summed without a shuffle.
-        .repartition("beatmap_id")
+        .transform(in_bounded_tasks, ["beatmap_id"], past.count() * (WEEK // DAY))
         .withColumn("as_of", F.explode(F.sequence("day_end", last_list, F.lit(DAY))))
     )
     weekly = _counted(in_lists, "as_of", "beatmap_id")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tempoboard.catalog import JOBS
 from tempoboard.operators.selections import on_maps
-from tests.support import DAY, WEEK, T, first_place, rows_of, settings
+from tempoboard.operators.skew import TASK_ROWS
+from tests.support import DAY, WEEK, T, beatmap, first_place, play, rows_of, settings
 
 
 @pytest.fixture
@@ -38,6 +39,18 @@ def test_trending_reads_two_columns_of_one_week_and_counts_before_joining(plan_o
     assert plan.index("TakeOrderedAndProject") < plan.index("Join") < counting
 
 
+@pytest.mark.parametrize("plays, tasks", [(100, 10), (300, 30)])
+def test_more_plays_give_the_trending_backfill_more_tasks(spark, plan_of, tables, plays, tasks):
+    folder = tables(
+        scores=[play(id, on=id) for id in range(plays)], beatmaps=map(beatmap, range(plays))
+    )
+    with settings(spark, {TASK_ROWS: "70"}):
+        plan = plan_of("trending_backfill", folder)
+        lists = rows_of(JOBS["trending_backfill"](spark, folder))
+    assert re.search(rf"hashpartitioning\(beatmap_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert lists == [(T, id + 1, id, 1, None) for id in range(10)]
+
+
 def test_the_high_pp_feed_filters_in_the_scan_and_cuts_down_before_its_last_shuffle(plan_of):
     plan = plan_of("high_pp_plays")
     (scan,) = scans_of(plan, "scores_ap")
