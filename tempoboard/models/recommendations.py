@@ -12,6 +12,8 @@ The lists equal those from scoring every unplayed map, but most maps are never s
 3. A task takes one piece and a block of players, and skips most of the piece by ``MapClusters``.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from tempoboard.models.map_clusters import MapClusters
 from tempoboard.operators.ordering import top_per_group, with_rank
 from tempoboard.operators.selections import on_maps, public_players, ranked_maps
+from tempoboard.operators.sieve import sift
 from tempoboard.operators.skew import join_lookup, useful_partitions
 from tempoboard.rules import LIST_LENGTH, WEEK
 from tempoboard.session import side_by_side
@@ -33,6 +36,8 @@ POPULARITY_MEMORY = WEEK
 
 _FACTORS = 16
 _FITTING = {"rank": _FACTORS, "maxIter": 5, "implicitPrefs": True, "alpha": 10.0, "regParam": 0.1}
+# The most pairs of player and map in a block of the fit. Each takes up to 100 bytes in its task.
+_FIT_BLOCK_PAIRS = 1 << 23
 # Values are added up as decimals, so that close scores keep their order from run to run.
 _ADDEND = "decimal(14,7)"
 # The maps of a task, and the numbers that describe its players. Neither affects the result.
@@ -75,7 +80,7 @@ def fit_vectors(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = join_lookup(history, items, ["beatmap_id"], spread_by="userid").join(
         players.select("userid", F.col("id").alias("user")), "userid"
     )
-    blocks = useful_partitions(history)
+    blocks = _fit_blocks(history)
     als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, seed=0, **_FITTING)
     model = als.fit(materialize(pairs.select("user", "item", F.lit(1.0).alias("rating"))))
 
@@ -92,6 +97,16 @@ def fit_vectors(history: DataFrame) -> tuple[DataFrame, DataFrame]:
         _release(model)
 
 
+def _fit_blocks(history: DataFrame) -> int:
+    """As few blocks as the cores and a task's memory allow.
+
+    In every pass, ALS sends a vector once to each block that holds one of its pairs.
+    """
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    fitting_memory = math.ceil(history.count() / _FIT_BLOCK_PAIRS)
+    return max(min(useful_partitions(history), cores), fitting_memory)
+
+
 def _release(model: ALSModel) -> None:
     """ALS leaves its factors cached, and has no call to free them."""
     for factors in (model.userFactors, model.itemFactors):
@@ -103,19 +118,18 @@ def top_lists(players: DataFrame, maps: DataFrame, history: DataFrame, length: i
     ranked = with_rank(maps.withColumn("norm", _norm("traits")), [], [-F.col("norm"), "beatmap_id"])
     maps = materialize(ranked.withColumn("piece", F.expr(f"int((rank - 1) div {_PIECE_MAPS})")))
     pieces = maps.groupBy("piece").agg(F.max("norm").alias("longest"), F.max("bonus").alias("top"))
-    played = (
-        join_lookup(history, maps.select("beatmap_id", "piece"), ["beatmap_id"], spread_by="userid")
-        .groupBy("userid", "piece")
-        .agg(F.collect_list("beatmap_id").alias("played"))
-    )
+    places = maps.select("beatmap_id", "piece")
 
-    def search(visits: DataFrame) -> DataFrame:
+    def search(visits: DataFrame, known: DataFrame) -> DataFrame:
+        played = known.groupBy("userid", "piece").agg(F.collect_list("beatmap_id").alias("played"))
         visits = visits.select("userid", "piece", "likes", "floor")
         visits = materialize(visits.join(played, ["userid", "piece"], "left"))
         return _searched(visits, maps, length)
 
     no_floor = F.lit(float("-inf"))
-    first = materialize(search(players.withColumns({"piece": F.lit(0), "floor": no_floor})))
+    everybody = players.withColumns({"piece": F.lit(0), "floor": no_floor})
+    in_first = history.join(F.broadcast(places.where("piece = 0")), "beatmap_id")
+    first = materialize(search(everybody, in_first))
     later_pieces = pieces.where("piece > 0")
     if later_pieces.isEmpty():
         return _best(first, length)
@@ -128,7 +142,9 @@ def top_lists(players: DataFrame, maps: DataFrame, history: DataFrame, length: i
         .select("*", F.inline(later_pieces.agg(F.collect_list(F.struct("*"))).scalar()))
         .where(bound >= F.col("floor"))
     )
-    return _best(first.union(search(going_on)), length)
+    theirs = materialize(sift(history.drop("last_time"), going_on, ["userid"]).possible)
+    in_later = join_lookup(theirs, places.where("piece > 0"), ["beatmap_id"], spread_by="userid")
+    return _best(first.union(search(going_on, in_later)), length)
 
 
 def _norm(vector: str) -> Column:

@@ -317,6 +317,22 @@ def test_recommendations_equal_scoring_every_unplayed_map(spark, tables, monkeyp
         assert offered == pytest.approx({map_id: unplayed[map_id] for map_id in best})
 
 
+@pytest.mark.parametrize("block_pairs, blocks", [(10_000, 4), (500, 6)])
+def test_the_fit_has_more_blocks_than_cores_only_to_save_memory(
+    spark, as_if_large, monkeypatch, block_pairs, blocks
+):
+    def stop_at_the_fit(als, _):
+        raise InterruptedError(als.getNumUserBlocks(), als.getNumItemBlocks())
+
+    history = spark.range(3000).selectExpr("id % 50 AS userid", "id AS beatmap_id", "1 last_time")
+    monkeypatch.setattr(recommendations.ALS, "fit", stop_at_the_fit)
+    monkeypatch.setattr(recommendations, "_FIT_BLOCK_PAIRS", block_pairs)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        with pytest.raises(InterruptedError) as stop:
+            recommendations.fit_vectors(history)
+    assert stop.value.args == (blocks, blocks)
+
+
 def test_the_scored_share_falls_as_the_maps_grow_and_the_lists_stay_exact():
     rng, shares = np.random.default_rng(0), []
     genres = rng.normal(size=(40, 16))
