@@ -19,7 +19,6 @@ from tempoboard.operators.ordering import (
 )
 from tempoboard.operators.selections import (
     all_modes,
-    as_lookup,
     on_maps,
     players,
     public_players,
@@ -27,6 +26,7 @@ from tempoboard.operators.selections import (
     stacked,
     with_mode,
 )
+from tempoboard.operators.sieve import sift
 from tempoboard.rules import DAY, REFRESH_INTERVAL, WEEK
 from tempoboard.storage.scratch import leaves_only_result, materialize
 
@@ -147,13 +147,10 @@ def plays_around_log_entries(rap_logs: DataFrame, plays: DataFrame) -> DataFrame
     probes = entries.withColumn("shift", F.explode(F.lit([-WEEK, 0, WEEK]))).select(
         "userid", (F.col("datetime") + F.col("shift")).alias("time"), "log_id", "shift"
     )
-    logged_accounts = as_lookup(entries.select("userid").distinct())
-    their_plays = (
-        plays.where(has_time())
-        .select("userid", "time", "rx", "id", "pp")
-        .join(logged_accounts, "userid", "left_semi")
-    )
-    timeline = stacked([their_plays, probes])
+    is_placed = has_time() & F.isnotnull("userid")
+    placed = plays.where(is_placed).select("userid", "time", "rx", "id", "pp")
+    # No probe reads the plays of an account without entries, so a few of those do no harm.
+    timeline = stacked([sift(placed, entries, ["userid"]).possible, probes])
 
     is_probe, week = F.col("log_id").isNotNull(), floor_to(F.col("time"), WEEK)
     # With the week leading the struct, its maximum holds the best pp of the nearest week.

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tempoboard.operators.skew import slice_rows
+from tempoboard.operators.skew import in_bounded_tasks, needed_partitions, slice_rows
 from tempoboard.rules import LIST_LENGTH
 from tempoboard.storage.scratch import materialize
 
@@ -171,6 +171,7 @@ class OrderedGroups:
     _rows: DataFrame
     _by: list[str]
     _order: Order
+    _row_count: int
 
     @classmethod
     def of(
@@ -184,7 +185,8 @@ class OrderedGroups:
         if not by:
             rows, by, from_files = rows.withColumn(_EVERYTHING, F.lit(0)), [_EVERYTHING], False
         rows = rows if from_files else materialize(rows)
-        groups, row_count = cls(rows, list(by), order), rows.count()
+        row_count = rows.count()
+        groups = cls(rows, list(by), order, row_count)
         size = slice_rows(rows.sparkSession, row_count)
         return groups._cut(size) if row_count > size else groups
 
@@ -201,6 +203,8 @@ class OrderedGroups:
             rows = rows.join(F.broadcast(self._carry(values)), [*self._by, _SLICE], "left")
             partition = [*self._by, _SLICE, _SALT]
             carried = {name: F.col("_carry")[name] for name in values}
+        if needed_partitions(rows.sparkSession, self._row_count) > 1:
+            rows = in_bounded_tasks(rows, partition, self._row_count)
         windows = _Windows(Window.partitionBy(partition), self._order)
         results = [
             value.combine(value.within(windows), carried[name]).alias(name)

@@ -43,11 +43,13 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[str], total_rows: int) -> Da
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The size of the slices that larger groups are split into.
 
-    It is a fixed fraction of a shuffle partition. The number of split groups and of their slices
-    therefore depends on the number of partitions alone, and tables about them can be broadcast.
+    It is a fixed fraction of a partition, which holds no more than ``TASK_ROWS``. The number of
+    split groups and of their slices therefore depends on the number of partitions alone, and tables
+    about them can be broadcast.
     """
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    return max(smallest, total_rows // (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    partitions = max(shuffle_partitions(spark), needed_partitions(spark, total_rows))
+    return max(smallest, total_rows // (_SLICES_PER_PARTITION * partitions))
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tempoboard.operators import ordering
 from tempoboard.operators.ordering import OrderedGroups
-from tempoboard.operators.skew import MIN_SLICE_ROWS, kept_by_key
+from tempoboard.operators.skew import MIN_SLICE_ROWS, TASK_ROWS, kept_by_key
 from tempoboard.storage.scratch import materialize
 from tests.support import cached_ids, rows_of, settings
 
@@ -102,3 +102,13 @@ def test_rows_kept_by_key_join_like_a_plain_join_and_spread_the_hot_key(spark, r
         assert rows_of(joined) == rows_of(rows.join(values, "team", "left"))
         assert largest_task(joined) < ROWS / 5
     assert cached_ids(spark) <= cached_before
+
+
+@pytest.mark.parametrize("by", [["team"], ["id"], []])
+def test_windows_get_more_tasks_than_the_session_has_partitions(spark, rows, as_if_large, by):
+    with settings(spark, {TASK_ROWS: "200"}):
+        ranked = ordering.with_rank(rows, by, ["level", "id"])
+        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.size(F.collect_list("rank")))
+        assert max(size for _, size in tasks.collect()) <= 4 * 200
+    plain = F.rank().over(Window.partitionBy(*by).orderBy("level", "id"))
+    assert rows_of(ranked) == rows_of(rows.withColumn("rank", plain))
