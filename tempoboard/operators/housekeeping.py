@@ -14,6 +14,7 @@ from tempoboard.operators.selections import (
     players,
     stacked,
 )
+from tempoboard.operators.sieve import sift
 from tempoboard.rules import COUNTING, DAY
 from tempoboard.storage.scratch import materialize
 
@@ -84,14 +85,15 @@ def repeated_submissions(plays: DataFrame) -> DataFrame:
     """The plays that equal one with a lower id in all else, each with the play to keep instead.
 
     Few plays are repeats, so only an eight-byte fingerprint of each is counted at first. Whole
-    rows are compared just where a fingerprint occurs twice.
+    rows are shuffled and compared just where a fingerprint occurs twice.
     """
     content = plays.drop("id").columns
     marked = plays.select(
         "id", F.struct(*content).alias("content"), F.xxhash64(*content).alias("fingerprint")
     )
     recurring = materialize(marked.groupBy("fingerprint").count().where(F.col("count") > 1))
-    suspects = materialize(marked.join(recurring, "fingerprint", "left_semi").drop("fingerprint"))
+    sifted = sift(marked, recurring, ["fingerprint"]).possible
+    suspects = materialize(sifted.join(recurring, "fingerprint", "left_semi").drop("fingerprint"))
     groups = suspects.groupBy("content").agg(
         F.min("id").alias("kept_id"), F.count("*").alias("copies")
     )
@@ -107,15 +109,15 @@ def ingestion_changes(known: DataFrame, new: DataFrame, as_of: int) -> DataFrame
 
     The flags are ``is_new``, ``is_purged`` and ``deleted``; a play that is deleted but not purged
     is a resubmission. The known plays are clean and have lower ids, so only new ones can be that,
-    and only known plays of the same second as a new one need to be compared.
+    and only known plays with the same player and second as a new one need to be compared.
     """
     purged = _is_purged(as_of).eqNullSafe(True)
     candidates = new.where(~purged)
-    second = F.zeroifnull("time").alias("second")
-    seconds = as_lookup(candidates.select("rx", second).distinct())
-    near = known.select("*", second).join(seconds, ["rx", "second"], "left_semi").drop("second")
-    repeats = repeated_submissions(materialize(near).unionByName(candidates))
-    arrivals = new.join(repeats, ["rx", "id"], "left").withColumn("is_new", F.lit(True))
+    near = materialize(sift(known, candidates, ["rx", "userid", "time"]).possible)
+    repeats = materialize(repeated_submissions(near.unionByName(candidates)))
+    suspects, others = sift(new, repeats, ["rx", "id"])
+    checked = stacked([suspects.join(repeats, ["rx", "id"], "left"), others])
+    arrivals = checked.withColumn("is_new", F.lit(True))
     return stacked([arrivals, known.where(_is_purged(as_of))]).select(
         *new.columns,
         F.isnotnull("is_new").alias("is_new"),

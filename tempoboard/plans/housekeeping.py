@@ -148,7 +148,9 @@ def _ingested(site: Workspace, as_of: int) -> Workspace:
         is_known = F.lit(False) if last_id is None else F.col("id") <= last_id
         known.append(plays.where(is_known))
         new.append(plays.where(~is_known))
-    changes = materialize(housekeeping.ingestion_changes(stacked(known), stacked(new), as_of))
+    # The new plays are read several times, and every read must see the same ones.
+    arrived = materialize(stacked(new)) if site.source.is_live else stacked(new)
+    changes = materialize(housekeeping.ingestion_changes(stacked(known), arrived, as_of))
 
     highest = _highest_ids(changes.where("is_new"))
     for rx, spec in SCORE_TABLES.items():

@@ -5,6 +5,7 @@ from itertools import pairwise
 from random import Random
 
 from tempoboard.operators.graphs import connected_components
+from tempoboard.operators.housekeeping import ingestion_changes
 from tempoboard.operators.similarity import MIN_SIMILARITY, candidate_pairs, similar_beatmaps
 from tempoboard.plans import activity, homepage, housekeeping, maps, moderation
 from tempoboard.sql import load_sql
@@ -19,6 +20,7 @@ from tests.support import (
     play,
     query_rows,
     rows_of,
+    shuffled_bytes,
     user,
     values_of,
 )
@@ -219,3 +221,24 @@ def test_ingestion_adds_new_plays_once_and_removed_ones_never_return(spark, tabl
     ]
     site = Workspace.open(spark, tables(scores=[*second, play(9)]), out_dir)
     assert values_of(site.plays, "id") == [1, 3, 7, 9]
+
+
+def test_ingestion_shuffles_fingerprints_instead_of_whole_plays(spark, as_if_large):
+    # Play 39998 repeats a known play, and play 39999 a new one.
+    original = "CASE id WHEN 39998 THEN 5 WHEN 39999 THEN 30000 ELSE id END"
+    plays = spark.range(40_000).selectExpr(
+        "id",
+        "0 AS rx",
+        "3 AS completed",
+        f"nullif({original}, 5) AS userid",
+        f"{original} % 1000 AS time",
+        f"md5(string({original})) AS beatmap_md5",
+    )
+
+    def ingest():
+        changes = ingestion_changes(plays.where("id < 20000"), plays.where("id >= 20000"), T)
+        expected = [(id, True, False, id >= 39_998) for id in range(20_000, 40_000)]
+        found = [(r.id, r.is_new, r.is_purged, r.deleted) for r in changes.collect()]
+        assert sorted(found) == expected
+
+    assert shuffled_bytes(spark, ingest) < 40_000 * 20
