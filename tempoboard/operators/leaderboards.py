@@ -11,6 +11,7 @@ from tempoboard.functions.modes import is_known_mode, of_mode
 from tempoboard.functions.times import within_last
 from tempoboard.operators.ordering import OrderedGroups, rank
 from tempoboard.operators.selections import players, public_players, stacked
+from tempoboard.operators.sieve import sift
 from tempoboard.rules import COUNTRY_SCOPE, GLOBAL_SCOPE, INACTIVITY_LIMIT, MODES
 from tempoboard.sources.schemas import BOARDS
 
@@ -54,6 +55,13 @@ def leaderboard_eligibility(users: DataFrame, user_stats: DataFrame, as_of: int)
     )
 
 
+def ratings_affecting(boards: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
+    """The ratings that may alter the boards. A lapsed one does only if it has an entry to lose."""
+    rated, active = user_stats.where(is_rated()), is_active(as_of).eqNullSafe(True)
+    lapsed = sift(rated.where(~active), boards, ["user_id", "mode"]).possible
+    return rated.where(active).unionByName(lapsed)
+
+
 def listed_ratings(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
     """The eligible ratings alone, with both tables filtered before they are joined."""
     owners = public_players(users, board_country().alias("country"), key="user_id")

@@ -1,18 +1,18 @@
 """Jobs about ratings, leaderboards and countries."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.operators import countries, leaderboards, ratings
+from tempoboard.operators.sieve import sift
 from tempoboard.plans.exports import take_in_export
 from tempoboard.plans.maintenance import Maintenance
 from tempoboard.rules import DAY
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_FEED_END, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks.key_value import command_batches
-from tempoboard.sinks.schemas import COUNTRY_LIST, USER_BLOCK_BITS
+from tempoboard.sinks.schemas import COUNTRY_LIST, USER_BLOCK_BITS, USER_BLOCK_COUNT
 from tempoboard.sources import GameTables, Source, open_tables
 from tempoboard.sources.schemas import BOARDS, USER_STATS
 from tempoboard.storage.scratch import materialize, scratch_scope
@@ -28,7 +28,7 @@ BOARD_COMMANDS = TableSpec(
 # Stored under the source table's name, so that later jobs read the merged statistics.
 MERGED_STATS = TableSpec(
     USER_STATS.name, f"{USER_STATS.ddl}, change_seq bigint, action string", key=USER_STATS.key
-).in_blocks("user_id", USER_BLOCK_BITS)
+).in_blocks("user_id", USER_BLOCK_BITS, USER_BLOCK_COUNT)
 RANK_HISTORY = TableSpec(
     "rank_history",
     "as_of bigint, mode int, user_id bigint, pp bigint, rank bigint, previous_rank bigint",
@@ -155,9 +155,15 @@ def player_profiles(
 
 def with_changes_merged(site: Workspace, changes: DataFrame) -> Workspace:
     """Merge rating changes into the blocks of the stored statistics that they name."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        named, others = sift(stored, changes, ratings.RATING_KEY)
+        kept = others.fillna({"action": "kept"})
+        return ratings.merge_stat_changes(named, changes).unionByName(kept)
+
     if not site.holds(MERGED_STATS):
         site = site.replace(MERGED_STATS, ratings.as_unmerged(site.user_stats))
-    return site.rewrite(MERGED_STATS, changes, partial(ratings.merge_stat_changes, changes=changes))
+    return site.rewrite(MERGED_STATS, changes, merged)
 
 
 def merge_stat_changes(

@@ -16,7 +16,10 @@ OUTBOX = TableSpec(
 # A job that changes a few rows at a time stores a table in blocks, and rewrites only those that it
 # touches. A block spans 65,536 users, a million log rows, or twelve days.
 USER_BLOCK_BITS, TIME_BLOCK_BITS = 16, 20
-BOARD_BLOCKS = BOARDS.in_blocks("user_id", USER_BLOCK_BITS)
-USER_BLOCKS = USERS.in_blocks("id", USER_BLOCK_BITS)
+# Active users are scattered over all ids, so a batch touches most of their blocks and pays for each
+# folder. Their block numbers wrap around at as many as Spark lists without starting a job.
+USER_BLOCK_COUNT = 32
+BOARD_BLOCKS = BOARDS.in_blocks("user_id", USER_BLOCK_BITS, USER_BLOCK_COUNT)
+USER_BLOCKS = USERS.in_blocks("id", USER_BLOCK_BITS, USER_BLOCK_COUNT)
 LOG_BLOCKS = RAP_LOGS.in_blocks("id", 20)
 OUTBOX_BLOCKS = OUTBOX.in_blocks("deadline", TIME_BLOCK_BITS)

@@ -19,7 +19,8 @@ class TableSpec:
     """A table's name, its columns as DDL, its key and the columns that partition its files.
 
     A table that jobs read or replace piecemeal has instead a ``split_by``: a SQL expression whose
-    every value, a number or a plain word, gets folders of its own.
+    every value, a number or a plain word, gets folders of its own. If it numbers ``blocks``, its
+    values lie below that count.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     split_by: str | None = None
+    blocks: int | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -36,9 +38,13 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def in_blocks(self, column: str, bits: int) -> "TableSpec":
-        """The same table, split into blocks of ``2 ** bits`` consecutive values of a column."""
-        return replace(self, split_by=f"pmod(shiftright({column}, {bits}), {_BLOCKS})")
+    def in_blocks(self, column: str, bits: int, blocks: int = _BLOCKS) -> "TableSpec":
+        """The same table, split into blocks of ``2 ** bits`` consecutive values of a column.
+
+        Their numbers wrap around at ``blocks``. A stored table may go on with a divisor of that.
+        """
+        split_by = f"pmod(shiftright({column}, {bits}), {blocks})"
+        return replace(self, split_by=split_by, blocks=blocks)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns. Nothing is cast: a mismatch raises ``SchemaError``."""

@@ -17,7 +17,7 @@ from tempoboard.operators.restrictions import BAN_CHANNEL
 from tempoboard.operators.selections import stacked
 from tempoboard.rules import INACTIVITY_LIMIT, REFRESH_INTERVAL
 from tempoboard.settings import DEFAULT_FEED_END
-from tempoboard.sinks.schemas import BOARD_BLOCKS, COUNTRY_LIST, USER_BLOCK_BITS
+from tempoboard.sinks.schemas import BOARD_BLOCKS, COUNTRY_LIST, USER_BLOCK_BITS, USER_BLOCK_COUNT
 from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import TableSpec
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob, tell_time
@@ -30,7 +30,7 @@ COUNTED_RATINGS = TableSpec(
     "counted_ratings",
     "user_id bigint, mode int, change_seq bigint, country string, interval_end bigint",
     key=("user_id", "mode"),
-).in_blocks("user_id", USER_BLOCK_BITS)
+).in_blocks("user_id", USER_BLOCK_BITS, USER_BLOCK_COUNT)
 COUNTRY_TALLY = TableSpec(
     "country_tally",
     "country string, interval_end bigint, user_count bigint",

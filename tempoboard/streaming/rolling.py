@@ -90,10 +90,12 @@ def advance(
     """One step: merge the changes, refresh the boards, and restrict the users who are due."""
     if changes is not None:
         site = with_changes_merged(site, changes).flush()
-    frozen = materialize(site.users.where(freeze_due(as_of)))
-    eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, as_of)
+    users, boards = site.users, site.boards
+    frozen = materialize(users.where(freeze_due(as_of)))
+    ratings = leaderboards.ratings_affecting(boards, site.user_stats, as_of)
+    eligibility = leaderboards.leaderboard_eligibility(users, ratings, as_of)
     moves = materialize(
-        leaderboards.entry_moves(site.boards, leaderboards.board_changes(eligibility), frozen)
+        leaderboards.entry_moves(boards, leaderboards.board_changes(eligibility), frozen)
     )
     entries = moves.withColumns({"pp": F.col("new_pp"), "deleted": F.isnull("new_pp")})
     site = _with_history(site.upsert(BOARD_BLOCKS, entries), moves, as_of)

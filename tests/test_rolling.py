@@ -102,3 +102,32 @@ def test_the_stream_nets_the_batches_of_one_clock_and_sees_a_new_freeze(spark, t
     feed.set(USERS, [user(1, country="XX", frozen=T + 1), user(2, country="XX")])
     history = rows_of(feed.deliver(as_of=T + 1800), "as_of", "user_id", "old_pp", "new_pp")
     assert history == [(T, 1, None, 20), (T + 1800, 1, 20, None)]
+
+
+def test_widely_spread_ids_do_not_multiply_the_folders_of_a_step(spark, tables, out_dir):
+    ids = [number << 16 for number in range(100)]
+    folder = tables(
+        users=[user(id, country="XX") for id in ids],
+        user_stats=map(rating, ids),
+        user_stats_changes=[change(seq, id, 150) for seq, id in enumerate(ids)],
+    )
+    portions = {T + DAY: open_tables(spark, folder).user_stats_changes}
+    history = rolling.catch_up(spark, folder, portions, out_dir=out_dir)
+    assert rows_of(history, "user_id", "new_pp") == [(id, 150) for id in ids]
+    for table in ("user_stats", "boards", "users"):
+        assert len(list(Path(out_dir).glob(f"tables/{table}/*/part=*"))) == 32
+
+
+def test_boards_that_were_stored_in_more_blocks_are_still_patched(spark, tables, out_dir):
+    near, far = 3 << 16, 35 << 16
+    folder = tables(
+        users=[user(far, country="XX")],
+        user_stats=[rating(far, 150)],
+        boards=[entry(near), entry(far)],
+    )
+    site = Workspace.open(spark, folder, out_dir)
+    site.replace(BOARDS.in_blocks("user_id", 16), site.boards).publish()
+    rolling.catch_up(spark, folder, {T + DAY: site.user_stats_changes}, out_dir=out_dir)
+    site = Workspace.open(spark, folder, out_dir)
+    assert rows_of(site.boards, "user_id", "pp") == [(near, 1), (far, 150)]
+    assert site.partitions(BOARDS) == {"3"}
