@@ -7,16 +7,15 @@ is, a shard sends one row for it.
 Most longer phrases occur once, and listing them all would shuffle several times the corpus. But a
 frequent phrase extends a frequent one on either side. So the lengths are counted in turn, and a
 Bloom filter of the frequent ones tells the shards which to extend. Words are counted by their
-text, and longer phrases at first by a short fingerprint. A last pass spells out those that are
-left and counts them by their text too. A collision of fingerprints or a full filter therefore
-costs rows in a shuffle, and never changes a count.
+text, and longer phrases by the short, exact keys of ``phrase_keys``. The first sum is thus final,
+and a frequent phrase is spelled out once, not by every shard that holds it. Only the filters use
+fingerprints, so a collision or a full filter costs rows in a shuffle, and never changes a count.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempoboard.llm import arrays
+from tempoboard.llm import arrays, phrase_keys
 from tempoboard.llm.columns import valid_text
 from tempoboard.llm.fm_index import BORDER, BidirectionalIndex, Phrases, burrows_wheeler
 from tempoboard.storage.scratch import leaves_only_result, materialize
@@ -40,7 +39,7 @@ _INDEX_COLUMNS = (
     "size long, transforms binary, hashes binary, "
     "spellings string, lang_numbers binary, langs array<string>"
 )
-_SPELLED, _FINGERPRINTED = "lang string, phrase string, count long", "fingerprint int, count long"
+_SPELLED, _KEYED = "lang string, phrase string, count long", "key binary, count long"
 # A fingerprint sets three bits in one long of a filter, and a long is meant for three of them.
 _BIT_SHIFTS, _ENTRIES_PER_SLOT = (14, 20, 26), 3
 
@@ -52,10 +51,12 @@ class Sharding:
     Attributes:
         text_bytes: The text of a shard, unless a single document is longer.
         filter_bytes: The most that is broadcast for one length of phrases.
+        vocabulary_bytes: The most that is broadcast to give common words short numbers.
     """
 
     text_bytes: int = 3 << 20
     filter_bytes: int = 32 << 20
+    vocabulary_bytes: int = 16 << 20
 
 
 @leaves_only_result
@@ -112,25 +113,39 @@ def _shards(documents: DataFrame, max_words: int, sharding: Sharding) -> DataFra
 
 
 def _counted(shards: DataFrame, min_count: int, max_words: int, sharding: Sharding) -> DataFrame:
-    def totals(rows_of: Callable, schema: str, *read: str) -> DataFrame:
-        rows = _from_each(shards.select(*read), rows_of, schema)
+    def totals(rows_of: Callable, schema: str) -> DataFrame:
+        rows = _from_each(shards, rows_of, schema)
         return rows.groupBy(rows.drop("count").columns).agg(F.sum("count").alias("count"))
 
-    def filter_of(counts: DataFrame) -> Broadcast:
-        frequent = materialize(counts.where(is_frequent).select("fingerprint"))
-        return shards.sparkSession.sparkContext.broadcast(_bloom_filter(frequent, sharding))
+    is_frequent, broadcast = F.col("count") >= min_count, shards.sparkSession.sparkContext.broadcast
+    words = materialize(totals(_Shard.words, _SPELLED))
+    all_words = words.groupBy("lang", F.lit("")).agg(F.sum("count").alias("count"))
+    frequent, filters = _fingerprinted(words.where(is_frequent), 1), ()
+    vocabulary = broadcast(phrase_keys.vocabulary_of(frequent, sharding.vocabulary_bytes))
+    counts = frequent.drop("fingerprint").union(all_words.where(is_frequent))
+    for length in range(2, max_words + 1):
+        filters += (broadcast(_bloom_filter(frequent, sharding)),)
+        keyed = totals(partial(_Shard.extensions, filters=filters, vocabulary=vocabulary), _KEYED)
+        frequent = _fingerprinted(keyed.where(is_frequent), length, vocabulary)
+        counts = counts.union(frequent.drop("fingerprint"))
+    words_of_phrase = F.array_remove(F.split("phrase", " "), "")
+    return materialize(counts.withColumn("length", F.size(words_of_phrase)))
+
+
+def _fingerprinted(
+    counts: DataFrame, length: int, vocabulary: Broadcast | None = None
+) -> DataFrame:
+    """Phrases of one length, spelled out and fingerprinted. Keys need their ``vocabulary``."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = phrase_keys.spelled(batch, length, vocabulary.value) if vocabulary else [batch]
+            for rows in parts:
+                words = _hashes(pc.split_pattern(rows["phrase"], " ").flatten()).reshape(-1, length)
+                hashes = (_lang_hashes(rows["lang"])[:, None] + words).astype("<u4")
+                yield rows.append_column("fingerprint", pa.array(_fingerprints(hashes)))
 
-    is_frequent, unspelled = F.col("count") >= min_count, ("size", "transforms", "hashes")
-    words = materialize(totals(_Shard.words, f"{_SPELLED}, fingerprint int", "*"))
-    filters = (filter_of(words),)
-    for _ in range(2, max_words):
-        extensions = partial(_Shard.extensions, filters=filters)
-        filters += (filter_of(totals(extensions, _FINGERPRINTED, *unspelled)),)
-    phrases = totals(partial(_Shard.phrases, filters=filters[: max_words - 1]), _SPELLED, "*")
-    all_words = words.groupBy("lang", F.lit("")).sum("count")
-    counts = phrases.union(words.drop("fingerprint")).union(all_words).where(is_frequent)
-    length = F.size(F.array_remove(F.split("phrase", " "), ""))
-    return materialize(counts.withColumn("length", length))
+    return materialize(counts.mapInArrow(fingerprint, f"{_SPELLED}, fingerprint int"))
 
 
 def _from_each(shards: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
@@ -164,6 +179,18 @@ def _hashes(names: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(names))
 
 
+def _lang_hashes(langs: pa.Array) -> np.ndarray:
+    return arrays.scrambled(_hashes(langs))
+
+
+def _fingerprints(hashes: np.ndarray) -> np.ndarray:
+    """The fingerprint of each phrase, from a row with the hashes of its words."""
+    fingerprints = np.zeros(len(hashes), np.uint64)
+    for column in hashes.T:
+        fingerprints = arrays.scrambled(fingerprints + column)
+    return fingerprints.astype(np.int32)
+
+
 def _indexed(langs: pa.Array, texts: pa.Array, depth: int) -> pa.RecordBatch:
     """One shard as a row. Its word ids, from 1 on, stand for a spelling in a language."""
     words, text_of_word, ends_stretch = _words(texts)
@@ -177,8 +204,7 @@ def _indexed(langs: pa.Array, texts: pa.Array, depth: int) -> pa.RecordBatch:
     planes = transforms.view(np.uint8).reshape(-1, 4).T.tobytes()
 
     lang, spelling = np.divmod(ids.dictionary.to_numpy(), 1 << 32)
-    lang_hashes = arrays.scrambled(_hashes(langs.dictionary))
-    hashes = lang_hashes[lang] + _hashes(words.dictionary)[spelling]
+    hashes = _lang_hashes(langs.dictionary)[lang] + _hashes(words.dictionary)[spelling]
     spellings = arrays.list_array(words.dictionary.take(spelling).cast(pa.string()), [0, len(lang)])
     return pa.record_batch(
         {
@@ -196,48 +222,47 @@ class _Shard:
     """A stored shard, opened for listing the phrases that pass the filter of each length."""
 
     def __init__(self, row: pa.StructScalar):
-        self._row, self._hashes = row, np.frombuffer(row["hashes"].as_buffer(), "<u4")
+        self._hashes = np.frombuffer(row["hashes"].as_buffer(), "<u4")
+        self._spellings = pc.split_pattern(row["spellings"], " ").values
+        self._lang_numbers = np.frombuffer(row["lang_numbers"].as_buffer(), "<i4")
+        self._langs = row["langs"].values
         planes = pa.decompress(row["transforms"].as_buffer(), 8 * row["size"].as_py(), "zstd")
         transforms = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4")
         self._index = BidirectionalIndex(*transforms.reshape(2, -1))
 
     def words(self) -> Iterator[pa.RecordBatch]:
-        """All words, spelled out and with their fingerprints."""
+        """All words, spelled out."""
         words = self._index.single_words()
-        for rows in self._spelled([words]):
-            yield rows.append_column("fingerprint", pa.array(self._fingerprints(words)))
-
-    def extensions(self, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
-        """By fingerprint, the phrases of the first length that has no filter yet."""
-        *_, phrases = self._by_length(filters)
-        yield pa.record_batch({"fingerprint": self._fingerprints(phrases), "count": phrases.counts})
-
-    def phrases(self, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
-        """Spelled out, the phrases from two words up to that length."""
-        return self._spelled(islice(self._by_length(filters), 1, None))
+        lang, phrase = self._spelled(words.words)
+        yield pa.record_batch({"lang": lang, "phrase": phrase, "count": words.counts})
 
-    def _by_length(self, filters: Sequence[Broadcast]) -> Iterator[Phrases]:
+    def extensions(
+        self, filters: Sequence[Broadcast], vocabulary: Broadcast
+    ) -> Iterator[pa.RecordBatch]:
+        """By key, the phrases of the first length that has no filter yet."""
         phrases = self._index.single_words()
         for bits in filters:
-            phrases = phrases.where(_passes(self._fingerprints(phrases), bits.value))
-            yield phrases
-            phrases = self._index.overlaps(phrases)
-        yield phrases
-
-    def _spelled(self, lengths: Iterable[Phrases]) -> Iterator[pa.RecordBatch]:
-        spellings = pc.split_pattern(self._row["spellings"], " ").values
-        languages = np.frombuffer(self._row["lang_numbers"].as_buffer(), "<i4")
-        for phrases in lengths:
-            words = [spellings.take(column - 1) for column in phrases.words.T]
-            lang = self._row["langs"].values.take(languages[phrases.words[:, 0] - 1])
-            phrase = pc.binary_join_element_wise(*words, " ")
-            yield pa.record_batch({"lang": lang, "phrase": phrase, "count": phrases.counts})
-
-    def _fingerprints(self, phrases: Phrases) -> np.ndarray:
-        fingerprints = np.zeros(len(phrases.counts), np.uint64)
-        for column in phrases.words.T:
-            fingerprints = arrays.scrambled(fingerprints + self._hashes[column - 1])
-        return fingerprints.astype(np.int32)
+            wanted = _passes(_fingerprints(self._hashes[phrases.words - 1]), bits.value)
+            phrases = self._index.overlaps(phrases.where(wanted))
+        numbers = self._numbers(phrases.words, vocabulary.value)
+        is_numbered = (numbers != phrase_keys.NO_NUMBER).all(axis=1)
+        keys = phrase_keys.by_numbers(numbers[is_numbered])
+        yield pa.record_batch({"key": keys, "count": phrases.counts[is_numbered]})
+        keys = phrase_keys.by_text(*self._spelled(phrases.words[~is_numbered]))
+        yield pa.record_batch({"key": keys, "count": phrases.counts[~is_numbered]})
+
+    def _numbers(self, ids: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
+        """The shard's word ids as numbers in the vocabulary."""
+        used = np.flatnonzero(np.bincount(ids.ravel()))
+        numbers = np.zeros(len(self._hashes) + 1, np.uint32)
+        numbers[used] = phrase_keys.numbers_of(*self._spelled(used[:, None]), vocabulary)
+        return numbers[ids]
+
+    def _spelled(self, ids: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """The language and the text of each row of word ids."""
+        words = [self._spellings.take(column - 1) for column in ids.T]
+        lang = self._langs.take(self._lang_numbers[ids[:, 0] - 1])
+        return lang, pc.binary_join_element_wise(*words, " ")
 
 
 def _bloom_filter(frequent: DataFrame, sharding: Sharding) -> np.ndarray:

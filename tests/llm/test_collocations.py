@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tempoboard.llm import collocations, jobs
+from tempoboard.llm import collocations, jobs, phrase_counts, phrase_keys
 from tempoboard.llm.collocations import Selection, mine_collocations
 from tempoboard.llm.fm_index import BORDER, BidirectionalIndex, burrows_wheeler
 from tempoboard.llm.phrase_counts import Sharding, frequent_phrases
@@ -101,6 +101,44 @@ def test_a_phrase_that_is_rare_in_every_shard_is_counted_in_full(spark):
     assert spark.conf.getAll == settings_before
 
 
+def test_a_shard_lists_a_frequent_phrase_only_once(spark, monkeypatch):
+    from_each, listed = phrase_counts._from_each, []
+
+    def counting(*arguments):
+        rows = from_each(*arguments)
+        listed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(phrase_counts, "_from_each", counting)
+    frequent_phrases(documents_of(spark, ["p q r s t"] * 7), 7, 5, Sharding(text_bytes=1))
+    assert listed == [7 * phrases for phrases in (5, 4, 3, 2, 1)]
+
+
+@pytest.mark.parametrize("vocabulary_bytes", [0, 300, 1 << 20])
+def test_counts_are_exact_however_few_words_have_numbers(spark, vocabulary_bytes):
+    corpus = {"en": babble(2, 120), "a.b c": babble(3, 40), "": babble(4, 10) + ["a\x00 ÿ"] * 4}
+    langs, texts = zip(*[(lang, text) for lang, texts in corpus.items() for text in texts])
+    sharding = Sharding(2000, vocabulary_bytes=vocabulary_bytes)
+    found = frequent_phrases(documents_of(spark, texts, lang=langs), 4, 4, sharding)
+    expected = [
+        (lang, " ".join(words), count, len(words))
+        for lang, texts in corpus.items()
+        for words, count in all_counts(texts, 4).items()
+        if count >= 4
+    ]
+    assert rows_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("budget, taken", [(7, ""), (8, "a"), (23, "a"), (24, "abc"), (32, "abcd")])
+def test_the_vocabulary_holds_the_commonest_words_that_fit(spark, budget, taken):
+    words = spark.createDataFrame(
+        [("en", "d", 1), ("en", "b", 9), ("en", "a", 100), ("en", "c", 10)],
+        "lang string, phrase string, count long",
+    )
+    vocabulary = phrase_keys.vocabulary_of(words, budget)
+    assert sorted(vocabulary.to_pylist()) == [f"{word}.en" for word in taken]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " ,. "]])
 def test_without_words_there_are_no_phrases(spark, texts):
     assert mine_collocations(documents_of(spark, texts), Selection(min_count=1)).collect() == []
