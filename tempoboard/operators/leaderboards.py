@@ -57,9 +57,8 @@ def leaderboard_eligibility(users: DataFrame, user_stats: DataFrame, as_of: int)
 
 def ratings_affecting(boards: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
     """The ratings that may alter the boards. A lapsed one does only if it has an entry to lose."""
-    rated, active = user_stats.where(is_rated()), is_active(as_of).eqNullSafe(True)
-    lapsed = sift(rated.where(~active), boards, ["user_id", "mode"]).possible
-    return rated.where(active).unionByName(lapsed)
+    rated = user_stats.where(is_rated())
+    return sift(rated, boards, ["user_id", "mode"], exempt=is_active(as_of)).possible
 
 
 def listed_ratings(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:

@@ -22,8 +22,13 @@ class Sifted(NamedTuple):
     others: DataFrame
 
 
-def sift(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> Sifted:
-    """Part the rows by whether their key may occur among the partners, null matching null."""
+def sift(
+    rows: DataFrame, partners: DataFrame, key: Sequence[str], exempt: Column | None = None
+) -> Sifted:
+    """Part the rows by whether their key may occur among the partners, null matching null.
+
+    Rows for which ``exempt`` is true are ``possible`` whatever their key.
+    """
     own_hash = F.xxhash64(*key)
     partner_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
     slots = partners.groupBy(_slot(partner_hash).alias("_slot"))
@@ -31,6 +36,8 @@ def sift(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> Sifted:
     hashed, wanted = rows.withColumn("_hash", own_hash), _bits(F.col("_hash"))
     probed = hashed.join(bloom_filter, _slot(F.col("_hash")) == F.col("_slot"), "left")
     passes = F.zeroifnull("_bits").bitwiseAND(wanted) == wanted
+    if exempt is not None:
+        passes = exempt.eqNullSafe(True) | passes
     return Sifted(*[probed.where(side).select(rows.columns) for side in (passes, ~passes)])
 
 

@@ -153,8 +153,10 @@ def player_profiles(
     )
 
 
-def with_changes_merged(site: Workspace, changes: DataFrame) -> Workspace:
-    """Merge rating changes into the blocks of the stored statistics that they name."""
+def with_changes_merged(
+    site: Workspace, changes: DataFrame, blocks: set[str] | None = None
+) -> Workspace:
+    """Merge rating changes into the ``blocks`` of the stored statistics that they name."""
 
     def merged(stored: DataFrame) -> DataFrame:
         named, others = sift(stored, changes, ratings.RATING_KEY)
@@ -163,7 +165,7 @@ def with_changes_merged(site: Workspace, changes: DataFrame) -> Workspace:
 
     if not site.holds(MERGED_STATS):
         site = site.replace(MERGED_STATS, ratings.as_unmerged(site.user_stats))
-    return site.rewrite(MERGED_STATS, changes, merged)
+    return site.rewrite(MERGED_STATS, changes if blocks is None else blocks, merged)
 
 
 def merge_stat_changes(

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tempoboard.storage import files
+from tempoboard.storage.scratch import materialize
 from tempoboard.storage.spec import TableSpec
 
 # A folder below the output folder, or rows that have yet to be written to one.
@@ -52,6 +53,22 @@ def write_part(root: str, spec: TableSpec, rows: DataFrame, skip_if_empty: bool)
     return folders
 
 
+def partition_name(spec: TableSpec) -> Column:
+    """The partition of a table with a ``split_by`` that a row falls into."""
+    return F.expr(spec.split_by).cast("string")
+
+
+def materialize_for(rows: DataFrame, *specs: TableSpec) -> tuple[DataFrame, *tuple[set[str], ...]]:
+    """``materialize`` the rows, and give for each table the partitions that they fall into.
+
+    These are noted while the copy is written, so finding them takes no further read.
+    """
+    noted = Observation()
+    names = [F.collect_set(partition_name(spec)).alias(spec.name) for spec in specs]
+    copy = materialize(rows.observe(noted, *names))
+    return copy, *[set(noted.get[spec.name]) for spec in specs]
+
+
 def partition_of(part: Part) -> str:
     """The value of ``split_by`` whose rows a part holds, or ``UNSPLIT``."""
     return part.partition(f"/{_PARTITION}=")[2] if isinstance(part, str) else UNSPLIT

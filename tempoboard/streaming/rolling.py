@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from tempoboard.functions.accounts import freeze_due
 from tempoboard.long_run import LongRun
 from tempoboard.operators import accounts, leaderboards, restrictions
+from tempoboard.operators.ratings import RATING_KEY, STAT_VALUES
 from tempoboard.plans.exports import take_in_export
-from tempoboard.plans.leaderboards import with_changes_merged
+from tempoboard.plans.leaderboards import MERGED_STATS, with_changes_merged
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.settings import DEFAULT_FEED_END, DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks.schemas import BOARD_BLOCKS, LOG_BLOCKS, OUTBOX_BLOCKS, USER_BLOCKS
 from tempoboard.sources import Source
 from tempoboard.sources.schemas import USER_STATS, USERS
-from tempoboard.storage.scratch import materialize, scratch_scope
+from tempoboard.storage.scratch import scratch_scope
 from tempoboard.storage.spec import TableSpec
+from tempoboard.storage.tables import materialize_for
 from tempoboard.streaming.runner import REPLAY, Delivery, StreamJob, clock_of
 from tempoboard.workspace import Workspace
 
@@ -89,24 +91,28 @@ def advance(
 ) -> Workspace:
     """One step: merge the changes, refresh the boards, and restrict the users who are due."""
     if changes is not None:
-        site = with_changes_merged(site, changes).flush()
+        values = changes.select(*RATING_KEY, *STAT_VALUES, "change_seq")
+        changes, rating_blocks = materialize_for(values, MERGED_STATS)
+        site = with_changes_merged(site, changes, rating_blocks).flush()
     users, boards = site.users, site.boards
-    frozen = materialize(users.where(freeze_due(as_of)))
+    frozen = users.where(freeze_due(as_of)).withColumn("deadline", F.col("frozen"))
+    frozen, user_blocks, outbox_blocks = materialize_for(frozen, USER_BLOCKS, OUTBOX_BLOCKS)
     ratings = leaderboards.ratings_affecting(boards, site.user_stats, as_of)
     eligibility = leaderboards.leaderboard_eligibility(users, ratings, as_of)
-    moves = materialize(
-        leaderboards.entry_moves(boards, leaderboards.board_changes(eligibility), frozen)
-    )
+    moves = leaderboards.entry_moves(boards, leaderboards.board_changes(eligibility), frozen)
+    moves, board_blocks = materialize_for(moves, BOARD_BLOCKS)
     entries = moves.withColumns({"pp": F.col("new_pp"), "deleted": F.isnull("new_pp")})
-    site = _with_history(site.upsert(BOARD_BLOCKS, entries), moves, as_of)
-    if site.holds(USERS) and frozen.isEmpty():
+    site = _with_history(site.upsert(BOARD_BLOCKS, entries, board_blocks), moves, as_of)
+    is_anyone_due = bool(outbox_blocks)
+    if site.holds(USERS) and not is_anyone_due:
         return site
     due = accounts.due_restrictions(frozen, as_of)
     audit_rows = restrictions.audit_rows(site.rap_logs, due, as_of, publishing.audit_actor)
+    audit_rows, log_blocks = materialize_for(audit_rows, LOG_BLOCKS)
     return (
-        site.upsert(USER_BLOCKS, accounts.restrict_frozen_users(frozen, as_of))
-        .extend(LOG_BLOCKS, materialize(audit_rows))
-        .extend(OUTBOX_BLOCKS, restrictions.restriction_messages(due, publishing))
+        site.upsert(USER_BLOCKS, accounts.restrict_frozen_users(frozen, as_of), user_blocks)
+        .extend(LOG_BLOCKS, audit_rows, log_blocks)
+        .extend(OUTBOX_BLOCKS, restrictions.restriction_messages(due, publishing), outbox_blocks)
     )
 
 

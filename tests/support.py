@@ -153,6 +153,18 @@ def shuffled_bytes(spark, action):
     return total
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them all scans together have read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), read
+
+
 def _in_order(rows):
     """Sort rows with nulls first, and by fractions last since those may differ by rounding."""
 

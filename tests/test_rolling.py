@@ -4,14 +4,27 @@ from pathlib import Path
 
 import pytest
 
+from tempoboard.operators.leaderboards import ratings_affecting
 from tempoboard.plans.leaderboards import with_changes_merged
 from tempoboard.plans.maintenance import Maintenance
-from tempoboard.sinks.schemas import OUTBOX
+from tempoboard.sinks.schemas import BOARD_BLOCKS, OUTBOX
 from tempoboard.sources import open_tables
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_STATS, USERS
+from tempoboard.storage.tables import materialize_for
 from tempoboard.streaming import rolling
 from tempoboard.workspace import Workspace
-from tests.support import DAY, T, change, entry, log_entry, rating, rows_of, user, write_tables
+from tests.support import (
+    DAY,
+    T,
+    change,
+    counting_reads,
+    entry,
+    log_entry,
+    rating,
+    rows_of,
+    user,
+    write_tables,
+)
 from tests.test_streaming import Feed
 
 FAR = 5 << 16
@@ -131,3 +144,44 @@ def test_boards_that_were_stored_in_more_blocks_are_still_patched(spark, tables,
     site = Workspace.open(spark, folder, out_dir)
     assert rows_of(site.boards, "user_id", "pp") == [(near, 1), (far, 150)]
     assert site.partitions(BOARDS) == {"3"}
+
+
+def test_each_clock_reads_its_changes_once_be_they_repeated_null_or_none(spark, tables):
+    odd = [change(2, 1, 20), change(2, 1, 20), change(3, 2, None), change(4, 1, 90, mode=None)]
+    folder = tables(
+        users=[user(1, country=None), user(2, country="XX", frozen=T + 3 * DAY, username=None)],
+        user_stats=[rating(2)],
+        user_stats_changes=[change(1, 1, 10), *odd],
+    )
+    feed = open_tables(spark, folder).user_stats_changes
+    arrivals = [counting_reads(feed.where(n)) for n in ("pp = 10", "change_seq > 1", "false")]
+    portions = {T + day * DAY: changes for day, (changes, _) in enumerate(arrivals, 1)}
+    history = rolling.catch_up(spark, folder, portions)
+    assert rows_of(history, "as_of", "user_id", "old_pp", "new_pp") == [
+        (T + DAY, 1, None, 10),
+        (T + DAY, 2, None, 100),
+        (T + 2 * DAY, 1, 10, 20),
+        (T + 3 * DAY, 2, 100, None),
+    ]
+    assert [read.value for _, read in arrivals] == [1, 4, 0]
+
+
+def test_active_ratings_and_lapsed_ones_with_an_entry_are_found_in_one_scan(spark, tables):
+    awards = {1: T, 2: T, 3: T - 60 * DAY, 4: T - 60 * DAY, 5: None, 6: None, None: T}
+    stats = [rating(id, latest_pp_awarded=time) for id, time in awards.items()]
+    stats += [rating(1), rating(7, None)]
+    given = open_tables(spark, tables(user_stats=stats, boards=map(entry, (1, 3, 5, 7))))
+    user_stats, read = counting_reads(given.user_stats)
+    found = rows_of(ratings_affecting(given.boards, user_stats, T), "user_id")
+    assert found == [(None,), (1,), (1,), (2,), (3,), (5,)]
+    assert read.value == len(stats)
+
+
+@pytest.mark.parametrize("ids", [[], [None], [1, 1, None, 2 * FAR], [-1, FAR]])
+def test_blocks_noted_in_passing_are_those_that_a_read_finds(spark, tables, ids):
+    site = Workspace.open(spark, tables(boards=map(entry, (-1, 1, FAR))))
+    site = site.replace(BOARD_BLOCKS, site.boards).flush()
+    rows = spark.createDataFrame([(id,) for id in ids], "user_id bigint")
+    copy, blocks = materialize_for(rows, BOARD_BLOCKS)
+    assert rows_of(copy) == rows_of(rows)
+    assert site.partitions(BOARD_BLOCKS, blocks) == site.partitions(BOARD_BLOCKS, rows)
