@@ -27,8 +27,10 @@ from tempoboard.operators.selections import (
     ranked_maps,
     with_mode,
 )
+from tempoboard.operators.skew import fits_broadcast
 from tempoboard.rules import DAY, RANKED
 from tempoboard.sources.schemas import SCORES_FIRST
+from tempoboard.storage.scratch import materialize, scratch_scope
 
 KEPT, REASSIGNED, DELETED = "kept", "reassigned", "deleted"
 
@@ -38,11 +40,19 @@ def may_be_record() -> Column:
     return (F.col("play_mode") == 0) & counts_with_pp()
 
 
+def _record_maps(beatmaps: DataFrame) -> DataFrame:
+    return beatmaps.where(F.col("ranked") == RANKED).select("beatmap_md5")
+
+
+def read_once(plays: DataFrame, beatmaps: DataFrame) -> DataFrame:
+    """A copy of a few plays, if ``record_contenders`` would reread them to find the hot maps."""
+    return plays if fits_broadcast(_record_maps(beatmaps)) else materialize(plays)
+
+
 def record_contenders(plays: DataFrame, users: DataFrame, beatmaps: DataFrame) -> DataFrame:
     """The possible records of vetted public players on ranked (not approved) maps."""
-    maps = beatmaps.where(F.col("ranked") == RANKED).select("beatmap_md5")
     return (
-        on_maps(plays.where(may_be_record()), maps, "left_semi")
+        on_maps(plays.where(may_be_record()), _record_maps(beatmaps), "left_semi")
         .join(public_players(users, "username", "whitelist"), "userid")
         .where(is_vetted())
     )
@@ -68,19 +78,40 @@ def record_board(records: DataFrame) -> DataFrame:
     )
 
 
-def top_plays(plays: DataFrame, users: DataFrame, beatmaps: DataFrame, as_of: int) -> DataFrame:
-    """The all-time record play of each rule variant.
+def record_candidates(
+    plays: DataFrame, users: DataFrame, beatmaps: DataFrame, as_of: int
+) -> DataFrame:
+    """The few plays among which the records of these users must be.
 
-    The result does not depend on ``as_of``. The best play of the day before it is a floor for
-    the record, and with that floor pushed into the scans almost no history reaches the joins.
+    The best play of the day before ``as_of`` is a floor for the record, and with that floor pushed
+    into the scans almost no history reaches the joins.
     """
 
-    def best(among: Column) -> DataFrame:
-        return best_per_variant(record_contenders(plays.where(among), users, beatmaps))
+    def among(condition: Column) -> DataFrame:
+        columns = ("rx", "id", "userid", "beatmap_md5", "play_mode", "completed", "pp")
+        return plays.where(may_be_record() & condition).select(*columns)
 
-    best_of_the_day = best(within_last("time", DAY, as_of)).collect()
+    with scratch_scope(plays.sparkSession):
+        of_the_day = read_once(among(within_last("time", DAY, as_of)), beatmaps)
+        best_of_the_day = best_per_variant(record_contenders(of_the_day, users, beatmaps)).collect()
     high_enough = {play.rx: F.col("pp") >= play.pp for play in best_of_the_day}
-    return record_board(best(of_variant(lambda variant: high_enough.get(variant.rx, True))))
+    return among(of_variant(lambda variant: high_enough.get(variant.rx, True)))
+
+
+def top_plays(
+    plays: DataFrame,
+    users: DataFrame,
+    beatmaps: DataFrame,
+    as_of: int,
+    candidates: DataFrame | None = None,
+) -> DataFrame:
+    """The all-time record play of each rule variant. The result does not depend on ``as_of``.
+
+    A caller who has the ``record_candidates`` already saves the search for them.
+    """
+    if candidates is None:
+        candidates = record_candidates(plays, users, beatmaps, as_of)
+    return record_board(best_per_variant(record_contenders(candidates, users, beatmaps)))
 
 
 def _record_breakers(contests: OrderedGroups, **also: Running) -> OrderedGroups:

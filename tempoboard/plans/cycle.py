@@ -13,7 +13,7 @@ from tempoboard.operators import serving
 from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
 from tempoboard.operators.selections import players, stacked
 from tempoboard.plans.exports import take_in_export
-from tempoboard.plans.maintenance import Maintenance
+from tempoboard.plans.maintenance import NOTHING_PREPARED, Maintenance, Prepared
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
@@ -57,6 +57,7 @@ def maintain(
     publishing: Publishing = DEFAULT_PUBLISHING,
     after_step: Callable[[str], None] = _log_step,
     last_step: Callable[[Workspace], Workspace] = lambda site: site,
+    prepared: Prepared = NOTHING_PREPARED,
 ) -> Workspace:
     """Run one cycle and return the workspace as it has published it.
 
@@ -71,7 +72,7 @@ def maintain(
         raise ValueError(f"The clock {as_of} lies before that of the last cycle")
     side_by_side(site.spark, site.read, CYCLE_INPUTS)
     with scratch_scope(site.spark):
-        for step in Maintenance(as_of, publishing).steps:
+        for step in Maintenance(as_of, publishing, prepared).steps:
             site = step(site)
             after_step(step.__name__)
         return last_step(site).mark(CLOCK, as_of).publish()

@@ -15,6 +15,7 @@ from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
 from tempoboard.operators.selections import stacked
 from tempoboard.plans import cycle
 from tempoboard.plans.exports import GAME_TABLES, take_in_export
+from tempoboard.plans.maintenance import Prepared
 from tempoboard.settings import DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import key_value
 from tempoboard.sinks.database import LiveTable
@@ -22,6 +23,7 @@ from tempoboard.sinks.key_value import Connect
 from tempoboard.sinks.schemas import CACHE, COUNTRY_LIST, OUTBOX
 from tempoboard.sources import DatabaseTables, Source, open_database
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
+from tempoboard.storage.scratch import materialize, scratch_scope
 from tempoboard.storage.spec import TableSpec
 from tempoboard.workspace import Workspace
 
@@ -71,12 +73,18 @@ def maintain_for_store(
     """
     if only_changes and site.holds(DELIVERED_BOARDS):
         return cycle.maintain(site, as_of, publishing)
-    eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, as_of)
-    due = accounts.due_restrictions(site.users, as_of)
-    named = stacked([leaderboards.board_changes(eligibility), leaderboards.eviction_targets(due)])
-    return cycle.maintain(
-        site, as_of, publishing, last_step=lambda after: after.append(UNSENT_ENTRIES, named)
-    )
+    with scratch_scope(site.spark):
+        users, ratings = site.users, site.user_stats
+        eligibility = materialize(leaderboards.leaderboard_eligibility(users, ratings, as_of))
+        evicted = leaderboards.eviction_targets(accounts.due_restrictions(users, as_of))
+        named = stacked([leaderboards.board_changes(eligibility), evicted])
+        return cycle.maintain(
+            site,
+            as_of,
+            publishing,
+            last_step=lambda after: after.append(UNSENT_ENTRIES, named),
+            prepared=Prepared(eligibility=eligibility),
+        )
 
 
 def deliver_boards(site: Workspace, connect: Connect, key_prefix: str = "") -> Workspace:

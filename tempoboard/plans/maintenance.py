@@ -21,9 +21,20 @@ from tempoboard.sinks import cache, outbox
 from tempoboard.sinks.schemas import COUNTRY_LIST
 from tempoboard.sources import GameTables
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
+from tempoboard.storage.scratch import materialize
 from tempoboard.workspace import Workspace
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Copies of what the caller of a cycle has computed already, so that no step does so again."""
+
+    eligibility: DataFrame | None = None
+
+
+NOTHING_PREPARED = Prepared()
+
+
 def feed_entries(tables: GameTables, as_of: int) -> DataFrame:
     """The cache entries of the homepage's nineteen feeds."""
     plays, users, beatmaps = tables.plays, tables.users, tables.beatmaps
@@ -46,6 +57,7 @@ class Maintenance:
 
     as_of: int
     publishing: Publishing = DEFAULT_PUBLISHING
+    prepared: Prepared = NOTHING_PREPARED
 
     @property
     def steps(self) -> list[Callable[[Workspace], Workspace]]:
@@ -66,7 +78,9 @@ class Maintenance:
 
     def refresh_leaderboards(self, site: Workspace) -> Workspace:
         """Patch the boards from the current ratings."""
-        eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, self.as_of)
+        eligibility, as_of = self.prepared.eligibility, self.as_of
+        if eligibility is None:
+            eligibility = leaderboards.leaderboard_eligibility(site.users, site.user_stats, as_of)
         changes = leaderboards.board_changes(eligibility)
         return site.replace(BOARDS, leaderboards.refresh_leaderboards(site.boards, changes))
 
@@ -93,7 +107,7 @@ class Maintenance:
             # Everything below must agree on who is due, so the accounts are read only once.
             site = site.replace(USERS, site.users).flush(USERS)
         users = site.users
-        due = accounts.due_restrictions(users, self.as_of)
+        due = materialize(accounts.due_restrictions(users, self.as_of))
         # Written at once, since the steps that follow read the accounts many times.
         site = site.replace(USERS, accounts.restrict_frozen_users(users, self.as_of)).flush(USERS)
         site = site.replace(BOARDS, leaderboards.evict_from_leaderboards(site.boards, due))
@@ -110,7 +124,10 @@ class Maintenance:
 
     def cache_top_plays(self, site: Workspace) -> Workspace:
         """Cache the record play of each rule variant."""
-        top_plays = records.top_plays(site.plays, site.users, site.beatmaps, self.as_of)
+        plays, users, beatmaps = site.plays, site.users, site.beatmaps
+        candidates = records.record_candidates(plays, users, beatmaps, self.as_of)
+        candidates = records.read_once(candidates, beatmaps)
+        top_plays = records.top_plays(plays, users, beatmaps, self.as_of, candidates)
         return cache.put_top_plays(site, top_plays, self.publishing)
 
     def cache_homepage(self, site: Workspace) -> Workspace:

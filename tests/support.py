@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from tempoboard.operators.skew import MIN_SLICE_ROWS
 from tempoboard.rules import VARIANTS
+from tempoboard.sources import FolderTables
 from tempoboard.sources.schemas import SOURCE_TABLES
 
 T = 1706659200
@@ -165,6 +166,23 @@ def counting_reads(rows):
     return rows.mapInArrow(counted, rows.schema), read
 
 
+class CountedTables(FolderTables):
+    """A folder of tables that tells how often one of them has been scanned."""
+
+    def __init__(self, spark, folder, table):
+        super().__init__(spark, folder)
+        rows = super().read(table)
+        self._table, self._size = table, rows.count()
+        self._rows, self._read = counting_reads(rows)
+
+    def read(self, spec):
+        return self._rows if spec == self._table else super().read(spec)
+
+    @property
+    def scans(self):
+        return self._read.value / self._size
+
+
 def _in_order(rows):
     """Sort rows with nulls first, and by fractions last since those may differ by rounding."""
 

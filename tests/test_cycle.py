@@ -5,15 +5,18 @@ from pathlib import Path
 import pytest
 
 from tempoboard.operators.totals import MissingCounterError
-from tempoboard.plans import accounts, cycle, leaderboards
+from tempoboard.plans import accounts, cycle, delivery, leaderboards
 from tempoboard.plans.exports import take_in_export
+from tempoboard.plans.maintenance import Maintenance
+from tempoboard.settings import DEFAULT_PUBLISHING
 from tempoboard.sinks.schemas import CACHE, COUNTRY_LIST, OUTBOX
-from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
+from tempoboard.sources.schemas import BOARDS, RAP_LOGS, SCORE_TABLES, USER_BADGES, USER_STATS, USERS
 from tempoboard.sources.tables import MissingTableError
 from tempoboard.storage.versions import ConflictError
 from tempoboard.workspace import Workspace
 from tests.support import (
     DAY,
+    CountedTables,
     T,
     badge,
     beatmap,
@@ -161,3 +164,39 @@ def test_a_single_step_also_sees_the_accounts_of_a_fresh_export(spark, tables, o
     fresh = tables(users=[user(1, frozen=T), user(2)], user_stats=[rating(1), rating(2)])
     boards = leaderboards.refresh_leaderboards(spark, fresh, out_dir=out_dir)
     assert rows_of(boards, "user_id") == [(2,), (2,)]
+
+
+def test_the_record_step_scans_once_for_the_day_and_once_for_history(spark, tables, as_if_large):
+    record = play(1, pp=900.0, time=None)
+    odd = [play(2, None, pp=990.0), play(3, pp=None), play(4, pp=990.0, beatmap_md5=None)]
+    folder = tables(
+        users=[user(1, username=None)],
+        beatmaps=[beatmap(1), beatmap(2, beatmap_md5=None)],
+        scores=[record, record, *odd, *map(play, range(10, 40))],
+        scores_relax=[play(1, pp=50.0, time=0)],
+    )
+    source = CountedTables(spark, folder, SCORE_TABLES[0])
+    site = Maintenance(T).cache_top_plays(Workspace.open(spark, source))
+    cached = dict(rows_of(site.read(CACHE)))
+    found = [cached[f"top:{table}:pp"] for table in ("scores", "scores_relax", "scores_ap")]
+    assert found == ["900", "50", "0"] and cached["top:scores:name"] == ""
+    assert source.scans == 2
+
+
+def test_the_due_accounts_are_found_once_for_boards_log_and_outbox(spark, tables):
+    due = user(1, frozen=T, username=None, country=None)
+    folder = tables(users=[due, due, user(None, frozen=T), user(2, frozen=None)])
+    source = CountedTables(spark, folder, USERS)
+    site = Maintenance(T).restrict_frozen_users(Workspace.open(spark, source)).publish()
+    assert rows_of(site.rap_logs, "id", "userid") == [(1, None), (2, 1), (2, 1)]
+    assert site.read(OUTBOX).count() == 6
+    assert source.scans == 2
+
+
+def test_noting_entries_for_the_store_takes_no_further_scan_of_the_ratings(spark, folder):
+    plain, noting = (CountedTables(spark, folder, USER_STATS) for _ in range(2))
+    cycle.maintain(Workspace.open(spark, plain), T)
+    site = delivery.maintain_for_store(Workspace.open(spark, noting), T, DEFAULT_PUBLISHING)
+    noted = site.read(delivery.UNSENT_ENTRIES).where("user_id = 2")
+    assert rows_of(noted) == [(0, "country", "de", 2), (0, "global", "", 2)]
+    assert noting.scans == plain.scans
