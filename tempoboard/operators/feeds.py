Share the play scans between the cycles of consecutive_cycles

Symptom: Every cycle searched the score tables five times for records, feeds and trending maps, although no cycle changes the plays.
Evidence: Three cycles on 388,000 plays scanned each score table 15 times, which made up 4.62M of the 6.43M rows read.
Fix: Copy the week's plays and the record candidates once per call, and let each cycle apply its own clock and accounts to them; single cycles and live sources read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1631 -> 1340 s, shuffle 3.47 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.09 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3692 -> 3743 s, shuffle 21.67 -> 20.50 GB, spill 0.00 -> 0.00 GB, read 53.52 -> 24.20 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 1 GB of input CPU 1303 -> 1329 s, shuffle 3.42 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 3.92 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -40,12 +40,18 @@ def with_holder_and_map(claims: DataFrame, users: DataFrame, beatmaps: DataFrame
 
 
 def recent_first_places(
-    scores_first: DataFrame, plays: DataFrame, users: DataFrame, beatmaps: DataFrame, as_of: int
+    scores_first: DataFrame,
+    plays: DataFrame,
+    users: DataFrame,
+    beatmaps: DataFrame,
+    as_of: int,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """The ten newest first places of each mode, whatever their age or the map's state.
 
     The result does not depend on ``as_of``; it only says where to look first. The week before it
     normally fills every feed. History is searched only for the claims of modes left short.
+    ``recent``, a part of the plays that holds all of that week, saves scanning them for it.
     """
 
     def newest(claims: DataFrame, among: DataFrame) -> DataFrame:
@@ -55,7 +61,8 @@ def recent_first_places(
         return top_per_group(with_holder_and_map(played, users, beatmaps), ["mode"], order)
 
     claims = first_place_claims(scores_first)
-    feeds = materialize(newest(claims, plays.where(within_last("time", WEEK, as_of))))
+    recent = plays if recent is None else recent
+    feeds = materialize(newest(claims, recent.where(within_last("time", WEEK, as_of))))
     filled = [row.mode for row in feeds.where(F.col("position") == LIST_LENGTH).collect()]
     if len(filled) < len(MODES):
         is_filled = F.col("mode").isin(filled)

@@ -79,23 +79,29 @@ def record_board(records: DataFrame) -> DataFrame:
 
 
 def record_candidates(
-    plays: DataFrame, users: DataFrame, beatmaps: DataFrame, as_of: int
+    plays: DataFrame,
+    users: DataFrame,
+    beatmaps: DataFrame,
+    as_of: int,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """The few plays among which the records of these users must be.
 
     The best play of the day before ``as_of`` is a floor for the record, and with that floor pushed
-    into the scans almost no history reaches the joins.
+    into the scans almost no history reaches the joins. ``recent``, a part of the plays that holds
+    all of that day, saves scanning them for it.
     """
 
-    def among(condition: Column) -> DataFrame:
+    def among(rows: DataFrame, condition: Column) -> DataFrame:
         columns = ("rx", "id", "userid", "beatmap_md5", "play_mode", "completed", "pp")
-        return plays.where(may_be_record() & condition).select(*columns)
+        return rows.where(may_be_record() & condition).select(*columns)
 
+    recent = plays if recent is None else recent
     with scratch_scope(plays.sparkSession):
-        of_the_day = read_once(among(within_last("time", DAY, as_of)), beatmaps)
+        of_the_day = read_once(among(recent, within_last("time", DAY, as_of)), beatmaps)
         best_of_the_day = best_per_variant(record_contenders(of_the_day, users, beatmaps)).collect()
     high_enough = {play.rx: F.col("pp") >= play.pp for play in best_of_the_day}
-    return among(of_variant(lambda variant: high_enough.get(variant.rx, True)))
+    return among(plays, of_variant(lambda variant: high_enough.get(variant.rx, True)))
 
 
 def top_plays(

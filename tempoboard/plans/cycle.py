@@ -13,7 +13,7 @@ from tempoboard.operators import serving
 from tempoboard.operators.restrictions import BAN_CHANNEL, NOTICE_CHANNEL
 from tempoboard.operators.selections import players, stacked
 from tempoboard.plans.exports import take_in_export
-from tempoboard.plans.maintenance import NOTHING_PREPARED, Maintenance, Prepared
+from tempoboard.plans.maintenance import NOTHING_PREPARED, Maintenance, Prepared, prepare_cycles
 from tempoboard.rules import REFRESH_INTERVAL
 from tempoboard.session import side_by_side
 from tempoboard.settings import DEFAULT_AS_OF, DEFAULT_PUBLISHING, Publishing
@@ -179,9 +179,11 @@ def consecutive_cycles(
         and not site.has_reached(CLOCK, clock + 1)
     ]
     site = take_in_export(site) if pending else site
-    for clock in pending:
-        record = partial(_record_figures, site, as_of=clock, publishing=publishing)
-        site = maintain(site, clock, publishing, last_step=record)
+    with scratch_scope(spark):
+        prepared = prepare_cycles(site, pending)
+        for clock in pending:
+            record = partial(_record_figures, site, as_of=clock, publishing=publishing)
+            site = maintain(site, clock, publishing, last_step=record, prepared=prepared)
     return site.read(CYCLE_FIGURES).where(F.col("as_of").isin(*clocks))
 
 

@@ -1,10 +1,11 @@
 """The seven steps of site maintenance. Each takes a workspace and returns it changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tempoboard.functions.times import within_last
 from tempoboard.operators import (
     accounts,
     countries,
@@ -16,6 +17,7 @@ from tempoboard.operators import (
     totals,
     trending,
 )
+from tempoboard.rules import WEEK
 from tempoboard.settings import DEFAULT_PUBLISHING, Publishing
 from tempoboard.sinks import cache, outbox
 from tempoboard.sinks.schemas import COUNTRY_LIST
@@ -24,31 +26,64 @@ from tempoboard.sources.schemas import BOARDS, RAP_LOGS, USER_BADGES, USERS
 from tempoboard.storage.scratch import materialize
 from tempoboard.workspace import Workspace
 
+# What the records and the feeds need to know of a play.
+_PLAY_COLUMNS = (
+    "rx",
+    "id",
+    "userid",
+    "beatmap_md5",
+    "play_mode",
+    "completed",
+    "pp",
+    "time",
+    "mods",
+    "accuracy",
+)
+
 
 @dataclass(frozen=True)
 class Prepared:
     """Copies of what the caller of a cycle has computed already, so that no step does so again."""
 
     eligibility: DataFrame | None = None
+    recent_plays: DataFrame | None = None
+    record_candidates: DataFrame | None = None
 
 
 NOTHING_PREPARED = Prepared()
 
 
-def feed_entries(tables: GameTables, as_of: int) -> DataFrame:
-    """The cache entries of the homepage's nineteen feeds."""
+def prepare_cycles(site: Workspace, clocks: Sequence[int]) -> Prepared:
+    """Copy the plays for which each of the cycles at these clocks would scan the score tables.
+
+    A single cycle has none to share them with, and a live source gains plays between cycles.
+    """
+    if len(clocks) < 2 or site.source.is_live:
+        return NOTHING_PREPARED
+    plays, first, last = site.plays, min(clocks), max(clocks)
+    # The windows have no upper end, so the first clock's week holds every later day and week.
+    recent = materialize(plays.where(within_last("time", WEEK, first)).select(*_PLAY_COLUMNS))
+    # No cycle lifts a restriction, so a floor set by those who stay public holds for all of them.
+    last_users = accounts.restrict_frozen_users(site.users, last)
+    candidates = records.record_candidates(plays, last_users, site.beatmaps, first, recent)
+    return Prepared(recent_plays=recent, record_candidates=materialize(candidates))
+
+
+def feed_entries(tables: GameTables, as_of: int, recent: DataFrame | None = None) -> DataFrame:
+    """The cache entries of the homepage's nineteen feeds; ``recent`` holds the week's plays."""
     plays, users, beatmaps = tables.plays, tables.users, tables.beatmaps
+    recent = plays if recent is None else recent
     return serving.feed_documents(
-        feeds.recent_first_places(tables.scores_first, plays, users, beatmaps, as_of),
-        feeds.high_pp_plays(plays, users, beatmaps, as_of),
-        trending.trending_beatmaps(plays, beatmaps, as_of),
+        feeds.recent_first_places(tables.scores_first, plays, users, beatmaps, as_of, recent),
+        feeds.high_pp_plays(recent, users, beatmaps, as_of),
+        trending.trending_beatmaps(recent, beatmaps, as_of),
     )
 
 
-def homepage_entries(tables: GameTables, as_of: int) -> DataFrame:
+def homepage_entries(tables: GameTables, as_of: int, recent: DataFrame | None = None) -> DataFrame:
     """The cache entries of the homepage: its feeds and its four totals."""
     site_totals = totals.site_totals(tables.users, tables.beatmaps, tables.user_stats, as_of)
-    return feed_entries(tables, as_of).unionByName(serving.total_entries(site_totals))
+    return feed_entries(tables, as_of, recent).unionByName(serving.total_entries(site_totals))
 
 
 @dataclass(frozen=True)
@@ -125,12 +160,14 @@ class Maintenance:
     def cache_top_plays(self, site: Workspace) -> Workspace:
         """Cache the record play of each rule variant."""
         plays, users, beatmaps = site.plays, site.users, site.beatmaps
-        candidates = records.record_candidates(plays, users, beatmaps, self.as_of)
-        candidates = records.read_once(candidates, beatmaps)
+        candidates = self.prepared.record_candidates
+        if candidates is None:
+            candidates = records.record_candidates(plays, users, beatmaps, self.as_of)
+            candidates = records.read_once(candidates, beatmaps)
         top_plays = records.top_plays(plays, users, beatmaps, self.as_of, candidates)
         return cache.put_top_plays(site, top_plays, self.publishing)
 
     def cache_homepage(self, site: Workspace) -> Workspace:
         """Cache the homepage's feeds and totals."""
-        entries = homepage_entries(site, self.as_of)
+        entries = homepage_entries(site, self.as_of, self.prepared.recent_plays)
         return cache.put(site, entries, serving.HOMEPAGE_KEYS, self.publishing.site_prefix)

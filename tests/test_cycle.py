@@ -7,7 +7,7 @@ import pytest
 from tempoboard.operators.totals import MissingCounterError
 from tempoboard.plans import accounts, cycle, delivery, leaderboards
 from tempoboard.plans.exports import take_in_export
-from tempoboard.plans.maintenance import Maintenance
+from tempoboard.plans.maintenance import NOTHING_PREPARED, Maintenance, prepare_cycles
 from tempoboard.settings import DEFAULT_PUBLISHING
 from tempoboard.sinks.schemas import CACHE, COUNTRY_LIST, OUTBOX
 from tempoboard.sources.schemas import BOARDS, RAP_LOGS, SCORE_TABLES, USER_BADGES, USER_STATS, USERS
@@ -200,3 +200,44 @@ def test_noting_entries_for_the_store_takes_no_further_scan_of_the_ratings(spark
     noted = site.read(delivery.UNSENT_ENTRIES).where("user_id = 2")
     assert rows_of(noted) == [(0, "country", "de", 2), (0, "global", "", 2)]
     assert noting.scans == plain.scans
+
+
+def test_consecutive_cycles_share_one_scan_for_the_week_and_one_for_history(spark, tables):
+    folder = tables(users=[user(1)], beatmaps=[beatmap(1)], scores=[play(1), play(2, time=0)])
+    source = CountedTables(spark, folder, SCORE_TABLES[0])
+    assert cycle.consecutive_cycles(spark, source, cycles=2).count() == 2
+    assert source.scans == 2
+
+
+def test_shared_plays_give_each_cycle_the_cache_that_it_would_find_alone(spark, tables):
+    later = T + 1800
+    record = play(1, 1, pp=900.0, time=T - 1)
+    runner_up = play(2, 2, pp=850.0, time=None)
+    ageing = [play(3, 2, pp=800.0, time=T - DAY + 1), play(4, 2, time=T - 7 * DAY + 1)]
+    odd = [play(5, None, pp=990.0), play(6, 2, pp=None), play(7, 2, pp=990.0, beatmap_md5=None)]
+    folder = tables(
+        users=[user(1, frozen=later), user(2), user(2), user(None, frozen=None)],
+        beatmaps=[beatmap(1), beatmap(2, beatmap_md5=None)],
+        scores=[record, record, runner_up, *ageing, *odd],
+        scores_relax=[play(1, 2, pp=50.0, time=0)],
+        scores_first=[first_place(1), first_place(2), first_place(None)],
+    )
+    site, holders = Workspace.open(spark, folder), []
+    prepared = prepare_cycles(site, [T, later])
+
+    def cached(steps):
+        return dict(rows_of(steps.cache_homepage(steps.cache_top_plays(site)).read(CACHE)))
+
+    for clock in (T, later):
+        site = Maintenance(clock).restrict_frozen_users(site)
+        shared = cached(Maintenance(clock, prepared=prepared))
+        assert shared == cached(Maintenance(clock))
+        holders.append((shared["top:scores:id"], shared["top:scores:pp"]))
+    assert holders == [("1", "900"), ("2", "850")]
+
+
+def test_plays_are_not_copied_for_a_single_cycle_or_a_live_source(spark, folder):
+    site = Workspace.open(spark, folder)
+    assert prepare_cycles(site, []) is prepare_cycles(site, [T]) is NOTHING_PREPARED
+    site.source.is_live = True
+    assert prepare_cycles(site, [T, T + 1800]) is NOTHING_PREPARED
